@@ -16,24 +16,22 @@ _RATE = rf"\A{_NUMBER}(?: *[-–] *{_NUMBER})?(?: *%)?\z"
 _MEASUREMENT = rf"\A(?:\$|> *)?{_NUMBER}\z"
 
 
-def usage_rate(cell: Column) -> Column:
-    """A percentage or range of percentages as ``(status, rate_min_pct, rate_max_pct)``.
+def rate_numbers(cell: Column) -> Column:
+    """The one or two unrounded numbers of a percentage or a range; null for any other cell."""
+    bare = F.translate(F.when(cell.rlike(_RATE), cell), "– %", "-")
+    return F.split(bare, "-").try_cast("array<decimal(38,35)>")
+
+
+def usage_rate(cell: Column, numbers: Column) -> Column:
+    """A cell and its ``rate_numbers`` as ``(status, rate_min_pct, rate_max_pct)``.
 
     The status is ``single``, ``range``, ``missing`` or ``invalid``; only the first two have bounds.
     Bounds are checked before they are rounded, so ``100.001`` is invalid.
     """
-    first, second = (non_empty(F.regexp_extract(cell, _RATE, group)) for group in (1, 2))
-    low, high = (text.try_cast("decimal(38,35)") for text in (first, F.coalesce(second, first)))
-    is_valid = (low <= high) & (high <= 100)
-    status = first_label(
-        {"single": is_valid & second.isNull(), "range": is_valid, "missing": cell.isNull()},
-        otherwise="invalid",
-    )
-    return F.struct(
-        status.alias("status"),
-        F.when(is_valid, low).cast(RATE_TYPE).alias("rate_min_pct"),
-        F.when(is_valid, high).cast(RATE_TYPE).alias("rate_max_pct"),
-    )
+    low, high = F.element_at(numbers, 1), F.element_at(numbers, -1)
+    accepted = _rate(F.when(F.size(numbers) == 1, "single").otherwise("range"), low, high)
+    refused = _rate(F.when(cell.isNull(), "missing").otherwise("invalid"), F.lit(None), F.lit(None))
+    return F.when(high.between(low, 100), accepted).otherwise(refused)
 
 
 def measurement(cell: Column) -> Column:
@@ -56,3 +54,11 @@ def measurement(cell: Column) -> Column:
 def exact_value(cell: Column) -> Column:
     """The value of an ``exact`` measurement; null for any other cell."""
     return F.when(~cell.startswith(">"), measurement(cell)["value"])
+
+
+def _rate(status: Column, low: Column, high: Column) -> Column:
+    return F.struct(
+        status.alias("status"),
+        low.cast(RATE_TYPE).alias("rate_min_pct"),
+        high.cast(RATE_TYPE).alias("rate_max_pct"),
+    )

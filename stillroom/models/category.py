@@ -6,10 +6,9 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import usage_rate
 from stillroom.models.features import name_terms, with_hashed_features
 from stillroom.models.holdout import publish_predictions, with_role
-from stillroom.operators.cells import clean_cells
+from stillroom.operators.cells import clean_cells, read_usage_rate
 from stillroom.operators.keys import with_values
 from stillroom.sources.tables import read_table
 
@@ -21,10 +20,13 @@ def predict_category(spark: SparkSession, data_dir: str, output: str | None = No
     """Predict the category of each row of the rate sheets, and report the held-out accuracy."""
     sheets = read_table(spark, data_dir, "sheet_rows").filter(F.col("layout") == "rates")
     named = with_values(clean_cells(sheets, ["name", "use_rate", "category"]), ["name"])
-    rows = with_role(named.withColumn("category", F.lower("category")), "row_id", "category")
-    predictions = classify_products(rows).select("row_id", "role", "category", "predicted", "baseline")
+    typed = read_usage_rate(named, "use_rate").withColumn("category", F.lower("category"))
+    predictions = classify_products(with_role(typed, "row_id", "category"))
     return publish_predictions(
-        predictions, "accuracy", lambda guess: F.avg((guess == F.col("category")).cast("int")), output
+        predictions.select("row_id", "role", "category", "predicted", "baseline"),
+        "accuracy",
+        lambda guess: F.avg((guess == F.col("category")).cast("int")),
+        output,
     )
 
 
@@ -39,7 +41,7 @@ def classify_products(rows: DataFrame) -> DataFrame:
     if len(labels) < 2:
         return rows.withColumns({"predicted": baseline, "baseline": baseline})
 
-    rate = usage_rate(F.col("use_rate"))
+    rate = F.col("use_rate")
     bounds = [F.concat_ws("=", F.lit(b), F.ceil(rate[b])) for b in ("rate_min_pct", "rate_max_pct")]
     examples = with_hashed_features(rows, F.concat(name_terms("name"), F.array(bounds)))
     known = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)

@@ -11,7 +11,7 @@ from stillroom.models.features import name_terms, with_hashed_features
 from stillroom.models.holdout import publish_predictions, with_role
 from stillroom.operators.keys import lookup
 from stillroom.scratch import materialize
-from stillroom.sources.tables import read_table
+from stillroom.sources.catalog_store import read_catalog
 
 # A density more than this many interquartile ranges from the median is taken for a typing error.
 _PLAUSIBLE_RANGES = 3
@@ -22,7 +22,7 @@ _OFFSET_PRIOR = 1
 
 def predict_density(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the density of every flavor, and report the held-out error."""
-    rows = with_role(read_table(spark, data_dir, "flavor"), "id", "density")
+    rows = with_role(read_catalog(spark, data_dir).flavor, "id", "density")
     predictions = estimate_densities(rows).select(
         F.col("id").alias("flavor_id"), "role", "density", "predicted", "baseline"
     )

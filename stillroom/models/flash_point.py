@@ -8,11 +8,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import exact_value
 from stillroom.functions.text import words
 from stillroom.models.holdout import publish_predictions, with_role
-from stillroom.operators.cells import clean_cells
-from stillroom.operators.columns import derive
+from stillroom.operators.cells import read_exact_values
 from stillroom.operators.keys import lookup, with_values
 from stillroom.operators.products import PRODUCT_KEY, with_name_key
 from stillroom.scratch import materialize
@@ -47,8 +45,7 @@ def measured_rows(sheet_rows: DataFrame) -> DataFrame:
 
     The shop text matters most after gravity, because it names the carrier: ethanol flashes low.
     """
-    cleaned = clean_cells(with_name_key(sheet_rows), _MEASURES)
-    rows = derive(cleaned, {name: exact_value(F.col(name)) for name in _MEASURES})
+    rows = read_exact_values(with_name_key(sheet_rows), _MEASURES)
     is_shop = F.col("layout") == "shop"
     products = (
         rows.filter((F.col("name_key") != "") & (is_shop | F.col("specific_gravity").isNotNull()))

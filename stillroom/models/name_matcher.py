@@ -23,7 +23,7 @@ from stillroom.models.holdout import TEST_EVERY, report_evaluation
 from stillroom.operators.cells import clean_cells
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import first_per_key, lookup, stack, with_values
-from stillroom.operators.links import supplier_links
+from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.spelling import near_pairs
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize, save_table, save_tables
@@ -44,10 +44,9 @@ def learn_name_matcher(
     The precision and recall on held-out known pairs are reported beside those of equal name keys.
     """
     catalog = read_catalog(spark, data_dir)
-    codes = catalog.vendor.select(F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code"))
     sheet_rows = clean_cells(read_table(spark, data_dir, "sheet_rows"), ["name", "sku"])
     named = {
-        "flavors": _with_plain_name(lookup(catalog.flavor, codes, ["vendor_id"])),
+        "flavors": _with_plain_name(with_vendor_code(catalog.flavor, catalog.vendor)),
         "rows": _with_plain_name(sheet_rows.select("row_id", "vendor_code", "name", "sku")),
         "records": _with_plain_name(read_table(spark, data_dir, "flavor_feed").select("mix_sid", "name")),
     }

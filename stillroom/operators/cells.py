@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import measurement, usage_rate
+from stillroom.functions.cells import exact_value, measurement, rate_numbers, usage_rate
 from stillroom.functions.text import PADDING, non_empty, trim_padding
 from stillroom.operators.columns import derive, filled_cells
 
@@ -22,16 +22,27 @@ def clean_cells(
     rows: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Trim the cells, undo one layer of leftover CSV quoting, and turn null tokens into nulls."""
-    trimmed = rows.withColumns({name: trim_padding(name) for name in columns})
+    trimmed = derive(rows, {name: trim_padding(name) for name in columns})
     unquoted = trimmed.withColumns({name: _without_quotes(F.col(name)) for name in columns})
     values = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in columns}
     return derive(unquoted, values)
 
 
+def read_usage_rate(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a cleaned cell with its ``usage_rate``."""
+    numbers = derive(rows, {"_numbers": rate_numbers(F.col(column))})
+    return derive(numbers, {column: usage_rate(F.col(column), F.col("_numbers"))}).drop("_numbers")
+
+
+def read_exact_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace raw cells with the value of an ``exact`` measurement, or else with null."""
+    return derive(clean_cells(rows, columns), {name: exact_value(F.col(name)) for name in columns})
+
+
 def type_usage_rates(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per raw cell of ``columns``: its ``field``, ``status`` and bounds in percent."""
     cells = clean_cells(filled_cells(rows, ids, columns, "field", "cell"), ["cell"])
-    return derive(cells, {"rate": usage_rate(F.col("cell"))}).select(*ids, "field", "rate.*")
+    return read_usage_rate(cells, "cell").select(*ids, "field", "cell.*")
 
 
 def type_measurements(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:

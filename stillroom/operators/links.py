@@ -25,6 +25,12 @@ def resolve_vendor_ids(records: DataFrame, vendor_links: DataFrame, supplier: in
     return lookup(records, vendor_ids, ["vendor_identifier"])
 
 
+def with_vendor_code(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Add the ``vendor_code`` of each flavor's vendor; null without a vendor row."""
+    codes = vendors.select(F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code"))
+    return lookup(flavors, codes, ["vendor_id"])
+
+
 def first_linked_record(records: DataFrame, links: DataFrame, link_column: str) -> DataFrame:
     """For each linked ``id``, the record that comes first in the feed among its identifiers.
 

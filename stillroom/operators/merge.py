@@ -82,6 +82,15 @@ class Merge:
         """The two merged tables under their catalog names."""
         return {self.entity.name: self.rows().drop("action"), self.entity.link_table: self.links()}
 
+    def changes(self) -> dict[str, DataFrame]:
+        """Those rows of ``tables`` that are new or differ from before."""
+        rows, links = self.before.rows(self.entity), self.before.links(self.entity)
+        touched = stack([self.updates.filter("changed"), self.inserted])
+        return {
+            self.entity.name: touched.select(rows.columns),
+            self.entity.link_table: self.new_links.select(links.columns),
+        }
+
 
 def merge_records(
     entity: Entity, records: DataFrame, catalog: Catalog, first_new_id: int, options: MergeOptions
@@ -92,8 +101,9 @@ def merge_records(
     updating_links = links if options.match_scope == "any" else own_links
 
     updates = materialize(match_by_identifier(entity, records, updating_links, table))
-    marked = mark_known_identifiers(entity, records, updates, own_links)
-    decisions = materialize(decide(entity, match_by_natural_key(entity, marked, table, updates)))
+    known = known_identifiers(entity, updates, own_links)
+    decide = decide_aliases if entity.allows_aliases else decide_namesakes
+    decisions = materialize(decide(entity, records, known, table, updates))
     inserted = assign_ids(
         decisions.filter(F.col("outcome") == "inserted"),
         FEED_ORDER if options.id_order == "feed" else entity.natural_key,
@@ -130,36 +140,30 @@ def apply_updates(entity: Entity, table: DataFrame, updates: DataFrame) -> DataF
     return joined.withColumns({**overwritten, "action": action}).drop("_new")
 
 
-def mark_known_identifiers(
-    entity: Entity, records: DataFrame, updates: DataFrame, links: DataFrame
-) -> DataFrame:
-    """Add the lowest id that each record updated and the lowest it was linked to, if any."""
-    known = stack(
+def known_identifiers(entity: Entity, updates: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``identifier``, the lowest id it updated and the lowest it is linked to already."""
+    uses = stack(
         [
             updates.select("identifier", F.col("id").alias("updated_id")),
             links.select("identifier", F.col(entity.link_column).alias("linked_id")),
         ]
     )
-    lowest = known.groupBy("identifier").agg(
+    return uses.groupBy("identifier").agg(
         F.min("updated_id").alias("updated_id"), F.min("linked_id").alias("linked_id")
     )
-    return records.join(lowest, "identifier", "left")
 
 
 def match_by_natural_key(
     entity: Entity, records: DataFrame, table: DataFrame, updates: DataFrame
 ) -> DataFrame:
-    """Add to each record what is known about its natural key.
+    """What is known about each natural key that some record has.
 
     ``existing_id`` is the lowest id that had the key before the updates, ``given_by_update`` says
-    if an updated row has it now, and ``first_claim`` is the feed position of the record that may
-    create the row. Among aliases, a record that updated some row leaves that to the next one.
-    One aggregation over all three tables takes the place of a join with each and a window.
+    if an updated row has it now, and ``claimant`` is the identifier of the first record that
+    ``may_claim`` it. One aggregation takes the place of two joins and a ranking window.
     """
     key = entity.natural_key
-    claim = F.struct(*FEED_ORDER)
-    if entity.allows_aliases:
-        claim = F.when(F.col("updated_id").isNull(), claim)
+    claim = F.when(F.col("may_claim"), F.struct(*FEED_ORDER, "identifier"))
     mentions = stack(
         [
             records.select(*key, claim.alias("claim"), F.lit(True).alias("in_feed")),
@@ -168,36 +172,48 @@ def match_by_natural_key(
         ]
     )
     facts = mentions.groupBy(*key).agg(
-        F.min("claim").alias("first_claim"),
+        F.min("claim")["identifier"].alias("claimant"),
         F.min("id").alias("existing_id"),
         F.bool_or("updated").alias("given_by_update"),
         F.bool_or("in_feed").alias("in_feed"),
     )
-    return lookup(records, facts.filter("in_feed").drop("in_feed"), key)
+    return facts.filter("in_feed").drop("in_feed")
 
 
-def decide(entity: Entity, matched: DataFrame) -> DataFrame:
-    """Give each matched record its ``outcome``, and say if it ``gains_link``."""
-    is_first = F.struct(*FEED_ORDER).eqNullSafe(F.col("first_claim"))
-    is_new_key = F.col("existing_id").isNull()
-    if entity.allows_aliases:
-        is_duplicate = is_conflict = F.lit(False)
-        gets_new_row = is_new_key & F.col("first_claim").isNotNull()
-    else:
-        is_duplicate = ~is_first
-        is_conflict = is_new_key & F.col("given_by_update").isNotNull()
-        gets_new_row = is_new_key & ~is_conflict & F.col("updated_id").isNull()
-    gains_link = F.col("linked_id").isNull() & ~is_duplicate & (~is_new_key | gets_new_row)
-    outcomes = {
-        "updated": F.col("updated_id").isNotNull(),
-        "duplicate": is_duplicate,
-        "conflict": is_conflict,
-        "inserted": is_first & gets_new_row,
-        "adopted": gains_link,
-    }
-    return matched.withColumns(
-        {"outcome": first_label(outcomes, otherwise="unchanged"), "gains_link": gains_link}
-    ).drop("first_claim", "given_by_update")
+def decide_aliases(
+    entity: Entity, records: DataFrame, known: DataFrame, table: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """All records of a key link to one row, which the first that updated nothing may create."""
+    marked = records.join(known, "identifier", "left")
+    claims = marked.withColumn("may_claim", F.col("updated_id").isNull())
+    facts = match_by_natural_key(entity, claims, table, updates)
+    return _with_outcome(
+        lookup(marked, facts, entity.natural_key),
+        refusals={},
+        gets_new_row=F.col("existing_id").isNull() & F.col("claimant").isNotNull(),
+    )
+
+
+def decide_namesakes(
+    entity: Entity, records: DataFrame, known: DataFrame, table: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Only the first record of a key may link or create a row; the others are duplicates.
+
+    The facts are joined to that record by its identifier, so a hot key burdens no task.
+    """
+    claims = records.withColumn("may_claim", F.lit(True))
+    facts = match_by_natural_key(entity, claims, table, updates).drop(*entity.natural_key)
+    matched = records.join(known, "identifier", "left").join(
+        facts, F.col("identifier") == F.col("claimant"), "left"
+    )
+    is_duplicate = F.col("claimant").isNull()
+    is_new_key = ~is_duplicate & F.col("existing_id").isNull()
+    is_conflict = is_new_key & F.col("given_by_update").isNotNull()
+    return _with_outcome(
+        matched,
+        refusals={"duplicate": is_duplicate, "conflict": is_conflict},
+        gets_new_row=is_new_key & ~is_conflict & F.col("updated_id").isNull(),
+    )
 
 
 def link_records(
@@ -213,3 +229,19 @@ def link_records(
         creating = inserted.filter("gains_link")
     linked = stack([adopting, creating]).withColumnRenamed("id", entity.link_column)
     return linked.withColumn("data_supplier_id", F.lit(supplier))
+
+
+def _with_outcome(
+    matched: DataFrame, refusals: dict[str, Column], gets_new_row: Column
+) -> DataFrame:
+    """Give each matched record its ``outcome``, and say if it ``gains_link``."""
+    gains_link = F.col("linked_id").isNull() & (F.col("existing_id").isNotNull() | gets_new_row)
+    outcomes = {
+        "updated": F.col("updated_id").isNotNull(),
+        **refusals,
+        "inserted": gets_new_row & (F.col("identifier") == F.col("claimant")),
+        "adopted": gains_link,
+    }
+    return matched.withColumns(
+        {"outcome": first_label(outcomes, otherwise="unchanged"), "gains_link": gains_link}
+    ).drop("claimant", "given_by_update", "updated_id", "linked_id")

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import exact_value, measurement, usage_rate
+from stillroom.functions.cells import exact_value, measurement
 from stillroom.functions.text import name_key
-from stillroom.operators.cells import clean_cells
+from stillroom.operators.cells import clean_cells, read_usage_rate
 from stillroom.operators.columns import derive, filled_cells
 from stillroom.operators.ingredients import find_ingredients
 from stillroom.schemas import LAYOUTS
 
 PRODUCT_KEY = ("vendor_code", "name_key")
 
-_TEXTS = ("name", "sku", "category", "description")
+_TEXTS = ("sku", "category", "description")
 
 
 def with_name_key(sheet_rows: DataFrame) -> DataFrame:
@@ -34,15 +34,16 @@ def rank_product_rows(sheet_rows: DataFrame, order_by: Sequence[str] = ("row_id"
     numbers = {
         "specific_gravity": exact_value(F.col("specific_gravity")),
         "flash_point": measurement(F.col("flash_point")),
-        "use_rate": usage_rate(F.col("use_rate")),
     }
-    typed = derive(clean_cells(product_rows(sheet_rows), [*_TEXTS[1:], *numbers]), numbers)
+    cleaned = clean_cells(product_rows(sheet_rows), [*_TEXTS, *numbers, "use_rate"])
+    typed = read_usage_rate(derive(cleaned, numbers), "use_rate")
     listed_at = F.array_position(F.lit(list(LAYOUTS)), F.col("layout"))
     trust = F.when(listed_at > 0, listed_at).otherwise(len(LAYOUTS) + 1)
     flash = F.col("flash_point")
     return typed.select(
         *PRODUCT_KEY,
         F.struct(trust.alias("layout"), *order_by).alias("rank"),
+        "name",
         *_TEXTS,
         "specific_gravity",
         flash["value"].alias("flash_point"),

@@ -45,6 +45,10 @@ class Load:
     def catalog(self) -> Catalog:
         return Catalog(**self.vendors.tables(), **self.flavors.tables())
 
+    def changes(self) -> Catalog:
+        """Only the rows of ``catalog`` that are new or differ from before."""
+        return Catalog(**self.vendors.changes(), **self.flavors.changes())
+
     def outcomes(self) -> DataFrame:
         """One of ``OUTCOMES`` for each flavor record and each vendor record that was needed."""
         refusal = F.when(is_invalid(), "invalid").otherwise(SKIPPED)

@@ -78,7 +78,7 @@ def reconcile_vendor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         name.alias("directory_name"),
         non_empty(trim_padding("website")).alias("website"),
     )
-    vendors = read_table(spark, data_dir, "vendor").select(
+    vendors = read_catalog(spark, data_dir).vendor.select(
         _plain_code("code"), name.alias("catalog_name"), "id"
     )
     directory_names, catalog_names = map(F.count_distinct, ("directory_name", "catalog_name"))
@@ -103,7 +103,7 @@ def reconcile_vendor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flavors_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flavors that several vendors make, with their usual spelling and their densities."""
-    flavors = read_table(spark, data_dir, "flavor").select("vendor_id", "name", "density")
+    flavors = read_catalog(spark, data_dir).flavor.select("vendor_id", "name", "density")
     keyed = materialize(derive(flavors, {"name_key": name_key("name")}).filter(F.col("name_key") != ""))
     spellings = keyed.groupBy("name_key", "name").count()
     usual = spellings.groupBy("name_key").agg(

@@ -13,7 +13,6 @@ from stillroom.operators.keys import lookup, stack
 from stillroom.operators.spelling import near_pairs
 from stillroom.scratch import materialize
 from stillroom.sources.catalog_store import read_catalog, seeded_store
-from stillroom.sources.tables import read_table
 
 
 def flavor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def misspelt_flavor_pairs(
     spark: SparkSession, data_dir: str, max_distance: int = 2, min_length: int = 6
 ) -> DataFrame:
     """Find all pairs of a vendor's flavor names that differ by only a typing error or two."""
-    flavors = derive(read_table(spark, data_dir, "flavor"), {"text": fold("name")})
+    flavors = derive(read_catalog(spark, data_dir).flavor, {"text": fold("name")})
     long_enough = flavors.filter(F.length("text") >= min_length)
     names = materialize(long_enough.groupBy("vendor_id", "text").agg(F.min("id").alias("id")))
     pairs = near_pairs(names, None, ["vendor_id"], max_distance)

@@ -11,9 +11,11 @@ from stillroom.functions.densities import STEPS_PER_UNIT, from_steps, to_steps
 from stillroom.functions.rules import first_label
 from stillroom.functions.text import name_key
 from stillroom.operators.keys import lookup, with_values
+from stillroom.operators.links import with_vendor_code
 from stillroom.operators.products import PRODUCT_KEY, consolidate_products, rank_product_rows
 from stillroom.schemas import DENSITY_TYPE
 from stillroom.scratch import materialize, save_table
+from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.tables import read_table
 
 # The difference in g/ml up to which a sheet and the catalog agree.
@@ -75,18 +77,16 @@ def backfill_density(spark: SparkSession, data_dir: str, output: str | None = No
     gravities = consolidate_products(rank_product_rows(measured)).select(
         *PRODUCT_KEY, F.col("specific_gravity").try_cast(DENSITY_TYPE).alias("sheet_density")
     )
-    codes = read_table(spark, data_dir, "vendor").select(
-        F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code")
-    )
-    flavors = read_table(spark, data_dir, "flavor")
-    keyed = lookup(flavors, codes, ["vendor_id"]).withColumn("name_key", name_key("name"))
+    catalog = read_catalog(spark, data_dir)
+    flavors = with_vendor_code(catalog.flavor, catalog.vendor)
+    keyed = flavors.withColumn("name_key", name_key("name"))
     old, sheet = F.col("old_density"), F.col("sheet_density")
     matched = materialize(
         lookup(keyed, gravities, PRODUCT_KEY)
         .withColumns({"old_density": F.col("density"), "density": F.coalesce("density", sheet)})
         .drop(*PRODUCT_KEY)
     )
-    save_table("flavor", matched.select(flavors.columns), output)
+    save_table("flavor", matched.select(catalog.flavor.columns), output)
     actions = {
         "no_sheet": sheet.isNull(),
         "filled": old.isNull(),
@@ -97,5 +97,5 @@ def backfill_density(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _known_densities(spark: SparkSession, data_dir: str) -> DataFrame:
-    flavors = with_values(read_table(spark, data_dir, "flavor"), ["density"])
+    flavors = with_values(read_catalog(spark, data_dir).flavor, ["density"])
     return flavors.withColumn("steps", to_steps(F.col("density")))

@@ -12,7 +12,6 @@ from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.numbering import totals_before
 from stillroom.schemas import FEED_ORDER, PAGE_SIZE
 from stillroom.scratch import materialize, save_table, save_tables
-from stillroom.session import run_together
 from stillroom.sources.archives import restore_download
 from stillroom.sources.pages import UNREADABLE, page_number, until_unreadable
 from stillroom.sources.tables import read_table
@@ -75,8 +74,7 @@ def audit_pages(pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE
 
 def read_pages_until_bad(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each feed's records up to its first unreadable page, and show what that leaves out."""
-    download = restore_download(spark, data_dir)
-    feeds = dict(zip(("flavors", "vendors"), run_together(spark, download.flavors, download.vendors)))
+    feeds = dict(zip(("vendors", "flavors"), restore_download(spark, data_dir).feeds()))
     save_tables({name: until_unreadable(feed).records() for name, feed in feeds.items()}, output)
 
     pages = stack(feed.pages().withColumn("feed", F.lit(name)) for name, feed in feeds.items())

@@ -56,7 +56,8 @@ def rank_duplicate_flavors(
 ) -> DataFrame:
     """Rank the confirmed records that share a catalog vendor and a name, and name the winner."""
     flavors = filter_confirmed(project_flavors(read_table(spark, data_dir, "flavor_feed")))
-    resolved = resolve_vendor_ids(flavors, read_table(spark, data_dir, "vendor_identifier"), supplier)
+    vendor_links = read_catalog(spark, data_dir).vendor_identifier
+    resolved = resolve_vendor_ids(flavors, vendor_links, supplier)
     key = ["vendor_id", "name"]
     records = with_values(resolved, key).select(*FEED_ORDER, "identifier", *key)
     return rank_duplicates(records, key, FEED_ORDER, of_winner=["identifier"])
@@ -76,8 +77,9 @@ def orphan_vendor_references(
             *_first_position(),
         )
     )
-    links = supplier_links(read_table(spark, data_dir, "vendor_identifier"), supplier)
-    vendors = read_table(spark, data_dir, "vendor").withColumnRenamed("id", "vendor_id")
+    catalog = read_catalog(spark, data_dir)
+    links = supplier_links(catalog.vendor_identifier, supplier)
+    vendors = catalog.vendor.withColumnRenamed("id", "vendor_id")
     known = (
         lookup(links, vendors, ["vendor_id"], "inner")
         .groupBy(F.col("identifier").alias("vendor_identifier"))
@@ -143,7 +145,8 @@ def stale_flavor_links(
             F.max("fetched_at").alias("fetched_at"),
         )
     )
-    links = supplier_links(read_table(spark, data_dir, "flavor_identifier"), supplier).distinct()
+    catalog = read_catalog(spark, data_dir)
+    links = supplier_links(catalog.flavor_identifier, supplier).distinct()
     reasons = {
         "current": F.bool_or("kept"),
         "absent": F.count("kept") == 0,
@@ -158,9 +161,7 @@ def stale_flavor_links(
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
-    flavors = read_table(spark, data_dir, "flavor").select(
-        F.col("id").alias("flavor_id"), "vendor_id", "name"
-    )
+    flavors = catalog.flavor.select(F.col("id").alias("flavor_id"), "vendor_id", "name")
     return flavors.join(linked.filter(F.col("reason") != "current"), "flavor_id")
 
 
@@ -171,21 +172,8 @@ def rename_chains(spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPL
     chain of blockers ends in a rename to an unused name, ``blocked`` if it ends at a flavor that
     keeps its name, and a ``ring`` if it never ends.
     """
-    flavors = read_table(spark, data_dir, "flavor")
-    named = with_values(filter_confirmed(read_table(spark, data_dir, "flavor_feed")), ["name"])
-    records = project_flavors(named).select("identifier", *FEED_ORDER, F.col("name").alias("new_name"))
-    links = supplier_links(read_table(spark, data_dir, "flavor_identifier"), supplier)
-    wanted = first_linked_record(first_per_key(records, ["identifier"], FEED_ORDER), links, "flavor_id")
-    changed = flavors.join(wanted, "id").filter(~F.col("name").eqNullSafe(F.col("new_name")))
-    holders = flavors.groupBy("vendor_id", F.col("name").alias("new_name")).agg(
-        F.min("id").alias("blocker_id")
-    )
-    renames = materialize(
-        lookup(changed, holders, ["vendor_id", "new_name"]).select(
-            "id", F.col("name").alias("old_name"), "new_name", "blocker_id"
-        )
-    )
-
+    flavor_feed = read_table(spark, data_dir, "flavor_feed")
+    renames = materialize(_pending_renames(flavor_feed, read_catalog(spark, data_dir), supplier))
     steps = with_values(renames, ["blocker_id"]).withColumnRenamed("blocker_id", "next")
     is_unblocked = F.col("blocker_id").isNull()
     free_ends = renames.filter(is_unblocked).select(F.col("id").alias("end"), F.lit(True).alias("frees"))
@@ -202,6 +190,23 @@ def rename_chains(spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPL
     )
 
 
+def _pending_renames(flavor_feed: DataFrame, catalog: Catalog, supplier: int) -> DataFrame:
+    named = project_flavors(with_values(filter_confirmed(flavor_feed), ["name"]))
+    records = named.select("identifier", *FEED_ORDER, F.col("name").alias("new_name"))
+    wanted = first_linked_record(
+        first_per_key(records, ["identifier"], FEED_ORDER),
+        supplier_links(catalog.flavor_identifier, supplier),
+        "flavor_id",
+    )
+    changed = catalog.flavor.join(wanted, "id").filter(~F.col("name").eqNullSafe(F.col("new_name")))
+    holders = catalog.flavor.groupBy("vendor_id", F.col("name").alias("new_name")).agg(
+        F.min("id").alias("blocker_id")
+    )
+    return lookup(changed, holders, ["vendor_id", "new_name"]).select(
+        "id", F.col("name").alias("old_name"), "new_name", "blocker_id"
+    )
+
+
 def _first_position() -> list[Column]:
     first = F.min(F.struct(*FEED_ORDER))
     return [first["src_file"].alias("first_file"), first["src_pos"].alias("first_pos")]

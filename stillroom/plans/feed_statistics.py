@@ -61,7 +61,7 @@ def frequent_flavor_names(spark: SparkSession, data_dir: str, min_share: float =
         F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = sketches.agg(
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.operators.keys import lookup
+from stillroom.operators.links import with_vendor_code
 from stillroom.operators.merge import Merge, MergeOptions
 from stillroom.operators.staging import validate_vendors
 from stillroom.operators.sync import OUTCOMES, Load, sync_catalog, sync_vendors
@@ -45,10 +45,7 @@ def merge_flavors(spark: SparkSession, data_dir: str, output: str | None = None)
     load = _load(spark, data_dir)
     unloaded = load.outcomes().filter(F.col("outcome").isin("unresolved", "conflict"))
     written = save_tables({"flavor": load.flavors.rows(), "unloaded_records": unloaded}, output)
-    codes = load.vendors.rows().select(
-        F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code")
-    )
-    return lookup(written["flavor"], codes, ["vendor_id"]).select(
+    return with_vendor_code(written["flavor"], load.vendors.rows()).select(
         "id",
         "vendor_id",
         load.flavors.old_id("id").alias("old_id"),

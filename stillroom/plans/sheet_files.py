@@ -9,9 +9,11 @@ from stillroom.functions.rules import first_label
 from stillroom.functions.text import fold, trim_padding
 from stillroom.operators.cells import clean_cells
 from stillroom.operators.keys import lookup, stack, with_values
+from stillroom.operators.links import with_vendor_code
 from stillroom.schemas import SHEET_CELLS
 from stillroom.scratch import materialize, save_table
 from stillroom.sources.archives import restore_sheets
+from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.sheets import read_delimited, read_name_list, read_pipe_table
 from stillroom.sources.tables import read_table
 
@@ -74,11 +76,9 @@ def resolve_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scraped name among its vendor's flavors, as a whole or as the scraper cut it."""
     lines = read_name_list(read_table(spark, data_dir, "sheet_files"))
     listed = with_values(lines, ["name"]).select("vendor_code", "name").distinct()
-    codes = read_table(spark, data_dir, "vendor").select(
-        F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code")
-    )
-    flavors = with_values(read_table(spark, data_dir, "flavor"), ["name"])
-    pool = lookup(flavors, codes, ["vendor_id"], "inner").withColumn("whole", fold("name"))
+    catalog = read_catalog(spark, data_dir)
+    flavors = with_vendor_code(with_values(catalog.flavor, ["name"]), catalog.vendor)
+    pool = flavors.withColumn("whole", fold("name"))
     cut = trim_padding(F.split("whole", f"[{SCRAPER_STOPS}]", 2)[0])
     forms = pool.select("*", F.explode(F.array_distinct(F.array("whole", cut))).alias("form"))
     is_whole = F.col("form") == F.col("whole")

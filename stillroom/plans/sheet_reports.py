@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import usage_rate
-from stillroom.operators.cells import clean_cells, type_measurements
-from stillroom.operators.columns import derive
+from stillroom.operators.cells import clean_cells, read_usage_rate, type_measurements
 from stillroom.operators.keys import with_values
 from stillroom.operators.numbering import exact_medians
 from stillroom.operators.products import (
@@ -79,12 +77,12 @@ def usage_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A midpoint can take only 20,001 values, which bounds the state of even the overall median.
     """
     rows = read_table(spark, data_dir, "sheet_rows").filter(F.col("layout") == "rates")
-    rated = derive(clean_cells(rows, ["use_rate", "category"]), {"rate": usage_rate(F.col("use_rate"))})
-    listings = with_values(rated, ["rate.rate_min_pct"]).select(
+    rated = read_usage_rate(clean_cells(rows, ["use_rate", "category"]), "use_rate")
+    listings = with_values(rated, ["use_rate.rate_min_pct"]).select(
         "vendor_code",
         F.coalesce(F.lower("category"), F.lit("none")).alias("category"),
-        "rate.*",
-        (F.col("rate.rate_min_pct") + F.col("rate.rate_max_pct")).alias("bounds_sum"),
+        "use_rate.*",
+        (F.col("use_rate.rate_min_pct") + F.col("use_rate.rate_max_pct")).alias("bounds_sum"),
     )
     measures = {
         "listings": F.count("*"),

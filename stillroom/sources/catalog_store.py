@@ -8,32 +8,42 @@ from stillroom.catalog import CATALOG_TABLES, Catalog
 from stillroom.schemas import TABLES
 from stillroom.scratch import scratch_folder
 from stillroom.sources.folders import Folder
-from stillroom.sources.tables import read_table, table_path
+from stillroom.sources.tables import table_path
 from stillroom.sources.versions import Version, VersionedFolder
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The catalog held as four plain tables in a folder."""
-    return Catalog(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
+class CatalogStore(VersionedFolder):
+    """A location that holds every published version of a catalog.
 
+    Its version 0 consists of any plain ``<name>.parquet`` tables that lie there. They are never
+    changed, and a table that is missing is empty.
+    """
 
-class CatalogStore(VersionedFolder):
-    """A location that holds every published version of a catalog."""
+    def version(self, number: int) -> Version:
+        if number:
+            return super().version(number)
+        paths = {name: table_path(self.location, name) for name in CATALOG_TABLES}
+        return Version(0, {n: [p] for n, p in paths.items() if Folder(self.spark, p).exists()})
 
     def read(self, version: Version | None = None) -> Catalog:
-        """The catalog at a version, by default the current one. A new store holds empty tables."""
+        """The catalog at a version, by default the current one."""
         version = version or self.latest()
         return Catalog(*(self.table(version, name, TABLES[name]) for name in CATALOG_TABLES))
 
 
-def seeded_store(spark: SparkSession, data_dir: str, location: str | None = None) -> CatalogStore:
-    """Open a store. If it is new, the plain tables in ``data_dir`` become its first version.
+def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The current catalog of a folder, which must have one."""
+    store = CatalogStore(spark, data_dir)
+    current = store.latest()
+    if not current.folders:
+        raise FileNotFoundError(f"No catalog in {data_dir}")
+    return store.read(current)
 
-    That version points at the tables where they lie; they are neither copied nor ever changed.
-    """
+
+def seeded_store(spark: SparkSession, data_dir: str, location: str | None = None) -> CatalogStore:
+    """Open a store. If it is new, its first version points at the catalog in ``data_dir``."""
     store = CatalogStore(spark, location or scratch_folder(spark, "catalog"))
     current = store.latest()
-    if current.number == 0:
-        source = Folder(spark, data_dir).path
-        store.commit(current, {name: [table_path(source, name)] for name in CATALOG_TABLES})
+    if not current.folders:
+        store.commit(current, CatalogStore(spark, data_dir).latest().folders)
     return store

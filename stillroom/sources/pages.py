@@ -20,6 +20,7 @@ from stillroom.operators.keys import stack, with_values
 from stillroom.operators.numbering import assign_ids
 from stillroom.schemas import FEEDS, PAGE_SIZE
 from stillroom.scratch import materialize
+from stillroom.session import run_together
 from stillroom.sources.files import FILE_SCHEMA, read_files, write_files
 from stillroom.sources.folders import Folder
 from stillroom.sources.tables import empty_table
@@ -95,6 +96,12 @@ class Download:
     def vendors(self, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
         return decode_feed(self.files("vendors"), VENDOR_RECORD, on_bad_file)
 
+    def feeds(self, on_bad_file: BadFilePolicy = "quarantine") -> list[Feed]:
+        """The vendor and the flavor feed, decoded side by side."""
+        return run_together(
+            self.spark, lambda: self.vendors(on_bad_file), lambda: self.flavors(on_bad_file)
+        )
+
 
 def parse_pages(files: DataFrame) -> DataFrame:
     """Replace each ``body`` with the ``elements`` of its array, or else with a ``fault``.

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from stillroom.catalog import FLAVOR
 from stillroom.loading import Import, import_pages
-from stillroom.operators.keys import lookup
-from stillroom.operators.links import supplier_links
+from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.merge import MergeOptions
 from stillroom.operators.sync import next_id
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
-from stillroom.sources.catalog_store import CatalogStore, read_catalog, seeded_store
+from stillroom.sources.catalog_store import CatalogStore, seeded_store
 from stillroom.sources.files import passed_over_files, stream_files
 from stillroom.sources.folders import Folder
 from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Download, Feed, decode_pages
@@ -38,6 +37,7 @@ def stream_import_catalog(
 ) -> DataFrame:
     """Load the latest download day by day, as its pages landed, and return the final flavors."""
     store = seeded_store(spark, data_dir, output)
+    first_new_id = next_id(store.read(), FLAVOR)
     download = restore_download(spark, data_dir)
     landing_log = read_table(spark, data_dir, "feed_pages")
     sync_stream(
@@ -49,13 +49,11 @@ def stream_import_catalog(
         today=date.max,
     )
     catalog = store.read()
-    first_new_id = next_id(read_catalog(spark, data_dir), FLAVOR)
     links = supplier_links(catalog.flavor_identifier, FEED_SUPPLIER)
     counts = links.groupBy(F.col("flavor_id").alias("id")).agg(
         F.count_distinct("identifier").alias("identifiers")
     )
-    codes = catalog.vendor.select(F.col("id").alias("vendor_id"), F.col("code").alias("vendor_code"))
-    return lookup(catalog.flavor.join(counts, "id", "left"), codes, ["vendor_id"]).select(
+    return with_vendor_code(catalog.flavor.join(counts, "id", "left"), catalog.vendor).select(
         "id",
         F.when(F.col("id") < first_new_id, F.col("id")).alias("old_id"),
         "vendor_code",

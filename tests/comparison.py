@@ -18,7 +18,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
