@@ -1,4 +1,4 @@
-"""The catalog: vendors, their flavors, and the links from suppliers' identifiers to both."""
+"""The data model: the catalog of vendors and flavors, and the feeds that are merged into it."""
 
 from __future__ import annotations
 
@@ -42,7 +42,10 @@ ENTITIES = (VENDOR, FLAVOR)
 
 @dataclass(frozen=True)
 class Catalog:
-    """The four tables at one moment. Only ``id`` is sure to be unique; links may dangle."""
+    """Vendors, flavors, and the links from data suppliers' identifiers to both, at one moment.
+
+    Only ``id`` is sure to be unique. Natural keys may repeat, and links may repeat or dangle.
+    """
 
     vendor: DataFrame
     vendor_identifier: DataFrame
@@ -60,3 +63,11 @@ class Catalog:
 
 
 CATALOG_TABLES = tuple(table.name for table in fields(Catalog))
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """The unchecked records of one download, each with its position in its feed."""
+
+    vendors: DataFrame
+    flavors: DataFrame

@@ -9,10 +9,11 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import loading
 from stillroom.jobs import Job, all_jobs
+from stillroom.operators.differences import catalog_differences
 from stillroom.operators.merge import MATCH_SCOPES, MergeOptions
 from stillroom.plans.publishing import publish_tidied
 from stillroom.scratch import clear_scratch
@@ -56,7 +57,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *paths: str, **extra: Any) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **extra)
+        about = command.__doc__
+        added = commands.add_parser(name, help=about, description=about, **extra)
         added.set_defaults(command=command)
         for path in paths:
             added.add_argument(path)
@@ -64,20 +66,18 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     jobs = all_jobs()
     listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    run = add(
-        "run", _run, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    run = add("run", _run, epilog=f"jobs:\n{listing}")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
-    run.add_argument("--report", help="write the result to this new Parquet folder, else show some")
 
     for paged in (
         add("import", _import, "feed_folder", "catalog"),
         add("import-database", _import_database, "feed_folder", "url", "report_folder"),
     ):
         _add_merge_options(paged, MergeOptions())
-        paged.add_argument("--strict", action="store_true", help="load nothing if a record is invalid")
+        paged.add_argument("--strict", action="store_true", help="load all records or none")
         paged.add_argument("--on-bad-file", choices=BAD_FILE_POLICIES, default="quarantine")
     streamed = add("stream-import", _stream_import, "feed_folder", "catalog", "progress")
     _add_merge_options(streamed, MergeOptions())
@@ -86,6 +86,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sheets.add_argument("--index", help="Parquet table of each file_name's vendor_code and layout")
     add("append-vendors", _append_vendors, "pages", "catalog")
     add("tidy", _tidy, "catalog")
+    diff = add("diff", _diff, "catalog")
+    diff.add_argument("versions", type=int, nargs=2)
+    for reporting in (run, diff):
+        reporting.add_argument("--report", help="write the result to this new Parquet folder")
     add("copy-to-database", _copy_to_database, "catalog", "url")
 
     arguments = parser.parse_args(argv)
@@ -119,15 +123,18 @@ def _job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return settings
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a job on a folder of tables."""
-    result = arguments.job(spark, arguments.data_dir, **arguments.settings)
-    if arguments.report:
-        result.write.parquet(arguments.report)
+def _deliver(result: DataFrame, report: str | None) -> None:
+    if report:
+        result.write.parquet(report)
     else:
         result.show(truncate=40)
 
 
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a job on a folder of tables."""
+    _deliver(arguments.job(spark, arguments.data_dir, **arguments.settings), arguments.report)
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Import downloaded JSON pages into a catalog."""
     result = loading.import_download(
@@ -184,6 +191,13 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Published version {publish_tidied(CatalogStore(spark, arguments.catalog)).number}")
 
 
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the values and links that differ between two versions of a catalog."""
+    store = CatalogStore(spark, arguments.catalog)
+    before, after = (store.read(store.version(number)) for number in arguments.versions)
+    _deliver(catalog_differences(before, after), arguments.report)
+
+
 def _copy_to_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Replace the catalog tables of a database with the current catalog."""
     write_database_catalog(Database(spark, arguments.url), read_catalog(spark, arguments.catalog))

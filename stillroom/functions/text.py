@@ -35,7 +35,7 @@ def words(text: Column | str) -> Column:
 
 
 def name_words(name: Column | str) -> Column:
-    """The words of a product name in order, without accents and "flavor", and with ``&`` as "and"."""
+    """A product name's words in order, without accents or "flavor", and with ``&`` as "and"."""
     plain = F.translate(F.lower(name), ACCENTED, UNACCENTED)
     parts = F.regexp_extract_all(F.replace(plain, F.lit("&"), F.lit(" and ")), F.lit(_WORD), 0)
     return F.array_remove(parts, "flavor")

@@ -38,8 +38,8 @@ def estimate_densities(flavors: DataFrame) -> DataFrame:
     """Add the ``predicted`` density of each flavor, and the median label as the ``baseline``.
 
     A ridge regression on name terms gives what the flavor weighs anywhere. The median of what it
-    leaves unexplained in a vendor's range then gives that vendor's offset, such as its usual carrier.
-    Offsets are a table and not model weights, because vendors grow with the data.
+    leaves unexplained in a vendor's range then gives that vendor's offset, which reflects its usual
+    carrier. Offsets are a table and not model weights, because vendors grow with the data.
     """
     quartiles = flavors.agg(F.percentile(to_steps(F.col("label")), [0.25, 0.5, 0.75])).first()[0]
     if quartiles is None:
@@ -50,7 +50,8 @@ def estimate_densities(flavors: DataFrame) -> DataFrame:
     label = F.col("label").cast("double")
     plausible = flavors.withColumn("label", F.when(F.abs(label - median) <= reach, label))
 
-    examples = with_hashed_features(plausible, name_terms(F.coalesce("name", "slug")))
+    terms = name_terms(F.coalesce("name", "slug"))
+    examples = materialize(with_hashed_features(plausible, terms).drop("name", "slug"))
     regression = LinearRegression(regParam=2e-5, standardization=False, maxIter=20, solver="l-bfgs")
     model = regression.fit(examples.filter(label.isNotNull()))
     by_name = materialize(model.transform(examples).drop("features"))

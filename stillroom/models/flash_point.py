@@ -28,8 +28,8 @@ _ENDING_LENGTH = 5
 
 def predict_flash_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the flash point of each row of the measurement sheets; report the held-out error."""
-    rows = with_role(measured_rows(read_table(spark, data_dir, "sheet_rows")), "row_id", "flash_point")
-    predictions = estimate_flash_points(rows).select(
+    rows = measured_rows(read_table(spark, data_dir, "sheet_rows"))
+    predictions = estimate_flash_points(with_role(rows, "row_id", "flash_point")).select(
         "row_id", "role", "flash_point", "predicted", "baseline"
     )
     return publish_predictions(

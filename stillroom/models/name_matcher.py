@@ -1,12 +1,11 @@
 """Learning which differently written names mean one product.
 
-Two things in the data already say so: a link ties a feed record's name to a catalog flavor's, and a
-stock code ties the names on two of a vendor's sheets. Both are posed as the task that is then to be
-solved for sheet rows: given a query name, find its target among the names in the same scope.
+A query is a name that looks for its target among the names in the same scope. Some queries come
+with the truth, and the matcher learns from those. It first learns the filler words, which one
+spelling of a product tends to have and the other to lack. Candidates are the names that, without
+fillers, differ by a typing error or by one word. A logistic regression then scores the candidates.
 
-First the filler words are learnt, those that one spelling of a product tends to have and the other
-to lack. Candidates are the names that, without fillers, differ by a typing error or by one word. A
-logistic regression then tells the true candidates from the false.
+All names here are plain: the result of ``name_words``, joined by spaces.
 """
 
 from __future__ import annotations
@@ -15,177 +14,107 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.functions.text import name_words, non_empty
-from stillroom.models.holdout import TEST_EVERY, report_evaluation
-from stillroom.operators.cells import clean_cells
+from stillroom.models.holdout import TEST_EVERY
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import first_per_key, lookup, stack, with_values
-from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.spelling import near_pairs
-from stillroom.schemas import FEED_SUPPLIER
-from stillroom.scratch import materialize, save_table, save_tables
-from stillroom.sources.catalog_store import read_catalog
-from stillroom.sources.tables import read_table
+from stillroom.scratch import materialize, save_tables
 
-# A filler is missing on one side in most known pairs that have it, and in this share of all of them.
-MIN_FILLER_SHARE = 0.001
-
-_QUERY = ["scope", "query"]
-
-
-def learn_name_matcher(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_score: float = 0.5
-) -> DataFrame:
-    """Propose a catalog flavor for each sheet row that has a likely one.
+QUERY = ["scope", "query"]
 
-    The precision and recall on held-out known pairs are reported beside those of equal name keys.
-    """
-    catalog = read_catalog(spark, data_dir)
-    sheet_rows = clean_cells(read_table(spark, data_dir, "sheet_rows"), ["name", "sku"])
-    named = {
-        "flavors": _with_plain_name(with_vendor_code(catalog.flavor, catalog.vendor)),
-        "rows": _with_plain_name(sheet_rows.select("row_id", "vendor_code", "name", "sku")),
-        "records": _with_plain_name(read_table(spark, data_dir, "flavor_feed").select("mix_sid", "name")),
-    }
-    flavors, rows, records = save_tables(named, None).values()
-
-    open_task = (_queries(rows, "vendor_code", "sheet"), _targets(flavors, "vendor_code", "sheet"))
-    tasks = [_link_task(records, flavors, catalog.flavor_identifier), _sku_task(rows), open_task]
-    queries, targets = (stack(parts).distinct() for parts in zip(*tasks))
-    matches = match_queries(queries, targets)
-    report_evaluation(evaluate_matches(matches, min_score), output)
-
-    accepted = matches.filter(F.col("score") >= min_score).select(*_QUERY, "target", "score")
-    owners = first_per_key(flavors, ["vendor_code", "plain"], ["id"]).select(
-        "vendor_code",
-        F.col("plain").alias("target"),
-        F.col("id").alias("flavor_id"),
-        F.col("name").alias("catalog_name"),
-    )
-    asked = rows.withColumns({"scope": _scope("sheet", "vendor_code"), "query": F.col("plain")})
-    proposals = lookup(lookup(asked, accepted, _QUERY, "inner"), owners, ["vendor_code", "target"])
-    columns = ["row_id", "vendor_code", "name", "flavor_id", "catalog_name", "score"]
-    return save_table("proposed_links", proposals.select(columns), output)
+# A filler must be missing on one side of at least this share, and this number, of known pairs.
+MIN_FILLER_SHARE = 0.001
+MIN_FILLER_PAIRS = 3
 
 
 def match_queries(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each query's best ``target`` and its ``score``, learnt from the queries with a ``truth``.
 
-    Names are words joined by spaces. A fifth of the truths are ``held_out`` of all learning.
+    A fifth of the truths are ``held_out`` of all learning.
     """
-    is_test = F.col("truth").isNotNull() & (F.pmod(F.hash(*_QUERY), F.lit(TEST_EVERY)) == 0)
-    inputs = {"queries": queries.withColumn("held_out", is_test), "targets": targets}
-    queries, targets = save_tables(inputs, None).values()
+    is_test = F.col("truth").isNotNull() & (F.pmod(F.hash(*QUERY), F.lit(TEST_EVERY)) == 0)
+    queries, targets = save_tables(
+        {"queries": queries.withColumn("held_out", is_test), "targets": targets.distinct()}
+    ).values()
     known = with_values(queries, ["truth"]).filter(~F.col("held_out"))
 
     fillers = learn_fillers(known)
-    pairs = find_candidates(queries.select(_QUERY).distinct(), targets, fillers)
+    pairs = find_candidates(queries.select(QUERY), targets, fillers)
     pairs = materialize(_with_features(pairs, fillers))
-    examples = pairs.join(known, _QUERY).withColumn("label", _same_key("target", "truth").cast("int"))
-    scored = _score(pairs, materialize(examples.select("features", "label")))
-    ranked = scored.select(*_QUERY, "target", "score", (-F.col("score")).alias("place"))
-    return queries.join(first_per_key(ranked, _QUERY, ["place", "target"]), _QUERY, "left")
+    label = _same_key("target", "truth").cast("int").alias("label")
+    scored = _score(pairs, materialize(pairs.join(known, QUERY).select("features", label)))
+    ranked = scored.select(*QUERY, "target", "score", (-F.col("score")).alias("place"))
+    return queries.join(first_per_key(ranked, QUERY, ["place", "target"]), QUERY, "left")
 
 
 def learn_fillers(known: DataFrame) -> list[str]:
-    """The filler words. Their least share bounds their number, whatever the size of ``known``."""
+    """The words that most pairs with them have on one side only.
+
+    Their least share bounds their number, whatever the size of ``known``.
+    """
     query, truth = F.split("query", " "), F.split("truth", " ")
     related = known.filter(F.arrays_overlap(query, truth))
-    on_both_sides = F.array_contains(F.array_intersect(query, truth), F.col("word"))
-    uses = related.withColumn("word", F.explode(F.array_union(query, truth))).groupBy("word")
-    counts = uses.agg(F.count_if(~on_both_sides).alias("missed"), F.count("*").alias("pairs"))
-    least = max(3, MIN_FILLER_SHARE * known.count())
-    fillers = counts.filter((F.col("missed") >= least) & (F.col("missed") * 2 > F.col("pairs")))
+    uses = related.withColumn("word", F.explode(F.array_union(query, truth)))
+    on_both_sides = F.array_contains(query, F.col("word")) & F.array_contains(truth, F.col("word"))
+    counts = uses.groupBy("word").agg(
+        F.count_if(~on_both_sides).alias("missed"), F.count_if(on_both_sides).alias("kept")
+    )
+    least = max(MIN_FILLER_PAIRS, MIN_FILLER_SHARE * known.count())
+    fillers = counts.filter((F.col("missed") >= least) & (F.col("missed") > F.col("kept")))
     return sorted(row.word for row in fillers.collect())
 
 
 def find_candidates(queries: DataFrame, targets: DataFrame, fillers: Sequence[str]) -> DataFrame:
-    """The pairs in one scope whose cores are within two edits, or equal but for one word."""
-    sides = {"query": queries, "target": targets}
-    forms = save_tables({side: _forms(names, side, fillers) for side, names in sides.items()}, None)
-    whole = {side: rows.filter("is_whole").drop("is_whole") for side, rows in forms.items()}
-    near = near_pairs(*(rows.select("scope", "text").distinct() for rows in whole.values()), ["scope"])
-    for side, text in [("query", "left_text"), ("target", "right_text")]:
-        near = lookup(near, whole[side].withColumnRenamed("text", text), ["scope", text], "inner")
-    longer = [
-        lookup(forms[side].filter("not is_whole"), whole[other], ["scope", "text"], "inner")
-        for side, other in [("query", "target"), ("target", "query")]
+    """For each query: the equal target, or else all whose cores are two edits or a word away."""
+    equal = queries.join(targets.withColumn("query", F.col("target")), QUERY, "left")
+    unequal = equal.filter(F.col("target").isNull()).drop("target")
+    query_forms, target_forms = save_tables(
+        {"query": _forms(unequal, "query", fillers), "target": _forms(targets, "target", fillers)}
+    ).values()
+    is_whole, form = F.col("is_whole"), ["scope", "text"]
+    whole_queries = query_forms.filter(is_whole).drop("is_whole")
+    whole_targets = target_forms.filter(is_whole).drop("is_whole")
+    similar = [
+        _misspelt(whole_queries, whole_targets),
+        lookup(query_forms.filter(~is_whole), whole_targets, form, "inner"),
+        lookup(target_forms.filter(~is_whole), whole_queries, form, "inner"),
     ]
-    return stack([near, *longer]).select(*_QUERY, "target").distinct()
+    found = stack(similar).select(*QUERY, "target").distinct()
+    return found.unionByName(with_values(equal, ["target"]))
 
 
 def evaluate_matches(matches: DataFrame, min_score: float) -> DataFrame:
     """Precision and recall on the held-out queries, for the model and for equal name keys."""
-    is_right = _same_key("target", "truth")
+    held_out, is_right = matches.filter("held_out"), _same_key("target", "truth")
     proposes = {"model": F.col("score") >= min_score, "baseline": _same_key("query", "target")}
-    metrics = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.count("*").alias("test_rows"),
-            *(
-                F.try_divide(F.count_if(chosen & is_right), F.count_if(chosen | of_all)).alias(name)
-                for name, chosen in proposes.items()
-            ),
-        )
-        for metric, of_all in [("precision", F.lit(False)), ("recall", F.lit(True))]
-    ]
-    return matches.filter("held_out").agg(F.array(metrics).alias("all")).select(F.inline("all"))
-
-
-def _link_task(records: DataFrame, flavors: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feed records look for the flavor they are linked to, among those of its vendor."""
-    linked = supplier_links(links, FEED_SUPPLIER).groupBy(F.col("identifier").alias("mix_sid"))
-    truths = flavors.select("id", "vendor_id", F.col("plain").alias("truth"))
-    by_identifier = lookup(linked.agg(F.min("flavor_id").alias("id")), truths, ["id"], "inner")
-    known = lookup(records, by_identifier, ["mix_sid"], "inner")
-    return _queries(known, "vendor_id", "link"), _targets(flavors, "vendor_id", "link")
-
-
-def _sku_task(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Later rows with a stock code look for the first row with it, among the vendor's firsts."""
-    code = ["vendor_code", "sku"]
-    firsts = first_per_key(with_values(rows, code), code, ["row_id"])
-    truths = firsts.select(*code, F.col("row_id").alias("first_id"), F.col("plain").alias("truth"))
-    known = lookup(rows, truths, code, "inner").filter(F.col("row_id") != F.col("first_id"))
-    return _queries(known, "vendor_code", "sku"), _targets(firsts, "vendor_code", "sku")
-
-
-def _with_plain_name(rows: DataFrame) -> DataFrame:
-    plain = non_empty(F.array_join(name_words("name"), " "))
-    return with_values(derive(rows, {"plain": plain}), ["plain"])
-
-
-def _scope(task: str, column: str) -> Column:
-    return F.concat(F.lit(f"{task}:"), F.col(column).cast("string"))
-
-
-def _queries(rows: DataFrame, scope: str, task: str) -> DataFrame:
-    """One query per name. Of several truths for one name, it keeps the most alike."""
-    truth = F.col("truth") if "truth" in rows.columns else F.lit(None).cast("string")
-    grouped = rows.groupBy(_scope(task, scope).alias("scope"), F.col("plain").alias("query"))
-    return grouped.agg(F.min_by(truth, F.struct(truth != F.col("plain"), truth)).alias("truth"))
-
-
-def _targets(rows: DataFrame, scope: str, task: str) -> DataFrame:
-    return rows.select(_scope(task, scope).alias("scope"), F.col("plain").alias("target"))
+    shares = {"precision": [], "recall": []}
+    for name, proposed in proposes.items():
+        found = F.count_if(proposed & is_right)
+        shares["precision"].append(F.try_divide(found, F.count_if(proposed)).alias(name))
+        shares["recall"].append(F.try_divide(found, F.count("*")).alias(name))
+    return stack(
+        held_out.agg(F.lit(metric).alias("metric"), F.count("*").alias("test_rows"), *values)
+        for metric, values in shares.items()
+    )
 
 
 def _core(name: str, fillers: Sequence[str]) -> Column:
-    """The words of a name that are no fillers, or all of them if it has no others."""
+    """The distinct words of a name that are no fillers, or all its words if it has no others."""
     parts = F.split(name, " ")
-    telling = F.filter(parts, lambda word: ~word.isin(list(fillers)))
+    telling = F.array_except(parts, F.lit(list(fillers)))
     return F.when(F.size(telling) > 0, telling).otherwise(parts)
 
 
 def _forms(names: DataFrame, column: str, fillers: Sequence[str]) -> DataFrame:
-    """Each name's core as ``text``: whole, as written and sorted, and sorted less each one word."""
+    """Each name's core as ``text``: whole, both as written and sorted, and less each one word."""
     cores = derive(names, {"core": _core(column, fillers)})
     ordered = F.sort_array("core")
-    forms = F.concat(F.array("core", ordered), F.transform(ordered, lambda w: F.array_remove(ordered, w)))
-    exploded = cores.withColumn("form", F.explode(F.array_distinct(forms)))
+    shortened = F.transform(ordered, lambda word: F.array_remove(ordered, word))
+    forms = F.array_distinct(F.concat(F.array("core", ordered), shortened))
+    exploded = cores.withColumn("form", F.explode(forms))
     return exploded.filter(F.size("form") > 0).select(
         "scope",
         column,
@@ -194,6 +123,15 @@ def _forms(names: DataFrame, column: str, fillers: Sequence[str]) -> DataFrame:
     )
 
 
+def _misspelt(query_forms: DataFrame, target_forms: DataFrame) -> DataFrame:
+    sides = {"left_text": target_forms, "right_text": query_forms}
+    texts = (forms.select("scope", "text").distinct() for forms in sides.values())
+    pairs = near_pairs(*texts, ["scope"])
+    for text, forms in sides.items():
+        pairs = lookup(pairs, forms.withColumnRenamed("text", text), ["scope", text], "inner")
+    return pairs
+
+
 def _sorted_text(parts: Column | str) -> Column:
     return F.array_join(F.sort_array(parts), " ")
 
@@ -204,11 +142,13 @@ def _same_key(a: str, b: str) -> Column:
 
 def _with_features(pairs: DataFrame, fillers: Sequence[str]) -> DataFrame:
     cores = derive(pairs, {"a": _core("query", fillers), "b": _core("target", fillers)})
-    edits = F.least(
+    fewest_edits = F.least(
         F.levenshtein(_sorted_text("a"), _sorted_text("b")),
         F.levenshtein(F.array_join("a", " "), F.array_join("b", " ")),
     )
-    digits = [F.regexp_replace(_sorted_text(core), "[^0-9]", "") for core in "ab"]
+    compared = derive(cores, {"edits": F.when(F.col("a") == F.col("b"), 0).otherwise(fewest_edits)})
+    edits = F.col("edits")
+    digits = [F.regexp_replace(_sorted_text(core), "[^0-9]+", "") for core in "ab"]
     features = [
         F.col("query") == F.col("target"),
         _same_key("query", "target"),
@@ -221,7 +161,7 @@ def _with_features(pairs: DataFrame, fillers: Sequence[str]) -> DataFrame:
         digits[0] == digits[1],
     ]
     vector = array_to_vector(F.array([feature.cast("double") for feature in features]))
-    return cores.select(*pairs.columns, vector.alias("features"))
+    return compared.select(*pairs.columns, vector.alias("features"))
 
 
 def _score(pairs: DataFrame, examples: DataFrame) -> DataFrame:

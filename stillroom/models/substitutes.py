@@ -94,8 +94,11 @@ def most_similar(
     leaders = offers.withColumn("place", place).filter(F.col("place") <= top + 1)
 
     offer = F.col("offer")
-    candidates = lookup(members.drop("product"), leaders.select("group", "offer"), ["group"], "inner")
-    foreign = candidates.filter(offer["vendor_code"] != F.col("vendor_code")).repartition(*PRODUCT_KEY)
+    # The planner takes both sides to be as small as the products, and might broadcast one.
+    offered = leaders.select("group", "offer").hint("merge")
+    candidates = lookup(members.drop("product"), offered, ["group"], "inner")
+    is_foreign = offer["vendor_code"] != F.col("vendor_code")
+    foreign = candidates.filter(is_foreign).repartition(*PRODUCT_KEY)
     best_first = [F.desc("similarity"), offer]
     at_vendor = Window.partitionBy(*PRODUCT_KEY, offer["vendor_code"]).orderBy(best_first)
     best = foreign.withColumn("place", F.row_number().over(at_vendor)).filter(F.col("place") == 1)
@@ -126,10 +129,10 @@ def _by_trait_combination(
     listed = F.inline(F.expr(f"array({', '.join(choices)})"))
     combined = products.select("*", listed.alias("chosen", "similarity", "shared_traits"))
     missing = sum(F.col(trait).isNull().cast("int") * (1 << n) for n, trait in enumerate(traits))
-    values = [F.when(F.col("chosen").bitwiseAND(1 << n) != 0, F.col(t)) for n, t in enumerate(traits)]
-    return combined.filter(F.col("chosen").bitwiseAND(missing) == 0).withColumn(
-        "group", F.to_json(F.array(values))
-    )
+    chosen = F.col("chosen")
+    values = [F.when(chosen.bitwiseAND(1 << n) != 0, F.col(t)) for n, t in enumerate(traits)]
+    complete = combined.filter(chosen.bitwiseAND(missing) == 0)
+    return complete.withColumn("group", F.to_json(F.array(values)))
 
 
 def _main_words(name_parts: DataFrame, known_words: DataFrame) -> DataFrame:

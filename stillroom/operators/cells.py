@@ -22,10 +22,10 @@ def clean_cells(
     rows: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Trim the cells, undo one layer of leftover CSV quoting, and turn null tokens into nulls."""
-    trimmed = derive(rows, {name: trim_padding(name) for name in columns})
+    trimmed = rows.withColumns({name: trim_padding(name) for name in columns})
     unquoted = trimmed.withColumns({name: _without_quotes(F.col(name)) for name in columns})
     values = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in columns}
-    return derive(unquoted, values)
+    return unquoted.withColumns(values)
 
 
 def read_usage_rate(rows: DataFrame, column: str) -> DataFrame:
@@ -64,6 +64,7 @@ def split_labels(rows: DataFrame, column: str) -> DataFrame:
 
     is_dx = F.get(words, 0).eqNullSafe("DX")
     version = F.get(F.filter(words, lambda word: word.rlike(_VERSION_WORD)), 0)
+    version_number = F.when(version == "II", 2).otherwise(F.substr(version, F.lit(2)).cast("int"))
     name_words = F.filter(
         F.slice(words, is_dx.cast("int") + 1, F.size(words)),
         lambda word: (word != "Flavor") & ~word.rlike(_VERSION_WORD),
@@ -72,7 +73,7 @@ def split_labels(rows: DataFrame, column: str) -> DataFrame:
         *rows.columns,
         non_empty(F.array_join(name_words, " ")).alias("base_name"),
         non_empty(trim_padding(F.regexp_extract(unstarred, _BRACKETS, 1))).alias("qualifier"),
-        F.substr(F.replace(version, F.lit("II"), F.lit("v2")), F.lit(2)).cast("int").alias("version"),
+        version_number.alias("version"),
         is_dx.alias("dx"),
         label.contains("**").alias("starred"),
     )
@@ -81,4 +82,5 @@ def split_labels(rows: DataFrame, column: str) -> DataFrame:
 def _without_quotes(cell: Column) -> Column:
     is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(is_quoted, trim_padding(F.replace(inside, F.lit('""'), F.lit('"')))).otherwise(cell)
+    unquoted = trim_padding(F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(is_quoted, unquoted).otherwise(cell)

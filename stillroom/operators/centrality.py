@@ -39,9 +39,11 @@ def page_rank(
     if largest <= max_task_graph:
         return _rank_in_tasks(rows, buckets, iterations, damping)
     large = sizes.filter(F.col("count") > max_task_graph)
-    in_tasks = _rank_in_tasks(lookup(rows, large, ["graph"], "left_anti"), buckets, iterations, damping)
-    with_joins = _rank_with_joins(lookup(rows, large, ["graph"], "left_semi"), iterations, damping)
-    return in_tasks.unionByName(with_joins)
+    small_graphs = lookup(rows, large, ["graph"], "left_anti")
+    large_graphs = lookup(rows, large, ["graph"], "left_semi")
+    return _rank_in_tasks(small_graphs, buckets, iterations, damping).unionByName(
+        _rank_with_joins(large_graphs, iterations, damping)
+    )
 
 
 def _rank_in_tasks(rows: DataFrame, buckets: int, iterations: int, damping: float) -> DataFrame:

@@ -72,7 +72,9 @@ def _lowest_neighbours(edges: DataFrame, node_column: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's lowest neighbour."""
     return lookup(edges, _lowest_neighbours(edges, "lower"), ["lower"]).select(
-        "id", F.coalesce("lowest", "lower").alias("lower"), F.col("lowest").isNotNull().alias("moved")
+        "id",
+        F.coalesce("lowest", "lower").alias("lower"),
+        F.col("lowest").isNotNull().alias("moved"),
     )
 
 

@@ -53,7 +53,8 @@ def _join_terms(texts: DataFrame, ids: Sequence[str], terms: DataFrame) -> DataF
     """Look up every stretch of a text that is as long as some term."""
     widths = terms.agg(F.collect_set(F.length("term"))).first()[0]
     last_start = F.length("_text") - F.col("_width") + 1
-    stretches = F.transform(F.sequence(F.lit(1), last_start), lambda at: F.substr("_text", at, "_width"))
+    starts = F.sequence(F.lit(1), last_start)
+    stretches = F.transform(starts, lambda start: F.substr("_text", start, "_width"))
     candidates = (
         texts.withColumn("_width", F.explode(F.lit(widths)))
         .filter(last_start >= 1)

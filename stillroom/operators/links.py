@@ -51,8 +51,10 @@ def translate_identifiers(catalog: Catalog, entity: Entity, source: int, target:
     identifier's other rows are listed, to count those that the first row lacks.
     """
     links = catalog.links(entity).withColumnRenamed(entity.link_column, "id")
-    sources = supplier_links(links, source).select("id", "identifier").distinct()
-    targets = supplier_links(links, target).select("id", F.col("identifier").alias("target")).distinct()
+    sources, targets = (
+        supplier_links(links, supplier).select("id", F.col("identifier").alias(name)).distinct()
+        for supplier, name in [(source, "identifier"), (target, "target")]
+    )
     per_row = targets.groupBy("id").agg(F.count("*").alias("size"), F.min("target").alias("first"))
     existing = catalog.rows(entity).select("id").join(per_row, "id", "left").fillna(0, ["size"])
     reached = materialize(lookup(sources, existing, ["id"]))

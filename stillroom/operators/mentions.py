@@ -16,12 +16,14 @@ from stillroom.operators.keys import lookup
 # The layouts whose descriptions are tasting notes.
 NOTE_LAYOUTS = ("notes", "launch")
 
+_NOTE = ("row_id", "vendor_code", "product")
+
 
 def tasting_notes(sheet_rows: DataFrame) -> DataFrame:
     """Each note's ``description`` and its ``product``: the words of its name, joined by spaces."""
     notes = sheet_rows.filter(F.col("layout").isin(*NOTE_LAYOUTS))
     named = derive(notes, {"product": F.array_join(words("name"), " ")})
-    return named.filter(F.col("product") != "").select("vendor_code", "product", "description")
+    return named.filter(F.col("product") != "").select(*_NOTE, "description")
 
 
 def find_mentions(notes: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def find_mentions(notes: DataFrame) -> DataFrame:
     phrases = _possible_names(notes, products).filter(F.col("mentioned") != F.col("product"))
     found = lookup(phrases, products, ["vendor_code", "mentioned"], "left_semi")
     return found.groupBy("vendor_code", "product", "mentioned").agg(
-        F.count("*").alias("descriptions")
+        F.count_distinct("row_id").alias("descriptions")
     )
 
 
 def _possible_names(notes: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct runs of words in each note that have the shape of one of its vendor's names.
+    """The runs of words in each note that have the shape of one of its vendor's names.
 
     A shape is a number of words with two 64-bit filters, of the first and of the last words of the
     names that long. They never reject a name, and spare the join most other runs.
@@ -46,16 +48,14 @@ def _possible_names(notes: DataFrame, products: DataFrame) -> DataFrame:
         F.bit_or(_bit(F.element_at(name, -1))).alias("last_words"),
     )
     texts = derive(notes, {"words": words("description")}).drop("description")
-    shaped = lookup(texts, shapes, ["vendor_code"], "inner").filter(F.size("words") >= F.col("width"))
-
-    def fits(start: Column) -> Column:
-        first, last = (F.element_at("words", at) for at in (start, start + F.col("width") - 1))
-        opens = _bit(first).bitwiseAND(F.col("first_words")) != 0
-        return opens & (_bit(last).bitwiseAND(F.col("last_words")) != 0)
-
-    starts = F.filter(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1), fits)
-    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, "width"), " "))
-    return shaped.select("vendor_code", "product", F.explode(F.array_distinct(runs)).alias("mentioned"))
+    runs = lookup(texts, shapes, ["vendor_code"], "inner").select(
+        "*", F.posexplode("words").alias("start", "first")
+    )
+    last = F.get("words", F.col("start") + F.col("width") - 1)
+    opens = _bit(F.col("first")).bitwiseAND(F.col("first_words")) != 0
+    closes = last.isNotNull() & (_bit(last).bitwiseAND(F.col("last_words")) != 0)
+    phrase = F.array_join(F.slice("words", F.col("start") + 1, "width"), " ")
+    return derive(runs.filter(opens & closes), {"mentioned": phrase}).select(*_NOTE, "mentioned")
 
 
 def _bit(word: Column) -> Column:

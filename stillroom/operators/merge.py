@@ -9,7 +9,7 @@ Adoption only adds a link; the row takes the record's values in the next load. N
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,10 @@ from stillroom.functions.rules import first_label
 from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import first_linked_record, supplier_links
 from stillroom.operators.numbering import assign_ids
+from stillroom.operators.reports import count_rows
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import materialize
+from stillroom.session import run_together
 
 MATCH_SCOPES = ("any", "supplier")
 ID_ORDERS = ("feed", "key")
@@ -47,6 +49,16 @@ class MergeOptions:
             raise ValueError(f"id_order must be one of {ID_ORDERS}: {self.id_order!r}")
 
 
+class MergeCounts(NamedTuple):
+    """How much a merge changed. An update with equal values is no change."""
+
+    entity: str
+    inserted: int
+    changed: int
+    links_added: int
+    rows_after: int
+
+
 @dataclass(frozen=True)
 class Merge:
     """The changes that a merge makes to one entity's tables.
@@ -91,16 +103,31 @@ class Merge:
             self.entity.link_table: self.new_links.select(links.columns),
         }
 
+    def counts(self) -> MergeCounts:
+        sizes = count_rows(
+            {
+                "inserted": self.inserted,
+                "changed": self.updates.filter("changed"),
+                "links_added": self.decisions.filter("gains_link"),
+                "rows_after": stack([self.before.rows(self.entity), self.inserted]),
+            }
+        )
+        return MergeCounts(self.entity.name, **sizes)
+
 
 def merge_records(
-    entity: Entity, records: DataFrame, catalog: Catalog, first_new_id: int, options: MergeOptions
+    entity: Entity, records: DataFrame, catalog: Catalog, options: MergeOptions
 ) -> Merge:
     """Merge valid records, each with an identifier of its own, into an entity's tables."""
     table, links = catalog.rows(entity), catalog.links(entity)
     own_links = supplier_links(links, options.supplier)
     updating_links = links if options.match_scope == "any" else own_links
 
-    updates = materialize(match_by_identifier(entity, records, updating_links, table))
+    updates, first_new_id = run_together(
+        records.sparkSession,
+        lambda: materialize(match_by_identifier(entity, records, updating_links, table)),
+        lambda: next_id(catalog, entity),
+    )
     known = known_identifiers(entity, updates, own_links)
     decide = decide_aliases if entity.allows_aliases else decide_namesakes
     decisions = materialize(decide(entity, records, known, table, updates))
@@ -113,6 +140,16 @@ def merge_records(
     return Merge(entity, catalog, first_new_id, updates, decisions, inserted, new_links)
 
 
+def next_id(catalog: Catalog, entity: Entity) -> int:
+    """The first id for new rows: above every id in use, so that no dangling pointer gains a row."""
+    used = [catalog.rows(entity).select("id")] + [
+        table.select(F.col(entity.link_column).alias("id"))
+        for table in catalog.tables().values()
+        if entity.link_column in table.columns
+    ]
+    return stack(used).agg(F.greatest(F.max("id"), F.lit(0)) + 1).first()[0]
+
+
 def match_by_identifier(
     entity: Entity, records: DataFrame, links: DataFrame, table: DataFrame
 ) -> DataFrame:

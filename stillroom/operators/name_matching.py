@@ -12,6 +12,8 @@ from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.spelling import near_pairs
 from stillroom.scratch import materialize
 
+_PAIR = ("left_name", "right_name")
+
 
 def match_names(
     left: DataFrame, right: DataFrame, keys: Sequence[str], max_distance: int = 2
@@ -33,7 +35,7 @@ def match_names(
         .withColumn("name_key", non_empty(name_key("name")))
     )
     on_both = F.col("is_left") & F.col("is_right")
-    exact = names.filter(on_both).withColumns({"left_name": F.col("name"), "right_name": F.col("name")})
+    exact = names.filter(on_both).select(*keys, "name", "name").toDF(*keys, *_PAIR)
     normalised, leftovers = _pair_by_key(names.filter(~on_both), keys)
     fuzzy, unpaired = _pair_by_spelling(leftovers, keys, max_distance)
     tiers = [
@@ -47,7 +49,7 @@ def match_names(
             F.when(F.col("had_candidate"), "ambiguous").otherwise("unmatched").alias("tier"),
         ),
     ]
-    return stack(tiers).select(*keys, "left_name", "right_name", "tier", "distance")
+    return stack(tiers).select(*keys, *_PAIR, "tier", "distance")
 
 
 def _pair_by_key(names: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +59,7 @@ def _pair_by_key(names: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
         F.min(_on_side(False)).alias("right_name"),
         F.count("*").alias("holders"),
     )
-    shared = with_values(groups, ["left_name", "right_name"])
+    shared = with_values(groups, _PAIR)
     marked = materialize(
         lookup(names, shared, [*keys, "name_key"]).withColumn("text", F.lower("name"))
     )
@@ -81,13 +83,13 @@ def _pair_by_spelling(
     texts = materialize(texts)
     pairs = near_pairs(texts.filter("is_left"), texts.filter("not is_left"), keys, max_distance)
     views = [
-        F.struct(F.lit(is_left).alias("is_left"), F.col(own).alias("text"), F.col(other).alias("other"))
-        for is_left, own, other in [(True, "left_text", "right_text"), (False, "right_text", "left_text")]
+        F.struct(F.lit(True), F.col("left_text").alias("own"), F.col("right_text").alias("other")),
+        F.struct(F.lit(False), F.col("right_text").alias("own"), F.col("left_text").alias("other")),
     ]
     first = F.min(F.struct("distance", "other"))
     last = F.max(F.struct(-F.col("distance"), "other"))
     choices = materialize(
-        pairs.select(*keys, "distance", F.inline(F.array(views)))
+        pairs.select(*keys, "distance", F.inline(F.array(views)).alias("is_left", "text", "other"))
         .groupBy(identity)
         .agg(
             F.when(first["other"] == last["other"], first["other"]).alias("nearest"),

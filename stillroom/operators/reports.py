@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.operators.keys import stack
+from stillroom.schemas import FEED_ORDER
 
 
 @dataclass(frozen=True)
@@ -47,3 +48,9 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The size of each table, counted in one job."""
     names = stack(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
     return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
+
+
+def first_position() -> list[Column]:
+    """Aggregates that locate a group's first record in its feed."""
+    first = F.min(F.struct(*FEED_ORDER))
+    return [first["src_file"].alias("first_file"), first["src_pos"].alias("first_pos")]

@@ -29,7 +29,9 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
     """
 
     def needed(size_a: Column, size_b: Column) -> Column:
-        return F.greatest(F.lit(min_shared), _share(size_a + size_b, min_overlap / (1 + min_overlap)))
+        """The fewest members that sets of these sizes must share."""
+        by_overlap = _share(size_a + size_b, min_overlap / (1 + min_overlap))
+        return F.greatest(F.lit(min_shared), by_overlap)
 
     ranked = _rank_members(materialize(members.select("set_id", "member").distinct()))
     size, remaining = F.col("size"), F.col("remaining")
@@ -54,7 +56,7 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
     held_by_a, held_by_b = (_suffixed(ranked.select("set_id", "member"), side) for side in "ab")
     offered = lookup(held_by_a, candidates, ["set_id_a"], "inner")
     counted = offered.join(held_by_b, ["set_id_b", "member"]).groupBy(pair).count()
-    sets = [F.struct(F.col(f"set_id_{s}").alias("id"), F.col(f"size_{s}").alias("size")) for s in "ab"]
+    sets = [F.expr(f"struct(set_id_{side} AS id, size_{side} AS size)") for side in "ab"]
     first, second = F.least(*sets), F.greatest(*sets)
     return counted.filter(F.col("count") >= needed(size_a, size_b)).select(
         first["id"].alias("set_a"),
@@ -78,7 +80,9 @@ def _rank_members(members: DataFrame) -> DataFrame:
         F.bit_xor(F.when(word == n, F.expr(f"shiftleft(1L, {bit})")).otherwise(0))
         for n in range(_SUMMARY_WORDS)
     ]
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.array(flips).alias("summary"))
+    sets = members.groupBy("set_id").agg(
+        F.count("*").alias("size"), F.array(flips).alias("summary")
+    )
     ends = numbered.groupBy("set_id").agg(F.max("number").alias("last"))
     remaining = F.col("last") - F.col("number") + 1
     return materialize(

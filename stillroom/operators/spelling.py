@@ -42,8 +42,8 @@ def near_pairs(
 
     texts = [F.col("indexed_text"), F.col("text")]
     if within_one:
-        shorter_or_first = F.struct(F.length(texts[0]), texts[0]) < F.struct(F.length(texts[1]), texts[1])
-        candidates = candidates.filter(shorter_or_first)
+        shorter, longer = (F.struct(F.length(text), text) for text in texts)
+        candidates = candidates.filter(shorter < longer)
         texts = [F.least(*texts), F.greatest(*texts)]
     distance = F.levenshtein("indexed_text", "text", max_distance)
     pairs = candidates.filter(distance >= 0).select(

@@ -1,22 +1,23 @@
-"""Staging: from raw feed records to typed rows, each with a status that says if it may be loaded."""
+"""Staging: from raw feed records to typed rows whose status says if they may be loaded."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.catalog import FLAVOR, VENDOR, Feeds
 from stillroom.functions.densities import parse_density
 from stillroom.functions.rules import first_label
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, stack, with_values
 from stillroom.schemas import FEED_ORDER, MAX_CODE_LENGTH, MAX_TEXT_LENGTH
 from stillroom.scratch import materialize
-from stillroom.session import run_together
 
 STAGED = "staged"
 SKIPPED = "skipped"
 
+# The columns that a validated flavor keeps only to explain its status.
+RAW_VALUES = ("raw_density", "confirmed", "rejected")
+
 
 def is_kept() -> Column:
     """Whether the source stands by a flavor record: confirmed, and not rejected. Never null."""
@@ -55,47 +56,59 @@ def listed_vendors(vendor_feed: DataFrame) -> DataFrame:
     return vendor_feed.select(F.col("mix_sid").alias("vendor_identifier")).distinct()
 
 
-def referenced_vendors(vendor_feed: DataFrame, flavor_feed: DataFrame) -> DataFrame:
+def referenced_vendors(feeds: Feeds) -> DataFrame:
     """The first record of each vendor that some kept flavor names."""
-    named = filter_confirmed(flavor_feed).select(F.col("vendor.mix_sid").alias("identifier"))
-    records = project_vendors(vendor_feed).select("identifier", "name", "slug", "code", *FEED_ORDER)
+    named = filter_confirmed(feeds.flavors).select(F.col("vendor.mix_sid").alias("identifier"))
+    records = project_vendors(feeds.vendors).select("identifier", *VENDOR.attributes, *FEED_ORDER)
     first = first_per_key(records, ["identifier"], FEED_ORDER)
     return first.join(named.distinct(), "identifier")
 
 
-def orphaned_flavors(flavor_feed: DataFrame, vendor_feed: DataFrame) -> DataFrame:
+def orphaned_flavors(feeds: Feeds) -> DataFrame:
     """The kept flavor records that name a vendor which the vendor feed lacks."""
-    kept = with_values(filter_confirmed(project_flavors(flavor_feed)), ["vendor_identifier"])
-    return lookup(kept, listed_vendors(vendor_feed), ["vendor_identifier"], "left_anti")
+    kept = with_values(filter_confirmed(project_flavors(feeds.flavors)), ["vendor_identifier"])
+    return lookup(kept, listed_vendors(feeds.vendors), ["vendor_identifier"], "left_anti")
+
+
+def repeated_identifiers(flavor_feed: DataFrame) -> DataFrame:
+    """The identifiers that several kept flavor records hold.
+
+    They are usually few. Written out, they can be measured and broadcast, which spares the whole
+    records a shuffle.
+    """
+    kept = filter_confirmed(project_flavors(flavor_feed))
+    return materialize(duplicate_keys(kept, ["identifier"]))
+
 
+def validate_vendors(feeds: Feeds) -> DataFrame:
+    """The vendor records that a load needs, each with its ``status``.
 
-def vendor_status() -> Column:
-    """The first rule that a vendor's name, slug and code break, else ``staged``."""
+    That is the first rule the record breaks, or else ``staged``.
+    """
     faults = {
         "no_name": F.col("name").isNull(),
         "no_code": F.col("code").isNull(),
         "too_long": _too_long("name", "slug") | (F.length("code") > MAX_CODE_LENGTH),
     }
-    return first_label(faults, otherwise=STAGED)
-
+    return referenced_vendors(feeds).withColumn("status", first_label(faults, otherwise=STAGED))
 
-def validate_vendors(vendor_feed: DataFrame, flavor_feed: DataFrame) -> DataFrame:
-    """The vendor records that an import needs, each with its ``status``."""
-    return referenced_vendors(vendor_feed, flavor_feed).withColumn("status", vendor_status())
 
-
-def validate_flavors(flavor_feed: DataFrame, vendor_feed: DataFrame) -> DataFrame:
+def validate_flavors(feeds: Feeds) -> DataFrame:
     """Every flavor record with a typed density and its ``status``.
 
     The status is ``skipped`` for a record that is not kept, else the first rule it breaks, else
     ``staged``. All kept records of a repeated identifier are refused, since nothing says which is
     right. ``raw_density`` and the flags stay, so that a refused record can be looked into.
     """
-    flavors = project_flavors(flavor_feed)
-    repeated = duplicate_keys(filter_confirmed(flavors), ["identifier"])
-    vendors = listed_vendors(vendor_feed).withColumn("vendor_listed", F.lit(True))
-    checked = lookup(lookup(flavors, repeated, ["identifier"]), vendors, ["vendor_identifier"])
-    typed = checked.withColumns(
+    repeated = repeated_identifiers(feeds.flavors)
+    return check_flavors(feeds.flavors, repeated, listed_vendors(feeds.vendors))
+
+
+def check_flavors(flavor_feed: DataFrame, repeated: DataFrame, vendors: DataFrame) -> DataFrame:
+    """``validate_flavors`` with its two lookup tables given. Records gain the vendors' columns."""
+    flavors = lookup(project_flavors(flavor_feed), repeated, ["identifier"])
+    listed = vendors.withColumn("vendor_listed", F.lit(True))
+    typed = lookup(flavors, listed, ["vendor_identifier"]).withColumns(
         {"raw_density": F.col("density"), "density": parse_density(F.col("density"))}
     )
     faults = {
@@ -110,46 +123,26 @@ def validate_flavors(flavor_feed: DataFrame, vendor_feed: DataFrame) -> DataFram
     return typed.select(
         *FEED_ORDER,
         "identifier",
-        "vendor_identifier",
-        "name",
-        "slug",
-        "density",
+        *vendors.columns,
+        *FLAVOR.attributes,
         first_label(faults, otherwise=STAGED).alias("status"),
-        "raw_density",
-        "confirmed",
-        "rejected",
+        *RAW_VALUES,
     )
 
 
-@dataclass(frozen=True)
-class StagedFeeds:
-    """The results of ``validate_vendors`` and ``validate_flavors`` for one load."""
-
-    vendors: DataFrame
-    flavors: DataFrame
+def both_entities(vendors: DataFrame, flavors: DataFrame) -> DataFrame:
+    """Vendor and flavor records in one table, told apart by ``entity``."""
+    parts = [(FLAVOR, flavors), (VENDOR, vendors)]
+    return stack(rows.withColumn("entity", F.lit(entity.name)) for entity, rows in parts)
 
-    def records(self) -> DataFrame:
-        """The records of both feeds in one table, told apart by ``entity``."""
-        return stack(
-            [
-                self.flavors.withColumn("entity", F.lit("flavor")),
-                self.vendors.withColumn("entity", F.lit("vendor")),
-            ]
-        )
 
-    def invalid_records(self) -> DataFrame:
-        """The records that break a rule, with their raw values and the ``reason``."""
-        return self.records().filter(is_invalid()).withColumnRenamed("status", "reason")
+def validate_feeds(feeds: Feeds) -> DataFrame:
+    return both_entities(validate_vendors(feeds), validate_flavors(feeds))
 
 
-def stage_feeds(vendor_feed: DataFrame, flavor_feed: DataFrame) -> StagedFeeds:
-    """Validate both feeds once, for all the steps of a load that read them."""
-    vendors, flavors = run_together(
-        flavor_feed.sparkSession,
-        lambda: materialize(validate_vendors(vendor_feed, flavor_feed)),
-        lambda: materialize(validate_flavors(flavor_feed, vendor_feed)),
-    )
-    return StagedFeeds(vendors, flavors)
+def invalid_records(validated: DataFrame) -> DataFrame:
+    """The validated records that break a rule, with its name as the ``reason``."""
+    return validated.filter(~is_staged() & ~is_skipped()).withColumnRenamed("status", "reason")
 
 
 def _too_long(*columns: str) -> Column:

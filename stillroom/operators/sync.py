@@ -7,12 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.catalog import FLAVOR, VENDOR, Catalog, Entity
+from stillroom.catalog import FLAVOR, VENDOR, Catalog, Feeds
+from stillroom.functions.rules import first_label
 from stillroom.operators.keys import stack, with_values
 from stillroom.operators.links import resolve_vendor_ids
 from stillroom.operators.merge import Merge, MergeOptions, merge_records
-from stillroom.operators.staging import SKIPPED, StagedFeeds, is_invalid, is_staged
+from stillroom.operators.staging import (
+    RAW_VALUES,
+    both_entities,
+    check_flavors,
+    is_skipped,
+    is_staged,
+    listed_vendors,
+    repeated_identifiers,
+    validate_vendors,
+)
 from stillroom.scratch import materialize
+from stillroom.session import run_together
 
 # What can become of a record. Where several apply, the first one is its outcome.
 OUTCOMES = (
@@ -35,12 +46,14 @@ OUTCOME_SCHEMA = (
 
 @dataclass(frozen=True)
 class Load:
-    """The result of merging staged feeds into a catalog, before anything is published."""
+    """The result of merging feeds into a catalog, before anything is published.
+
+    ``validated`` holds the records of both feeds with their ``entity`` and staging ``status``.
+    """
 
-    staged: StagedFeeds
+    validated: DataFrame
     vendors: Merge
     flavors: Merge
-    unresolved: DataFrame
 
     def catalog(self) -> Catalog:
         return Catalog(**self.vendors.tables(), **self.flavors.tables())
@@ -51,43 +64,34 @@ class Load:
 
     def outcomes(self) -> DataFrame:
         """One of ``OUTCOMES`` for each flavor record and each vendor record that was needed."""
-        refusal = F.when(is_invalid(), "invalid").otherwise(SKIPPED)
-        flavor = F.lit(FLAVOR.name)
-        parts = [
-            self.staged.records().filter(~is_staged()).withColumn("outcome", refusal),
-            self.unresolved.withColumns({"entity": flavor, "outcome": F.lit("unresolved")}),
-            self.flavors.decisions.withColumn("entity", flavor),
-            self.vendors.decisions.withColumn("entity", F.lit(VENDOR.name)),
-        ]
-        return stack(parts).select(
+        is_unresolved = (F.col("entity") == FLAVOR.name) & F.col("vendor_id").isNull()
+        outcome = first_label({"skipped": is_skipped(), "invalid": ~is_staged()}, "unresolved")
+        left_out = self.validated.filter(~is_staged() | is_unresolved)
+        merged = both_entities(self.vendors.decisions, self.flavors.decisions)
+        return stack([left_out.withColumn("outcome", outcome), merged]).select(
             "entity", "src_file", "src_pos", "identifier", "vendor_identifier", "outcome"
         )
 
 
-def next_id(catalog: Catalog, entity: Entity) -> int:
-    """The first id for new rows: above every id in use, so that no dangling pointer gains a row."""
-    used = [catalog.rows(entity).select("id")] + [
-        table.select(F.col(entity.link_column).alias("id"))
-        for table in catalog.tables().values()
-        if entity.link_column in table.columns
-    ]
-    return stack(used).agg(F.greatest(F.max("id"), F.lit(0)) + 1).first()[0]
-
+def sync_vendors(catalog: Catalog, feeds: Feeds, options: MergeOptions) -> tuple[DataFrame, Merge]:
+    """The validated vendor records, and the merge of those that are staged."""
+    validated = materialize(validate_vendors(feeds))
+    return validated, merge_records(VENDOR, validated.filter(is_staged()), catalog, options)
 
-def sync_vendors(catalog: Catalog, vendors: DataFrame, options: MergeOptions) -> Merge:
-    """Merge those of the validated vendor records that are staged."""
-    records = vendors.filter(is_staged()).drop("status")
-    return merge_records(VENDOR, records, catalog, next_id(catalog, VENDOR), options)
 
+def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOptions()) -> Load:
+    """Validate and merge both feeds. A flavor whose vendor ends up without a link is left out.
 
-def sync_catalog(
-    catalog: Catalog, staged: StagedFeeds, options: MergeOptions = MergeOptions()
-) -> Load:
-    """Merge the staged vendors and flavors. Flavors whose vendor has no link stay unresolved."""
-    vendors = sync_vendors(catalog, staged.vendors, options)
-    valid = staged.flavors.filter(is_staged()).drop("status", "raw_density", "confirmed", "rejected")
-    records = materialize(resolve_vendor_ids(valid, vendors.links(), options.supplier))
-    flavors = merge_records(
-        FLAVOR, with_values(records, ["vendor_id"]), catalog, next_id(catalog, FLAVOR), options
+    The flavor feed is by far the larger, so it is validated only once the vendors are merged. Then
+    one join both checks that a record's vendor is listed and finds that vendor's id.
+    """
+    (vendor_records, vendors), repeated = run_together(
+        feeds.flavors.sparkSession,
+        lambda: sync_vendors(catalog, feeds, options),
+        lambda: repeated_identifiers(feeds.flavors),
     )
-    return Load(staged, vendors, flavors, unresolved=records.filter(F.col("vendor_id").isNull()))
+    makers = resolve_vendor_ids(listed_vendors(feeds.vendors), vendors.links(), options.supplier)
+    flavor_records = materialize(check_flavors(feeds.flavors, repeated, materialize(makers)))
+    loadable = with_values(flavor_records.filter(is_staged()), ["vendor_id"]).drop(*RAW_VALUES)
+    flavors = merge_records(FLAVOR, loadable, catalog, options)
+    return Load(both_entities(vendor_records, flavor_records), vendors, flavors)

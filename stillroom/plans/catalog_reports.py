@@ -60,7 +60,11 @@ def translate_supplier_identifiers(
     catalog = read_catalog(spark, data_dir)
     counted = translate_identifiers(catalog, FLAVOR, source, target)
     targets = F.col("targets")
-    statuses = {"dangling": F.col("rows") == 0, "no_target": targets == 0, "translated": targets == 1}
+    statuses = {
+        "dangling": F.col("rows") == 0,
+        "no_target": targets == 0,
+        "translated": targets == 1,
+    }
     return counted.select(
         "identifier",
         F.col("rows").alias("flavors"),
@@ -104,7 +108,8 @@ def reconcile_vendor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def flavors_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flavors that several vendors make, with their usual spelling and their densities."""
     flavors = read_catalog(spark, data_dir).flavor.select("vendor_id", "name", "density")
-    keyed = materialize(derive(flavors, {"name_key": name_key("name")}).filter(F.col("name_key") != ""))
+    named = derive(flavors, {"name_key": name_key("name")})
+    keyed = materialize(named.filter(F.col("name_key") != ""))
     spellings = keyed.groupBy("name_key", "name").count()
     usual = spellings.groupBy("name_key").agg(
         F.min_by("name", F.struct(-F.col("count"), "name")).alias("usual_name")

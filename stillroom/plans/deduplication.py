@@ -60,7 +60,12 @@ def merge_duplicate_vendors(
     moved = F.when(F.col("vendor_id") != F.col("survivor_id"), F.col("count"))
     report = lookup(vendors, groups, ["survivor_id"]).withColumn("flavors_moved", moved)
     return report.select(
-        "vendor_id", "survivor_id", "group_size", "flavors_moved", "survivor_flavors", "survivor_links"
+        "vendor_id",
+        "survivor_id",
+        "group_size",
+        "flavors_moved",
+        "survivor_flavors",
+        "survivor_links",
     ).fillna(0)
 
 

@@ -5,7 +5,8 @@ from stillroom.plans.common_sql import edit_distance, folded
 _SURVIVORS = """
 live_links AS (FROM {entity}_identifier JOIN {entity} ON id = {entity}_id),
 ties AS (
-    SELECT a.id, b.id AS other FROM live_links a JOIN live_links b USING (data_supplier_id, identifier)
+    SELECT a.id, b.id AS other
+    FROM live_links a JOIN live_links b USING (data_supplier_id, identifier)
     UNION SELECT a.id, b.id FROM keyed a JOIN keyed b USING (name, second)
 ),
 reach AS (

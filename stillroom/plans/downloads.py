@@ -59,7 +59,8 @@ def audit_pages(pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE
         .agg(F.greatest(F.max("page"), F.lit(expected_pages)).alias("last"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK))))
         .repartition(pages.sparkSession.sparkContext.defaultParallelism, "start")
-        .withColumn("page", F.explode(F.sequence(start, F.least(last, start + _PAGES_PER_BLOCK - 1))))
+        .withColumn("end", F.least(last, start + _PAGES_PER_BLOCK - 1))
+        .withColumn("page", F.explode(F.sequence(start, "end")))
     )
     by_size = {"missing": records.isNull(), "empty": records == 0, "short": records < page_size}
     status = F.coalesce("fault", first_label(by_size, otherwise="full"))
@@ -72,7 +73,9 @@ def audit_pages(pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE
     )
 
 
-def read_pages_until_bad(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_pages_until_bad(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each feed's records up to its first unreadable page, and show what that leaves out."""
     feeds = dict(zip(("vendors", "flavors"), restore_download(spark, data_dir).feeds()))
     save_tables({name: until_unreadable(feed).records() for name, feed in feeds.items()}, output)
@@ -126,7 +129,8 @@ def compare_feeds(older: DataFrame, newer: DataFrame) -> DataFrame:
         "slug": F.col("slug"),
         "vendor": F.col("vendor.mix_sid"),
     }
-    record = F.struct(*FEED_ORDER, F.struct([v.alias(n) for n, v in fields.items()]).alias("values"))
+    values = F.struct([value.alias(name) for name, value in fields.items()])
+    record = F.struct(*FEED_ORDER, values.alias("values"))
     records = stack(
         with_values(feed, ["mix_sid"]).select("mix_sid", record.alias(side))
         for side, feed in [("old", older), ("new", newer)]

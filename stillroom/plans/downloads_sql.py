@@ -11,7 +11,8 @@ def _text(path: str) -> str:
 
 
 def _flag(path: str) -> str:
-    return f"""((element -> '$.{path}')::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""')) IS TRUE"""
+    value = f"(element -> '$.{path}')::VARCHAR"
+    return f"""({value} NOT IN ('null', 'false', '0', '0.0', '""')) IS TRUE"""
 
 
 PAGES = rf"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.catalog import ENTITIES, Catalog, Entity
@@ -11,6 +11,7 @@ from stillroom.operators.graphs import follow_chains
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, stack, with_values
 from stillroom.operators.links import first_linked_record, resolve_vendor_ids, supplier_links
 from stillroom.operators.numbering import rank_duplicates
+from stillroom.operators.reports import first_position
 from stillroom.operators.staging import (
     filter_confirmed,
     is_kept,
@@ -19,11 +20,10 @@ from stillroom.operators.staging import (
     project_flavors,
     validate_flavors,
 )
-from stillroom.plans.staging import read_feeds
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.catalog_store import read_catalog
-from stillroom.sources.tables import read_table
+from stillroom.sources.tables import read_feeds, read_table
 
 # The fields in which two records with one identifier can differ.
 _CONTENT = {
@@ -38,13 +38,14 @@ def duplicate_feed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity, content in _CONTENT.items():
         feed = read_table(spark, data_dir, f"{entity}_feed")
         repeats = lookup(feed, duplicate_keys(feed, ["mix_sid"]), ["mix_sid"], "left_semi")
-        report = repeats.groupBy(F.lit(entity).alias("entity"), F.col("mix_sid").alias("identifier"))
+        identifier = F.col("mix_sid").alias("identifier")
+        report = repeats.groupBy(F.lit(entity).alias("entity"), identifier)
         reports.append(
             report.agg(
                 F.count("*").alias("records"),
                 F.count_distinct("src_file").alias("pages"),
                 F.count_distinct(F.struct(*content)).alias("variants"),
-                *_first_position(),
+                *first_position(),
                 F.min_by("name", F.struct(*FEED_ORDER)).alias("first_name"),
             )
         )
@@ -67,14 +68,13 @@ def orphan_vendor_references(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
     """List the vendors that confirmed flavors name but the feed lacks, with their catalog rows."""
-    vendor_feed, flavor_feed = read_feeds(spark, data_dir)
     orphans = (
-        orphaned_flavors(flavor_feed, vendor_feed)
+        orphaned_flavors(read_feeds(spark, data_dir))
         .groupBy("vendor_identifier")
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("identifier").alias("flavors"),
-            *_first_position(),
+            *first_position(),
         )
     )
     catalog = read_catalog(spark, data_dir)
@@ -83,7 +83,10 @@ def orphan_vendor_references(
     known = (
         lookup(links, vendors, ["vendor_id"], "inner")
         .groupBy(F.col("identifier").alias("vendor_identifier"))
-        .agg(F.min("vendor_id").alias("vendor_id"), F.min_by("name", "vendor_id").alias("vendor_name"))
+        .agg(
+            F.min("vendor_id").alias("vendor_id"),
+            F.min_by("name", "vendor_id").alias("vendor_name"),
+        )
     )
     return orphans.join(known, "vendor_identifier", "left")
 
@@ -106,9 +109,8 @@ def preview_flavor_changes(
 
     A differing ``vendor_id`` is shown too, although an import never moves a flavor.
     """
-    vendor_feed, flavor_feed = read_feeds(spark, data_dir)
     catalog = read_catalog(spark, data_dir)
-    staged = validate_flavors(flavor_feed, vendor_feed).filter(is_staged())
+    staged = validate_flavors(read_feeds(spark, data_dir)).filter(is_staged())
     fields = ("name", "slug", "density", "vendor_id")
     records = resolve_vendor_ids(staged, catalog.vendor_identifier, supplier).select(
         "identifier", *FEED_ORDER, F.struct(*fields).alias("new")
@@ -125,10 +127,11 @@ def preview_flavor_changes(
         for field in fields
     ]
     old, new = F.col("old_value"), F.col("new_value")
+    kind = first_label({"filled": old.isNull(), "erased": new.isNull()}, otherwise="changed")
     return (
         pairs.select(F.col("id").alias("flavor_id"), F.inline(F.array(comparisons)))
         .filter(~old.eqNullSafe(new) & (new.isNotNull() | (F.col("field") != "vendor_id")))
-        .withColumn("kind", first_label({"filled": old.isNull(), "erased": new.isNull()}, "changed"))
+        .withColumn("kind", kind)
     )
 
 
@@ -176,7 +179,7 @@ def rename_chains(spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPL
     renames = materialize(_pending_renames(flavor_feed, read_catalog(spark, data_dir), supplier))
     steps = with_values(renames, ["blocker_id"]).withColumnRenamed("blocker_id", "next")
     is_unblocked = F.col("blocker_id").isNull()
-    free_ends = renames.filter(is_unblocked).select(F.col("id").alias("end"), F.lit(True).alias("frees"))
+    free_ends = renames.filter(is_unblocked).select("id", F.lit(True)).toDF("end", "frees")
     chains = lookup(follow_chains(steps), free_ends, ["end"])
     wave = F.when(is_unblocked, 0).when(F.col("frees"), F.col("hops"))
     status = first_label({"free": wave.isNotNull(), "ring": F.col("end").isNull()}, "blocked")
@@ -207,11 +210,6 @@ def _pending_renames(flavor_feed: DataFrame, catalog: Catalog, supplier: int) ->
     )
 
 
-def _first_position() -> list[Column]:
-    first = F.min(F.struct(*FEED_ORDER))
-    return [first["src_file"].alias("first_file"), first["src_pos"].alias("first_pos")]
-
-
 def _collisions(entity: Entity, feed: DataFrame, catalog: Catalog, supplier: int) -> DataFrame:
     links = catalog.links(entity).withColumnRenamed(entity.link_column, "entity_id")
     feed_names = feed.groupBy(F.col("mix_sid").alias("identifier")).agg(

@@ -3,7 +3,8 @@
 from stillroom.plans.common_sql import KEPT, VENDOR_IDS
 from stillroom.plans.staging_sql import STAGING
 
-_FIRST_POSITION = "min(src_file) AS first_file, first(src_pos ORDER BY src_file, src_pos) AS first_pos"
+_FIRST_POSITION = """
+    min(src_file) AS first_file, first(src_pos ORDER BY src_file, src_pos) AS first_pos"""
 
 _REPEATS = f"""
 SELECT '{{entity}}' AS entity, mix_sid AS identifier, count(*) AS records,
@@ -60,7 +61,8 @@ CROSS_SUPPLIER_COLLISIONS = " UNION ALL ".join(
 PREVIEW_FLAVOR_CHANGES = f"""
 WITH {STAGING}, {VENDOR_IDS},
 pairs AS (
-    SELECT flavor_id, identifier, [f.name, f.slug, f.density::VARCHAR, f.vendor_id::VARCHAR] AS olds,
+    SELECT flavor_id, identifier,
+           [f.name, f.slug, f.density::VARCHAR, f.vendor_id::VARCHAR] AS olds,
            [s.name, s.slug, s.density::VARCHAR, v.vendor_id::VARCHAR] AS news
     FROM staged_flavors s JOIN flavor_identifier USING (identifier) JOIN flavor f ON id = flavor_id
     LEFT JOIN vendor_ids v USING (vendor_identifier) WHERE data_supplier_id = 2

@@ -47,7 +47,9 @@ def estimate_distincts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def frequent_flavor_names(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def frequent_flavor_names(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001
+) -> DataFrame:
     """Find the names that make up at least ``min_share`` of the feed, with estimated counts.
 
     Each task keeps a frequent-items sketch, so the long tail of rare names is never shuffled. A

@@ -7,25 +7,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import ENTITIES, Catalog
+from stillroom.catalog import Catalog
 from stillroom.functions.densities import parse_density
 from stillroom.loading import (
     LoadRefused,
     append_vendor_files,
     import_download,
+    import_feeds,
     import_sheet_folder,
-    import_staged,
+    require_valid,
 )
 from stillroom.operators.keys import lookup
 from stillroom.operators.merge import MergeOptions
-from stillroom.operators.reports import count_rows
-from stillroom.operators.sync import Load, sync_catalog
-from stillroom.plans.staging import staged_feeds
+from stillroom.operators.reports import count_rows, first_position
+from stillroom.operators.staging import validate_feeds
+from stillroom.operators.sync import sync_catalog
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
-from stillroom.scratch import save_tables, scratch_folder
+from stillroom.scratch import materialize, save_tables, scratch_folder
+from stillroom.session import run_together
 from stillroom.sources.archives import restore_download, restore_sheets
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
-from stillroom.sources.tables import read_table, small_table
+from stillroom.sources.tables import read_feeds, read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -50,33 +52,29 @@ def import_catalog_strict(
 ) -> DataFrame:
     """Import the feeds only if every record is valid, and count the records of each status."""
     store = seeded_store(spark, data_dir, output)
-    staged = staged_feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
+    validated = materialize(validate_feeds(feeds))
     try:
-        import_staged(store, staged, strict=True)
+        require_valid(validated, store.new_folder())
+        import_feeds(store, feeds)
         committed = True
     except LoadRefused as refusal:
         log.warning("%s", refusal)
         committed = False
     catalog = store.read()
     sizes = count_rows({"vendors_after": catalog.vendor, "flavors_after": catalog.flavor})
-    first = F.min(F.struct(*FEED_ORDER))
-    return (
-        staged.records()
-        .groupBy("entity", "status")
-        .agg(
-            F.count("*").alias("records"),
-            first["src_file"].alias("first_file"),
-            first["src_pos"].alias("first_pos"),
-            F.lit(committed).alias("committed"),
-            *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
-        )
+    return validated.groupBy("entity", "status").agg(
+        F.count("*").alias("records"),
+        *first_position(),
+        F.lit(committed).alias("committed"),
+        *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
     )
 
 
 def first_catalog_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a catalog from the feeds alone, numbered from 1 in the order of the natural keys."""
     store = CatalogStore(spark, output or scratch_folder(spark, "catalog"))
-    load = import_staged(store, staged_feeds(spark, data_dir), MergeOptions(id_order="key")).load
+    load = import_feeds(store, read_feeds(spark, data_dir), MergeOptions(id_order="key")).load
     vendors = load.vendors.inserted.select(
         F.col("id").alias("vendor_id"),
         F.col("name").alias("vendor_name"),
@@ -97,7 +95,7 @@ def onboard_supplier(
     """
     store = seeded_store(spark, data_dir, output)
     options = MergeOptions(supplier, match_scope="supplier")
-    load = import_staged(store, staged_feeds(spark, data_dir), options).load
+    load = import_feeds(store, read_feeds(spark, data_dir), options).load
     return load.flavors.new_links.select(
         "identifier",
         "flavor_id",
@@ -114,18 +112,18 @@ def import_until_stable(
     """Repeat an import until a run changes nothing, and count the changes of each run.
 
     One run is not enough, because an adopted row takes the feed's values only once it is linked.
-    The feeds are staged once, and only the final catalog is published.
+    Only the final catalog is published.
     """
     store = seeded_store(spark, data_dir, output)
     base = store.latest()
-    catalog, staged, history = store.read(base), staged_feeds(spark, data_dir), []
+    catalog, feeds, history = store.read(base), read_feeds(spark, data_dir), []
     for run_no in range(1, max_runs + 1):
-        load = sync_catalog(catalog, staged)
-        counts = _count_changes(load)
-        history += [(run_no, entity, *numbers) for entity, numbers in counts.items()]
-        if not any(any(changes) for *changes, _ in counts.values()):
+        load = sync_catalog(catalog, feeds)
+        counts = run_together(spark, load.vendors.counts, load.flavors.counts)
+        history += [(run_no, *of_entity) for of_entity in counts]
+        if not any(c.inserted or c.changed or c.links_added for c in counts):
             break
-        catalog = Catalog(**save_tables(load.catalog().tables(), None))
+        catalog = Catalog(**save_tables(load.catalog().tables()))
     store.publish(base, catalog.tables())
     return small_table(spark, history, _RUN_SCHEMA)
 
@@ -144,27 +142,7 @@ def import_sheets(spark: SparkSession, data_dir: str, output: str | None = None)
         seeded_store(spark, data_dir, output).location,
     )
     outcomes = result.outcomes.filter(F.col("entity") == "flavor")
+    density = parse_density(F.col("density")).alias("density")
     return products.join(outcomes, list(FEED_ORDER)).select(
-        "vendor_code", "name_key", "name", parse_density(F.col("density")).alias("density"), "outcome"
+        "vendor_code", "name_key", "name", density, "outcome"
     )
-
-
-def _count_changes(load: Load) -> dict[str, tuple[int, int, int, int]]:
-    """For each entity: rows inserted, rows changed, links added and rows afterwards."""
-    parts = {}
-    for merge in (load.vendors, load.flavors):
-        name = merge.entity.name
-        parts[f"{name} inserted"] = merge.inserted
-        parts[f"{name} changed"] = merge.updates.filter("changed")
-        parts[f"{name} linked"] = merge.decisions.filter("gains_link")
-        parts[f"{name} before"] = merge.before.rows(merge.entity)
-    sizes = count_rows(parts)
-    return {
-        name: (
-            sizes[f"{name} inserted"],
-            sizes[f"{name} changed"],
-            sizes[f"{name} linked"],
-            sizes[f"{name} before"] + sizes[f"{name} inserted"],
-        )
-        for name in (entity.name for entity in ENTITIES)
-    }

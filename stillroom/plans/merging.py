@@ -1,17 +1,18 @@
-"""Jobs that show one table as an import would leave it, without publishing a catalog."""
+"""Jobs that show what an import would do, without publishing a catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillroom.operators.differences import catalog_differences
 from stillroom.operators.links import with_vendor_code
 from stillroom.operators.merge import Merge, MergeOptions
-from stillroom.operators.staging import validate_vendors
 from stillroom.operators.sync import OUTCOMES, Load, sync_catalog, sync_vendors
-from stillroom.plans.staging import read_feeds, staged_feeds
-from stillroom.scratch import materialize, save_table, save_tables
+from stillroom.schemas import FEED_SUPPLIER
+from stillroom.scratch import save_table, save_tables
 from stillroom.sources.catalog_store import read_catalog
+from stillroom.sources.tables import read_feeds
 
 
 def merge_vendors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,10 +83,28 @@ def load_report_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoped_load_report(
+    spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
+) -> DataFrame:
+    """Count the outcomes of an import in which only the supplier's own links cause updates."""
+    outcomes = _load(spark, data_dir, MergeOptions(supplier, match_scope="supplier")).outcomes()
+    return outcomes.groupBy("entity", "outcome").agg(F.count("*").alias("records"))
+
+
+def import_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value and link that an import would add or overwrite, with the value it replaces.
+
+    The catalog's tables keep no history, so this is the record to review beforehand or to undo by.
+    """
+    load = _load(spark, data_dir)
+    return catalog_differences(load.vendors.before, load.catalog())
+
+
 def _vendor_merge(spark: SparkSession, data_dir: str) -> Merge:
-    vendors = materialize(validate_vendors(*read_feeds(spark, data_dir)))
-    return sync_vendors(read_catalog(spark, data_dir), vendors, MergeOptions())
+    catalog, feeds = read_catalog(spark, data_dir), read_feeds(spark, data_dir)
+    _, merge = sync_vendors(catalog, feeds, MergeOptions())
+    return merge
 
 
-def _load(spark: SparkSession, data_dir: str) -> Load:
-    return sync_catalog(read_catalog(spark, data_dir), staged_feeds(spark, data_dir))
+def _load(spark: SparkSession, data_dir: str, options: MergeOptions = MergeOptions()) -> Load:
+    return sync_catalog(read_catalog(spark, data_dir), read_feeds(spark, data_dir), options)

@@ -24,11 +24,12 @@ vendor_inserts AS (
 merged_vendors AS (
     SELECT id, id AS old_id, name, slug, code, 'updated' AS action FROM vendor_updates
     UNION ALL SELECT id, NULL, name, slug, code, 'inserted' FROM vendor_inserts
-    UNION ALL SELECT id, id, name, slug, code, 'kept' FROM vendor ANTI JOIN vendor_updates USING (id)
+    UNION ALL SELECT id, id, name, slug, code, 'kept'
+    FROM vendor ANTI JOIN vendor_updates USING (id)
 ),
 added_vendor_links AS (
-    SELECT s.identifier, {supplier} AS data_supplier_id, coalesce(old_id, i.id) AS vendor_id, old_id,
-           name, code
+    SELECT s.identifier, {supplier} AS data_supplier_id, coalesce(old_id, i.id) AS vendor_id,
+           old_id, name, code
     FROM (FROM staged_vendors ANTI JOIN (FROM vendor_identifier WHERE {own}) USING (identifier)) s
     LEFT JOIN (SELECT name, code, min(id) AS old_id FROM vendor GROUP BY ALL) USING (name, code)
     LEFT JOIN vendor_inserts i USING (name, code)
@@ -64,8 +65,8 @@ merged_flavors AS (
     FROM flavor ANTI JOIN flavor_updates USING (id)
 ),
 added_flavor_links AS (
-    SELECT r.identifier, {supplier} AS data_supplier_id, coalesce(old_id, i.id) AS flavor_id, old_id,
-           r.vendor_identifier, name, vendor_id
+    SELECT r.identifier, {supplier} AS data_supplier_id, coalesce(old_id, i.id) AS flavor_id,
+           old_id, r.vendor_identifier, name, vendor_id
     FROM (FROM resolved ANTI JOIN (FROM flavor_identifier WHERE {own}) USING (identifier)) r
     LEFT JOIN (SELECT vendor_id, name, min(id) AS old_id FROM flavor GROUP BY ALL)
         USING (vendor_id, name)
@@ -122,3 +123,26 @@ SELECT coalesce(vendor_identifier, '') AS vendor_identifier, count(*) AS records
        count(*) FILTER (outcome = 'adopted') AS adopted,
        count(*) FILTER (outcome = 'unchanged') AS unchanged
 FROM outcomes WHERE entity = 'flavor' GROUP BY 1"""
+
+SCOPED_LOAD_REPORT = f"""
+WITH {load(own_links_only=True)}
+SELECT entity, outcome, count(*) AS records FROM outcomes GROUP BY entity, outcome"""
+
+_CHANGES = """
+    SELECT '{entity}' AS entity, id AS entity_id, if(old_id IS NULL, 'added', 'edited') AS change,
+           '{field}' AS field, o.{field}::VARCHAR AS old_value, n.{field}::VARCHAR AS new_value
+    FROM merged_{entity}s n LEFT JOIN {entity} o USING (id)
+    WHERE old_value IS DISTINCT FROM new_value"""
+
+_CHANGED_VALUES = " UNION ALL ".join(
+    _CHANGES.format(entity=entity, field=field)
+    for entity, others in [("vendor", ["code"]), ("flavor", ["vendor_id", "density"])]
+    for field in ["name", "slug", *others]
+)
+
+IMPORT_CHANGE_LOG = f"""
+WITH {load()} {_CHANGED_VALUES}
+UNION ALL
+SELECT 'vendor', vendor_id, 'added', 'link', NULL, '2:' || identifier FROM added_vendor_links
+UNION ALL
+SELECT 'flavor', flavor_id, 'added', 'link', NULL, '2:' || identifier FROM added_flavor_links"""

@@ -39,6 +39,6 @@ scores AS (
     WHERE step < 20
 )
 SELECT vendor_code, product, score,
-       (SELECT count(*) FROM mentions m WHERE m.vendor_code = s.vendor_code AND mentioned = s.product)
-           AS mentioned_by
+       (SELECT count(*) FROM mentions m
+        WHERE m.vendor_code = s.vendor_code AND mentioned = s.product) AS mentioned_by
 FROM scores s WHERE step = 20"""

@@ -1,6 +1,6 @@
 """Jobs that publish the catalog and the sheets for other systems and for people.
 
-Each publication is a new version of its ``output`` location, so no outdated file is ever part of it.
+Each publication is a new version of its ``output`` location, so it never holds an outdated file.
 """
 
 from __future__ import annotations

@@ -17,7 +17,8 @@ WITH sheets AS (
                        ELSE [name, starting_rate, use_rate, pk_group, description] END AS cells,
            CASE layout WHEN 'sku' THEN 'name | sku | gallon_sku | specific_gravity'
                        WHEN 'rates' THEN 'name | use_rate | category'
-                       ELSE 'name | starting_rate | use_rate | pk_group | description' END AS heading
+                       ELSE 'name | starting_rate | use_rate | pk_group | description'
+           END AS heading
     FROM sheet_rows WHERE layout IN ('sku', 'rates', 'launch')
 )
 SELECT vendor_code, layout,

@@ -45,7 +45,7 @@ def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("file_name")
     originals, twins = files.filter(name.endswith(".csv")), files.filter(name.endswith(".csv.md"))
     is_twin = name.endswith(".md")
-    original_name = F.when(is_twin, F.left(name, F.length(name) - 3)).otherwise(name).alias("file_name")
+    original_name = F.left(name, F.length(name) - 3 * is_twin.cast("int")).alias("file_name")
 
     rows = clean_cells(stack([read_delimited(originals), read_pipe_table(twins)]), SHEET_CELLS)
     copies = rows.groupBy(original_name, *SHEET_CELLS).agg(

@@ -57,7 +57,8 @@ markdown_rows AS (
 ),
 list_rows AS (
     SELECT file_name, {_ROW_NO} AS row_no, vendor_code, entry AS line,
-           CASE WHEN failed THEN NULL WHEN tagged THEN {trimmed("entry[:-3]")} ELSE entry END AS name,
+           CASE WHEN failed THEN NULL WHEN tagged THEN {trimmed("entry[:-3]")}
+                ELSE entry END AS name,
            if(tagged AND NOT failed, entry[-2:], NULL) AS tag,
            CASE WHEN failed THEN 'rejected' WHEN tagged OR layout = 'list' THEN 'ok'
                 ELSE 'untagged' END AS status

@@ -54,6 +54,7 @@ def carrier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ingredients = product_ingredients(rows, read_table(spark, data_dir, "ingredient_terms"))
     measured = rows.filter(F.col("specific_gravity").isNotNull() | F.col("flash_point").isNotNull())
     products = consolidate_products(rank_product_rows(measured))
+    total_gravity = F.sum("specific_gravity").cast("double")
     exact_flash = F.when(~F.col("flash_above"), F.col("flash_point"))
     return (
         ingredients.join(products, list(PRODUCT_KEY), "left")
@@ -61,9 +62,7 @@ def carrier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.count_distinct("vendor_code").alias("vendors"),
-            F.try_divide(F.sum("specific_gravity").cast("double"), F.count("specific_gravity")).alias(
-                "mean_gravity"
-            ),
+            F.try_divide(total_gravity, F.count("specific_gravity")).alias("mean_gravity"),
             F.count("flash_point").alias("with_flash"),
             F.count_if(exact_flash < LOW_FLASH_POINT).alias("low_flash"),
             F.min(exact_flash).alias("min_flash"),
@@ -91,7 +90,8 @@ def usage_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_mid_pct": F.sum("bounds_sum").cast("double") / (2 * F.count("*")),
         "median_mid_pct": F.median((F.col("bounds_sum") * 100).cast("int")) / 200,
     }
-    level = F.get(F.lit(["vendor_category", "vendor", "category", "all"]), F.grouping_id().cast("int"))
+    levels = F.lit(["vendor_category", "vendor", "category", "all"])
+    level = F.get(levels, F.grouping_id().cast("int"))
     groups = listings.cube("vendor_code", "category").agg(
         level.alias("level"), *(value.alias(name) for name, value in measures.items())
     )

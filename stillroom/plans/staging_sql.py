@@ -4,8 +4,8 @@ from stillroom.plans.common_sql import KEPT, density
 
 STAGING = f"""
 checked_flavors AS (
-    SELECT src_file, src_pos, mix_sid AS identifier, vendor.mix_sid AS vendor_identifier, name, slug,
-           typed AS density,
+    SELECT src_file, src_pos, mix_sid AS identifier, vendor.mix_sid AS vendor_identifier, name,
+           slug, typed AS density,
            CASE WHEN NOT {KEPT} THEN 'skipped'
                 WHEN mix_sid IS NULL THEN 'no_identifier'
                 WHEN count(*) OVER (PARTITION BY mix_sid, {KEPT}) > 1 THEN 'repeated_identifier'

@@ -51,8 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def save_tables(tables: Mapping[str, DataFrame], output: str | None) -> dict[str, DataFrame]:
-    """Write each table to ``output/<name>.parquet`` and return scans of what was written."""
+def save_tables(tables: Mapping[str, DataFrame], output: str | None = None) -> dict[str, DataFrame]:
+    """Write each table to ``<name>.parquet`` in ``output``, or in a scratch folder, all at once.
+
+    Returns scans of what was written.
+    """
     spark = next(iter(tables.values())).sparkSession
     folder = output or scratch_folder(spark, "output")
     writes = [

@@ -65,7 +65,8 @@ def passed_over_files(spark: SparkSession, path: str, pattern: str) -> DataFrame
         files, root = fs.FileSystem.from_uri(uri)
         for entry in files.get_file_info(fs.FileSelector(root)):
             name = entry.base_name
-            if entry.is_file and (entry.size == 0 or name[0] in "_.") and fnmatchcase(name, pattern):
+            is_skipped = entry.is_file and (entry.size == 0 or name.startswith(("_", ".")))
+            if is_skipped and fnmatchcase(name, pattern):
                 with files.open_input_stream(entry.path, compression=None) as stream:
                     body = stream.read().decode(errors="replace")
                 yield pa.record_batch(
@@ -95,7 +96,8 @@ def read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    shift = last_line_no - F.col("last_serial")
+    shifts = blocks.select("file_name", "block", shift.alias("shift"))
     return lines.join(shifts, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )

@@ -83,7 +83,8 @@ def read_pipe_table(files: DataFrame) -> DataFrame:
     below_rule = F.get(F.split("body", _TABLE_RULE, 2), 1)
     lines = F.filter(F.split(below_rule, _LINE_END), lambda line: line.contains("|"))
     cells = F.transform(
-        F.split("line", r"(?<!\\)\|"), lambda cell: F.trim(F.replace(cell, F.lit("\\|"), F.lit("|")))
+        F.split("line", r"(?<!\\)\|"),
+        lambda cell: F.trim(F.replace(cell, F.lit("\\|"), F.lit("|"))),
     )
     tables = files.filter(F.col("layout").isin(*LAYOUTS))
     return _fill_layout(_number_lines(tables, lines), cells, SHEET_CELLS)
@@ -165,7 +166,9 @@ def _fill_layout(rows: DataFrame, cells: Column, columns: Sequence[str]) -> Data
     """Spread an array of cells over the columns of each row's layout; empty cells become null."""
 
     def pick(column: str) -> Column:
-        positions = {name: F.lit(own.index(column)) for name, own in LAYOUTS.items() if column in own}
+        positions = {
+            layout: F.lit(own.index(column)) for layout, own in LAYOUTS.items() if column in own
+        }
         return non_empty(F.get("cells", _by_layout(positions))).alias(column)
 
     return rows.withColumn("cells", cells).select(

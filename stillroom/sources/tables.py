@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stillroom.catalog import Feeds
 from stillroom.schemas import TABLES
 
 
@@ -20,6 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    return Feeds(*(read_table(spark, data_dir, name) for name in ("vendor_feed", "flavor_feed")))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Merging flavor pages into the catalog as they land, one load per day.
 
-A file stream decodes each page once, into an inbox. The days that are over are then loaded in order,
-each as one catalog version that notes its day. Loads are cut by day and not by batch, so the result
-is the same wherever the job is stopped and however often it is run.
+A file stream decodes each page once, into an inbox. The days that are over are then loaded in
+order, each as one catalog version that notes its day. Loads are cut by day and not by batch, so the
+result is the same wherever the job is stopped and however often it is run.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from stillroom.catalog import FLAVOR
 from stillroom.loading import Import, import_pages
 from stillroom.operators.links import supplier_links, with_vendor_code
-from stillroom.operators.merge import MergeOptions
-from stillroom.operators.sync import next_id
+from stillroom.operators.merge import MergeOptions, next_id
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
@@ -27,7 +26,9 @@ from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Download, Feed,
 from stillroom.sources.tables import read_table
 from stillroom.streaming.sinks import StreamStore, StreamTable
 
-INBOX = StreamTable("inbox", f"src_file string, src_pos int, {FLAVOR_RECORD}, fault string, day date")
+INBOX = StreamTable(
+    "inbox", f"src_file string, src_pos int, {FLAVOR_RECORD}, fault string, day date"
+)
 
 _FIRST_DAY = date(1970, 1, 1)
 
@@ -77,8 +78,9 @@ def sync_stream(
 ) -> list[Import]:
     """Take in the flavor pages that are new, load each day before ``today``, and return the loads.
 
-    A page landed when its file was last modified, in UTC, unless ``landing_log`` has a ``landed_at``
-    for its ``file_path``. A page that turns up after its day was loaded joins the next load.
+    A page landed when its file was last modified, in UTC, unless ``landing_log`` has a
+    ``landed_at`` for its ``file_path``. A page that turns up after its day was loaded counts for
+    the first day that is still open.
     """
     today = today or datetime.now(UTC).date()
     if not Folder(spark, feed_folder).has("flavors"):

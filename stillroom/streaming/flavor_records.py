@@ -24,7 +24,10 @@ ANNOUNCEMENTS = StreamTable("announcements", "vendor_id bigint, name string, ide
 
 
 def stream_flavor_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Bring the table of each identifier's newest record up to date."""
     store = StreamStore(spark, output or scratch_folder(spark, "flavor-updates"))

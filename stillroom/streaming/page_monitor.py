@@ -25,7 +25,10 @@ _PAGE_PATH = rf"\A({'|'.join(FEEDS)})/[^/]*\.json\z"
 
 
 def stream_page_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Bring the hourly counts of pages, records, bad pages and late pages up to date."""
     store = StreamStore(spark, output or scratch_folder(spark, "page-monitor"))
@@ -37,7 +40,7 @@ def stream_page_monitor(
 def count_by_hour(feed_pages: DataFrame) -> DataFrame:
     """Count pages by feed and by the hour in which they were requested.
 
-    There is no watermark, so a page counts however late it is. That costs two rows of state an hour.
+    With no watermark, a page counts however late it is. That costs two rows of state an hour.
     """
     pages = parse_pages(feed_pages.filter(F.col("file_path").rlike(_PAGE_PATH)))
     fetched_at = F.col("fetched_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class StreamTable:
 
 
 Changes = Mapping[StreamTable, DataFrame]
+BatchHandler = Callable[[DataFrame], Changes]
 
 
 class StreamStore(VersionedFolder):
@@ -33,12 +35,10 @@ class StreamStore(VersionedFolder):
     A batch writes only the rows that it changes, so its cost does not grow with the tables.
     """
 
-    def consume(
-        self, stream: DataFrame, changes: Callable[[DataFrame], Changes], mode: str = "append"
-    ) -> None:
+    def consume(self, stream: DataFrame, changes: BatchHandler, mode: str = "append") -> None:
         """Apply the ``changes`` of each batch that arrived since the last call, and return."""
         query = (
-            stream.writeStream.foreachBatch(lambda batch, number: self._apply(number, batch, changes))
+            stream.writeStream.foreachBatch(partial(self._apply, changes))
             .outputMode(mode)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(availableNow=True)
@@ -57,7 +57,7 @@ class StreamStore(VersionedFolder):
             rows = _newest(rows, table)
         return rows.drop("_age")
 
-    def _apply(self, number: int, batch: DataFrame, changes: Callable[[DataFrame], Changes]) -> None:
+    def _apply(self, changes: BatchHandler, batch: DataFrame, number: int) -> None:
         base = self.latest()
         if number <= base.notes.get("batch", -1):
             # The tables have this batch already, but Spark rebuilds its own state by running it.

@@ -38,7 +38,10 @@ _FLAVOR = (*FEED_ORDER, "identifier", "vendor_identifier", "landed_at")
 
 
 def stream_vendor_wait(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Release the flavors whose vendor landed within a day of them, and time out the others.
 
@@ -66,7 +69,11 @@ def judge_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
     """Give each flavor its ``status`` by the earliest known record of its vendor."""
     landed_at, vendor = F.col("landed_at"), F.col("vendor")
     in_time = vendor["landed_at"] <= landed_at + F.expr(f"interval {MAX_WAIT}")
-    statuses = {"waiting": vendor.isNull(), "ready": vendor["landed_at"] <= landed_at, "waited": in_time}
+    statuses = {
+        "waiting": vendor.isNull(),
+        "ready": vendor["landed_at"] <= landed_at,
+        "waited": in_time,
+    }
     return lookup(flavors, vendors, ["vendor_identifier"]).select(
         *_FLAVOR,
         first_label(statuses, otherwise="timed_out").alias("status"),

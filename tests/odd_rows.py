@@ -47,7 +47,10 @@ DESCRIPTIONS = [
     "Sloe\r\nsloe | crème brûlée, Baker's rye",
     *("Moscato", "", "NA", None),
 ]
-TEXTS = ["0123", "123", "65E17", "Fruit", "fruit\t", "none", '""', '"', '" a ""b"" "', "NA", "", None]
+TEXTS = [
+    *("0123", "123", "65E17", "Fruit", "fruit\t", "none"),
+    *('""', '"', '" a ""b"" "', "NA", "", None),
+]
 TERMS = [
     ("propylene glycol", "propylene glycol"),
     ("Triacetin", "triacetin"),
@@ -55,7 +58,10 @@ TERMS = [
     ("alcohol", "ethanol"),
     ("a.c", "never as a pattern"),
 ]
-BAD_BODIES = ["", " ", "[]", "null", '{"error": 429}', "<html></html>", '[{"name": "Fig"}', "[1] x", "[1]]"]
+BAD_BODIES = [
+    *("", " ", "[]", "null", '{"error": 429}', "<html></html>"),
+    *('[{"name": "Fig"}', "[1] x", "[1]]"),
+]
 
 
 def odd_tables(seed: int) -> dict[str, list]:
@@ -151,7 +157,7 @@ def _pages(rng: Random) -> list[dict]:
         return json.dumps(elements, indent=rng.choice([None, 2]), ensure_ascii=rng.random() < 0.5)
 
     sizes = {"page1.json": 99, "page2.json": 40, "page10.json": 101, "page40.json": 100}
-    strays = ["page2.json.tmp", "page03.json", "_a.json", "é %41+.json", "old/page1.json", "a=b/c.json"]
+    strays = ["page2.json.tmp", "page03.json", "_a.json", "é %41+.json", "old/a.json", "a=b/c.json"]
     bodies = {
         f"flavors/{name}": body([_flavor_record(rng) for _ in range(size)])
         for name, size in (sizes | dict.fromkeys(strays, 4)).items()
@@ -187,7 +193,8 @@ def _sheet_files(rng: Random) -> list[tuple]:
     files += [("lone.csv.md", "ALD", "sku", "-|-\nFig|1"), ("odd.csv", "ALD", "unknown", "a\nb")]
     for n, layout in enumerate([*LAYOUTS] * 3):
         code, own = rng.choice(SHEET_CODES), LAYOUTS[layout]
-        rows = [[_cell(rng, c) or "" for c in (*own, "extra")[: rng.randint(1, 12)]] for _ in range(14)]
+        widths = [rng.randint(1, 12) for _ in range(14)]
+        rows = [[_cell(rng, c) or "" for c in (*own, "extra")[:width]] for width in widths]
         piped = [" | ".join(cell.replace("|", "\\|") for cell in row) for row in rows]
         markdown = text(["Prose | with a pipe", "---", "A | B", ":-- | --:", *piped, "--- | ---"])
         if layout in DELIMITED_LAYOUTS:
@@ -197,7 +204,8 @@ def _sheet_files(rng: Random) -> list[tuple]:
             files += [(f"sheet {n}.csv.md", code, layout, markdown)] * (n % 3 > 0)
         else:
             files.append((f"_sheet{n}.md", code, layout, markdown))
-    files += [("same.csv", "BIR", "rates", "h\nFig,NA\n"), ("same.csv.md", "BIR", "rates", "-|-\nFig |")]
+    files.append(("same.csv", "BIR", "rates", "h\nFig,NA\n"))
+    files.append(("same.csv.md", "BIR", "rates", "-|-\nFig |"))
     for n, layout in enumerate(["list", "tagged_list"] * 2):
         tags = ["", " PG", "    NF", "\tPG", " pg"]
         lines = [f"{name or ''}{rng.choice(tags)}" for name in [*NAMES, "Failed to parse: Fig"]]

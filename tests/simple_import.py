@@ -34,7 +34,8 @@ def simple_import(
 ) -> Tables:
     """The catalog after one load."""
     after = deepcopy(before)
-    vendors, flavors = _stage(sorted(vendor_feed, key=_feed_order), sorted(flavor_feed, key=_feed_order))
+    feeds = (sorted(feed, key=_feed_order) for feed in (vendor_feed, flavor_feed))
+    vendors, flavors = _stage(*feeds)
     _merge("vendor", vendors, before, after, supplier, own_links_only)
     resolved = []
     for record in flavors:
@@ -68,7 +69,8 @@ def _stage(vendor_feed: list[dict], flavor_feed: list[dict]) -> tuple[list[dict]
     vendors = [
         {"identifier": sid, "name": r["name"], "slug": r["slug"], "code": r["abbreviation"]}
         for sid, r in listed.items()
-        if sid in makers and _fits(r) and r["abbreviation"] is not None and len(r["abbreviation"]) <= 5
+        if sid in makers and _fits(r)
+        if r["abbreviation"] is not None and len(r["abbreviation"]) <= 5
     ]
     copies = Counter(record["mix_sid"] for record in kept if record["mix_sid"] is not None)
     flavors = [

@@ -58,7 +58,7 @@ def simple_page_rank(nodes, arrows, iterations: int) -> dict:
 def test_page_rank_is_the_same_in_a_task_and_with_joins(spark):
     rng = Random(2)
     graphs = {}
-    for name, size, count in [("large", 30, 45), ("small", 5, 6), ("also small", 4, 3), ("bare", 2, 0)]:
+    for name, size, count in [("large", 30, 45), ("small", 5, 6), ("tiny", 4, 3), ("bare", 2, 0)]:
         nodes = [f"node {n}" for n in range(size)]
         graphs[name] = nodes, {tuple(rng.sample(nodes, 2)) for _ in range(count)}
 

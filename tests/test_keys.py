@@ -66,7 +66,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark):
 
 def test_first_per_key_keeps_whole_rows_with_their_nulls(spark):
     data = table(spark, [("a", 2, 5), ("a", 1, None), (None, 3, 1), (None, 4, 2)], SCHEMA)
-    assert set(rows_of(first_per_key(data, ["key"], ["position"]))) == {("a", 1, None), (None, 3, 1)}
+    firsts = first_per_key(data, ["key"], ["position"])
+    assert set(rows_of(firsts)) == {("a", 1, None), (None, 3, 1)}
     assert duplicate_keys(data, ["key"]).collect() == [("a", 2)]
 
 
@@ -89,7 +90,8 @@ def test_ranks_continue_across_the_slices_of_a_hot_group(shuffled, rows):
         for group in groups(rows)
         for ordinal, row in enumerate(group, start=1)
     ]
-    assert sorted(rank_duplicates(shuffled, ["key"], ["position"], ["amount"]).collect()) == expected
+    ranked = rank_duplicates(shuffled, ["key"], ["position"], ["amount"])
+    assert sorted(ranked.collect()) == expected
 
 
 def test_totals_continue_across_the_slices_of_a_hot_group(shuffled, rows):

@@ -89,7 +89,8 @@ def test_sheets_are_imported_by_their_file_names(spark, tmp_path):
     }
     folder = write_folder(tmp_path / "sheets", sheets)
     data_dir = write_tables(tmp_path / "data", vendor_directory=[("Alder ", " ALD", None)])
-    assert command(spark, "import-sheets", folder, f"{data_dir}/vendor_directory.parquet", data_dir) == 0
+    directory = f"{data_dir}/vendor_directory.parquet"
+    assert command(spark, "import-sheets", folder, directory, data_dir) == 0
 
     store = CatalogStore(spark, data_dir)
     assert store.read().flavor.collect() == [(1, 1, "Apple (Double)", None, Decimal("1.0445"))]
@@ -107,12 +108,17 @@ def test_tidying_keeps_the_previous_version_readable(spark, tmp_path):
     assert store.read().vendor_identifier.collect() == [(1, 2, "v1")]
     assert count_rows(store.read(store.version(0)).tables())["vendor_identifier"] == 3
 
+    assert command(spark, "diff", catalog, 0, 1, "--report", tmp_path / "diff.parquet") == 0
+    (difference,) = read_rows(tmp_path, "diff")
+    assert tuple(difference.values()) == ("vendor", 9, "removed", "link", "2:dangling", None)
+
 
 def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path):
     flavors = [(n, 1, None, None, Decimal(density)) for n, density in enumerate("11119")]
     data_dir = write_tables(tmp_path, flavor=flavors)
     report = tmp_path / "report.parquet"
-    assert command(spark, "run", "density_outliers", data_dir, "min_densities=5", "--report", report) == 0
+    arguments = ["density_outliers", data_dir, "min_densities=5", "--report", report]
+    assert command(spark, "run", *arguments) == 0
     assert [row["flavor_id"] for row in read_rows(tmp_path, "report")] == [4]
 
 

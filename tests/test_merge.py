@@ -7,26 +7,25 @@ from decimal import Decimal
 
 import pytest
 
-from stillroom.catalog import CATALOG_TABLES, Catalog
+from stillroom.catalog import CATALOG_TABLES, Catalog, Feeds
 from stillroom.operators.merge import MergeOptions
-from stillroom.operators.staging import stage_feeds
 from stillroom.operators.sync import Load, sync_catalog
 from stillroom.plans.imports import import_until_stable
-from stillroom.plans.staging import staged_feeds
 from stillroom.schemas import TABLES
 from stillroom.sources.catalog_store import read_catalog
+from stillroom.sources.tables import read_feeds
 from tests.builders import flavor, paged, read_rows, rows_of, table, vendor, write_tables
 from tests.odd_rows import odd_tables
 from tests.simple_import import assert_same_catalog, catalog_rows, simple_import
 
 
 def run_load(spark, vendors, flavors, options=MergeOptions(), **catalog) -> Load:
-    staged = stage_feeds(
+    feeds = Feeds(
         table(spark, paged(vendors), TABLES["vendor_feed"]),
         table(spark, paged(flavors), TABLES["flavor_feed"]),
     )
     tables = (table(spark, catalog.get(name, []), TABLES[name]) for name in CATALOG_TABLES)
-    return sync_catalog(Catalog(*tables), staged, options)
+    return sync_catalog(Catalog(*tables), feeds, options)
 
 
 def outcomes(load: Load) -> dict[str, str]:
@@ -154,7 +153,7 @@ def test_load_matches_the_simple_import(spark, partitioned, tmp_path, seed, supp
     tables = odd_tables(seed)
     data_dir = write_tables(tmp_path, **tables)
     load = sync_catalog(
-        read_catalog(spark, data_dir), staged_feeds(spark, data_dir), MergeOptions(supplier, scope)
+        read_catalog(spark, data_dir), read_feeds(spark, data_dir), MergeOptions(supplier, scope)
     )
     feeds = (tables["vendor_feed"], tables["flavor_feed"])
     expected = simple_import(catalog_rows(data_dir), *feeds, supplier, scope == "supplier")
@@ -169,7 +168,8 @@ def test_repeating_an_import_matches_repeating_the_simple_one(spark, odd_data, t
         for entity in ("vendor", "flavor"):
             old, new, links = before[entity], after[entity], f"{entity}_identifier"
             changed = sum(a != b for a, b in zip(old, new))
-            counts = (len(new) - len(old), changed, len(after[links]) - len(before[links]), len(new))
+            links_added = len(after[links]) - len(before[links])
+            counts = (len(new) - len(old), changed, links_added, len(new))
             expected.append((len(expected) // 2 + 1, entity, *counts))
 
     assert len(expected) >= 6

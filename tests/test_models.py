@@ -13,7 +13,8 @@ import pytest
 from stillroom.models.category import predict_category
 from stillroom.models.density import predict_density
 from stillroom.models.flash_point import predict_flash_point
-from stillroom.models.name_matcher import learn_fillers, learn_name_matcher
+from stillroom.models.name_matcher import learn_fillers
+from stillroom.models.sheet_links import learn_name_matcher
 from stillroom.models.substitutes import most_similar, product_traits
 from stillroom.schemas import TABLES
 from tests.builders import read_rows, rows_of, table, write_tables
@@ -65,7 +66,7 @@ def test_estimates_beat_the_median(spark, sample, tmp_path, job, target, average
         (predict_density, "flavor", "id", "density", Decimal("5.5")),
     ],
 )
-def test_test_values_influence_no_prediction(spark, odd_data, tmp_path, job, name, key, target, other):
+def test_held_out_values_have_no_effect(spark, odd_data, tmp_path, job, name, key, target, other):
     first = job(spark, odd_data).collect()
     held_out = {row[0] for row in with_role(first, "test")}
     altered = [{**r, target: other} if r[key] in held_out else r for r in read_rows(odd_data, name)]
@@ -104,14 +105,16 @@ def test_the_matcher_finds_more_known_pairs_than_name_keys_do(spark, sample, tmp
 
 def test_fillers_are_the_words_that_one_spelling_tends_to_lack(spark):
     pairs = [(f"ripe {name} type", f"ripe {name}") for name in ("fig", "haw", "sloe", "plum")]
-    pairs += [(f"ripe {name}", name) for name in ("pear", "lime", "yuzu")] + [("sorb", "quince")] * 5
+    pairs += [(f"ripe {name}", name) for name in ("pear", "lime", "yuzu")]
+    pairs += [("sorb", "quince")] * 5
     assert learn_fillers(table(spark, pairs, "query string, truth string")) == ["type"]
 
 
 def test_without_known_pairs_the_matcher_trusts_equal_keys_only(spark, tmp_path):
     rows = [(1, "ALD", "shop", "Apple (Double)"), (2, "ALD", "shop", "Double Aple")]
     flavors = [(7, 1, "Double Apple", None, None)]
-    data_dir = write_tables(tmp_path, sheet_rows=rows, vendor=[(1, "A", None, "ALD")], flavor=flavors)
+    vendors = [(1, "Alder", None, "ALD")]
+    data_dir = write_tables(tmp_path, sheet_rows=rows, vendor=vendors, flavor=flavors)
     assert rows_of(learn_name_matcher(spark, data_dir), "row_id", "flavor_id") == {(1, 7): 1}
 
 
@@ -130,9 +133,17 @@ def test_traits_come_from_all_of_a_products_sheets(spark):
     traits = product_traits(
         table(spark, rows, TABLES["sheet_rows"]), table(spark, TERMS, TABLES["ingredient_terms"])
     )
-    assert traits.filter("vendor_code = 'ALD'").collect() == [
-        ("ALD", "fig ripe", "Ripe Fig", "fig ripe", "fig", "jammy", "fruit", "ethanol+triacetin", "1")
-    ]
+    assert traits.filter("vendor_code = 'ALD'").first().asDict() == {
+        "vendor_code": "ALD",
+        "name_key": "fig ripe",
+        "name": "Ripe Fig",
+        "full_name": "fig ripe",
+        "main_word": "fig",
+        "keynote": "jammy",
+        "category": "fruit",
+        "ingredients": "ethanol+triacetin",
+        "usage_band": "1",
+    }
 
 
 def test_substitutes_are_those_that_comparing_all_pairs_gives(spark, partitioned):

@@ -36,7 +36,8 @@ def test_text_fields_take_strings_and_plainly_written_numbers(spark):
 def test_flags_are_true_unless_empty_zero_false_or_null(spark):
     false = ["null", "false", "0", "0.0", "-0", "0e0", '""']
     true = ["true", "1", "-0.5", '"false"', '"0"', '" "', "[]", "{}"]
-    assert decoded(spark, false + true, "boolean") == {value: value in true for value in false + true}
+    expected = {value: value in true for value in false + true}
+    assert decoded(spark, expected, "boolean") == expected
 
 
 def test_ids_are_json_integers_of_64_bits(spark):
@@ -48,7 +49,8 @@ def test_a_page_must_be_exactly_one_array(spark):
     expected = {
         **dict.fromkeys(["[]", " [1]\n", '[{"a": 1, "a": 2}]']),
         **dict.fromkeys(["null", '"[1]"', '{"error": 1}'], "not_array"),
-        **dict.fromkeys(["", "[1", '["a', "[1,]", "[1] x", "[1]]", "[1][2]", "[1],[2]"], "unreadable"),
+        **dict.fromkeys(["", "[1", '["a', "[1,]"], "unreadable"),
+        **dict.fromkeys(["[1] x", "[1]]", "[1][2]", "[1],[2]"], "unreadable"),
     }
     pages = parse_pages(table(spark, [(body, body) for body in expected], FILES))
     assert dict(pages.select("file_name", "fault").collect()) == expected
@@ -65,7 +67,8 @@ def folder(tmp_path) -> str:
 def test_bad_pages_are_set_aside_or_end_the_feed(spark, folder, policy, numbers):
     feed = read_json_pages(spark, folder, "n bigint", policy)
     assert sorted(row.n for row in feed.records().collect()) == numbers
-    assert dict(feed.bad_pages().collect()) == {"page10.json": "not_array", "page2.json": "unreadable"}
+    reasons = dict(feed.bad_pages().collect())
+    assert reasons == {"page10.json": "not_array", "page2.json": "unreadable"}
 
 
 @pytest.mark.parametrize("policy, error", [("fail", BadPage), ("ignore", ValueError)])

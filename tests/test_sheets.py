@@ -46,7 +46,8 @@ def test_usage_rates(spark):
         "0.25 –2.005 %": ("range", Decimal("0.25"), Decimal("2.01")),
         "100": ("single", 100, 100),
         "NA": ("missing", None, None),
-        **dict.fromkeys(["100.001", "1.004-1.001", "1.", "1-99999", "1%\n"], ("invalid", None, None)),
+        **dict.fromkeys(["100.001", "1.004-1.001", "1-99999"], ("invalid", None, None)),
+        **dict.fromkeys(["1.", "1%\n"], ("invalid", None, None)),
     }
     rates = type_usage_rates(cells(spark, expected), ["raw"], ["cell"])
     assert by_raw(rates, "status", "rate_min_pct", "rate_max_pct") == expected
@@ -82,7 +83,7 @@ def test_labels(spark):
     expected = {
         "Root Beer Flavor (PG) **": ("Root Beer", "PG", None, False, True),
         "DX Cola V2 II": ("Cola", None, 2, True, False),
-        "Baker's Rum & Fig-Haw DX v1234": ("Baker's Rum & Fig-Haw DX v1234", None, None, False, False),
+        "Al's Rum & Fig-Haw DX v1234": ("Al's Rum & Fig-Haw DX v1234", None, None, False, False),
         "a(b(c)d)": ("a(b d)", "c", None, False, False),
         "DX**Flavor": (None, None, None, True, True),
     }
@@ -113,7 +114,8 @@ def test_a_tab_in_the_header_makes_commas_plain_text_in_cells_of_any_length(spar
 
 
 def test_markdown_rows_start_below_the_first_rule(spark):
-    body = "Prose | here\n---\nName | Note\n:-- | --\r\nA \\| B | \tx | surplus\nno pipe\n- | -\nC |"
+    body = "Prose | here\n---\nName | Note\n:-- | --\r\n"
+    body += "A \\| B | \tx | surplus\nno pipe\n- | -\nC |"
     rows = read_pipe_table(sheet(spark, "notes", body))
     assert rows.select("row_no", "name", "description").collect() == [
         (1, "A | B", "\tx"),
@@ -143,7 +145,8 @@ def test_a_joined_vocabulary_finds_what_an_inlined_one_finds(spark, odd_data):
 def test_names_are_paired_only_where_there_is_no_doubt(spark):
     left = ["Fig", "Apple (Double)", "Moscoto", "Quince", "Rum & Haw", "Haw and Rum", "Yuzu"]
     right = ["Fig", "Double Apple", "Moscato", "Quinces", "Quinze", "Rum Haw And"]
-    sides = (table(spark, [(1, name) for name in names], "k int, name string") for names in (left, right))
+    schema = "k int, name string"
+    sides = (table(spark, [(1, name) for name in names], schema) for names in (left, right))
     assert set(rows_of(match_names(*sides, ["k"]).drop("k"))) == {
         ("Fig", "Fig", "exact", None),
         ("Apple (Double)", "Double Apple", "normalised", None),

@@ -72,7 +72,8 @@ def test_overlapping_sets(spark, partitioned, min_overlap, min_shared):
     expected = Counter(
         (a, b, len(sets[a]), len(sets[b]), shared)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= max(min_shared, min_overlap * len(sets[a] | sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        if shared >= min_overlap * len(sets[a] | sets[b])
     )
     members = [(name, member) for name in sets for member in sets[name]]
     repeated = table(spark, members + members[:99], "set_id string, member string")

@@ -80,7 +80,7 @@ def test_daily_loads_match_the_simple_import_day_by_day(spark, odd_data, tmp_pat
     before = after = catalog_rows(odd_data)
     days = sorted({record["day"] for record in flavors})
     for day in days:
-        after = simple_import(after, vendors, [record for record in flavors if record["day"] == day])
+        after = simple_import(after, vendors, [row for row in flavors if row["day"] == day])
 
     result = stream_import_catalog(spark, odd_data, str(tmp_path))
     assert len(days) > 1
@@ -119,6 +119,6 @@ def test_a_day_is_loaded_once_when_it_is_over(spark, tmp_path):
     assert len(run(today=21)) == 2
     assert run(today=22) == []
 
-    assert sorted(store.read().flavor.select("id", "name").collect()) == [(1, "Fig"), (2, "Straggler")]
+    assert dict(store.read().flavor.select("id", "name").collect()) == {1: "Fig", 2: "Straggler"}
     links = store.read().flavor_identifier.select("identifier", "flavor_id")
     assert sorted(links.collect()) == [("f1", 1), ("f3", 1), ("f4", 2)]

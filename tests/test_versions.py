@@ -47,7 +47,8 @@ def test_the_latest_version_carries_over_what_it_did_not_change(spark, tmp_path)
 
 
 def test_a_new_store_is_empty_but_a_missing_catalog_is_an_error(spark, tmp_path):
-    assert all(table.isEmpty() for table in CatalogStore(spark, str(tmp_path)).read().tables().values())
+    catalog = CatalogStore(spark, str(tmp_path)).read()
+    assert all(table.isEmpty() for table in catalog.tables().values())
     with pytest.raises(FileNotFoundError):
         read_catalog(spark, str(tmp_path))
 

@@ -38,8 +38,9 @@ def test_page_jobs_write_what_was_lost_and_what_was_read(spark, tmp_path):
     bodies = {1: "[{}, {}]", 2: '{"error": 429}', 4: "", 5: "[" + ",".join(["{}"] * 100) + "]"}
     pages = [(f"flavors/page{n}.json", NOON, NOON, body) for n, body in bodies.items()]
     data_dir = write_tables(tmp_path, feed_pages=pages)
-    for job in (downloads.audit_feed_pages, downloads.read_flavor_pages, downloads.read_pages_until_bad):
-        job(spark, data_dir, data_dir)
+    downloads.audit_feed_pages(spark, data_dir, data_dir)
+    downloads.read_flavor_pages(spark, data_dir, data_dir)
+    downloads.read_pages_until_bad(spark, data_dir, data_dir)
 
     assert column(data_dir, "pages_to_fetch", "page", "reason") == [
         (2, "not_array"),
@@ -48,21 +49,24 @@ def test_page_jobs_write_what_was_lost_and_what_was_read(spark, tmp_path):
         (6, "after_full_last_page"),
     ]
     assert column(data_dir, "bad_pages", "src_file") == [("page2.json",), ("page4.json",)]
-    assert column(data_dir, "flavors", "src_file", "src_pos") == [("page1.json", 0), ("page1.json", 1)]
+    read = column(data_dir, "flavors", "src_file", "src_pos")
+    assert read == [("page1.json", 0), ("page1.json", 1)]
 
 
 def test_the_scrapers_failure_lines_are_written_apart(spark, tmp_path):
     lists = [("scrape1.ALD", "ALD", "tagged_list", "Fig  PG\nFailed to parse: Haw 10 PG\n")]
     data_dir = write_tables(tmp_path, sheet_files=lists)
     sheet_files.read_name_lists(spark, data_dir, data_dir)
-    assert column(data_dir, "rejected_lines", "row_no", "line") == [(2, "Failed to parse: Haw 10 PG")]
+    rejected = column(data_dir, "rejected_lines", "row_no", "line")
+    assert rejected == [(2, "Failed to parse: Haw 10 PG")]
 
 
 def test_a_second_export_has_no_outdated_pages_and_reads_as_a_download(spark, tmp_path):
     output = str(tmp_path / "export")
     for size in (250, 101):
         flavors = [(n, 1, f"Fig {n}", None, None) for n in range(size)]
-        publishing.export_feed_pages(spark, write_tables(tmp_path / str(size), flavor=flavors), output)
+        data_dir = write_tables(tmp_path / str(size), flavor=flavors)
+        publishing.export_feed_pages(spark, data_dir, output)
 
     (folder,) = VersionedFolder(spark, output).latest().folders["flavors"]
     feed = Download(spark, folder.removesuffix("/flavors")).flavors()
