@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,11 @@ _UNKNOWN = -1.0
 # Words are known by this many final letters, since descriptions glue them together ("andEthanol").
 _ENDING_LENGTH = 5
 
+# The commonest this many endings are features.
+_TERMS = 64
+
+_ROWS_PER_TASK = 1_000_000
+
 
 def predict_flash_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the flash point of each row of the measurement sheets; report the held-out error."""
@@ -69,21 +73,26 @@ def estimate_flash_points(rows: DataFrame) -> DataFrame:
     """Add a random forest's ``predicted`` flash point, and the median label as the ``baseline``."""
     rows = materialize(rows.withColumn("label", F.col("label").cast("double")))
     known = with_values(rows, ["label"])
-    median = known.agg(F.percentile_approx("label", 0.5)).first()[0]
+    median, size = known.agg(F.percentile_approx("label", 0.5), F.count("*")).first()
     baseline = F.lit(median).cast("double")
     if median is None:
         return rows.withColumns({"predicted": baseline, "baseline": baseline})
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="common_terms", vocabSize=64, binary=True),
-        VectorAssembler(inputCols=[*_NUMBERS, "common_terms"], outputCol="features"),
-        RandomForestRegressor(
-            predictionCol="predicted",
-            numTrees=12,
-            maxDepth=6,
-            minInstancesPerNode=5,
-            featureSubsetStrategy="0.6",
-            bootstrap=False,
-            seed=1,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(known).transform(rows).withColumn("baseline", baseline)
+
+    uses = known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    common_terms = [row.term for row in uses.orderBy(F.desc("count"), "term").take(_TERMS)]
+    has_terms = [F.array_contains("terms", term).cast("double") for term in common_terms]
+    examples = rows.withColumn("features", array_to_vector(F.array(*_NUMBERS, *has_terms)))
+    forest = RandomForestRegressor(
+        predictionCol="predicted",
+        numTrees=12,
+        maxDepth=6,
+        minInstancesPerNode=5,
+        featureSubsetStrategy="0.6",
+        bootstrap=False,
+        seed=1,
+    )
+    # The forest samples rows by position, so a fixed layout makes it the same on every run.
+    parts = size // _ROWS_PER_TASK + rows.sparkSession.sparkContext.defaultParallelism
+    laid_out = with_values(examples, ["label"]).repartition(parts, "row_id")
+    model = forest.fit(laid_out.sortWithinPartitions("row_id"))
+    return model.transform(examples).withColumn("baseline", baseline)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.operators.keys import lookup, stack, with_values
-from stillroom.scratch import materialize
+from stillroom.scratch import LoopState, materialize
 
 # The most nodes and arrows that a graph may have, together, to be ranked inside one task.
 MAX_TASK_GRAPH = 500_000
@@ -35,7 +35,7 @@ def page_rank(
     rows = materialize(stack([nodes.select(_NODE), arrows.select(*_NODE, "target")]))
     sizes = rows.groupBy("graph").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    buckets = total // max_task_graph + 1
+    buckets = total // max_task_graph + rows.sparkSession.sparkContext.defaultParallelism
     if largest <= max_task_graph:
         return _rank_in_tasks(rows, buckets, iterations, damping)
     large = sizes.filter(F.col("count") > max_task_graph)
@@ -74,7 +74,8 @@ def _rank_with_joins(rows: DataFrame, iterations: int, damping: float) -> DataFr
     degrees = rows.groupBy(_NODE).agg(F.count("target").alias("out_degree"))
     sizes = degrees.groupBy("graph").agg(F.count("*").alias("size"))
     size, score, out_degree = F.col("size"), F.col("score"), F.col("out_degree")
-    scores = materialize(lookup(degrees, sizes, ["graph"]).withColumn("score", 1 / size))
+    state = LoopState()
+    scores = state.advance(lookup(degrees, sizes, ["graph"]).withColumn("score", 1 / size))
     for _ in range(iterations):
         passed = (
             lookup(arrows, scores, _NODE, "inner")
@@ -83,7 +84,7 @@ def _rank_with_joins(rows: DataFrame, iterations: int, damping: float) -> DataFr
         )
         spread = scores.filter(out_degree == 0).groupBy("graph").agg(F.sum(score).alias("spread"))
         received = F.coalesce("passed", F.lit(0.0)) + F.coalesce("spread", F.lit(0.0)) / size
-        scores = materialize(
+        scores = state.advance(
             lookup(scores.join(passed, _NODE, "left"), spread, ["graph"])
             .withColumn("score", (1 - damping) / size + damping * received)
             .drop("passed", "spread")

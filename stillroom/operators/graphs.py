@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.operators.keys import lookup
-from stillroom.scratch import materialize
+from stillroom.scratch import LoopState
 
 
 def tie_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Both need only
     each node's lowest neighbour, so a node with very many neighbours is no burden to any one task.
     """
-    edges = materialize(edges.distinct())
+    state = LoopState()
+    edges = state.advance(edges.distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))
         if edges.filter("moved").isEmpty():
             return edges.select("id", F.col("lower").alias("root"))
 
@@ -43,11 +44,11 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     ring. Every pass doubles the distance covered. While any chain with an end is unfinished, its
     tail is a shorter one that the next pass finishes, so a pass without progress leaves only rings.
     """
-    chains = materialize(steps.select("id", "next", F.lit(1).cast("bigint").alias("hops")))
-    chains, finished = chains.withColumn("ended", F.lit(False)), 0
+    start = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    state, chains, finished = LoopState(), steps.select("id", "next").withColumns(start), 0
     while True:
         ahead = chains.select(F.col("id").alias("next"), F.struct("*").alias("ahead"))
-        chains = materialize(
+        chains = state.advance(
             lookup(chains, ahead, ["next"]).select(
                 "id",
                 F.coalesce("ahead.next", "next").alias("next"),
@@ -55,8 +56,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
                 F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
             )
         )
-        before, (finished, total) = finished, chains.agg(F.count_if("ended"), F.count("*")).first()
-        if finished in (before, total):
+        finished_before = finished
+        finished, total = chains.agg(F.count_if("ended"), F.count("*")).first()
+        if finished in (finished_before, total):
             ended = F.col("ended")
             return chains.select(
                 "id",

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from stillroom.catalog import ENTITIES, FLAVOR, VENDOR, Catalog, Entity
 from stillroom.operators.keys import lookup
 from stillroom.operators.links import supplier_links
+from stillroom.operators.reports import count_rows
 from stillroom.schemas import DELIMITED_LAYOUTS, DENSITY_TYPE, FEED_SUPPLIER
 from stillroom.scratch import scratch_folder
-from stillroom.sources.catalog_store import read_catalog
+from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.files import read_files
+from stillroom.sources.markdown import read_published_tables, write_pipe_tables
 from stillroom.sources.pages import (
     FLAVOR_RECORD,
     PAGE_PATTERN,
@@ -22,8 +24,7 @@ from stillroom.sources.pages import (
     page_number,
     write_json_pages,
 )
-from stillroom.sources.sheets import read_published_tables, write_pipe_tables
-from stillroom.sources.tables import read_table
+from stillroom.sources.tables import read_table, small_table
 from stillroom.sources.versions import Version, VersionedFolder
 
 
@@ -75,6 +76,30 @@ def publish_markdown_sheets(
     return read_published_tables(spark, folder)
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the catalog and then a tidied version, with a drill of a stopped write in between.
+
+    The drill leaves what a writer that dies half-way leaves: two of four tables and no manifest.
+    The result has the rows that a reader finds at each point, and so shows on the real storage that
+    an unfinished publication stays invisible.
+    """
+    store = CatalogStore(spark, output or scratch_folder(spark, "catalog"))
+    store.publish(store.latest(), read_catalog(spark, data_dir).tables())
+    before = count_rows(store.read().tables())
+
+    tidied = tidy_links(store.read())
+    store.write({"vendor": tidied.vendor, "vendor_identifier": tidied.vendor_identifier})
+    after_stop = count_rows(store.read().tables())
+
+    publish_tidied(store)
+    after = count_rows(store.read().tables())
+    return small_table(
+        spark,
+        [(name, before[name], after_stop[name], after[name]) for name in before],
+        "table_name string, rows_before bigint, rows_after_stop bigint, rows_after bigint",
+    )
+
+
 def publish_tidied(store: CatalogStore) -> Version:
     """Publish the current catalog again with tidy links, each table rewritten in one piece."""
     base = store.latest()

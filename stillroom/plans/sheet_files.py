@@ -14,7 +14,7 @@ from stillroom.schemas import SHEET_CELLS
 from stillroom.scratch import materialize, save_table
 from stillroom.sources.archives import restore_sheets
 from stillroom.sources.catalog_store import read_catalog
-from stillroom.sources.sheets import read_delimited, read_name_list, read_pipe_table
+from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
 from stillroom.sources.tables import read_table
 
 # The scraper cuts a name at the first of these characters.
@@ -23,17 +23,17 @@ SCRAPER_STOPS = "(&,'-"
 
 def read_delimited_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the comma- and tab-separated sheet files into text columns."""
-    return restore_sheets(spark, data_dir).delimited_rows()
+    return restore_sheets(spark, data_dir).read(DELIMITED)
 
 
 def read_markdown_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tables of the Markdown sheet files into text columns."""
-    return restore_sheets(spark, data_dir).markdown_rows()
+    return restore_sheets(spark, data_dir).read(MARKDOWN)
 
 
 def read_name_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the scraped name lists, and write the scraper's failure lines apart."""
-    lines = materialize(restore_sheets(spark, data_dir).listed_names())
+    lines = materialize(restore_sheets(spark, data_dir).read(NAME_LIST))
     rejected = lines.filter(F.col("status") == "rejected").drop("name", "tag", "status")
     save_table("rejected_lines", rejected, output)
     return lines
@@ -47,7 +47,8 @@ def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     is_twin = name.endswith(".md")
     original_name = F.left(name, F.length(name) - 3 * is_twin.cast("int")).alias("file_name")
 
-    rows = clean_cells(stack([read_delimited(originals), read_pipe_table(twins)]), SHEET_CELLS)
+    raw_rows = stack([parse_sheets(originals, DELIMITED), parse_sheets(twins, MARKDOWN)])
+    rows = clean_cells(raw_rows, SHEET_CELLS)
     copies = rows.groupBy(original_name, *SHEET_CELLS).agg(
         F.count_if(~is_twin).alias("in_csv"), F.count_if(is_twin).alias("in_twin")
     )
@@ -74,7 +75,7 @@ def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scraped name among its vendor's flavors, as a whole or as the scraper cut it."""
-    lines = read_name_list(read_table(spark, data_dir, "sheet_files"))
+    lines = parse_sheets(read_table(spark, data_dir, "sheet_files"), NAME_LIST)
     listed = with_values(lines, ["name"]).select("vendor_code", "name").distinct()
     catalog = read_catalog(spark, data_dir)
     flavors = with_vendor_code(with_values(catalog.flavor, ["name"]), catalog.vendor)

@@ -51,6 +51,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+class LoopState:
+    """``materialize`` for the state of a loop, of which only the newest stays on disk."""
+
+    def __init__(self) -> None:
+        self._current: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. DataFrames that read the one before become unusable."""
+        path = scratch_folder(rows.sparkSession, "pass")
+        written = write_table(rows, path)
+        if self._current:
+            self._current.remove()
+        self._current = Folder(rows.sparkSession, path)
+        return written
+
+
 def save_tables(tables: Mapping[str, DataFrame], output: str | None = None) -> dict[str, DataFrame]:
     """Write each table to ``<name>.parquet`` in ``output``, or in a scratch folder, all at once.
 

@@ -19,10 +19,9 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.scratch import materialize
 from stillroom.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,13 +30,20 @@ FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row of ``FILE_SCHEMA`` per matching file directly in a folder, or for a single file."""
+def read_files(
+    spark: SparkSession, path: str, pattern: str = "*", max_bytes: int | None = None
+) -> DataFrame:
+    """One row of ``FILE_SCHEMA`` per matching file directly in a folder, or for a single file.
+
+    ``max_bytes`` leaves out the larger files that Spark can read line by line instead.
+    """
     folder = Folder(spark, path)
     if folder.is_file():
         parent, pattern = folder.path.rsplit("/", 1)
         folder = Folder(spark, parent)
     scan = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(folder.path)
+    if max_bytes is not None:
+        scan = scan.filter(F.col("length") <= max_bytes)
     return _as_text(scan, folder).unionByName(passed_over_files(spark, folder.path, pattern))
 
 
@@ -76,33 +82,6 @@ def passed_over_files(spark: SparkSession, path: str, pattern: str) -> DataFrame
     return spark.range(1, numPartitions=1).mapInArrow(list_folder, FILE_SCHEMA)
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` for files of any size.
-
-    A large file is read in blocks by several tasks. Each numbers its own lines, and the sizes of a
-    file's earlier blocks turn that into the position in the file.
-    """
-    scan = spark.read.options(pathGlobFilter=pattern, lineSep="\n").text(path)
-    uri_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = materialize(
-        scan.select(
-            F.url_decode(uri_name).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shift = last_line_no - F.col("last_serial")
-    shifts = blocks.select("file_name", "block", shift.alias("shift"))
-    return lines.join(shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
-
-
 def write_files(rows: DataFrame, path: str) -> None:
     """Write each row's ``body`` to its ``file_path``, which is relative to the folder."""
     with _output_folder(rows.sparkSession, path) as (uri, drafts):

@@ -1,12 +1,13 @@
-"""Vendors' product sheets: delimited files, Markdown tables and lists of names.
+"""Reading vendors' product sheets: delimited files, Markdown tables and lists of names.
 
 Every cell is read as text, by its position in the file's layout. Headers are ignored, because each
 vendor words them differently, and types are not inferred, because stock codes look like numbers.
+Spark's CSV reader is not used, since it needs one separator for all files and numbers no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,13 @@ from pyspark.sql import functions as F
 
 from stillroom.functions.rules import first_label
 from stillroom.functions.text import non_empty, trim_padding
+from stillroom.operators.keys import lookup
 from stillroom.schemas import DELIMITED_LAYOUTS, LAYOUTS, SHEET_CELLS
-from stillroom.sources.files import read_files, read_lines, write_lines
+from stillroom.sources.files import read_files
+from stillroom.sources.lines import LineFormat, data_lines, data_lines_across_tasks, scan_lines
+
+# The largest file that one task reads whole.
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # The cells of the delimited layouts, in the order in which they first occur.
 DELIMITED_CELLS = tuple(dict.fromkeys(c for name in DELIMITED_LAYOUTS for c in LAYOUTS[name]))
@@ -24,12 +30,19 @@ DELIMITED_CELLS = tuple(dict.fromkeys(c for name in DELIMITED_LAYOUTS for c in L
 SCRAPER_FAILURE = "Failed to parse:"
 CARRIER_TAGS = ("PG", "NF")
 
-_LINE_END = r"\r?\n"
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
-_TABLE_RULE = r"(?:\A|\n)(?=[|: ]*-)(?=[-: ]*\|)[-|: ]++(?:\r?\n|\z)"
+_TABLE_RULE = r"\A(?=[|: ]*-)(?=[-: ]*\|)[-|: ]++\z"
 _FILE_NAME = rf"\A(.+)_({'|'.join(LAYOUTS)})[0-9]*\."
-_PUBLISHED_NAME = r"\A([a-z]+)-(.*)\.md\z"
-_FILE = ("file_name", "vendor_code", "layout")
+
+
+@dataclass(frozen=True)
+class SheetFormat:
+    """Which files are of a format, which of their lines hold data, and how those become rows."""
+
+    suffix: str
+    layouts: tuple[str, ...]
+    lines: LineFormat
+    to_rows: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -43,64 +56,59 @@ class SheetFolder:
     spark: SparkSession
     folder: str
     index: DataFrame | None = None
-
-    def files(self, pattern: str) -> DataFrame:
-        files = read_files(self.spark, self.folder, pattern)
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+
+    def read(self, sheet_format: SheetFormat) -> DataFrame:
+        """The rows of all files of a format."""
+        location, limit = (self.spark, self.folder, f"*{sheet_format.suffix}"), self.max_whole_bytes
+        small_files = read_files(*location, max_bytes=limit).drop("modified_at")
+        rows = parse_sheets(self._described(small_files), sheet_format)
+        large_files = scan_lines(*location, min_bytes=limit + 1)
+        if large_files.isEmpty():
+            return rows
+        lines = self._described(data_lines_across_tasks(large_files, sheet_format.lines))
+        of_format = lines.filter(F.col("layout").isin(*sheet_format.layouts))
+        return rows.unionByName(sheet_format.to_rows(of_format))
+
+    def _described(self, rows: DataFrame) -> DataFrame:
         if self.index is not None:
-            return files.join(self.index, "file_name")
+            return lookup(rows, self.index, ["file_name"])
         code, layout = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
-        return files.withColumns({"vendor_code": F.upper(code), "layout": layout})
+        return rows.withColumns({"vendor_code": F.upper(code), "layout": layout})
 
-    def delimited_rows(self) -> DataFrame:
-        return read_delimited(self.files("*.csv"))
 
-    def markdown_rows(self, pattern: str = "*.md") -> DataFrame:
-        return read_pipe_table(self.files(pattern))
+def parse_sheets(sheet_files: DataFrame, sheet_format: SheetFormat) -> DataFrame:
+    """``SheetFolder.read`` for files that are the rows of a table."""
+    has_suffix = F.col("file_name").endswith(sheet_format.suffix)
+    files = sheet_files.filter(has_suffix & F.col("layout").isin(*sheet_format.layouts))
+    return sheet_format.to_rows(data_lines(files, sheet_format.lines))
 
-    def listed_names(self) -> DataFrame:
-        return read_name_list(self.files("*"))
 
-
-def read_delimited(files: DataFrame) -> DataFrame:
-    """The data rows of comma- or tab-separated files; each file's header decides which.
-
-    Spark's CSV reader needs one separator for all files and does not number their rows.
-    """
-    lines = files.filter(F.col("layout").isin(*DELIMITED_LAYOUTS)).select(
-        *_FILE, F.array_remove(F.split("body", _LINE_END), "").alias("lines")
-    )
-    numbered = (
-        lines.withColumn("tabbed", F.get("lines", 0).contains("\t"))
-        .select(*_FILE, "tabbed", F.posexplode_outer("lines").alias("row_no", "line"))
-        .filter(F.col("row_no") > 0)
-    )
-    raw_cells = F.when(F.col("tabbed"), _split_line("\t")).otherwise(_split_line(","))
-    return _fill_layout(numbered, F.transform(raw_cells, _unquote), DELIMITED_CELLS)
+def read_delimited(lines: DataFrame) -> DataFrame:
+    """Split lines at tabs if their file's header has one, else at commas."""
+    is_tabbed = F.col("opening").contains("\t")
+    raw_cells = F.when(is_tabbed, _split_line("\t")).otherwise(_split_line(","))
+    return _fill_layout(lines, F.transform(raw_cells, _unquote), DELIMITED_CELLS)
 
 
-def read_pipe_table(files: DataFrame) -> DataFrame:
-    """The rows below the rule of Markdown tables that have no outer pipes."""
-    below_rule = F.get(F.split("body", _TABLE_RULE, 2), 1)
-    lines = F.filter(F.split(below_rule, _LINE_END), lambda line: line.contains("|"))
+def read_pipe_table(lines: DataFrame) -> DataFrame:
+    """Split the lines of Markdown tables that have no outer pipes."""
     cells = F.transform(
         F.split("line", r"(?<!\\)\|"),
         lambda cell: F.trim(F.replace(cell, F.lit("\\|"), F.lit("|"))),
     )
-    tables = files.filter(F.col("layout").isin(*LAYOUTS))
-    return _fill_layout(_number_lines(tables, lines), cells, SHEET_CELLS)
+    return _fill_layout(lines, cells, SHEET_CELLS)
 
 
-def read_name_list(files: DataFrame) -> DataFrame:
-    """The lines of name lists, each with its ``name``, carrier ``tag`` and ``status``."""
-    trimmed = F.transform(F.split("body", _LINE_END), lambda line: trim_padding(line))
-    lists = files.filter(F.col("layout").isin("list", "tagged_list"))
+def read_name_list(lines: DataFrame) -> DataFrame:
+    """Give each line of a name list its ``name``, carrier ``tag`` and ``status``."""
     line = F.col("line")
     is_failure = line.startswith(SCRAPER_FAILURE)
     expects_tag = ~is_failure & (F.col("layout") == "tagged_list")
     has_tag = expects_tag & F.right(line, F.lit(3)).isin([f" {tag}" for tag in CARRIER_TAGS])
     name = F.when(has_tag, trim_padding(F.left(line, F.length(line) - 2))).when(~is_failure, line)
     status = first_label({"rejected": is_failure, "untagged": expects_tag & ~has_tag}, "ok")
-    return _number_lines(lists, F.array_remove(trimmed, "")).select(
+    return lines.withColumn("line", trim_padding(line)).select(
         "file_name",
         "row_no",
         "vendor_code",
@@ -111,30 +119,31 @@ def read_name_list(files: DataFrame) -> DataFrame:
     )
 
 
-def write_pipe_tables(sheet_rows: DataFrame, layouts: Sequence[str], path: str) -> None:
-    """Write a Markdown table ``<layout>-<vendor code>.md`` per sheet, in ``row_id`` order."""
-    rows = sheet_rows.filter(F.col("layout").isin(*layouts)).withColumn(
-        "file_name", F.format_string("%s-%s.md", "layout", F.url_encode("vendor_code"))
-    )
-    headings, lines = {}, {}
-    for layout in layouts:
-        cells = LAYOUTS[layout]
-        headings[layout] = F.lit(" | ".join(cells) + "\n" + " | ".join(["---"] * len(cells)))
-        lines[layout] = F.concat_ws(" | ", *map(_markdown_cell, cells))
-    heads = rows.groupBy("file_name", "layout").agg(F.min("row_id").alias("row_id"))
-    parts = [
-        part.select("file_name", F.lit(n).alias("part"), "row_id", _by_layout(text).alias("line"))
-        for n, (part, text) in enumerate([(heads, headings), (rows, lines)])
-    ]
-    write_lines(parts[0].unionByName(parts[1]), ["part", "row_id"], path)
-
-
-def read_published_tables(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files that ``write_pipe_tables`` wrote, with their vendor and layout."""
-    layout, code = (F.regexp_extract("file_name", _PUBLISHED_NAME, group) for group in (1, 2))
-    return read_lines(spark, path, "*.md").select(
-        F.url_decode(code).alias("vendor_code"), layout.alias("layout"), "line_no", "line"
-    )
+DELIMITED = SheetFormat(
+    ".csv",
+    DELIMITED_LAYOUTS,
+    LineFormat(is_data=lambda line: line != "", is_opening=lambda line: line != ""),
+    read_delimited,
+)
+MARKDOWN = SheetFormat(
+    ".md",
+    tuple(LAYOUTS),
+    LineFormat(
+        is_data=lambda line: line.contains("|"), is_opening=lambda line: line.rlike(_TABLE_RULE)
+    ),
+    read_pipe_table,
+)
+NAME_LIST = SheetFormat(
+    "",
+    ("list", "tagged_list"),
+    LineFormat(is_data=lambda line: trim_padding(line) != ""),
+    read_name_list,
+)
+
+
+def by_layout(values: Mapping[str, Column]) -> Column:
+    """The value that is given for the row's ``layout``; null for any other layout."""
+    return F.coalesce(*(F.when(F.col("layout") == name, value) for name, value in values.items()))
 
 
 def _split_line(separator: str) -> Column:
@@ -148,29 +157,15 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, behind)).otherwise(cell)
 
 
-def _markdown_cell(column: str) -> Column:
-    one_line = F.translate(F.coalesce(column, F.lit("")), "\r\n", "  ")
-    return F.replace(one_line, F.lit("|"), F.lit("\\|"))
-
-
-def _by_layout(values: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("layout") == name, value) for name, value in values.items()))
-
-
-def _number_lines(files: DataFrame, lines: Column) -> DataFrame:
-    exploded = files.select(*_FILE, F.posexplode(lines).alias("row_no", "line"))
-    return exploded.withColumn("row_no", F.col("row_no") + 1)
-
-
-def _fill_layout(rows: DataFrame, cells: Column, columns: Sequence[str]) -> DataFrame:
-    """Spread an array of cells over the columns of each row's layout; empty cells become null."""
+def _fill_layout(lines: DataFrame, cells: Column, columns: Sequence[str]) -> DataFrame:
+    """Spread an array of cells over the columns of each line's layout; empty cells become null."""
 
     def pick(column: str) -> Column:
         positions = {
             layout: F.lit(own.index(column)) for layout, own in LAYOUTS.items() if column in own
         }
-        return non_empty(F.get("cells", _by_layout(positions))).alias(column)
+        return non_empty(F.get("cells", by_layout(positions))).alias(column)
 
-    return rows.withColumn("cells", cells).select(
+    return lines.withColumn("cells", cells).select(
         "file_name", "row_no", "vendor_code", "layout", *map(pick, columns)
     )

@@ -32,7 +32,8 @@ BatchHandler = Callable[[DataFrame], Changes]
 class StreamStore(VersionedFolder):
     """A location that holds a stream's progress and, as one version per batch, its tables.
 
-    A batch writes only the rows that it changes, so its cost does not grow with the tables.
+    A batch writes only the rows that it changes. They carry its negated number as ``_age``, so the
+    current row of a key is the one with the lowest.
     """
 
     def consume(self, stream: DataFrame, changes: BatchHandler, mode: str = "append") -> None:
@@ -57,6 +58,10 @@ class StreamStore(VersionedFolder):
             rows = _newest(rows, table)
         return rows.drop("_age")
 
+    def history(self, table: StreamTable) -> DataFrame:
+        """The current rows and some that they replaced. Unlike ``read`` it needs no shuffle."""
+        return self._stored(self.latest(), table).drop("_age")
+
     def _apply(self, changes: BatchHandler, batch: DataFrame, number: int) -> None:
         base = self.latest()
         if number <= base.notes.get("batch", -1):

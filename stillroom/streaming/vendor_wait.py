@@ -83,10 +83,12 @@ def judge_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def _advance(store: StreamStore, arrivals: DataFrame) -> Changes:
-    arrived = with_values(arrivals, ["vendor"]).select("vendor_identifier", "vendor")
-    records = stack([store.read(VENDORS), arrived.withColumn("is_new", F.lit(True))])
-    earliest = materialize(first_per_key(records, ["vendor_identifier"], ["vendor"]))
+    """Of the stored rows, only those of the vendors that occur in this batch are worked on."""
+    key = ["vendor_identifier"]
+    known = lookup(store.history(VENDORS), arrivals.select(key).distinct(), key, "left_semi")
+    arrived = with_values(arrivals, ["vendor"]).select(*key, "vendor", F.lit(True).alias("is_new"))
+    earliest = materialize(first_per_key(stack([known, arrived]), key, ["vendor"]))
     changed = earliest.filter("is_new").drop("is_new")
-    affected = lookup(store.read(FLAVORS), changed, ["vendor_identifier"], "left_semi")
-    flavors = stack([arrivals.filter(F.col("vendor").isNull()), affected]).select(*_FLAVOR)
+    affected = lookup(store.history(FLAVORS), changed, key, "left_semi").select(*_FLAVOR).distinct()
+    flavors = arrivals.filter(F.col("vendor").isNull()).select(*_FLAVOR).unionByName(affected)
     return {VENDORS: changed, FLAVORS: judge_flavors(flavors, earliest)}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PythonException
 
-from stillroom.sources.files import read_files, read_lines, write_files, write_lines
+from stillroom.sources.files import read_files, write_files, write_lines
+from stillroom.sources.lines import number_lines, scan_lines
 from tests.builders import settings, table
 
 FILES = "file_path string, body string"
@@ -34,4 +35,4 @@ def test_a_large_file_is_written_and_read_by_several_tasks(spark, partitioned, t
 
     assert (tmp_path / "large +%.md").read_text().splitlines() == [line for *_, line in lines[:-1]]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert sorted(read_lines(spark, str(tmp_path), "*.md").collect()) == lines
+        assert sorted(number_lines(scan_lines(spark, str(tmp_path), "*.md")).collect()) == lines

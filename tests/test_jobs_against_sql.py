@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stillroom import plans, scratch, streaming
+from stillroom.catalog import CATALOG_TABLES
 from stillroom.jobs import all_jobs
 from tests.comparison import assert_matches_sql
 
@@ -48,6 +49,8 @@ def test_job_matches_sql_on_odd_rows(spark, odd_data, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_handles_empty_tables(spark, no_data, name):
-    nothing_to_do = [(1, "vendor", 0, 0, 0, 0), (1, "flavor", 0, 0, 0, 0)]
-    expected = nothing_to_do if name == "import_until_stable" else []
-    assert JOBS[name](spark, no_data).collect() == expected
+    zero_counts = {
+        "import_until_stable": [(1, "vendor", 0, 0, 0, 0), (1, "flavor", 0, 0, 0, 0)],
+        "publish_catalog": [(table, 0, 0, 0) for table in CATALOG_TABLES],
+    }
+    assert JOBS[name](spark, no_data).collect() == zero_counts.get(name, [])

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
+import pytest
+
 from stillroom.functions.densities import parse_density
 from stillroom.functions.text import name_key
 from stillroom.operators.cells import clean_cells, split_labels, type_measurements, type_usage_rates
 from stillroom.operators.ingredients import find_ingredients
 from stillroom.operators.name_matching import match_names
 from stillroom.schemas import TABLES
-from stillroom.sources.sheets import read_delimited, read_name_list, read_pipe_table
+from stillroom.sources.archives import restore_sheets
+from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
 from stillroom.sources.tables import read_table
-from tests.builders import rows_of, table
+from tests.builders import rows_of, settings, table
 from tests.odd_rows import NBSP
 
 
@@ -24,8 +28,9 @@ def by_raw(result, *columns) -> dict:
     return {raw: tuple(rest) for raw, *rest in result.select("raw", *columns).collect()}
 
 
-def sheet(spark, layout: str, body: str):
-    return table(spark, [("file", "ALD", layout, body)], TABLES["sheet_files"])
+def parsed(spark, sheet_format, layout: str, body: str):
+    files = [(f"sheet{sheet_format.suffix}", "ALD", layout, body)]
+    return parse_sheets(table(spark, files, TABLES["sheet_files"]), sheet_format)
 
 
 def test_cleaning_trims_unquotes_once_and_finds_nulls(spark):
@@ -98,7 +103,7 @@ def test_name_keys(spark):
 
 def test_delimited_cells_follow_the_quoting_rules(spark):
     body = '\nName,Rate\r\n"a,""b""" c,5"x, NA\r\n\n"open,1\n,,x,surplus'
-    rows = read_delimited(sheet(spark, "rates", body))
+    rows = parsed(spark, DELIMITED, "rates", body)
     assert rows.select("row_no", "name", "use_rate", "category").collect() == [
         (1, 'a,"b" c', '5"x', " NA"),
         (2, "open,1", None, None),
@@ -109,14 +114,14 @@ def test_delimited_cells_follow_the_quoting_rules(spark):
 def test_a_tab_in_the_header_makes_commas_plain_text_in_cells_of_any_length(spark):
     long_cell = 'a, "b" ' * 50_000
     body = 'Name\tRate\n"' + long_cell.replace('"', '""') + '"\t1,5'
-    rows = read_delimited(sheet(spark, "rates", body))
+    rows = parsed(spark, DELIMITED, "rates", body)
     assert rows.select("name", "use_rate").collect() == [(long_cell, "1,5")]
 
 
 def test_markdown_rows_start_below_the_first_rule(spark):
     body = "Prose | here\n---\nName | Note\n:-- | --\r\n"
     body += "A \\| B | \tx | surplus\nno pipe\n- | -\nC |"
-    rows = read_pipe_table(sheet(spark, "notes", body))
+    rows = parsed(spark, MARKDOWN, "notes", body)
     assert rows.select("row_no", "name", "description").collect() == [
         (1, "A | B", "\tx"),
         (2, "-", "-"),
@@ -126,7 +131,7 @@ def test_markdown_rows_start_below_the_first_rule(spark):
 
 def test_tagged_lists_split_off_the_carrier(spark):
     body = f"{NBSP}Fig   PG \n\nFailed to parse: Haw 10 PG\nSloe\tNF\nPG"
-    rows = read_name_list(sheet(spark, "tagged_list", body))
+    rows = parsed(spark, NAME_LIST, "tagged_list", body)
     assert rows.select("name", "tag", "status").collect() == [
         ("Fig", "PG", "ok"),
         (None, None, "rejected"),
@@ -135,6 +140,14 @@ def test_tagged_lists_split_off_the_carrier(spark):
     ]
 
 
+@pytest.mark.parametrize("sheet_format", [DELIMITED, MARKDOWN, NAME_LIST])
+def test_files_read_in_blocks_give_the_same_rows(spark, partitioned, odd_data, sheet_format):
+    whole = rows_of(parse_sheets(read_table(spark, odd_data, "sheet_files"), sheet_format))
+    folder = replace(restore_sheets(spark, odd_data), max_whole_bytes=100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        assert rows_of(folder.read(sheet_format)) == whole
+
+
 def test_a_joined_vocabulary_finds_what_an_inlined_one_finds(spark, odd_data):
     rows, vocabulary = (read_table(spark, odd_data, t) for t in ("sheet_rows", "ingredient_terms"))
     inlined = rows_of(find_ingredients(rows, ["row_id"], vocabulary))
