@@ -9,6 +9,7 @@ Adoption only adds a link; the row takes the record's values in the next load. N
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,45 +64,53 @@ class MergeCounts(NamedTuple):
 class Merge:
     """The changes that a merge makes to one entity's tables.
 
-    ``updates`` holds the new state of each updated row, ``inserted`` the new rows, ``new_links``
-    the added links beside their records, and ``decisions`` every record with its ``outcome``.
+    ``updates`` holds the new state of each updated row, and ``decisions`` every record with its
+    ``outcome``. New rows get their ids only when something first asks for them.
     """
 
     entity: Entity
+    options: MergeOptions
     before: Catalog
     first_new_id: int
     updates: DataFrame
     decisions: DataFrame
-    inserted: DataFrame
-    new_links: DataFrame
 
-    def rows(self) -> DataFrame:
+    @cached_property
+    def inserted(self) -> DataFrame:
+        """The records that create a row, each with that row's ``id``."""
+        order = FEED_ORDER if self.options.id_order == "feed" else self.entity.natural_key
+        creating = self.decisions.filter(F.col("outcome") == "inserted")
+        return assign_ids(creating, order, start=self.first_new_id)
+
+    @cached_property
+    def new_links(self) -> DataFrame:
+        """The records that gain a link, each with that link's columns."""
+        return link_records(self.entity, self.decisions, self.inserted, self.options.supplier)
+
+    def old_id(self, column: str) -> Column:
+        """The id in ``column``, or null if this merge handed it out."""
+        return F.when(F.col(column) < self.first_new_id, F.col(column))
+
+    def rows_with_action(self) -> DataFrame:
         """The entity's table afterwards, with an ``action``: updated, inserted or kept."""
         existing = apply_updates(self.entity, self.before.rows(self.entity), self.updates)
         created = self.inserted.withColumn("action", F.lit("inserted"))
         return existing.unionByName(created.select(existing.columns))
 
-    def old_id(self, column: str) -> Column:
-        """The id in ``column``, or null if this merge handed it out."""
-        return F.when(F.col(column) < self.first_new_id, F.col(column))
+    def rows(self) -> DataFrame:
+        return self.rows_with_action().drop("action")
+
+    def changed_rows(self) -> DataFrame:
+        """Those of ``rows`` that are new or differ from before."""
+        touched = stack([self.updates.filter("changed"), self.inserted])
+        return touched.select(self.before.rows(self.entity).columns)
 
     def links(self) -> DataFrame:
         """The entity's links afterwards."""
-        existing = self.before.links(self.entity)
-        return existing.unionByName(self.new_links.select(existing.columns))
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The two merged tables under their catalog names."""
-        return {self.entity.name: self.rows().drop("action"), self.entity.link_table: self.links()}
+        return self.before.links(self.entity).unionByName(self.added_links())
 
-    def changes(self) -> dict[str, DataFrame]:
-        """Those rows of ``tables`` that are new or differ from before."""
-        rows, links = self.before.rows(self.entity), self.before.links(self.entity)
-        touched = stack([self.updates.filter("changed"), self.inserted])
-        return {
-            self.entity.name: touched.select(rows.columns),
-            self.entity.link_table: self.new_links.select(links.columns),
-        }
+    def added_links(self) -> DataFrame:
+        return self.new_links.select(self.before.links(self.entity).columns)
 
     def counts(self) -> MergeCounts:
         sizes = count_rows(
@@ -131,13 +140,7 @@ def merge_records(
     known = known_identifiers(entity, updates, own_links)
     decide = decide_aliases if entity.allows_aliases else decide_namesakes
     decisions = materialize(decide(entity, records, known, table, updates))
-    inserted = assign_ids(
-        decisions.filter(F.col("outcome") == "inserted"),
-        FEED_ORDER if options.id_order == "feed" else entity.natural_key,
-        start=first_new_id,
-    )
-    new_links = link_records(entity, decisions, inserted, options.supplier)
-    return Merge(entity, catalog, first_new_id, updates, decisions, inserted, new_links)
+    return Merge(entity, options, catalog, first_new_id, updates, decisions)
 
 
 def next_id(catalog: Catalog, entity: Entity) -> int:

@@ -37,10 +37,8 @@ def assign_ids(
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("_row"),
         )
     )
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")
-    return sliced.select(*rows.columns, (first_of_slice + F.col("_row")).alias(column))
+    number = F.col("_row") + _rows_in_earlier_slices(sliced) + start
+    return sliced.select(*rows.columns, number.alias(column))
 
 
 def rank_duplicates(
@@ -101,3 +99,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     touches_middle = (below * 2 <= size) & ((below + F.col("count")) * 2 >= size)
     middle = lookup(ranked, sizes, keys, "inner").filter(touches_middle)
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))
+
+
+def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
+    if len(sliced.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    totals = accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in totals)})[_slice]")

@@ -28,14 +28,15 @@ def is_staged() -> Column:
     return F.col("status") == STAGED
 
 
-def is_skipped() -> Column:
-    return F.col("status") == SKIPPED
-
-
 def is_invalid() -> Column:
     return ~F.col("status").isin(STAGED, SKIPPED)
 
 
+def kind_of_status() -> Column:
+    """``staged``, ``skipped`` or ``invalid``."""
+    return F.when(is_invalid(), "invalid").otherwise(F.col("status"))
+
+
 def filter_confirmed(flavors: DataFrame) -> DataFrame:
     return flavors.filter(is_kept())
 
@@ -142,7 +143,7 @@ def validate_feeds(feeds: Feeds) -> DataFrame:
 
 def invalid_records(validated: DataFrame) -> DataFrame:
     """The validated records that break a rule, with its name as the ``reason``."""
-    return validated.filter(~is_staged() & ~is_skipped()).withColumnRenamed("status", "reason")
+    return validated.filter(is_invalid()).withColumnRenamed("status", "reason")
 
 
 def _too_long(*columns: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import FLAVOR, VENDOR, Catalog, Feeds
-from stillroom.functions.rules import first_label
 from stillroom.operators.keys import stack, with_values
 from stillroom.operators.links import resolve_vendor_ids
 from stillroom.operators.merge import Merge, MergeOptions, merge_records
@@ -16,8 +15,8 @@ from stillroom.operators.staging import (
     RAW_VALUES,
     both_entities,
     check_flavors,
-    is_skipped,
     is_staged,
+    kind_of_status,
     listed_vendors,
     repeated_identifiers,
     validate_vendors,
@@ -56,16 +55,22 @@ class Load:
     flavors: Merge
 
     def catalog(self) -> Catalog:
-        return Catalog(**self.vendors.tables(), **self.flavors.tables())
+        vendors, flavors = self.vendors, self.flavors
+        return Catalog(vendors.rows(), vendors.links(), flavors.rows(), flavors.links())
 
     def changes(self) -> Catalog:
         """Only the rows of ``catalog`` that are new or differ from before."""
-        return Catalog(**self.vendors.changes(), **self.flavors.changes())
+        return Catalog(
+            self.vendors.changed_rows(),
+            self.vendors.added_links(),
+            self.flavors.changed_rows(),
+            self.flavors.added_links(),
+        )
 
     def outcomes(self) -> DataFrame:
         """One of ``OUTCOMES`` for each flavor record and each vendor record that was needed."""
         is_unresolved = (F.col("entity") == FLAVOR.name) & F.col("vendor_id").isNull()
-        outcome = first_label({"skipped": is_skipped(), "invalid": ~is_staged()}, "unresolved")
+        outcome = F.when(is_staged(), "unresolved").otherwise(kind_of_status())
         left_out = self.validated.filter(~is_staged() | is_unresolved)
         merged = both_entities(self.vendors.decisions, self.flavors.decisions)
         return stack([left_out.withColumn("outcome", outcome), merged]).select(

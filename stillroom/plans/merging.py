@@ -18,7 +18,7 @@ from stillroom.sources.tables import read_feeds
 def merge_vendors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the vendor table after the feed's updates and inserts, with each row's action."""
     merge = _vendor_merge(spark, data_dir)
-    return save_table("vendor", merge.rows(), output).select(
+    return save_table("vendor", merge.rows_with_action(), output).select(
         "id", merge.old_id("id").alias("old_id"), "name", "slug", "code", "action"
     )
 
@@ -45,7 +45,8 @@ def merge_flavors(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     load = _load(spark, data_dir)
     unloaded = load.outcomes().filter(F.col("outcome").isin("unresolved", "conflict"))
-    written = save_tables({"flavor": load.flavors.rows(), "unloaded_records": unloaded}, output)
+    tables = {"flavor": load.flavors.rows_with_action(), "unloaded_records": unloaded}
+    written = save_tables(tables, output)
     return with_vendor_code(written["flavor"], load.vendors.rows()).select(
         "id",
         "vendor_id",

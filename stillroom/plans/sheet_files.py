@@ -11,7 +11,7 @@ from stillroom.operators.cells import clean_cells
 from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import with_vendor_code
 from stillroom.schemas import SHEET_CELLS
-from stillroom.scratch import materialize, save_table
+from stillroom.scratch import save_apart
 from stillroom.sources.archives import restore_sheets
 from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
@@ -33,10 +33,9 @@ def read_markdown_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_name_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the scraped name lists, and write the scraper's failure lines apart."""
-    lines = materialize(restore_sheets(spark, data_dir).read(NAME_LIST))
-    rejected = lines.filter(F.col("status") == "rejected").drop("name", "tag", "status")
-    save_table("rejected_lines", rejected, output)
-    return lines
+    lines = restore_sheets(spark, data_dir).read(NAME_LIST)
+    kind = F.when(F.col("status") == "rejected", "rejected").otherwise("names")
+    return save_apart("list_lines", lines, kind, output)
 
 
 def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stillroom.session import is_local, run_together
 from stillroom.sources.folders import Folder
@@ -36,9 +36,9 @@ def clear_scratch(spark: SparkSession) -> None:
     Folder(spark, f"{shared_root(spark)}/{_RUN_FOLDER}").remove()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -83,3 +83,10 @@ def save_tables(tables: Mapping[str, DataFrame], output: str | None = None) -> d
 def save_table(name: str, rows: DataFrame, output: str | None) -> DataFrame:
     """``save_tables`` for a job with a single table."""
     return save_tables({name: rows}, output)[name]
+
+
+def save_apart(name: str, rows: DataFrame, kind: Column, output: str | None) -> DataFrame:
+    """``save_table`` in a single pass, with each ``kind`` of row in a sub-folder of its own."""
+    folder = output or scratch_folder(rows.sparkSession, "output")
+    written = write_table(rows.withColumn("kind", kind), f"{folder}/{name}.parquet", ["kind"])
+    return written.drop("kind")

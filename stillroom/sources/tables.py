@@ -36,9 +36,10 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the planner knows to be empty, so that joins with it cost nothing."""
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(nulls).limit(0)
 
 

@@ -15,11 +15,15 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stillroom.scratch import save_tables
 from stillroom.sources.folders import Folder
 from stillroom.sources.tables import empty_table, table_path
 
+# The most folders that a table consists of.
+MAX_FOLDERS = 16
+
 
 class VersionConflict(RuntimeError):
     """Another writer published first, so this result was computed from outdated tables."""
@@ -57,7 +61,7 @@ class VersionedFolder:
                 step //= 2
         return self.version(number)
 
-    def table(self, version: Version, name: str, schema: str) -> DataFrame:
+    def table(self, version: Version, name: str, schema: StructType | str) -> DataFrame:
         """One table of a version; empty if the version does not have it."""
         folders = version.folders.get(name)
         if not folders:
@@ -68,11 +72,11 @@ class VersionedFolder:
         """An unused folder, which readers ignore until a version names it."""
         return f"{self.location}/data/{uuid.uuid4().hex}"
 
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
-        """Write tables without publishing them, and return their folders for ``commit``."""
+    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write tables without publishing them, and return the folder of each."""
         folder = self.new_folder()
         save_tables(tables, folder)
-        return {name: [table_path(folder, name)] for name in tables}
+        return {name: table_path(folder, name) for name in tables}
 
     def commit(
         self,
@@ -96,10 +100,25 @@ class VersionedFolder:
         self,
         base: Version,
         tables: Mapping[str, DataFrame],
+        *,
+        additions: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Write tables and make them current together. If any write fails, ``base`` stays."""
-        return self.commit(base, self.write(tables), notes)
+        """Replace ``tables`` and append ``additions`` in one step; on any failure ``base`` stays.
+
+        An addition is written as one more folder of its table. The table is rewritten with it only
+        if it has ``MAX_FOLDERS`` already, or still lies outside this location.
+        """
+        written, kept = dict(tables), {}
+        for name, rows in (additions or {}).items():
+            folders = base.folders.get(name, ())
+            is_inside = all(folder.startswith(f"{self.location}/") for folder in folders)
+            if is_inside and len(folders) < MAX_FOLDERS:
+                written[name], kept[name] = rows, folders
+            else:
+                written[name] = self.table(base, name, rows.schema).unionByName(rows)
+        new = self.write(written)
+        return self.commit(base, {name: [*kept.get(name, ()), new[name]] for name in new}, notes)
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:

@@ -68,15 +68,14 @@ class StreamStore(VersionedFolder):
             # The tables have this batch already, but Spark rebuilds its own state by running it.
             batch.write.format("noop").mode("append").save()
             return
-        written, kept = {}, {}
+        rewritten, additions = {}, {}
         for table, rows in changes(batch).items():
-            rows = rows.withColumn("_age", F.lit(-number).cast("bigint"))
-            earlier = base.folders.get(table.name, ())
-            if table.key and len(earlier) >= MAX_CHANGE_SETS:
-                rows, earlier = _newest(rows.unionByName(self._stored(base, table)), table), ()
-            written[table.name], kept[table.name] = rows, earlier
-        folders = {name: [*kept[name], *new] for name, new in self.write(written).items()}
-        self.commit(base, folders, {"batch": number})
+            dated = rows.withColumn("_age", F.lit(-number).cast("bigint"))
+            if table.key and len(base.folders.get(table.name, ())) >= MAX_CHANGE_SETS:
+                rewritten[table.name] = _newest(dated.unionByName(self._stored(base, table)), table)
+            else:
+                additions[table.name] = dated
+        self.publish(base, rewritten, additions=additions, notes={"batch": number})
 
     def _stored(self, version: Version, table: StreamTable) -> DataFrame:
         return self.table(version, table.name, f"{table.schema}, _age bigint")

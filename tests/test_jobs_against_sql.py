@@ -38,7 +38,7 @@ def assert_scales(rows: DataFrame) -> DataFrame:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_sql_on_the_sample(spark, sample, monkeypatch, name):
     write = scratch.write_table
-    monkeypatch.setattr(scratch, "write_table", lambda rows, path: write(assert_scales(rows), path))
+    monkeypatch.setattr(scratch, "write_table", lambda rows, *at: write(assert_scales(rows), *at))
     assert_matches_sql(assert_scales(JOBS[name](spark, sample)), sample, STATEMENTS[name])
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stillroom.scratch import materialize, shared_root
+from stillroom.sources import versions
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.versions import VersionConflict, VersionedFolder
 
@@ -30,6 +31,14 @@ def test_a_failed_publication_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert sizes(folder, folder.version(1)) == [1, 1]
 
 
+def test_additions_are_written_alone_until_there_are_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
+    folder = VersionedFolder(spark, str(tmp_path))
+    for size, folders in [(3, 1), (6, 2), (9, 1)]:
+        version = folder.publish(folder.latest(), {}, additions={"a": spark.range(3)})
+        assert (sizes(folder), len(version.folders["a"])) == ([size, 0], folders)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     base = folder.latest()

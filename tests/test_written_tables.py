@@ -28,10 +28,14 @@ def test_staging_writes_each_kind_of_record_apart(spark, tmp_path):
     staging.stage_flavors(spark, data_dir, data_dir)
     staging.stage_vendors(spark, data_dir, data_dir)
 
-    assert column(data_dir, "staged_flavors", "density") == [(Decimal("1.0001"),)]
-    assert column(data_dir, "invalid_flavors", "raw_density", "reason") == [("1,04", "bad_density")]
-    assert column(data_dir, "skipped_flavors", "reason") == [("rejected",), ("unconfirmed",)]
-    assert column(data_dir, "invalid_vendors", "reason") == [("no_code",)]
+    def kind(entity: str, name: str, *columns: str) -> set[tuple]:
+        folder = f"{data_dir}/{entity}_records.parquet/kind={name}"
+        return set(rows_of(spark.read.parquet(folder), *columns))
+
+    assert kind("flavor", "staged", "density") == {(Decimal("1.0001"),)}
+    assert kind("flavor", "invalid", "raw_density", "status") == {("1,04", "bad_density")}
+    assert kind("flavor", "skipped", "confirmed", "rejected") == {(True, True), (None, False)}
+    assert kind("vendor", "invalid", "status") == {("no_code",)}
 
 
 def test_page_jobs_write_what_was_lost_and_what_was_read(spark, tmp_path):
@@ -57,8 +61,8 @@ def test_the_scrapers_failure_lines_are_written_apart(spark, tmp_path):
     lists = [("scrape1.ALD", "ALD", "tagged_list", "Fig  PG\nFailed to parse: Haw 10 PG\n")]
     data_dir = write_tables(tmp_path, sheet_files=lists)
     sheet_files.read_name_lists(spark, data_dir, data_dir)
-    rejected = column(data_dir, "rejected_lines", "row_no", "line")
-    assert rejected == [(2, "Failed to parse: Haw 10 PG")]
+    rejected = spark.read.parquet(f"{data_dir}/list_lines.parquet/kind=rejected")
+    assert rejected.select("row_no", "line").collect() == [(2, "Failed to parse: Haw 10 PG")]
 
 
 def test_a_second_export_has_no_outdated_pages_and_reads_as_a_download(spark, tmp_path):
