@@ -52,7 +52,7 @@ def estimate_densities(flavors: DataFrame) -> DataFrame:
 
     terms = name_terms(F.coalesce("name", "slug"))
     examples = materialize(with_hashed_features(plausible, terms).drop("name", "slug"))
-    regression = LinearRegression(regParam=2e-5, standardization=False, maxIter=20, solver="l-bfgs")
+    regression = LinearRegression(regParam=2e-5, standardization=False, maxIter=12, solver="l-bfgs")
     model = regression.fit(examples.filter(label.isNotNull()))
     by_name = materialize(model.transform(examples).drop("features"))
 

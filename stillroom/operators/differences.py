@@ -16,26 +16,28 @@ def catalog_differences(before: Catalog, after: Catalog) -> DataFrame:
     ``change`` says if the row was ``added``, ``removed`` or ``edited``. A link counts as a value of
     the ``field`` named ``link``, written as supplier and identifier with a colon between them.
     """
-    old, new = F.col("old"), F.col("new")
-    change = first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="edited")
     parts = []
     for entity in ENTITIES:
         for states, key in [(_row_states, ["id"]), (_link_states, ["id", "link"])]:
-            earlier, later = states(before, entity, "old"), states(after, entity, "new")
-            differing = earlier.join(later, key, "full").filter(~old.eqNullSafe(new))
-            values = [
-                F.struct(F.lit(field), old[field].cast("string"), new[field].cast("string"))
-                for field in earlier.schema["old"].dataType.names
-            ]
-            parts.append(
-                differing.select(
-                    F.lit(entity.name).alias("entity"),
-                    F.col("id").alias("entity_id"),
-                    change.alias("change"),
-                    F.inline(F.array(values)).alias("field", "old_value", "new_value"),
-                )
-            )
-    return stack(parts).filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            paired = states(before, entity, "old").join(states(after, entity, "new"), key, "full")
+            parts.append(_differing_values(entity, paired))
+    return stack(parts)
+
+
+def _differing_values(entity: Entity, paired: DataFrame) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    change = first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="edited")
+    values = [
+        F.struct(F.lit(field), old[field].cast("string"), new[field].cast("string"))
+        for field in paired.schema["old"].dataType.names
+    ]
+    compared = paired.filter(~old.eqNullSafe(new)).select(
+        F.lit(entity.name).alias("entity"),
+        F.col("id").alias("entity_id"),
+        change.alias("change"),
+        F.inline(F.array(values)).alias("field", "old_value", "new_value"),
+    )
+    return compared.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 def _row_states(catalog: Catalog, entity: Entity, column: str) -> DataFrame:

@@ -27,6 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     straight from a shuffle. A table that was just aggregated by ``keys`` does not, and would leave
     the hot key in one task. Null-safe equality partitions by an expression of its own, which gives
     both sides that shuffle; dropping the table's null keys restores plain equality.
+
+    Two lookups in a row on the same keys would share one shuffle, so combine their tables first.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     entries = with_values(table, keys).withColumnsRenamed(aliases)

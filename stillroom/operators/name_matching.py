@@ -79,24 +79,10 @@ def _pair_by_spelling(
     so a text that stands for several names is never paired.
     """
     identity = [*keys, "is_left", "text"]
-    texts = names.groupBy(identity).agg(F.when(F.count("*") == 1, F.min("name")).alias("only_name"))
-    texts = materialize(texts)
+    only_name = F.when(F.count("*") == 1, F.min("name")).alias("only_name")
+    texts = materialize(names.groupBy(identity).agg(only_name))
     pairs = near_pairs(texts.filter("is_left"), texts.filter("not is_left"), keys, max_distance)
-    views = [
-        F.struct(F.lit(True), F.col("left_text").alias("own"), F.col("right_text").alias("other")),
-        F.struct(F.lit(False), F.col("right_text").alias("own"), F.col("left_text").alias("other")),
-    ]
-    first = F.min(F.struct("distance", "other"))
-    last = F.max(F.struct(-F.col("distance"), "other"))
-    choices = materialize(
-        pairs.select(*keys, "distance", F.inline(F.array(views)).alias("is_left", "text", "other"))
-        .groupBy(identity)
-        .agg(
-            F.when(first["other"] == last["other"], first["other"]).alias("nearest"),
-            F.min("distance").alias("distance"),
-        )
-        .join(texts, identity)
-    )
+    choices = materialize(_nearest_texts(pairs, keys).join(texts, identity))
     decided = with_values(choices, ["nearest", "only_name"])
     answers = decided.select(
         *keys,
@@ -114,5 +100,16 @@ def _pair_by_spelling(
     return paired, marked.filter(~is_paired).withColumn("had_candidate", had_candidate)
 
 
+def _nearest_texts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each text of either side with its least ``distance`` and, unless tied, its ``nearest``."""
+    from_both_sides = F.expr("stack(2, true, left_text, right_text, false, right_text, left_text)")
+    offers = pairs.select(*keys, "distance", from_both_sides.alias("is_left", "text", "other"))
+    first = F.min_by("other", F.struct("distance", "other"))
+    last = F.max_by("other", F.struct(-F.col("distance"), "other"))
+    return offers.groupBy(*keys, "is_left", "text").agg(
+        F.when(first == last, first).alias("nearest"), F.min("distance").alias("distance")
+    )
+
+
 def _on_side(is_left: bool) -> Column:
     return F.when(F.col("is_left") == is_left, F.col("name"))

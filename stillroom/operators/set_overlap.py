@@ -20,6 +20,8 @@ from stillroom.scratch import materialize
 # Each set is summarised in this many 64-bit words, to rule out candidates before they are shuffled.
 _SUMMARY_WORDS = 4
 
+_PAIR = ["set_id_a", "set_id_b", "size_a", "size_b"]
+
 
 def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1) -> DataFrame:
     """The pairs of sets that share ``min_shared`` members and ``min_overlap`` of their union.
@@ -36,37 +38,46 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
     ranked = _rank_members(materialize(members.select("set_id", "member").distinct()))
     size, remaining = F.col("size"), F.col("remaining")
     # The partner of a smaller set is at least as large, and that of a larger one not much smaller.
-    smaller = _suffixed(ranked.filter(remaining >= needed(size, size)), "a")
-    larger = _suffixed(ranked.filter(remaining >= needed(size, _share(size, min_overlap))), "b")
+    as_smaller = ranked.filter(remaining >= needed(size, size))
+    as_larger = ranked.filter(remaining >= needed(size, _share(size, min_overlap)))
+    enough = needed(F.col("size_a"), F.col("size_b"))
+    counted = _count_shared(_candidates(as_smaller, as_larger, enough), ranked)
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    differing_bits = sum(
-        F.bit_count(F.col("summary_a")[word].bitwiseXOR(F.col("summary_b")[word]))
-        for word in range(_SUMMARY_WORDS)
-    )
-    pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
-    candidates = (
-        lookup(larger, smaller, ["member"], "inner")
-        .filter((size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b"))))
-        .filter(F.least("remaining_a", "remaining_b") >= needed(size_a, size_b))
-        .filter(differing_bits <= size_a + size_b - 2 * needed(size_a, size_b))
-        .select(pair)
-        .distinct()
-    )
-    held_by_a, held_by_b = (_suffixed(ranked.select("set_id", "member"), side) for side in "ab")
-    offered = lookup(held_by_a, candidates, ["set_id_a"], "inner")
-    counted = offered.join(held_by_b, ["set_id_b", "member"]).groupBy(pair).count()
     sets = [F.expr(f"struct(set_id_{side} AS id, size_{side} AS size)") for side in "ab"]
     first, second = F.least(*sets), F.greatest(*sets)
-    return counted.filter(F.col("count") >= needed(size_a, size_b)).select(
+    return counted.filter(F.col("shared") >= enough).select(
         first["id"].alias("set_a"),
         second["id"].alias("set_b"),
         first["size"].alias("size_a"),
         second["size"].alias("size_b"),
-        F.col("count").alias("shared"),
+        "shared",
     )
 
 
+def _candidates(as_smaller: DataFrame, as_larger: DataFrame, enough: Column) -> DataFrame:
+    """The pairs of sets that meet early, and whose summaries allow ``enough`` shared members."""
+    meetings = lookup(_suffixed(as_larger, "b"), _suffixed(as_smaller, "a"), ["member"], "inner")
+    differing_bits = sum(
+        F.bit_count(F.col("summary_a")[word].bitwiseXOR(F.col("summary_b")[word]))
+        for word in range(_SUMMARY_WORDS)
+    )
+    return (
+        meetings.filter(F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b"))
+        .filter(F.least("remaining_a", "remaining_b") >= enough)
+        .filter(differing_bits <= F.col("size_a") + F.col("size_b") - 2 * enough)
+        .select(_PAIR)
+        .distinct()
+    )
+
+
+def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Look up each member of a candidate's smaller set in its larger one."""
+    held_by_a, held_by_b = (_suffixed(members.select("set_id", "member"), side) for side in "ab")
+    offered = lookup(held_by_a, candidates, ["set_id_a"], "inner")
+    shared = offered.join(held_by_b, ["set_id_b", "member"])
+    return shared.groupBy(_PAIR).agg(F.count("*").alias("shared"))
+
+
 def _rank_members(members: DataFrame) -> DataFrame:
     """The members that several sets hold, each with its set's ``size`` and ``summary``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import FLAVOR, VENDOR
+from stillroom.catalog import FLAVOR, VENDOR, Catalog
 from stillroom.functions.text import fold, non_empty
 from stillroom.operators.columns import derive
 from stillroom.operators.identity import find_survivors, redirect, with_survivor
@@ -46,27 +46,7 @@ def merge_duplicate_vendors(
         "flavor": redirect(before.flavor, "vendor_id", survivors),
     }
     after = store.read(store.publish(base, merged))
-
-    vendors = with_survivor(
-        before.vendor.select(F.col("id").alias("vendor_id")), "vendor_id", survivors
-    ).join(before.flavor.groupBy("vendor_id").count(), "vendor_id", "left")
-    links = after.vendor_identifier.select(F.col("vendor_id").alias("survivor_id"), "identifier")
-    groups = stack([vendors, links]).groupBy("survivor_id")
-    groups = groups.agg(
-        F.count("vendor_id").alias("group_size"),
-        F.sum("count").alias("survivor_flavors"),
-        F.count("identifier").alias("survivor_links"),
-    )
-    moved = F.when(F.col("vendor_id") != F.col("survivor_id"), F.col("count"))
-    report = lookup(vendors, groups, ["survivor_id"]).withColumn("flavors_moved", moved)
-    return report.select(
-        "vendor_id",
-        "survivor_id",
-        "group_size",
-        "flavors_moved",
-        "survivor_flavors",
-        "survivor_links",
-    ).fillna(0)
+    return _report_moves(before, after, survivors)
 
 
 def misspelt_flavor_pairs(
@@ -82,3 +62,26 @@ def misspelt_flavor_pairs(
         key = ["vendor_id", f"name_{side}"]
         pairs = lookup(pairs, names.toDF(*key, f"id_{side}"), key, "inner")
     return pairs
+
+
+def _report_moves(before: Catalog, after: Catalog, survivors: DataFrame) -> DataFrame:
+    """Each original vendor with its survivor, the flavors it gave up, and its group's totals."""
+    ids = before.vendor.select(F.col("id").alias("vendor_id"))
+    sizes = before.flavor.groupBy("vendor_id").agg(F.count("*").alias("flavors"))
+    vendors = with_survivor(ids.join(sizes, "vendor_id", "left").fillna(0), "vendor_id", survivors)
+    links = after.vendor_identifier.select(F.col("vendor_id").alias("survivor_id"), "identifier")
+    members = stack([vendors, links])
+    groups = members.groupBy("survivor_id").agg(
+        F.count("vendor_id").alias("group_size"),
+        F.sum("flavors").alias("survivor_flavors"),
+        F.count("identifier").alias("survivor_links"),
+    )
+    moved = F.when(F.col("vendor_id") == F.col("survivor_id"), 0).otherwise(F.col("flavors"))
+    return lookup(vendors, groups, ["survivor_id"]).select(
+        "vendor_id",
+        "survivor_id",
+        "group_size",
+        moved.alias("flavors_moved"),
+        "survivor_flavors",
+        "survivor_links",
+    )

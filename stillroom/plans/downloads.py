@@ -26,12 +26,14 @@ def read_flavor_pages(spark: SparkSession, data_dir: str, output: str | None = N
     return feed.records().withColumn("vendor_mix_sid", F.col("vendor.mix_sid")).drop("vendor")
 
 
-def audit_feed_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def audit_feed_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, expected_pages: int = 1
+) -> DataFrame:
     """Give each page number of a download a status, and write the pages to fetch again.
 
     A feed whose highest page is full may have been cut off, so the page after it is listed too.
     """
-    audit = audit_pages(restore_download(spark, data_dir).pages())
+    audit = audit_pages(restore_download(spark, data_dir).pages(), expected_pages)
     is_lost = F.col("records").isNull()
     wanted = audit.filter(is_lost | F.col("maybe_cut_off")).select(
         "feed",
@@ -91,8 +93,15 @@ def read_pages_until_bad(
 
 def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON types that the records really have, to reveal schema drift."""
-    elements = restore_download(spark, data_dir).pages()
-    elements = elements.select("feed", "file_name", F.explode_outer("elements").alias("element"))
+    return profile_fields(restore_download(spark, data_dir).pages())
+
+
+def profile_fields(pages: DataFrame) -> DataFrame:
+    """Per feed, field and JSON type: the ``records`` and ``pages`` with it, and their ``share``.
+
+    Each object is counted with its first field, so the totals need no second pass over the pages.
+    """
+    elements = pages.select("feed", "file_name", F.explode_outer("elements").alias("element"))
     objects = elements.withColumn("fields", F.col("element").try_cast("map<string, variant>"))
     fields = with_values(objects, ["fields"]).select(
         "feed", "file_name", F.posexplode_outer("fields").alias("position", "field", "value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import ENTITIES, Catalog, Entity
+from stillroom.catalog import FLAVOR, VENDOR, Catalog, Entity
 from stillroom.functions.rules import first_label
 from stillroom.operators.graphs import follow_chains
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, stack, with_values
@@ -13,12 +13,14 @@ from stillroom.operators.links import first_linked_record, resolve_vendor_ids, s
 from stillroom.operators.numbering import rank_duplicates
 from stillroom.operators.reports import first_position
 from stillroom.operators.staging import (
+    check_flavors,
     filter_confirmed,
     is_kept,
     is_staged,
+    listed_vendors,
     orphaned_flavors,
     project_flavors,
-    validate_flavors,
+    repeated_identifiers,
 )
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import materialize
@@ -27,29 +29,15 @@ from stillroom.sources.tables import read_feeds, read_table
 
 # The fields in which two records with one identifier can differ.
 _CONTENT = {
-    "flavor": ("name", "slug", "density", "confirmed", "rejected", "vendor.mix_sid"),
-    "vendor": ("id", "name", "slug", "abbreviation"),
+    FLAVOR: ("name", "slug", "density", "confirmed", "rejected", "vendor.mix_sid"),
+    VENDOR: ("id", "name", "slug", "abbreviation"),
 }
 
 
 def duplicate_feed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the identifiers that a feed repeats, and in how many variants."""
-    reports = []
-    for entity, content in _CONTENT.items():
-        feed = read_table(spark, data_dir, f"{entity}_feed")
-        repeats = lookup(feed, duplicate_keys(feed, ["mix_sid"]), ["mix_sid"], "left_semi")
-        identifier = F.col("mix_sid").alias("identifier")
-        report = repeats.groupBy(F.lit(entity).alias("entity"), identifier)
-        reports.append(
-            report.agg(
-                F.count("*").alias("records"),
-                F.count_distinct("src_file").alias("pages"),
-                F.count_distinct(F.struct(*content)).alias("variants"),
-                *first_position(),
-                F.min_by("name", F.struct(*FEED_ORDER)).alias("first_name"),
-            )
-        )
-    return stack(reports)
+    feeds = read_feeds(spark, data_dir)
+    return stack([_repeats(FLAVOR, feeds.flavors), _repeats(VENDOR, feeds.vendors)])
 
 
 def rank_duplicate_flavors(
@@ -95,10 +83,10 @@ def cross_supplier_collisions(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
     """List the rows that an import would reach only through another supplier's equal identifier."""
-    catalog = read_catalog(spark, data_dir)
+    catalog, feeds = read_catalog(spark, data_dir), read_feeds(spark, data_dir)
     return stack(
-        _collisions(entity, read_table(spark, data_dir, f"{entity.name}_feed"), catalog, supplier)
-        for entity in ENTITIES
+        _collisions(entity, feed, catalog, supplier)
+        for entity, feed in [(FLAVOR, feeds.flavors), (VENDOR, feeds.vendors)]
     )
 
 
@@ -109,10 +97,11 @@ def preview_flavor_changes(
 
     A differing ``vendor_id`` is shown too, although an import never moves a flavor.
     """
-    catalog = read_catalog(spark, data_dir)
-    staged = validate_flavors(read_feeds(spark, data_dir)).filter(is_staged())
+    catalog, feeds = read_catalog(spark, data_dir), read_feeds(spark, data_dir)
+    makers = resolve_vendor_ids(listed_vendors(feeds.vendors), catalog.vendor_identifier, supplier)
+    checked = check_flavors(feeds.flavors, repeated_identifiers(feeds.flavors), makers)
     fields = ("name", "slug", "density", "vendor_id")
-    records = resolve_vendor_ids(staged, catalog.vendor_identifier, supplier).select(
+    records = checked.filter(is_staged()).select(
         "identifier", *FEED_ORDER, F.struct(*fields).alias("new")
     )
     links = supplier_links(catalog.flavor_identifier, supplier)
@@ -193,6 +182,19 @@ def rename_chains(spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPL
     )
 
 
+def _repeats(entity: Entity, feed: DataFrame) -> DataFrame:
+    """The repeated identifiers are found first, so that only their records are shuffled whole."""
+    records = lookup(feed, duplicate_keys(feed, ["mix_sid"]), ["mix_sid"], "left_semi")
+    key = [F.lit(entity.name).alias("entity"), F.col("mix_sid").alias("identifier")]
+    return records.groupBy(key).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("src_file").alias("pages"),
+        F.count_distinct(F.struct(*_CONTENT[entity])).alias("variants"),
+        *first_position(),
+        F.min_by("name", F.struct(*FEED_ORDER)).alias("first_name"),
+    )
+
+
 def _pending_renames(flavor_feed: DataFrame, catalog: Catalog, supplier: int) -> DataFrame:
     named = project_flavors(with_values(filter_confirmed(flavor_feed), ["name"]))
     records = named.select("identifier", *FEED_ORDER, F.col("name").alias("new_name"))

@@ -40,36 +40,31 @@ def read_name_lists(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the Markdown twin of each delimited sheet still shows the same rows."""
-    files = read_table(spark, data_dir, "sheet_files")
     name = F.col("file_name")
-    originals, twins = files.filter(name.endswith(".csv")), files.filter(name.endswith(".csv.md"))
-    is_twin = name.endswith(".md")
-    original_name = F.left(name, F.length(name) - 3 * is_twin.cast("int")).alias("file_name")
+    files = read_table(spark, data_dir, "sheet_files").filter(name.rlike(r"\.csv(\.md)?\z"))
+    is_twin, sheet = name.endswith(".md"), F.regexp_replace(name, r"\.md\z", "").alias("file_name")
+    sheets = files.groupBy(sheet).agg(
+        F.bool_or(~is_twin).alias("has_csv"), F.bool_or(is_twin).alias("has_twin")
+    )
 
-    raw_rows = stack([parse_sheets(originals, DELIMITED), parse_sheets(twins, MARKDOWN)])
+    raw_rows = stack([parse_sheets(files, DELIMITED), parse_sheets(files, MARKDOWN)])
     rows = clean_cells(raw_rows, SHEET_CELLS)
-    copies = rows.groupBy(original_name, *SHEET_CELLS).agg(
+    copies = rows.groupBy(sheet, *SHEET_CELLS).agg(
         F.count_if(~is_twin).alias("in_csv"), F.count_if(is_twin).alias("in_twin")
     )
     surplus = F.col("in_csv") - F.col("in_twin")
-    counts = {
+    amounts = {
         "csv_rows": F.col("in_csv"),
         "twin_rows": F.col("in_twin"),
         "only_in_csv": F.greatest(surplus, F.lit(0)),
         "only_in_twin": F.greatest(-surplus, F.lit(0)),
     }
-    present = stack([originals, twins]).select(original_name, is_twin.alias("is_twin"))
-    faults = {"no_twin": ~F.bool_or("is_twin"), "outdated": F.bool_or(surplus != 0)}
-    pairs = stack([present, copies]).groupBy("file_name")
-    return (
-        pairs.agg(
-            first_label(faults, otherwise="in_sync").alias("status"),
-            *(F.coalesce(F.sum(n), F.lit(0)).alias(column) for column, n in counts.items()),
-            F.bool_and("is_twin").alias("twin_only"),
-        )
-        .filter(~F.col("twin_only"))
-        .drop("twin_only")
-    )
+    counts = copies.groupBy("file_name").agg(*(F.sum(v).alias(n) for n, v in amounts.items()))
+
+    is_outdated = F.col("only_in_csv") + F.col("only_in_twin") > 0
+    status = first_label({"no_twin": ~F.col("has_twin"), "outdated": is_outdated}, "in_sync")
+    counted = sheets.filter("has_csv").join(counts, "file_name", "left").fillna(0)
+    return counted.select("file_name", status.alias("status"), *amounts)
 
 
 def resolve_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:

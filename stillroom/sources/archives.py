@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from stillroom.scratch import scratch_folder
+from stillroom.scratch import materialize, scratch_folder
+from stillroom.session import run_together
 from stillroom.sources.files import write_files
 from stillroom.sources.pages import Download
 from stillroom.sources.sheets import SheetFolder
@@ -22,5 +23,9 @@ def restore_sheets(spark: SparkSession, data_dir: str) -> SheetFolder:
     """The sheets archived in ``sheet_files``, as files in a scratch folder."""
     folder = scratch_folder(spark, "sheets")
     archive = read_table(spark, data_dir, "sheet_files")
-    write_files(archive.withColumnRenamed("file_name", "file_path"), folder)
-    return SheetFolder(spark, folder, index=archive.drop("body"))
+    _, index = run_together(
+        spark,
+        lambda: write_files(archive.withColumnRenamed("file_name", "file_path"), folder),
+        lambda: materialize(archive.drop("body")),
+    )
+    return SheetFolder(spark, folder, index)

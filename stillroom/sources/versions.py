@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,8 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         if number == 0:
             return Version()
-        return Version(**json.loads(self._manifests.read_text(_manifest_name(number))))
+        stored = Version(**json.loads(self._manifests.read_text(_manifest_name(number))))
+        return _rebased(stored, ".", self.location)
 
     def latest(self) -> Version:
         """The newest version. Numbers have no gaps, so a few probes find it without a listing."""
@@ -88,10 +89,9 @@ class VersionedFolder:
         version = Version(
             base.number + 1, {**base.folders, **folders}, {**base.notes, **(notes or {})}
         )
+        manifest = json.dumps(asdict(_rebased(version, self.location, ".")), indent=2)
         try:
-            self._manifests.add_text(
-                _manifest_name(version.number), json.dumps(asdict(version), indent=2)
-            )
+            self._manifests.add_text(_manifest_name(version.number), manifest)
         except FileExistsError as error:
             raise VersionConflict(f"{self.location} is past version {base.number}") from error
         return version
@@ -130,3 +130,13 @@ class VersionedFolder:
 
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _rebased(version: Version, old_root: str, new_root: str) -> Version:
+    """Manifests name a location's own folders relative to it, so that it can be moved or copied."""
+
+    def moved(folder: str) -> str:
+        return new_root + folder[len(old_root) :] if folder.startswith(f"{old_root}/") else folder
+
+    folders = {name: list(map(moved, paths)) for name, paths in version.folders.items()}
+    return replace(version, folders=folders)

@@ -40,7 +40,7 @@ def stream_import_catalog(
     store = seeded_store(spark, data_dir, output)
     first_new_id = next_id(store.read(), FLAVOR)
     download = restore_download(spark, data_dir)
-    landing_log = read_table(spark, data_dir, "feed_pages")
+    landing_log = materialize(read_table(spark, data_dir, "feed_pages").drop("body"))
     sync_stream(
         spark,
         download.folder,

@@ -29,11 +29,6 @@ def spark() -> Iterator[SparkSession]:
     clear_scratch(session)
 
 
-@pytest.fixture(scope="session")
-def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
-
-
 @pytest.fixture(scope="session")
 def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from stillroom import plans, scratch, streaming
 from stillroom.catalog import CATALOG_TABLES
 from stillroom.jobs import all_jobs
+from tests.builders import settings
 from tests.comparison import assert_matches_sql
 
 JOBS = all_jobs()
@@ -24,27 +25,31 @@ STATEMENTS = {
     if name.lower() in JOBS
 }
 
-# Joins of all pairs, row-at-a-time Python, and windows over a single partition.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition"
-)
+UNSCALABLE = {
+    "a join of all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "row-at-a-time Python": r"BatchEvalPython",
+    "a window over a single partition": r"Window .*\n.*\n.*SinglePartition",
+    "a lookup whose hot keys cannot be split": r"SortMergeJoin \[coalesce.*\n.*\n(?!.*Exchange)",
+}
 
 
 def assert_scales(rows: DataFrame) -> DataFrame:
-    assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
     return rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_the_sample(spark, sample, monkeypatch, name):
-    write = scratch.write_table
-    monkeypatch.setattr(scratch, "write_table", lambda rows, *at: write(assert_scales(rows), *at))
-    assert_matches_sql(assert_scales(JOBS[name](spark, sample)), sample, STATEMENTS[name])
+def test_job_matches_sql_on_the_sample(spark, sample, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(JOBS[name](spark, odd_data), odd_data, STATEMENTS[name])
+def test_job_matches_sql_on_odd_rows_without_broadcasts(spark, odd_data, monkeypatch, name):
+    write = scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda rows, *at: write(assert_scales(rows), *at))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(assert_scales(JOBS[name](spark, odd_data)), odd_data, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,14 @@ def test_additions_are_written_alone_until_there_are_too_many(spark, tmp_path, m
         assert (sizes(folder), len(version.folders["a"])) == ([size, 0], folders)
 
 
+def test_a_copy_of_a_location_reads_its_own_files(spark, tmp_path):
+    original = VersionedFolder(spark, str(tmp_path / "original"))
+    original.publish(original.latest(), {"a": spark.range(1)})
+    copy = VersionedFolder(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "backup")))
+    files = copy.table(copy.latest(), "a", "id long").inputFiles()
+    assert files and all("/backup/" in path for path in files)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     base = folder.latest()
