@@ -42,10 +42,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """The exit status: 1 if a load was refused and changed nothing, else 0."""
+    """The exit status: 1 if the command was refused and changed nothing, else 0."""
     try:
         arguments.command(spark, arguments)
-    except (loading.LoadRefused, BadPage, VersionConflict) as refusal:
+    except (loading.LoadRefused, BadPage, VersionConflict, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -1,4 +1,4 @@
-"""Reading the numbers in cleaned sheet cells."""
+"""Cleaning a sheet's cells, and reading the numbers in them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stillroom.functions.rules import first_label
-from stillroom.functions.text import non_empty
+from stillroom.functions.text import non_empty, trim_padding
 
 RATE_TYPE = "decimal(5,2)"
 MEASUREMENT_TYPE = "decimal(12,6)"
@@ -16,6 +16,13 @@ _RATE = rf"\A{_NUMBER}(?: *[-–] *{_NUMBER})?(?: *%)?\z"
 _MEASUREMENT = rf"\A(?:\$|> *)?{_NUMBER}\z"
 
 
+def unquote(cell: Column) -> Column:
+    """Undo one layer of leftover CSV quoting around a trimmed cell."""
+    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    unquoted = trim_padding(F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(cell.like('"%"'), unquoted).otherwise(cell)
+
+
 def rate_numbers(cell: Column) -> Column:
     """The one or two unrounded numbers of a percentage or a range; null for any other cell."""
     bare = F.translate(F.when(cell.rlike(_RATE), cell), "– %", "-")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.functions.cells import exact_value, measurement, rate_numbers, usage_rate
+from stillroom.functions.cells import exact_value, measurement, rate_numbers, unquote, usage_rate
 from stillroom.functions.text import PADDING, non_empty, trim_padding
 from stillroom.operators.columns import derive, filled_cells
 
 # What vendors write in a cell that has no value.
 NULL_TOKENS = ("", "NA")
 
+# The code generated for more columns than this is too long for the JVM to compile.
+_MAX_SEPARATE_COLUMNS = 8
+
 _BRACKETS = r"\(([^()]*)\)"
 _VERSION_WORD = r"\A(?:II|[vV][0-9]{1,3})\z"
 
@@ -22,10 +26,14 @@ def clean_cells(
     rows: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Trim the cells, undo one layer of leftover CSV quoting, and turn null tokens into nulls."""
-    trimmed = rows.withColumns({name: trim_padding(name) for name in columns})
-    unquoted = trimmed.withColumns({name: _without_quotes(F.col(name)) for name in columns})
-    values = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in columns}
-    return unquoted.withColumns(values)
+    steps = [trim_padding, unquote, lambda cell: F.when(~cell.isin(*null_tokens), cell)]
+    if len(columns) > _MAX_SEPARATE_COLUMNS:
+        cleaned = rows.withColumn("_cells", reduce(F.transform, steps, F.array(*columns)))
+        spread = {name: F.get("_cells", position) for position, name in enumerate(columns)}
+        return cleaned.withColumns(spread).drop("_cells")
+    for step in steps:
+        rows = rows.withColumns({name: step(F.col(name)) for name in columns})
+    return rows
 
 
 def read_usage_rate(rows: DataFrame, column: str) -> DataFrame:
@@ -77,10 +85,3 @@ def split_labels(rows: DataFrame, column: str) -> DataFrame:
         is_dx.alias("dx"),
         label.contains("**").alias("starred"),
     )
-
-
-def _without_quotes(cell: Column) -> Column:
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    unquoted = trim_padding(F.replace(inside, F.lit('""'), F.lit('"')))
-    return F.when(is_quoted, unquoted).otherwise(cell)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.functions.bits import single_bit
 from stillroom.functions.text import words
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import lookup
@@ -59,4 +60,4 @@ def _possible_names(notes: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(63))
+    return single_bit(F.hash(word))

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.functions.bits import single_bit
 from stillroom.operators.keys import duplicate_keys, lookup
 from stillroom.operators.numbering import assign_ids
 from stillroom.scratch import materialize
@@ -86,11 +87,8 @@ def _rank_members(members: DataFrame) -> DataFrame:
     """
     shareable = lookup(members, duplicate_keys(members, ["member"]), ["member"], "inner")
     numbered = assign_ids(shareable, ["set_id", "copies", "member"], column="number")
-    word, bit = F.pmod(F.hash("member"), F.lit(_SUMMARY_WORDS)), "int(xxhash64(member) & 63)"
-    flips = [
-        F.bit_xor(F.when(word == n, F.expr(f"shiftleft(1L, {bit})")).otherwise(0))
-        for n in range(_SUMMARY_WORDS)
-    ]
+    word, bit = F.pmod(F.hash("member"), F.lit(_SUMMARY_WORDS)), single_bit(F.xxhash64("member"))
+    flips = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_SUMMARY_WORDS)]
     sets = members.groupBy("set_id").agg(
         F.count("*").alias("size"), F.array(flips).alias("summary")
     )

@@ -11,10 +11,12 @@ segment, so the same step is applied to what remains of them, until every block
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.operators.columns import derive
 from stillroom.operators.keys import lookup, stack
 from stillroom.scratch import materialize
 
@@ -42,11 +44,11 @@ def near_pairs(
 
     texts = [F.col("indexed_text"), F.col("text")]
     if within_one:
-        shorter, longer = (F.struct(F.length(text), text) for text in texts)
-        candidates = candidates.filter(shorter < longer)
+        candidates = candidates.filter(texts[0] != texts[1])
         texts = [F.least(*texts), F.greatest(*texts)]
     distance = F.levenshtein("indexed_text", "text", max_distance)
-    pairs = candidates.filter(distance >= 0).select(
+    flipped = F.bit_count(F.col("letters").bitwiseXOR(F.col("indexed_letters")))
+    pairs = candidates.filter((flipped <= 2 * max_distance) & (distance >= 0)).select(
         *keys, texts[0].alias("left_text"), texts[1].alias("right_text"), distance.alias("distance")
     )
     return pairs.distinct()
@@ -71,8 +73,8 @@ def _candidates(
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= max_distance - segment
     ]
-    start = {"block": F.xxhash64(F.lit(0), *keys), "rest": F.col("text")}
-    indexed, probing = indexed.withColumns(start), probing.withColumns(start)
+    start = {"block": F.xxhash64(F.lit(0), *keys), "rest": F.col("text"), "letters": _letters()}
+    indexed, probing = derive(indexed, start), derive(probing, start)
     found = []
     while True:
         indexed = _split_blocks(indexed, own_places, segments)
@@ -81,7 +83,10 @@ def _candidates(
         crowded = materialize(sizes.filter(F.col("count") > max_block_size).select("block"))
         is_done = crowded.isEmpty()
         small = indexed if is_done else lookup(indexed, crowded, ["block"], "left_anti")
-        entries = small.select("block", *keys, F.col("text").alias("indexed_text"))
+        entries = small.drop("rest").withColumnsRenamed(
+            {"text": "indexed_text", "letters": "indexed_letters"}
+        )
+        # The planner does not count the copies of each text, and might broadcast them.
         found.append(lookup(probing, entries.hint("shuffle_hash"), ["block", *keys], "inner"))
         if is_done:
             return stack(found)
@@ -89,6 +94,13 @@ def _candidates(
         probing = materialize(lookup(probing, crowded, ["block"], "left_semi").distinct())
 
 
+def _letters() -> Column:
+    """A bit per letter that ``text`` has an odd number of times. An edit flips at most two."""
+    is_odd = "(octet_length(text) ^ octet_length(replace(text, '{}'))) & 1"
+    bits = (f"shiftleft({is_odd.format(letter)}, {n})" for n, letter in enumerate(ascii_lowercase))
+    return F.expr(" | ".join(bits))
+
+
 def _split_blocks(
     texts: DataFrame, places: Sequence[tuple[int, int, int]], segments: int
 ) -> DataFrame:

@@ -78,11 +78,14 @@ class Download:
     spark: SparkSession
     folder: str
 
-    def files(self, feed: str) -> DataFrame:
+    def has(self, feed: str) -> bool:
         root = Folder(self.spark, self.folder)
         if not root.exists():
-            raise FileNotFoundError(self.folder)
-        if not root.has(feed):
+            raise FileNotFoundError(f"No download in {self.folder}")
+        return root.has(feed)
+
+    def files(self, feed: str) -> DataFrame:
+        if not self.has(feed):
             return empty_table(self.spark, FILE_SCHEMA)
         return read_files(self.spark, f"{self.folder}/{feed}", PAGE_PATTERN)
 

@@ -49,6 +49,8 @@ class VersionedFolder:
     def version(self, number: int) -> Version:
         if number == 0:
             return Version()
+        if not self._manifests.has(_manifest_name(number)):
+            raise FileNotFoundError(f"No version {number} in {self.location}")
         stored = Version(**json.loads(self._manifests.read_text(_manifest_name(number))))
         return _rebased(stored, ".", self.location)
 

@@ -21,7 +21,6 @@ from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
 from stillroom.sources.files import passed_over_files, stream_files
-from stillroom.sources.folders import Folder
 from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Download, Feed, decode_pages
 from stillroom.sources.tables import read_table
 from stillroom.streaming.sinks import StreamStore, StreamTable
@@ -83,7 +82,8 @@ def sync_stream(
     the first day that is still open.
     """
     today = today or datetime.now(UTC).date()
-    if not Folder(spark, feed_folder).has("flavors"):
+    download = Download(spark, feed_folder)
+    if not download.has("flavors"):
         return []
     store, inbox = CatalogStore(spark, catalog_location), StreamStore(spark, progress_location)
     next_day = date.fromisoformat(store.latest().notes.get("next_day", _FIRST_DAY.isoformat()))
@@ -101,7 +101,7 @@ def sync_stream(
     days = sorted(row.day for row in due.select(day).distinct().collect())
     if not days:
         return []
-    vendors = Download(spark, feed_folder).vendors()
+    vendors = download.vendors()
     return [
         import_pages(
             store,

@@ -55,6 +55,14 @@ def test_a_refused_import_publishes_nothing(spark, download, tmp_path, capsys, o
     assert CatalogStore(spark, str(tmp_path / "catalog")).latest().number == 0
 
 
+def test_missing_folders_and_versions_are_reported(spark, tmp_path, capsys):
+    nowhere = tmp_path / "nowhere"
+    assert command(spark, "stream-import", nowhere, tmp_path, tmp_path / "progress") == 1
+    assert "No download" in capsys.readouterr().err
+    assert command(spark, "diff", tmp_path, 0, 5) == 1
+    assert "No version 5" in capsys.readouterr().err
+
+
 def test_a_strict_import_of_valid_records_commits(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
