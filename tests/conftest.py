@@ -19,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any step that depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -5,15 +5,17 @@ from __future__ import annotations
 import importlib
 import pkgutil
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from stillroom import plans, scratch, streaming
 from stillroom.catalog import CATALOG_TABLES
 from stillroom.jobs import all_jobs
-from tests.builders import settings
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -24,7 +26,6 @@ STATEMENTS = {
     for name, statement in vars(importlib.import_module(module.name)).items()
     if name.lower() in JOBS
 }
-
 UNSCALABLE = {
     "a join of all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
     "row-at-a-time Python": r"BatchEvalPython",
@@ -39,23 +40,44 @@ def assert_scales(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def folders(sample, odd_data, no_data) -> dict[str, str]:
+    return {"sample": sample, "odd_rows": odd_data, "no_rows": no_data}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the jobs of all selected tests side by side, since each alone leaves most cores idle.
+
+    The odd rows are joined without broadcasts, as large tables would be.
+    """
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(name: str, tables: str) -> pa.Table:
+        session = without_broadcasts if tables == "odd_rows" else spark
+        return assert_scales(JOBS[name](session, folders[tables])).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    write, pool = scratch.write_table, ThreadPoolExecutor(max_workers=4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "write_table", lambda rows, *at: write(assert_scales(rows), *at))
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd_rows"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_odd_rows_without_broadcasts(spark, odd_data, monkeypatch, name):
-    write = scratch.write_table
-    monkeypatch.setattr(scratch, "write_table", lambda rows, *at: write(assert_scales(rows), *at))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(assert_scales(JOBS[name](spark, odd_data)), odd_data, STATEMENTS[name])
+def test_job_matches_sql(runs, folders, name, tables):
+    assert_same_table(runs[name, tables].result(), run_sql(folders[tables], STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("tables", ["no_rows"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_handles_empty_tables(spark, no_data, name):
+def test_job_handles_empty_tables(runs, name, tables):
     zero_counts = {
         "import_until_stable": [(1, "vendor", 0, 0, 0, 0), (1, "flavor", 0, 0, 0, 0)],
         "publish_catalog": [(table, 0, 0, 0) for table in CATALOG_TABLES],
     }
-    assert JOBS[name](spark, no_data).collect() == zero_counts.get(name, [])
+    rows = [tuple(row.values()) for row in runs[name, tables].result().to_pylist()]
+    assert rows == zero_counts.get(name, [])
