@@ -50,9 +50,11 @@ def _rank_in_tasks(rows: DataFrame, buckets: int, iterations: int, damping: floa
     def rank_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
         is_node = bucket["target"].isna()
         nodes, arrows = bucket.loc[is_node, ["graph", "node"]], bucket[~is_node]
-        index = pd.MultiIndex.from_frame(nodes)
-        source = index.get_indexer(pd.MultiIndex.from_frame(arrows[["graph", "node"]]))
-        target = index.get_indexer(pd.MultiIndex.from_frame(arrows[["graph", "target"]]))
+        numbered = nodes.assign(number=np.arange(len(nodes))).rename(columns={"node": "end"})
+        source, target = (
+            arrows.assign(end=arrows[end]).merge(numbered, how="left")["number"].to_numpy(int)
+            for end in ("node", "target")
+        )
         graph = pd.factorize(nodes["graph"])[0]
         size = np.bincount(graph)[graph]
         out_degree = np.bincount(source, minlength=len(nodes))

@@ -42,7 +42,7 @@ def estimate_distincts(summaries: DataFrame) -> DataFrame:
     """Merge any number of daily summaries; a value seen on several days counts once."""
     return summaries.groupBy("vendor_identifier").agg(
         F.sum("records").alias("records"),
-        F.count_distinct("day").alias("days"),
+        F.size(F.collect_set("day")).cast("bigint").alias("days"),
         *(F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("identifiers", "names")),
     )
 

@@ -12,9 +12,9 @@ from stillroom.sources.sheets import SheetFolder
 from stillroom.sources.tables import read_table
 
 
-def restore_download(spark: SparkSession, data_dir: str) -> Download:
-    """The download archived in ``feed_pages``, as files in a scratch folder."""
-    folder = scratch_folder(spark, "download")
+def restore_download(spark: SparkSession, data_dir: str, folder: str | None = None) -> Download:
+    """The download archived in ``feed_pages``, as files in the given or a scratch folder."""
+    folder = folder or scratch_folder(spark, "download")
     write_files(read_table(spark, data_dir, "feed_pages"), folder)
     return Download(spark, folder)
 

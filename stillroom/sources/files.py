@@ -83,7 +83,7 @@ def passed_over_files(spark: SparkSession, path: str, pattern: str) -> DataFrame
 
 
 def write_files(rows: DataFrame, path: str) -> None:
-    """Write each row's ``body`` to its ``file_path``, which is relative to the folder."""
+    """Write each row's ``body`` to its ``file_path`` within a folder, unless that file exists."""
     with _output_folder(rows.sparkSession, path) as (uri, drafts):
 
         def write(batches: Batches) -> None:
@@ -94,11 +94,14 @@ def write_files(rows: DataFrame, path: str) -> None:
                     if ".." in parent.split("/"):
                         raise ValueError(f"A file path leads out of its folder: {parent!r}")
                     files.create_dir(f"{root}/{parent}")
-                for name, body in zip(names, batch["body"]):
+                targets = files.get_file_info([f"{root}/{name}" for name in names])
+                for target, body in zip(targets, batch["body"]):
+                    if target.is_file:
+                        continue
                     draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
                     with files.open_output_stream(draft) as stream:
                         stream.write(body.as_buffer())
-                    files.move(draft, f"{root}/{name}")
+                    files.move(draft, target.path)
 
         _for_each_partition(rows.select("file_path", "body"), write)
 

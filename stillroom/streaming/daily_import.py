@@ -12,14 +12,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import FLAVOR
+from stillroom.catalog import FLAVOR, Catalog
 from stillroom.loading import Import, import_pages
 from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.merge import MergeOptions, next_id
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
-from stillroom.sources.catalog_store import CatalogStore, seeded_store
+from stillroom.sources.catalog_store import CatalogStore, read_catalog, seeded_store
 from stillroom.sources.files import passed_over_files, stream_files
 from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Download, Feed, decode_pages
 from stillroom.sources.tables import read_table
@@ -35,33 +35,24 @@ _FIRST_DAY = date(1970, 1, 1)
 def stream_import_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the latest download day by day, as its pages landed, and return the final flavors."""
+    """Load the latest download day by day, as its pages landed, and return the final flavors.
+
+    The pages and the progress are kept beside the catalog in ``output``, so a second call goes on
+    where the first one stopped.
+    """
     store = seeded_store(spark, data_dir, output)
-    first_new_id = next_id(store.read(), FLAVOR)
-    download = restore_download(spark, data_dir)
+    first_new_id = next_id(read_catalog(spark, data_dir), FLAVOR)
+    download = restore_download(spark, data_dir, f"{store.location}/download")
     landing_log = materialize(read_table(spark, data_dir, "feed_pages").drop("body"))
     sync_stream(
         spark,
         download.folder,
         store.location,
-        f"{download.folder}-progress",
+        f"{store.location}/inbox",
         landing_log=landing_log,
         today=date.max,
     )
-    catalog = store.read()
-    links = supplier_links(catalog.flavor_identifier, FEED_SUPPLIER)
-    counts = links.groupBy(F.col("flavor_id").alias("id")).agg(
-        F.count_distinct("identifier").alias("identifiers")
-    )
-    return with_vendor_code(catalog.flavor.join(counts, "id", "left"), catalog.vendor).select(
-        "id",
-        F.when(F.col("id") < first_new_id, F.col("id")).alias("old_id"),
-        "vendor_code",
-        "name",
-        "slug",
-        "density",
-        F.coalesce("identifiers", F.lit(0)).alias("identifiers"),
-    )
+    return _final_flavors(store.read(), first_new_id)
 
 
 def sync_stream(
@@ -121,3 +112,19 @@ def _with_landing_day(files: DataFrame, landing_log: DataFrame | None) -> DataFr
     paths = files.withColumn("file_path", F.concat(F.lit("flavors/"), "file_name"))
     logged = paths.join(landing_log.select("file_path", "landed_at"), "file_path", "left")
     return logged.withColumn("day", F.coalesce(F.to_date("landed_at"), modified_on))
+
+
+def _final_flavors(catalog: Catalog, first_new_id: int) -> DataFrame:
+    links = supplier_links(catalog.flavor_identifier, FEED_SUPPLIER)
+    counts = links.groupBy(F.col("flavor_id").alias("id")).agg(
+        F.count_distinct("identifier").alias("identifiers")
+    )
+    return with_vendor_code(catalog.flavor.join(counts, "id", "left"), catalog.vendor).select(
+        "id",
+        F.when(F.col("id") < first_new_id, F.col("id")).alias("old_id"),
+        "vendor_code",
+        "name",
+        "slug",
+        "density",
+        F.coalesce("identifiers", F.lit(0)).alias("identifiers"),
+    )

@@ -93,6 +93,7 @@ def test_daily_loads_match_the_simple_import_day_by_day(spark, odd_data, tmp_pat
         (row["id"], old_ids.get(row["id"]), codes.get(row["vendor_id"]), counts[row["id"]])
         for row in after["flavor"]
     )
+    assert rows_of(stream_import_catalog(spark, odd_data, str(tmp_path))) == rows_of(result)
 
 
 def test_a_day_is_loaded_once_when_it_is_over(spark, tmp_path):
