@@ -79,8 +79,7 @@ class Merge:
     def inserted(self) -> DataFrame:
         """The records that create a row, each with that row's ``id``."""
         order = FEED_ORDER if self.options.id_order == "feed" else self.entity.natural_key
-        creating = self.decisions.filter(F.col("outcome") == "inserted")
-        return assign_ids(creating, order, start=self.first_new_id)
+        return assign_ids(self._creating(), order, start=self.first_new_id)
 
     @cached_property
     def new_links(self) -> DataFrame:
@@ -115,14 +114,17 @@ class Merge:
     def counts(self) -> MergeCounts:
         sizes = count_rows(
             {
-                "inserted": self.inserted,
+                "inserted": self._creating(),
                 "changed": self.updates.filter("changed"),
                 "links_added": self.decisions.filter("gains_link"),
-                "rows_after": stack([self.before.rows(self.entity), self.inserted]),
+                "rows_after": stack([self.before.rows(self.entity), self._creating()]),
             }
         )
         return MergeCounts(self.entity.name, **sizes)
 
+    def _creating(self) -> DataFrame:
+        return self.decisions.filter(F.col("outcome") == "inserted")
+
 
 def merge_records(
     entity: Entity, records: DataFrame, catalog: Catalog, options: MergeOptions
@@ -194,30 +196,27 @@ def known_identifiers(entity: Entity, updates: DataFrame, links: DataFrame) -> D
 
 
 def match_by_natural_key(
-    entity: Entity, records: DataFrame, table: DataFrame, updates: DataFrame
+    entity: Entity, claims: DataFrame, table: DataFrame, updates: DataFrame
 ) -> DataFrame:
-    """What is known about each natural key that some record has.
+    """What is known about each natural key.
 
     ``existing_id`` is the lowest id that had the key before the updates, ``given_by_update`` says
-    if an updated row has it now, and ``claimant`` is the identifier of the first record that
-    ``may_claim`` it. One aggregation takes the place of two joins and a ranking window.
+    if an updated row has it now, and ``claimant`` is the identifier of the first of the ``claims``
+    with it. One aggregation takes the place of two joins and a ranking window.
     """
     key = entity.natural_key
-    claim = F.when(F.col("may_claim"), F.struct(*FEED_ORDER, "identifier"))
     mentions = stack(
         [
-            records.select(*key, claim.alias("claim"), F.lit(True).alias("in_feed")),
+            claims.select(*key, F.struct(*FEED_ORDER, "identifier").alias("claim")),
             table.select(*key, "id"),
             updates.filter("changed").select(*key, F.lit(True).alias("updated")),
         ]
     )
-    facts = mentions.groupBy(*key).agg(
+    return mentions.groupBy(*key).agg(
         F.min("claim")["identifier"].alias("claimant"),
         F.min("id").alias("existing_id"),
         F.bool_or("updated").alias("given_by_update"),
-        F.bool_or("in_feed").alias("in_feed"),
     )
-    return facts.filter("in_feed").drop("in_feed")
 
 
 def decide_aliases(
@@ -225,7 +224,7 @@ def decide_aliases(
 ) -> DataFrame:
     """All records of a key link to one row, which the first that updated nothing may create."""
     marked = records.join(known, "identifier", "left")
-    claims = marked.withColumn("may_claim", F.col("updated_id").isNull())
+    claims = marked.filter(F.col("updated_id").isNull())
     facts = match_by_natural_key(entity, claims, table, updates)
     return _with_outcome(
         lookup(marked, facts, entity.natural_key),
@@ -241,8 +240,7 @@ def decide_namesakes(
 
     The facts are joined to that record by its identifier, so a hot key burdens no task.
     """
-    claims = records.withColumn("may_claim", F.lit(True))
-    facts = match_by_natural_key(entity, claims, table, updates).drop(*entity.natural_key)
+    facts = match_by_natural_key(entity, records, table, updates).drop(*entity.natural_key)
     matched = records.join(known, "identifier", "left").join(
         facts, F.col("identifier") == F.col("claimant"), "left"
     )

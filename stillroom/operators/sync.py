@@ -21,7 +21,7 @@ from stillroom.operators.staging import (
     repeated_identifiers,
     validate_vendors,
 )
-from stillroom.scratch import materialize
+from stillroom.scratch import materialize, save_tables
 from stillroom.session import run_together
 
 # What can become of a record. Where several apply, the first one is its outcome.
@@ -47,13 +47,17 @@ OUTCOME_SCHEMA = (
 class Load:
     """The result of merging feeds into a catalog, before anything is published.
 
-    ``validated`` holds the records of both feeds with their ``entity`` and staging ``status``.
+    The records are those of the feeds, each with its staging ``status``.
     """
 
-    validated: DataFrame
+    vendor_records: DataFrame
+    flavor_records: DataFrame
     vendors: Merge
     flavors: Merge
 
+    def validated(self) -> DataFrame:
+        return both_entities(self.vendor_records, self.flavor_records)
+
     def catalog(self) -> Catalog:
         vendors, flavors = self.vendors, self.flavors
         return Catalog(vendors.rows(), vendors.links(), flavors.rows(), flavors.links())
@@ -71,7 +75,7 @@ class Load:
         """One of ``OUTCOMES`` for each flavor record and each vendor record that was needed."""
         is_unresolved = (F.col("entity") == FLAVOR.name) & F.col("vendor_id").isNull()
         outcome = F.when(is_staged(), "unresolved").otherwise(kind_of_status())
-        left_out = self.validated.filter(~is_staged() | is_unresolved)
+        left_out = self.validated().filter(~is_staged() | is_unresolved)
         merged = both_entities(self.vendors.decisions, self.flavors.decisions)
         return stack([left_out.withColumn("outcome", outcome), merged]).select(
             "entity", "src_file", "src_pos", "identifier", "vendor_identifier", "outcome"
@@ -97,6 +101,21 @@ def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOp
     )
     makers = resolve_vendor_ids(listed_vendors(feeds.vendors), vendors.links(), options.supplier)
     flavor_records = materialize(check_flavors(feeds.flavors, repeated, materialize(makers)))
-    loadable = with_values(flavor_records.filter(is_staged()), ["vendor_id"]).drop(*RAW_VALUES)
-    flavors = merge_records(FLAVOR, loadable, catalog, options)
-    return Load(both_entities(vendor_records, flavor_records), vendors, flavors)
+    flavors = _merge_flavors(flavor_records, catalog, options)
+    return Load(vendor_records, flavor_records, vendors, flavors)
+
+
+def sync_again(load: Load) -> Load:
+    """Merge a load's records into the catalog that it leaves, without validating them anew."""
+    catalog, options = Catalog(**save_tables(load.catalog().tables())), load.vendors.options
+    vendors = merge_records(VENDOR, load.vendor_records.filter(is_staged()), catalog, options)
+    records = load.flavor_records
+    if not vendors.decisions.filter("gains_link").isEmpty():
+        unresolved = records.drop("vendor_id")
+        records = materialize(resolve_vendor_ids(unresolved, vendors.links(), options.supplier))
+    return Load(load.vendor_records, records, vendors, _merge_flavors(records, catalog, options))
+
+
+def _merge_flavors(records: DataFrame, catalog: Catalog, options: MergeOptions) -> Merge:
+    loadable = with_values(records.filter(is_staged()), ["vendor_id"]).drop("status", *RAW_VALUES)
+    return merge_records(FLAVOR, loadable, catalog, options)

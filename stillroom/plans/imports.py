@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import Catalog
 from stillroom.functions.densities import parse_density
 from stillroom.loading import (
     LoadRefused,
@@ -21,9 +21,9 @@ from stillroom.operators.keys import lookup
 from stillroom.operators.merge import MergeOptions
 from stillroom.operators.reports import count_rows, first_position
 from stillroom.operators.staging import validate_feeds
-from stillroom.operators.sync import sync_catalog
+from stillroom.operators.sync import sync_again, sync_catalog
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
-from stillroom.scratch import materialize, save_tables, scratch_folder
+from stillroom.scratch import materialize, scratch_folder
 from stillroom.session import run_together
 from stillroom.sources.archives import restore_download, restore_sheets
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
@@ -116,15 +116,14 @@ def import_until_stable(
     """
     store = seeded_store(spark, data_dir, output)
     base = store.latest()
-    catalog, feeds, history = store.read(base), read_feeds(spark, data_dir), []
-    for run_no in range(1, max_runs + 1):
-        load = sync_catalog(catalog, feeds)
+    load, history = sync_catalog(store.read(base), read_feeds(spark, data_dir)), []
+    for run_no in count(1):
         counts = run_together(spark, load.vendors.counts, load.flavors.counts)
         history += [(run_no, *of_entity) for of_entity in counts]
-        if not any(c.inserted or c.changed or c.links_added for c in counts):
+        if run_no >= max_runs or not any(c.inserted or c.changed or c.links_added for c in counts):
             break
-        catalog = Catalog(**save_tables(load.catalog().tables()))
-    store.publish(base, catalog.tables())
+        load = sync_again(load)
+    store.publish(base, load.catalog().tables())
     return small_table(spark, history, _RUN_SCHEMA)
 
 

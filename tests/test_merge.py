@@ -160,6 +160,14 @@ def test_load_matches_the_simple_import(spark, partitioned, tmp_path, seed, supp
     assert_same_catalog(load.catalog(), expected)
 
 
+def test_the_last_allowed_run_is_published(spark, odd_data, tmp_path):
+    feeds = [read_rows(odd_data, name) for name in ("vendor_feed", "flavor_feed")]
+    history = import_until_stable(spark, odd_data, str(tmp_path), max_runs=1)
+    assert rows_of(history, "run_no") == {(1,): 2}
+    expected = simple_import(catalog_rows(odd_data), *feeds)
+    assert_same_catalog(read_catalog(spark, str(tmp_path)), expected)
+
+
 def test_repeating_an_import_matches_repeating_the_simple_one(spark, odd_data, tmp_path):
     feeds = [read_rows(odd_data, name) for name in ("vendor_feed", "flavor_feed")]
     before, after, expected = None, catalog_rows(odd_data), []
