@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.operators.keys import lookup
-from stillroom.scratch import LoopState
+from stillroom.operators.keys import duplicate_keys, lookup
+from stillroom.scratch import LoopState, materialize
 
 
 def tie_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,16 +27,16 @@ def tie_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``root``, or lowest id, of the component of each ``id`` that is not itself a root.
 
-    Every edge leads from an ``id`` to a ``lower`` one. The passes are the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Both need only
-    each node's lowest neighbour, so a node with very many neighbours is no burden to any one task.
+    Every edge leads from an ``id`` to a ``lower`` one. Most ids are leaves with no other edge. They
+    sit out the passes, and then take the root of their one neighbour.
     """
-    state = LoopState()
-    edges = state.advance(edges.distinct())
-    while True:
-        edges = state.advance(_small_star(_large_star(edges)))
-        if edges.filter("moved").isEmpty():
-            return edges.select("id", F.col("lower").alias("root"))
+    edges = materialize(edges.distinct())
+    ends = edges.select(F.explode(F.array("id", "lower")).alias("id"))
+    marked = materialize(lookup(edges, duplicate_keys(ends, ["id"]), ["id"]))
+    is_leaf = F.col("copies").isNull()
+    roots = _contract_to_stars(_shorten_within_batches(marked.filter(~is_leaf)))
+    leaves = lookup(marked.filter(is_leaf), roots.withColumnRenamed("id", "lower"), ["lower"])
+    return roots.unionByName(leaves.select("id", F.coalesce("root", "lower").alias("root")))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -67,6 +69,38 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             )
 
 
+def _shorten_within_batches(edges: DataFrame) -> DataFrame:
+    """Replace the paths inside each Arrow batch with direct edges, which saves whole passes.
+
+    Rows that belong together were often created together, so batches are cut by ranges of ids.
+    """
+
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = np.unique(batch.to_numpy())
+            ends, root = np.searchsorted(ids, batch.to_numpy()), np.arange(len(ids))
+            while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+                np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"id": ids, "lower": ids[root]})[ids != ids[root]]
+
+    ordered = edges.select("id", "lower").orderBy("id", "lower")
+    return materialize(ordered.mapInPandas(shorten, ordered.schema))
+
+
+def _contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Alternate the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond".
+
+    Both need only each node's lowest neighbour, so a node with very many burdens no single task.
+    """
+    state = LoopState()
+    while True:
+        edges = state.advance(_small_star(_large_star(edges)))
+        if edges.filter("moved").isEmpty():
+            return edges.select("id", F.col("lower").alias("root"))
+
+
 def _lowest_neighbours(edges: DataFrame, node_column: str) -> DataFrame:
     return edges.groupBy(F.col("id").alias(node_column)).agg(F.min("lower").alias("lowest"))
 

@@ -19,12 +19,19 @@ def flavor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the flavors that shared identifiers or equal names connect, under their lowest id."""
     catalog = read_catalog(spark, data_dir)
     survivors = find_survivors(FLAVOR, catalog.flavor, catalog.flavor_identifier)
-    flavors = with_survivor(catalog.flavor.select("id", "vendor_id"), "id", survivors)
-    clusters = flavors.groupBy("survivor_id").agg(
-        F.count("*").alias("cluster_size"), F.count_distinct("vendor_id").alias("cluster_vendors")
+    roots = survivors.withColumn("id", F.col("survivor_id")).distinct()
+    members = survivors.unionByName(roots)
+    clusters = (
+        catalog.flavor.join(members, "id")
+        .groupBy("survivor_id")
+        .agg(F.count("*").alias("size"), F.count_distinct("vendor_id").alias("vendors"))
+    )
+    return catalog.flavor.join(lookup(members, clusters, ["survivor_id"]), "id", "left").select(
+        F.col("id").alias("flavor_id"),
+        F.coalesce("survivor_id", "id").alias("survivor_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+        F.coalesce("vendors", F.lit(1)).alias("cluster_vendors"),
     )
-    clustered = lookup(flavors, clusters.filter(F.col("cluster_size") > 1), ["survivor_id"])
-    return clustered.select(F.col("id").alias("flavor_id"), *clusters.columns).fillna(1)
 
 
 def merge_duplicate_vendors(

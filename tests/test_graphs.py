@@ -9,7 +9,7 @@ import pytest
 
 from stillroom.operators.centrality import page_rank
 from stillroom.operators.graphs import connected_components, follow_chains, tie_edges
-from tests.builders import rows_of, table
+from tests.builders import rows_of, settings, table
 
 
 def test_a_group_is_tied_by_one_edge_per_row(spark):
@@ -18,7 +18,8 @@ def test_a_group_is_tied_by_one_edge_per_row(spark):
     assert sorted(edges.collect()) == [(n, 0) for n in range(1, 50)]
 
 
-def test_components_follow_long_chains_hubs_and_rings(spark, partitioned):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_follow_long_chains_hubs_and_rings(spark, partitioned, batch_size):
     rng = Random(1)
     ids = rng.sample(range(-500, 500), 400)
     ties = [*pairwise(ids[:150]), *((ids[150], other) for other in ids[151:250])]
@@ -30,7 +31,8 @@ def test_components_follow_long_chains_hubs_and_rings(spark, partitioned):
 
     edges = table(spark, [(max(tie), min(tie)) for tie in ties], "id long, lower long")
     expected = {(node, min(nodes)): 1 for node, nodes in component.items() if node != min(nodes)}
-    assert rows_of(connected_components(edges)) == expected
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        assert rows_of(connected_components(edges)) == expected
 
 
 def test_chains_end_or_run_into_a_ring(spark, partitioned):
