@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,14 @@ from stillroom import loading
 from stillroom.jobs import Job, all_jobs
 from stillroom.operators.differences import catalog_differences
 from stillroom.operators.merge import MATCH_SCOPES, MergeOptions
+from stillroom.plans.downloads import audit_pages
 from stillroom.plans.publishing import publish_tidied
 from stillroom.scratch import clear_scratch
 from stillroom.session import build_session
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.database import Database
 from stillroom.sources.database_tables import write_database_catalog
-from stillroom.sources.pages import BAD_FILE_POLICIES, BadPage
+from stillroom.sources.pages import BAD_FILE_POLICIES, PAGE_PREFIX, BadPage, Download
 from stillroom.sources.sheets import SheetFolder
 from stillroom.sources.versions import VersionConflict
 from stillroom.streaming.daily_import import sync_stream
@@ -52,26 +53,30 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    jobs = all_jobs()
+    parser = _parser(jobs)
+    arguments = parser.parse_args(argv)
+    if arguments.command is _run:
+        arguments.job = jobs[arguments.job]
+        try:
+            arguments.settings = _job_settings(arguments.job, arguments.settings)
+        except ValueError as error:
+            parser.error(str(error))
+    return arguments
+
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stillroom")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *paths: str, **extra: Any) -> argparse.ArgumentParser:
-        about = command.__doc__
-        added = commands.add_parser(name, help=about, description=about, **extra)
+    def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for path in paths:
             added.add_argument(path)
         return added
 
-    jobs = all_jobs()
-    listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    run = add("run", _run, epilog=f"jobs:\n{listing}")
-    run.formatter_class = argparse.RawDescriptionHelpFormatter
-    run.add_argument("job", choices=jobs, metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
-
     for paged in (
         add("import", _import, "feed_folder", "catalog"),
         add("import-database", _import_database, "feed_folder", "url", "report_folder"),
@@ -86,20 +91,21 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sheets.add_argument("--index", help="Parquet table of each file_name's vendor_code and layout")
     add("append-vendors", _append_vendors, "pages", "catalog")
     add("tidy", _tidy, "catalog")
+    add("copy-to-database", _copy_to_database, "catalog", "url")
+
+    audit = add("audit-pages", _audit_pages, "feed_folder")
+    audit.add_argument("--prefix", default=PAGE_PREFIX, help="what precedes a page's number")
     diff = add("diff", _diff, "catalog")
     diff.add_argument("versions", type=int, nargs=2)
-    for reporting in (run, diff):
+    run = add("run", _run)
+    run.add_argument("job", choices=jobs, metavar="job")
+    run.add_argument("data_dir")
+    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
+    run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    for reporting in (audit, diff, run):
         reporting.add_argument("--report", help="write the result to this new Parquet folder")
-    add("copy-to-database", _copy_to_database, "catalog", "url")
-
-    arguments = parser.parse_args(argv)
-    if arguments.command is _run:
-        arguments.job = jobs[arguments.job]
-        try:
-            arguments.settings = _job_settings(arguments.job, arguments.settings)
-        except ValueError as error:
-            run.error(str(error))
-    return arguments
+    return parser
 
 
 def _add_merge_options(parser: argparse.ArgumentParser, defaults: MergeOptions) -> None:
@@ -191,6 +197,12 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Published version {publish_tidied(CatalogStore(spark, arguments.catalog)).number}")
 
 
+def _audit_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the pages of a download that are missing, bad, short or possibly not the last."""
+    audit = audit_pages(Download(spark, arguments.feed_folder).pages(), prefix=arguments.prefix)
+    _deliver(audit.filter("status <> 'full' OR maybe_cut_off"), arguments.report)
+
+
 def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the values and links that differ between two versions of a catalog."""
     store = CatalogStore(spark, arguments.catalog)

@@ -44,7 +44,7 @@ def name_words(name: Column | str) -> Column:
 def name_key(name: Column | str) -> Column:
     """A product name reduced to what vendors keep constant between their sheets.
 
-    Case, accents, punctuation and word order make no difference, so ``Apple (Double)`` and
-    ``Double Apple Flavor`` share the key ``apple double``.
+    Case, accents, punctuation and word order make no difference, so ``Pear (Twin)`` and
+    ``Twin Pear Flavor`` share the key ``pear twin``.
     """
     return F.array_join(F.sort_array(name_words(name)), " ")

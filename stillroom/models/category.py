@@ -17,7 +17,11 @@ MAX_CATEGORIES = 200
 
 
 def predict_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict the category of each row of the rate sheets, and report the held-out accuracy."""
+    """Predict the category of each row of the rate sheets, and report the held-out accuracy.
+
+    Rows with the ``role`` fill are those whose category is blank. The others train or test the
+    model.
+    """
     sheets = read_table(spark, data_dir, "sheet_rows").filter(F.col("layout") == "rates")
     named = with_values(clean_cells(sheets, ["name", "use_rate", "category"]), ["name"])
     typed = read_usage_rate(named, "use_rate").withColumn("category", F.lower("category"))

@@ -21,7 +21,10 @@ _OFFSET_PRIOR = 1
 
 
 def predict_density(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict the density of every flavor, and report the held-out error."""
+    """Predict the density of every flavor, and report the held-out error.
+
+    Rows with the ``role`` fill are those without a density. The catalog is not changed.
+    """
     rows = with_role(read_catalog(spark, data_dir).flavor, "id", "density")
     predictions = estimate_densities(rows).select(
         F.col("id").alias("flavor_id"), "role", "density", "predicted", "baseline"

@@ -31,7 +31,10 @@ _ROWS_PER_TASK = 1_000_000
 
 
 def predict_flash_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict the flash point of each row of the measurement sheets; report the held-out error."""
+    """Predict the flash point of each row of the measurement sheets; report the held-out error.
+
+    Rows with the ``role`` fill have no exact flash point. The others train or test the model.
+    """
     rows = measured_rows(read_table(spark, data_dir, "sheet_rows"))
     predictions = estimate_flash_points(with_role(rows, "row_id", "flash_point")).select(
         "row_id", "role", "flash_point", "predicted", "baseline"

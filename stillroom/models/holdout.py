@@ -1,4 +1,4 @@
-"""Keeping a fifth of the known values from a model, and judging the model on them."""
+"""Keeping a fifth of the known values from a model, and testing the model on them."""
 
 from __future__ import annotations
 

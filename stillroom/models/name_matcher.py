@@ -45,7 +45,8 @@ def match_queries(queries: DataFrame, targets: DataFrame) -> DataFrame:
     pairs = find_candidates(queries.select(QUERY), targets, fillers)
     pairs = materialize(_with_features(pairs, fillers))
     label = _same_key("target", "truth").cast("int").alias("label")
-    scored = _score(pairs, materialize(pairs.join(known, QUERY).select("features", label)))
+    examples = lookup(pairs, known, QUERY, "inner").select("features", label)
+    scored = _score(pairs, materialize(examples))
     ranked = scored.select(*QUERY, "target", "score", (-F.col("score")).alias("place"))
     return queries.join(first_per_key(ranked, QUERY, ["place", "target"]), QUERY, "left")
 

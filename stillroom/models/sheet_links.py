@@ -2,7 +2,7 @@
 
 A link ties a feed record's name to a catalog flavor's, and a stock code ties the names on two of a
 vendor's sheets. Both are posed to the matcher as tasks with known answers, beside the open task of
-the sheet rows, so that it learns from candidates like those it has to judge.
+the sheet rows, so that it learns from candidates like those it has to score.
 """
 
 from __future__ import annotations

@@ -60,7 +60,7 @@ def type_measurements(rows: DataFrame, ids: Sequence[str], columns: Sequence[str
 
 
 def split_labels(rows: DataFrame, column: str) -> DataFrame:
-    """Add the parts of a product label such as ``DX Root Beer II Flavor (PG) **``.
+    """Add the parts of a product label such as ``DX Birch Sap II Flavor (PG) **``.
 
     They are ``base_name``, the bracketed ``qualifier``, ``version``, and the markers ``dx`` and
     ``starred``. Other punctuation is part of the name.

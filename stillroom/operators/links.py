@@ -66,9 +66,10 @@ def translate_identifiers(catalog: Catalog, entity: Entity, source: int, target:
     )
     mains = summary.filter(F.col("rows") > 1).select("identifier", "main_id")
     others = lookup(reached.filter(F.col("size") > 0), mains, ["identifier"], "inner")
+    offered = lookup(targets, others.filter(F.col("id") != F.col("main_id")), ["id"], "inner")
+    of_main = targets.withColumnRenamed("id", "main_id")
     further = (
-        lookup(targets, others.filter(F.col("id") != F.col("main_id")), ["id"], "inner")
-        .join(targets.withColumnRenamed("id", "main_id"), ["main_id", "target"], "left_anti")
+        lookup(offered, of_main, ["main_id", "target"], "left_anti")
         .groupBy("identifier")
         .agg(F.count_distinct("target").alias("further"))
     )

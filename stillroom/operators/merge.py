@@ -242,7 +242,7 @@ def decide_namesakes(
     """
     facts = match_by_natural_key(entity, records, table, updates).drop(*entity.natural_key)
     matched = records.join(known, "identifier", "left").join(
-        facts, F.col("identifier") == F.col("claimant"), "left"
+        with_values(facts, ["claimant"]), F.col("identifier") == F.col("claimant"), "left"
     )
     is_duplicate = F.col("claimant").isNull()
     is_new_key = ~is_duplicate & F.col("existing_id").isNull()

@@ -18,7 +18,11 @@ from stillroom.sources.tables import read_table
 
 
 def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the broken keys and links that Parquet tables cannot prevent."""
+    """List the broken keys and links that Parquet tables cannot prevent.
+
+    Findings on links are ``dangling_link``, ``repeated_link`` and ``shared_identifier``; on rows
+    ``unlinked``, ``null_key``, ``duplicate_key`` and ``no_vendor``. A sound catalog gives no rows.
+    """
     catalog = read_catalog(spark, data_dir)
     vendor_ids = catalog.vendor.select(F.col("id").alias("vendor_id"))
     without_vendor = lookup(catalog.flavor, vendor_ids, ["vendor_id"], "left_anti").select(
@@ -56,7 +60,11 @@ def catalog_listing(spark: SparkSession, data_dir: str, output: str | None = Non
 def translate_supplier_identifiers(
     spark: SparkSession, data_dir: str, source: int = 1, target: int = 2
 ) -> DataFrame:
-    """Translate one supplier's flavor identifiers into another's, marking gaps and ambiguity."""
+    """Translate one supplier's flavor identifiers into another's, marking gaps and ambiguity.
+
+    An identifier is ``translated`` only if its flavors have exactly one identifier of ``target``
+    between them. Otherwise it is ``dangling``, has ``no_target`` or is ``ambiguous``.
+    """
     catalog = read_catalog(spark, data_dir)
     counted = translate_identifiers(catalog, FLAVOR, source, target)
     targets = F.col("targets")
@@ -75,7 +83,11 @@ def translate_supplier_identifiers(
 
 
 def reconcile_vendor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the hand-kept company directory with the catalog's vendors, code by code."""
+    """Compare the hand-kept company directory with the catalog's vendors, code by code.
+
+    Sheets are imported under the directory's names, so a code on which the two ``differ`` would
+    create a second vendor. Case and padding are ignored.
+    """
     name = non_empty(fold("name"))
     directory = read_table(spark, data_dir, "vendor_directory").select(
         _plain_code("abbreviation"),
@@ -106,7 +118,10 @@ def reconcile_vendor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flavors_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the flavors that several vendors make, with their usual spelling and their densities."""
+    """List the flavors that several vendors make, with their usual spelling and their densities.
+
+    Flavors are grouped by ``name_key``. The usual spelling is the commonest exact name.
+    """
     flavors = read_catalog(spark, data_dir).flavor.select("vendor_id", "name", "density")
     named = derive(flavors, {"name_key": name_key("name")})
     keyed = materialize(named.filter(F.col("name_key") != ""))
@@ -125,7 +140,7 @@ def flavors_across_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_entity(catalog: Catalog, entity: Entity) -> DataFrame:
-    """Gather what is known about each id from all sides, then judge each id once."""
+    """Gather what is known about each id from all sides, then assess each id once."""
     rows, key = catalog.rows(entity), entity.natural_key
     pair = ["data_supplier_id", "identifier"]
     links = catalog.links(entity).groupBy(F.col(entity.link_column).alias("id"), *pair).count()

@@ -16,7 +16,11 @@ from stillroom.sources.catalog_store import read_catalog, seeded_store
 
 
 def flavor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the flavors that shared identifiers or equal names connect, under their lowest id."""
+    """Group the flavors that shared identifiers or equal names connect, under their lowest id.
+
+    Ties are followed through chains of any length, also across vendors. A cluster with several
+    vendors points to a wrong link or a wrong vendor id. The catalog is not changed.
+    """
     catalog = read_catalog(spark, data_dir)
     survivors = find_survivors(FLAVOR, catalog.flavor, catalog.flavor_identifier)
     roots = survivors.withColumn("id", F.col("survivor_id")).distinct()
@@ -59,7 +63,11 @@ def merge_duplicate_vendors(
 def misspelt_flavor_pairs(
     spark: SparkSession, data_dir: str, max_distance: int = 2, min_length: int = 6
 ) -> DataFrame:
-    """Find all pairs of a vendor's flavor names that differ by only a typing error or two."""
+    """Find all pairs of a vendor's flavor names that differ by only a typing error or two.
+
+    The import compares names exactly, so it lets each misspelling in as a flavor of its own. Names
+    are compared trimmed and in lower case; short ones are left out, being alike by chance.
+    """
     flavors = derive(read_catalog(spark, data_dir).flavor, {"text": fold("name")})
     long_enough = flavors.filter(F.length("text") >= min_length)
     names = materialize(long_enough.groupBy("vendor_id", "text").agg(F.min("id").alias("id")))

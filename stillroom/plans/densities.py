@@ -54,7 +54,10 @@ def density_outliers(
 
 
 def approx_density_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Estimate each vendor's low, middle and high density, to within 1 / ``accuracy`` in rank."""
+    """Estimate each vendor's low, middle and high density, to within 1 / ``accuracy`` in rank.
+
+    They serve as plausibility limits. Each estimate is a density that the vendor really has.
+    """
     estimates = F.percentile_approx("steps", list(QUANTILES.values()), accuracy)
     return (
         _known_densities(spark, data_dir)

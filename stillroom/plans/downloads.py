@@ -13,14 +13,17 @@ from stillroom.operators.numbering import totals_before
 from stillroom.schemas import FEED_ORDER, PAGE_SIZE
 from stillroom.scratch import materialize, save_table, save_tables
 from stillroom.sources.archives import restore_download
-from stillroom.sources.pages import UNREADABLE, page_number, until_unreadable
+from stillroom.sources.pages import PAGE_PREFIX, UNREADABLE, page_number, until_unreadable
 from stillroom.sources.tables import read_table
 
 _PAGES_PER_BLOCK = 10_000
 
 
 def read_flavor_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode the flavor pages into records with their feed position, and write the bad pages."""
+    """Decode the flavor pages into records with their feed position, and write the bad pages.
+
+    A page that is not one complete JSON array gives no records, not even its leading ones.
+    """
     feed = restore_download(spark, data_dir).flavors()
     save_table("bad_pages", feed.bad_pages(), output)
     return feed.records().withColumn("vendor_mix_sid", F.col("vendor.mix_sid")).drop("vendor")
@@ -44,12 +47,14 @@ def audit_feed_pages(
     return audit
 
 
-def audit_pages(pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+def audit_pages(
+    pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE_SIZE, prefix: str = PAGE_PREFIX
+) -> DataFrame:
     """The status of each feed's page numbers, up to its highest or to ``expected_pages``."""
     found = materialize(
         pages.select(
             "feed",
-            page_number("file_name").alias("page"),
+            page_number("file_name", prefix).alias("page"),
             "fault",
             F.array_size("elements").alias("records"),
         ).filter(F.col("page").isNotNull())
@@ -78,7 +83,11 @@ def audit_pages(pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE
 def read_pages_until_bad(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each feed's records up to its first unreadable page, and show what that leaves out."""
+    """Write each feed's records up to its first unreadable page, and show what that leaves out.
+
+    Pages are taken in the order of their names. Each is ``read``, ``failed`` or ``not_reached``. An
+    error object has no records, but does not stop the reading.
+    """
     feeds = dict(zip(("vendors", "flavors"), restore_download(spark, data_dir).feeds()))
     save_tables({name: until_unreadable(feed).records() for name, feed in feeds.items()}, output)
 
@@ -123,7 +132,10 @@ def profile_fields(pages: DataFrame) -> DataFrame:
 
 
 def compare_feed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the flavor records added, removed or edited since the earlier download."""
+    """List the flavor records added, removed or edited since the earlier download.
+
+    Densities are compared as numbers. A record that was lost with a bad page counts as removed.
+    """
     newer = restore_download(spark, data_dir).flavors().records()
     return compare_feeds(read_table(spark, data_dir, "flavor_feed"), newer)
 

@@ -35,7 +35,11 @@ _CONTENT = {
 
 
 def duplicate_feed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the identifiers that a feed repeats, and in how many variants."""
+    """List the identifiers that a feed repeats, and in how many variants.
+
+    One variant means that a record was merely listed again, as happens when pages shift during a
+    download. More mean that it was edited in between.
+    """
     feeds = read_feeds(spark, data_dir)
     return stack([_repeats(FLAVOR, feeds.flavors), _repeats(VENDOR, feeds.vendors)])
 
@@ -43,7 +47,11 @@ def duplicate_feed_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_duplicate_flavors(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """Rank the confirmed records that share a catalog vendor and a name, and name the winner."""
+    """Rank the confirmed records that share a catalog vendor and a name, and name the winner.
+
+    An import links only the first of them in feed order. Records are grouped by vendor id, so two
+    identifiers of one vendor share their groups; a record whose vendor has no link is left out.
+    """
     flavors = filter_confirmed(project_flavors(read_table(spark, data_dir, "flavor_feed")))
     vendor_links = read_catalog(spark, data_dir).vendor_identifier
     resolved = resolve_vendor_ids(flavors, vendor_links, supplier)
@@ -55,7 +63,11 @@ def rank_duplicate_flavors(
 def orphan_vendor_references(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """List the vendors that confirmed flavors name but the feed lacks, with their catalog rows."""
+    """List the vendors that confirmed flavors name but the feed lacks, with their catalog rows.
+
+    An import refuses such flavors even if the catalog knows the vendor, so a known vendor here
+    usually means that a vendor page was lost.
+    """
     orphans = (
         orphaned_flavors(read_feeds(spark, data_dir))
         .groupBy("vendor_identifier")
@@ -82,7 +94,10 @@ def orphan_vendor_references(
 def cross_supplier_collisions(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """List the rows that an import would reach only through another supplier's equal identifier."""
+    """List the rows that an import would reach only through another supplier's equal identifier.
+
+    With the match scope ``any``, these rows would be overwritten by an unrelated record.
+    """
     catalog, feeds = read_catalog(spark, data_dir), read_feeds(spark, data_dir)
     return stack(
         _collisions(entity, feed, catalog, supplier)
@@ -127,7 +142,11 @@ def preview_flavor_changes(
 def stale_flavor_links(
     spark: SparkSession, data_dir: str, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """List the linked flavors that the source no longer stands by, since imports never delete."""
+    """List the linked flavors that the source no longer stands by, since imports never delete.
+
+    The ``reason`` is ``absent`` if the feed has none of a flavor's identifiers, else ``rejected``
+    if one of their records is, else ``unconfirmed``.
+    """
     standing = (
         read_table(spark, data_dir, "flavor_feed")
         .groupBy(F.col("mix_sid").alias("identifier"))

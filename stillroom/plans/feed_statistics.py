@@ -23,7 +23,11 @@ _SKETCH_BITS = 14
 def approx_vendor_distincts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write a small summary per vendor and day, and estimate distinct counts from those alone."""
+    """Write a small summary per vendor and day, and estimate distinct counts from those alone.
+
+    Set against the exact number of records, the distinct identifiers and names show how much of a
+    vendor's feed is repetition.
+    """
     summaries = summarise_days(read_table(spark, data_dir, "flavor_feed"))
     return estimate_distincts(save_table("daily_summaries", summaries, output))
 
@@ -75,7 +79,11 @@ def frequent_flavor_names(
 def vendor_range_overlap(
     spark: SparkSession, data_dir: str, min_overlap: Fraction = Fraction(1, 2), min_shared: int = 5
 ) -> DataFrame:
-    """Find the pairs of vendors whose ranges are largely the same: resellers or double entries."""
+    """Find the pairs of vendors whose ranges are largely the same: resellers or double entries.
+
+    A range is the set of a vendor's names, trimmed and in lower case. ``overlap`` is the share of
+    all names in either range that both have. No qualifying pair is missed.
+    """
     names = with_values(_folded_names(spark, data_dir), ["vendor_identifier"])
     pairs = overlapping_sets(names.toDF("set_id", "member"), min_overlap, min_shared)
     union = F.col("names_a") + F.col("names_b") - F.col("shared")

@@ -40,7 +40,10 @@ _RUN_SCHEMA = (
 def import_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """Import the latest download into the catalog, and say what became of each record."""
+    """Import the latest download into the catalog, and say what became of each record.
+
+    Bad pages and invalid records are set aside with their reasons, and everything else is loaded.
+    """
     store = seeded_store(spark, data_dir, output)
     download = restore_download(spark, data_dir)
     result = import_download(spark, download.folder, store.location, MergeOptions(supplier))
@@ -50,7 +53,11 @@ def import_catalog(
 def import_catalog_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Import the feeds only if every record is valid, and count the records of each status."""
+    """Import the feeds only if every record is valid, and count the records of each status.
+
+    One invalid record leaves the whole catalog as it was. ``committed`` tells which happened, and
+    the sizes are those that a reader finds afterwards.
+    """
     store = seeded_store(spark, data_dir, output)
     feeds = read_feeds(spark, data_dir)
     validated = materialize(validate_feeds(feeds))
@@ -72,7 +79,11 @@ def import_catalog_strict(
 
 
 def first_catalog_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build a catalog from the feeds alone, numbered from 1 in the order of the natural keys."""
+    """Build a catalog from the feeds alone, numbered from 1 in the order of the natural keys.
+
+    The ids have no gaps and are the same on every run. Returns each flavor with its vendor and the
+    identifier of the record that created it.
+    """
     store = CatalogStore(spark, output or scratch_folder(spark, "catalog"))
     load = import_feeds(store, read_feeds(spark, data_dir), MergeOptions(id_order="key")).load
     vendors = load.vendors.inserted.select(
@@ -128,13 +139,19 @@ def import_until_stable(
 
 
 def append_vendors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the latest download's vendors under their own ids; a failing record stops no other."""
+    """Append the latest download's vendors under their own ids; a failing record stops no other.
+
+    Unlike an import it matches no names and adds no links, and a second run inserts nothing.
+    """
     pages = restore_download(spark, data_dir).files("vendors")
     return append_vendor_files(pages, seeded_store(spark, data_dir, output))
 
 
 def import_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import the products in vendors' sheet files, and say what became of each."""
+    """Import the products in vendors' sheet files, and say what became of each.
+
+    Vendors come from the company directory, so the products of one that it lacks are invalid.
+    """
     products, result = import_sheet_folder(
         restore_sheets(spark, data_dir),
         read_table(spark, data_dir, "vendor_directory"),

@@ -16,7 +16,10 @@ from stillroom.sources.tables import read_feeds
 
 
 def merge_vendors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the vendor table after the feed's updates and inserts, with each row's action."""
+    """Write the vendor table after the feed's updates and inserts, with each row's action.
+
+    ``old_id`` is null for a new vendor.
+    """
     merge = _vendor_merge(spark, data_dir)
     return save_table("vendor", merge.rows_with_action(), output).select(
         "id", merge.old_id("id").alias("old_id"), "name", "slug", "code", "action"
@@ -24,7 +27,10 @@ def merge_vendors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def link_vendors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the vendor links, and return those added for new and for adopted vendors."""
+    """Write the vendor links, and return those added for new and for adopted vendors.
+
+    ``old_id`` is the adopted vendor's id, and null for a link to a new one.
+    """
     merge = _vendor_merge(spark, data_dir)
     save_table("vendor_identifier", merge.links(), output)
     return merge.new_links.select(
@@ -61,7 +67,10 @@ def merge_flavors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def link_flavors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the flavor links, and return those added for new and for adopted flavors."""
+    """Write the flavor links, and return those added for new and for adopted flavors.
+
+    ``old_id`` is the adopted flavor's id, and null for a link to a new one.
+    """
     merge = _load(spark, data_dir).flavors
     save_table("flavor_identifier", merge.links(), output)
     return merge.new_links.select(
@@ -75,7 +84,11 @@ def link_flavors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def load_report_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the outcomes that an import would give each vendor's flavor records."""
+    """Count the outcomes that an import would give each vendor's flavor records.
+
+    Vendors are told apart by their identifier in the feed; records without one count under the
+    empty string. The counts of a row add up to its ``records``.
+    """
     outcomes = _load(spark, data_dir).outcomes().filter(F.col("entity") == "flavor")
     vendor = F.coalesce("vendor_identifier", F.lit("")).alias("vendor_identifier")
     return outcomes.groupBy(vendor).agg(

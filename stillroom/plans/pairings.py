@@ -10,12 +10,20 @@ from stillroom.sources.tables import read_table
 
 
 def description_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which of a vendor's other products each product's tasting notes name."""
+    """Find which of a vendor's other products each product's tasting notes name.
+
+    Notes name other products to recommend them as pairings. Only whole words match, whatever their
+    case and the punctuation between them.
+    """
     return find_mentions(tasting_notes(read_table(spark, data_dir, "sheet_rows")))
 
 
 def pairing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each vendor's products by PageRank over the mentions in its tasting notes."""
+    """Score each vendor's products by PageRank over the mentions in its tasting notes.
+
+    A high score marks a product that much of the range is meant to be mixed with. Each vendor's
+    scores add up to 1.
+    """
     notes = tasting_notes(read_table(spark, data_dir, "sheet_rows"))
     products = notes.select("vendor_code", "product").distinct().toDF("graph", "node")
     mentions = find_mentions(notes).drop("descriptions").toDF("graph", "node", "target")

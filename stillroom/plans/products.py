@@ -19,19 +19,31 @@ KEY_CELLS = ("name", "sku", "gallon_sku")
 
 
 def consolidate_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one typed row per vendor and product, from the most trusted sheet for each value."""
+    """Write one typed row per vendor and product, from the most trusted sheet for each value.
+
+    Rows belong to one product if their names have the same ``name_key``. Sheets are trusted in the
+    order of ``schemas.LAYOUTS``, and within a sheet the earlier row.
+    """
     rows = rank_product_rows(read_table(spark, data_dir, "sheet_rows"))
     return save_table("products", consolidate_products(rows), output)
 
 
 def sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products whose sheets disagree on a number, with the value that wins."""
+    """List the products whose sheets disagree on a number, with the value that wins.
+
+    Sheets differ in precision, so flash points are compared in whole degrees and the other numbers
+    to two places.
+    """
     conflicts = find_conflicts(rank_product_rows(read_table(spark, data_dir, "sheet_rows")))
     return conflicts.withColumn("chosen_row_id", F.col("chosen_rank.row_id")).drop("chosen_rank")
 
 
 def match_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the names in each vendor's sales sheets with those in its measurement sheets."""
+    """Pair the names in each vendor's sales sheets with those in its measurement sheets.
+
+    A vendor spells one product differently from sheet to sheet. ``tier`` says how a pair was found,
+    or why a name stayed alone.
+    """
     rows = clean_cells(read_table(spark, data_dir, "sheet_rows"), ["name"])
     layout = F.col("layout")
     return match_names(

@@ -31,7 +31,11 @@ from stillroom.sources.versions import Version, VersionedFolder
 def export_feed_pages(
     spark: SparkSession, data_dir: str, output: str | None = None, supplier: int = FEED_SUPPLIER
 ) -> DataFrame:
-    """Export the flavors as numbered JSON pages in the feed's format, and return what they hold."""
+    """Export the flavors as numbered JSON pages in the feed's format, and return what they hold.
+
+    Flavors are written in id order, under the supplier's smallest identifier for them and for their
+    vendor. The result is read back from the files.
+    """
     records = catalog_as_feed(read_catalog(spark, data_dir), supplier)
     location = VersionedFolder(spark, output or scratch_folder(spark, "export"))
     with location.publishing("flavors") as folder:
@@ -69,7 +73,11 @@ def catalog_as_feed(catalog: Catalog, supplier: int) -> DataFrame:
 def publish_markdown_sheets(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish each vendor's delimited sheets as Markdown tables, and return their lines."""
+    """Publish each vendor's delimited sheets as Markdown tables, and return their lines.
+
+    Cells are shown as received; only pipes and line breaks are made safe. The result is read back
+    from the files.
+    """
     location = VersionedFolder(spark, output or scratch_folder(spark, "markdown"))
     with location.publishing("sheets") as folder:
         write_pipe_tables(read_table(spark, data_dir, "sheet_rows"), DELIMITED_LAYOUTS, folder)

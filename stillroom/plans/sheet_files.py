@@ -39,7 +39,11 @@ def read_name_lists(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the Markdown twin of each delimited sheet still shows the same rows."""
+    """Check that the Markdown twin of each delimited sheet still shows the same rows.
+
+    Cells are compared after cleaning. The order of rows does not matter, but their repeats do. The
+    status is ``in_sync``, ``outdated`` or ``no_twin``.
+    """
     name = F.col("file_name")
     files = read_table(spark, data_dir, "sheet_files").filter(name.rlike(r"\.csv(\.md)?\z"))
     is_twin, sheet = name.endswith(".md"), F.regexp_replace(name, r"\.md\z", "").alias("file_name")
@@ -68,7 +72,11 @@ def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each scraped name among its vendor's flavors, as a whole or as the scraper cut it."""
+    """Find each scraped name among its vendor's flavors, as a whole or as the scraper cut it.
+
+    A ``whole`` match comes before a ``cut`` one. A flavor is named only if it is the sole
+    candidate.
+    """
     lines = parse_sheets(read_table(spark, data_dir, "sheet_files"), NAME_LIST)
     listed = with_values(lines, ["name"]).select("vendor_code", "name").distinct()
     catalog = read_catalog(spark, data_dir)

@@ -49,7 +49,11 @@ def lab_compound_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the gravity and flash points of products by their combination of ingredients."""
+    """Show the gravity and flash points of products by their combination of ingredients.
+
+    The carrier decides both, and with them how a product may be shipped. A flash point given as a
+    lower bound never counts as low.
+    """
     rows = read_table(spark, data_dir, "sheet_rows")
     ingredients = product_ingredients(rows, read_table(spark, data_dir, "ingredient_terms"))
     measured = rows.filter(F.col("specific_gravity").isNotNull() | F.col("flash_point").isNotNull())

@@ -44,7 +44,7 @@ def read_files(
     scan = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(folder.path)
     if max_bytes is not None:
         scan = scan.filter(F.col("length") <= max_bytes)
-    return _as_text(scan, folder).unionByName(passed_over_files(spark, folder.path, pattern))
+    return passed_over_files(spark, folder.path, pattern).unionByName(_as_text(scan, folder))
 
 
 def stream_files(

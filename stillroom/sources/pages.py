@@ -26,6 +26,7 @@ from stillroom.sources.folders import Folder
 from stillroom.sources.tables import empty_table
 
 PAGE_PATTERN = "*.json"
+PAGE_PREFIX = "page"
 
 # The fields that are read from a feed's records. Density is text until it is validated.
 FLAVOR_RECORD = (
@@ -182,12 +183,14 @@ def write_json_pages(
     )
     listed = F.array_join(F.sort_array(F.collect_list("record"))["json"], ",")
     pages = numbered.groupBy("page").agg(F.concat(F.lit("["), listed, F.lit("]")).alias("body"))
-    write_files(pages.withColumn("file_path", F.format_string("page%d.json", "page")), path)
+    file_path = F.format_string(f"{PAGE_PREFIX}%d.json", "page")
+    write_files(pages.withColumn("file_path", file_path), path)
 
 
-def page_number(file_name: Column | str) -> Column:
-    """The N of ``pageN.json``; null for any other name."""
-    return F.regexp_extract(file_name, r"\Apage([1-9][0-9]{0,7})\.json\z", 1).try_cast("bigint")
+def page_number(file_name: Column | str, prefix: str = PAGE_PREFIX) -> Column:
+    """The N of ``<prefix>N.json``; null for any other name."""
+    pattern = rf"\A\Q{prefix}\E([1-9][0-9]{{0,7}})\.json\z"
+    return F.regexp_extract(file_name, pattern, 1).try_cast("bigint")
 
 
 def _decode_fields(fields: StructType, path: str) -> list[Column]:

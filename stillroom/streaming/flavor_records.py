@@ -29,7 +29,11 @@ def stream_flavor_updates(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Bring the table of each identifier's newest record up to date."""
+    """Bring the table of each identifier's newest record up to date.
+
+    An identifier whose newest record is unconfirmed or rejected stays in the table, as not
+    ``active``.
+    """
     store = StreamStore(spark, output or scratch_folder(spark, "flavor-updates"))
     records = stream_table(spark, data_dir, "flavor_feed", files_per_batch)
     store.consume(newest_records(records), lambda rows: {NEWEST_RECORDS: rows}, mode="update")

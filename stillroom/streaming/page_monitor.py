@@ -30,7 +30,11 @@ def stream_page_monitor(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Bring the hourly counts of pages, records, bad pages and late pages up to date."""
+    """Bring the hourly counts of pages, records, bad pages and late pages up to date.
+
+    A page counts in the hour in which it was requested. Rising numbers of bad or late pages show
+    that the source is struggling while there is still time to slow the download.
+    """
     store = StreamStore(spark, output or scratch_folder(spark, "page-monitor"))
     pages = stream_table(spark, data_dir, "feed_pages", files_per_batch)
     store.consume(count_by_hour(pages), lambda hours: {HOURLY_COUNTS: hours}, mode="update")

@@ -2,7 +2,7 @@
 
 A stream-stream join would keep all waiting flavors of a large vendor in one state partition, and
 its watermark would drop records that are read out of order. Here the state is two tables, joined
-like any others. A flavor is judged again whenever an earlier record of its vendor is read, so only
+like any others. A flavor is decided again whenever an earlier record of its vendor is read, so only
 the landing times decide, never the order of reading.
 """
 
@@ -65,7 +65,7 @@ def stream_vendor_wait(
     return stack(store.table(version, name, FLAVORS.schema) for name in apart).drop("landed_at")
 
 
-def judge_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
+def decide_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
     """Give each flavor its ``status`` by the earliest known record of its vendor."""
     landed_at, vendor = F.col("landed_at"), F.col("vendor")
     in_time = vendor["landed_at"] <= landed_at + F.expr(f"interval {MAX_WAIT}")
@@ -91,4 +91,4 @@ def _advance(store: StreamStore, arrivals: DataFrame) -> Changes:
     changed = earliest.filter("is_new").drop("is_new")
     affected = lookup(store.history(FLAVORS), changed, key, "left_semi").select(*_FLAVOR).distinct()
     flavors = arrivals.filter(F.col("vendor").isNull()).select(*_FLAVOR).unionByName(affected)
-    return {VENDORS: changed, FLAVORS: judge_flavors(flavors, earliest)}
+    return {VENDORS: changed, FLAVORS: decide_flavors(flavors, earliest)}

@@ -18,9 +18,9 @@ NBSP = "\N{NO-BREAK SPACE}"
 
 NAMES = [
     *("Fig", "fig", " Fig", f"Fig{NBSP}", "FIG Flavor", '"Fig"', "Plum", "Plums", "Sloe", "Aloe"),
-    *("Double Apple", "Apple (Double)", "Double Aple", "Crème Brûlée", "Creme Brulee", "NA"),
-    *("Rum & Raisin", "Raisin and Rum", "Rum", "Baker's Rye", "Baker", "Moscato", "Moscoto"),
-    *("DX Cola II Flavor (PG) **", "Cola v12 ((x) y) () v3", "DX", "***", "Flavor", "", None),
+    *("Twin Pear", "Pear (Twin)", "Twin Per", "Crème Brûlée", "Creme Brulee", "NA"),
+    *("Rum & Raisin", "Raisin and Rum", "Rum", "Baker's Rye", "Baker", "Medlar", "Medlor"),
+    *("DX Mead II Flavor (PG) **", "Mead v12 ((x) y) () v3", "DX", "***", "Flavor", "", None),
     *("霧果 🍓 Sorbet", "霧果 🍇 Sorbet", 'Say "Hi" | Bye', "🍓" * 200, "x" * 201),
 ]
 VENDOR_NAMES = ["Alder", "alder ", "Birch", "Cedar", "Dogwood", "Elm", "Fir", "", None, "y" * 201]
@@ -42,10 +42,10 @@ RATES = [
 ]
 DESCRIPTIONS = [
     "Propylene Glycol andTriacetin with NATURAL & Artifical notes.",
-    "Alcohol, ethanol and artificial things. Try it with fig, or Double  Apple!",
+    "Alcohol, ethanol and artificial things. Try it with fig, or Twin  Pear!",
     '"Goes with ""Plum"" and rum & raisin, not with plums or figs."',
     "Sloe\r\nsloe | crème brûlée, Baker's rye",
-    *("Moscato", "", "NA", None),
+    *("Medlar", "", "NA", None),
 ]
 TEXTS = [
     *("0123", "123", "65E17", "Fruit", "fruit\t", "none"),

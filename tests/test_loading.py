@@ -90,9 +90,9 @@ def test_appending_keeps_existing_vendors_and_inserts_only_once(spark, download,
 
 def test_sheets_are_imported_by_their_file_names(spark, tmp_path):
     sheets = {
-        "ald_sku1.csv": "Name,SKU,Gallon,SG\nDouble Apple Flavor,007,,1.2\n",
+        "ald_sku1.csv": "Name,SKU,Gallon,SG\nTwin Pear Flavor,007,,1.2\n",
         "ald_sku1.csv.md": "Name | SKU\n--- | ---\nOnly In The Twin | 1\n",
-        "ald_physical2.md": "Name | SKU | SG\n--- | --- | ---\nApple (Double) | 7 | 1.04449\n",
+        "ald_physical2.md": "Name | SKU | SG\n--- | --- | ---\nPear (Twin) | 7 | 1.04449\n",
         "readme.md": "a | b\n-|-\nNot A Sheet | 1\n",
     }
     folder = write_folder(tmp_path / "sheets", sheets)
@@ -101,8 +101,8 @@ def test_sheets_are_imported_by_their_file_names(spark, tmp_path):
     assert command(spark, "import-sheets", folder, directory, data_dir) == 0
 
     store = CatalogStore(spark, data_dir)
-    assert store.read().flavor.collect() == [(1, 1, "Apple (Double)", None, Decimal("1.0445"))]
-    assert store.read().flavor_identifier.collect() == [(1, 4, "ALD:apple double")]
+    assert store.read().flavor.collect() == [(1, 1, "Pear (Twin)", None, Decimal("1.0445"))]
+    assert store.read().flavor_identifier.collect() == [(1, 4, "ALD:pear twin")]
     conflicts = store.table(store.latest(), "sheet_conflicts", "field string, chosen double")
     assert conflicts.collect() == [("specific_gravity", 1.04)]
 
@@ -121,6 +121,14 @@ def test_tidying_keeps_the_previous_version_readable(spark, tmp_path):
     assert tuple(difference.values()) == ("vendor", 9, "removed", "link", "2:dangling", None)
 
 
+def test_pages_of_any_prefix_can_be_audited(spark, tmp_path):
+    pages = {"flavors/p.1.json": [{}] * 100, "flavors/p.3.json": [{}], "flavors/pa4.json": []}
+    folder, report = write_folder(tmp_path / "download", pages), tmp_path / "audit.parquet"
+    assert command(spark, "audit-pages", folder, "--prefix", "p.", "--report", report) == 0
+    statuses = {row["page"]: row["status"] for row in read_rows(tmp_path, "audit")}
+    assert statuses == {2: "missing", 3: "short"}
+
+
 def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path):
     flavors = [(n, 1, None, None, Decimal(density)) for n, density in enumerate("11119")]
     data_dir = write_tables(tmp_path, flavor=flavors)

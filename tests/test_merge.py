@@ -9,7 +9,7 @@ import pytest
 
 from stillroom.catalog import CATALOG_TABLES, Catalog, Feeds
 from stillroom.operators.merge import MergeOptions
-from stillroom.operators.sync import Load, sync_catalog
+from stillroom.operators.sync import Load, sync_again, sync_catalog
 from stillroom.plans.imports import import_until_stable
 from stillroom.schemas import TABLES
 from stillroom.sources.catalog_store import read_catalog
@@ -129,6 +129,18 @@ def test_links_follow_the_names_from_before_the_updates(worked_load):
     ]
 
 
+def test_adopted_rows_take_their_values_in_the_next_load(worked_load):
+    changes = sync_again(worked_load).changes()
+    assert changes.vendor.collect() == [(2, "Birch", "birch", "BIR")]
+    # f1 precedes f7 among the identifiers of flavor 10, so f7 becomes a row without a link.
+    assert sorted(changes.flavor.collect()) == [
+        (11, 2, "Plum", "plum", Decimal("1.05")),
+        (12, 1, "Sloe", "sloe-a", None),
+        (23, 1, "Fig", None, None),
+    ]
+    assert changes.flavor_identifier.collect() == [(13, 2, "f11")]
+
+
 @pytest.mark.parametrize("scope, outcome", [("any", "updated"), ("supplier", "inserted")])
 def test_another_suppliers_link_updates_only_within_scope(spark, scope, outcome):
     load = run_load(

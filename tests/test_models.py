@@ -111,8 +111,8 @@ def test_fillers_are_the_words_that_one_spelling_tends_to_lack(spark):
 
 
 def test_without_known_pairs_the_matcher_trusts_equal_keys_only(spark, tmp_path):
-    rows = [(1, "ALD", "shop", "Apple (Double)"), (2, "ALD", "shop", "Double Aple")]
-    flavors = [(7, 1, "Double Apple", None, None)]
+    rows = [(1, "ALD", "shop", "Pear (Twin)"), (2, "ALD", "shop", "Twin Per")]
+    flavors = [(7, 1, "Twin Pear", None, None)]
     vendors = [(1, "Alder", None, "ALD")]
     data_dir = write_tables(tmp_path, sheet_rows=rows, vendor=vendors, flavor=flavors)
     assert rows_of(learn_name_matcher(spark, data_dir), "row_id", "flavor_id") == {(1, 7): 1}

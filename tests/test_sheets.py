@@ -86,8 +86,8 @@ def test_densities(spark):
 
 def test_labels(spark):
     expected = {
-        "Root Beer Flavor (PG) **": ("Root Beer", "PG", None, False, True),
-        "DX Cola V2 II": ("Cola", None, 2, True, False),
+        "Birch Sap Flavor (PG) **": ("Birch Sap", "PG", None, False, True),
+        "DX Mead V2 II": ("Mead", None, 2, True, False),
         "Al's Rum & Fig-Haw DX v1234": ("Al's Rum & Fig-Haw DX v1234", None, None, False, False),
         "a(b(c)d)": ("a(b d)", "c", None, False, False),
         "DX**Flavor": (None, None, None, True, True),
@@ -97,7 +97,7 @@ def test_labels(spark):
 
 
 def test_name_keys(spark):
-    expected = {"Apple (Double) Flavor": "apple double", "RUM&Éclair": "and eclair rum", "**": ""}
+    expected = {"Pear (Twin) Flavor": "pear twin", "RUM&Éclair": "and eclair rum", "**": ""}
     assert dict(cells(spark, expected).select("raw", name_key("cell")).collect()) == expected
 
 
@@ -156,14 +156,14 @@ def test_a_joined_vocabulary_finds_what_an_inlined_one_finds(spark, odd_data):
 
 
 def test_names_are_paired_only_where_there_is_no_doubt(spark):
-    left = ["Fig", "Apple (Double)", "Moscoto", "Quince", "Rum & Haw", "Haw and Rum", "Yuzu"]
-    right = ["Fig", "Double Apple", "Moscato", "Quinces", "Quinze", "Rum Haw And"]
+    left = ["Fig", "Pear (Twin)", "Medlor", "Quince", "Rum & Haw", "Haw and Rum", "Yuzu"]
+    right = ["Fig", "Twin Pear", "Medlar", "Quinces", "Quinze", "Rum Haw And"]
     schema = "k int, name string"
     sides = (table(spark, [(1, name) for name in names], schema) for names in (left, right))
     assert set(rows_of(match_names(*sides, ["k"]).drop("k"))) == {
         ("Fig", "Fig", "exact", None),
-        ("Apple (Double)", "Double Apple", "normalised", None),
-        ("Moscoto", "Moscato", "fuzzy", 1),
+        ("Pear (Twin)", "Twin Pear", "normalised", None),
+        ("Medlor", "Medlar", "fuzzy", 1),
         *((name, None, "ambiguous", None) for name in left[3:6]),
         *((None, name, "ambiguous", None) for name in right[3:]),
         ("Yuzu", None, "unmatched", None),
