@@ -80,6 +80,10 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -15,8 +15,9 @@ from tests.odd_rows import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session that retries a failed task once, as a cluster would."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",

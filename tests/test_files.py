@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from stillroom.sources.files import read_files, write_files, write_lines
@@ -21,6 +22,20 @@ def test_files_survive_a_round_trip_under_their_exact_names(spark, tmp_path):
     assert {path.name for path in folder.iterdir()} == {*bodies, "deeper"}
 
 
+def test_a_task_that_dies_half_way_is_simply_run_again(spark, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 30 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            yield batch
+
+    bodies = {f"{n}.txt": str(n) * 20_000 for n in range(100)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = table(spark, list(bodies.items()), FILES).coalesce(1)
+        write_files(rows.mapInArrow(die_once, FILES), str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == bodies
+
+
 def test_a_path_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out"):
         write_files(table(spark, [("../outside", "x")], FILES), str(tmp_path / "inside"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from stillroom import plans, scratch, streaming
 from stillroom.catalog import CATALOG_TABLES
 from stillroom.jobs import all_jobs
+from tests.builders import plan_of
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
@@ -35,7 +36,7 @@ UNSCALABLE = {
 
 
 def assert_scales(rows: DataFrame) -> DataFrame:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
     return rows
 

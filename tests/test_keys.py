@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, mark_conflicts
 from stillroom.operators.numbering import assign_ids, exact_medians, rank_duplicates, totals_before
-from tests.builders import rows_of, settings, table
+from tests.builders import plan_of, rows_of, settings, table
 
 SCHEMA = "key string, position int, amount int"
 
@@ -35,10 +35,6 @@ def groups(rows) -> list[list[tuple]]:
     return [list(group) for _, group in groupby(rows, itemgetter(0))]
 
 
-def plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_gives_what_a_join_gives(spark, how):
     left = table(spark, [("a", 1, 1), ("", 2, 2), (None, 3, 3), ("b", 4, 4)], SCHEMA)
@@ -60,8 +56,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark):
     with settings(spark, as_if_large):
         looked_up, joined = lookup(skewed, sizes, ["key"]), skewed.join(sizes, "key", "left")
         assert looked_up.toArrow().num_rows == joined.toArrow().num_rows
-    assert "skew=true" in plan(looked_up)
-    assert "skew=true" not in plan(joined)
+    assert "skew=true" in plan_of(looked_up)
+    assert "skew=true" not in plan_of(joined)
 
 
 def test_first_per_key_keeps_whole_rows_with_their_nulls(spark):
@@ -111,4 +107,4 @@ def test_medians_are_exact(shuffled, rows):
 
 def test_a_derived_column_is_not_recomputed_by_a_filter(spark):
     hashed = derive(spark.range(9), {"digest": F.md5(F.col("id").cast("string"))})
-    assert plan(hashed.filter(F.col("digest") > "a")).count("md5(") == 1
+    assert plan_of(hashed.filter(F.col("digest") > "a")).count("md5(") == 1

@@ -12,11 +12,12 @@ from stillroom.functions.text import name_key
 from stillroom.operators.cells import clean_cells, split_labels, type_measurements, type_usage_rates
 from stillroom.operators.ingredients import find_ingredients
 from stillroom.operators.name_matching import match_names
+from stillroom.plans.sheet_reports import usage_rate_rollup
 from stillroom.schemas import TABLES
 from stillroom.sources.archives import restore_sheets
 from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
 from stillroom.sources.tables import read_table
-from tests.builders import rows_of, settings, table
+from tests.builders import plan_of, rows_of, settings, table
 from tests.odd_rows import NBSP
 
 
@@ -148,6 +149,12 @@ def test_files_read_in_blocks_give_the_same_rows(spark, partitioned, odd_data, s
         assert rows_of(folder.read(sheet_format)) == whole
 
 
+def test_cleaning_and_typing_let_filters_and_projections_reach_the_scan(spark, odd_data):
+    plan = plan_of(usage_rate_rollup(spark, odd_data))
+    assert "EqualTo(layout,rates)" in plan
+    assert "struct<vendor_code:string,layout:string,use_rate:string,category:string>" in plan
+
+
 def test_a_joined_vocabulary_finds_what_an_inlined_one_finds(spark, odd_data):
     rows, vocabulary = (read_table(spark, odd_data, t) for t in ("sheet_rows", "ingredient_terms"))
     inlined = rows_of(find_ingredients(rows, ["row_id"], vocabulary))
