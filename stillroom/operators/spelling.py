@@ -1,17 +1,18 @@
 """An exact edit-distance join that does not compare all pairs.
 
 Cut a text into k + 1 segments: k edits must leave one of them intact, close to its old place (Li,
-Deng, Wang and Feng, "Pass-Join", 2011). So only texts that share such a segment are compared.
+Deng, Wang and Feng, "Pass-Join", 2011). So one side's texts are indexed under their segments, the
+other side's probe for them, and only texts that meet in such a block are compared.
 
 Product names share whole words, so in a large range many names share a segment. Such a crowded
 block is not compared either. Its texts are within k edits only if they still are without the common
-segment, so the same step is applied to what remains of them, until every block is small.
+segment, so the same step is applied to the rest of them, until every block is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from stillroom.scratch import materialize
 # A block with more indexed texts than this is split further.
 MAX_BLOCK_SIZE = 128
 
+# The rests indexed in a block have one ``width``, and agree in so many first and last characters.
+_SHAPE = ("width", "head", "tail")
+
 
 def near_pairs(
     left: DataFrame,
@@ -37,8 +41,8 @@ def near_pairs(
     within ``left`` are returned, each once, the smaller text on the left.
     """
     within_one = right is None
-    indexed = left.select(*keys, "text")
-    probing = indexed if within_one else right.select(*keys, "text")
+    indexed = _in_first_block(left, keys)
+    probing = indexed if within_one else _in_first_block(right, keys)
     growths = range(0 if within_one else -max_distance, max_distance + 1)
     candidates = _candidates(indexed, probing, keys, growths, max_distance, max_block_size)
 
@@ -47,13 +51,29 @@ def near_pairs(
         candidates = candidates.filter(texts[0] != texts[1])
         texts = [F.least(*texts), F.greatest(*texts)]
     distance = F.levenshtein("indexed_text", "text", max_distance)
-    flipped = F.bit_count(F.col("letters").bitwiseXOR(F.col("indexed_letters")))
+    flipped = F.bit_count(F.col("parities").bitwiseXOR(F.col("indexed_parities")))
     pairs = candidates.filter((flipped <= 2 * max_distance) & (distance >= 0)).select(
         *keys, texts[0].alias("left_text"), texts[1].alias("right_text"), distance.alias("distance")
     )
     return pairs.distinct()
 
 
+def _in_first_block(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``parities`` has a bit per letter and digit with an odd count; an edit flips up to two."""
+    is_odd = "(octet_length(text) ^ octet_length(replace(text, '{}'))) & 1L"
+    bits = (f"shiftleft({is_odd.format(c)}, {n})" for n, c in enumerate(ascii_lowercase + digits))
+    summarised = derive(texts.select(*keys, "text"), {"parities": F.expr(" | ".join(bits))})
+    return summarised.withColumns(
+        {
+            "block": F.xxhash64(F.lit(0), *keys),
+            "rest": F.col("text"),
+            "width": F.lit(None).cast("int"),
+            "head": F.lit(0),
+            "tail": F.lit(0),
+        }
+    )
+
+
 def _candidates(
     indexed: DataFrame,
     probing: DataFrame,
@@ -73,8 +93,6 @@ def _candidates(
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= max_distance - segment
     ]
-    start = {"block": F.xxhash64(F.lit(0), *keys), "rest": F.col("text"), "letters": _letters()}
-    indexed, probing = derive(indexed, start), derive(probing, start)
     found = []
     while True:
         indexed = _split_blocks(indexed, own_places, segments)
@@ -84,21 +102,36 @@ def _candidates(
         is_done = crowded.isEmpty()
         small = indexed if is_done else lookup(indexed, crowded, ["block"], "left_anti")
         entries = small.drop("rest").withColumnsRenamed(
-            {"text": "indexed_text", "letters": "indexed_letters"}
+            {"text": "indexed_text", "parities": "indexed_parities"}
         )
         # The planner does not count the copies of each text, and might broadcast them.
         found.append(lookup(probing, entries.hint("shuffle_hash"), ["block", *keys], "inner"))
         if is_done:
             return stack(found)
-        indexed = materialize(lookup(indexed, crowded, ["block"], "left_semi"))
-        probing = materialize(lookup(probing, crowded, ["block"], "left_semi").distinct())
-
-
-def _letters() -> Column:
-    """A bit per letter that ``text`` has an odd number of times. An edit flips at most two."""
-    is_odd = "(octet_length(text) ^ octet_length(replace(text, '{}'))) & 1"
-    bits = (f"shiftleft({is_odd.format(letter)}, {n})" for n, letter in enumerate(ascii_lowercase))
-    return F.expr(" | ".join(bits))
+        members = materialize(lookup(indexed, crowded, ["block"], "left_semi"))
+        shapes = materialize(_shapes(members, segments))
+        indexed = lookup(members, shapes, ["block"])
+        probing = materialize(lookup(probing, shapes, ["block"], "inner").distinct())
+
+
+def _shapes(members: DataFrame, segments: int) -> DataFrame:
+    """The ``_SHAPE`` of each block, with at least one character per segment left in the middle."""
+    width = F.col("width")
+
+    def agreed(first: str, last: str) -> Column:
+        lengths = F.sequence(F.lit(1), width)
+        return F.size(F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n)))
+
+    extremes = members.groupBy("block").agg(
+        F.max(F.length("rest")).alias("width"),
+        F.min("rest").alias("first"),
+        F.max("rest").alias("last"),
+        F.min(F.reverse("rest")).alias("first_reversed"),
+        F.max(F.reverse("rest")).alias("last_reversed"),
+    )
+    head = F.least(agreed("first", "last"), width - segments)
+    tail = F.least(agreed("first_reversed", "last_reversed"), width - segments - F.col("head"))
+    return extremes.withColumn("head", head).withColumn("tail", tail).select("block", *_SHAPE)
 
 
 def _split_blocks(
@@ -107,22 +140,27 @@ def _split_blocks(
     """Move each text into one sub-block per place, and cut the segment there out of its ``rest``.
 
     A place says by how much the text is longer than the indexed text it could match, which of that
-    text's segments is meant, and how far the segment has shifted.
+    text's segments is meant, and how far the segment has shifted. Cuts fall between a block's head
+    and tail, because a segment in which all its texts agree would not split it.
     """
     listed = ", ".join(f"struct{place}" for place in places)
     placed = texts.withColumn("length", F.length("rest")).select(
         "*", F.inline(F.expr(f"array({listed})")).alias("growth", "segment", "shift")
     )
-    indexed_length, segment = F.col("length") - F.col("growth"), F.col("segment")
-    begin, end = (
-        (indexed_length * cut / segments).cast("int") + F.col("shift")
-        for cut in (segment, segment + 1)
-    )
-    fitting = placed.filter((indexed_length >= 0) & (begin >= 0) & (end <= F.col("length")))
-    shared = F.substr("rest", begin + 1, end - begin)
-    return fitting.withColumns(
+    width, head, segment = F.col("length") - F.col("growth"), F.col("head"), F.col("segment")
+
+    def cut(number: Column) -> Column:
+        inner = head + ((width - head - F.col("tail")) * number / segments).cast("int")
+        return F.when(number == 0, 0).when(number == segments, width).otherwise(inner)
+
+    begin, end = cut(segment) + F.col("shift"), cut(segment + 1) + F.col("shift")
+    has_partners = F.coalesce(width == F.col("width"), width >= 0)
+    fitting = placed.filter(has_partners & (begin >= 0) & (end <= F.col("length")))
+    shared = F.expr("substr(rest, begin + 1, end - begin)")
+    moved = fitting.withColumns({"begin": begin, "end": end}).withColumns(
         {
-            "block": F.xxhash64("block", indexed_length, segment, shared),
-            "rest": F.concat(F.left("rest", begin), F.substr("rest", end + 1)),
+            "block": F.xxhash64("block", width, segment, shared),
+            "rest": F.expr("left(rest, begin) || substr(rest, end + 1)"),
         }
-    ).select(*texts.columns)
+    )
+    return moved.select(texts.drop(*_SHAPE).columns)

@@ -172,8 +172,11 @@ def _audit_entity(catalog: Catalog, entity: Entity) -> DataFrame:
 
 
 def _identifier_lists(catalog: Catalog, entity: Entity, column: str) -> DataFrame:
+    """Only the lists that some flavor will show are gathered, not those of dangling ids."""
+    key = [entity.link_column]
+    shown = catalog.flavor.withColumnRenamed("id", "flavor_id").select(key).distinct()
     link = F.concat_ws(":", "data_supplier_id", "identifier")
-    grouped = catalog.links(entity).groupBy(entity.link_column)
+    grouped = lookup(catalog.links(entity), shown, key, "left_semi").groupBy(key)
     return grouped.agg(F.sort_array(F.collect_set(link)).alias(column))
 
 

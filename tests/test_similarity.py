@@ -6,9 +6,11 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from stillroom.operators import spelling
 from stillroom.operators.set_overlap import overlapping_sets
 from stillroom.operators.spelling import near_pairs
 from tests.builders import rows_of, table
@@ -56,6 +58,18 @@ def test_near_pairs_within_one_table(spark, partitioned, max_block_size):
     assert rows_of(found) == close_pairs(combinations(texts(3), 2), 2)
 
 
+def test_a_block_with_a_long_common_stem_is_split_only_once(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "_shapes", splits := Mock(wraps=spelling._shapes))
+    rng = Random(5)
+    lots = sorted({"".join(rng.choices("0123456789", k=6)) for _ in range(200)})
+    name = ("slow baked orchard fig " * 8 + "lot {} of the reserve").format
+    found = near_pairs(table(spark, [(1, name(lot)) for lot in lots], TEXTS), None, ["key"])
+
+    expected = close_pairs(combinations([(1, lot) for lot in lots], 2), 2)
+    assert rows_of(found) == {(1, name(a), name(b), n): 1 for _, a, b, n in expected}
+    assert expected and splits.call_count == 1
+
+
 def test_near_pairs_reads_long_texts_to_their_end(spark):
     stem = "strawberry " * 500
     rows = [(1, f"a{stem}a"), (1, f"b{stem}b"), (1, f"a{stem}xyz!")]
