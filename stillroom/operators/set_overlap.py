@@ -18,8 +18,8 @@ from stillroom.operators.keys import duplicate_keys, lookup
 from stillroom.operators.numbering import assign_ids
 from stillroom.scratch import materialize
 
-# Each set is summarised in this many 64-bit words, to rule out candidates before they are shuffled.
-_SUMMARY_WORDS = 4
+# Each set is summarised in these 64-bit words, to rule out candidates before they are shuffled.
+_SUMMARY = ("word1", "word2", "word3", "word4")
 
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b"]
 
@@ -57,15 +57,16 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
 
 def _candidates(as_smaller: DataFrame, as_larger: DataFrame, enough: Column) -> DataFrame:
     """The pairs of sets that meet early, and whose summaries allow ``enough`` shared members."""
-    meetings = lookup(_suffixed(as_larger, "b"), _suffixed(as_smaller, "a"), ["member"], "inner")
-    differing_bits = sum(
-        F.bit_count(F.col("summary_a")[word].bitwiseXOR(F.col("summary_b")[word]))
-        for word in range(_SUMMARY_WORDS)
-    )
+    # Without a shuffle, the few tasks that scan these narrow rows would make all the comparisons.
+    indexed = _suffixed(as_smaller, "a").hint("merge")
+    meetings = lookup(_suffixed(as_larger, "b"), indexed, ["member"], "inner")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    differing_bits = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _SUMMARY)
     return (
-        meetings.filter(F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b"))
+        meetings.filter(size_a <= size_b)
+        .filter(differing_bits <= size_a + size_b - 2 * enough)
         .filter(F.least("remaining_a", "remaining_b") >= enough)
-        .filter(differing_bits <= F.col("size_a") + F.col("size_b") - 2 * enough)
+        .filter((size_a < size_b) | (F.col("set_id_a") < F.col("set_id_b")))
         .select(_PAIR)
         .distinct()
     )
@@ -80,23 +81,22 @@ def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _rank_members(members: DataFrame) -> DataFrame:
-    """The members that several sets hold, each with its set's ``size`` and ``summary``.
+    """The members that several sets hold, each with its set's ``size`` and summary.
 
     ``remaining`` counts the member and the commoner ones of its set. In a summary each member flips
     one bit, so two summaries differ in no more bits than their sets differ in members.
     """
     shareable = lookup(members, duplicate_keys(members, ["member"]), ["member"], "inner")
     numbered = assign_ids(shareable, ["set_id", "copies", "member"], column="number")
-    word, bit = F.pmod(F.hash("member"), F.lit(_SUMMARY_WORDS)), single_bit(F.xxhash64("member"))
-    flips = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_SUMMARY_WORDS)]
-    sets = members.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.array(flips).alias("summary")
-    )
+    word, bit = F.pmod(F.hash("member"), F.lit(len(_SUMMARY))), single_bit(F.xxhash64("member"))
+    flips = [F.when(word == n, bit).otherwise(0) for n in range(len(_SUMMARY))]
+    summary = [F.bit_xor(flip).alias(name) for flip, name in zip(flips, _SUMMARY)]
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *summary)
     ends = numbered.groupBy("set_id").agg(F.max("number").alias("last"))
     remaining = F.col("last") - F.col("number") + 1
     return materialize(
         lookup(numbered, sets.join(ends, "set_id"), ["set_id"], "inner").select(
-            "member", "set_id", "size", "summary", remaining.alias("remaining")
+            "member", "set_id", "size", *_SUMMARY, remaining.alias("remaining")
         )
     )
 
