@@ -37,7 +37,11 @@ _OBSERVATIONS = pa.schema(
 
 @dataclass(frozen=True)
 class Reference:
-    """The two histograms of a language. The last of ``word_shares`` is that of all other words."""
+    """The two histograms of a language.
+
+    The last of ``word_shares`` is that of all other words. The one before it, always 0, is that of
+    words which are punctuation alone.
+    """
 
     lang: str | None
     class_shares: np.ndarray
@@ -124,10 +128,10 @@ def _word_counts(texts: TextStatistics, langs: pa.Array, usable: np.ndarray) ->
 
 
 def _profiles(totals: DataFrame, common_words: int) -> DataFrame:
-    words = totals.filter(F.col("word").isNotNull())
+    words = totals.filter(F.col("word") != "")
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     # Spark applies this limit within each task first, so no language's words meet in one.
-    ranked = words.filter(F.col("word") != "").withColumn("rank", F.row_number().over(by_frequency))
+    ranked = words.withColumn("rank", F.row_number().over(by_frequency))
     common = ranked.filter(F.col("rank") <= common_words)
     medians = (
         totals.filter(F.col("word").isNull())
@@ -149,8 +153,8 @@ def _reference(lang: str | None, n_words: int, words: list, classes: list) -> Re
     return Reference(
         lang,
         medians / max(medians.sum(), 1),
-        [word for word, _ in words],
-        np.array([*counts, n_words - sum(counts)]) / n_words,
+        [*(word for word, _ in words), ""],
+        np.array([*counts, 0, n_words - sum(counts)]) / n_words,
     )
 
 

@@ -22,7 +22,6 @@ from stillroom.llm.arrays import (
     all_characters,
     bounded_slices,
     flat_code_points,
-    offsets_of,
     owners,
     ranges,
     run_starts,

@@ -33,19 +33,30 @@ VERDICTS = pa.schema(
 
 
 @dataclass(frozen=True)
-class Rules:
-    """The limits that a text must meet.
+class DistanceLimit:
+    """How far a histogram may lie from its reference.
 
-    A histogram of few observations is mostly noise, so each distance counts only for texts of at
-    least the length that its guard names.
+    Chance adds a divergence, the square of the distance, that falls with the number of observations.
+    ``noise`` is the allowance for that, and below ``min_length`` the histogram is not judged at all.
     """
 
+    distance: float
+    noise: float
+    min_length: int
+
+    def at(self, lengths: np.ndarray) -> np.ndarray:
+        limits = np.sqrt(self.distance**2 + self.noise / np.maximum(lengths, 1))
+        return np.where(lengths >= self.min_length, limits, np.inf)
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The limits that a text must meet."""
+
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.22
-    character_guard: int = 200
-    max_word_distance: float = 0.42
-    word_guard: int = 100
+    characters: DistanceLimit = DistanceLimit(0.17, noise=14, min_length=200)
+    words: DistanceLimit = DistanceLimit(0.3, noise=4, min_length=60)
 
     def passes_base(self, texts: TextStatistics) -> np.ndarray:
         is_varied = 100 * texts.n_repeat_words <= self.max_repeat_percent * texts.n_words
@@ -95,15 +106,14 @@ def _with_verdicts(
 def _judge(
     texts: TextStatistics, langs: list[str | None], references: Sequence[Reference], rules: Rules
 ) -> Columns:
-    limits = np.array([[rules.max_character_distance], [rules.max_word_distance]])
-    counts = np.stack([texts.n_chars >= rules.character_guard, texts.n_words >= rules.word_guard])
+    limits = np.stack([rules.characters.at(texts.n_chars), rules.words.at(texts.n_words)])
     terms = bare_words(texts.vocabulary)
     # The strain of a text is the larger of its distances, each as a share of its limit.
-    closest, least_strain = np.full(counts.shape, np.nan), np.full(len(langs), np.inf)
+    closest, least_strain = np.full(limits.shape, np.nan), np.full(len(langs), np.inf)
     for reference in references:
         distances = [reference.character_distance(texts), reference.word_distance(texts, terms)]
-        strain = (distances / limits * counts).max(axis=0)
-        closest = np.where((strain < least_strain) & counts, distances, closest)
+        strain = (distances / limits).max(axis=0)
+        closest = np.where((strain < least_strain) & np.isfinite(limits), distances, closest)
         least_strain = np.minimum(strain, least_strain)
     comparable = {lang for reference in references for lang in (reference.lang, None)}
     is_unlike = np.array([lang in comparable for lang in langs]) & (least_strain > 1)

@@ -10,7 +10,6 @@ import hashlib
 import json
 import os
 from functools import cache
-from itertools import compress, islice
 from pathlib import Path
 
 import numpy as np
