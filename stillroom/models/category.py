@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.models.features import name_terms, with_hashed_features
+from stillroom.models.features import name_terms
 from stillroom.models.holdout import publish_predictions, with_role
 from stillroom.operators.cells import clean_cells, read_usage_rate
-from stillroom.operators.keys import with_values
+from stillroom.operators.keys import lookup, with_values
+from stillroom.scratch import materialize
 from stillroom.sources.tables import read_table
 
-# The model has one weight per category and feature, so it answers with the commonest ones only.
-MAX_CATEGORIES = 200
+# A term's categories are smoothed with this many rows, divided as the categories are overall.
+_PRIOR_ROWS = 4
 
 
 def predict_category(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,18 +37,42 @@ def predict_category(spark: SparkSession, data_dir: str, output: str | None = No
 def classify_products(rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` label of each row, and the commonest label as the ``baseline``.
 
-    Naive Bayes over name terms and the usage rate needs a single pass over the labelled rows.
+    The model is naive Bayes, kept as a table of terms and labels so that it holds any number of
+    both. Each term of a row nominates its commonest label, and only those are scored, on all terms.
     """
-    counts = with_values(rows, ["label"]).groupBy("label").count()
-    labels = [row.label for row in counts.orderBy(F.desc("count"), "label").take(MAX_CATEGORIES)]
-    baseline = F.lit(labels[0] if labels else None).cast("string")
-    if len(labels) < 2:
-        return rows.withColumns({"predicted": baseline, "baseline": baseline})
+    rows = materialize(rows.select("row_id", "role", "category", "label", _terms().alias("terms")))
+    known = with_values(rows, ["label"])
+    sizes = materialize(known.groupBy("label").agg(F.count("*").alias("size")))
+    total, commonest = sizes.agg(F.sum("size"), _best("size")).first()
+    prior = F.col("size") / (total or 1)
 
+    uses = known.select(F.explode("terms").alias("term"), "label").groupBy("term", "label").count()
+    evidence = F.log1p(F.col("count") / (_PRIOR_ROWS * prior)).alias("evidence")
+    model = materialize(lookup(uses, sizes, ["label"]).select("*", evidence))
+    nominees = model.groupBy("term").agg(_best("count").alias("label"))
+
+    terms = rows.select("row_id", F.explode("terms").alias("term"))
+    candidates = lookup(terms, nominees, ["term"], "inner").select("row_id", "label").distinct()
+    scores = (
+        lookup(terms.join(candidates, "row_id"), model, ["term", "label"], "inner")
+        .groupBy("row_id", "label", "size")
+        .agg(F.round(F.log(prior) + F.sum("evidence"), 9).alias("score"))
+    )
+    chosen = scores.groupBy("row_id").agg(_best("score").alias("predicted"))
+    baseline = F.lit(commonest).cast("string")
+    return rows.join(chosen, "row_id", "left").withColumns(
+        {"predicted": F.coalesce("predicted", baseline), "baseline": baseline}
+    )
+
+
+def _terms() -> Column:
     rate = F.col("use_rate")
-    bounds = [F.concat_ws("=", F.lit(b), F.ceil(rate[b])) for b in ("rate_min_pct", "rate_max_pct")]
-    examples = with_hashed_features(rows, F.concat(name_terms("name"), F.array(bounds)))
-    known = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class", smoothing=0.3).fit(known.filter(F.col("class") >= 0))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(examples).withColumns({"predicted": predicted, "baseline": baseline})
+    facts = {"vendor": F.col("vendor_code")}
+    facts |= {bound: F.ceil(rate[bound]) for bound in ("rate_min_pct", "rate_max_pct")}
+    stated = F.array([F.concat_ws("=", F.lit(name), value) for name, value in facts.items()])
+    return F.array_union(name_terms("name"), stated)
+
+
+def _best(measure: str) -> Column:
+    """The label with the highest ``measure``; of several, the first by name."""
+    return F.min(F.struct(-F.col(measure), "label"))["label"]

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from stillroom.functions.densities import STEPS_PER_UNIT, to_steps
 from stillroom.models.features import name_terms, with_hashed_features
 from stillroom.models.holdout import publish_predictions, with_role
-from stillroom.operators.keys import lookup
+from stillroom.operators.keys import lookup, with_values
 from stillroom.scratch import materialize
 from stillroom.sources.catalog_store import read_catalog
 
-# A density more than this many interquartile ranges from the median is taken for a typing error.
-_PLAUSIBLE_RANGES = 3
+# A label counts half when it misses the fit by this many interquartile ranges.
+_SCALE_IN_RANGES = 2.5
+_LEAST_SPREAD = 0.01
+_REWEIGHTINGS = 2
 
 # A vendor's offset counts half when it rests on this many densities.
 _OFFSET_PRIOR = 1
@@ -40,7 +42,8 @@ def predict_density(spark: SparkSession, data_dir: str, output: str | None = Non
 def estimate_densities(flavors: DataFrame) -> DataFrame:
     """Add the ``predicted`` density of each flavor, and the median label as the ``baseline``.
 
-    A ridge regression on name terms gives what the flavor weighs anywhere. The median of what it
+    A regression on the terms of name and slug gives what the flavor weighs anywhere. Its Cauchy
+    loss lets every label take part but gives an absurd one little pull. The median of what it
     leaves unexplained in a vendor's range then gives that vendor's offset, which reflects its usual
     carrier. Offsets are a table and not model weights, because vendors grow with the data.
     """
@@ -49,15 +52,11 @@ def estimate_densities(flavors: DataFrame) -> DataFrame:
         unknown = F.lit(None).cast("double")
         return flavors.withColumns({"predicted": unknown, "baseline": unknown})
     low, median, high = (steps / STEPS_PER_UNIT for steps in quartiles)
-    reach = _PLAUSIBLE_RANGES * (high - low) + 1 / STEPS_PER_UNIT
-    label = F.col("label").cast("double")
-    plausible = flavors.withColumn("label", F.when(F.abs(label - median) <= reach, label))
+    label, spread = F.col("label").cast("double"), max(high - low, _LEAST_SPREAD)
 
-    terms = name_terms(F.coalesce("name", "slug"))
-    examples = materialize(with_hashed_features(plausible, terms).drop("name", "slug"))
-    regression = LinearRegression(regParam=2e-5, standardization=False, maxIter=12, solver="l-bfgs")
-    model = regression.fit(examples.filter(label.isNotNull()))
-    by_name = materialize(model.transform(examples).drop("features"))
+    terms = F.concat(name_terms("name"), name_terms("slug"))
+    examples = materialize(with_hashed_features(flavors, terms).drop("name", "slug"))
+    by_name = materialize(_fit_robustly(examples, median, _SCALE_IN_RANGES * spread))
 
     residual = label - F.col("prediction")
     trust = F.count(residual) / (F.count(residual) + _OFFSET_PRIOR)
@@ -67,3 +66,16 @@ def estimate_densities(flavors: DataFrame) -> DataFrame:
     return lookup(by_name, offsets, ["vendor_id"]).withColumns(
         {"predicted": predicted, "baseline": F.lit(median)}
     )
+
+
+def _fit_robustly(examples: DataFrame, median: float, scale: float) -> DataFrame:
+    """Add the ``prediction`` of a ridge regression that is reweighted by its residuals."""
+    ridge = LinearRegression(
+        weightCol="weight", regParam=2e-5, standardization=False, maxIter=12, solver="l-bfgs"
+    )
+    weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
+    fitted = examples.withColumn("prediction", F.lit(median))
+    for _ in range(_REWEIGHTINGS):
+        weighted = with_values(fitted, ["label"]).withColumn("weight", weight).drop("prediction")
+        fitted = ridge.fit(weighted).transform(examples)
+    return fitted.drop("features")

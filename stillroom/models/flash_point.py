@@ -17,15 +17,14 @@ from stillroom.sources.tables import read_table
 
 _MEASURES = ("specific_gravity", "weight_per_gallon", "flash_point")
 _NUMBERS = ("specific_gravity", "weight_per_gallon", "product_gravity")
+_WORD_EFFECTS = {"lowest_effect": F.min, "highest_effect": F.max, "total_effect": F.sum}
 
 # Trees need a number in place of an unknown value; no gravity or weight is negative.
 _UNKNOWN = -1.0
 
-# Words are known by this many final letters, since descriptions glue them together ("andEthanol").
-_ENDING_LENGTH = 5
-
-# The commonest this many endings are features.
-_TERMS = 64
+# A word's effect counts half when it rests on this many products.
+_EFFECT_PRIOR = 3
+_FOLDS = 8
 
 _ROWS_PER_TASK = 1_000_000
 
@@ -35,8 +34,9 @@ def predict_flash_point(spark: SparkSession, data_dir: str, output: str | None =
 
     Rows with the ``role`` fill have no exact flash point. The others train or test the model.
     """
-    rows = measured_rows(read_table(spark, data_dir, "sheet_rows"))
-    predictions = estimate_flash_points(with_role(rows, "row_id", "flash_point")).select(
+    sheets = read_exact_values(with_name_key(read_table(spark, data_dir, "sheet_rows")), _MEASURES)
+    rows = materialize(with_role(measured_rows(sheets), "row_id", "flash_point"))
+    predictions = estimate_flash_points(with_word_effects(rows, product_words(sheets))).select(
         "row_id", "role", "flash_point", "predicted", "baseline"
     )
     return publish_predictions(
@@ -47,31 +47,52 @@ def predict_flash_point(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def measured_rows(sheet_rows: DataFrame) -> DataFrame:
-    """The lab and physical rows, with their product's gravity and shop text from other sheets.
-
-    The shop text matters most after gravity, because it names the carrier: ethanol flashes low.
-    """
-    rows = read_exact_values(with_name_key(sheet_rows), _MEASURES)
-    is_shop = F.col("layout") == "shop"
-    products = (
-        rows.filter((F.col("name_key") != "") & (is_shop | F.col("specific_gravity").isNotNull()))
-        .groupBy(*PRODUCT_KEY)
-        .agg(
-            F.avg("specific_gravity").alias("product_gravity"),
-            F.min_by("description", F.when(is_shop, F.col("row_id"))).alias("shop_text"),
-        )
-    )
-    measured = lookup(rows.filter(F.col("layout").isin("lab", "physical")), products, PRODUCT_KEY)
-    text = F.concat_ws(" ", "layout", "name", "shop_text")
-    return measured.select(
+def measured_rows(sheets: DataFrame) -> DataFrame:
+    """The lab and physical rows, with their product's gravity from all its sheets."""
+    products = sheets.filter(F.col("name_key") != "").groupBy(*PRODUCT_KEY)
+    gravities = products.agg(F.avg("specific_gravity").alias("product_gravity"))
+    measured = sheets.filter(F.col("layout").isin("lab", "physical"))
+    return lookup(measured, gravities, PRODUCT_KEY).select(
         "row_id",
+        *PRODUCT_KEY,
         "flash_point",
+        (F.col("layout") == "lab").cast("double").alias("is_lab"),
         *(F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)).alias(name) for name in _NUMBERS),
-        F.transform(words(text), lambda word: F.right(word, F.lit(_ENDING_LENGTH))).alias("terms"),
     )
 
 
+def product_words(sheets: DataFrame) -> DataFrame:
+    """Every ``word`` of each product's name and of all its shop descriptions.
+
+    The descriptions matter most after gravity, because they name the carrier: ethanol flashes low.
+    """
+    text = F.concat_ws(" ", "name_key", F.when(F.col("layout") == "shop", F.col("description")))
+    unglued = F.regexp_replace(text, r"(?<=\p{Ll})(?=\p{Lu})", " ")
+    relevant = sheets.filter(F.col("layout").isin("shop", "lab", "physical"))
+    named = relevant.filter(F.col("name_key") != "")
+    return named.select(*PRODUCT_KEY, F.explode(words(unglued)).alias("word")).distinct()
+
+
+def with_word_effects(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the lowest, highest and total effect of the words of each row's product.
+
+    A word's effect is how far the products that have it flash above the mean. Effects are a table,
+    so any number of words can have one. A product sees only the labels of products in other folds,
+    or the forest would take its own label for a feature.
+    """
+    mean = rows.agg(F.avg("label")).first()[0] or 0
+    products = rows.groupBy(*PRODUCT_KEY).agg(F.round(F.avg("label") - mean).alias("excess"))
+    fold = F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(_FOLDS))
+    uses = materialize(lookup(vocabulary, products, PRODUCT_KEY, "inner"))
+    outside = [F.when(fold != n, F.col("excess").cast("long")) for n in range(_FOLDS)]
+    by_fold = [F.round(F.sum(excess) / (F.count(excess) + _EFFECT_PRIOR)) for excess in outside]
+    effects = uses.groupBy("word").agg(F.array(by_fold).alias("effects"))
+    effect = F.col("effects")[fold]
+    summaries = [summary(effect).alias(name) for name, summary in _WORD_EFFECTS.items()]
+    summarised = lookup(uses, effects, ["word"]).groupBy(*PRODUCT_KEY).agg(*summaries)
+    return lookup(rows, summarised, PRODUCT_KEY).fillna(0, list(_WORD_EFFECTS))
+
+
 def estimate_flash_points(rows: DataFrame) -> DataFrame:
     """Add a random forest's ``predicted`` flash point, and the median label as the ``baseline``."""
     rows = materialize(rows.withColumn("label", F.col("label").cast("double")))
@@ -81,10 +102,8 @@ def estimate_flash_points(rows: DataFrame) -> DataFrame:
     if median is None:
         return rows.withColumns({"predicted": baseline, "baseline": baseline})
 
-    uses = known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    common_terms = [row.term for row in uses.orderBy(F.desc("count"), "term").take(_TERMS)]
-    has_terms = [F.array_contains("terms", term).cast("double") for term in common_terms]
-    examples = rows.withColumn("features", array_to_vector(F.array(*_NUMBERS, *has_terms)))
+    features = array_to_vector(F.array("is_lab", *_NUMBERS, *_WORD_EFFECTS))
+    examples = rows.withColumn("features", features)
     forest = RandomForestRegressor(
         predictionCol="predicted",
         numTrees=12,

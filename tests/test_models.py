@@ -91,6 +91,44 @@ def test_a_single_known_value_is_predicted_for_all(spark, tmp_path):
     assert rows_of(predict_density(spark, data_dir), "predicted") == {(1.25,): 2}
 
 
+@pytest.mark.parametrize("decided_by, categories", [("name", 1500), ("vendor_code", 4)])
+def test_any_number_of_categories_is_learnt_from_any_input(spark, tmp_path, decided_by, categories):
+    rng = Random(1)
+    rows = [
+        {"row_id": n, "layout": "rates", "category": f"c{n // 7 % categories}"}
+        | {"name": rng.choice(["Fig", "Haw", "Sloe"]), "vendor_code": rng.choice("AB")}
+        | {decided_by: f"sign{n // 7 % categories}"}
+        for n in range(10_500)
+    ]
+    test = with_role(
+        predict_category(spark, write_tables(tmp_path, sheet_rows=rows)).collect(), "test"
+    )
+    assert statistics.mean(row.predicted == row.category for row in test) > 0.99
+
+
+def test_a_rare_word_in_a_second_description_lowers_the_flash_point(spark, tmp_path):
+    filler, rows = " ".join(f"common{n}" for n in range(100)), []
+    for n in range(600):
+        is_volatile, product = n % 11 == 0, {"vendor_code": "ALD", "name": f"Blend {n}"}
+        rows += [
+            {"row_id": n, "layout": "lab", **product}
+            | {"flash_point": "60" if is_volatile else "200"},
+            {"row_id": 1000 + n, "layout": "shop", "description": filler, **product},
+            {"row_id": 2000 + n, "layout": "shop", **product}
+            | {"description": "methanol" if is_volatile else "phenylethanol"},
+        ]
+    predictions = predict_flash_point(spark, write_tables(tmp_path, sheet_rows=rows)).collect()
+    assert all(abs(r.predicted - float(r.flash_point)) < 25 for r in with_role(predictions, "test"))
+
+
+def test_densities_far_from_the_median_are_learnt_but_a_lone_one_is_not(spark, tmp_path):
+    usual = {"Fig": "1.01", "Haw": "1.02", "Sloe": "1.03", "Sorb": "1.04"}
+    rows = [*usual.items()] * 99 + [("Syrup", "1.4")] * 30 + [("Fig", "9.9")] * 2
+    flavors = [(n, n, "Blend", slug, Decimal(density)) for n, (slug, density) in enumerate(rows)]
+    predictions = sorted(predict_density(spark, write_tables(tmp_path, flavor=flavors)).collect())
+    assert all(abs(r.predicted - float(r.density)) < 0.02 for r in predictions[:-2])
+
+
 def test_the_matcher_finds_more_known_pairs_than_name_keys_do(spark, sample, tmp_path):
     proposals = learn_name_matcher(spark, sample, str(tmp_path)).collect()
     metrics = {row["metric"]: row for row in read_rows(tmp_path, "evaluation")}
