@@ -4,6 +4,10 @@ Order every set from its rarest member to its commonest. Two sets that share n m
 on a member that has at least n - 1 others behind it in both (Xiao, Wang, Lin and Yu, "Efficient
 Similarity Joins for Near Duplicate Detection", 2008). So candidates come from rare members only,
 while the commonest, which would pair nearly everything, count only when a candidate is verified.
+
+Sets made of common members only would still crowd on their rarest. But the same holds for the
+second member on which two sets meet, and for each further one, so a crowded block is split again on
+those.
 """
 
 from __future__ import annotations
@@ -14,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.functions.bits import single_bit
-from stillroom.operators.keys import duplicate_keys, lookup
+from stillroom.operators.keys import duplicate_keys, lookup, stack
 from stillroom.operators.numbering import assign_ids
 from stillroom.scratch import materialize
 
 # Each set is summarised in these 64-bit words, to rule out candidates before they are shuffled.
 _SUMMARY = ("word1", "word2", "word3", "word4")
 
+# A block is crowded if it has this many pairs for each row that splitting it would make.
+_CROWDED = 16
+
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b"]
 
 
@@ -37,10 +44,12 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
         return F.greatest(F.lit(min_shared), by_overlap)
 
     ranked = _rank_members(materialize(members.select("set_id", "member").distinct()))
-    size, remaining = F.col("size"), F.col("remaining")
+    size, reach = F.col("size"), F.col("reach")
     # The partner of a smaller set is at least as large, and that of a larger one not much smaller.
-    as_smaller = ranked.filter(remaining >= needed(size, size))
-    as_larger = ranked.filter(remaining >= needed(size, _share(size, min_overlap)))
+    slack = reach - needed(size, _share(size, min_overlap))
+    may_be_smaller = reach >= needed(size, size)
+    as_larger = _blocks(ranked, slack, may_be_smaller, min_shared)
+    as_smaller = as_larger.filter(may_be_smaller)
     enough = needed(F.col("size_a"), F.col("size_b"))
     counted = _count_shared(_candidates(as_smaller, as_larger, enough), ranked)
 
@@ -55,17 +64,48 @@ def overlapping_sets(members: DataFrame, min_overlap: Fraction, min_shared: int
     )
 
 
+def _blocks(ranked: DataFrame, slack: Column, may_be_smaller: Column, max_depth: int) -> DataFrame:
+    """Enter each set in a ``block`` for each series of members on which it may first meet another.
+
+    ``reach`` is the most members that it can then share, and ``slack`` how many of them it can
+    spare. A split is kept only if it leaves fewer pairs, which it does not where the sets really
+    are alike.
+    """
+
+    def at_depth(depth: int) -> DataFrame:
+        return ranked.withColumn("reach", F.col("remaining") + depth).filter(slack >= 0)
+
+    pairs = F.count("*").cast("double") * F.count_if(may_be_smaller)
+    entries, settled = at_depth(0).withColumn("block", F.xxhash64("member")).drop("member"), []
+    for depth in range(1, max_depth):
+        costs = entries.groupBy("block").agg(pairs.alias("pairs"), F.sum(slack + 1).alias("rows"))
+        crowded = materialize(costs.filter(F.col("pairs") > _CROWDED * F.col("rows")))
+        if crowded.isEmpty():
+            break
+        stems = lookup(entries, crowded, ["block"], "inner").select(
+            "set_id", "pairs", F.col("block").alias("parent"), F.col("remaining").alias("behind")
+        )
+        longer = lookup(at_depth(depth), stems, ["set_id"], "inner").filter("remaining < behind")
+        split = materialize(longer.withColumn("block", F.xxhash64("parent", "member")))
+        parts = split.groupBy("parent", "pairs", "block").agg(pairs.alias("left"))
+        totals = parts.groupBy("parent", "pairs").agg(F.sum("left").alias("left"))
+        gainful = materialize(totals.filter(F.col("left") < F.col("pairs")).select("parent"))
+        settled.append(lookup(entries, gainful.toDF("block"), ["block"], "left_anti"))
+        entries = lookup(split, gainful, ["parent"], "left_semi").select(entries.columns)
+    return stack([*settled, entries])
+
+
 def _candidates(as_smaller: DataFrame, as_larger: DataFrame, enough: Column) -> DataFrame:
     """The pairs of sets that meet early, and whose summaries allow ``enough`` shared members."""
     # Without a shuffle, the few tasks that scan these narrow rows would make all the comparisons.
     indexed = _suffixed(as_smaller, "a").hint("merge")
-    meetings = lookup(_suffixed(as_larger, "b"), indexed, ["member"], "inner")
+    meetings = lookup(_suffixed(as_larger, "b"), indexed, ["block"], "inner")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     differing_bits = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _SUMMARY)
     return (
         meetings.filter(size_a <= size_b)
         .filter(differing_bits <= size_a + size_b - 2 * enough)
-        .filter(F.least("remaining_a", "remaining_b") >= enough)
+        .filter(F.least("reach_a", "reach_b") >= enough)
         .filter((size_a < size_b) | (F.col("set_id_a") < F.col("set_id_b")))
         .select(_PAIR)
         .distinct()
@@ -107,4 +147,5 @@ def _share(count: Column, fraction: Fraction) -> Column:
 
 
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:
-    return rows.withColumnsRenamed({c: f"{c}_{side}" for c in rows.columns if c != "member"})
+    own = [column for column in rows.columns if column not in ("member", "block")]
+    return rows.withColumnsRenamed({column: f"{column}_{side}" for column in own})

@@ -105,7 +105,7 @@ def _candidates(
             {"text": "indexed_text", "parities": "indexed_parities"}
         )
         # The planner does not count the copies of each text, and might broadcast them.
-        found.append(lookup(probing, entries.hint("shuffle_hash"), ["block", *keys], "inner"))
+        found.append(lookup(probing, entries.hint("merge"), ["block", *keys], "inner"))
         if is_done:
             return stack(found)
         members = materialize(lookup(indexed, crowded, ["block"], "left_semi"))

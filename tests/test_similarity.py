@@ -10,7 +10,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from stillroom.operators import spelling
+from stillroom.operators import set_overlap, spelling
 from stillroom.operators.set_overlap import overlapping_sets
 from stillroom.operators.spelling import near_pairs
 from tests.builders import rows_of, table
@@ -93,3 +93,17 @@ def test_overlapping_sets(spark, partitioned, min_overlap, min_shared):
     repeated = table(spark, members + members[:99], "set_id string, member string")
     assert len(expected) > 500
     assert rows_of(overlapping_sets(repeated, min_overlap, min_shared)) == expected
+
+
+def test_sets_of_common_members_only_meet_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_overlap, "_CROWDED", 1)
+    monkeypatch.setattr(set_overlap, "_candidates", joined := Mock(wraps=set_overlap._candidates))
+    rng = Random(6)
+    sets = [set(rng.sample(range(30), 7)) for _ in range(1500)]
+    members = [(number, member) for number, own in enumerate(sets) for member in own]
+    found = overlapping_sets(table(spark, members, "set_id int, member int"), Fraction(1, 2), 5)
+    expected = {(a, b): 1 for a, b in combinations(range(1500), 2) if len(sets[a] & sets[b]) >= 5}
+    assert rows_of(found, "set_a", "set_b") == expected
+
+    smaller, larger = (rows_of(side, "block") for side in joined.call_args.args[:2])
+    assert sum(size * larger[block] for block, size in smaller.items()) < len(sets) ** 2 / 25
