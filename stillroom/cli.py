@@ -12,16 +12,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import loading
+from stillroom.catalog import Feeds
 from stillroom.jobs import Job, all_jobs
 from stillroom.operators.differences import catalog_differences
 from stillroom.operators.merge import MATCH_SCOPES, MergeOptions
-from stillroom.plans.downloads import audit_pages
 from stillroom.plans.publishing import publish_tidied
+from stillroom.plans.sheet_files import ingest_sheets
 from stillroom.scratch import clear_scratch
 from stillroom.session import build_session
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.database import Database
 from stillroom.sources.database_tables import write_database_catalog
+from stillroom.sources.page_audit import PAGE_PLAN, audit_pages, complete_download
 from stillroom.sources.pages import BAD_FILE_POLICIES, PAGE_PREFIX, BadPage, Download
 from stillroom.sources.sheets import SheetFolder
 from stillroom.sources.versions import VersionConflict
@@ -95,6 +97,10 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
     audit = add("audit-pages", _audit_pages, "feed_folder")
     audit.add_argument("--prefix", default=PAGE_PREFIX, help="what precedes a page's number")
+    _add_page_plan(audit, dict.fromkeys(PAGE_PLAN, 0))
+    repair = add("repair-download", _repair_download, "feed_folder", "earlier_folder", "output")
+    _add_page_plan(repair, PAGE_PLAN)
+    ingest = add("ingest-sheets", _ingest_sheets, "sheet_folder", "vendor_directory", "output")
     diff = add("diff", _diff, "catalog")
     diff.add_argument("versions", type=int, nargs=2)
     run = add("run", _run)
@@ -103,7 +109,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
     run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     run.formatter_class = argparse.RawDescriptionHelpFormatter
-    for reporting in (audit, diff, run):
+    for reporting in (audit, repair, ingest, diff, run):
         reporting.add_argument("--report", help="write the result to this new Parquet folder")
     return parser
 
@@ -117,6 +123,15 @@ def _merge_options(arguments: argparse.Namespace) -> MergeOptions:
     return MergeOptions(arguments.supplier, arguments.match_scope)
 
 
+def _add_page_plan(parser: argparse.ArgumentParser, defaults: Mapping[str, int]) -> None:
+    for feed, pages in defaults.items():
+        parser.add_argument(f"--{feed}", type=int, default=pages, help="pages planned for it")
+
+
+def _page_plan(arguments: argparse.Namespace) -> dict[str, int]:
+    return {feed: getattr(arguments, feed) for feed in PAGE_PLAN}
+
+
 def _job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """Read each value as the type of its parameter's default, or as text if that is None."""
     _, _, *optional = inspect.signature(job).parameters.values()
@@ -184,6 +199,10 @@ def _import_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _merge_options(arguments),
     )
     print(result.report)
+    skipped = spark.read.parquet(*result.version.folders["unrecognised_files"])
+    if not skipped.isEmpty():
+        print(f"{skipped.count()} files were not read:")
+        skipped.show(truncate=False)
 
 
 def _append_vendors(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -199,10 +218,26 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _audit_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the pages of a download that are missing, bad, short or possibly not the last."""
-    audit = audit_pages(Download(spark, arguments.feed_folder).pages(), prefix=arguments.prefix)
+    pages = Download(spark, arguments.feed_folder).pages()
+    audit = audit_pages(pages, _page_plan(arguments), prefix=arguments.prefix)
     _deliver(audit.filter("status <> 'full' OR maybe_cut_off"), arguments.report)
 
 
+def _repair_download(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Complete the feeds of a download that lost pages from an earlier download."""
+    latest = Download(spark, arguments.feed_folder)
+    earlier = Feeds(*(feed.records() for feed in Download(spark, arguments.earlier_folder).feeds()))
+    records = complete_download(latest, earlier, _page_plan(arguments), arguments.output)
+    _deliver(records, arguments.report)
+
+
+def _ingest_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Read a folder of sheets without an index, and say what each file was taken for."""
+    sheets = SheetFolder(spark, arguments.sheet_folder)
+    directory = spark.read.parquet(arguments.vendor_directory)
+    _deliver(ingest_sheets(sheets, directory, arguments.output), arguments.report)
+
+
 def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the values and links that differ between two versions of a catalog."""
     store = CatalogStore(spark, arguments.catalog)

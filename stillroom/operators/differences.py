@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import ENTITIES, Catalog, Entity
 from stillroom.functions.rules import first_label
 from stillroom.operators.keys import stack
+from stillroom.operators.links import link_text
+from stillroom.operators.merge import Merge
 
 
 def catalog_differences(before: Catalog, after: Catalog) -> DataFrame:
@@ -24,6 +26,18 @@ def catalog_differences(before: Catalog, after: Catalog) -> DataFrame:
     return stack(parts)
 
 
+def merge_differences(merge: Merge) -> DataFrame:
+    """``catalog_differences`` for one merge, from its changes alone and without a join."""
+    entity = merge.entity
+    edited = merge.updates.filter("changed").select(
+        "id", F.col("replaced").alias("old"), F.struct(*entity.attributes).alias("new")
+    )
+    rows = merge.inserted.select("id", _row_values(entity).alias("new"))
+    links = merge.new_links.select(entity.link_column, F.struct(link_text())).toDF("id", "new")
+    added = [new.withColumn("old", F.when(F.lit(False), F.col("new"))) for new in (rows, links)]
+    return stack(_differing_values(entity, paired) for paired in (edited, *added))
+
+
 def _differing_values(entity: Entity, paired: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="edited")
@@ -41,11 +55,13 @@ def _differing_values(entity: Entity, paired: DataFrame) -> DataFrame:
 
 
 def _row_states(catalog: Catalog, entity: Entity, column: str) -> DataFrame:
-    values = F.struct(*entity.fixed_columns, *entity.attributes)
-    return catalog.rows(entity).select("id", values.alias(column))
+    return catalog.rows(entity).select("id", _row_values(entity).alias(column))
 
 
 def _link_states(catalog: Catalog, entity: Entity, column: str) -> DataFrame:
-    link = F.concat_ws(":", "data_supplier_id", "identifier").alias("link")
-    links = catalog.links(entity).select(F.col(entity.link_column).alias("id"), link).distinct()
-    return links.withColumn(column, F.struct("link"))
+    links = catalog.links(entity).select(F.col(entity.link_column).alias("id"), link_text())
+    return links.distinct().withColumn(column, F.struct("link"))
+
+
+def _row_values(entity: Entity) -> Column:
+    return F.struct(*entity.fixed_columns, *entity.attributes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import Catalog, Entity
@@ -15,6 +15,20 @@ def supplier_links(links: DataFrame, supplier: int) -> DataFrame:
     return links.filter(F.col("data_supplier_id") == supplier)
 
 
+def link_text() -> Column:
+    """A ``link`` as readers see it: its supplier, a colon and its identifier."""
+    return F.concat_ws(":", "data_supplier_id", "identifier").alias("link")
+
+
+def with_identifiers(catalog: Catalog, entity: Entity) -> DataFrame:
+    """An entity's rows, each with the sorted list of its distinct links as ``identifiers``."""
+    rows, links = catalog.rows(entity), catalog.links(entity)
+    live = lookup(links.withColumnRenamed(entity.link_column, "id"), rows, ["id"], "left_semi")
+    lists = live.groupBy("id").agg(F.sort_array(F.collect_set(link_text())).alias("identifiers"))
+    listed = rows.join(lists, "id", "left")
+    return listed.withColumn("identifiers", F.coalesce("identifiers", F.array()))
+
+
 def resolve_vendor_ids(records: DataFrame, vendor_links: DataFrame, supplier: int) -> DataFrame:
     """Add the lowest ``vendor_id`` linked to each ``vendor_identifier``; null without a link."""
     vendor_ids = (

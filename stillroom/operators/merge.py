@@ -147,12 +147,17 @@ def merge_records(
 
 def next_id(catalog: Catalog, entity: Entity) -> int:
     """The first id for new rows: above every id in use, so that no dangling pointer gains a row."""
-    used = [catalog.rows(entity).select("id")] + [
+    return used_ids(catalog, entity).agg(F.greatest(F.max("id"), F.lit(0)) + 1).first()[0]
+
+
+def used_ids(catalog: Catalog, entity: Entity) -> DataFrame:
+    """Each ``id`` that a row of the entity has or that anything points to, repeats included."""
+    pointers = [
         table.select(F.col(entity.link_column).alias("id"))
         for table in catalog.tables().values()
         if entity.link_column in table.columns
     ]
-    return stack(used).agg(F.greatest(F.max("id"), F.lit(0)) + 1).first()[0]
+    return stack([catalog.rows(entity).select("id"), *pointers])
 
 
 def match_by_identifier(
@@ -160,7 +165,8 @@ def match_by_identifier(
 ) -> DataFrame:
     """The new state of each row that a link leads to, from the first record that reaches it.
 
-    ``identifier`` names that record, and ``changed`` says if any value differs from before.
+    ``identifier`` names that record. ``changed`` says if any value differs from before, and if so,
+    ``replaced`` holds the earlier values.
     """
     values = F.struct(*entity.attributes)
     offered = records.select("identifier", *FEED_ORDER, *entity.attributes)
@@ -168,7 +174,8 @@ def match_by_identifier(
     return (
         first_linked_record(offered, links, entity.link_column)
         .join(current, "id")
-        .select(*table.columns, "identifier", (values != F.col("_current")).alias("changed"))
+        .withColumn("replaced", F.when(values != F.col("_current"), F.col("_current")))
+        .select(*table.columns, "identifier", "replaced", F.isnotnull("replaced").alias("changed"))
     )
 
 

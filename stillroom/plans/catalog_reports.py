@@ -11,7 +11,7 @@ from stillroom.functions.rules import all_labels, first_label
 from stillroom.functions.text import fold, name_key, non_empty, trim_padding
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import duplicate_keys, lookup, stack, with_values
-from stillroom.operators.links import translate_identifiers
+from stillroom.operators.links import link_text, translate_identifiers
 from stillroom.scratch import materialize, save_table
 from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.tables import read_table
@@ -175,9 +175,8 @@ def _identifier_lists(catalog: Catalog, entity: Entity, column: str) -> DataFram
     """Only the lists that some flavor will show are gathered, not those of dangling ids."""
     key = [entity.link_column]
     shown = catalog.flavor.withColumnRenamed("id", "flavor_id").select(key).distinct()
-    link = F.concat_ws(":", "data_supplier_id", "identifier")
     grouped = lookup(catalog.links(entity), shown, key, "left_semi").groupBy(key)
-    return grouped.agg(F.sort_array(F.collect_set(link)).alias(column))
+    return grouped.agg(F.sort_array(F.collect_set(link_text())).alias(column))
 
 
 def _plain_code(column: str) -> Column:

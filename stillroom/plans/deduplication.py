@@ -10,6 +10,7 @@ from stillroom.functions.text import fold, non_empty
 from stillroom.operators.columns import derive
 from stillroom.operators.identity import find_survivors, redirect, with_survivor
 from stillroom.operators.keys import lookup, stack
+from stillroom.operators.links import with_identifiers
 from stillroom.operators.spelling import near_pairs
 from stillroom.scratch import materialize
 from stillroom.sources.catalog_store import read_catalog, seeded_store
@@ -60,6 +61,41 @@ def merge_duplicate_vendors(
     return _report_moves(before, after, survivors)
 
 
+def merge_duplicate_flavors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fold each of ``flavor_identity_clusters`` into its lowest id, and publish the catalog.
+
+    A survivor keeps its own values. A slug or density that it lacks comes from the lowest id that
+    has one, and all links move to it. Returns each survivor with the rows ``merged`` into it.
+    """
+    store = seeded_store(spark, data_dir, output)
+    base = store.latest()
+    before = store.read(base)
+    survivors = materialize(find_survivors(FLAVOR, before.flavor, before.flavor_identifier))
+    gaps = ("slug", "density")
+    offers = [F.min_by(c, F.when(F.isnotnull(c), F.col("id"))).alias(f"spare_{c}") for c in gaps]
+    removed = before.flavor.join(survivors, "id").groupBy("survivor_id")
+    legacies = materialize(
+        removed.agg(*offers, F.count("*").alias("merged")).withColumnRenamed("survivor_id", "id")
+    )
+    kept = before.flavor.join(survivors, "id", "left_anti").join(legacies, "id", "left")
+    filled = kept.withColumns({column: F.coalesce(column, f"spare_{column}") for column in gaps})
+    merged = {
+        "flavor": filled.select(before.flavor.columns),
+        "flavor_identifier": redirect(before.flavor_identifier, "flavor_id", survivors).distinct(),
+    }
+    listed = with_identifiers(store.read(store.publish(base, merged)), FLAVOR)
+    return listed.join(legacies, "id", "left").select(
+        F.col("id").alias("flavor_id"),
+        "vendor_id",
+        "name",
+        *gaps,
+        F.coalesce("merged", F.lit(0)).alias("merged"),
+        "identifiers",
+    )
+
+
 def misspelt_flavor_pairs(
     spark: SparkSession, data_dir: str, max_distance: int = 2, min_length: int = 6
 ) -> DataFrame:

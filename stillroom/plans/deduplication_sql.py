@@ -37,6 +37,17 @@ SELECT id AS vendor_id, survivor_id, count(*) OVER (PARTITION BY survivor_id) AS
         JOIN survivors o USING (id) WHERE o.survivor_id = s.survivor_id) AS survivor_links
 FROM survivors s"""
 
+MERGE_DUPLICATE_FLAVORS = f"""
+WITH RECURSIVE keyed AS (SELECT id, name, vendor_id AS second FROM flavor),
+{_SURVIVORS.format(entity="flavor")}
+SELECT survivor_id AS flavor_id, first(vendor_id ORDER BY id) AS vendor_id,
+       first(name ORDER BY id) AS name, any_value(slug ORDER BY id) AS slug,
+       any_value(density ORDER BY id) AS density, count(*) - 1 AS merged,
+       (SELECT coalesce(list_sort(list(DISTINCT data_supplier_id || ':' || identifier)), [])
+        FROM live_links JOIN survivors o USING (id) WHERE o.survivor_id = s.survivor_id)
+           AS identifiers
+FROM survivors s JOIN flavor USING (id) GROUP BY survivor_id"""
+
 MISSPELT_FLAVOR_PAIRS = f"""
 WITH names AS (
     SELECT vendor_id, {folded("name")} AS plain, min(id) AS id FROM flavor

@@ -10,13 +10,19 @@ from stillroom.functions.json_values import json_type
 from stillroom.functions.rules import all_labels, first_label
 from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.numbering import totals_before
-from stillroom.schemas import FEED_ORDER, PAGE_SIZE
+from stillroom.schemas import FEED_ORDER
 from stillroom.scratch import materialize, save_table, save_tables
-from stillroom.sources.archives import restore_download
-from stillroom.sources.pages import PAGE_PREFIX, UNREADABLE, page_number, until_unreadable
-from stillroom.sources.tables import read_table
-
-_PAGES_PER_BLOCK = 10_000
+from stillroom.sources.archives import archived_pages, restore_download
+from stillroom.sources.page_audit import PAGE_PLAN, audit_pages, complete_download
+from stillroom.sources.pages import (
+    FLAVOR_RECORD,
+    UNREADABLE,
+    Feed,
+    decode_pages,
+    parse_pages,
+    until_unreadable,
+)
+from stillroom.sources.tables import read_feeds, read_table
 
 
 def read_flavor_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,7 +30,7 @@ def read_flavor_pages(spark: SparkSession, data_dir: str, output: str | None = N
 
     A page that is not one complete JSON array gives no records, not even its leading ones.
     """
-    feed = restore_download(spark, data_dir).flavors()
+    feed = restore_download(spark, data_dir, feeds=["flavors"]).flavors()
     save_table("bad_pages", feed.bad_pages(), output)
     return feed.records().withColumn("vendor_mix_sid", F.col("vendor.mix_sid")).drop("vendor")
 
@@ -47,37 +53,20 @@ def audit_feed_pages(
     return audit
 
 
-def audit_pages(
-    pages: DataFrame, expected_pages: int = 1, page_size: int = PAGE_SIZE, prefix: str = PAGE_PREFIX
+def repair_download(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    flavor_pages: int = PAGE_PLAN["flavors"],
+    vendor_pages: int = PAGE_PLAN["vendors"],
 ) -> DataFrame:
-    """The status of each feed's page numbers, up to its highest or to ``expected_pages``."""
-    found = materialize(
-        pages.select(
-            "feed",
-            page_number("file_name", prefix).alias("page"),
-            "fault",
-            F.array_size("elements").alias("records"),
-        ).filter(F.col("page").isNotNull())
-    )
-    last, start, records = F.col("last"), F.col("start"), F.col("records")
-    # Numbers are generated block by block, so that one stray high number does not burden one task.
-    expected = (
-        found.groupBy("feed")
-        .agg(F.greatest(F.max("page"), F.lit(expected_pages)).alias("last"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGES_PER_BLOCK))))
-        .repartition(pages.sparkSession.sparkContext.defaultParallelism, "start")
-        .withColumn("end", F.least(last, start + _PAGES_PER_BLOCK - 1))
-        .withColumn("page", F.explode(F.sequence(start, "end")))
-    )
-    by_size = {"missing": records.isNull(), "empty": records == 0, "short": records < page_size}
-    status = F.coalesce("fault", first_label(by_size, otherwise="full"))
-    return expected.join(found, ["feed", "page"], "left").select(
-        "feed",
-        "page",
-        status.alias("status"),
-        "records",
-        ((F.col("page") == last) & (status == "full")).alias("maybe_cut_off"),
-    )
+    """Complete each feed that lost pages from the earlier download, and list all its records.
+
+    ``flavor_pages`` and ``vendor_pages`` say how many pages were requested of each feed.
+    """
+    plan = {"flavors": flavor_pages, "vendors": vendor_pages}
+    latest, earlier = restore_download(spark, data_dir), read_feeds(spark, data_dir)
+    return complete_download(latest, earlier, plan, output)
 
 
 def read_pages_until_bad(
@@ -102,7 +91,7 @@ def read_pages_until_bad(
 
 def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON types that the records really have, to reveal schema drift."""
-    return profile_fields(restore_download(spark, data_dir).pages())
+    return profile_fields(parse_pages(archived_pages(spark, data_dir)))
 
 
 def profile_fields(pages: DataFrame) -> DataFrame:
@@ -136,7 +125,8 @@ def compare_feed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Densities are compared as numbers. A record that was lost with a bad page counts as removed.
     """
-    newer = restore_download(spark, data_dir).flavors().records()
+    pages = archived_pages(spark, data_dir, ["flavors"])
+    newer = Feed(decode_pages(pages, FLAVOR_RECORD)).records()
     return compare_feeds(read_table(spark, data_dir, "flavor_feed"), newer)
 
 

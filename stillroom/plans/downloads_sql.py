@@ -59,6 +59,33 @@ SELECT feed, page,
        len(elements)::INT AS records, page = highest AND status = 'full' AS maybe_cut_off
 FROM expected LEFT JOIN numbered USING (feed, page)"""
 
+REPAIR_DOWNLOAD = rf"""
+WITH {PAGES},
+numbered AS (
+    SELECT *, src_file[5:-6]::BIGINT AS page FROM page_files
+    WHERE regexp_full_match(src_file, 'page[1-9][0-9]{{0,7}}\.json')
+),
+losses AS (
+    SELECT feed, greatest(planned, max(page)) - count(elements) AS lost_pages
+    FROM (VALUES ('flavors', 80), ('vendors', 1)) plan(feed, planned)
+    LEFT JOIN numbered USING (feed) GROUP BY feed, planned
+),
+latest AS (
+    SELECT feed, 'latest' AS origin, src_file, src_pos, mix_sid, name, slug
+    FROM (SELECT *, 'flavors' AS feed FROM paged_flavors
+          UNION ALL BY NAME SELECT *, 'vendors' AS feed FROM paged_vendors)
+    SEMI JOIN numbered USING (feed, src_file)
+),
+earlier AS (
+    SELECT feed, 'earlier' AS origin, src_file, src_pos, mix_sid, name, slug
+    FROM (SELECT *, 'flavors' AS feed FROM flavor_feed
+          UNION ALL BY NAME SELECT *, 'vendors' AS feed FROM vendor_feed)
+    ANTI JOIN latest USING (feed, mix_sid) WHERE mix_sid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY feed, mix_sid ORDER BY src_file, src_pos) = 1
+)
+FROM (FROM latest UNION ALL FROM earlier) JOIN losses USING (feed)
+WHERE origin = 'latest' OR lost_pages > 0"""
+
 READ_PAGES_UNTIL_BAD = f"""
 WITH {PAGES},
 marked AS (

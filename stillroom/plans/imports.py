@@ -27,6 +27,7 @@ from stillroom.scratch import materialize, scratch_folder
 from stillroom.session import run_together
 from stillroom.sources.archives import restore_download, restore_sheets
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
+from stillroom.sources.sheets import DELIMITED, MARKDOWN
 from stillroom.sources.tables import read_feeds, read_table, small_table
 
 log = logging.getLogger(__name__)
@@ -143,7 +144,7 @@ def append_vendors(spark: SparkSession, data_dir: str, output: str | None = None
 
     Unlike an import it matches no names and adds no links, and a second run inserts nothing.
     """
-    pages = restore_download(spark, data_dir).files("vendors")
+    pages = restore_download(spark, data_dir, feeds=["vendors"]).files("vendors")
     return append_vendor_files(pages, seeded_store(spark, data_dir, output))
 
 
@@ -153,7 +154,7 @@ def import_sheets(spark: SparkSession, data_dir: str, output: str | None = None)
     Vendors come from the company directory, so the products of one that it lacks are invalid.
     """
     products, result = import_sheet_folder(
-        restore_sheets(spark, data_dir),
+        restore_sheets(spark, data_dir, DELIMITED, MARKDOWN),
         read_table(spark, data_dir, "vendor_directory"),
         seeded_store(spark, data_dir, output).location,
     )

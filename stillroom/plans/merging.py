@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.operators.differences import catalog_differences
+from stillroom.operators.differences import merge_differences
 from stillroom.operators.links import with_vendor_code
 from stillroom.operators.merge import Merge, MergeOptions
 from stillroom.operators.sync import OUTCOMES, Load, sync_catalog, sync_vendors
@@ -111,7 +111,7 @@ def import_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The catalog's tables keep no history, so this is the record to review beforehand or to undo by.
     """
     load = _load(spark, data_dir)
-    return catalog_differences(load.vendors.before, load.catalog())
+    return merge_differences(load.vendors).unionByName(merge_differences(load.flavors))
 
 
 def _vendor_merge(spark: SparkSession, data_dir: str) -> Merge:

@@ -1,6 +1,6 @@
 """Jobs that publish the catalog and the sheets for other systems and for people.
 
-Each publication is a new version of its ``output`` location, so it never holds an outdated file.
+Each publication is written to a new folder and then made current, so it holds no outdated file.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from stillroom.operators.reports import count_rows
 from stillroom.schemas import DELIMITED_LAYOUTS, DENSITY_TYPE, FEED_SUPPLIER
 from stillroom.scratch import scratch_folder
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
-from stillroom.sources.files import read_files
+from stillroom.sources.folders import Folder
 from stillroom.sources.markdown import read_published_tables, write_pipe_tables
 from stillroom.sources.pages import (
     FLAVOR_RECORD,
-    PAGE_PATTERN,
+    Download,
     decode_pages,
     page_number,
     write_json_pages,
@@ -34,13 +34,15 @@ def export_feed_pages(
     """Export the flavors as numbered JSON pages in the feed's format, and return what they hold.
 
     Flavors are written in id order, under the supplier's smallest identifier for them and for their
-    vendor. The result is read back from the files.
+    vendor. ``flavors/`` in ``output`` then holds exactly these pages, so ``output`` can be imported
+    as a download. The result is read back from the files.
     """
     records = catalog_as_feed(read_catalog(spark, data_dir), supplier)
-    location = VersionedFolder(spark, output or scratch_folder(spark, "export"))
-    with location.publishing("flavors") as folder:
+    location = Folder(spark, output or scratch_folder(spark, "export"))
+    with location.replacing("flavors") as folder:
         write_json_pages(records, folder, ["id"])
-    written = decode_pages(read_files(spark, folder, PAGE_PATTERN), f"id bigint, {FLAVOR_RECORD}")
+    files = Download(spark, location.path).files("flavors")
+    written = decode_pages(files, f"id bigint, {FLAVOR_RECORD}")
     return written.select(
         "id",
         page_number("src_file").alias("page"),

@@ -11,10 +11,11 @@ from stillroom.operators.cells import clean_cells
 from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import with_vendor_code
 from stillroom.schemas import SHEET_CELLS
-from stillroom.scratch import save_apart
+from stillroom.scratch import save_apart, save_tables
 from stillroom.sources.archives import restore_sheets
 from stillroom.sources.catalog_store import read_catalog
-from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
+from stillroom.sources.sheet_intake import take_in
+from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, SheetFolder, parse_sheets
 from stillroom.sources.tables import read_table
 
 # The scraper cuts a name at the first of these characters.
@@ -23,21 +24,37 @@ SCRAPER_STOPS = "(&,'-"
 
 def read_delimited_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the comma- and tab-separated sheet files into text columns."""
-    return restore_sheets(spark, data_dir).read(DELIMITED)
+    return restore_sheets(spark, data_dir, DELIMITED).read(DELIMITED)
 
 
 def read_markdown_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tables of the Markdown sheet files into text columns."""
-    return restore_sheets(spark, data_dir).read(MARKDOWN)
+    return restore_sheets(spark, data_dir, MARKDOWN).read(MARKDOWN)
 
 
 def read_name_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the scraped name lists, and write the scraper's failure lines apart."""
-    lines = restore_sheets(spark, data_dir).read(NAME_LIST)
+    lines = restore_sheets(spark, data_dir, NAME_LIST).read(NAME_LIST)
     kind = F.when(F.col("status") == "rejected", "rejected").otherwise("names")
     return save_apart("list_lines", lines, kind, output)
 
 
+def ingest_sheet_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell each sheet file's vendor and layout from its name and content alone, and read it."""
+    unindexed = SheetFolder(spark, restore_sheets(spark, data_dir).folder)
+    return ingest_sheets(unindexed, read_table(spark, data_dir, "vendor_directory"), output)
+
+
+def ingest_sheets(
+    sheets: SheetFolder, vendor_directory: DataFrame, output: str | None = None
+) -> DataFrame:
+    """Write ``table_rows``, ``list_rows`` and ``unrecognised_files``; return each file's status."""
+    intake = take_in(sheets, vendor_directory)
+    rows = {"table_rows": intake.table_rows(), "list_rows": intake.list_rows()}
+    save_tables({**rows, "unrecognised_files": intake.unrecognised()}, output)
+    return intake.files
+
+
 def verify_markdown_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the Markdown twin of each delimited sheet still shows the same rows.
 

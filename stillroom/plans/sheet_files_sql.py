@@ -74,6 +74,47 @@ READ_MARKDOWN_SHEETS = f"WITH {SHEET_LINES} FROM markdown_rows"
 
 READ_NAME_LISTS = f"WITH {SHEET_LINES} FROM list_rows"
 
+INGEST_SHEET_FOLDER = rf"""
+WITH formats AS (
+    SELECT file_name, body,
+           CASE WHEN file_name LIKE '%.md' THEN 'markdown' WHEN file_name LIKE '%.csv'
+                THEN 'delimited' WHEN file_name LIKE 'scrape%' THEN 'list' END AS format,
+           lower(regexp_extract(file_name, if(format = 'list', '[^.]*$', '^[^_.]*'))) AS token
+    FROM sheet_files
+),
+measured AS (
+    WITH sheet_files AS (
+        SELECT file_name, '' AS vendor_code, if(format = 'list', 'list', 'sku') AS layout, body
+        FROM formats
+    ), {SHEET_LINES}
+    SELECT file_name, max(width) AS width, count(row_no) AS data_rows,
+           count(*) FILTER (regexp_matches(line, ' (PG|NF)$')) AS tagged
+    FROM (SELECT file_name FROM formats
+          UNION ALL BY NAME FROM delimited_rows UNION ALL BY NAME FROM markdown_rows
+          UNION ALL BY NAME FROM list_rows
+          UNION ALL BY NAME SELECT file_name, len(raw) AS width
+          FROM delimited_lines WHERE row_no = 0
+          UNION ALL BY NAME SELECT file_name, len(string_split(line, '|')) AS width
+          FROM file_lines JOIN rules USING (file_name) WHERE line_no = rule_no)
+    GROUP BY file_name
+),
+described AS (
+    SELECT file_name, format,
+           CASE WHEN format = 'list' THEN if(2 * tagged > data_rows, 'tagged_list', 'list')
+                WHEN width = 2 THEN 'notes' WHEN width = 4 THEN 'sku' WHEN width = 9 THEN 'lab'
+                WHEN width = 3 THEN if(contains(file_name, '.csv'), 'rates', 'shop')
+                WHEN width = 5 THEN if(contains(file_name, '.csv'), 'launch', 'physical')
+           END AS layout,
+           (SELECT min(nullif({trimmed("abbreviation")}, '')) FROM vendor_directory
+            WHERE token IN ({folded("abbreviation")}, replace({folded("name")}, ' ', '')))
+               AS vendor_code,
+           data_rows
+    FROM formats JOIN measured USING (file_name)
+)
+SELECT *, CASE WHEN layout IS NULL THEN 'no_layout' WHEN vendor_code IS NULL THEN 'no_vendor'
+               ELSE 'ok' END AS status
+FROM described"""
+
 VERIFY_MARKDOWN_TWINS = f"""
 WITH {SHEET_LINES},
 all_rows AS (

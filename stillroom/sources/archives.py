@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stillroom.schemas import FEEDS
 from stillroom.scratch import materialize, scratch_folder
 from stillroom.session import run_together
 from stillroom.sources.files import write_files
 from stillroom.sources.pages import Download
-from stillroom.sources.sheets import SheetFolder
+from stillroom.sources.sheets import SheetFolder, SheetFormat
 from stillroom.sources.tables import read_table
 
 
-def restore_download(spark: SparkSession, data_dir: str, folder: str | None = None) -> Download:
-    """The download archived in ``feed_pages``, as files in the given or a scratch folder."""
+def archived_pages(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The rows of ``feed_pages`` that are pages of ``feeds``, with ``feed`` and ``file_name``."""
+    path = F.col("file_path")
+    in_feeds = reduce(or_, (path.startswith(f"{feed}/") for feed in feeds))
+    pages = read_table(spark, data_dir, "feed_pages").filter(in_feeds & path.endswith(".json"))
+    parts = F.split(path, "/")
+    return pages.filter(F.size(parts) == 2).withColumns({"feed": parts[0], "file_name": parts[1]})
+
+
+def restore_download(
+    spark: SparkSession, data_dir: str, folder: str | None = None, feeds: Sequence[str] = FEEDS
+) -> Download:
+    """The ``archived_pages`` of some feeds, as files in the given or a scratch folder."""
     folder = folder or scratch_folder(spark, "download")
-    write_files(read_table(spark, data_dir, "feed_pages"), folder)
+    write_files(archived_pages(spark, data_dir, feeds), folder)
     return Download(spark, folder)
 
 
-def restore_sheets(spark: SparkSession, data_dir: str) -> SheetFolder:
-    """The sheets archived in ``sheet_files``, as files in a scratch folder."""
+def restore_sheets(spark: SparkSession, data_dir: str, *formats: SheetFormat) -> SheetFolder:
+    """The sheets in ``sheet_files`` as files in a scratch folder: those of ``formats``, or all."""
     folder = scratch_folder(spark, "sheets")
     archive = read_table(spark, data_dir, "sheet_files")
+    if formats:
+        archive = archive.filter(reduce(or_, (wanted.applies() for wanted in formats)))
     _, index = run_together(
         spark,
         lambda: write_files(archive.withColumnRenamed("file_name", "file_path"), folder),

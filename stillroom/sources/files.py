@@ -1,33 +1,36 @@
 """Folders of text files as tables, and tables as folders of text files.
 
 Spark's writers choose their own file names, while pages and sheets are known by theirs. So tasks
-write these files through ``pyarrow.fs``, first as a draft that is then moved into place: a task
-that is lost or runs twice leaves no partial file under a real name.
+write these files themselves, into an ``OutputFolder``.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import shutil
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillroom.shipping import ship_package
 from stillroom.sources.folders import Folder
+from stillroom.sources.output_folders import output_folder
+from stillroom.sources.tables import ANY_FILE_AGE
 
 Batches = Iterator[pa.RecordBatch]
 
 FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "file_name string, size long"
 
 
 def read_files(
@@ -35,16 +38,47 @@ def read_files(
 ) -> DataFrame:
     """One row of ``FILE_SCHEMA`` per matching file directly in a folder, or for a single file.
 
-    ``max_bytes`` leaves out the larger files that Spark can read line by line instead.
+    ``max_bytes`` leaves out the larger files, which ``read_blocks`` can read instead.
     """
-    folder = Folder(spark, path)
-    if folder.is_file():
-        parent, pattern = folder.path.rsplit("/", 1)
-        folder = Folder(spark, parent)
+    folder, pattern = _locate(spark, path, pattern)
     scan = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(folder.path)
     if max_bytes is not None:
         scan = scan.filter(F.col("length") <= max_bytes)
-    return passed_over_files(spark, folder.path, pattern).unionByName(_as_text(scan, folder))
+    passed_over = passed_over_files(spark, folder.path, pattern, max_bytes)
+    return passed_over.unionByName(_as_text(scan, folder))
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` and ``size`` of each file that ``read_files`` would read."""
+    folder, pattern = _locate(spark, path, pattern)
+    uri = folder.arrow_uri
+
+    def list_folder(_: Batches) -> Batches:
+        found = [{"file_name": file.base_name, "size": file.size} for file in _files(uri, pattern)]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    ship_package(spark)
+    return spark.range(1, numPartitions=1).mapInArrow(list_folder, _LISTING_SCHEMA)
+
+
+def read_blocks(listed: DataFrame, path: str, block_bytes: int) -> DataFrame:
+    """The ``body`` of each ``block`` of some of ``list_files``: the lines that start within it."""
+    spark = listed.sparkSession
+    uri = _locate(spark, path, "*")[0].arrow_uri
+
+    def read(batches: Batches) -> Batches:
+        files, root = fs.FileSystem.from_uri(uri)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with io.BufferedReader(files.open_input_file(f"{root}/{row['file_name']}")) as file:
+                start, end = (_line_start(file, row["block"] + n) for n in (0, block_bytes))
+                file.seek(start)
+                yield pa.RecordBatch.from_pylist([{**row, "body": file.read(end - start)}])
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
+    blocks = listed.select("file_name", F.explode(starts).alias("block"))
+    dealt = blocks.repartition(spark.sparkContext.defaultParallelism, "file_name", "block")
+    return _decoded(dealt.mapInArrow(read, "file_name string, block long, body binary"))
 
 
 def stream_files(
@@ -53,55 +87,49 @@ def stream_files(
     """``read_files`` as a stream that delivers each file once, except ``passed_over_files``."""
     folder = Folder(spark, path)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default a stream ignores a file that is a week older than the newest it has seen.
-    reader = reader.options(**_scan_options(pattern), maxFileAge="36500d")
+    reader = reader.options(**_scan_options(pattern), **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_text(reader.load(folder.path), folder)
 
 
-def passed_over_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+def passed_over_files(
+    spark: SparkSession, path: str, pattern: str, max_bytes: int | None = None
+) -> DataFrame:
     """The files that Spark's readers skip: empty ones, and those named ``_*`` or ``.*``.
 
     An empty file is what a failed request leaves behind, so it has to be reported, not overlooked.
     """
     uri = Folder(spark, path).arrow_uri
 
-    def list_folder(_: Batches) -> Batches:
-        files, root = fs.FileSystem.from_uri(uri)
-        for entry in files.get_file_info(fs.FileSelector(root)):
-            name = entry.base_name
-            is_skipped = entry.is_file and (entry.size == 0 or name.startswith(("_", ".")))
-            if is_skipped and fnmatchcase(name, pattern):
-                with files.open_input_stream(entry.path, compression=None) as stream:
-                    body = stream.read().decode(errors="replace")
-                yield pa.record_batch(
-                    {"file_name": [name], "modified_at": [entry.mtime], "body": [body]}
-                )
+    def read(_: Batches) -> Batches:
+        files, _ = fs.FileSystem.from_uri(uri)
+        for file in _files(uri, pattern):
+            is_skipped = file.size == 0 or file.base_name.startswith(("_", "."))
+            if is_skipped and (max_bytes is None or file.size <= max_bytes):
+                with files.open_input_stream(file.path, compression=None) as stream:
+                    row = {"file_name": file.base_name, "modified_at": file.mtime}
+                    yield pa.RecordBatch.from_pylist([{**row, "body": stream.read()}])
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_folder, FILE_SCHEMA)
+    ship_package(spark)
+    schema = "file_name string, modified_at timestamp, body binary"
+    return _decoded(spark.range(1, numPartitions=1).mapInArrow(read, schema))
 
 
 def write_files(rows: DataFrame, path: str) -> None:
     """Write each row's ``body`` to its ``file_path`` within a folder, unless that file exists."""
-    with _output_folder(rows.sparkSession, path) as (uri, drafts):
+    with output_folder(rows.sparkSession, path) as folder:
 
         def write(batches: Batches) -> None:
-            files, root = fs.FileSystem.from_uri(uri)
             for batch in batches:
                 names = batch["file_path"].to_pylist()
                 for parent in {os.path.dirname(name) for name in names}:
-                    if ".." in parent.split("/"):
-                        raise ValueError(f"A file path leads out of its folder: {parent!r}")
-                    files.create_dir(f"{root}/{parent}")
-                targets = files.get_file_info([f"{root}/{name}" for name in names])
-                for target, body in zip(targets, batch["body"]):
-                    if target.is_file:
-                        continue
-                    draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
-                    with files.open_output_stream(draft) as stream:
-                        stream.write(body.as_buffer())
-                    files.move(draft, target.path)
+                    folder.files.create_dir(folder.path(parent))
+                targets = folder.files.get_file_info([folder.path(name) for name in names])
+                for name, target, body in zip(names, targets, batch["body"]):
+                    if not target.is_file:
+                        with folder.create(name) as stream:
+                            stream.write(body.as_buffer())
 
         _for_each_partition(rows.select("file_path", "body"), write)
 
@@ -117,29 +145,29 @@ def write_lines(lines: DataFrame, order_by: Sequence[str], path: str) -> None:
         .sortWithinPartitions("file_name", *order_by)
         .select("file_name", F.concat("line", F.lit("\n")).cast("binary"))
     )
-    with _output_folder(lines.sparkSession, path) as (uri, drafts):
+    with output_folder(lines.sparkSession, path) as folder:
 
         def write_pieces(batches: Batches) -> Batches:
-            files, root = fs.FileSystem.from_uri(uri)
             position, pieces = TaskContext.get().partitionId(), []
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            for name, own_rows in groupby(rows, itemgetter(0)):
-                piece = f"{root}/{drafts}/{uuid.uuid4().hex}"
-                with files.open_output_stream(piece, buffer_size=1 << 16) as stream:
-                    stream.writelines(map(itemgetter(1), own_rows))
+            runs = (run for batch in batches for run in _joined_by_file(batch))
+            for name, own_runs in groupby(runs, itemgetter(0)):
+                piece = folder.new_draft()
+                with folder.open_draft(piece) as stream:
+                    stream.writelines(map(itemgetter(1), own_runs))
                 pieces.append({"file_name": name, "position": position, "piece": piece})
             if pieces:
                 yield pa.RecordBatch.from_pylist(pieces)
 
         def chain_pieces(batches: Batches) -> None:
-            files, root = fs.FileSystem.from_uri(uri)
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as whole:
-                    for piece in row["pieces"]:
-                        with files.open_input_stream(piece) as part:
-                            shutil.copyfileobj(part, whole)
-                files.move(draft, f"{root}/{row['file_name']}")
+            for name, pieces in (row.values() for batch in batches for row in batch.to_pylist()):
+                if len(pieces) > 1:
+                    with folder.create(name) as whole:
+                        for piece in pieces:
+                            with folder.files.open_input_stream(folder.path(piece)) as part:
+                                shutil.copyfileobj(part, whole)
+                # An earlier attempt of this task may have moved the piece into place already.
+                elif folder.has(pieces[0]) or not folder.has(name):
+                    folder.publish(pieces[0], name)
 
         pieces = ordered.mapInArrow(write_pieces, "file_name string, position long, piece string")
         in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
@@ -153,23 +181,48 @@ def _scan_options(pattern: str) -> dict[str, str]:
 
 def _as_text(scan: DataFrame, folder: Folder) -> DataFrame:
     name = F.substr("path", F.lit(len(folder.path) + 2))
-    return scan.filter(~name.contains("/")).select(
+    files = scan.filter(~name.contains("/")).select(
         name.alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("content").alias("body"),
     )
+    return _decoded(files)
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    """Bytes as text, for every reader: invalid ones are replaced, and nothing is removed."""
+    return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
+
+
+def _locate(spark: SparkSession, path: str, pattern: str) -> tuple[Folder, str]:
+    """A single file is its folder with its name as the pattern."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        parent, pattern = folder.path.rsplit("/", 1)
+        folder = Folder(spark, parent)
+    return folder, pattern
+
+
+def _files(uri: str, pattern: str) -> Iterator[fs.FileInfo]:
+    files, root = fs.FileSystem.from_uri(uri)
+    entries = files.get_file_info(fs.FileSelector(root))
+    return (entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern))
+
+
+def _line_start(file: io.BufferedReader, offset: int) -> int:
+    """The first offset from ``offset`` on at which a line starts or the file ends."""
+    if offset == 0:
+        return 0
+    file.seek(min(offset - 1, file.seek(0, io.SEEK_END)))
+    file.readline()
+    return file.tell()
 
 
-@contextmanager
-def _output_folder(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
-    """Yield the folder's address and the name of a sub-folder for drafts, made for this write."""
-    name = f"_drafts-{uuid.uuid4().hex}"
-    drafts = Folder(spark, f"{path}/{name}")
-    drafts.create()
-    try:
-        yield Folder(spark, path).arrow_uri, name
-    finally:
-        drafts.remove()
+def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and all the bytes of each run of lines that belong to one file."""
+    runs = pc.run_end_encode(batch[0])
+    lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch[1])
+    return zip(runs.values.to_pylist(), (run.as_buffer() for run in pc.binary_join(lines, b"")))
 
 
 def _for_each_partition(rows: DataFrame, action: Callable[[Batches], None]) -> None:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,13 @@ class Folder:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or sub-folder within this folder. The new name must be free."""
+        source, target = (self._new_path(self._path, part) for part in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
@@ -55,11 +65,22 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see whole or not at all. Its name must be free."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Yield a new path, which becomes the sub-folder ``name`` if the block succeeds.
+
+        The sub-folder that had the name is kept under ``_replaced``, which readers pass over.
+        """
+        draft = f"draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        if self.has(name):
+            self.move(name, f"_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        self.move(draft, name)

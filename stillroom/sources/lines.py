@@ -18,6 +18,8 @@ from stillroom.scratch import materialize
 
 LineTest = Callable[[Column], Column]
 
+_LINE_END = r"\r?\n"
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -28,25 +30,29 @@ class LineFormat:
 
 
 def data_lines(files: DataFrame, line_format: LineFormat) -> DataFrame:
-    """Replace each ``body`` with its ``opening`` line, and a ``row_no`` and ``line`` per row."""
+    """Replace each ``body`` with its ``opening`` line, and a ``row_no`` and ``line`` per row.
+
+    The opening line itself is row 0, so that a file without data lines still shows it.
+    """
     others = files.drop("body").columns
-    split = files.withColumn("lines", F.split("body", r"\r?\n"))
+    split = files.withColumn("lines", F.split("body", _LINE_END))
     opening, following = F.lit(None).cast("string"), F.col("lines")
     if line_format.is_opening:
         position = F.array_position(F.transform("lines", line_format.is_opening), True)
         split = split.withColumn("start", F.nullifzero(position.cast("int")))
         opening = F.element_at("lines", F.col("start"))
         following = F.slice("lines", F.col("start") + 1, F.size("lines"))
-    data = F.posexplode(F.filter(following, line_format.is_data)).alias("row_no", "line")
+    rows = F.array_prepend(F.filter(following, line_format.is_data), F.col("opening"))
+    data = F.posexplode(rows).alias("row_no", "line")
     numbered = split.withColumn("opening", opening).select(*others, "opening", data)
-    return numbered.withColumn("row_no", F.col("row_no") + 1)
+    return numbered.filter(F.col("line").isNotNull())
 
 
-def scan_lines(spark: SparkSession, path: str, pattern: str, min_bytes: int = 0) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """Each ``line`` with its ``file_name``, its ``block`` and a ``serial`` that counts in that."""
     scan = spark.read.options(pathGlobFilter=pattern, lineSep="\n").text(path)
     uri_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return scan.filter(F.col("_metadata.file_size") >= min_bytes).select(
+    return scan.select(
         F.url_decode(uri_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -68,18 +74,20 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def data_lines_across_tasks(scanned: DataFrame, line_format: LineFormat) -> DataFrame:
-    """``data_lines`` for the result of ``scan_lines``."""
-    line = F.col("line")
-    lines = number_lines(scanned).withColumn("line", F.regexp_replace(line, r"\r\z", ""))
+def data_lines_across_tasks(blocks: DataFrame, line_format: LineFormat) -> DataFrame:
+    """``data_lines`` for the result of ``read_blocks``."""
+    split = F.posexplode(F.split("body", _LINE_END)).alias("serial", "line")
+    line, lines = F.col("line"), number_lines(blocks.select("file_name", "block", split))
+    is_row, row_no = line_format.is_data(line), F.col("ordinal").cast("int")
     if line_format.is_opening:
         openings = (
             lines.filter(line_format.is_opening(line))
             .groupBy("file_name")
             .agg(F.min("line_no").alias("start"), F.min_by(line, "line_no").alias("opening"))
         )
-        lines = lookup(lines, openings, ["file_name"]).filter(F.col("line_no") > F.col("start"))
+        lines, distance = lookup(lines, openings, ["file_name"]), F.col("line_no") - F.col("start")
+        is_row, row_no = (distance == 0) | (distance > 0) & is_row, row_no - 1
     else:
         lines = lines.withColumn("opening", F.lit(None).cast("string"))
-    ranked = rank_duplicates(lines.filter(line_format.is_data(line)), ["file_name"], ["line_no"])
-    return ranked.select("file_name", "opening", F.col("ordinal").cast("int").alias("row_no"), line)
+    ranked = rank_duplicates(lines.filter(is_row), ["file_name"], ["line_no"])
+    return ranked.select("file_name", "opening", row_no.alias("row_no"), line)

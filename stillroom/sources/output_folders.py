@@ -40,6 +40,9 @@ class OutputFolder:
             raise ValueError(f"A file path leads out of its folder: {name!r}")
         return f"{self._location[1]}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self.files.get_file_info(self.path(name)).is_file
+
     def new_draft(self) -> str:
         return f"{self.drafts}/{uuid.uuid4().hex}"
 

@@ -6,6 +6,7 @@ that was cut off into a row of nulls. Parsing each page as a variant keeps all o
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -42,7 +43,7 @@ NOT_ARRAY = "not_array"
 BAD_FILE_POLICIES = ("quarantine", "stop", "fail")
 BadFilePolicy = Literal["quarantine", "stop", "fail"]
 
-_END_MARK = "end of page"
+_END_MARK = f"end of page {uuid.uuid4().hex}"
 _DECODERS = {
     StringType(): as_text,
     LongType(): as_integer,
@@ -111,7 +112,8 @@ def parse_pages(files: DataFrame) -> DataFrame:
     """Replace each ``body`` with the ``elements`` of its array, or else with a ``fault``.
 
     The parser stops after the first value and would accept junk behind it. So the body is wrapped
-    in an array together with a mark, which is the second element only if the body is one value.
+    in an array together with a mark that no page can know, which is the second element only if the
+    body is one value.
     """
     # JSON allows an object to repeat a key. Spark has no way to accept that for one call only.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from stillroom.functions.rules import first_label
 from stillroom.functions.text import non_empty, trim_padding
 from stillroom.operators.keys import lookup
 from stillroom.schemas import DELIMITED_LAYOUTS, LAYOUTS, SHEET_CELLS
-from stillroom.sources.files import read_files
-from stillroom.sources.lines import LineFormat, data_lines, data_lines_across_tasks, scan_lines
+from stillroom.scratch import materialize
+from stillroom.sources.files import list_files, read_blocks, read_files
+from stillroom.sources.lines import LineFormat, data_lines, data_lines_across_tasks
 
-# The largest file that one task reads whole.
+# The largest file that one task reads whole. Larger ones give the same rows, read in such blocks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # The cells of the delimited layouts, in the order in which they first occur.
@@ -32,7 +34,6 @@ CARRIER_TAGS = ("PG", "NF")
 
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
 _TABLE_RULE = r"\A(?=[|: ]*-)(?=[-: ]*\|)[-|: ]++\z"
-_FILE_NAME = rf"\A(.+)_({'|'.join(LAYOUTS)})[0-9]*\."
 
 
 @dataclass(frozen=True)
@@ -44,13 +45,16 @@ class SheetFormat:
     lines: LineFormat
     to_rows: Callable[[DataFrame], DataFrame]
 
+    def applies(self) -> Column:
+        return F.col("file_name").endswith(self.suffix) & F.col("layout").isin(*self.layouts)
+
 
 @dataclass(frozen=True)
 class SheetFolder:
     """A folder of sheet files.
 
-    ``index`` gives the ``vendor_code`` and ``layout`` of each ``file_name``. Without one, only
-    tables named like ``abc_rates7.csv`` (vendor ABC, layout rates) are read.
+    ``index`` gives the ``vendor_code`` and ``layout`` of each ``file_name``. ``sheet_intake`` works
+    them out for a folder that has none.
     """
 
     spark: SparkSession
@@ -58,37 +62,47 @@ class SheetFolder:
     index: DataFrame | None = None
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """The ``file_name`` and ``size`` of every file."""
+        return materialize(list_files(self.spark, self.folder))
+
+    def lines(self, line_format: LineFormat, prefix: str = "", suffix: str = "") -> DataFrame:
+        """The ``data_lines`` of the files whose names start and end as given."""
+        name, limit = F.col("file_name"), self.max_whole_bytes
+        small = read_files(self.spark, self.folder, f"{prefix}*{suffix}", max_bytes=limit)
+        lines = data_lines(small.drop("modified_at"), line_format)
+        large = self.files.filter(name.like(f"{prefix}%{suffix}") & (F.col("size") > limit))
+        if large.isEmpty():
+            return lines
+        blocks = read_blocks(large, self.folder, limit)
+        return lines.unionByName(data_lines_across_tasks(blocks, line_format))
+
     def read(self, sheet_format: SheetFormat) -> DataFrame:
-        """The rows of all files of a format."""
-        location, limit = (self.spark, self.folder, f"*{sheet_format.suffix}"), self.max_whole_bytes
-        small_files = read_files(*location, max_bytes=limit).drop("modified_at")
-        rows = parse_sheets(self._described(small_files), sheet_format)
-        large_files = scan_lines(*location, min_bytes=limit + 1)
-        if large_files.isEmpty():
-            return rows
-        lines = self._described(data_lines_across_tasks(large_files, sheet_format.lines))
-        of_format = lines.filter(F.col("layout").isin(*sheet_format.layouts))
-        return rows.unionByName(sheet_format.to_rows(of_format))
-
-    def _described(self, rows: DataFrame) -> DataFrame:
-        if self.index is not None:
-            return lookup(rows, self.index, ["file_name"])
-        code, layout = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
-        return rows.withColumns({"vendor_code": F.upper(code), "layout": layout})
+        """The rows of the indexed files of a format."""
+        lines = self.lines(sheet_format.lines, suffix=sheet_format.suffix)
+        described = lookup(lines, self.index.filter(sheet_format.applies()), ["file_name"], "inner")
+        return sheet_format.to_rows(described.filter(F.col("row_no") > 0))
 
 
 def parse_sheets(sheet_files: DataFrame, sheet_format: SheetFormat) -> DataFrame:
     """``SheetFolder.read`` for files that are the rows of a table."""
-    has_suffix = F.col("file_name").endswith(sheet_format.suffix)
-    files = sheet_files.filter(has_suffix & F.col("layout").isin(*sheet_format.layouts))
-    return sheet_format.to_rows(data_lines(files, sheet_format.lines))
+    lines = data_lines(sheet_files.filter(sheet_format.applies()), sheet_format.lines)
+    return sheet_format.to_rows(lines.filter(F.col("row_no") > 0))
 
 
-def read_delimited(lines: DataFrame) -> DataFrame:
-    """Split lines at tabs if their file's header has one, else at commas."""
+def delimited_cells() -> Column:
+    """Split a ``line`` at tabs if its file's header has one, else at commas."""
     is_tabbed = F.col("opening").contains("\t")
-    raw_cells = F.when(is_tabbed, _split_line("\t")).otherwise(_split_line(","))
-    return _fill_layout(lines, F.transform(raw_cells, _unquote), DELIMITED_CELLS)
+    return F.transform(F.when(is_tabbed, _split_line("\t")).otherwise(_split_line(",")), _unquote)
+
+
+def ends_in_tag(line: Column) -> Column:
+    return F.right(line, F.lit(3)).isin([f" {tag}" for tag in CARRIER_TAGS])
+
+
+def read_delimited(lines: DataFrame, columns: Sequence[str] = DELIMITED_CELLS) -> DataFrame:
+    return _fill_layout(lines, delimited_cells(), columns)
 
 
 def read_pipe_table(lines: DataFrame) -> DataFrame:
@@ -105,7 +119,7 @@ def read_name_list(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     is_failure = line.startswith(SCRAPER_FAILURE)
     expects_tag = ~is_failure & (F.col("layout") == "tagged_list")
-    has_tag = expects_tag & F.right(line, F.lit(3)).isin([f" {tag}" for tag in CARRIER_TAGS])
+    has_tag = expects_tag & ends_in_tag(line)
     name = F.when(has_tag, trim_padding(F.left(line, F.length(line) - 2))).when(~is_failure, line)
     status = first_label({"rejected": is_failure, "untagged": expects_tag & ~has_tag}, "ok")
     return lines.withColumn("line", trim_padding(line)).select(

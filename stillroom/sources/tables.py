@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from stillroom.catalog import Feeds
 from stillroom.schemas import TABLES
 
+# By default a stream ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -29,7 +32,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream, which picks up each file that is added to it."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path for a folder; a pattern also matches a table that is one file.

@@ -1,18 +1,22 @@
 """Merging flavor pages into the catalog as they land, one load per day.
 
 A file stream decodes each page once, into an inbox. The days that are over are then loaded in
-order, each as one catalog version that notes its day. Loads are cut by day and not by batch, so the
-result is the same wherever the job is stopped and however often it is run.
+order, each as one catalog version. The catalog notes the version on which each day was loaded. If a
+loaded day gains a page, the loads are redone from there, so the result is the same wherever the job
+is stopped and however often it is run.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
+from itertools import dropwhile
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import FLAVOR, Catalog
+from stillroom.catalog import CATALOG_TABLES, FLAVOR, Catalog
 from stillroom.loading import Import, import_pages
 from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.merge import MergeOptions, next_id
@@ -20,16 +24,16 @@ from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
 from stillroom.sources.catalog_store import CatalogStore, read_catalog, seeded_store
-from stillroom.sources.files import passed_over_files, stream_files
-from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Download, Feed, decode_pages
+from stillroom.sources.pages import Download
 from stillroom.sources.tables import read_table
-from stillroom.streaming.sinks import StreamStore, StreamTable
+from stillroom.streaming.inbox import Inbox
 
-INBOX = StreamTable(
-    "inbox", f"src_file string, src_pos int, {FLAVOR_RECORD}, fault string, day date"
-)
 
-_FIRST_DAY = date(1970, 1, 1)
+class _LoadedDay(NamedTuple):
+    """The catalog version to which a day's load can be undone, and the deliveries that it took."""
+
+    base: int | None
+    deliveries: int
 
 
 def stream_import_catalog(
@@ -69,49 +73,55 @@ def sync_stream(
     """Take in the flavor pages that are new, load each day before ``today``, and return the loads.
 
     A page landed when its file was last modified, in UTC, unless ``landing_log`` has a
-    ``landed_at`` for its ``file_path``. A page that turns up after its day was loaded counts for
-    the first day that is still open.
+    ``landed_at`` for its ``file_path``. It belongs to that day, however late it turns up.
     """
     today = today or datetime.now(UTC).date()
     download = Download(spark, feed_folder)
     if not download.has("flavors"):
         return []
-    store, inbox = CatalogStore(spark, catalog_location), StreamStore(spark, progress_location)
-    next_day = date.fromisoformat(store.latest().notes.get("next_day", _FIRST_DAY.isoformat()))
-    folder, day = f"{feed_folder}/flavors", F.col("day")
-
-    def decode(files: DataFrame) -> DataFrame:
-        return decode_pages(_with_landing_day(files, landing_log), FLAVOR_RECORD, keep=["day"])
-
-    inbox.consume(
-        stream_files(spark, folder, PAGE_PATTERN, files_per_batch),
-        lambda files: {INBOX: decode(files).withColumn("day", F.greatest(day, F.lit(next_day)))},
-    )
-    unstreamed = materialize(decode(passed_over_files(spark, folder, PAGE_PATTERN)))
-    due = inbox.read(INBOX).unionByName(unstreamed).filter((day >= next_day) & (day < today))
-    days = sorted(row.day for row in due.select(day).distinct().collect())
-    if not days:
+    store, inbox = CatalogStore(spark, catalog_location), Inbox(spark, progress_location)
+    inbox.take_in(f"{feed_folder}/flavors", landing_log, files_per_batch)
+    deliveries, loaded = inbox.deliveries(), _loaded_days(store)
+    over = [day for day in deliveries if day < today or day in loaded]
+    current = {day for day, load in loaded.items() if load.deliveries == deliveries.get(day)}
+    due = list(dropwhile(current.__contains__, over))
+    if not due:
         return []
-    vendors = download.vendors()
-    return [
-        import_pages(
-            store,
-            vendors,
-            Feed(due.filter(day == load_day).drop("day")),
-            options,
-            notes={"next_day": (load_day + timedelta(days=1)).isoformat()},
-        )
-        for load_day in days
-    ]
-
-
-def _with_landing_day(files: DataFrame, landing_log: DataFrame | None) -> DataFrame:
-    modified_on = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86_400).cast("int"))
-    if landing_log is None:
-        return files.withColumn("day", modified_on)
-    paths = files.withColumn("file_path", F.concat(F.lit("flavors/"), "file_name"))
-    logged = paths.join(landing_log.select("file_path", "landed_at"), "file_path", "left")
-    return logged.withColumn("day", F.coalesce(F.to_date("landed_at"), modified_on))
+    if due[0] <= max(loaded, default=date.min):
+        _undo_from(store, due[0])
+
+    vendors, imports = download.vendors(), []
+    for day in due:
+        this_day = {day: _LoadedDay(store.latest().number, deliveries[day])}
+        notes = _notes(store, _loaded_days(store) | this_day)
+        imports.append(import_pages(store, vendors, inbox.pages_of(day), options, notes=notes))
+    return imports
+
+
+def _loaded_days(store: CatalogStore) -> dict[date, _LoadedDay]:
+    """Once another job has published a version, going back behind it would undo that job's work."""
+    version = store.latest()
+    is_own = version.notes.get("streamed_version") == version.number
+    return {
+        date.fromisoformat(day): _LoadedDay(base if is_own else None, deliveries)
+        for day, (base, deliveries) in version.notes.get("loaded_days", {}).items()
+    }
+
+
+def _notes(store: CatalogStore, loaded: Mapping[date, _LoadedDay]) -> dict[str, Any]:
+    """What the stream notes in the version that it is about to publish."""
+    days = {day.isoformat(): load for day, load in loaded.items()}
+    return {"loaded_days": days, "streamed_version": store.latest().number + 1}
+
+
+def _undo_from(store: CatalogStore, first_day: date) -> None:
+    """Publish the catalog as it was before that day, or as it is if there is no way back."""
+    loaded = _loaded_days(store)
+    base = loaded[min(day for day in loaded if day >= first_day)].base
+    earlier = store.latest() if base is None else store.version(base)
+    tables = {name: earlier.folders.get(name, []) for name in CATALOG_TABLES}
+    still_loaded = {day: load for day, load in loaded.items() if day < first_day}
+    store.commit(store.latest(), tables, _notes(store, still_loaded))
 
 
 def _final_flavors(catalog: Catalog, first_new_id: int) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.operators.keys import stack, with_values
+from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import resolve_vendor_ids
 from stillroom.operators.staging import filter_confirmed, is_kept, project_flavors
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
-from stillroom.scratch import scratch_folder
+from stillroom.scratch import materialize, scratch_folder
 from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.tables import stream_table
 from stillroom.streaming.sinks import Changes, StreamStore, StreamTable
@@ -72,7 +72,8 @@ def stream_new_flavors(
     """Announce, once each, the confirmed products that a known vendor's catalog lacks.
 
     The announcements made so far are the only state. Each batch is reduced to its distinct products
-    before the shuffle, which streaming deduplication would not do for a much-repeated record.
+    before the shuffle, which streaming deduplication would not do for a much-repeated record. The
+    catalog is then filtered by those products as it is scanned, so a small batch never shuffles it.
     """
     store = StreamStore(spark, output or scratch_folder(spark, "new-flavors"))
     catalog = read_catalog(spark, data_dir)
@@ -81,8 +82,9 @@ def stream_new_flavors(
     def announce(records: DataFrame) -> Changes:
         resolved = resolve_vendor_ids(records, catalog.vendor_identifier, supplier)
         offered = with_values(resolved, [*product, "identifier"]).groupBy(product)
-        known = stack([catalog.flavor, store.read(ANNOUNCEMENTS)]).select(product).distinct()
-        products = offered.agg(F.min("identifier").alias("identifier"))
+        products = materialize(offered.agg(F.min("identifier").alias("identifier")))
+        existing = stack([catalog.flavor, store.read(ANNOUNCEMENTS)]).select(product)
+        known = lookup(existing, products, product, "left_semi").distinct()
         return {ANNOUNCEMENTS: products.join(known, product, "left_anti")}
 
     records = stream_table(spark, data_dir, "flavor_feed", files_per_batch)

@@ -18,15 +18,20 @@ MAX_CHANGE_SETS = 8
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table that a stream writes. With a ``key`` its rows are upserted, without one appended."""
+    """A table that a stream writes. With a ``key`` its rows are upserted, without one appended.
+
+    Upserting a row that fails the condition ``holds`` takes its key out of the table.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    holds: str = "true"
 
 
 Changes = Mapping[StreamTable, DataFrame]
 BatchHandler = Callable[[DataFrame], Changes]
+BatchPublisher = Callable[[DataFrame, int, Version], None]
 
 
 class StreamStore(VersionedFolder):
@@ -38,8 +43,21 @@ class StreamStore(VersionedFolder):
 
     def consume(self, stream: DataFrame, changes: BatchHandler, mode: str = "append") -> None:
         """Apply the ``changes`` of each batch that arrived since the last call, and return."""
+        self.follow(stream, partial(self._apply, changes), mode)
+
+    def follow(self, stream: DataFrame, publish: BatchPublisher, mode: str = "append") -> None:
+        """Have each new batch published onto the latest version, with its number as ``batch``."""
+
+        def once(batch: DataFrame, number: int) -> None:
+            base = self.latest()
+            if number > base.notes.get("batch", -1):
+                publish(batch, number, base)
+            else:
+                # The tables have this batch already, but Spark rebuilds its state by running it.
+                batch.write.format("noop").mode("append").save()
+
         query = (
-            stream.writeStream.foreachBatch(partial(self._apply, changes))
+            stream.writeStream.foreachBatch(once)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(availableNow=True)
@@ -56,18 +74,13 @@ class StreamStore(VersionedFolder):
         rows = self._stored(version, table)
         if table.key and len(version.folders.get(table.name, ())) > 1:
             rows = _newest(rows, table)
-        return rows.drop("_age")
+        return rows.filter(table.holds).drop("_age")
 
     def history(self, table: StreamTable) -> DataFrame:
         """The current rows and some that they replaced. Unlike ``read`` it needs no shuffle."""
         return self._stored(self.latest(), table).drop("_age")
 
-    def _apply(self, changes: BatchHandler, batch: DataFrame, number: int) -> None:
-        base = self.latest()
-        if number <= base.notes.get("batch", -1):
-            # The tables have this batch already, but Spark rebuilds its own state by running it.
-            batch.write.format("noop").mode("append").save()
-            return
+    def _apply(self, changes: BatchHandler, batch: DataFrame, number: int, base: Version) -> None:
         rewritten, additions = {}, {}
         for table, rows in changes(batch).items():
             dated = rows.withColumn("_age", F.lit(-number).cast("bigint"))
@@ -82,4 +95,4 @@ class StreamStore(VersionedFolder):
 
 
 def _newest(rows: DataFrame, table: StreamTable) -> DataFrame:
-    return first_per_key(rows, table.key, ["_age"]).select(rows.columns)
+    return first_per_key(rows, table.key, ["_age"]).filter(table.holds).select(rows.columns)

@@ -1,7 +1,7 @@
 """Holding confirmed flavors until their vendor's record has landed.
 
 A stream-stream join would keep all waiting flavors of a large vendor in one state partition, and
-its watermark would drop records that are read out of order. Here the state is two tables, joined
+its watermark would drop records that are read out of order. Here the state is in tables, joined
 like any others. A flavor is decided again whenever an earlier record of its vendor is read, so only
 the landing times decide, never the order of reading.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.functions.rules import first_label
-from stillroom.operators.keys import first_per_key, lookup, stack, with_values
+from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.staging import filter_confirmed, project_flavors
 from stillroom.schemas import FEED_ORDER
 from stillroom.scratch import materialize, scratch_folder
@@ -27,12 +27,12 @@ VENDORS = StreamTable(
     "vendor struct<landed_at: timestamp_ntz, src_file: string, src_pos: int, name: string>",
     key=("vendor_identifier",),
 )
-FLAVORS = StreamTable(
-    "flavors",
+_DECISION = (
     "src_file string, src_pos int, identifier string, vendor_identifier string, "
-    "landed_at timestamp_ntz, status string, released_at timestamp_ntz, vendor_name string",
-    key=FEED_ORDER,
+    "landed_at timestamp_ntz, status string, released_at timestamp_ntz, vendor_name string"
 )
+RELEASED = StreamTable("released", _DECISION, key=FEED_ORDER)
+TIMED_OUT = StreamTable("timed_out", _DECISION, key=FEED_ORDER, holds="status = 'timed_out'")
 
 _FLAVOR = (*FEED_ORDER, "identifier", "vendor_identifier", "landed_at")
 
@@ -45,8 +45,8 @@ def stream_vendor_wait(
 ) -> DataFrame:
     """Release the flavors whose vendor landed within a day of them, and time out the others.
 
-    Once both streams are read to their current end, the flavors are published apart as ``released``
-    and ``timed_out``. Those still waiting count as timed out, though a later run can release them.
+    Each batch adds to the tables ``released`` and ``timed_out``. Flavors that are still waiting
+    count as timed out, and move over if a later batch releases them.
     """
     store = StreamStore(spark, output or scratch_folder(spark, "vendor-wait"))
     flavor_feed = stream_table(spark, data_dir, "flavor_feed", files_per_batch)
@@ -57,25 +57,16 @@ def stream_vendor_wait(
         F.struct("landed_at", *FEED_ORDER, "name").alias("vendor"),
     )
     store.consume(stack([flavors, vendors]), lambda batch: _advance(store, materialize(batch)))
-
-    final = store.read(FLAVORS).replace("waiting", "timed_out", ["status"])
-    is_timed_out = F.col("status") == "timed_out"
-    apart = {"released": final.filter(~is_timed_out), "timed_out": final.filter(is_timed_out)}
-    version = store.publish(store.latest(), apart)
-    return stack(store.table(version, name, FLAVORS.schema) for name in apart).drop("landed_at")
+    return store.read(RELEASED).unionByName(store.read(TIMED_OUT)).drop("landed_at")
 
 
 def decide_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
     """Give each flavor its ``status`` by the earliest known record of its vendor."""
     landed_at, vendor = F.col("landed_at"), F.col("vendor")
     in_time = vendor["landed_at"] <= landed_at + F.expr(f"interval {MAX_WAIT}")
-    statuses = {
-        "waiting": vendor.isNull(),
-        "ready": vendor["landed_at"] <= landed_at,
-        "waited": in_time,
-    }
+    statuses = {"ready": vendor["landed_at"] <= landed_at, "waited": in_time}
     return lookup(flavors, vendors, ["vendor_identifier"]).select(
-        *_FLAVOR,
+        *flavors.columns,
         first_label(statuses, otherwise="timed_out").alias("status"),
         F.when(in_time, F.greatest(landed_at, vendor["landed_at"])).alias("released_at"),
         F.when(in_time, vendor["name"]).alias("vendor_name"),
@@ -83,12 +74,31 @@ def decide_flavors(flavors: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def _advance(store: StreamStore, arrivals: DataFrame) -> Changes:
-    """Of the stored rows, only those of the vendors that occur in this batch are worked on."""
+    """Decide the new flavors, and again those of each vendor whose earliest record is new.
+
+    A vendor's first record can only release flavors. Released ones are therefore read only if a
+    known vendor gains an even earlier record.
+    """
     key = ["vendor_identifier"]
-    known = lookup(store.history(VENDORS), arrivals.select(key).distinct(), key, "left_semi")
-    arrived = with_values(arrivals, ["vendor"]).select(*key, "vendor", F.lit(True).alias("is_new"))
-    earliest = materialize(first_per_key(stack([known, arrived]), key, ["vendor"]))
-    changed = earliest.filter("is_new").drop("is_new")
-    affected = lookup(store.history(FLAVORS), changed, key, "left_semi").select(*_FLAVOR).distinct()
-    flavors = arrivals.filter(F.col("vendor").isNull()).select(*_FLAVOR).unionByName(affected)
-    return {VENDORS: changed, FLAVORS: decide_flavors(flavors, earliest)}
+    mentioned = materialize(arrivals.select(key).distinct())
+    known = lookup(store.history(VENDORS), mentioned, key, "left_semi")
+    records = stack([known.withColumn("known", F.col("vendor")), with_values(arrivals, ["vendor"])])
+    firsts = [F.min(column).alias(column) for column in ("vendor", "known")]
+    earliest = materialize(records.groupBy(key).agg(*firsts))
+    is_new, is_earlier = F.col("known").isNull(), F.col("vendor") < F.col("known")
+    changed = earliest.filter(is_new | is_earlier).drop("known")
+    n_new, n_earlier = earliest.agg(F.count_if(is_new), F.count_if(is_earlier)).first()
+
+    flavors = [arrivals.filter(F.col("vendor").isNull()).withColumn("was_held", F.lit(False))]
+    for table, is_affected in [(TIMED_OUT, n_new or n_earlier), (RELEASED, n_earlier)]:
+        if is_affected:
+            stored = lookup(store.history(table), changed, key, "left_semi")
+            flavors.append(stored.withColumn("was_held", F.lit(table is TIMED_OUT)))
+    distinct = stack(flavors).groupBy(*_FLAVOR).agg(F.bool_or("was_held").alias("was_held"))
+    decided = materialize(decide_flavors(distinct, earliest))
+    is_held = F.expr(TIMED_OUT.holds)
+    return {
+        VENDORS: changed,
+        RELEASED: decided.filter(~is_held).drop("was_held"),
+        TIMED_OUT: decided.filter(is_held | F.col("was_held")).drop("was_held"),
+    }

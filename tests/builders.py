@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -32,11 +33,14 @@ def table(spark: SparkSession, rows: Sequence[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def add_rows(folder: Path | str, name: str, rows: Sequence[dict | tuple]) -> None:
+def add_rows(
+    folder: Path | str, name: str, rows: Sequence[dict | tuple], days_old: int = 0
+) -> None:
     """Add one Parquet file to an input table."""
-    path = Path(folder, f"{name}.parquet")
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, TABLES[name]), path / f"{uuid.uuid4().hex}.parquet")
+    path = Path(folder, f"{name}.parquet", f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, TABLES[name]), path)
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
 
 def write_tables(folder: Path, **tables: Sequence[dict | tuple]) -> str:
@@ -82,15 +86,3 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stillroom.scratch import clear_scratch
-from stillroom.session import build_session
-from tests.builders import settings, write_tables
+from stillroom.session import build_session, settings
+from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
 

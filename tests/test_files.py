@@ -6,9 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from stillroom.session import settings
 from stillroom.sources.files import read_files, write_files, write_lines
 from stillroom.sources.lines import number_lines, scan_lines
-from tests.builders import settings, table
+from tests.builders import table
 
 FILES = "file_path string, body string"
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stillroom.operators.columns import derive
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, mark_conflicts
 from stillroom.operators.numbering import assign_ids, exact_medians, rank_duplicates, totals_before
-from tests.builders import plan_of, rows_of, settings, table
+from stillroom.session import settings
+from tests.builders import plan_of, rows_of, table
 
 SCHEMA = "key string, position int, amount int"
 

@@ -10,7 +10,7 @@ import pytest
 from stillroom.cli import parse_arguments, run_command
 from stillroom.loading import append_vendor_pages
 from stillroom.operators.reports import LoadReport, count_rows
-from stillroom.plans.imports import import_catalog_strict
+from stillroom.plans.imports import first_catalog_load, import_catalog_strict
 from stillroom.plans.imports_sql import IMPORT_CATALOG_STRICT
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from tests.builders import flavor, paged, read_rows, rows_of, vendor, write_folder, write_tables
@@ -86,13 +86,16 @@ def test_appending_keeps_existing_vendors_and_inserts_only_once(spark, download,
         (5, "Alder", None, "ALD"),
     ]
     assert len(read_rows(catalog, "vendor")) == 1
+    store = CatalogStore(spark, catalog)
+    failed = store.table(store.version(1), "failed_vendors", "id bigint, outcome string")
+    assert failed.collect() == [(6, "invalid")]
 
 
-def test_sheets_are_imported_by_their_file_names(spark, tmp_path):
+def test_sheets_are_imported_by_their_file_names(spark, tmp_path, capsys):
     sheets = {
-        "ald_sku1.csv": "Name,SKU,Gallon,SG\nTwin Pear Flavor,007,,1.2\n",
-        "ald_sku1.csv.md": "Name | SKU\n--- | ---\nOnly In The Twin | 1\n",
-        "ald_physical2.md": "Name | SKU | SG\n--- | --- | ---\nPear (Twin) | 7 | 1.04449\n",
+        "ald.csv": "Name,SKU,Gallon,SG\nTwin Pear Flavor,007,,1.2\n",
+        "ald.csv.md": "Name | SKU\n--- | ---\nOnly In The Twin | 1\n",
+        "alder_data.md": "Name | SKU | SG | Flash | lb\n-|-|-|-|-\nPear (Twin) | 7 | 1.04449\n",
         "readme.md": "a | b\n-|-\nNot A Sheet | 1\n",
     }
     folder = write_folder(tmp_path / "sheets", sheets)
@@ -105,6 +108,47 @@ def test_sheets_are_imported_by_their_file_names(spark, tmp_path):
     assert store.read().flavor_identifier.collect() == [(1, 4, "ALD:pear twin")]
     conflicts = store.table(store.latest(), "sheet_conflicts", "field string, chosen double")
     assert conflicts.collect() == [("specific_gravity", 1.04)]
+    assert "readme.md|no_vendor" in capsys.readouterr().out
+
+
+def test_a_folder_without_an_index_is_ingested(spark, tmp_path):
+    sheets = {
+        "ald.csv": 'Name\t"Notes, long"\nFig\tJammy',
+        "scrape2.AlderHouse": "Haw  PG\nSloe NF\nSorb",
+        "ald_empty.csv": "",
+        "ald_header_only.csv": "a,b,c\n",
+        "bir.md": "-|-|-\nFig|\n",
+        "ald.pdf": "Fig",
+    }
+    folder = write_folder(tmp_path / "sheets", sheets)
+    data_dir = write_tables(tmp_path / "data", vendor_directory=[("Alder House", "ALD", None)])
+    places = [folder, f"{data_dir}/vendor_directory.parquet", tmp_path]
+    assert command(spark, "ingest-sheets", *places, "--report", tmp_path / "files.parquet") == 0
+
+    assert {tuple(row.values()) for row in read_rows(tmp_path, "files")} == {
+        ("ald.csv", "delimited", "notes", "ALD", 1, "ok"),
+        ("scrape2.AlderHouse", "list", "tagged_list", "ALD", 3, "ok"),
+        ("ald_empty.csv", "delimited", None, "ALD", 0, "no_layout"),
+        ("ald_header_only.csv", "delimited", "rates", "ALD", 0, "ok"),
+        ("bir.md", "markdown", "shop", None, 1, "no_vendor"),
+        ("ald.pdf", None, None, "ALD", 0, "no_layout"),
+    }
+    assert [row["description"] for row in read_rows(tmp_path, "table_rows")] == ["Jammy"]
+    assert {row["name"] for row in read_rows(tmp_path, "list_rows")} == {"Haw", "Sloe", "Sorb"}
+    assert len(read_rows(tmp_path, "unrecognised_files")) == 3
+
+
+def test_a_repaired_download_is_ready_for_import(spark, download, tmp_path):
+    records = [flavor("f1", "v1", "Outdated"), flavor("f9", "v1", "Sloe")]
+    pages = {"flavors/page10.json": records[::-1], "vendors/page1.json": [vendor("v9", "Elm", "E")]}
+    earlier, output = write_folder(tmp_path / "earlier", pages), tmp_path / "repaired"
+    assert command(spark, "repair-download", download, earlier, output, "--flavors", 12) == 0
+
+    lost = {(row["feed"], row["page"]) for row in read_rows(output, "lost_pages")}
+    assert lost == {("flavors", page) for page in range(1, 13) if page not in (2, 10)}
+    assert len(read_rows(output, "vendor_feed")) == 2
+    loaded = rows_of(first_catalog_load(spark, str(output)), "identifier", "name")
+    assert loaded == {("f1", "Fig"): 1, ("f9", "Sloe"): 1}
 
 
 def test_tidying_keeps_the_previous_version_readable(spark, tmp_path):

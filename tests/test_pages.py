@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stillroom.plans.downloads import audit_pages
+from stillroom.sources.page_audit import audit_pages
 from stillroom.sources.pages import BadPage, Download, decode_pages, parse_pages, read_json_pages
 from tests.builders import rows_of, table, write_folder
 
@@ -28,7 +28,7 @@ def test_text_fields_take_strings_and_plainly_written_numbers(spark):
         "-1.25E-7": "-0.000000125",
         "1.5e22": "15000000000000000000000",
         "12345678901234567890123": "12345678901234567890123",
-        **dict.fromkeys(["null", "true", "[1]", '{"a": "b"}']),
+        **dict.fromkeys(["null", "true", "[1]", '{"a": "b"}', "1e400"]),
     }
     assert decoded(spark, expected, "string") == expected
 
@@ -50,7 +50,7 @@ def test_a_page_must_be_exactly_one_array(spark):
         **dict.fromkeys(["[]", " [1]\n", '[{"a": 1, "a": 2}]']),
         **dict.fromkeys(["null", '"[1]"', '{"error": 1}'], "not_array"),
         **dict.fromkeys(["", "[1", '["a', "[1,]"], "unreadable"),
-        **dict.fromkeys(["[1] x", "[1]]", "[1][2]", "[1],[2]"], "unreadable"),
+        **dict.fromkeys(["[1] x", "[1]]", "[1][2]", "[1],[2]", '[1],"end of page"'], "unreadable"),
     }
     pages = parse_pages(table(spark, [(body, body) for body in expected], FILES))
     assert dict(pages.select("file_name", "fault").collect()) == expected
@@ -90,3 +90,8 @@ def test_an_audit_covers_all_expected_pages(spark, folder, tmp_path):
         ("unreadable",): 1,
         ("missing",): 19_996,
     }
+
+
+def test_each_feed_is_audited_against_its_own_plan(spark, folder, tmp_path):
+    audit = audit_pages(Download(spark, str(tmp_path)).pages(), {"flavors": 12, "vendors": 2})
+    assert rows_of(audit.filter("status = 'missing'"), "feed") == {("flavors",): 7, ("vendors",): 2}

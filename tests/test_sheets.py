@@ -14,10 +14,11 @@ from stillroom.operators.ingredients import find_ingredients
 from stillroom.operators.name_matching import match_names
 from stillroom.plans.sheet_reports import usage_rate_rollup
 from stillroom.schemas import TABLES
+from stillroom.session import settings
 from stillroom.sources.archives import restore_sheets
-from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, parse_sheets
+from stillroom.sources.sheets import DELIMITED, MARKDOWN, NAME_LIST, SheetFolder, parse_sheets
 from stillroom.sources.tables import read_table
-from tests.builders import plan_of, rows_of, settings, table
+from tests.builders import plan_of, rows_of, table
 from tests.odd_rows import NBSP
 
 
@@ -149,6 +150,27 @@ def test_files_read_in_blocks_give_the_same_rows(spark, partitioned, odd_data, s
         assert rows_of(folder.read(sheet_format)) == whole
 
 
+@pytest.mark.parametrize(
+    "sheet_format, layout, body, names",
+    [
+        (DELIMITED, "rates", b"\nName\nA\xff\xe2\x82\r\nB\r", ["Name", "A\ufffd\ufffd", "B\r"]),
+        (MARKDOWN, "notes", b"-|-\nprose|\n-|-\r\nA\xff|\nB|\r", ["A\ufffd", "B"]),
+        (NAME_LIST, "tagged_list", b"A\xff PG\r\n\nB PG\r", ["\ufeffA\ufffd", "B PG\r"]),
+    ],
+)
+def test_a_files_size_and_name_do_not_change_how_odd_bytes_are_read(
+    spark, tmp_path, sheet_format, layout, body, names
+):
+    # A byte-order mark, bytes that are no UTF-8 and a final bare CR, all made up for the test.
+    index = [(f"{stem}{sheet_format.suffix}", "ALD", layout) for stem in ("sheet", "_sheet")]
+    for name, *_ in index:
+        (tmp_path / name).write_bytes(b"\xef\xbb\xbf" + body)
+    folder = SheetFolder(spark, str(tmp_path), table(spark, index, TABLES["sheet_files"]))
+    whole = sorted(folder.read(sheet_format).collect())
+    assert [row.name for row in whole] == names * 2
+    assert sorted(replace(folder, max_whole_bytes=4).read(sheet_format).collect()) == whole
+
+
 def test_cleaning_and_typing_let_filters_and_projections_reach_the_scan(spark, odd_data):
     plan = plan_of(usage_rate_rollup(spark, odd_data))
     assert "EqualTo(layout,rates)" in plan

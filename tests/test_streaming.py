@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -12,13 +11,14 @@ from random import Random
 import pytest
 
 from stillroom.plans.downloads_sql import PAGES
+from stillroom.schemas import TABLES
 from stillroom.sources.catalog_store import CatalogStore
 from stillroom.streaming import final_state_sql, sinks
 from stillroom.streaming.daily_import import stream_import_catalog, sync_stream
 from stillroom.streaming.flavor_records import stream_flavor_updates, stream_new_flavors
 from stillroom.streaming.page_monitor import stream_page_monitor
 from stillroom.streaming.vendor_wait import stream_vendor_wait
-from tests.builders import add_rows, flavor, rows_of, vendor, write_folder, write_tables
+from tests.builders import add_rows, flavor, rows_of, table, vendor, write_folder, write_tables
 from tests.comparison import assert_matches_sql, run_sql
 from tests.odd_rows import odd_tables
 from tests.simple_import import assert_same_catalog, catalog_rows, simple_import
@@ -43,7 +43,7 @@ def crash(run, store_class, *, after_commit: bool) -> None:
 @pytest.mark.parametrize(
     "job", [stream_page_monitor, stream_flavor_updates, stream_new_flavors, stream_vendor_wait]
 )
-def test_shuffled_arrivals_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypatch, job):
+def test_late_arrivals_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(sinks, "MAX_CHANGE_SETS", 2)
     tables = odd_tables(seed=5)
     arriving = {name: Random(1).sample(rows := tables.pop(name), len(rows)) for name in STREAMED}
@@ -51,7 +51,7 @@ def test_shuffled_arrivals_and_crashes_do_not_change_the_result(spark, tmp_path,
 
     def arrive(part: int) -> None:
         for name, rows in arriving.items():
-            add_rows(data_dir, name, rows[part::4])
+            add_rows(data_dir, name, rows[part::4], days_old=30 * part)
 
     def run():
         return job(spark, data_dir, str(tmp_path / "output"))
@@ -69,6 +69,10 @@ def test_shuffled_arrivals_and_crashes_do_not_change_the_result(spark, tmp_path,
         result, statement = result.drop("identifier"), f"SELECT vendor_id, name FROM ({statement})"
     assert_matches_sql(result, data_dir, statement)
 
+    written = set(tmp_path.rglob("*.parquet"))
+    run()
+    assert set(tmp_path.rglob("*.parquet")) == written
+
 
 def test_daily_loads_match_the_simple_import_day_by_day(spark, odd_data, tmp_path):
     def decoded(feed: str) -> list[dict]:
@@ -96,30 +100,56 @@ def test_daily_loads_match_the_simple_import_day_by_day(spark, odd_data, tmp_pat
     assert rows_of(stream_import_catalog(spark, odd_data, str(tmp_path))) == rows_of(result)
 
 
-def test_a_day_is_loaded_once_when_it_is_over(spark, tmp_path):
-    feeds = write_folder(tmp_path / "feeds", {"vendors/page1.json": [vendor("v1", "Alder", "ALD")]})
-    store = CatalogStore(spark, str(tmp_path / "catalog"))
-
-    def land(page: int, day: int, name: str) -> None:
-        path = Path(write_folder(tmp_path / "feeds/flavors", {}), f"page{page}.json")
-        path.write_text(json.dumps([flavor(f"f{page}", "v1", name)]))
-        landed_at = datetime(2024, 3, day, 0, page, tzinfo=UTC).timestamp()
-        os.utime(path, (landed_at, landed_at))
-
-    def run(today: int):
-        progress = str(tmp_path / "progress")
-        return sync_stream(spark, feeds, store.location, progress, today=date(2024, 3, today))
-
-    land(page=1, day=4, name="Fig")
-    assert run(today=4) == []
-    land(page=2, day=4, name="Fig")
-    land(page=3, day=20, name="Fig")
-    crash(lambda: run(today=20), CatalogStore, after_commit=False)
-    crash(lambda: run(today=21), CatalogStore, after_commit=True)
-    land(page=4, day=4, name="Straggler")
-    assert len(run(today=21)) == 2
-    assert run(today=22) == []
-
-    assert dict(store.read().flavor.select("id", "name").collect()) == {1: "Fig", 2: "Straggler"}
-    links = store.read().flavor_identifier.select("identifier", "flavor_id")
-    assert sorted(links.collect()) == [("f1", 1), ("f3", 1), ("f4", 2)]
+class Landing:
+    """A download whose flavor pages land one by one, and the catalog that follows it."""
+
+    def __init__(self, spark, folder: Path) -> None:
+        self.spark, self.folder = spark, folder
+        self.store = CatalogStore(spark, str(folder / "catalog"))
+        write_folder(folder / "feeds", {"vendors/page1.json": [vendor("v1", "Alder", "ALD")]})
+
+    def land(self, page: str, day: int, body: list | str) -> None:
+        path = Path(write_folder(self.folder / "feeds/flavors", {page: body}), page)
+        os.utime(path, (datetime(2024, 3, day, tzinfo=UTC).timestamp(),) * 2)
+
+    def run(self, today: int) -> list:
+        feeds, progress = str(self.folder / "feeds"), str(self.folder / "progress")
+        location, day = self.store.location, date(2024, 3, today)
+        return sync_stream(self.spark, feeds, location, progress, today=day)
+
+    def names(self) -> dict[int, str]:
+        return dict(self.store.read().flavor.select("id", "name").collect())
+
+
+def test_a_page_belongs_to_the_day_it_landed_however_late_it_is_seen(spark, tmp_path):
+    pages = Landing(spark, tmp_path)
+    pages.land("page2.json", 4, [flavor("f2", "v1", "Fig")])
+    assert pages.run(today=4) == []
+    pages.land("page3.json", 20, [flavor("f3", "v1", "Fig"), flavor("f4", "v1", "Haw")])
+    crash(lambda: pages.run(today=20), CatalogStore, after_commit=False)
+    crash(lambda: pages.run(today=21), CatalogStore, after_commit=True)
+    assert len(pages.run(today=21)) == 1
+
+    pages.land("page1.json", 4, [flavor("f1", "v1", "Fig")])
+    pages.land("_page4.json", 4, [flavor("f5", "v1", "Straggler")])
+    pages.land("page5.json", 4, "")
+    crash(lambda: pages.run(today=21), CatalogStore, after_commit=True)
+    first_day, _ = pages.run(today=21)
+    assert pages.run(today=22) == []
+
+    assert pages.names() == {1: "Straggler", 2: "Fig", 3: "Haw"}
+    links = pages.store.read().flavor_identifier.select("identifier", "flavor_id")
+    assert sorted(links.collect()) == [("f1", 2), ("f3", 2), ("f4", 3), ("f5", 1)]
+    bad_pages = pages.store.table(first_day.version, "bad_pages", "src_file string")
+    assert bad_pages.collect() == [("page5.json",)]
+
+
+def test_a_late_page_does_not_undo_what_another_job_published(spark, tmp_path):
+    pages = Landing(spark, tmp_path)
+    pages.land("page2.json", 4, [flavor("f2", "v1", "Fig")])
+    pages.run(today=5)
+    by_hand = table(spark, [(50, 1, "By Hand")], TABLES["flavor"])
+    pages.store.publish(pages.store.latest(), {}, additions={"flavor": by_hand})
+    pages.land("page1.json", 4, [flavor("f1", "v1", "Haw")])
+    pages.run(today=5)
+    assert pages.names() == {1: "Fig", 50: "By Hand", 51: "Haw"}

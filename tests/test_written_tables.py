@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import shutil
 from decimal import Decimal
-
-from stillroom.plans import deduplication, densities, downloads, publishing, sheet_files, staging
+from pathlib import Path
+
+import pytest
+
+from stillroom.jobs import all_jobs
+from stillroom.plans import (
+    deduplication,
+    densities,
+    downloads,
+    merging,
+    publishing,
+    sheet_files,
+    staging,
+)
+from stillroom.sources import archives
 from stillroom.sources.catalog_store import read_catalog
 from stillroom.sources.pages import Download
-from stillroom.sources.versions import VersionedFolder
-from tests.builders import NOON, flavor, paged, read_rows, rows_of, vendor, write_tables
+from tests.builders import NOON, flavor, paged, plan_of, read_rows, rows_of, vendor, write_tables
 
 
 def column(folder, name: str, *columns: str) -> list[tuple]:
@@ -72,8 +84,8 @@ def test_a_second_export_has_no_outdated_pages_and_reads_as_a_download(spark, tm
         data_dir = write_tables(tmp_path / str(size), flavor=flavors)
         publishing.export_feed_pages(spark, data_dir, output)
 
-    (folder,) = VersionedFolder(spark, output).latest().folders["flavors"]
-    feed = Download(spark, folder.removesuffix("/flavors")).flavors()
+    assert {path.name for path in Path(output, "flavors").iterdir()} == {"page1.json", "page2.json"}
+    feed = Download(spark, output).flavors()
     assert sorted(feed.pages().collect()) == [("page1.json", None, 100), ("page2.json", None, 1)]
     assert rows_of(feed.records(), "confirmed", "rejected") == {(True, False): 101}
 
@@ -101,3 +113,55 @@ def test_merging_vendors_again_changes_nothing(spark, odd_data, tmp_path):
     assert set(rows_of(second, "group_size", "flavors_moved")) == {(1, 0)}
     for name, table in read_catalog(spark, str(tmp_path)).tables().items():
         assert rows_of(table) == rows_of(merged.tables()[name])
+
+
+def test_merging_flavors_loses_no_identifier_and_is_final(spark, odd_data, tmp_path):
+    first = deduplication.merge_duplicate_flavors(spark, odd_data, str(tmp_path))
+    before, merged = read_catalog(spark, odd_data), read_catalog(spark, str(tmp_path))
+    second = deduplication.merge_duplicate_flavors(spark, odd_data, str(tmp_path))
+
+    assert merged.flavor.count() == first.count() < before.flavor.count()
+    pairs = [set(rows_of(state.flavor_identifier.drop("flavor_id"))) for state in (before, merged)]
+    assert pairs[0] == pairs[1]
+    assert set(rows_of(second, "merged")) == {(0,)}
+    for name, table in read_catalog(spark, str(tmp_path)).tables().items():
+        assert rows_of(table) == rows_of(merged.tables()[name])
+
+
+def test_a_record_whose_name_an_update_takes_is_written_as_unloaded(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        vendor_feed=paged([vendor("v1", "Alder", "ALD")]),
+        flavor_feed=paged([flavor("new", "v1", "Fig"), flavor("old", "v1", "Fig")]),
+        vendor=[(1, "Alder", None, "ALD")],
+        flavor=[(1, 1, "Haw")],
+        flavor_identifier=[(1, 2, "old")],
+    )
+    merging.merge_flavors(spark, data_dir, str(tmp_path))
+    assert column(tmp_path, "unloaded_records", "identifier", "outcome") == [("new", "conflict")]
+    assert "FullOuter" not in plan_of(merging.import_change_log(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "job, needed",
+    [
+        ("append_vendors", ["vendors/page1.json"]),
+        ("read_flavor_pages", ["flavors/page1.json"]),
+        ("read_delimited_sheets", ["a.csv"]),
+        ("read_markdown_sheets", ["a.md"]),
+        ("read_name_lists", ["scrape.A"]),
+        ("profile_feed_fields", []),
+        ("compare_feed_downloads", []),
+    ],
+)
+def test_a_job_restores_only_the_files_that_it_reads(spark, tmp_path, monkeypatch, job, needed):
+    layouts = {"a.csv": "sku", "a.md": "sku", "scrape.A": "list"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        feed_pages=[(f"{feed}/page1.json", NOON, NOON, "[]") for feed in ("flavors", "vendors")],
+        sheet_files=[(name, "A", layout, "x") for name, layout in layouts.items()],
+    )
+    restored = tmp_path / "restored"
+    monkeypatch.setattr(archives, "scratch_folder", lambda *_: str(restored))
+    all_jobs()[job](spark, data_dir)
+    assert [str(path.relative_to(restored)) for path in restored.rglob("*.*")] == needed
