@@ -25,8 +25,8 @@ def with_identifiers(catalog: Catalog, entity: Entity) -> DataFrame:
     rows, links = catalog.rows(entity), catalog.links(entity)
     live = lookup(links.withColumnRenamed(entity.link_column, "id"), rows, ["id"], "left_semi")
     lists = live.groupBy("id").agg(F.sort_array(F.collect_set(link_text())).alias("identifiers"))
-    listed = rows.join(lists, "id", "left")
-    return listed.withColumn("identifiers", F.coalesce("identifiers", F.array()))
+    listed = F.coalesce("identifiers", F.array().cast("array<string>"))
+    return rows.join(lists, "id", "left").withColumn("identifiers", listed)
 
 
 def resolve_vendor_ids(records: DataFrame, vendor_links: DataFrame, supplier: int) -> DataFrame:

@@ -46,8 +46,7 @@ class Intake:
         return delimited.unionByName(read_pipe_table(self._recognised("markdown")))
 
     def list_rows(self) -> DataFrame:
-        layouts = self.files.select("file_name", "layout")
-        return lookup(read_name_list(self._recognised("list")), layouts, ["file_name"])
+        return read_name_list(self._recognised("list"), keep=["layout"])
 
     def _recognised(self, sheet_format: str) -> DataFrame:
         index = self.files.filter("status = 'ok'").select("file_name", "vendor_code", "layout")

@@ -114,7 +114,7 @@ def read_pipe_table(lines: DataFrame) -> DataFrame:
     return _fill_layout(lines, cells, SHEET_CELLS)
 
 
-def read_name_list(lines: DataFrame) -> DataFrame:
+def read_name_list(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give each line of a name list its ``name``, carrier ``tag`` and ``status``."""
     line = F.col("line")
     is_failure = line.startswith(SCRAPER_FAILURE)
@@ -126,6 +126,7 @@ def read_name_list(lines: DataFrame) -> DataFrame:
         "file_name",
         "row_no",
         "vendor_code",
+        *keep,
         "line",
         name.alias("name"),
         F.when(has_tag, F.right(line, F.lit(2))).alias("tag"),
