@@ -41,10 +41,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. A part covers ``turns_per_part``
-    turn numbers, so nearly every conversation is one row and no task gathers an endless one. Parts
-    joined in order are the same text wherever they were cut. Spans give the ``start``, from 0 within
-    the part, and the ``length`` in code points of each text of ``loss_role``.
+    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. A part covers
+    ``turns_per_part`` turn numbers, so nearly every conversation is one row and no task gathers an
+    endless one. Parts joined in order are the same text wherever they were cut. Spans give the
+    ``start``, from 0 within the part, and the ``length`` in code points of each text of
+    ``loss_role``.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Turns
     without a number come first, equal numbers go by role and then text, and a repeated row is a
@@ -85,8 +86,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing in between."""
-    texts = F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"])))
-    return F.array_join(texts, "")
+    texts = F.transform(spans, lambda at: F.substring(formatted, at["start"] + 1, at["length"]))
+    return F.array_join(F.transform(texts, unescape), "")
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """For each part, the role that spoke just before it and whether it is the last. Reads no text."""
+    """For each part, the role just before it and whether it is the last. Reads no text."""
     last_roles = rows.groupBy("place").agg(F.max(F.struct("turn", "role"))["role"].alias("role"))
     in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
     return last_roles.select(
@@ -158,7 +159,8 @@ def _pieces(messages: Column, role_before: Column) -> Column:
 def _loss_spans(pieces: Column, loss_role: str) -> Column:
     def add_piece(seen: Column, piece: Column) -> Column:
         start, length = seen["end"] + F.length(piece["markers"]), F.length(piece["text"])
-        marked = F.array_append(seen["spans"], F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        marked = F.array_append(seen["spans"], span)
         spans = F.when(piece["role"] == loss_role, marked).otherwise(seen["spans"])
         return F.struct((start + length).alias("end"), spans.alias("spans"))
 

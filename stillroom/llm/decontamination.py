@@ -1,8 +1,8 @@
 """Finding the documents that quote a benchmark, also in part and with small changes.
 
 Texts are compared without regard to case, punctuation and spacing; ``qgram_search.Tolerance`` says
-how long a quote must be and how much may differ beyond that. The benchmark is broadcast in blocks of
-bounded size and searched inside the tasks that read the documents, which are never shuffled.
+how long a quote must be and how much may differ beyond that. The benchmark is broadcast in blocks
+of bounded size and searched inside the tasks that read the documents, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def find_leaks(
     Its entries give the ``item_id`` and the fewest ``edits`` of any passage, in ascending order.
     Null and empty texts match nothing, on either side, and so does an empty benchmark. A repeated
     item is listed once. Every document row is searched by itself, so rows may repeat and other
-    columns may be null. A benchmark above ``block_bytes`` takes one pass over the documents for each
-    block, with the same result.
+    columns may be null. A benchmark above ``block_bytes`` takes one pass over the documents for
+    each block, with the same result.
     """
     spark, found, state = documents.sparkSession, unused_name(), LoopState()
     schema = pa.schema({found: pa.list_(_LEAK)})
@@ -65,7 +65,7 @@ def drop_contaminated(
 
 
 class _BlockSearch:
-    """Searches texts for one block of items, whose index each task builds when it first needs it."""
+    """Searches texts for one block of items, whose index each task builds once."""
 
     def __init__(self, items: Broadcast[pa.Table], tolerance: Tolerance, column: str) -> None:
         self._items, self._tolerance, self._column = items, tolerance, column

@@ -1,4 +1,4 @@
-"""What ordinary text of each language looks like, learnt from a corpus, and the distance from it."""
+"""The look of ordinary text in each language, learnt from a corpus, and the distance from it."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ from stillroom.scratch import LoopState
 
 
 def repeated_suffixes(excerpts: DataFrame, threshold: int, seed_bytes: int = 32) -> DataFrame:
-    """The ``doc_id`` and ``position`` of each suffix that shares ``threshold`` bytes with an earlier.
+    """The ``doc_id`` and ``position`` of each suffix whose first ``threshold`` bytes came before.
 
     ``excerpts`` name the suffixes to sort: those at the ``windows`` positions from ``start`` in
     ``doc_id``. Their ``content`` runs from ``start`` to ``threshold`` bytes past the last of them.
@@ -76,7 +76,7 @@ def _seeds(excerpts: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 
 def _pair_up(ranked: DataFrame, shift: int, length: int) -> DataFrame:
-    """The ranks ``left`` at each position that needs ``length``, and ``right`` ``shift`` bytes on."""
+    """Pair the rank at each position that needs ``length`` with the rank ``shift`` bytes on."""
     lefts = ranked.filter(F.col("reach") >= length).select(
         "doc_id", "position", "reach", F.col("rank").alias("left")
     )
@@ -97,7 +97,7 @@ def _rank(suffixes: DataFrame, key: Sequence[str], state: LoopState) -> DataFram
     """
     key_type = pa.struct({name: to_arrow_type(suffixes.schema[name].dataType) for name in key})
     carried = {"doc_id": pa.int64(), "position": pa.int32(), "reach": pa.int32()}
-    schema = pa.schema({**carried, "rank": pa.int64(), "is_first": pa.bool_(), "open_key": key_type})
+    schema = pa.schema(carried | {"rank": pa.int64(), "is_first": pa.bool_(), "open_key": key_type})
 
     def rank_batches(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

@@ -38,9 +38,10 @@ _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 class Tolerance:
     """What counts as a passage of an item, and as an occurrence of it.
 
-    An item is cut into passages of ``passage_chars``, one every ``stride_chars`` and one at its end.
-    A shorter item is one passage, and one under ``min_chars`` is no evidence and is not searched. A
-    passage may occur with ``edit_percent`` of its length in insertions, deletions and replacements.
+    An item is cut into passages of ``passage_chars``, one every ``stride_chars`` and one at its
+    end. A shorter item is one passage, and one under ``min_chars`` is no evidence and is not
+    searched. A passage may occur with ``edit_percent`` of its length in insertions, deletions and
+    replacements.
     """
 
     passage_chars: int = 100
@@ -207,7 +208,7 @@ def _without(texts: Texts, places: np.ndarray) -> Texts:
 
 
 def _hits_in_fuller_band(halves: np.ndarray) -> np.ndarray:
-    """For each hit, the hits in its half of a band and in the fuller of the two halves beside it."""
+    """For each hit, the hits in its half of a band and in the fuller half beside that."""
     distinct, half_of_hit, counts = np.unique(halves, return_inverse=True, return_counts=True)
     adjoins = np.diff(distinct) == 1
     beside = np.maximum(np.append(0, counts[:-1] * adjoins), np.append(counts[1:] * adjoins, 0))

@@ -3,8 +3,8 @@
 Random Fourier features (Rahimi and Recht, "Random Features for Large-Scale Kernel Machines") turn a
 Gaussian kernel into a linear model of fixed size. Each partition sums its share of the normal
 equations, so all labelled rows are used and only one small system is solved centrally. Isotonic
-regression then maps ridge scores to probabilities. It is fitted to leave-one-out scores, which ridge
-regression gives in closed form, so no labels have to be set aside for it.
+regression then maps ridge scores to probabilities. It is fitted to leave-one-out scores, which
+ridge regression gives in closed form, so no labels have to be set aside for it.
 """
 
 from __future__ import annotations

@@ -36,8 +36,9 @@ VERDICTS = pa.schema(
 class DistanceLimit:
     """How far a histogram may lie from its reference.
 
-    Chance adds a divergence, the square of the distance, that falls with the number of observations.
-    ``noise`` is the allowance for that, and below ``min_length`` the histogram is not judged at all.
+    Chance adds a divergence, the square of the distance, that falls with the number of
+    observations. ``noise`` is the allowance for that, and below ``min_length`` the histogram is not
+    judged at all.
     """
 
     distance: float
@@ -71,8 +72,8 @@ def judge_quality(
     ``base_failed`` marks texts with too few words or too much repetition, null and empty ones among
     them. The distances are those from the closest of ``references``, which by default are learnt
     from all documents that pass the base rules. A distance is null, and does not count, below its
-    length guard. A text whose language is named but too rare to have a reference is held to the base
-    rules alone. Every row is judged by itself, so repeated rows get the same verdict.
+    length guard. A text whose language is named but too rare to have a reference is held to the
+    base rules alone. Every row is judged by itself, so repeated rows get the same verdict.
     """
     return _with_verdicts(documents, rules, references, {name: name for name in VERDICTS.names})
 

@@ -24,8 +24,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it quotes the benchmark, which items, and how closely."""
-    searched = find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return searched.select(
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_leaks(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
@@ -84,10 +84,11 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int =
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the labels of the held-out third."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    described = materialize(add_statistics(_documents(spark, data_dir)).select("doc_id", "statistics"))
+    documents = _documents(spark, data_dir)
+    described = materialize(add_statistics(documents).select("doc_id", "statistics"))
     labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
-    model = fit_quality_model(described.join(labels.select("doc_id", "quality").distinct(), "doc_id"))
-    return add_scores(described, model).select(
+    labelled = described.join(labels.select("doc_id", "quality").distinct(), "doc_id")
+    return add_scores(described, fit_quality_model(labelled)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -101,7 +102,10 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_document_packing(
-    documents: DataFrame, tokenizer: str = WORD_TOKENIZER, end_id: int = 1, limits: Limits = Limits()
+    documents: DataFrame,
+    tokenizer: str = WORD_TOKENIZER,
+    end_id: int = 1,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """``packing_plan`` for any documents. Pieces carry a checksum in place of their ids.
 

@@ -9,6 +9,7 @@ ARCHIVE_PAGES = """
         SELECT *, strlen(payload) >= 1000 AND page_id < newest AS revisits FROM payloads
     )
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-           if(revisits, 'revisit', 'response') AS record_type, if(revisits, newest, NULL) AS refers_to
+           if(revisits, 'revisit', 'response') AS record_type,
+           if(revisits, newest, NULL) AS refers_to
     FROM marked
 """

@@ -82,8 +82,8 @@ def link_fingerprints(
     """Add ``component_id`` to a stored table of unique ``doc_id`` and their ``fingerprint``.
 
     A shard has up to about ``shard_points`` members, and there are at least two shards if there is
-    enough to split. Their borders are fitted to 32 sampled points per shard; the sample affects only
-    how even they are.
+    enough to split. Their borders are fitted to 32 sampled points per shard; the sample affects
+    only how even they are.
     """
     points = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     shards = _deal_into_shards(points, max_distance, shard_points)

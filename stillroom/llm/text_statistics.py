@@ -72,7 +72,7 @@ class TextStatistics:
 
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
-        """The words in any window of ``REPEAT_WINDOW`` words that their text holds twice or more."""
+        """The words in any window of ``REPEAT_WINDOW`` words that their text repeats."""
         text, words = self.text_of_word, self.word_codes
         last = max(len(words) - REPEAT_WINDOW + 1, 0)
         starts = np.flatnonzero(text[:last] == text[REPEAT_WINDOW - 1 :])

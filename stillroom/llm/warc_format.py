@@ -39,7 +39,7 @@ class InvalidArchive(ValueError):
 
 
 class Record(NamedTuple):
-    """``fields`` are named in lower case. A revisit has no payload, but the size and digest of one."""
+    """``fields`` are named in lower case. A revisit has only the size and digest of a payload."""
 
     fields: dict[str, str]
     payload: bytes | None

@@ -61,15 +61,17 @@ def write_archives(
 
     The payload is ``html`` in UTF-8, empty if null, and a null ``url`` is ``about:blank``. Of pages
     with equal payloads of at least ``min_revisit_bytes``, the highest ``page_id`` is stored as a
-    response and the others as revisits of it. Rows that share a ``page_id`` are one page, the lowest
-    ``html``; rows without one are left out. An empty table gives an empty folder.
+    response and the others as revisits of it. Rows that share a ``page_id`` are one page, the
+    lowest ``html``; rows without one are left out. An empty table gives an empty folder.
     """
     spark = pages.sparkSession
     if Folder(spark, path).exists():
         raise FileExistsError(path)
     stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payloads = one_per_id(pages, "page_id", "html").select(
-        "page_id", whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
+        "page_id",
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
     )
     dictionary = _train_dictionary(payloads, stamp)
 

@@ -10,6 +10,6 @@ from stillroom.session import settings
 
 @pytest.fixture
 def small_batches(spark: SparkSession, partitioned: None) -> Iterator[None]:
-    """Cut even small tables into many partitions and batches, so that groups cross their borders."""
+    """Cut small tables into many partitions and batches, so that groups cross their borders."""
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         yield

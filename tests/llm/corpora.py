@@ -40,7 +40,7 @@ def prose(seed: int, n_words: int, common: Sequence[str] = COMMON_WORDS) -> str:
         for _ in range(n_words)
     ]
     for first in range(0, n_words, 12):
-        sentences.append(" ".join(words[first : first + 12]).capitalize() + rng.choice([". ", ".\n"]))
+        sentences += [" ".join(words[first : first + 12]).capitalize(), rng.choice([". ", ".\n"])]
     return "".join(sentences).strip()
 
 
@@ -54,7 +54,9 @@ def garble(text: str, n_edits: int, rng: Random, alphabet: str = "xyz") -> str:
     return "".join(characters)
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], lang: str | None = "en") -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Sequence[str | None], lang: str | None = "en"
+) -> DataFrame:
     rows = [{"doc_id": n, "text": text, "lang": lang} for n, text in enumerate(texts)]
     return table(spark, rows, SCHEMAS["documents"]).coalesce(2)
 

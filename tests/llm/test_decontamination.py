@@ -81,13 +81,17 @@ def test_quotes_are_found_in_any_form_and_other_texts_left_alone(spark, block_by
     rows = with_columns_named(documents(spark, list(expected)), "leaks", "item_id")
     searched = find_leaks(rows, table(spark, items, SCHEMAS["benchmark"]), block_bytes=block_bytes)
     assert "Exchange" not in plan_of(searched)
-    assert {row.text: [leak.item_id for leak in row.leaks] for row in searched.collect()} == expected
+    assert {
+        row.text: [leak.item_id for leak in row.leaks] for row in searched.collect()
+    } == expected
 
 
 def test_dropping_keeps_clean_rows_whole_and_copes_with_empty_tables(spark):
     benchmark = table(spark, [(1, prose(1, 30))], SCHEMAS["benchmark"])
     rows = with_columns_named(documents(spark, [prose(1, 40), prose(2, 40)]), "leaks")
-    assert rows_of(drop_contaminated(rows.union(rows), benchmark), "doc_id", "leaks") == {(1, "own"): 2}
+    assert rows_of(drop_contaminated(rows.union(rows), benchmark), "doc_id", "leaks") == {
+        (1, "own"): 2
+    }
     assert drop_contaminated(rows, benchmark.limit(0)).count() == 2
     assert drop_contaminated(rows.limit(0), benchmark).collect() == []
 
@@ -100,4 +104,6 @@ def test_leaks_in_the_sample(spark, sample):
     verbatim = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
     assert verbatim and verbatim <= found and len(rows) == len(texts)
     assert {row.doc_id for row in rows if row.contaminated} == {doc_id for doc_id, _ in found}
-    assert all(search_by_brute_force([items[i]], [texts[d]], Tolerance()) for d, i in found - verbatim)
+    assert all(
+        search_by_brute_force([items[i]], [texts[d]], Tolerance()) for d, i in found - verbatim
+    )

@@ -11,7 +11,13 @@ import numpy as np
 import pytest
 
 from stillroom.llm.corpus import SCHEMAS
-from stillroom.llm.packing import Limits, build_sequences, cut_examples, fill_sequences, place_pieces
+from stillroom.llm.packing import (
+    Limits,
+    build_sequences,
+    cut_examples,
+    fill_sequences,
+    place_pieces,
+)
 from stillroom.llm.queries import WORD_TOKENIZER, packing_plan, plan_document_packing
 from tests.builders import read_rows, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, library_ids, prose, with_columns_named
@@ -32,7 +38,9 @@ def assert_packs(pieces: list, texts: dict[int, str | None]) -> float:
         ids, position = np.array([*own, 1], "<u4"), 0
         for piece in by_document[doc_id]:
             checksum = zlib.crc32(ids[position : position + piece.length])
-            assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (position, checksum, len(ids))
+            assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (
+                position, checksum, len(ids)
+            )
             position += piece.length
         assert position == len(ids)
     sequences = grouped(pieces, "sequence_id", "offset")

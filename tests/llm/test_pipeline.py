@@ -21,7 +21,9 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     texts = clean | planted | dict(enumerate(ODD_TEXTS, 40))
     rows = [*texts.items(), (0, clean[0]), (None, prose(34, 200))]
     data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
-    docs = with_columns_named(read_corpus_table(spark, data_dir, "documents"), "kept", "leaks", "ids")
+    docs = with_columns_named(
+        read_corpus_table(spark, data_dir, "documents"), "kept", "leaks", "ids"
+    )
     *filters, (_, pack) = corpus_pipeline.STAGES
 
     columns, others_left = docs.columns, []

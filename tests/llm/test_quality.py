@@ -34,7 +34,9 @@ def base_counts(text: str | None) -> tuple:
     words, lines = re.findall(word, text), [s for s in text.split("\n") if re.search(word, s)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -74,7 +76,9 @@ def test_texts_unlike_every_language_go(spark):
         ("en", None),
     ]
     kept = [*good, below_word_guard, good[0]]
-    rows = table(spark, [{"lang": lang, "text": t} for lang, t in kept + junk], SCHEMAS["documents"])
+    rows = table(
+        spark, [{"lang": lang, "text": t} for lang, t in kept + junk], SCHEMAS["documents"]
+    )
     result = drop_low_quality(with_columns_named(rows, "kept", "n_words"))
     assert rows_of(result, "lang", "text", "kept") == Counter((*row, "own") for row in kept)
 
@@ -97,7 +101,9 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 def test_violators_are_pooled():
-    scores, shares = isotonic_curve([(0.1, 0, 2), (0.2, 3, 4), (0.3, 1, 1), (0.4, 0, 3), (0.9, 5, 5)])
+    scores, shares = isotonic_curve(
+        [(0.1, 0, 2), (0.2, 3, 4), (0.3, 1, 1), (0.4, 0, 3), (0.9, 5, 5)]
+    )
     assert scores.tolist() == [0.1, 0.1, 0.2, 0.4, 0.9, 0.9]
     assert shares.tolist() == [0, 0, 0.5, 0.5, 1, 1]
 
@@ -107,7 +113,9 @@ def test_partition_sums_give_the_ridge_solution_of_a_curved_border(spark, small_
     points[:, :2] = np.random.default_rng(1).normal(size=(900, 2))
     labels = (np.linalg.norm(points, axis=1) < 1.2).astype(int)
     rows = [*zip(points[:600].tolist(), labels), (points[0].tolist(), None)]
-    model = fit_quality_model(table(spark, rows, "statistics array<double>, quality int"), bandwidth=1)
+    model = fit_quality_model(
+        table(spark, rows, "statistics array<double>, quality int"), bandwidth=1
+    )
 
     mapped = model.features(points[:600])
     normal = mapped.T @ mapped + 0.1 * np.eye(mapped.shape[1])
@@ -120,7 +128,9 @@ def test_odd_rows_get_a_score_without_two_kinds_of_label(spark, label, score):
     rows = documents(spark, [*ODD_TEXTS, "x", prose(1, 50_000)], lang=None)
     described = add_statistics(with_columns_named(rows, "statistics", "score", "y"))
     model = fit_quality_model(described.selectExpr("*", f"int({label}) AS quality"))
-    assert rows_of(add_scores(described, model), "score", "y") == {(score, "own"): len(ODD_TEXTS) + 2}
+    assert rows_of(add_scores(described, model), "score", "y") == {
+        (score, "own"): len(ODD_TEXTS) + 2
+    }
     assert add_scores(add_statistics(rows.limit(0)), model).collect() == []
 
 

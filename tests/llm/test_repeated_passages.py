@@ -45,7 +45,9 @@ def test_prefixes_at_most_double():
 def test_all_suffixes_are_sorted_from_single_bytes_on(spark):
     schema = "doc_id long, start int, windows int, content binary"
     excerpts = table(spark, [(2, 10, 3, b"nanab"), (1, 0, 4, b"banana")], schema)
-    assert sorted(repeated_suffixes(excerpts, 3, seed_bytes=1).collect()) == [(1, 3), (2, 10), (2, 11)]
+    assert sorted(repeated_suffixes(excerpts, 3, seed_bytes=1).collect()) == [
+        (1, 3), (2, 10), (2, 11)
+    ]
 
 
 def test_copies_borders_and_odd_rows(spark, small_batches):

@@ -79,7 +79,9 @@ def test_fingerprints_of_odd_texts(spark):
 
 def test_the_first_of_each_group_stays_as_it_was(spark):
     text, other = prose(1, 3000), prose(2, 100)
-    rows = [(5, text), (5, text), (6, f"{text} more"), (7, other), (None, other), (8, None), (9, " ")]
+    rows = [
+        (5, text), (5, text), (6, f"{text} more"), (7, other), (None, other), (8, None), (9, " ")
+    ]
     given = with_columns_named(table(spark, rows, SCHEMAS["documents"]), "fingerprint", "id")
     kept = rows_of(drop_near_duplicates(given), "doc_id", "text", "fingerprint")
     assert kept == {(5, text, "own"): 1, (7, other, "own"): 1, (8, None, "own"): 1}
@@ -88,5 +90,5 @@ def test_the_first_of_each_group_stays_as_it_was(spark):
 def test_components_of_the_sample(spark, sample):
     values = {row["doc_id"]: fingerprint(row["text"]) for row in read_rows(sample, "documents")}
     assert rows_of(near_duplicate_components(spark, sample)) == {
-        (doc_id, f"{values[doc_id]:016x}", lowest): 1 for doc_id, lowest in components(values).items()
+        (n, f"{values[n]:016x}", lowest): 1 for n, lowest in components(values).items()
     }

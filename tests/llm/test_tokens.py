@@ -24,7 +24,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, with_col
 
 FRAGMENTS = (*" \n\t.,'sTé1!\xa0 ́", "  ", "'ll", "word", "<|endoftext|>", "漢")
 JUMBLES = ["".join(Random(n).choices(FRAGMENTS, k=n % 25)) for n in range(1500)]
-TEXTS = [*ODD_TEXTS, prose(1, 60_000), "z" * 20_000, *JUMBLES]
+TEXTS = [*ODD_TEXTS, "a \x01 b", prose(1, 60_000), "z" * 20_000, *JUMBLES]
 
 
 def definition(name: str) -> str:
@@ -72,7 +72,9 @@ def test_the_first_tier_holds_the_frequent_pre_tokens_and_does_not_affect_counts
 
     nothing = LengthTable.of(pa.array([], pa.string()), Encoder(definition(BYTE_TOKENIZER)))
     counted = count_tokens(documents(spark, texts), BYTE_TOKENIZER, nothing)
-    assert [r.n_tokens for r in counted.collect()] == [*map(len, library_ids(BYTE_TOKENIZER, texts))]
+    assert [r.n_tokens for r in counted.collect()] == [
+        *map(len, library_ids(BYTE_TOKENIZER, texts))
+    ]
 
 
 def test_counting_refuses_a_tokenizer_that_it_cannot_split_for(spark):

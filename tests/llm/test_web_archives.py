@@ -21,7 +21,9 @@ from tests.builders import read_rows, rows_of, table
 from tests.comparison import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, prose, with_columns_named, write_corpus
 
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-03-04T00:00:00Z"}
+FIELDS = {
+    "WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-03-04T00:00:00Z"
+}
 RECORD = format_record(FIELDS, b"hello")
 
 
