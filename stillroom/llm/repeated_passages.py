@@ -3,40 +3,25 @@
 A *window* is a string of ``min_bytes`` bytes of one text. A byte goes if it lies in a window that
 also starts earlier: in a lower ``doc_id``, or earlier in the same text. Equal windows are found by
 sorting suffixes (``prefix_doubling``). Sorting one suffix for each byte would shuffle the corpus
-dozens of times over, so those that cannot affect the result are set aside first:
-
-- Each window has an *anchor*, a long part of it that is chosen by the window's content alone.
-  Neighbouring windows with one anchor form a *segment*. Equal windows have equal anchors, so
-  nothing in a segment repeats unless its anchor does.
-- Of identical segments, only the first needs sorting; all windows of the others repeat it.
+dozens of times over, so ``anchor_filter`` first sets aside those that are unique or that merely
+copy another.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stillroom.llm.arrays import flat_bytes, hash_spans, run_starts
-from stillroom.llm.corpus import one_per_id, unused_name, whole_text, with_fields
+from stillroom.llm.anchor_filter import MAX_WINDOW_BYTES, repeating_runs
+from stillroom.llm.corpus import one_per_id, unused_name, with_fields
 from stillroom.llm.prefix_doubling import repeated_suffixes
-from stillroom.llm.tasks import Batches, Columns, map_partitions, releasing_shuffles, sliced
-from stillroom.operators.keys import lookup
+from stillroom.llm.tasks import releasing_shuffles
+from stillroom.operators.keys import lookup, stack
 from stillroom.scratch import materialize
 
-# Longer anchors make more segments and leave fewer suffixes to sort. The result is the same.
-_ANCHOR_SHARE = 0.64
-# Anchors are chosen for so many windows at a time, which keeps their positions within 16 bits.
-_WINDOWS_PER_STEP = 1 << 15
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
-_PLACE = {"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32()}
-_SEGMENTS = pa.schema({"anchor": pa.int64(), "digest": pa.int64(), **_PLACE})
-_SHARED_SEGMENTS = pa.schema({**_PLACE, "is_copy": pa.bool_()})
+# The length of anchors in each pass of the filter, in percent of a window. Short ones are few
+# enough for all text, and long ones leave few suffixes to sort. The result does not depend on them.
+_ANCHOR_PERCENTS = (50, 95)
 
 
 def mark_repeated_passages(
@@ -46,8 +31,8 @@ def mark_repeated_passages(
 
     ``removed_spans`` are the maximal removed runs, as ``start`` and ``end`` from 0, and
     ``kept_bytes`` is the rest. Windows may overlap, never cross documents, and are judged on the
-    input. A null text is empty. Rows that share a ``doc_id`` are one document, the lowest text; rows
-    without one have no place in the order and are left out.
+    input. A null text is empty. Rows that share a ``doc_id`` are one document, the lowest text;
+    rows without one have no place in the order and are left out.
     """
     rows, content, spans = _with_spans(documents, min_bytes, seed_bytes)
     kept = _between_spans(F.col(content), F.col(spans)).cast("binary")
@@ -76,103 +61,46 @@ def cut_repeated_passages(
     return cut.filter(is_whole | F.col("text").rlike(r"\S")).drop(content, spans)
 
 
-def _with_spans(documents: DataFrame, min_bytes: int, seed_bytes: int) -> tuple[DataFrame, str, str]:
+def _with_spans(
+    documents: DataFrame, min_bytes: int, seed_bytes: int
+) -> tuple[DataFrame, str, str]:
     """The documents with two working columns, and their names: the bytes and the spans in them."""
     documents, content, spans = one_per_id(documents), unused_name(), unused_name()
     found = _find_spans(documents, min_bytes, seed_bytes).withColumnRenamed("spans", spans)
-    working = F.struct(
-        whole_text().cast("binary").alias(content), F.coalesce(spans, F.array()).alias(spans)
-    )
+    working = F.struct(_bytes().alias(content), F.coalesce(spans, F.array()).alias(spans))
     rows = with_fields(lookup(documents, found, ["doc_id"]), working, [content, spans])
     return rows, content, spans
 
 
 def _find_spans(documents: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     """The ``spans`` of each document that has any. ``doc_id`` must identify a row."""
-    if not 1 <= min_bytes <= _WINDOWS_PER_STEP or seed_bytes < 1:
-        raise ValueError(f"Lengths must lie between 1 and {_WINDOWS_PER_STEP} bytes.")
-    texts = documents.select("doc_id", whole_text().cast("binary").alias("content"))
+    if not 1 <= min_bytes <= MAX_WINDOW_BYTES or seed_bytes < 1:
+        raise ValueError(f"Lengths must lie between 1 and {MAX_WINDOW_BYTES} bytes.")
+    excerpts = documents.select("doc_id", F.lit(0).alias("start"), _bytes().alias("content"))
+    copies = []
     with releasing_shuffles(documents.sparkSession):
-        shared = materialize(_shared_segments(_segments(texts, min_bytes)))
-        excerpts = materialize(_excerpts(texts, shared.filter(~F.col("is_copy")), min_bytes))
+        for percent in _ANCHOR_PERCENTS:
+            anchor_bytes = max(min_bytes * percent // 100, 1)
+            runs = materialize(repeating_runs(excerpts, min_bytes, anchor_bytes))
+            copies.append(runs.filter("is_copy"))
+            excerpts = materialize(_narrowed(excerpts, runs.filter("NOT is_copy"), min_bytes))
         sorted_out = repeated_suffixes(excerpts, min_bytes, seed_bytes).select(
             "doc_id", F.col("position").alias("start"), F.lit(1).alias("windows")
         )
-        repeated = sorted_out.unionByName(shared.filter("is_copy").drop("is_copy"))
-        return materialize(_merge_windows(repeated, min_bytes))
-
-
-def _segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """One row per segment, with 64-bit hashes of its ``anchor`` and, as ``digest``, of all of it."""
-    anchor_bytes = math.ceil(min_bytes * _ANCHOR_SHARE)
-
-    def cut(batches: Batches) -> Iterator[Columns]:
-        for rows in sliced(batches, "content"):
-            data, offsets = flat_bytes(rows["content"])
-            anchors = _anchor_positions(data, min_bytes, anchor_bytes)
-            # From here on, the windows of a text would run past its end.
-            overhang = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-            borders = np.concatenate([offsets, overhang])
-            is_start = run_starts(anchors)
-            is_start[borders[borders < len(anchors)]] = True
-            starts = np.flatnonzero(is_start)
-            windows = np.diff(starts, append=len(anchors))
-            text = np.searchsorted(offsets, starts, "right") - 1
-            is_inside = starts < overhang[text]
-            starts, windows, text = starts[is_inside], windows[is_inside], text[is_inside]
-            anchor, end = anchors[starts], starts + windows + min_bytes - 1
-            yield {
-                "anchor": hash_spans(data, anchor, anchor + anchor_bytes).view(np.int64),
-                "digest": hash_spans(data, starts, end).view(np.int64),
-                "doc_id": rows["doc_id"].take(text),
-                "start": starts - offsets[text],
-                "windows": windows,
-            }
-
-    return map_partitions(texts, cut, _SEGMENTS)
-
-
-def _anchor_positions(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
-    """Where the anchor of each window starts: the first place whose leading bytes hash lowest."""
-    choices, unused_bits = min_bytes - anchor_bytes + 1, np.uint64(8 * max(8 - anchor_bytes, 0))
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    leading = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    anchors = np.empty(max(len(data) - min_bytes + 1, 0), np.uint32)
-    for first in range(0, len(anchors), _WINDOWS_PER_STEP):
-        step = anchors[first : first + _WINDOWS_PER_STEP]
-        hashes = (leading[first : first + len(step) + choices - 1] << unused_bits) * _GOLDEN_RATIO
-        best = (hashes >> 48).astype(np.uint32) << 16 | np.arange(len(hashes), dtype=np.uint32)
-        covered = 1
-        while covered < choices:
-            shift = min(covered, choices - covered)
-            best, covered = np.minimum(best[:-shift], best[shift:]), covered + shift
-        step[:] = (best & 0xFFFF) + first
-    return anchors
-
-
-def _shared_segments(segments: DataFrame) -> DataFrame:
-    """The segments that copy an earlier one, and the others that share an anchor among them.
-
-    Each sorted batch is judged alone. Its first and last anchor may go on in another batch, so they
-    count as shared, and the suffix sort settles them.
-    """
+        return materialize(_merge_windows(stack([sorted_out, *copies]), min_bytes))
 
-    def compare_neighbours(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            anchor = np.cumsum(run_starts(batch["anchor"])) - 1
-            is_copy = ~run_starts(batch["anchor"], batch["digest"])
-            is_shared = np.bincount(anchor[~is_copy]) > 1
-            is_shared[[0, -1]] = True
-            stays = is_copy | is_shared[anchor]
-            yield {"is_copy": is_copy[stays], **{name: batch[name].filter(stays) for name in _PLACE}}
 
-    ordered = segments.orderBy("anchor", "digest", "doc_id", "start")
-    return map_partitions(ordered, compare_neighbours, _SHARED_SEGMENTS)
+def _bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _excerpts(texts: DataFrame, segments: DataFrame, min_bytes: int) -> DataFrame:
-    content = F.substring("content", F.col("start") + 1, F.col("windows") + min_bytes - 1)
-    return texts.join(segments, "doc_id").select(*_PLACE, content.alias("content"))
+def _narrowed(excerpts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
+    """The part of its excerpt that each run covers."""
+    sources = excerpts.select("doc_id", F.col("start").alias("origin"), "content")
+    start, size = F.col("start") - F.col("origin") + 1, F.col("windows") + min_bytes - 1
+    return sources.join(runs, ["doc_id", "origin"]).select(
+        "doc_id", "start", "windows", F.substring("content", start, size).alias("content")
+    )
 
 
 def _merge_windows(repeated: DataFrame, min_bytes: int) -> DataFrame:
