@@ -9,18 +9,21 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from stillroom.llm.arrays import all_characters, as_binary, flat_bytes, offsets_of
 from stillroom.llm.corpus import whole_text
-from stillroom.llm.tasks import Columns, add_columns
+from stillroom.llm.tasks import Batches, Columns, map_partitions, sliced
 
 # In tables, the ids of a text are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -28,7 +31,9 @@ ID_TYPE = np.dtype("<u4")
 # The split patterns of byte-level BPE, and of BPE with word ends, which drops white space.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 _BREAKS = " \n,."
+_DIVIDER = " \x01 "
 
 # Normalizers whose effect on a word does not depend on the words around it.
 _WORDWISE_NORMALIZERS = (
@@ -42,7 +47,7 @@ MAX_DEFINITION_BYTES = 256 << 20
 # Larger slices of text repeat more of their words, and so need fewer lookups.
 ENCODING_SLICE_BYTES = 3 << 20
 CACHE_BYTES = 48 << 20
-_PIECES_PER_CALL = 512
+_PIECES_PER_CALL = 256
 _MAX_CACHE_CHUNKS = 128
 _CACHE_ENTRIES = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
@@ -52,15 +57,19 @@ def tokenizer_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Add the ``ids`` of each whole ``text``, followed by ``end_id``. A null text has only that."""
+def encode_documents(
+    documents: DataFrame, tokenizer: str, end_id: int, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``keep``, and the ``ids`` of each whole ``text`` followed by ``end_id``."""
     shared = SharedTokenizer(documents.sparkSession, tokenizer)
 
-    def encode(texts: pa.Array) -> Columns:
-        return {"ids": as_binary(*shared.encoder().encode_texts(texts, end_id))}
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for rows in sliced(batches, "ids", ENCODING_SLICE_BYTES):
+            ids = as_binary(*shared.encoder().encode_texts(rows["ids"], end_id))
+            yield {"ids": ids, **{name: rows[name] for name in keep}}
 
-    schema = pa.schema({"ids": pa.binary()})
-    return add_columns(documents, encode, schema, whole_text(), slice_bytes=ENCODING_SLICE_BYTES)
+    schema = to_arrow_schema(documents.select(*keep).schema).append(pa.field("ids", pa.binary()))
+    return map_partitions(documents.select(*keep, whole_text().alias("ids")), encode, schema)
 
 
 class SharedTokenizer:
@@ -102,7 +111,7 @@ class Encoder:
         return max(self._tokenizer.get_vocab().values())
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The ids, as bytes of ``ID_TYPE``, of distinct pieces that are each a text of their own."""
+        """The ids, as bytes of ``ID_TYPE``, of distinct pieces taken as separate texts."""
         places = pc.index_in(self._cache["piece"], pieces)
         is_used, known = places.is_valid(), places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(pieces)), known)
@@ -125,12 +134,33 @@ class Encoder:
         ids, sizes = [np.empty(0, ID_TYPE)], np.zeros(len(pieces), np.int64)
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             some = pieces.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            np.add.at(sizes, first + np.array(encoded.word_ids, np.int64), 1)
-            ids.append(np.array(encoded.ids, ID_TYPE))
+            own, sizes[first : first + len(some)] = self._as_one_text(some) or self._apart(some)
+            ids.append(own)
         packed = as_binary(np.concatenate(ids), offsets_of(sizes))
         return pa.record_batch([pieces, packed], schema=_CACHE_ENTRIES)
 
+    def _apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+        return np.array(encoded.ids, ID_TYPE), sizes
+
+    def _as_one_text(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """``_apart`` at half the cost, if white space is dropped and no piece has the divider."""
+        if self.split_pattern != WORD_END_SPLIT:
+            return None
+        # One text at a time, since the library would spread a batch over all of the machine's
+        # cores.
+        joined, divider = (
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            for text in (_DIVIDER.join([*pieces, ""]), _DIVIDER)
+        )
+        ids = np.array(joined.ids, ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, divider.ids))
+        if len(ends) != len(pieces):
+            return None
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _remember(self, fresh: pa.RecordBatch, is_used: pa.ChunkedArray) -> None:
         """A full cache keeps what was just used, and its older half: frequent pieces come early."""
         kept = self._cache
@@ -170,7 +200,7 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     Those are before a space or line feed that does not follow white space, and before a comma or
     full stop that follows a letter from a to z.
     """
-    breaks = np.flatnonzero(np.logical_or.reduce([data[2:] == ord(c) for c in _BREAKS])) + 2
+    breaks = np.flatnonzero(reduce(or_, (data[2:] == ord(mark) for mark in _BREAKS))) + 2
     last = data[breaks - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[breaks] = np.where(
