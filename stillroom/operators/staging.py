@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from stillroom.functions.densities import parse_density
 from stillroom.functions.rules import first_label
 from stillroom.operators.keys import duplicate_keys, first_per_key, lookup, stack, with_values
 from stillroom.schemas import FEED_ORDER, MAX_CODE_LENGTH, MAX_TEXT_LENGTH
-from stillroom.scratch import materialize
+from stillroom.scratch import materialize, save_tables
 
 STAGED = "staged"
 SKIPPED = "skipped"
@@ -19,6 +21,17 @@ SKIPPED = "skipped"
 RAW_VALUES = ("raw_density", "confirmed", "rejected")
 
 
+@dataclass(frozen=True)
+class ValidatedFeeds:
+    """The stored results of ``validate_vendors`` and ``validate_flavors``."""
+
+    vendors: DataFrame
+    flavors: DataFrame
+
+    def records(self) -> DataFrame:
+        return both_entities(self.vendors, self.flavors)
+
+
 def is_kept() -> Column:
     """Whether the source stands by a flavor record: confirmed, and not rejected. Never null."""
     return F.col("confirmed").eqNullSafe(True) & ~F.col("rejected").eqNullSafe(True)
@@ -137,8 +150,10 @@ def both_entities(vendors: DataFrame, flavors: DataFrame) -> DataFrame:
     return stack(rows.withColumn("entity", F.lit(entity.name)) for entity, rows in parts)
 
 
-def validate_feeds(feeds: Feeds) -> DataFrame:
-    return both_entities(validate_vendors(feeds), validate_flavors(feeds))
+def validate_feeds(feeds: Feeds) -> ValidatedFeeds:
+    """Validate both feeds once, for a load that has to see all statuses before it merges."""
+    tables = save_tables({"vendors": validate_vendors(feeds), "flavors": validate_flavors(feeds)})
+    return ValidatedFeeds(**tables)
 
 
 def invalid_records(validated: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from stillroom.operators.links import resolve_vendor_ids
 from stillroom.operators.merge import Merge, MergeOptions, merge_records
 from stillroom.operators.staging import (
     RAW_VALUES,
+    ValidatedFeeds,
     both_entities,
     check_flavors,
     is_staged,
@@ -21,7 +22,7 @@ from stillroom.operators.staging import (
     repeated_identifiers,
     validate_vendors,
 )
-from stillroom.scratch import materialize, save_tables
+from stillroom.scratch import LoopState, materialize
 from stillroom.session import run_together
 
 # What can become of a record. Where several apply, the first one is its outcome.
@@ -105,9 +106,20 @@ def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOp
     return Load(vendor_records, flavor_records, vendors, flavors)
 
 
-def sync_again(load: Load) -> Load:
-    """Merge a load's records into the catalog that it leaves, without validating them anew."""
-    catalog, options = Catalog(**save_tables(load.catalog().tables())), load.vendors.options
+def sync_validated(catalog: Catalog, feeds: ValidatedFeeds, options: MergeOptions) -> Load:
+    """``sync_catalog`` for feeds that have been validated already."""
+    vendors = merge_records(VENDOR, feeds.vendors.filter(is_staged()), catalog, options)
+    records = materialize(resolve_vendor_ids(feeds.flavors, vendors.links(), options.supplier))
+    return Load(feeds.vendors, records, vendors, _merge_flavors(records, catalog, options))
+
+
+def sync_again(load: Load, catalogs: LoopState | None = None) -> Load:
+    """Merge a load's records into the catalog that it leaves, without validating them anew.
+
+    A loop that passes the same ``catalogs`` each time keeps only one copy of the catalog on disk.
+    """
+    catalog = Catalog(**(catalogs or LoopState()).advance_all(load.catalog().tables()))
+    options = load.vendors.options
     vendors = merge_records(VENDOR, load.vendor_records.filter(is_staged()), catalog, options)
     records = load.flavor_records
     if not vendors.decisions.filter("gains_link").isEmpty():

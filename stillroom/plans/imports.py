@@ -15,7 +15,6 @@ from stillroom.loading import (
     import_download,
     import_feeds,
     import_sheet_folder,
-    require_valid,
 )
 from stillroom.operators.keys import lookup
 from stillroom.operators.merge import MergeOptions
@@ -23,7 +22,7 @@ from stillroom.operators.reports import count_rows, first_position
 from stillroom.operators.staging import validate_feeds
 from stillroom.operators.sync import sync_again, sync_catalog
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
-from stillroom.scratch import materialize, scratch_folder
+from stillroom.scratch import LoopState, scratch_folder
 from stillroom.session import run_together
 from stillroom.sources.archives import restore_download, restore_sheets
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
@@ -60,18 +59,16 @@ def import_catalog_strict(
     the sizes are those that a reader finds afterwards.
     """
     store = seeded_store(spark, data_dir, output)
-    feeds = read_feeds(spark, data_dir)
-    validated = materialize(validate_feeds(feeds))
+    validated = validate_feeds(read_feeds(spark, data_dir))
     try:
-        require_valid(validated, store.new_folder())
-        import_feeds(store, feeds)
+        import_feeds(store, validated, strict=True)
         committed = True
     except LoadRefused as refusal:
         log.warning("%s", refusal)
         committed = False
     catalog = store.read()
     sizes = count_rows({"vendors_after": catalog.vendor, "flavors_after": catalog.flavor})
-    return validated.groupBy("entity", "status").agg(
+    return validated.records().groupBy("entity", "status").agg(
         F.count("*").alias("records"),
         *first_position(),
         F.lit(committed).alias("committed"),
@@ -127,14 +124,14 @@ def import_until_stable(
     Only the final catalog is published.
     """
     store = seeded_store(spark, data_dir, output)
-    base = store.latest()
+    base, catalogs = store.latest(), LoopState()
     load, history = sync_catalog(store.read(base), read_feeds(spark, data_dir)), []
     for run_no in count(1):
         counts = run_together(spark, load.vendors.counts, load.flavors.counts)
         history += [(run_no, *of_entity) for of_entity in counts]
         if run_no >= max_runs or not any(c.inserted or c.changed or c.links_added for c in counts):
             break
-        load = sync_again(load)
+        load = sync_again(load, catalogs)
     store.publish(base, load.catalog().tables())
     return small_table(spark, history, _RUN_SCHEMA)
 

@@ -59,11 +59,16 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next state. DataFrames that read the one before become unusable."""
-        path = scratch_folder(rows.sparkSession, "pass")
-        written = write_table(rows, path)
+        return self.advance_all({"state": rows})["state"]
+
+    def advance_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``advance`` for a state of several tables."""
+        spark = next(iter(tables.values())).sparkSession
+        path = scratch_folder(spark, "pass")
+        written = save_tables(tables, path)
         if self._current:
             self._current.remove()
-        self._current = Folder(rows.sparkSession, path)
+        self._current = Folder(spark, path)
         return written
 
 

@@ -65,6 +65,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised after the others have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
