@@ -82,11 +82,13 @@ def most_similar(
 ) -> DataFrame:
     """Rank, for each product, the best product of each other vendor, down to place ``top``.
 
-    Among equally similar products, the one with more known traits comes first.
+    Among equally similar products, the one with more known traits comes first. A checksum of the
+    product breaks the remaining ties, so that no vendor is favoured by its code.
     """
     unknown = sum(F.col(trait).isNull().cast("int") for trait in weights)
+    lot = F.crc32(F.concat_ws(":", *PRODUCT_KEY)).alias("lot")
     members = _by_trait_combination(products, weights, min_similarity).withColumn(
-        "product", F.struct(unknown.alias("unknown_traits"), *PRODUCT_KEY, "name")
+        "product", F.struct(unknown.alias("unknown_traits"), lot, *PRODUCT_KEY, "name")
     )
     # A product's own vendor may be among a group's first, so one more than ``top`` is kept.
     offers = members.groupBy("group", "vendor_code").agg(F.min("product").alias("offer"))

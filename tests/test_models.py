@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+import zlib
 from collections import Counter
 from decimal import Decimal
 from random import Random
@@ -198,9 +199,10 @@ def test_substitutes_are_those_that_comparing_all_pairs_gives(spark, partitioned
             score = sum(w for t, w in weights.items() if own[t] is not None and own[t] == other[t])
             unknown, code = sum(other[t] is None for t in weights), other["vendor_code"]
             if code != own["vendor_code"] and score >= 20:
-                order = (-score, unknown, code, other["name_key"])
+                lot = zlib.crc32(f"{code}:{other['name_key']}".encode())
+                order = (-score, unknown, lot, code, other["name_key"])
                 best[code] = min(best.get(code, order), order)
-        for rank, (score, _, _, key) in enumerate(sorted(best.values())[:3], start=1):
+        for rank, (score, *_, key) in enumerate(sorted(best.values())[:3], start=1):
             expected[own["name_key"], rank, key, -score / 100] += 1
 
     schema = ", ".join(f"{column} string" for column in products[0])
