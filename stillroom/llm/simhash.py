@@ -28,6 +28,7 @@ from stillroom.scratch import materialize
 HASH_SEED = 42
 
 _SAMPLE_PER_SHARD = 32
+_FEWEST_POINTS = 1 << 14
 _SHARD_ROWS = pa.schema(
     {"shard": pa.int32(), "id": pa.int64(), "fingerprint": pa.int64(), "is_member": pa.bool_()}
 )
@@ -77,23 +78,25 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, shard_points: int = 1 << 18
+    fingerprints: DataFrame, max_distance: int = 3, shard_points: int = 1 << 21
 ) -> DataFrame:
     """Add ``component_id`` to a stored table of unique ``doc_id`` and their ``fingerprint``.
 
-    A shard has up to about ``shard_points`` members, and there are at least two shards if there is
-    enough to split. Their borders are fitted to 32 sampled points per shard; the sample affects
-    only how even they are.
+    Every border between shards makes copies of the points beside it. So there are only as many as
+    keep the cores busy, or as it takes to stay near ``shard_points`` members each. The borders are
+    fitted to 32 sampled points per shard; the sample affects only how even the shards are.
     """
     points = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    shards = _deal_into_shards(points, max_distance, shard_points)
+    n_points, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_points / shard_points), min(cores, n_points // _FEWEST_POINTS), 2)
+    shards = _deal_into_shards(points, max_distance, n_shards).repartitionById(n_shards, "shard")
 
     def link_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _members_with_visitors(batches, shard_points):
             yield _spanning_links(rows.sort_by("id"), max_distance)
 
     # Members come first, so a shard can take its visitors in portions, however many they are.
-    ordered = shards.repartition("shard").sortWithinPartitions("shard", F.desc("is_member"))
+    ordered = shards.sortWithinPartitions("shard", F.desc("is_member"))
     links = ordered.groupBy("shard").applyInArrow(link_shard, "id long, lower long")
     components = lookup(points, connected_components(links), ["id"]).select(
         "fingerprint", F.coalesce("root", "id").alias("component_id")
@@ -116,8 +119,7 @@ def _majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return majority
 
 
-def _deal_into_shards(points: DataFrame, max_distance: int, shard_points: int) -> DataFrame:
-    n_shards = max(math.ceil(points.count() / shard_points), 2)
+def _deal_into_shards(points: DataFrame, max_distance: int, n_shards: int) -> DataFrame:
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(n_shards * _SAMPLE_PER_SHARD)
     fitted = build_tree(_unsigned(sample.toArrow()), _SAMPLE_PER_SHARD)
     tree = points.sparkSession.sparkContext.broadcast(fitted)
