@@ -10,14 +10,13 @@ from contextlib import AbstractContextManager
 from functools import cache
 from typing import Any, TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stillroom.llm.arrays import bounded_slices, offsets_of
+from stillroom.llm.arrays import bounded_slices
 from stillroom.llm.corpus import with_fields
 from stillroom.session import settings
 from stillroom.shipping import ship_package
@@ -30,7 +29,7 @@ Summary = TypeVar("Summary")
 SLICE_BYTES = 1 << 18
 
 # Options of glibc's allocator, by number: M_TRIM_THRESHOLD and M_MMAP_THRESHOLD.
-_ALLOCATOR_OPTIONS = {-1: 192 << 20, -3: 32 << 20}
+_ALLOCATOR_OPTIONS = {-1: 96 << 20, -3: 32 << 20}
 
 
 def add_columns(
@@ -91,9 +90,9 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of about ``slice_bytes`` of texts, or of lists of texts. No text is cut."""
+    """Slices of about ``slice_bytes`` of texts. No text is cut."""
     _reuse_freed_memory()
-    return bounded_slices(_byte_sizes(texts), slice_bytes)
+    return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def sliced(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) -> Batches:
@@ -110,12 +109,5 @@ def _reuse_freed_memory() -> None:
             ctypes.CDLL(None).mallopt(option, value)
 
 
-def _byte_sizes(texts: pa.Array) -> np.ndarray:
-    if not pa.types.is_list(texts.type):
-        return pc.binary_length(texts).to_numpy()
-    ends = offsets_of(texts.value_lengths().to_numpy())
-    return np.diff(offsets_of(_byte_sizes(texts.flatten()))[ends])
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)

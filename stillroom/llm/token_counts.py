@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.llm.arrays import flat_bytes, hash_spans, offsets_of
 from stillroom.llm.corpus import whole_text
-from stillroom.llm.tasks import Batches, Columns, add_columns, summarize
+from stillroom.llm.pre_tokens import split_pre_tokens
+from stillroom.llm.tasks import Batches, Columns, add_columns, sliced, summarize
 from stillroom.llm.tokenization import (
     BYTE_LEVEL_SPLIT,
     ENCODING_SLICE_BYTES,
@@ -65,7 +65,8 @@ def frequent_lengths(documents: DataFrame, tokenizer: str, entries: int = 1 << 1
     Each task reads all its texts but hands on only a summary of that many entries. A table serves
     any corpus under the same tokenizer, since what it holds affects only the speed of counting.
     """
-    encoder = SharedTokenizer(documents.sparkSession, tokenizer).encoder()
+    encoder = _byte_level(documents.sparkSession, tokenizer).encoder()
+    special_strings = encoder.special_strings
 
     def merge(*summaries: pa.Table) -> pa.Table:
         rows = pa.concat_tables(summaries)
@@ -78,13 +79,14 @@ def frequent_lengths(documents: DataFrame, tokenizer: str, entries: int = 1 << 1
 
     def of_partition(batches: Batches) -> pa.Table:
         summary = _FREQUENCIES.empty_table()
-        for batch in batches:
-            counted = pa.table(batch[0].flatten().value_counts().flatten(), schema=_FREQUENCIES)
+        for rows in sliced(batches, "text", ENCODING_SLICE_BYTES):
+            pre_tokens, _ = split_pre_tokens(rows["text"], special_strings)
+            counted = pa.table(pre_tokens.value_counts().flatten(), schema=_FREQUENCIES)
             is_short = pc.less_equal(pc.binary_length(counted["pre_token"]), _LONGEST_ENTRY)
             summary = merge(summary, most_frequent(counted.filter(is_short)))
         return summary
 
-    frequent = summarize(documents.select(_pre_tokens(encoder)), of_partition, merge)
+    frequent = summarize(documents.select(whole_text().alias("text")), of_partition, merge)
     return LengthTable.of(frequent["pre_token"].combine_chunks(), encoder)
 
 
@@ -97,35 +99,26 @@ def count_tokens(
     0 tokens. Every row is counted by itself, so rows may repeat and other columns may be null.
     """
     spark = documents.sparkSession
-    shared = SharedTokenizer(spark, tokenizer)
+    shared = _byte_level(spark, tokenizer)
     table = spark.sparkContext.broadcast(frequent or frequent_lengths(documents, tokenizer))
 
-    def count(texts: pa.ListArray) -> Columns:
-        pre_tokens = texts.flatten().dictionary_encode()
+    def count(texts: pa.Array) -> Columns:
+        pieces, offsets = split_pre_tokens(texts, shared.encoder().special_strings)
+        pre_tokens = pieces.dictionary_encode()
         lengths = table.value.look_up(pre_tokens.dictionary)
         missed = np.flatnonzero(lengths == 0)
         lengths[missed] = _encoded_lengths(pre_tokens.dictionary.take(missed), shared.encoder())
         running = offsets_of(lengths[pre_tokens.indices.to_numpy()])
-        return {"n_tokens": np.diff(running[offsets_of(texts.value_lengths().to_numpy())])}
-
-    pieces = _pre_tokens(shared.encoder())
-    return add_columns(documents, count, _COUNTS, pieces, slice_bytes=ENCODING_SLICE_BYTES)
+        return {"n_tokens": np.diff(running[offsets])}
 
+    return add_columns(documents, count, _COUNTS, whole_text(), slice_bytes=ENCODING_SLICE_BYTES)
 
-def _pre_tokens(encoder: Encoder) -> Column:
-    """The text cut as the tokenizer cuts it.
 
-    A text stays in one piece, for the tokenizer to cut, if it holds a special token or a character
-    that is newer than the Unicode tables of the JVM.
-    """
-    if encoder.split_pattern != BYTE_LEVEL_SPLIT or encoder.normalizes:
+def _byte_level(spark: SparkSession, tokenizer: str) -> SharedTokenizer:
+    shared = SharedTokenizer(spark, tokenizer)
+    if shared.encoder().split_pattern != BYTE_LEVEL_SPLIT or shared.encoder().normalizes:
         raise ValueError("Counting by pre-tokens needs a byte-level BPE tokenizer.")
-    text = whole_text()
-    stays_whole = text.rlike(r"\p{Cn}")
-    for special in encoder.special_strings:
-        stays_whole |= text.contains(special)
-    pieces = F.regexp_extract_all(text, F.lit(f"(?U){BYTE_LEVEL_SPLIT}"), 0)
-    return F.when(stays_whole, F.array(text)).otherwise(pieces).alias("pre_tokens")
+    return shared
 
 
 def _slots(pre_tokens: pa.Array, size: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
 
@@ -15,6 +15,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from stillroom.llm.corpus import SCHEMAS
+from stillroom.llm.pre_tokens import split_pre_tokens
 from stillroom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, export_token_ids, token_counts
 from stillroom.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from stillroom.llm.token_files import read_token_files, write_token_files
@@ -53,6 +54,18 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoded(Encoder(json.dumps(config)), JUMBLES) == expected
 
 
+def test_pre_tokens_are_those_of_the_library():
+    library, texts = Tokenizer.from_str(definition(BYTE_TOKENIZER)), [t or "" for t in TEXTS]
+    for some in (texts, [""], ["a"]):
+        pieces, offsets = split_pre_tokens(pa.array(some), ["<|endoftext|>"])
+        for text, (start, end) in zip(some, pairwise(offsets), strict=True):
+            own = pieces[start:end].to_pylist()
+            assert library.encode(own, is_pretokenized=True).ids == library.encode(text).ids
+            if "'" not in text and "<|" not in text:
+                spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+                assert own == [text[first:last] for first, last in spans]
+
+
 def test_counts_of_odd_and_repeated_rows_need_no_shuffle(spark):
     rows = with_columns_named(documents(spark, TEXTS, lang=None), "n_tokens", "pre_tokens")
     counted = count_tokens(rows.union(rows), BYTE_TOKENIZER)
