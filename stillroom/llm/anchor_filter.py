@@ -17,11 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stillroom.llm.arrays import as_binary, flat_bytes, run_starts
 from stillroom.llm.tasks import Batches, sliced
+from stillroom.session import shuffle_partitions
 from stillroom.shipping import ship_package
 
 # Anchors are chosen for so many windows at a time, which keeps their positions within 16 bits.
@@ -38,7 +39,7 @@ _SEGMENT = np.dtype(
         "formats": ["u8", "u8", "i8", "i4", "i4", "u2", "u2"],
     }
 )
-_PACKED = "bucket long, segments binary"
+_PACKED = "bucket int, segments binary"
 _RUNS = "doc_id long, origin int, start int, windows int, is_copy boolean"
 
 # Odd multipliers with well-mixed bits.
@@ -69,18 +70,22 @@ def repeating_runs(excerpts: DataFrame, window_bytes: int, anchor_bytes: int) ->
         for segments in _in_steps(map(_unpack, batches)):
             if len(waiting) > 2 * _SEGMENTS_PER_STEP:
                 _compare(waiting, are_all=False)
-                yield _pack(waiting.compress(waiting["state"] != _OPEN), n_buckets)
-                waiting = waiting.compress(waiting["state"] == _OPEN)
-            waiting = _joined([waiting, segments])
+            waiting, settled = _open_and_settled(_joined([waiting, segments]))
+            yield _pack(settled, n_buckets)
         _compare(waiting, are_all=True)
-        yield _pack(waiting.compress(waiting["state"] != _OPEN), n_buckets)
+        yield _pack(_open_and_settled(waiting)[1], n_buckets)
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_runs, _in_steps(map(_unpack, batches)))
 
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        """Hashing so few buckets would give some tasks several and others none."""
+        n_tasks = min(n_buckets, 2 * shuffle_partitions(spark))
+        return packed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
     ship_package(spark)
-    by_anchor = excerpts.mapInArrow(cut_and_deal, _PACKED).groupBy("bucket")
-    return by_anchor.applyInArrow(settle, _PACKED).groupBy("bucket").applyInArrow(join_runs, _RUNS)
+    settled = by_bucket(excerpts.mapInArrow(cut_and_deal, _PACKED)).applyInArrow(settle, _PACKED)
+    return by_bucket(settled).applyInArrow(join_runs, _RUNS)
 
 
 def _cut(excerpts: pa.RecordBatch, window_bytes: int, anchor_bytes: int) -> np.ndarray:
@@ -161,6 +166,11 @@ def _compare(segments: np.ndarray, are_all: bool) -> None:
     segments["state"][rows[is_variant][to_sort]] = _TO_SORT
 
 
+def _open_and_settled(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_open = segments["state"] == _OPEN
+    return segments.compress(is_open), segments.compress(~is_open)
+
+
 def _runs(segments: np.ndarray) -> pa.RecordBatch:
     ordered = segments.take(np.lexsort([segments["start"], segments["doc_id"]]))
     opens = run_starts(ordered["doc_id"], ordered["origin"], ordered["state"])
@@ -182,7 +192,7 @@ def _pack(segments: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     first = np.flatnonzero(run_starts(buckets[order]))
     packed = as_binary(segments.take(order), np.append(first, len(order))).cast(pa.binary())
-    return pa.record_batch({"bucket": buckets[order[first]].astype(np.int64), "segments": packed})
+    return pa.record_batch({"bucket": buckets[order[first]].astype(np.int32), "segments": packed})
 
 
 def _unpack(batch: pa.RecordBatch) -> np.ndarray:

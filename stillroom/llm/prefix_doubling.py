@@ -27,6 +27,7 @@ from stillroom.llm.arrays import run_starts
 from stillroom.llm.tasks import Batches, Columns, map_partitions, releasing_shuffles
 from stillroom.operators.keys import lookup
 from stillroom.scratch import LoopState
+from stillroom.session import shuffle_partitions
 
 
 def repeated_suffixes(excerpts: DataFrame, threshold: int, seed_bytes: int = 32) -> DataFrame:
@@ -59,20 +60,27 @@ def _seeds(excerpts: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
     A position's ``reach`` is the greatest length at which it is needed.
     """
+    # Where the prefixes of each length lie within a window, from the longest down.
+    shifts = {lengths[-1]: [0]}
+    for length, shorter in pairwise(reversed(lengths)):
+        shifts[shorter] = sorted({at + n for at in shifts[length] for n in (0, length - shorter)})
     offset, windows = F.col("offset"), F.col("windows")
-    shifts, reaches = {0}, []
-    for length, shorter in pairwise([*reversed(lengths), 0]):
-        is_needed = reduce(or_, (offset.between(n, windows + n - 1) for n in sorted(shifts)))
-        reaches.append(F.when(is_needed, length))
-        shifts |= {shift + length - shorter for shift in shifts}
-    offsets = F.sequence(F.lit(0), F.octet_length("content") - lengths[0])
-    seeds = excerpts.select("*", F.explode(offsets).alias("offset")).select(
+    reaches = [
+        F.when(reduce(or_, (offset.between(at, windows + at - 1) for at in places)), length)
+        for length, places in shifts.items()
+    ]
+    runs = [
+        F.sequence(F.lit(at), F.least(windows + at, F.lit(following)) - 1)
+        for at, following in pairwise([*shifts[lengths[0]], None])
+    ]
+    # An excerpt gives many rows, so its size on disk is no guide to the tasks that it needs.
+    dealt = excerpts.repartition(shuffle_partitions(excerpts.sparkSession), "doc_id", "start")
+    return dealt.select("*", F.explode(F.concat(*runs)).alias("offset")).select(
         F.substring("content", offset + 1, lengths[0]).alias("prefix"),
         "doc_id",
         (F.col("start") + offset).alias("position"),
         F.coalesce(*reaches).alias("reach"),
     )
-    return seeds.filter(F.col("reach").isNotNull())
 
 
 def _pair_up(ranked: DataFrame, shift: int, length: int) -> DataFrame:

@@ -57,11 +57,12 @@ def test_copies_borders_and_odd_rows(spark, small_batches):
         *(f"{prose(10 + n, 20)} {passage} {prose(100 + n, 20)}" for n in range(50)),
         *(garble(prose(2, 150), 4, rng, "xéè") for _ in range(10)),
         *[prose(3, 40)] * 60,
+        *(f"{n % 400:03}{exact[::-1][:96]}{n % 7}" for n in range(3000)),
         *(exact, exact[:99], exact[:50], exact[50:], f"é{exact}è", f"©{exact}é", exact * 3),
         *("a" * 100, "a" * 101, "ab" * 400, "word " * 300, prose(4, 9) * 5),
         prose(5, 50_000) + prose(5, 300) + passage,
     ]
-    numbered = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
+    numbered = dict(zip(rng.sample(range(-5000, 5000), len(texts)), texts))
     last = next(reversed(numbered.items()))
     rows = [*numbered.items(), last, (last[0], "🍓 loses the tie"), (None, passage)]
     given = table(spark, rows, SCHEMAS["documents"])
