@@ -41,10 +41,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. A part covers
-    ``turns_per_part`` turn numbers, so nearly every conversation is one row and no task gathers an
-    endless one. Parts joined in order are the same text wherever they were cut. Spans give the
-    ``start``, from 0 within the part, and the ``length`` in code points of each text of
+    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans``. A part covers
+    ``turns_per_part`` turn numbers, so nearly every conversation is whole in one row and no task
+    gathers an endless one. Parts joined in order are the same text wherever they were cut. Spans
+    give the ``start``, from 0 within the part, and the ``length`` in code points of each text of
     ``loss_role``.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Turns
@@ -65,6 +65,7 @@ def format_conversations(
     closing = F.when(F.col("is_last"), END).otherwise("")
     return derive(parts, {"pieces": pieces}).select(
         "place.*",
+        (F.col("role_before").isNull() & F.col("is_last")).alias("is_whole"),
         F.concat(F.array_join(rendered, ""), closing).alias("formatted"),
         _loss_spans(F.col("pieces"), loss_role).alias("loss_spans"),
     )
@@ -94,12 +95,15 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """Read ``format_conversations`` back into one row of counts and SHA-256 per conversation.
 
     ``turns_sha256`` covers role, line feed, text, line feed for each turn, and ``loss_sha256`` the
-    ``loss_text``. A digest cannot be computed in pieces, so this gathers each conversation whole.
+    ``loss_text``. A digest cannot be computed in pieces, so a conversation of several parts is
+    gathered. The others are not shuffled again.
     """
-    formatted = F.col("formatted")
-    own = F.struct("part", formatted, loss_text(formatted, F.col("loss_spans")).alias("loss"))
-    gathered = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(own)).alias("parts"))
-    whole = derive(gathered, {n: F.array_join(f"parts.{n}", "") for n in ("formatted", "loss")})
+    formatted, texts = F.col("formatted"), ("formatted", "loss")
+    read = parts.withColumn("loss", loss_text(formatted, F.col("loss_spans")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
+    long_ones = read.filter(~F.col("is_whole")).groupBy("conv_id")
+    joined = long_ones.agg(*(F.array_join(in_order[name], "").alias(name) for name in texts))
+    whole = read.filter("is_whole").select(joined.columns).union(joined)
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return derive(whole, {"turns": parse_turns(formatted)}).select(
         "conv_id",
