@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from functools import cache, reduce
 from operator import or_
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ MAX_DEFINITION_BYTES = 256 << 20
 # Larger slices of text repeat more of their words, and so need fewer lookups.
 ENCODING_SLICE_BYTES = 3 << 20
 CACHE_BYTES = 48 << 20
+IDLE_SECONDS = 30
 _PIECES_PER_CALL = 256
 _MAX_CACHE_CHUNKS = 128
 _CACHE_ENTRIES = pa.schema({"piece": pa.string(), "ids": pa.binary()})
@@ -75,7 +77,7 @@ def encode_documents(
 class SharedTokenizer:
     """A tokenizer file, read where the application starts and broadcast to the workers."""
 
-    _loaded: dict[str, Encoder] = {}
+    _loaded: dict[str, tuple[Encoder, Timer]] = {}
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         path = Path(tokenizer_path(name))
@@ -86,11 +88,16 @@ class SharedTokenizer:
         self._definition = spark.sparkContext.broadcast(definition.decode())
 
     def encoder(self) -> Encoder:
-        """This process's encoder, whose cache lasts from task to task."""
-        if self._key not in self._loaded:
-            self._loaded.clear()
-            self._loaded[self._key] = Encoder(self._definition.value)
-        return self._loaded[self._key]
+        """This process's encoder. It lasts from task to task, and is let go once it lies idle."""
+        encoder, expiry = self._loaded.pop(self._key, (None, None))
+        if expiry:
+            expiry.cancel()
+        encoder = encoder or Encoder(self._definition.value)
+        expiry = Timer(IDLE_SECONDS, self._loaded.pop, [self._key, None])
+        expiry.daemon = True
+        self._loaded[self._key] = (encoder, expiry)
+        expiry.start()
+        return encoder
 
 
 class Encoder:

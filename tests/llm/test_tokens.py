@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -14,12 +15,13 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from stillroom.llm import tokenization
 from stillroom.llm.corpus import SCHEMAS
 from stillroom.llm.pre_tokens import split_pre_tokens
 from stillroom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, export_token_ids, token_counts
 from stillroom.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from stillroom.llm.token_files import read_token_files, write_token_files
-from stillroom.llm.tokenization import Encoder, tokenizer_path
+from stillroom.llm.tokenization import Encoder, SharedTokenizer, tokenizer_path
 from tests.builders import plan_of, read_rows, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, with_columns_named
 
@@ -54,6 +56,15 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoded(Encoder(json.dumps(config)), JUMBLES) == expected
 
 
+def test_an_encoder_is_reused_until_it_lies_idle(spark, monkeypatch):
+    shared = SharedTokenizer(spark, WORD_TOKENIZER)
+    first = shared.encoder()
+    monkeypatch.setattr(tokenization, "IDLE_SECONDS", 0)
+    assert shared.encoder() is first
+    time.sleep(1)
+    assert shared.encoder() is not first
+
+
 def test_pre_tokens_are_those_of_the_library():
     library, texts = Tokenizer.from_str(definition(BYTE_TOKENIZER)), [t or "" for t in TEXTS]
     for some in (texts, [""], ["a"]):
