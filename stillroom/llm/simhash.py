@@ -2,14 +2,15 @@
 
 Documents with one fingerprint are reduced to a single point, so a large group of copies costs no
 more than one document. The top of a vantage-point tree deals the points into shards, each of which
-also gets the points just across its border. Every shard searches a tree of its own, which finds all
-links exactly, and hands on only as many as it takes to connect the same points.
+also gets the points just across its border. Every shard searches a tree of its own, and hands on
+only as many links as it takes to connect the same points. There is one such set of shards for each
+half of the fingerprint, and together they find all links exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stillroom.llm.arrays import flat_bytes, hash_spans, offsets_of, ranges, split_words
 from stillroom.llm.corpus import one_per_id, whole_text
 from stillroom.llm.tasks import Batches, Columns, add_columns, map_partitions
-from stillroom.llm.vantage_tree import build_tree, close_pairs, route
+from stillroom.llm.vantage_tree import Search, build_tree, close_pairs, route, searches_for
 from stillroom.operators.graphs import connected_components
 from stillroom.operators.keys import lookup
 from stillroom.scratch import materialize
@@ -88,12 +89,16 @@ def link_fingerprints(
     """
     points = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     n_points, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_points / shard_points), min(cores, n_points // _FEWEST_POINTS), 2)
-    shards = _deal_into_shards(points, max_distance, n_shards).repartitionById(n_shards, "shard")
+    searches = searches_for(max_distance)
+    to_keep_busy = min(cores, n_points // _FEWEST_POINTS) // len(searches)
+    n_shards = max(math.ceil(n_points / shard_points), to_keep_busy, 2)
+    dealt = _deal_into_shards(points, searches, n_shards)
+    shards = dealt.repartitionById(n_shards * len(searches), "shard")
 
     def link_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _members_with_visitors(batches, shard_points):
-            yield _spanning_links(rows.sort_by("id"), max_distance)
+            search = searches[rows["shard"][0].as_py() % len(searches)]
+            yield _spanning_links(rows.sort_by("id"), search)
 
     # Members come first, so a shard can take its visitors in portions, however many they are.
     ordered = shards.sortWithinPartitions("shard", F.desc("is_member"))
@@ -119,23 +124,27 @@ def _majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return majority
 
 
-def _deal_into_shards(points: DataFrame, max_distance: int, n_shards: int) -> DataFrame:
+def _deal_into_shards(points: DataFrame, searches: Sequence[Search], n_shards: int) -> DataFrame:
+    """About ``n_shards`` for each search. The searches take turns in numbering theirs."""
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(n_shards * _SAMPLE_PER_SHARD)
-    fitted = build_tree(_unsigned(sample.toArrow()), _SAMPLE_PER_SHARD)
-    tree = points.sparkSession.sparkContext.broadcast(fitted)
+    sampled = _unsigned(sample.toArrow())
+    fitted = [build_tree(sampled, _SAMPLE_PER_SHARD, search) for search in searches]
+    trees = points.sparkSession.sparkContext.broadcast(fitted)
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             members = np.arange(len(batch))
-            visits = list(route(tree.value, _unsigned(batch), members, members[:0], max_distance))
-            parts = [part for visit in visits for part in (visit.members, visit.visitors)]
-            rows, sizes = batch.take(np.concatenate(parts)), list(map(len, parts))
-            yield {
-                "shard": np.repeat([visit.leaf for visit in visits], 2).repeat(sizes),
-                "id": rows["id"],
-                "fingerprint": rows["fingerprint"],
-                "is_member": np.tile([True, False], len(visits)).repeat(sizes),
-            }
+            for turn, tree in enumerate(trees.value):
+                visits = list(route(tree, _unsigned(batch), members, members[:0]))
+                shards = [visit.leaf * len(searches) + turn for visit in visits]
+                parts = [part for visit in visits for part in (visit.members, visit.visitors)]
+                rows, sizes = batch.take(np.concatenate(parts)), list(map(len, parts))
+                yield {
+                    "shard": np.repeat(shards, 2).repeat(sizes),
+                    "id": rows["id"],
+                    "fingerprint": rows["fingerprint"],
+                    "is_member": np.tile([True, False], len(visits)).repeat(sizes),
+                }
 
     return map_partitions(points, deal, _SHARD_ROWS)
 
@@ -151,7 +160,7 @@ def _members_with_visitors(batches: Batches, portion: int) -> Iterator[pa.Table]
     yield pa.Table.from_batches(members + visitors)
 
 
-def _spanning_links(rows: pa.Table, max_distance: int) -> pa.RecordBatch:
+def _spanning_links(rows: pa.Table, search: Search) -> pa.RecordBatch:
     """Tie each point to the lowest that close pairs lead to. ``rows`` are in order of ``id``."""
     everyone = np.arange(len(rows))
     parent = everyone.copy()
@@ -162,7 +171,7 @@ def _spanning_links(rows: pa.Table, max_distance: int) -> pa.RecordBatch:
             roots = parent[indices] = parent[roots]
         return roots
 
-    for left, right in close_pairs(_unsigned(rows), rows["is_member"].to_numpy(), max_distance):
+    for left, right in close_pairs(_unsigned(rows), rows["is_member"].to_numpy(), search):
         while len(left):
             ends = np.stack([roots_of(left), roots_of(right)])
             left, right = np.sort(ends[:, ends[0] != ends[1]], axis=0)

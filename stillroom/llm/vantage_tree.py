@@ -4,11 +4,15 @@ A node splits its points by their distance from one of them, the vantage point:
 radius are *inner*, the others *outer*. By the triangle inequality, the neighbours of a point at
 distance d lie between d - k and d + k from the vantage point, so a search for neighbours within k
 skips each side that this range does not touch.
+
+Distances between unrelated fingerprints crowd around 32, so for k = 3 that range touches both sides
+half the time. But neighbours differ in at most k // 2 bits of one of their two halves. Two trees
+that each measure one half therefore find them all, and touch both sides only half as often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -17,12 +21,31 @@ import numpy as np
 
 _LEAF_POINTS = 128
 _COMPARISONS_PER_STEP = 1 << 16
+_LOW_HALF, _ALL_BITS = np.uint64(2**32 - 1), np.uint64(2**64 - 1)
+
+
+class Bound(NamedTuple):
+    """The pairs looked for differ in at most ``within`` of the bits in ``mask``."""
+
+    mask: np.uint64
+    within: int
+
+    def distances(self, points: np.ndarray, other: np.ndarray | np.uint64) -> np.ndarray:
+        return np.bitwise_count((points & self.mask) ^ (other & self.mask))
+
+
+class Search(NamedTuple):
+    """A search for the pairs that meet both bounds."""
+
+    half: Bound
+    whole: Bound
 
 
 @dataclass(frozen=True)
 class Node:
-    """A split. Each side is another split, or the number of a leaf."""
+    """A split by the distance of ``bound``. Each side is another split, or the number of a leaf."""
 
+    bound: Bound
     vantage: np.uint64
     radius: int
     inner: Node | int
@@ -37,24 +60,37 @@ class Visit(NamedTuple):
     visitors: np.ndarray
 
 
-def build_tree(points: np.ndarray, leaf_points: int) -> Node | int:
-    """Split distinct ``points`` as evenly as distances allow, down to ``leaf_points`` in a leaf."""
+def searches_for(within: int) -> Sequence[Search]:
+    """The searches that together find every pair at most ``within`` bits apart."""
+    whole = Bound(_ALL_BITS, within)
+    return [Search(Bound(half, within // 2), whole) for half in (_LOW_HALF, ~_LOW_HALF)]
+
+
+def build_tree(points: np.ndarray, leaf_points: int, search: Search) -> Node | int:
+    """Split distinct ``points`` as evenly as distances allow, down to ``leaf_points`` in a leaf.
+
+    Near copies may all agree in the search's half. Those are split by their whole distance.
+    """
     leaves, random = count(), np.random.default_rng(0)
 
     def split(own: np.ndarray) -> Node | int:
         if len(own) <= leaf_points:
             return next(leaves)
         vantage = own[random.integers(len(own))]
-        distances = np.bitwise_count(own ^ vantage)
-        radius = int(np.abs(np.cumsum(np.bincount(distances)) - len(own) / 2).argmin())
+        for bound in search:
+            distances = bound.distances(own, vantage)
+            imbalance = np.abs(np.cumsum(np.bincount(distances)) - len(own) / 2)
+            if imbalance.min() <= len(own) / 4:
+                break
+        radius = int(imbalance.argmin())
         is_inner = distances <= radius
-        return Node(vantage, radius, split(own[is_inner]), split(own[~is_inner]))
+        return Node(bound, vantage, radius, split(own[is_inner]), split(own[~is_inner]))
 
     return split(points)
 
 
 def route(
-    tree: Node | int, points: np.ndarray, members: np.ndarray, visitors: np.ndarray, within: int
+    tree: Node | int, points: np.ndarray, members: np.ndarray, visitors: np.ndarray
 ) -> Iterator[Visit]:
     """Send members to their leaf and visitors to every leaf that may hold a neighbour.
 
@@ -66,25 +102,28 @@ def route(
     if not isinstance(tree, Node):
         yield Visit(tree, members, visitors)
         return
-    own = np.bitwise_count(points[members] ^ tree.vantage)
-    other = np.bitwise_count(points[visitors] ^ tree.vantage)
-    is_inner, lowest, highest = own <= tree.radius, tree.radius - within, tree.radius + within
+    own, other = (tree.bound.distances(points[some], tree.vantage) for some in (members, visitors))
+    lowest, highest = tree.radius - tree.bound.within, tree.radius + tree.bound.within
+    is_inner = own <= tree.radius
     inwards = np.concatenate([members[~is_inner & (own <= highest)], visitors[other <= highest]])
-    yield from route(tree.inner, points, members[is_inner], inwards, within)
-    yield from route(tree.outer, points, members[~is_inner], visitors[other > lowest], within)
+    yield from route(tree.inner, points, members[is_inner], inwards)
+    yield from route(tree.outer, points, members[~is_inner], visitors[other > lowest])
 
 
 def close_pairs(
-    points: np.ndarray, is_member: np.ndarray, within: int
+    points: np.ndarray, is_member: np.ndarray, search: Search
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of indices of a member and any point at most ``within`` bits apart, in batches."""
+    """Pairs of indices of a member and any point, in batches.
+
+    They are all those that meet both bounds of ``search``, and some that meet only the whole one.
+    """
     members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    tree = build_tree(points[members], _LEAF_POINTS)
+    tree, whole = build_tree(points[members], _LEAF_POINTS, search), search.whole
     step = _COMPARISONS_PER_STEP // _LEAF_POINTS
-    for visit in route(tree, points, members, visitors, within):
+    for visit in route(tree, points, members, visitors):
         stored, searching = points[visit.members], np.concatenate([visit.members, visit.visitors])
         for first in range(0, len(searching), step):
             some = searching[first : first + step]
-            found = np.flatnonzero(np.bitwise_count(points[some, None] ^ stored) <= within)
+            found = np.flatnonzero(whole.distances(points[some, None], stored) <= whole.within)
             if len(found):
                 yield visit.members[found % len(stored)], some[found // len(stored)]

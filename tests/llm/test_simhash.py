@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from stillroom.llm.corpus import SCHEMAS
 from stillroom.llm.queries import near_duplicate_components
 from stillroom.llm.simhash import add_fingerprints, drop_near_duplicates, link_fingerprints
-from stillroom.llm.vantage_tree import build_tree, close_pairs, route
+from stillroom.llm.vantage_tree import build_tree, close_pairs, route, searches_for
 from tests.builders import read_rows, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named
 
@@ -45,21 +45,36 @@ def random_walks(seed: int, size: int) -> np.ndarray:
     return np.array(points, np.uint64)
 
 
-@pytest.mark.parametrize("within", [0, 3, 6])
-def test_a_tree_finds_every_close_pair(within):
-    points = np.unique(random_walks(1, 3000))
+def leaves_of(points: np.ndarray) -> list:
+    everyone = np.arange(len(points))
+    trees = [build_tree(points, 64, search) for search in searches_for(3)]
+    return [visit for tree in trees for visit in route(tree, points, everyone, everyone[:0])]
+
+
+@pytest.mark.parametrize("within", [0, 1, 2, 3, 6])
+@pytest.mark.parametrize("varying_bits", [2**64 - 1, 2**34 - 1, 2**64 - 2**32])
+def test_the_trees_find_every_close_pair(within, varying_bits):
+    points = np.unique(random_walks(1, 3000) & np.uint64(varying_bits))
     is_member = np.arange(len(points)) % 3 > 0
-    batches = close_pairs(points, is_member, within)
-    found = {frozenset(pair) for batch in batches for pair in zip(*batch)}
+    found = {
+        frozenset(pair)
+        for search in searches_for(within)
+        for batch in close_pairs(points, is_member, search)
+        for pair in zip(*batch)
+    }
     is_close = (np.bitwise_count(points[:, None] ^ points) <= within) & is_member
     assert found == set(map(frozenset, np.argwhere(is_close)))
 
 
-def test_a_tree_spares_most_comparisons():
+def test_the_trees_spare_most_comparisons():
     points = np.random.default_rng(1).integers(1 << 64, size=20_000, dtype=np.uint64)
-    everyone = np.arange(len(points))
-    visits = route(build_tree(points, 64), points, everyone, everyone[:0], 3)
-    assert sum(len(visit.members) * len(visit.visitors) for visit in visits) < len(points) ** 2 / 10
+    comparisons = sum(len(leaf.members) * len(leaf.visitors) for leaf in leaves_of(points))
+    assert comparisons < len(points) ** 2 / 40
+
+
+def test_points_that_share_a_half_are_still_split():
+    points = np.arange(5000, dtype=np.uint64)
+    assert max(len(leaf.members) for leaf in leaves_of(points)) <= 64
 
 
 def test_links_across_many_shards_and_a_large_group_of_copies(spark, small_batches):
