@@ -18,6 +18,8 @@ from stillroom.operators.keys import lookup
 NOTE_LAYOUTS = ("notes", "launch")
 
 _NOTE = ("row_id", "vendor_code", "product")
+# The most 64-bit cells that one filter has.
+_FILTER_CELLS = 512
 
 
 def tasting_notes(sheet_rows: DataFrame) -> DataFrame:
@@ -38,26 +40,40 @@ def find_mentions(notes: DataFrame) -> DataFrame:
 
 
 def _possible_names(notes: DataFrame, products: DataFrame) -> DataFrame:
-    """The runs of words in each note that have the shape of one of its vendor's names.
-
-    A shape is a number of words with two 64-bit filters, of the first and of the last words of the
-    names that long. They never reject a name, and spare the join most other runs.
-    """
-    name = F.split("mentioned", " ")
-    shapes = products.groupBy("vendor_code", F.size(name).alias("width")).agg(
-        F.bit_or(_bit(F.element_at(name, 1))).alias("first_words"),
-        F.bit_or(_bit(F.element_at(name, -1))).alias("last_words"),
-    )
+    """The runs of words in each note that pass the filter of its vendor's names that long."""
     texts = derive(notes, {"words": words("description")}).drop("description")
-    runs = lookup(texts, shapes, ["vendor_code"], "inner").select(
+    runs = lookup(texts, _name_filters(products), ["vendor_code"], "inner").select(
         "*", F.posexplode("words").alias("start", "first")
     )
     last = F.get("words", F.col("start") + F.col("width") - 1)
-    opens = _bit(F.col("first")).bitwiseAND(F.col("first_words")) != 0
-    closes = last.isNotNull() & (_bit(last).bitwiseAND(F.col("last_words")) != 0)
+    cell, bit = _cell_and_bit(F.col("first"), last)
+    passes = last.isNotNull() & (F.get("cells", cell % F.size("cells")).bitwiseAND(bit) != 0)
     phrase = F.array_join(F.slice("words", F.col("start") + 1, "width"), " ")
-    return derive(runs.filter(opens & closes), {"mentioned": phrase}).select(*_NOTE, "mentioned")
+    return derive(runs.filter(passes), {"mentioned": phrase}).select(*_NOTE, "mentioned")
+
+
+def _name_filters(products: DataFrame) -> DataFrame:
+    """For each vendor and ``width`` in words, ``cells`` with a bit for each name's outer words.
+
+    A filter never rejects a name, and spares the join most other runs. It has about one cell per
+    name, up to ``_FILTER_CELLS``, so it is small for a small range and sparse for a large one.
+    """
+    name = F.split("mentioned", " ")
+    cell, bit = _cell_and_bit(F.element_at(name, 1), F.element_at(name, -1))
+    used = (
+        products.groupBy("vendor_code", F.size(name).alias("width"), cell.alias("cell"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("vendor_code", "width")
+        .agg(F.collect_list(F.struct("cell", "bits")).alias("used"))
+    )
+
+    def folded(_: Column, place: Column) -> Column:
+        own = F.filter("used", lambda entry: entry["cell"] % F.size("used") == place)
+        return F.aggregate(own["bits"], F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+    return used.select("vendor_code", "width", F.transform("used", folded).alias("cells"))
 
 
-def _bit(word: Column) -> Column:
-    return single_bit(F.hash(word))
+def _cell_and_bit(first: Column, last: Column) -> tuple[Column, Column]:
+    hashed = F.hash(first, last)
+    return F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_CELLS)), single_bit(hashed)

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from stillroom.jobs import all_jobs
+from stillroom.plans.pairings import description_mentions
 from tests.builders import NOON, flavor, paged, rows_of, vendor, write_tables
 
 JOBS = all_jobs()
@@ -266,6 +267,12 @@ def test_description_mentions(report):
     assert report(sheet_rows=rows) == {("ALD", "haw", "fig", 2), ("ALD", "haw", "ripe fig", 1)}
 
 
+def test_description_mentions_in_a_large_range(spark, tmp_path):
+    notes = [("notes", f"Fig {n}", {"description": f"Try fig {n + 1}."}) for n in range(1500)]
+    found = description_mentions(spark, write_tables(tmp_path, sheet_rows=sheet(*notes)))
+    assert set(found.collect()) == {("ALD", f"fig {n}", f"fig {n + 1}", 1) for n in range(1499)}
+
+
 def test_catalog_integrity_audit(report):
     findings = {
         1: ["duplicate_key", "repeated_link"],
