@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from stillroom.llm.corpus import whole_text
 from stillroom.operators.columns import derive
+from stillroom.operators.keys import lookup
+from stillroom.operators.numbering import totals_before
+from stillroom.scratch import materialize
 
 BEGIN, ROLE, TEXT, NEXT, END = "<s>", "<|role|>", "<|text|>", "<|next|>", "</s>"
 # The template's own markers, and those by which many tokenizers mark an instruction.
@@ -24,6 +27,7 @@ CONTROL_STRINGS = (BEGIN, ROLE, TEXT, NEXT, END, "[INST]", "[/INST]")
 
 _OPENING = r"([<\[])"
 _REST_AHEAD = rf"(?=\\*(?:{'|'.join(re.escape(control[1:]) for control in CONTROL_STRINGS)}))"
+_TURN_ORDER = ("turn", "role", "text")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -41,24 +45,19 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans``. A part covers
-    ``turns_per_part`` turn numbers, so nearly every conversation is whole in one row and no task
-    gathers an endless one. Parts joined in order are the same text wherever they were cut. Spans
-    give the ``start``, from 0 within the part, and the ``length`` in code points of each text of
-    ``loss_role``.
+    Returns ``conv_id``, ``part``, ``section``, ``is_whole``, ``formatted`` and ``loss_spans``. A
+    part covers ``turns_per_part`` turn numbers, and is cut into sections of as many turns if
+    repeated or missing numbers give it more. So nearly every conversation is whole in one row and
+    no task gathers an endless one. The rows joined in order are the same text wherever it was cut.
+    Spans give the ``start``, from 0 within the row, and the ``length`` in code points of each text
+    of ``loss_role``.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Turns
     without a number come first, equal numbers go by role and then text, and a repeated row is a
     repeated turn.
     """
-    part = F.floor(F.col("turn") / turns_per_part)
-    rows = turns.select(
-        F.struct("conv_id", part.alias("part")).alias("place"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    rows = _with_places(turns, turns_per_part)
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     parts = rows.groupBy("place").agg(in_order.alias("turns")).join(_neighbours(rows), "place")
     pieces = _pieces(_merge_turns(F.col("turns")), F.col("role_before"))
     rendered = F.transform("pieces", lambda piece: F.concat(piece["markers"], piece["text"]))
@@ -100,7 +99,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """
     formatted, texts = F.col("formatted"), ("formatted", "loss")
     read = parts.withColumn("loss", loss_text(formatted, F.col("loss_spans")))
-    in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "section", *texts)))
     long_ones = read.filter(~F.col("is_whole")).groupBy("conv_id")
     joined = long_ones.agg(*(F.array_join(in_order[name], "").alias(name) for name in texts))
     whole = read.filter("is_whole").select(joined.columns).union(joined)
@@ -115,10 +114,42 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn with its ``place``, which no more than ``size`` turns share."""
+    part, section = F.floor(F.col("turn") / size), F.lit(0).cast("long")
+    rows = turns.select(
+        F.struct("conv_id", part.alias("part"), section.alias("section")).alias("place"),
+        "turn",
+        whole_text("role").alias("role"),
+        whole_text().alias("text"),
+    )
+    crowded = materialize(rows.groupBy("place").count().filter(F.col("count") > size).drop("count"))
+    if crowded.isEmpty():
+        return rows
+    sections = _in_sections(lookup(rows, crowded, ["place"], "left_semi"), size)
+    return lookup(rows, crowded, ["place"], "left_anti").unionByName(sections)
+
+
+def _in_sections(rows: DataFrame, size: int) -> DataFrame:
+    """Cut each part after every ``size`` turns. Until then, equal turns travel as one row."""
+    counted = rows.groupBy(rows.columns).count()
+    numbered = totals_before(counted, ["place"], _TURN_ORDER, {"start": F.col("count")})
+    start, end, section = F.col("start"), F.col("start") + F.col("count"), F.col("section")
+    reached = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
+    copies = F.least(end, (section + 1) * size) - F.greatest(start, section * size)
+    return (
+        numbered.withColumn("section", F.explode(reached))
+        .withColumn("place", F.col("place").withField("section", section))
+        .repartition("place")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(rows.columns)
+    )
+
+
 def _neighbours(rows: DataFrame) -> DataFrame:
-    """For each part, the role just before it and whether it is the last. Reads no text."""
+    """For each place, the role just before it and whether it is the last. Reads no text."""
     last_roles = rows.groupBy("place").agg(F.max(F.struct("turn", "role"))["role"].alias("role"))
-    in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
+    in_order = Window.partitionBy("place.conv_id").orderBy("place.part", "place.section")
     return last_roles.select(
         "place",
         F.lag("role").over(in_order).alias("role_before"),

@@ -9,8 +9,15 @@ from random import Random
 
 import pytest
 
-from stillroom.llm.chat import CONTROL_STRINGS, conversation_digests, format_conversations
+from stillroom.llm.chat import (
+    CONTROL_STRINGS,
+    NEXT,
+    TEXT,
+    conversation_digests,
+    format_conversations,
+)
 from stillroom.llm.corpus import SCHEMAS, read_corpus_table
+from stillroom.scratch import materialize
 from tests.builders import plan_of, read_rows, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, prose, with_columns_named
 
@@ -64,6 +71,17 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, partitioned):
     assert set(rows_of(digests)) == expected_digests(rows)
 
 
+def test_turns_that_share_a_number_are_not_gathered_at_once(spark, partitioned):
+    unnumbered = [(1, None, ("user", "assistant")[n % 2], f"text {n}") for n in range(95)]
+    repeated = [(None, 3, "assistant", "again")] * 64 + [(None, 2, "user", "hello")] * 7
+    rows = [*unnumbered, *repeated, (1, 0, "user", "last"), (None, 10, "assistant", "last")]
+    parts = materialize(format_conversations(table(spark, rows, TURNS), turns_per_part=10))
+    sizes = [row.formatted.count(TEXT) + row.formatted.count(NEXT) for row in parts.collect()]
+    assert sorted(sizes) == [1, 1, 1, 5, *[10] * 16]
+    digests = conversation_digests(parts).drop("formatted_chars")
+    assert set(rows_of(digests)) == expected_digests(rows)
+
+
 def test_the_sample_is_formatted_without_python(spark, sample):
     turns = read_corpus_table(spark, sample, "conversations")
     digests = conversation_digests(format_conversations(turns))
