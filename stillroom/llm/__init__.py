@@ -1,8 +1,9 @@
 """Preparing text corpora for training language models.
 
-Cleaning: ``quality_rules``, ``quality_classifier``, ``simhash``, ``repeated_passages`` and
-``decontamination``. Encoding: ``token_counts``, ``token_files``, ``packing`` and ``chat``. Storing
-crawls: ``web_archives``. ``queries`` applies each of them to a folder of tables.
+Crawls: ``web_archives`` and ``main_text``. Cleaning: ``quality_rules``, ``quality_classifier``,
+``simhash``, ``repeated_passages``, ``periodic_runs``, ``spelling_variants`` and
+``decontamination``. Encoding: ``token_counts``, ``token_files``, ``packing`` and ``chat``.
+``queries`` applies them to a folder of tables.
 
 Nothing else in the library depends on this package.
 """

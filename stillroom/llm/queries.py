@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stillroom.llm.corpus import one_per_id, read_corpus_table, whole_text
 from stillroom.llm.decontamination import find_leaks
+from stillroom.llm.main_text import extract_main_text
 from stillroom.llm.packing import Limits, cut_examples, place_pieces
 from stillroom.llm.quality_classifier import add_scores, add_statistics, fit_quality_model
 from stillroom.llm.quality_rules import VERDICTS, judge_quality
@@ -138,5 +139,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir)).withColumn("fingerprint", hexadecimal)
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each page, without the menus, adverts and comments around it."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
