@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 
@@ -45,12 +46,14 @@ class Catalog:
     """Vendors, flavors, and the links from data suppliers' identifiers to both, at one moment.
 
     Only ``id`` is sure to be unique. Natural keys may repeat, and links may repeat or dangle.
+    ``retired_ids`` has, by entity name, the highest id that has left for an archive.
     """
 
     vendor: DataFrame
     vendor_identifier: DataFrame
     flavor: DataFrame
     flavor_identifier: DataFrame
+    retired_ids: Mapping[str, int] = field(default_factory=dict, kw_only=True)
 
     def rows(self, entity: Entity) -> DataFrame:
         return getattr(self, entity.name)
@@ -62,7 +65,7 @@ class Catalog:
         return {name: getattr(self, name) for name in CATALOG_TABLES}
 
 
-CATALOG_TABLES = tuple(table.name for table in fields(Catalog))
+CATALOG_TABLES = tuple(table.name for table in fields(Catalog) if not table.kw_only)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Two lookups in a row on the same keys would share one shuffle, so combine their tables first.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    prefix = "_lookup_"
+    while any(column.lower().startswith(prefix) for column in rows.columns + table.columns):
+        prefix += "_"
+    aliases = {key: prefix + key for key in keys}
     entries = with_values(table, keys).withColumnsRenamed(aliases)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(entries, same_key, how).drop(*aliases.values())

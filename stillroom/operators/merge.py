@@ -4,10 +4,14 @@ A record updates the rows that its identifier is linked to. Failing that it adop
 natural key, and failing that it creates one. Every decision looks at the tables as they were before
 the merge, so a record that carries a row's old name still finds it after a rename in the same load.
 Adoption only adds a link; the row takes the record's values in the next load. Nothing is deleted.
+
+A few records are merged with only the part of a large catalog that they can reach, which filters
+pick out during the scan. So what a load shuffles follows its own size, and not the catalog's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal, NamedTuple
@@ -15,12 +19,14 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.catalog import Catalog, Entity
+from stillroom.catalog import FLAVOR, Catalog, Entity
 from stillroom.functions.rules import first_label
+from stillroom.operators.key_filter import dwarfs, key_hashes, narrow
 from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import first_linked_record, supplier_links
 from stillroom.operators.numbering import assign_ids
 from stillroom.operators.reports import count_rows
+from stillroom.operators.unique_keys import UniqueKey, find_conflicts
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.session import run_together
@@ -36,18 +42,25 @@ class MergeOptions:
     ``supplier`` owns the new links. ``match_scope`` says whose links can cause an update: those of
     ``any`` supplier, which overwrites an unrelated row if two suppliers happen to use the same
     text, or only those of this ``supplier``. ``id_order`` numbers new rows in ``feed`` order or in
-    the order of their natural ``key``.
+    the order of their natural ``key``. A new flavor that would break one of ``unique_keys`` is
+    skipped as a conflict; updates are not checked against them.
     """
 
     supplier: int = FEED_SUPPLIER
     match_scope: Literal["any", "supplier"] = "any"
     id_order: Literal["feed", "key"] = "feed"
+    unique_keys: tuple[UniqueKey, ...] = ()
 
     def __post_init__(self) -> None:
         if self.match_scope not in MATCH_SCOPES:
             raise ValueError(f"match_scope must be one of {MATCH_SCOPES}: {self.match_scope!r}")
         if self.id_order not in ID_ORDERS:
             raise ValueError(f"id_order must be one of {ID_ORDERS}: {self.id_order!r}")
+        columns = {*FLAVOR.natural_key, *FLAVOR.attributes}
+        if not all(key.columns <= columns for key in self.unique_keys):
+            raise ValueError(f"Unique keys can only use {sorted(columns)}")
+        if len({key.name for key in self.unique_keys}) < len(self.unique_keys):
+            raise ValueError("Each unique key needs a name of its own")
 
 
 class MergeCounts(NamedTuple):
@@ -65,7 +78,8 @@ class Merge:
     """The changes that a merge makes to one entity's tables.
 
     ``updates`` holds the new state of each updated row, and ``decisions`` every record with its
-    ``outcome``. New rows get their ids only when something first asks for them.
+    ``outcome``. If there are unique keys, ``conflicts`` holds the records that break them. New rows
+    get their ids only when something first asks for them.
     """
 
     entity: Entity
@@ -74,6 +88,7 @@ class Merge:
     first_new_id: int
     updates: DataFrame
     decisions: DataFrame
+    conflicts: DataFrame | None = None
 
     @cached_property
     def inserted(self) -> DataFrame:
@@ -130,24 +145,67 @@ def merge_records(
     entity: Entity, records: DataFrame, catalog: Catalog, options: MergeOptions
 ) -> Merge:
     """Merge valid records, each with an identifier of its own, into an entity's tables."""
-    table, links = catalog.rows(entity), catalog.links(entity)
-    own_links = supplier_links(links, options.supplier)
-    updating_links = links if options.match_scope == "any" else own_links
-
-    updates, first_new_id = run_together(
-        records.sparkSession,
-        lambda: materialize(match_by_identifier(entity, records, updating_links, table)),
-        lambda: next_id(catalog, entity),
+    unique_keys = options.unique_keys if entity == FLAVOR else ()
+
+    def match() -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        table, links = within_reach(entity, records, catalog, unique_keys)
+        own_links = supplier_links(links, options.supplier)
+        updating_links = links if options.match_scope == "any" else own_links
+        updates = materialize(match_by_identifier(entity, records, updating_links, table))
+        known = known_identifiers(entity, updates, own_links)
+        decide = decide_aliases if entity.allows_aliases else decide_namesakes
+        decisions = materialize(decide(entity, records, known, table, updates))
+        if not unique_keys:
+            return updates, decisions, None
+        updated_table = apply_updates(entity, table, updates)
+        return updates, *skip_conflicts(decisions, updated_table, unique_keys)
+
+    matched, first_new_id = run_together(
+        records.sparkSession, match, lambda: next_id(catalog, entity)
     )
-    known = known_identifiers(entity, updates, own_links)
-    decide = decide_aliases if entity.allows_aliases else decide_namesakes
-    decisions = materialize(decide(entity, records, known, table, updates))
-    return Merge(entity, options, catalog, first_new_id, updates, decisions)
+    return Merge(entity, options, catalog, first_new_id, *matched)
+
+
+def within_reach(
+    entity: Entity, records: DataFrame, catalog: Catalog, unique_keys: Sequence[UniqueKey] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Rows and links of the catalog among which are all that can bear on the records.
+
+    Those are the links with a record's identifier, the rows that they lead to, and the rows that
+    share a key with a record.
+    """
+    table, links = catalog.rows(entity), catalog.links(entity)
+    if not (dwarfs(table, records) or dwarfs(links, records)):
+        return table, links
+    identifier, keys = [["identifier"]], [entity.natural_key, *([k.value()] for k in unique_keys)]
+    links = materialize(narrow(links, identifier, key_hashes(records, identifier)))
+    wanted = key_hashes(records, keys).union(key_hashes(links, [[entity.link_column]]))
+    return materialize(narrow(table, [*keys, ["id"]], wanted)), links
+
+
+def skip_conflicts(
+    decisions: DataFrame, updated_table: DataFrame, unique_keys: Sequence[UniqueKey]
+) -> tuple[DataFrame, DataFrame]:
+    """The decisions with no row or link for any record that breaks a key, and those records."""
+    creating = decisions.filter(F.col("outcome") == "inserted")
+    records = creating.drop("outcome", "gains_link", "existing_id")
+    conflicts = materialize(find_conflicts(records, updated_table, unique_keys, FEED_ORDER))
+    marked = decisions.join(conflicts.select("identifier", "broken_keys"), "identifier", "left")
+    is_clear = F.col("broken_keys").isNull()
+    corrected = {
+        "outcome": F.when(is_clear, F.col("outcome")).otherwise("conflict"),
+        "gains_link": is_clear & F.col("gains_link"),
+    }
+    return materialize(marked.withColumns(corrected).drop("broken_keys")), conflicts
 
 
 def next_id(catalog: Catalog, entity: Entity) -> int:
-    """The first id for new rows: above every id in use, so that no dangling pointer gains a row."""
-    return used_ids(catalog, entity).agg(F.greatest(F.max("id"), F.lit(0)) + 1).first()[0]
+    """The first id for new rows.
+
+    It lies above every id in use or archived, so that no dangling pointer gains a row.
+    """
+    floor = F.lit(max(catalog.retired_ids.get(entity.name, 0), 0))
+    return used_ids(catalog, entity).agg(F.greatest(F.max("id"), floor) + 1).first()[0]
 
 
 def used_ids(catalog: Catalog, entity: Entity) -> DataFrame:

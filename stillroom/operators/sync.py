@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import FLAVOR, VENDOR, Catalog, Feeds
+from stillroom.operators.key_filter import dwarfs, key_hashes, narrow
 from stillroom.operators.keys import stack, with_values
 from stillroom.operators.links import resolve_vendor_ids
 from stillroom.operators.merge import Merge, MergeOptions, merge_records
@@ -59,6 +60,10 @@ class Load:
     def validated(self) -> DataFrame:
         return both_entities(self.vendor_records, self.flavor_records)
 
+    def feeds(self) -> ValidatedFeeds:
+        """The records without what they took from the catalog, to be merged into another."""
+        return ValidatedFeeds(self.vendor_records, self.flavor_records.drop("vendor_id"))
+
     def catalog(self) -> Catalog:
         vendors, flavors = self.vendors, self.flavors
         return Catalog(vendors.rows(), vendors.links(), flavors.rows(), flavors.links())
@@ -100,8 +105,8 @@ def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOp
         lambda: sync_vendors(catalog, feeds, options),
         lambda: repeated_identifiers(feeds.flavors),
     )
-    makers = resolve_vendor_ids(listed_vendors(feeds.vendors), vendors.links(), options.supplier)
-    flavor_records = materialize(check_flavors(feeds.flavors, repeated, materialize(makers)))
+    makers = _with_vendor_ids(listed_vendors(feeds.vendors), vendor_records, vendors)
+    flavor_records = materialize(check_flavors(feeds.flavors, repeated, makers))
     flavors = _merge_flavors(flavor_records, catalog, options)
     return Load(vendor_records, flavor_records, vendors, flavors)
 
@@ -109,7 +114,7 @@ def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOp
 def sync_validated(catalog: Catalog, feeds: ValidatedFeeds, options: MergeOptions) -> Load:
     """``sync_catalog`` for feeds that have been validated already."""
     vendors = merge_records(VENDOR, feeds.vendors.filter(is_staged()), catalog, options)
-    records = materialize(resolve_vendor_ids(feeds.flavors, vendors.links(), options.supplier))
+    records = _with_vendor_ids(feeds.flavors, feeds.vendors, vendors)
     return Load(feeds.vendors, records, vendors, _merge_flavors(records, catalog, options))
 
 
@@ -118,16 +123,23 @@ def sync_again(load: Load, catalogs: LoopState | None = None) -> Load:
 
     A loop that passes the same ``catalogs`` each time keeps only one copy of the catalog on disk.
     """
-    catalog = Catalog(**(catalogs or LoopState()).advance_all(load.catalog().tables()))
-    options = load.vendors.options
+    tables = (catalogs or LoopState()).advance_all(load.catalog().tables())
+    catalog, options = replace(load.vendors.before, **tables), load.vendors.options
     vendors = merge_records(VENDOR, load.vendor_records.filter(is_staged()), catalog, options)
     records = load.flavor_records
     if not vendors.decisions.filter("gains_link").isEmpty():
-        unresolved = records.drop("vendor_id")
-        records = materialize(resolve_vendor_ids(unresolved, vendors.links(), options.supplier))
+        records = _with_vendor_ids(load.feeds().flavors, load.vendor_records, vendors)
     return Load(load.vendor_records, records, vendors, _merge_flavors(records, catalog, options))
 
 
+def _with_vendor_ids(rows: DataFrame, vendor_records: DataFrame, vendors: Merge) -> DataFrame:
+    """Store the rows with a ``vendor_id``, at least for those that name one of the records."""
+    links, identifier = vendors.links(), [["identifier"]]
+    if dwarfs(vendors.before.vendor_identifier, vendor_records):
+        links = narrow(links, identifier, key_hashes(vendor_records, identifier))
+    return materialize(resolve_vendor_ids(rows, links, vendors.options.supplier))
+
+
 def _merge_flavors(records: DataFrame, catalog: Catalog, options: MergeOptions) -> Merge:
     loadable = with_values(records.filter(is_staged()), ["vendor_id"]).drop("status", *RAW_VALUES)
     return merge_records(FLAVOR, loadable, catalog, options)
