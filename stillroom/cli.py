@@ -12,25 +12,38 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import loading
+from stillroom.archiving import archive_withdrawn
 from stillroom.catalog import Feeds
 from stillroom.jobs import Job, all_jobs
 from stillroom.operators.differences import catalog_differences
 from stillroom.operators.merge import MATCH_SCOPES, MergeOptions
+from stillroom.operators.unique_keys import UniqueKey
 from stillroom.plans.publishing import publish_tidied
 from stillroom.plans.sheet_files import ingest_sheets
+from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import clear_scratch
 from stillroom.session import build_session
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.database import Database
 from stillroom.sources.database_tables import write_database_catalog
 from stillroom.sources.page_audit import PAGE_PLAN, audit_pages, complete_download
-from stillroom.sources.pages import BAD_FILE_POLICIES, PAGE_PREFIX, BadPage, Download
+from stillroom.sources.pages import (
+    BAD_FILE_POLICIES,
+    PAGE_PREFIX,
+    BadPage,
+    Download,
+    IncompleteFeed,
+    bad_pages_of,
+)
 from stillroom.sources.sheets import SheetFolder
+from stillroom.sources.tables import table_path
 from stillroom.sources.versions import VersionConflict
 from stillroom.streaming.daily_import import sync_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_REFUSALS = (loading.LoadRefused, BadPage, IncompleteFeed, VersionConflict, FileNotFoundError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, and remove the scratch tables it made."""
@@ -48,7 +61,7 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """The exit status: 1 if the command was refused and changed nothing, else 0."""
     try:
         arguments.command(spark, arguments)
-    except (loading.LoadRefused, BadPage, VersionConflict, FileNotFoundError) as refusal:
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -93,10 +106,11 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     sheets.add_argument("--index", help="Parquet table of each file_name's vendor_code and layout")
     add("append-vendors", _append_vendors, "pages", "catalog")
     add("tidy", _tidy, "catalog")
+    archive = add("archive", _archive, "feed_folder", "earlier_folder", "catalog", "archive")
+    archive.add_argument("--supplier", type=int, default=FEED_SUPPLIER)
     add("copy-to-database", _copy_to_database, "catalog", "url")
 
     audit = add("audit-pages", _audit_pages, "feed_folder")
-    audit.add_argument("--prefix", default=PAGE_PREFIX, help="what precedes a page's number")
     _add_page_plan(audit, dict.fromkeys(PAGE_PLAN, 0))
     repair = add("repair-download", _repair_download, "feed_folder", "earlier_folder", "output")
     _add_page_plan(repair, PAGE_PLAN)
@@ -109,7 +123,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
     run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     run.formatter_class = argparse.RawDescriptionHelpFormatter
-    for reporting in (audit, repair, ingest, diff, run):
+    for reporting in (archive, audit, repair, ingest, diff, run):
         reporting.add_argument("--report", help="write the result to this new Parquet folder")
     return parser
 
@@ -117,13 +131,23 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 def _add_merge_options(parser: argparse.ArgumentParser, defaults: MergeOptions) -> None:
     parser.add_argument("--supplier", type=int, default=defaults.supplier)
     parser.add_argument("--match-scope", choices=MATCH_SCOPES, default=defaults.match_scope)
+    parser.add_argument(
+        "--unique-key",
+        type=UniqueKey.parse,
+        action="append",
+        default=[],
+        metavar="NAME=COLUMNS",
+        help="skip new flavors that break this key, such as name=vendor_id,lower(name)",
+    )
 
 
 def _merge_options(arguments: argparse.Namespace) -> MergeOptions:
-    return MergeOptions(arguments.supplier, arguments.match_scope)
+    unique_keys = tuple(arguments.unique_key)
+    return MergeOptions(arguments.supplier, arguments.match_scope, unique_keys=unique_keys)
 
 
 def _add_page_plan(parser: argparse.ArgumentParser, defaults: Mapping[str, int]) -> None:
+    parser.add_argument("--prefix", default=PAGE_PREFIX, help="what precedes a page's number")
     for feed, pages in defaults.items():
         parser.add_argument(f"--{feed}", type=int, default=pages, help="pages planned for it")
 
@@ -151,6 +175,12 @@ def _deliver(result: DataFrame, report: str | None) -> None:
         result.show(truncate=40)
 
 
+def _point_out(files: DataFrame, complaint: str) -> None:
+    if not files.isEmpty():
+        print(f"{files.count()} files {complaint}:")
+        files.show(truncate=False)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on a folder of tables."""
     _deliver(arguments.job(spark, arguments.data_dir, **arguments.settings), arguments.report)
@@ -200,9 +230,7 @@ def _import_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
     print(result.report)
     skipped = spark.read.parquet(*result.version.folders["unrecognised_files"])
-    if not skipped.isEmpty():
-        print(f"{skipped.count()} files were not read:")
-        skipped.show(truncate=False)
+    _point_out(skipped, "were not read")
 
 
 def _append_vendors(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -216,6 +244,17 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Published version {publish_tidied(CatalogStore(spark, arguments.catalog)).number}")
 
 
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move the vendors and flavors that the source has withdrawn from a catalog to an archive."""
+    downloads = []
+    for folder in (arguments.earlier_folder, arguments.feed_folder):
+        vendors, flavors = Download(spark, folder).feeds()
+        _point_out(bad_pages_of(vendors, flavors), f"of {folder} gave no records")
+        downloads.append(Feeds(vendors.records(), flavors.records()))
+    stores = (CatalogStore(spark, location) for location in (arguments.catalog, arguments.archive))
+    _deliver(archive_withdrawn(*stores, downloads, arguments.supplier), arguments.report)
+
+
 def _audit_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the pages of a download that are missing, bad, short or possibly not the last."""
     pages = Download(spark, arguments.feed_folder).pages()
@@ -227,7 +266,10 @@ def _repair_download(spark: SparkSession, arguments: argparse.Namespace) -> None
     """Complete the feeds of a download that lost pages from an earlier download."""
     latest = Download(spark, arguments.feed_folder)
     earlier = Feeds(*(feed.records() for feed in Download(spark, arguments.earlier_folder).feeds()))
-    records = complete_download(latest, earlier, _page_plan(arguments), arguments.output)
+    plan, output, prefix = _page_plan(arguments), arguments.output, arguments.prefix
+    records = complete_download(latest, earlier, plan, output, prefix)
+    ignored = spark.read.parquet(table_path(output, "ignored_files"))
+    _point_out(ignored, f"are not named {prefix}N.json and were ignored; see --prefix")
     _deliver(records, arguments.report)
 
 

@@ -8,19 +8,25 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillroom.catalog import Catalog, Entity
 from stillroom.functions.densities import parse_density
+from stillroom.functions.rules import first_label
 from stillroom.loading import (
+    APPENDED_RECORD,
     LoadRefused,
-    append_vendor_files,
+    append_vendor_feed,
     import_download,
     import_feeds,
     import_sheet_folder,
+    merge_pages,
 )
-from stillroom.operators.keys import lookup
+from stillroom.operators.keys import lookup, stack
+from stillroom.operators.links import with_identifiers, with_vendor_code
 from stillroom.operators.merge import MergeOptions
 from stillroom.operators.reports import count_rows, first_position
 from stillroom.operators.staging import validate_feeds
 from stillroom.operators.sync import sync_again, sync_catalog
+from stillroom.operators.unique_keys import UniqueKey
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import LoopState, scratch_folder
 from stillroom.session import run_together
@@ -31,6 +37,9 @@ from stillroom.sources.tables import read_feeds, read_table, small_table
 
 log = logging.getLogger(__name__)
 
+# Within a vendor, no two flavors may share a name, in whatever case, or a slug.
+FLAVOR_KEYS = "name=vendor_id,lower(name); slug=vendor_id,slug"
+
 _RUN_SCHEMA = (
     "run_no int, entity string, inserted bigint, changed bigint, links_added bigint, "
     "rows_after bigint"
@@ -76,6 +85,63 @@ def import_catalog_strict(
     )
 
 
+def concurrent_imports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Let two imports overlap, and list the catalog with the load that made each row.
+
+    The ``latest`` download is merged first, but the ``earlier`` one commits before it. Neither
+    knows of the other. The overtaken load finds that out at its own commit, and merges again.
+    """
+    store = seeded_store(spark, data_dir, output)
+    overtaken = merge_pages(store, *restore_download(spark, data_dir).feeds())
+    earlier = import_feeds(store, read_feeds(spark, data_dir)).load
+    latest = overtaken.commit().load
+
+    catalog = store.read()
+    vendors, flavors = (
+        _with_origins(catalog, first.entity, first.first_new_id, second.first_new_id)
+        for first, second in [(earlier.vendors, latest.vendors), (earlier.flavors, latest.flavors)]
+    )
+    coded = with_vendor_code(flavors, catalog.vendor)
+    return stack([vendors.withColumnRenamed("code", "vendor_code"), coded]).select(
+        "entity",
+        "id",
+        F.when(F.col("made_by") == "given", F.col("id")).alias("old_id"),
+        "made_by",
+        "vendor_code",
+        "name",
+        "slug",
+        "density",
+        "identifiers",
+        F.zeroifnull("link_rows").alias("link_rows"),
+    )
+
+
+def skip_flavor_conflicts(
+    spark: SparkSession, data_dir: str, output: str | None = None, unique_keys: str = FLAVOR_KEYS
+) -> DataFrame:
+    """Import the feeds without the new flavors that break a unique key, and list all new ones.
+
+    ``unique_keys`` are separated by semicolons. A ``conflict`` names its ``broken_keys``, and the
+    stored flavor or earlier record that holds one. Those records are also published with the
+    catalog, as ``key_conflicts``.
+    """
+    store = seeded_store(spark, data_dir, output)
+    options = MergeOptions(unique_keys=tuple(map(UniqueKey.parse, unique_keys.split(";"))))
+    result = import_feeds(store, read_feeds(spark, data_dir), options)
+    merge, size = result.load.flavors, store.read(result.version).flavor.count()
+    return stack([merge.inserted, merge.conflicts.withColumn("outcome", F.lit("conflict"))]).select(
+        "identifier",
+        "vendor_identifier",
+        "name",
+        "slug",
+        "outcome",
+        "broken_keys",
+        "blocker_id",
+        "blocker_identifier",
+        F.lit(size).cast("bigint").alias("flavors_after"),
+    )
+
+
 def first_catalog_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a catalog from the feeds alone, numbered from 1 in the order of the natural keys.
 
@@ -141,8 +207,8 @@ def append_vendors(spark: SparkSession, data_dir: str, output: str | None = None
 
     Unlike an import it matches no names and adds no links, and a second run inserts nothing.
     """
-    pages = restore_download(spark, data_dir, feeds=["vendors"]).files("vendors")
-    return append_vendor_files(pages, seeded_store(spark, data_dir, output))
+    feed = restore_download(spark, data_dir, feeds=["vendors"]).read("vendors", APPENDED_RECORD)
+    return append_vendor_feed(feed, seeded_store(spark, data_dir, output))
 
 
 def import_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -160,3 +226,12 @@ def import_sheets(spark: SparkSession, data_dir: str, output: str | None = None)
     return products.join(outcomes, list(FEED_ORDER)).select(
         "vendor_code", "name_key", "name", density, "outcome"
     )
+
+
+def _with_origins(catalog: Catalog, entity: Entity, earlier_id: int, latest_id: int) -> DataFrame:
+    """An entity's rows with their links. Each load's ids start above all that it found."""
+    links = catalog.links(entity).groupBy(F.col(entity.link_column).alias("id"))
+    counts = links.agg(F.count("*").alias("link_rows"))
+    older = {"given": F.col("id") < earlier_id, "earlier": F.col("id") < latest_id}
+    origin = {"entity": F.lit(entity.name), "made_by": first_label(older, otherwise="latest")}
+    return with_identifiers(catalog, entity).join(counts, "id", "left").withColumns(origin)

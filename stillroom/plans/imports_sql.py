@@ -90,3 +90,41 @@ vendor_feed AS (
 SELECT vendor_code, name_key, c.name, c.density, outcome
 FROM flavor_feed JOIN checked_flavors c USING (src_file) JOIN outcomes USING (src_file)
 WHERE entity = 'flavor'"""
+
+# Each vendor's unblocked records are folded, in feed order, into a list of what they have taken.
+SKIP_FLAVOR_CONFLICTS = f"""
+WITH {load()},
+claims AS (
+    SELECT id, vendor_id, identifier, unnest(['name:' || lower(name), 'slug:' || slug]) AS key
+    FROM flavor_inserts
+),
+held AS (
+    SELECT vendor_id, key, min(id) AS blocker_id
+    FROM (SELECT id, vendor_id, unnest(['name:' || lower(name), 'slug:' || slug]) AS key
+          FROM merged_flavors WHERE action <> 'inserted')
+    GROUP BY ALL
+),
+unblocked AS (
+    SELECT id, vendor_id, list_append(list(key), 'id:' || id) AS wanted
+    FROM claims LEFT JOIN held USING (vendor_id, key)
+    GROUP BY id, vendor_id HAVING count(blocker_id) = 0
+),
+taken AS (
+    SELECT unnest(list_reduce(
+        list(wanted ORDER BY id), lambda got, more: if(list_has_any(got, more), got, got || more)
+    )) AS key
+    FROM unblocked GROUP BY vendor_id
+),
+clashes AS (
+    SELECT c.id, string_agg(c.key[:4], ',' ORDER BY c.key) AS broken_keys,
+           min(blocker_id) AS blocker_id, arg_min(w.identifier, w.id) AS blocker_identifier
+    FROM claims c LEFT JOIN held USING (vendor_id, key)
+    LEFT JOIN (FROM claims WHERE 'id:' || id IN (FROM taken)) w
+        ON w.vendor_id = c.vendor_id AND w.key = c.key AND w.id < c.id
+    WHERE blocker_id IS NOT NULL OR w.id IS NOT NULL GROUP BY c.id
+)
+SELECT identifier, vendor_identifier, name, slug,
+       if(broken_keys IS NULL, 'inserted', 'conflict') AS outcome, broken_keys, blocker_id,
+       blocker_identifier,
+       (SELECT count(*) FROM merged_flavors) - (SELECT count(*) FROM clashes) AS flavors_after
+FROM flavor_inserts LEFT JOIN clashes USING (id)"""

@@ -19,13 +19,13 @@ from stillroom.sources.folders import Folder
 from stillroom.sources.markdown import read_published_tables, write_pipe_tables
 from stillroom.sources.pages import (
     FLAVOR_RECORD,
-    Download,
     decode_pages,
+    list_pages,
     page_number,
     write_json_pages,
 )
 from stillroom.sources.tables import read_table, small_table
-from stillroom.sources.versions import Version, VersionedFolder
+from stillroom.sources.versions import Version, VersionedFolder, retrying
 
 
 def export_feed_pages(
@@ -35,13 +35,14 @@ def export_feed_pages(
 
     Flavors are written in id order, under the supplier's smallest identifier for them and for their
     vendor. ``flavors/`` in ``output`` then holds exactly these pages, so ``output`` can be imported
-    as a download. The result is read back from the files.
+    as a download. Wherever the job is stopped, a reader gets the earlier export, this one or an
+    error. The result is read back from the files.
     """
     records = catalog_as_feed(read_catalog(spark, data_dir), supplier)
     location = Folder(spark, output or scratch_folder(spark, "export"))
     with location.replacing("flavors") as folder:
         write_json_pages(records, folder, ["id"])
-    files = Download(spark, location.path).files("flavors")
+    files = list_pages(spark, f"{location.path}/flavors")
     written = decode_pages(files, f"id bigint, {FLAVOR_RECORD}")
     return written.select(
         "id",
@@ -112,8 +113,12 @@ def publish_catalog(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def publish_tidied(store: CatalogStore) -> Version:
     """Publish the current catalog again with tidy links, each table rewritten in one piece."""
-    base = store.latest()
-    return store.publish(base, tidy_links(store.read(base)).tables())
+
+    def attempt() -> Version:
+        base = store.latest()
+        return store.publish(base, tidy_links(store.read(base)).tables())
+
+    return retrying(attempt)
 
 
 def tidy_links(catalog: Catalog) -> Catalog:

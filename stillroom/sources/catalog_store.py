@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import SparkSession
 
 from stillroom.catalog import CATALOG_TABLES, Catalog
@@ -9,7 +11,10 @@ from stillroom.schemas import TABLES
 from stillroom.scratch import scratch_folder
 from stillroom.sources.folders import Folder
 from stillroom.sources.tables import table_path
-from stillroom.sources.versions import Version, VersionedFolder
+from stillroom.sources.versions import Version, VersionConflict, VersionedFolder
+
+# The note of a version that holds ``Catalog.retired_ids``.
+RETIRED_IDS = "retired_ids"
 
 
 class CatalogStore(VersionedFolder):
@@ -28,7 +33,8 @@ class CatalogStore(VersionedFolder):
     def read(self, version: Version | None = None) -> Catalog:
         """The catalog at a version, by default the current one."""
         version = version or self.latest()
-        return Catalog(*(self.table(version, name, TABLES[name]) for name in CATALOG_TABLES))
+        tables = (self.table(version, name, TABLES[name]) for name in CATALOG_TABLES)
+        return Catalog(*tables, retired_ids=version.notes.get(RETIRED_IDS, {}))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -45,5 +51,7 @@ def seeded_store(spark: SparkSession, data_dir: str, location: str | None = None
     store = CatalogStore(spark, location or scratch_folder(spark, "catalog"))
     current = store.latest()
     if not current.folders:
-        store.commit(current, CatalogStore(spark, data_dir).latest().folders)
+        given = CatalogStore(spark, data_dir).latest()
+        with suppress(VersionConflict):
+            store.commit(current, given.folders, given.notes)
     return store

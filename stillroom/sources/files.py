@@ -1,4 +1,4 @@
-"""Folders of text files as tables, and tables as folders of text files.
+"""Tables as folders of text files.
 
 Spark's writers choose their own file names, while pages and sheets are known by theirs. So tasks
 write these files themselves, into an ``OutputFolder``.
@@ -6,115 +6,22 @@ write these files themselves, into an ``OutputFolder``.
 
 from __future__ import annotations
 
-import io
 import os
 import shutil
 from collections.abc import Callable, Iterator, Sequence
-from fnmatch import fnmatchcase
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.shipping import ship_package
-from stillroom.sources.folders import Folder
 from stillroom.sources.output_folders import output_folder
-from stillroom.sources.tables import ANY_FILE_AGE
 
 Batches = Iterator[pa.RecordBatch]
 
-FILE_SCHEMA = "file_name string, modified_at timestamp, body string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_SCHEMA = "file_name string, size long"
-
-
-def read_files(
-    spark: SparkSession, path: str, pattern: str = "*", max_bytes: int | None = None
-) -> DataFrame:
-    """One row of ``FILE_SCHEMA`` per matching file directly in a folder, or for a single file.
-
-    ``max_bytes`` leaves out the larger files, which ``read_blocks`` can read instead.
-    """
-    folder, pattern = _locate(spark, path, pattern)
-    scan = spark.read.format("binaryFile").options(**_scan_options(pattern)).load(folder.path)
-    if max_bytes is not None:
-        scan = scan.filter(F.col("length") <= max_bytes)
-    passed_over = passed_over_files(spark, folder.path, pattern, max_bytes)
-    return passed_over.unionByName(_as_text(scan, folder))
-
-
-def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``size`` of each file that ``read_files`` would read."""
-    folder, pattern = _locate(spark, path, pattern)
-    uri = folder.arrow_uri
-
-    def list_folder(_: Batches) -> Batches:
-        found = [{"file_name": file.base_name, "size": file.size} for file in _files(uri, pattern)]
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-    ship_package(spark)
-    return spark.range(1, numPartitions=1).mapInArrow(list_folder, _LISTING_SCHEMA)
-
-
-def read_blocks(listed: DataFrame, path: str, block_bytes: int) -> DataFrame:
-    """The ``body`` of each ``block`` of some of ``list_files``: the lines that start within it."""
-    spark = listed.sparkSession
-    uri = _locate(spark, path, "*")[0].arrow_uri
-
-    def read(batches: Batches) -> Batches:
-        files, root = fs.FileSystem.from_uri(uri)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with io.BufferedReader(files.open_input_file(f"{root}/{row['file_name']}")) as file:
-                start, end = (_line_start(file, row["block"] + n) for n in (0, block_bytes))
-                file.seek(start)
-                yield pa.RecordBatch.from_pylist([{**row, "body": file.read(end - start)}])
-
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
-    blocks = listed.select("file_name", F.explode(starts).alias("block"))
-    dealt = blocks.repartition(spark.sparkContext.defaultParallelism, "file_name", "block")
-    return _decoded(dealt.mapInArrow(read, "file_name string, block long, body binary"))
-
-
-def stream_files(
-    spark: SparkSession, path: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_files`` as a stream that delivers each file once, except ``passed_over_files``."""
-    folder = Folder(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_scan_options(pattern), **ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_text(reader.load(folder.path), folder)
-
-
-def passed_over_files(
-    spark: SparkSession, path: str, pattern: str, max_bytes: int | None = None
-) -> DataFrame:
-    """The files that Spark's readers skip: empty ones, and those named ``_*`` or ``.*``.
-
-    An empty file is what a failed request leaves behind, so it has to be reported, not overlooked.
-    """
-    uri = Folder(spark, path).arrow_uri
-
-    def read(_: Batches) -> Batches:
-        files, _ = fs.FileSystem.from_uri(uri)
-        for file in _files(uri, pattern):
-            is_skipped = file.size == 0 or file.base_name.startswith(("_", "."))
-            if is_skipped and (max_bytes is None or file.size <= max_bytes):
-                with files.open_input_stream(file.path, compression=None) as stream:
-                    row = {"file_name": file.base_name, "modified_at": file.mtime}
-                    yield pa.RecordBatch.from_pylist([{**row, "body": stream.read()}])
-
-    ship_package(spark)
-    schema = "file_name string, modified_at timestamp, body binary"
-    return _decoded(spark.range(1, numPartitions=1).mapInArrow(read, schema))
-
 
 def write_files(rows: DataFrame, path: str) -> None:
     """Write each row's ``body`` to its ``file_path`` within a folder, unless that file exists."""
@@ -174,50 +81,6 @@ def write_lines(lines: DataFrame, order_by: Sequence[str], path: str) -> None:
         _for_each_partition(pieces.groupBy("file_name").agg(in_order.alias("pieces")), chain_pieces)
 
 
-def _scan_options(pattern: str) -> dict[str, str]:
-    """A recursive scan never takes sub-folders for partitions; ``_as_text`` drops their files."""
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-
-
-def _as_text(scan: DataFrame, folder: Folder) -> DataFrame:
-    name = F.substr("path", F.lit(len(folder.path) + 2))
-    files = scan.filter(~name.contains("/")).select(
-        name.alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
-    return _decoded(files)
-
-
-def _decoded(files: DataFrame) -> DataFrame:
-    """Bytes as text, for every reader: invalid ones are replaced, and nothing is removed."""
-    return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
-
-
-def _locate(spark: SparkSession, path: str, pattern: str) -> tuple[Folder, str]:
-    """A single file is its folder with its name as the pattern."""
-    folder = Folder(spark, path)
-    if folder.is_file():
-        parent, pattern = folder.path.rsplit("/", 1)
-        folder = Folder(spark, parent)
-    return folder, pattern
-
-
-def _files(uri: str, pattern: str) -> Iterator[fs.FileInfo]:
-    files, root = fs.FileSystem.from_uri(uri)
-    entries = files.get_file_info(fs.FileSelector(root))
-    return (entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern))
-
-
-def _line_start(file: io.BufferedReader, offset: int) -> int:
-    """The first offset from ``offset`` on at which a line starts or the file ends."""
-    if offset == 0:
-        return 0
-    file.seek(min(offset - 1, file.seek(0, io.SEEK_END)))
-    file.readline()
-    return file.tell()
-
-
 def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     """The name and all the bytes of each run of lines that belong to one file."""
     runs = pc.run_end_encode(batch[0])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_EXPECTED = "_expected-"
+
 
 class Folder:
     """A path, resolved with the same file systems and credentials as Spark's own readers use."""
@@ -36,6 +39,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -64,21 +71,53 @@ class Folder:
         self.add_bytes(name, text.encode())
 
     def add_bytes(self, name: str, content: bytes) -> None:
-        """Add a small file that readers see whole or not at all. Its name must be free."""
+        """Add a small file that readers see whole or not at all.
+
+        Of several writers that want the same name, all but one get a ``FileExistsError``.
+        """
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._new_path(self._path, draft), False)
+        draft_path = self._new_path(self._path, draft)
+        stream = self._files.create(draft_path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
+        try:
+            if not self._link(draft, name):
+                self.move(draft, name)
+        finally:
+            self._files.delete(draft_path, False)
+
+    def _link(self, name: str, new_name: str) -> bool:
+        """Give a file a second name, where that is possible.
+
+        A mounted file system renames over an existing file, but never links over one.
+        """
+        uri = self._path.toUri()
+        if uri.getScheme() != "file":
+            return False
+        try:
+            os.link(*(os.path.join(uri.getPath(), part) for part in (name, new_name)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
+    def awaits(self, name: str) -> bool:
+        """Whether ``replacing`` has begun to make a sub-folder that is not there now."""
+        return self.has(_EXPECTED + name) and not self.has(name)
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Yield a new path, which becomes the sub-folder ``name`` if the block succeeds.
 
         The sub-folder that had the name is kept under ``_replaced``, which readers pass over.
+        For a moment between the two renames neither has it; ``awaits`` tells that from a sub-folder
+        that was never meant to be there.
         """
+        with suppress(FileExistsError):
+            self.add_text(_EXPECTED + name, "")
         draft = f"draft-{uuid.uuid4().hex}"
         yield f"{self.path}/{draft}"
         if self.has(name):

@@ -75,7 +75,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def data_lines_across_tasks(blocks: DataFrame, line_format: LineFormat) -> DataFrame:
-    """``data_lines`` for the result of ``read_blocks``."""
+    """``data_lines`` for the result of ``Listing.line_blocks``."""
     split = F.posexplode(F.split("body", _LINE_END)).alias("serial", "line")
     line, lines = F.col("line"), number_lines(blocks.select("file_name", "block", split))
     is_row, row_no = line_format.is_data(line), F.col("ordinal").cast("int")

@@ -11,7 +11,7 @@ from stillroom.catalog import Feeds
 from stillroom.functions.rules import first_label
 from stillroom.operators.keys import first_per_key, stack, with_values
 from stillroom.schemas import FEED_ORDER, PAGE_SIZE
-from stillroom.scratch import materialize, save_table, save_tables
+from stillroom.scratch import materialize, save_tables
 from stillroom.sources.pages import PAGE_PREFIX, Download, page_number
 from stillroom.sources.tables import small_table
 
@@ -33,30 +33,38 @@ def audit_pages(
 
     A single number holds for the feeds that have pages, a plan also for those that have none.
     """
-    sizes = pages.withColumn("records", F.array_size("elements"))
-    numbered = sizes.withColumn("page", page_number("file_name", prefix))
+    numbered = pages.withColumn("page", page_number("file_name", prefix))
     return _audit(numbered, expected_pages, page_size)
 
 
 def complete_download(
-    download: Download, earlier: Feeds, plan: Mapping[str, int], output: str | None = None
+    download: Download,
+    earlier: Feeds,
+    plan: Mapping[str, int],
+    output: str | None = None,
+    prefix: str = PAGE_PREFIX,
 ) -> DataFrame:
     """Write ``flavor_feed``, ``vendor_feed`` and ``lost_pages``; return each record's ``origin``.
 
     Nobody can tell which records a lost page held. So a feed that lost any gets the first earlier
-    record of every identifier that it lacks, and a feed that lost none gets nothing.
+    record of every identifier that it lacks, and a feed that lost none gets nothing. JSON files
+    that are not named ``<prefix>N.json`` are no pages; they are written as ``ignored_files``.
     """
     latest = dict(zip(("vendors", "flavors"), download.feeds()))
     pages = stack(feed.pages().withColumn("feed", F.lit(name)) for name, feed in latest.items())
     records = F.when(F.col("fault").isNull(), F.col("records"))
-    numbered = pages.withColumns({"page": page_number("src_file"), "records": records})
+    number = page_number("src_file", prefix)
+    numbered = materialize(pages.withColumns({"page": number, "records": records}))
     lost = _audit(numbered, plan, PAGE_SIZE).filter(F.col("records").isNull())
-    written_losses = save_table("lost_pages", lost.select("feed", "page", "status"), output)
-    losses = dict(written_losses.groupBy("feed").count().collect())
+    reports = {
+        "lost_pages": lost.select("feed", "page", "status"),
+        "ignored_files": numbered.filter(number.isNull()).select("feed", "src_file", "records"),
+    }
+    losses = dict(save_tables(reports, output)["lost_pages"].groupBy("feed").count().collect())
 
     completed = {}
     for name, feed in latest.items():
-        rows = feed.records().filter(page_number("src_file").isNotNull())
+        rows = feed.records().filter(number.isNotNull())
         parts = {"latest": rows}
         if name in losses:
             parts["earlier"] = _lacking(rows, getattr(earlier, name))

@@ -2,16 +2,21 @@
 
 Spark's JSON reader gives no position within an array, and turns both an error object and a file
 that was cut off into a row of nulls. Parsing each page as a variant keeps all of these apart.
+
+A page of any size gives the same result. A large one is cut at its top-level elements first: a file
+by many tasks (``json_pieces``), and a body in a table by a streaming parser.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructType, VariantType
 
@@ -22,13 +27,20 @@ from stillroom.operators.numbering import assign_ids
 from stillroom.schemas import FEEDS, PAGE_SIZE
 from stillroom.scratch import materialize
 from stillroom.session import run_together
-from stillroom.sources.files import FILE_SCHEMA, read_files, write_files
+from stillroom.sources.files import write_files
 from stillroom.sources.folders import Folder
-from stillroom.sources.tables import empty_table
+from stillroom.sources.json_pieces import cut_pieces, read_pieces
+from stillroom.sources.listing import Listing, list_files
 
 PAGE_PATTERN = "*.json"
 PAGE_PREFIX = "page"
 
+# The largest page that is parsed in one piece. Spark allows a variant 128 MiB once it is encoded.
+MAX_WHOLE_PAGE_BYTES = 8 * 1024 * 1024
+
+# An export adds the first file before its pages, and the second, which counts them, afterwards.
+STARTED_MARK, COMPLETE_MARK = "_STARTED", "_COMPLETE"
+
 # The fields that are read from a feed's records. Density is text until it is validated.
 FLAVOR_RECORD = (
     "mix_sid string, name string, slug string, density string, confirmed boolean, "
@@ -44,6 +56,7 @@ BAD_FILE_POLICIES = ("quarantine", "stop", "fail")
 BadFilePolicy = Literal["quarantine", "stop", "fail"]
 
 _END_MARK = f"end of page {uuid.uuid4().hex}"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECODERS = {
     StringType(): as_text,
     LongType(): as_integer,
@@ -56,6 +69,10 @@ class BadPage(ValueError):
     """A page is not one complete JSON array, and the caller asked for all pages or none."""
 
 
+class IncompleteFeed(RuntimeError):
+    """An exported feed is not all there: its export is running or was stopped, or it lost pages."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Decoded pages: one row per record, and one without ``src_pos`` per page that has none."""
@@ -75,7 +92,10 @@ class Feed:
 
 @dataclass(frozen=True)
 class Download:
-    """A folder with the pages of each feed in a sub-folder. A missing sub-folder has no pages."""
+    """A folder with the pages of each feed in a sub-folder.
+
+    A missing sub-folder has no pages, unless an export was about to put it there.
+    """
 
     spark: SparkSession
     folder: str
@@ -84,22 +104,31 @@ class Download:
         root = Folder(self.spark, self.folder)
         if not root.exists():
             raise FileNotFoundError(f"No download in {self.folder}")
+        if root.awaits(feed):
+            raise IncompleteFeed(f"The export of {feed} to {self.folder} has not ended")
         return root.has(feed)
 
-    def files(self, feed: str) -> DataFrame:
-        if not self.has(feed):
-            return empty_table(self.spark, FILE_SCHEMA)
-        return read_files(self.spark, f"{self.folder}/{feed}", PAGE_PATTERN)
-
     def pages(self) -> DataFrame:
-        """The result of ``parse_pages`` for all files, with the ``feed`` of each."""
-        return parse_pages(stack(self.files(f).withColumn("feed", F.lit(f)) for f in FEEDS))
+        """The ``feed`` and ``file_name`` of each page, with its ``fault`` or its ``records``."""
+
+        def parsed(feed: str) -> DataFrame:
+            found = self.has(feed) and list_pages(self.spark, f"{self.folder}/{feed}")
+            return parse_files(found or Listing.empty(self.spark)).withColumn("feed", F.lit(feed))
+
+        pieces = stack(run_together(self.spark, *(partial(parsed, feed) for feed in FEEDS)))
+        records = F.sum(F.array_size("elements")).cast("int").alias("records")
+        return pieces.groupBy("feed", "file_name", "fault").agg(records)
+
+    def read(self, feed: str, schema: str, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
+        if not self.has(feed):
+            return decode_feed(Listing.empty(self.spark), schema, on_bad_file)
+        return read_json_pages(self.spark, f"{self.folder}/{feed}", schema, on_bad_file)
 
     def flavors(self, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
-        return decode_feed(self.files("flavors"), FLAVOR_RECORD, on_bad_file)
+        return self.read("flavors", FLAVOR_RECORD, on_bad_file)
 
     def vendors(self, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
-        return decode_feed(self.files("vendors"), VENDOR_RECORD, on_bad_file)
+        return self.read("vendors", VENDOR_RECORD, on_bad_file)
 
     def feeds(self, on_bad_file: BadFilePolicy = "quarantine") -> list[Feed]:
         """The vendor and the flavor feed, decoded side by side."""
@@ -108,44 +137,80 @@ class Download:
         )
 
 
+def bad_pages_of(vendors: Feed, flavors: Feed) -> DataFrame:
+    """The pages of both feeds that gave no records, each with its ``feed`` and ``reason``."""
+    feeds = {"vendors": vendors, "flavors": flavors}
+    return stack(feed.bad_pages().withColumn("feed", F.lit(name)) for name, feed in feeds.items())
+
+
 def parse_pages(files: DataFrame) -> DataFrame:
     """Replace each ``body`` with the ``elements`` of its array, or else with a ``fault``.
 
-    The parser stops after the first value and would accept junk behind it. So the body is wrapped
+    The parsers stop after the first value and would accept junk behind it. So the body is wrapped
     in an array together with a mark that no page can know, which is the second element only if the
-    body is one value.
+    body is one value. A large body becomes one variant per element, and never a single one.
     """
     # JSON allows an object to repeat a key. Spark has no way to accept that for one call only.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_complete = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(_END_MARK)
-    faults = {UNREADABLE: ~is_complete, NOT_ARRAY: F.col("elements").isNull()}
-    elements = F.when(is_complete, F.try_variant_get("_json", "$[0]", "array<variant>"))
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
+    is_whole = F.octet_length("body") <= MAX_WHOLE_PAGE_BYTES
+    mark = F.when(is_whole, F.try_variant_get("_json", "$[1]", "string")).otherwise(
+        F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1)
+    )
+    elements = F.when(is_whole, F.try_variant_get("_json", "$[0]", "array<variant>")).otherwise(
+        F.from_json("body", "array<variant>", _STRICT_JSON)
+    )
+    is_array = F.when(mark == _END_MARK, F.ltrim("body", F.lit(" \t\r\n")).startswith("["))
+    faults = {NOT_ARRAY: ~F.col("_is_array"), UNREADABLE: F.col("elements").isNull()}
     return (
-        files.withColumn("_json", wrapped)
-        .withColumn("elements", elements)
+        files.withColumn("_json", F.when(is_whole, F.try_parse_json(wrapped)))
+        .withColumn("_is_array", is_array)
+        .withColumn("elements", F.when(F.col("_is_array"), elements))
         .withColumn("fault", first_label(faults, otherwise=None))
-        .drop("body", "_json")
+        .drop("body", "_json", "_is_array")
     )
 
 
-def decode_pages(files: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+def parse_files(listing: Listing) -> DataFrame:
+    """``parse_pages`` for listed files. A large page has a row per piece, from ``first_pos`` on.
+
+    Its pieces are parsed twice, since none may give a record before all are known to be valid.
+    """
+    whole = parse_pages(listing.bodies(MAX_WHOLE_PAGE_BYTES)).withColumn("first_pos", F.lit(0))
+    if listing.largest_bytes <= MAX_WHOLE_PAGE_BYTES:
+        return whole
+    tried = parse_pages(read_pieces(listing, cut_pieces(listing, MAX_WHOLE_PAGE_BYTES)))
+    sizes = tried.withColumn("records", F.array_size("elements")).drop("elements")
+    page = Window.partitionBy("file_name")
+    first_pos = F.sum("records").over(page.orderBy("start")) - F.col("records")
+    worst = F.max_by("fault", F.col("fault") == UNREADABLE).over(page)
+    pieces = materialize(sizes.withColumns({"fault": worst, "first_pos": first_pos.cast("int")}))
+    valid = parse_pages(read_pieces(listing, pieces.filter(F.col("fault").isNull())))
+    refused = with_values(pieces, ["fault"]).filter(F.col("start") == 0)
+    return stack([whole, valid, refused]).select(whole.columns)
+
+
+def decode_pages(files: DataFrame | Listing, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of a ``Feed`` with the fields of ``schema``, and the files' columns in ``keep``.
 
-    A field of another JSON type than declared is null, except that a number can be read as text
-    and any value as a flag.
+    ``files`` are listed, or are rows with a ``file_name`` and a ``body``. A field of another JSON
+    type than declared is null, except that a number can be read as text and any value as a flag.
     """
-    elements = parse_pages(files).select(
+    if isinstance(files, Listing):
+        parsed = parse_files(files)
+    else:
+        parsed = parse_pages(files).withColumn("first_pos", F.lit(0))
+    elements = parsed.select("*", F.posexplode_outer("elements").alias("pos", "element"))
+    return elements.select(
         F.col("file_name").alias("src_file"),
+        (F.col("first_pos") + F.col("pos")).alias("src_pos"),
+        *_decode_fields(StructType.fromDDL(schema), "$"),
         "fault",
         *keep,
-        F.posexplode_outer("elements").alias("src_pos", "element"),
     )
-    fields = _decode_fields(StructType.fromDDL(schema), "$")
-    return elements.select("src_file", "src_pos", *fields, "fault", *keep)
 
 
-def decode_feed(files: DataFrame, schema: str, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
+def decode_feed(files: Listing, schema: str, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
     """Decode page files once, for all later readers.
 
     ``quarantine`` sets bad pages aside, ``stop`` also ignores every page whose name follows that of
@@ -167,17 +232,39 @@ def until_unreadable(feed: Feed) -> Feed:
     return feed if last is None else Feed(feed.rows.filter(F.col("src_file") <= last))
 
 
+def list_pages(spark: SparkSession, path: str) -> Listing:
+    """The pages in a folder, or a single page file.
+
+    Raises ``IncompleteFeed`` if an export made the folder, and it lacks its mark or any page.
+    """
+    mark = _export_mark(Folder(spark, path))
+    listing = list_files(spark, path, PAGE_PATTERN)
+    if mark and mark["pages"] != listing.count:
+        raise IncompleteFeed(f"{path} has {listing.count} pages, but {mark['pages']} were exported")
+    return listing
+
+
 def read_json_pages(
     spark: SparkSession, path: str, schema: str, on_bad_file: BadFilePolicy = "quarantine"
 ) -> Feed:
-    """Decode the pages in a folder, or a single page file."""
-    return decode_feed(read_files(spark, path, PAGE_PATTERN), schema, on_bad_file)
+    """Decode ``list_pages``. If an export replaces them meanwhile, raise ``IncompleteFeed``."""
+    folder = Folder(spark, path)
+    mark = _export_mark(folder)
+    feed = decode_feed(list_pages(spark, path), schema, on_bad_file)
+    if _export_mark(folder) != mark:
+        raise IncompleteFeed(f"{path} was exported again while it was being read")
+    return feed
 
 
 def write_json_pages(
     records: DataFrame, path: str, order_by: Sequence[str], page_size: int = PAGE_SIZE
 ) -> None:
-    """Write the records in order as ``page1.json``, ``page2.json``, ...; only the last is short."""
+    """Write the records in order as ``page1.json``, ``page2.json``, ... of a new folder.
+
+    Only the last page is short. Readers refuse the folder until all pages are there.
+    """
+    folder = Folder(records.sparkSession, path)
+    folder.add_text(STARTED_MARK, "")
     record = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
     numbered = assign_ids(records, order_by, start=0, column="_number").select(
         F.expr(f"_number div {page_size} + 1").alias("page"),
@@ -186,7 +273,10 @@ def write_json_pages(
     listed = F.array_join(F.sort_array(F.collect_list("record"))["json"], ",")
     pages = numbered.groupBy("page").agg(F.concat(F.lit("["), listed, F.lit("]")).alias("body"))
     file_path = F.format_string(f"{PAGE_PREFIX}%d.json", "page")
-    write_files(pages.withColumn("file_path", file_path), path)
+    write = partial(write_files, pages.withColumn("file_path", file_path), path)
+    _, n_records = run_together(records.sparkSession, write, numbered.count)
+    mark = {"export": uuid.uuid4().hex, "pages": -(-n_records // page_size), "records": n_records}
+    folder.add_text(COMPLETE_MARK, json.dumps(mark))
 
 
 def page_number(file_name: Column | str, prefix: str = PAGE_PREFIX) -> Column:
@@ -195,6 +285,15 @@ def page_number(file_name: Column | str, prefix: str = PAGE_PREFIX) -> Column:
     return F.regexp_extract(file_name, pattern, 1).try_cast("bigint")
 
 
+def _export_mark(folder: Folder) -> dict | None:
+    """What an export noted on finishing a folder; None if no export made it."""
+    if folder.has(COMPLETE_MARK):
+        return json.loads(folder.read_text(COMPLETE_MARK))
+    if folder.has(STARTED_MARK):
+        raise IncompleteFeed(f"The export to {folder.path} has not ended")
+    return None
+
+
 def _decode_fields(fields: StructType, path: str) -> list[Column]:
     return [_decode(field.dataType, f"{path}.{field.name}").alias(field.name) for field in fields]
 

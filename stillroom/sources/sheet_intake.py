@@ -66,7 +66,7 @@ def take_in(sheets: SheetFolder, vendor_directory: DataFrame) -> Intake:
 
     name, is_list = F.col("file_name"), _format() == "list"
     token = F.when(is_list, F.substring_index(name, ".", -1)).otherwise(F.split(name, "[_.]")[0])
-    named = sheets.files.select(name, _format().alias("format"), F.lower(token).alias("token"))
+    named = sheets.listing.files.withColumns({"format": _format(), "token": F.lower(token)})
     measured = named.join(_measure(lines), "file_name", "left").fillna(0, ["data_rows", "tagged"])
     files = lookup(measured, _codes_by_token(vendor_directory), ["token"])
     faults = {"no_layout": F.col("layout").isNull(), "no_vendor": F.col("vendor_code").isNull()}

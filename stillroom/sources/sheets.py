@@ -18,9 +18,8 @@ from stillroom.functions.rules import first_label
 from stillroom.functions.text import non_empty, trim_padding
 from stillroom.operators.keys import lookup
 from stillroom.schemas import DELIMITED_LAYOUTS, LAYOUTS, SHEET_CELLS
-from stillroom.scratch import materialize
-from stillroom.sources.files import list_files, read_blocks, read_files
 from stillroom.sources.lines import LineFormat, data_lines, data_lines_across_tasks
+from stillroom.sources.listing import Listing, list_files
 
 # The largest file that one task reads whole. Larger ones give the same rows, read in such blocks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -63,20 +62,17 @@ class SheetFolder:
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 
     @cached_property
-    def files(self) -> DataFrame:
-        """The ``file_name`` and ``size`` of every file."""
-        return materialize(list_files(self.spark, self.folder))
+    def listing(self) -> Listing:
+        return list_files(self.spark, self.folder)
 
     def lines(self, line_format: LineFormat, prefix: str = "", suffix: str = "") -> DataFrame:
         """The ``data_lines`` of the files whose names start and end as given."""
-        name, limit = F.col("file_name"), self.max_whole_bytes
-        small = read_files(self.spark, self.folder, f"{prefix}*{suffix}", max_bytes=limit)
-        lines = data_lines(small.drop("modified_at"), line_format)
-        large = self.files.filter(name.like(f"{prefix}%{suffix}") & (F.col("size") > limit))
-        if large.isEmpty():
+        limit = self.max_whole_bytes
+        named = self.listing.where(F.col("file_name").like(f"{prefix}%{suffix}"))
+        lines = data_lines(named.bodies(limit).select("file_name", "body"), line_format)
+        if named.largest_bytes <= limit:
             return lines
-        blocks = read_blocks(large, self.folder, limit)
-        return lines.unionByName(data_lines_across_tasks(blocks, line_format))
+        return lines.unionByName(data_lines_across_tasks(named.line_blocks(limit), line_format))
 
     def read(self, sheet_format: SheetFormat) -> DataFrame:
         """The rows of the indexed files of a format."""

@@ -3,16 +3,18 @@
 Parquet has no transaction that spans tables. So new data always goes to a new folder, and a small
 numbered manifest, added last, says which folders make up the next version. Readers follow the
 newest manifest and never see a mix of versions or a half-written one. Nothing is overwritten.
+Of two writers that start from the same version only one can add the next; the other starts over.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,8 +23,14 @@ from stillroom.scratch import save_tables
 from stillroom.sources.folders import Folder
 from stillroom.sources.tables import empty_table, table_path
 
-# The most folders that a table consists of.
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
+# The most folders that additions make of a table.
 MAX_FOLDERS = 16
+# How often a writer that others keep overtaking tries before it gives up.
+MAX_ATTEMPTS = 8
 
 
 class VersionConflict(RuntimeError):
@@ -39,12 +47,25 @@ class Version:
 
 
 class VersionedFolder:
-    """A location whose tables change together, from one numbered version to the next."""
+    """A location whose tables change together, from one numbered version to the next.
+
+    Readers follow the manifests in the sub-folder ``versions``. A writer may prepare several steps
+    on another ``line`` of manifests, and then publish where that ends as a single version.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, line: str = "versions") -> None:
+        self.spark, self.line = spark, line
         self.location = Folder(spark, location).path
-        self._manifests = Folder(spark, f"{self.location}/versions")
+        self._manifests = Folder(spark, f"{self.location}/{line}")
+
+    def on_line(self, line: str) -> Self:
+        return type(self)(self.spark, self.location, line)
+
+    def draft_from(self, start: Version) -> Self:
+        """A new line, unseen by readers, whose first version is like ``start``."""
+        draft = self.on_line(f"drafts/{uuid.uuid4().hex}")
+        draft.commit(Version(), start.folders, start.notes)
+        return draft
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -106,21 +127,34 @@ class VersionedFolder:
         additions: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Replace ``tables`` and append ``additions`` in one step; on any failure ``base`` stays.
+        """Replace ``tables`` and append ``additions`` in one step; on a failure ``base`` stays."""
+        return self.commit(base, self.write_changes(base, tables, additions or {}), notes)
 
-        An addition is written as one more folder of its table. The table is rewritten with it only
-        if it has ``MAX_FOLDERS`` already, or still lies outside this location.
+    def write_changes(
+        self, base: Version, tables: Mapping[str, DataFrame], additions: Mapping[str, DataFrame]
+    ) -> dict[str, list[str]]:
+        """Write what ``publish`` would, and return the folders that each table would then have.
+
+        An addition is one more folder of its table. At ``MAX_FOLDERS`` it is written together with
+        the small folders before it, and with the whole table if that lies outside this location.
         """
         written, kept = dict(tables), {}
-        for name, rows in (additions or {}).items():
+        for name, rows in additions.items():
             folders = base.folders.get(name, ())
-            is_inside = all(folder.startswith(f"{self.location}/") for folder in folders)
-            if is_inside and len(folders) < MAX_FOLDERS:
-                written[name], kept[name] = rows, folders
-            else:
-                written[name] = self.table(base, name, rows.schema).unionByName(rows)
-        new = self.write(written)
-        return self.commit(base, {name: [*kept.get(name, ()), new[name]] for name in new}, notes)
+            kept[name] = self._settled(folders)
+            folded = replace(base, folders={name: folders[len(kept[name]) :]})
+            written[name] = self.table(folded, name, rows.schema).unionByName(rows)
+        return {name: [*kept.get(name, ()), new] for name, new in self.write(written).items()}
+
+    def _settled(self, folders: Sequence[str]) -> Sequence[str]:
+        """The leading folders that stay. One is rewritten only when later ones have outgrown it."""
+        if not all(folder.startswith(f"{self.location}/") for folder in folders):
+            return ()
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return folders[: min([*outgrown, MAX_FOLDERS // 2])]
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
@@ -130,6 +164,16 @@ class VersionedFolder:
         self.commit(base, {name: [folder]})
 
 
+def retrying(attempt: Callable[[], Result], max_attempts: int = MAX_ATTEMPTS) -> Result:
+    """Call a function that reads, computes and commits, until no other writer gets in between."""
+    for _ in range(max_attempts - 1):
+        try:
+            return attempt()
+        except VersionConflict as conflict:
+            log.info("%s; starting over", conflict)
+    return attempt()
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 

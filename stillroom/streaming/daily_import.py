@@ -1,39 +1,37 @@
 """Merging flavor pages into the catalog as they land, one load per day.
 
 A file stream decodes each page once, into an inbox. The days that are over are then loaded in
-order, each as one catalog version. The catalog notes the version on which each day was loaded. If a
-loaded day gains a page, the loads are redone from there, so the result is the same wherever the job
-is stopped and however often it is run.
+order, each as one catalog version, which also enters its pages in the catalog's ``ledger``.
+
+If a page turns up for a day that is loaded already, the loads from that day on are redone in a
+draft, and readers get the result as a single new version. So the catalog is the same wherever the
+job was stopped, and never goes back in time. A redo never reaches behind a version of another job,
+whose work it would undo. What was loaded before that stays, and only the new pages are applied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
-from itertools import dropwhile
-from typing import Any, NamedTuple
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import CATALOG_TABLES, FLAVOR, Catalog
-from stillroom.loading import Import, import_pages
+from stillroom.catalog import FLAVOR, Catalog
+from stillroom.loading import Import, merge_pages
 from stillroom.operators.links import supplier_links, with_vendor_code
 from stillroom.operators.merge import MergeOptions, next_id
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import materialize
 from stillroom.sources.archives import restore_download
 from stillroom.sources.catalog_store import CatalogStore, read_catalog, seeded_store
-from stillroom.sources.pages import Download
+from stillroom.sources.pages import Download, Feed
 from stillroom.sources.tables import read_table
+from stillroom.sources.versions import Version, retrying
 from stillroom.streaming.inbox import Inbox
-
-
-class _LoadedDay(NamedTuple):
-    """The catalog version to which a day's load can be undone, and the deliveries that it took."""
-
-    base: int | None
-    deliveries: int
+from stillroom.streaming.ledger import LEDGER, Ledger
 
 
 def stream_import_catalog(
@@ -44,19 +42,18 @@ def stream_import_catalog(
     The pages and the progress are kept beside the catalog in ``output``, so a second call goes on
     where the first one stopped.
     """
-    store = seeded_store(spark, data_dir, output)
     first_new_id = next_id(read_catalog(spark, data_dir), FLAVOR)
-    download = restore_download(spark, data_dir, f"{store.location}/download")
-    landing_log = materialize(read_table(spark, data_dir, "feed_pages").drop("body"))
-    sync_stream(
-        spark,
-        download.folder,
-        store.location,
-        f"{store.location}/inbox",
-        landing_log=landing_log,
-        today=date.max,
-    )
-    return _final_flavors(store.read(), first_new_id)
+    return _final_flavors(_follow_archive(spark, data_dir, output).read(), first_new_id)
+
+
+def stream_page_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the streamed catalog up to date, and list each flavor page that it has applied.
+
+    A page is listed once, with the ``day`` of its load and its ``records`` or its ``fault``. With
+    the ``output`` of ``stream_import_catalog``, only pages that are new since then are loaded.
+    """
+    store = _follow_archive(spark, data_dir, output)
+    return Ledger(store, store.latest()).entries().drop("checksum")
 
 
 def sync_stream(
@@ -81,47 +78,106 @@ def sync_stream(
         return []
     store, inbox = CatalogStore(spark, catalog_location), Inbox(spark, progress_location)
     inbox.take_in(f"{feed_folder}/flavors", landing_log, files_per_batch)
-    deliveries, loaded = inbox.deliveries(), _loaded_days(store)
-    over = [day for day in deliveries if day < today or day in loaded]
-    current = {day for day, load in loaded.items() if load.deliveries == deliveries.get(day)}
-    due = list(dropwhile(current.__contains__, over))
-    if not due:
-        return []
-    if due[0] <= max(loaded, default=date.min):
-        _undo_from(store, due[0])
-
-    vendors, imports = download.vendors(), []
-    for day in due:
-        this_day = {day: _LoadedDay(store.latest().number, deliveries[day])}
-        notes = _notes(store, _loaded_days(store) | this_day)
-        imports.append(import_pages(store, vendors, inbox.pages_of(day), options, notes=notes))
-    return imports
-
-
-def _loaded_days(store: CatalogStore) -> dict[date, _LoadedDay]:
-    """Once another job has published a version, going back behind it would undo that job's work."""
-    version = store.latest()
-    is_own = version.notes.get("streamed_version") == version.number
-    return {
-        date.fromisoformat(day): _LoadedDay(base if is_own else None, deliveries)
-        for day, (base, deliveries) in version.notes.get("loaded_days", {}).items()
-    }
-
-
-def _notes(store: CatalogStore, loaded: Mapping[date, _LoadedDay]) -> dict[str, Any]:
-    """What the stream notes in the version that it is about to publish."""
-    days = {day.isoformat(): load for day, load in loaded.items()}
-    return {"loaded_days": days, "streamed_version": store.latest().number + 1}
-
-
-def _undo_from(store: CatalogStore, first_day: date) -> None:
-    """Publish the catalog as it was before that day, or as it is if there is no way back."""
-    loaded = _loaded_days(store)
-    base = loaded[min(day for day in loaded if day >= first_day)].base
-    earlier = store.latest() if base is None else store.version(base)
-    tables = {name: earlier.folders.get(name, []) for name in CATALOG_TABLES}
-    still_loaded = {day: load for day, load in loaded.items() if day < first_day}
-    store.commit(store.latest(), tables, _notes(store, still_loaded))
+    loads = _DailyLoads(inbox, download, options, today)
+    retrying(lambda: loads.catch_up(store))
+    return loads.published
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """What a stream notes in each version that it publishes. Days are ISO dates.
+
+    ``deliveries`` counts, per day, the inbox's deliveries that are loaded. ``bases`` has the line
+    and number of the version on which a day was loaded, while only this stream has published since.
+    """
+
+    inbox: str
+    version: int = 0
+    deliveries: dict[str, int] = field(default_factory=dict)
+    bases: dict[str, tuple[str, int]] = field(default_factory=dict)
+
+    @classmethod
+    def noted_in(cls, version: Version, inbox: str) -> _Progress:
+        noted = cls(**version.notes.get("stream", {"inbox": inbox}))
+        if noted.inbox != inbox:
+            return cls(inbox)
+        return noted if noted.version == version.number else replace(noted, bases={})
+
+    def notes_after(self, base: Version) -> dict[str, Any]:
+        return {"stream": asdict(replace(self, version=base.number + 1))}
+
+    def without(self, days: list[str]) -> _Progress:
+        deliveries, bases = (
+            {day: value for day, value in noted.items() if day not in days}
+            for noted in (self.deliveries, self.bases)
+        )
+        return replace(self, deliveries=deliveries, bases=bases)
+
+
+class _DailyLoads:
+    def __init__(self, inbox: Inbox, pages: Download, options: MergeOptions, today: date) -> None:
+        self._inbox, self._download, self._options = inbox, pages, options
+        self._deliveries = {day.isoformat(): n for day, n in inbox.deliveries().items()}
+        self._today = today.isoformat()
+        self.published: list[Import] = []
+
+    def catch_up(self, store: CatalogStore) -> None:
+        """Load all that is due, or raise ``VersionConflict`` if another writer gets in between."""
+        current = store.latest()
+        progress = _Progress.noted_in(current, self._inbox.identity())
+        due = [
+            day
+            for day, deliveries in self._deliveries.items()
+            if day < self._today or day in progress.deliveries
+            if deliveries != progress.deliveries.get(day)
+        ]
+        undone = sorted(day for day in progress.bases if due and day >= due[0])
+        if undone:
+            line, number = progress.bases[undone[0]]
+            draft = store.draft_from(store.on_line(line).version(number))
+            days, redone = sorted({*undone, *(day for day in due if day <= undone[-1])}), []
+            progress = progress.without(undone)
+            end, progress = self._load(draft, draft.latest(), progress, days, redone)
+            current = store.commit(current, end.folders, end.notes | progress.notes_after(current))
+            self.published += redone
+            due = [day for day in due if day > undone[-1]]
+        self._load(store, current, progress, due, self.published)
+
+    def _load(
+        self,
+        store: CatalogStore,
+        base: Version,
+        progress: _Progress,
+        days: list[str],
+        imports: list[Import],
+    ) -> tuple[Version, _Progress]:
+        """Publish a version for each day with unapplied pages, and add its load to ``imports``."""
+        for name in days:
+            day, ledger = date.fromisoformat(name), Ledger(store, base)
+            counted = progress.deliveries | {name: self._deliveries[name]}
+            progress = replace(progress, deliveries=counted)
+            if new := ledger.unapplied(self._inbox.pages_of(day), day, self._options.supplier):
+                pages, entries = new
+                bases = progress.bases | {name: (store.line, base.number)}
+                progress = replace(progress, bases=bases)
+                notes = ledger.notes_after(day) | progress.notes_after(base)
+                pending = merge_pages(store, self._vendors, pages, self._options, base=base)
+                imports.append(pending.publish({LEDGER: entries}, notes))
+                base = imports[-1].version
+        return base, progress
+
+    @cached_property
+    def _vendors(self) -> Feed:
+        return self._download.vendors()
+
+
+def _follow_archive(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:
+    store = seeded_store(spark, data_dir, output)
+    download = restore_download(spark, data_dir, f"{store.location}/download")
+    landing_log = materialize(read_table(spark, data_dir, "feed_pages").drop("body"))
+    locations = download.folder, store.location, f"{store.location}/inbox"
+    sync_stream(spark, *locations, landing_log=landing_log, today=date.max)
+    return store
 
 
 def _final_flavors(catalog: Catalog, first_new_id: int) -> DataFrame:

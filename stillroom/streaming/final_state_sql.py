@@ -39,3 +39,11 @@ SELECT f.src_file, f.src_pos, f.mix_sid AS identifier, f.vendor.mix_sid AS vendo
        if(status = 'timed_out', NULL, greatest(f.landed_at, v.landed_at)) AS released_at,
        if(status = 'timed_out', NULL, v.name) AS vendor_name
 FROM flavor_feed f LEFT JOIN earliest v ON v.mix_sid = f.vendor.mix_sid WHERE {KEPT}"""
+
+STREAM_PAGE_LEDGER = f"""
+WITH {PAGES}
+SELECT 2 AS data_supplier_id, landed_at::DATE AS day, src_file,
+       coalesce(len(elements), 0) AS records,
+       CASE WHEN content IS NULL THEN 'unreadable'
+            WHEN elements IS NULL THEN 'not_array' END AS fault
+FROM page_files WHERE feed = 'flavors'"""

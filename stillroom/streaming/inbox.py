@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.scratch import materialize, write_table
-from stillroom.sources.files import passed_over_files, stream_files
-from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Feed, decode_pages
+from stillroom.scratch import write_table
+from stillroom.sources.listing import Listing, is_passed_over, stream_listing
+from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Feed, decode_pages, list_pages
 from stillroom.sources.versions import Version
 from stillroom.streaming.sinks import StreamStore
 
@@ -25,26 +26,33 @@ class Inbox(StreamStore):
     ) -> None:
         """File the new pages of a folder, also those that Spark's streams do not deliver."""
 
-        def file_by_day(files: DataFrame, base: Version) -> dict[str, list[str]]:
-            pages = decode_pages(_with_landing_day(files, landing_log), FLAVOR_RECORD, keep=["day"])
-            delivery = self.new_folder()
+        def dated(files: DataFrame) -> Listing:
+            return Listing.of(folder, _with_landing_day(files, landing_log))
+
+        def file_by_day(files: Listing, base: Version) -> dict[str, list[str]]:
+            pages, delivery = decode_pages(files, FLAVOR_RECORD, keep=["day"]), self.new_folder()
             days = write_table(pages, delivery, ["day"]).select("day").distinct().collect()
             names = [row.day.isoformat() for row in days]
             return {day: [*base.folders.get(day, ()), f"{delivery}/day={day}"] for day in names}
 
         def file_batch(files: DataFrame, number: int, base: Version) -> None:
-            self.commit(base, file_by_day(files, base), {"batch": number})
+            self.commit(base, file_by_day(dated(files), base), {"batch": number})
 
-        self.follow(stream_files(self.spark, folder, PAGE_PATTERN, files_per_batch), file_batch)
+        passed_over = list_pages(self.spark, folder).files.filter(is_passed_over())
+        if not self.identity():
+            self.commit(self.latest(), {}, {"identity": uuid.uuid4().hex})
+        self.follow(stream_listing(self.spark, folder, PAGE_PATTERN, files_per_batch), file_batch)
         base = self.latest()
         seen = self.table(base, _PASSED_OVER, "file_name string")
-        passed_over = passed_over_files(self.spark, folder, PAGE_PATTERN)
-        new = materialize(passed_over.join(seen, "file_name", "left_anti"))
-        if not new.isEmpty():
-            names = self.write({_PASSED_OVER: new.select("file_name")}).values()
-            noted = {_PASSED_OVER: [*base.folders.get(_PASSED_OVER, ()), *names]}
+        new = dated(passed_over.join(seen, "file_name", "left_anti"))
+        if new.count:
+            noted = self.write_changes(base, {}, {_PASSED_OVER: new.files.select("file_name")})
             self.commit(base, file_by_day(new, base) | noted)
 
+    def identity(self) -> str | None:
+        """What tells this inbox from any other, also from a later one in the same place."""
+        return self.latest().notes.get("identity")
+
     def deliveries(self) -> dict[date, int]:
         """How often each day has gained pages. No record is read for this."""
         tables = sorted(self.latest().folders.items())

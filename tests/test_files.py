@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from stillroom.session import settings
-from stillroom.sources.files import read_files, write_files, write_lines
+from stillroom.sources.files import write_files, write_lines
 from stillroom.sources.lines import number_lines, scan_lines
-from tests.builders import table
+from stillroom.sources.listing import list_files
+from tests.builders import table, write_folder
 
 FILES = "file_path string, body string"
 
@@ -19,10 +21,31 @@ def test_files_survive_a_round_trip_under_their_exact_names(spark, tmp_path):
     bodies = {"a.txt": "é\r\n🍓", "empty": "", "_under": "1", ".dot": "2", "b %41+.gz": "plain"}
     write_files(table(spark, [*bodies.items(), ("deeper/c.txt", "3")], FILES), str(folder))
 
-    assert dict(read_files(spark, str(folder)).select("file_name", "body").collect()) == bodies
+    read = list_files(spark, str(folder)).bodies()
+    assert dict(read.select("file_name", "body").collect()) == bodies
     assert {path.name for path in folder.iterdir()} == {*bodies, "deeper"}
 
 
+def test_a_folder_is_listed_once_and_all_its_files_are_shared_among_tasks(spark, tmp_path):
+    names = [f"{prefix}{n}.json" for prefix in ("_", ".", "p") for n in range(60)]
+    listing = list_files(spark, write_folder(tmp_path, dict.fromkeys(names, "[]")), "*.json")
+    write_folder(tmp_path, {"landed later.json": "[]"})
+    read = listing.bodies().select("file_name", F.spark_partition_id().alias("task")).collect()
+
+    assert (listing.count, listing.total_bytes) == (180, 360)
+    assert sorted(row.file_name for row in read) == sorted(names)
+    assert len({row.task for row in read if row.file_name.startswith("_")}) == listing.tasks > 1
+
+
+def test_a_single_file_is_listed_under_any_name(spark, tmp_path):
+    write_folder(tmp_path, {"a[1]*.txt": "one", "a1.txt": "other"})
+    assert [row.body for row in list_files(spark, f"{tmp_path}/a[1]*.txt").bodies().collect()] == [
+        "one"
+    ]
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{tmp_path}/nowhere")
+
+
 def test_a_task_that_dies_half_way_is_simply_run_again(spark, tmp_path):
     def die_once(batches):
         for number, batch in enumerate(batches):

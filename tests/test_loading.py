@@ -151,6 +151,18 @@ def test_a_repaired_download_is_ready_for_import(spark, download, tmp_path):
     assert loaded == {("f1", "Fig"): 1, ("f9", "Sloe"): 1}
 
 
+def test_a_repair_takes_a_prefix_and_names_the_files_it_ignores(spark, tmp_path, capsys):
+    pages = {"flavors/p.1.json": [flavor("f1", "v1", "Fig")], "flavors/stray.json": [{}]}
+    latest = write_folder(tmp_path / "latest", pages)
+    earlier = write_folder(tmp_path / "earlier", {"flavors/p.1.json": [flavor("f1", "v1", "Old")]})
+    options = ["--flavors", 1, "--prefix", "p."]
+    assert command(spark, "repair-download", latest, earlier, tmp_path, *options) == 0
+
+    assert [row["name"] for row in read_rows(tmp_path, "flavor_feed")] == ["Fig"]
+    assert [row["src_file"] for row in read_rows(tmp_path, "ignored_files")] == ["stray.json"]
+    assert "stray.json" in capsys.readouterr().out
+
+
 def test_tidying_keeps_the_previous_version_readable(spark, tmp_path):
     links = [(1, 2, "v1"), (1, 2, "v1"), (9, 2, "dangling")]
     catalog = write_tables(tmp_path, vendor=[(1, "Alder", None, "ALD")], vendor_identifier=links)

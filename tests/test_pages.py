@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import shutil
+from random import Random
+
 import pytest
 
+from stillroom.sources import pages as page_source
+from stillroom.sources.folders import Folder
+from stillroom.sources.json_pieces import cut_pieces
 from stillroom.sources.page_audit import audit_pages
-from stillroom.sources.pages import BadPage, Download, decode_pages, parse_pages, read_json_pages
+from stillroom.sources.pages import (
+    BadPage,
+    Download,
+    IncompleteFeed,
+    decode_pages,
+    list_pages,
+    parse_pages,
+    read_json_pages,
+    write_json_pages,
+)
 from tests.builders import rows_of, table, write_folder
 
 FILES = "file_name string, body string"
@@ -45,11 +61,13 @@ def test_ids_are_json_integers_of_64_bits(spark):
     assert decoded(spark, expected, "bigint") == expected
 
 
-def test_a_page_must_be_exactly_one_array(spark):
+@pytest.mark.parametrize("max_whole_bytes", [0, 1000])
+def test_a_page_must_be_exactly_one_array(spark, monkeypatch, max_whole_bytes):
+    monkeypatch.setattr(page_source, "MAX_WHOLE_PAGE_BYTES", max_whole_bytes)
     expected = {
         **dict.fromkeys(["[]", " [1]\n", '[{"a": 1, "a": 2}]']),
         **dict.fromkeys(["null", '"[1]"', '{"error": 1}'], "not_array"),
-        **dict.fromkeys(["", "[1", '["a', "[1,]"], "unreadable"),
+        **dict.fromkeys(["", "[1", '["a', "[1,]", "['a']", "[NaN]"], "unreadable"),
         **dict.fromkeys(["[1] x", "[1]]", "[1][2]", "[1],[2]", '[1],"end of page"'], "unreadable"),
     }
     pages = parse_pages(table(spark, [(body, body) for body in expected], FILES))
@@ -95,3 +113,97 @@ def test_an_audit_covers_all_expected_pages(spark, folder, tmp_path):
 def test_each_feed_is_audited_against_its_own_plan(spark, folder, tmp_path):
     audit = audit_pages(Download(spark, str(tmp_path)).pages(), {"flavors": 12, "vendors": 2})
     assert rows_of(audit.filter("status = 'missing'"), "feed") == {("flavors",): 7, ("vendors",): 2}
+
+
+def awkward_bodies(rng: Random) -> list[str]:
+    """Pages whose strings look like structure, each also cut off and with one character changed."""
+
+    def text() -> str:
+        return "".join(rng.choices(['"', "\\", "\\" * 30, ",", "]", "[", "}", "{", " ", "é🍓"], k=8))
+
+    def record() -> object:
+        return rng.choice([{"text": text(), "more": [[text(), 1], {"a": None}]}] * 3 + [text(), []])
+
+    values = [[record() for _ in range(rng.randrange(8))] for _ in range(40)]
+    values += [{f"{text()}{n}": record() for n in range(5)} for _ in range(5)] + [text() * 5]
+    whole = [json.dumps(v, indent=rng.choice([None, 3]), ensure_ascii=False) for v in values]
+    places = [(body, rng.randrange(len(body))) for body in whole * 2]
+    changed = [body[:at] + rng.choice(',]["} ') + body[at + 1 :] for body, at in places]
+    pad, items = " " * 60, ", ".join(["1"] * 40)
+    padded = [f"{pad}[{items}]{pad}", f"[{pad}]", pad, f"[{items},{pad}]", f"[{pad},{items}]"]
+    doubled = [f"[{items},{pad},{items}]", f"[{items}],[{items}]", f"[{items}][{items}]"]
+    return [*whole, *(body[:at] for body, at in places), *changed, *padded, *doubled]
+
+
+def decoded_by_python(name: str, body: str) -> list[tuple]:
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return [(name, None, None, "unreadable")]
+    if not isinstance(value, list):
+        return [(name, None, None, "not_array")]
+    texts = [element.get("text") if isinstance(element, dict) else None for element in value]
+    return [(name, n, text, None) for n, text in enumerate(texts)] or [(name, None, None, None)]
+
+
+def test_pages_give_the_same_records_wherever_they_are_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_source, "MAX_WHOLE_PAGE_BYTES", 23)
+    bodies = {f"page{n}.json": body for n, body in enumerate(awkward_bodies(Random(1)))}
+    expected = {row: 1 for page in bodies.items() for row in decoded_by_python(*page)}
+    folder = write_folder(tmp_path / "flavors", bodies)
+
+    assert rows_of(read_json_pages(spark, folder, "text string").rows) == expected
+    assert rows_of(decode_pages(table(spark, [*bodies.items()], FILES), "text string")) == expected
+    counted = Download(spark, str(tmp_path)).pages().agg({"records": "sum"}).first()[0]
+    assert counted == sum(position is not None for _, position, *_ in expected)
+
+
+def test_a_page_beyond_the_largest_variant_is_read_by_many_tasks(spark, tmp_path):
+    body = json.dumps([{"n": n, "notes": "x, " * 3500} for n in range(14_000)])
+    folder = write_folder(tmp_path, {"whole.json": body, "cut.json": body[: 20 << 20]})
+    assert len(body) > 140 << 20
+
+    feed = read_json_pages(spark, folder, "n bigint")
+    assert sorted(feed.records().collect()) == [("whole.json", n, n) for n in range(14_000)]
+    assert feed.bad_pages().collect() == [("cut.json", "unreadable")]
+    pieces = cut_pieces(list_pages(spark, folder), 8 << 20).collect()
+    assert max(piece.end - piece.start for piece in pieces) < 9 << 20
+
+
+def export(spark, location: str, n_records: int) -> None:
+    with Folder(spark, location).replacing("flavors") as path:
+        write_json_pages(spark.range(n_records), path, ["id"], page_size=2)
+
+
+def test_an_export_that_stops_between_its_renames_is_noticed(spark, tmp_path):
+    download, move = Download(spark, str(tmp_path)), Folder.move
+
+    def stop_before_the_last(self, name: str, new_name: str) -> None:
+        if new_name == "flavors":
+            raise OSError("made-up power cut")
+        move(self, name, new_name)
+
+    export(spark, download.folder, 5)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move", stop_before_the_last)
+        export(spark, download.folder, 3)
+    for read in (download.flavors, download.pages):
+        with pytest.raises(IncompleteFeed, match="has not ended"):
+            read()
+
+    export(spark, download.folder, 3)
+    assert download.flavors().records().count() == 3
+    assert download.vendors().records().isEmpty()
+
+
+def test_an_export_that_is_partly_copied_or_replaced_is_refused(spark, tmp_path, monkeypatch):
+    export(spark, str(tmp_path), 5)
+    for lost, complaint in [("page2.json", "has 2 pages"), ("_COMPLETE", "has not ended")]:
+        without = shutil.ignore_patterns(lost)
+        copy = shutil.copytree(tmp_path / "flavors", tmp_path / f"no {lost}", ignore=without)
+        with pytest.raises(IncompleteFeed, match=complaint):
+            read_json_pages(spark, str(copy), "id bigint")
+
+    monkeypatch.setattr(page_source, "decode_feed", lambda *_: export(spark, str(tmp_path), 5))
+    with pytest.raises(IncompleteFeed, match="exported again"):
+        Download(spark, str(tmp_path)).flavors()

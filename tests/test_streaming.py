@@ -10,12 +10,14 @@ from random import Random
 
 import pytest
 
+from stillroom.loading import PendingImport
 from stillroom.plans.downloads_sql import PAGES
 from stillroom.schemas import TABLES
 from stillroom.sources.catalog_store import CatalogStore
 from stillroom.streaming import final_state_sql, sinks
 from stillroom.streaming.daily_import import stream_import_catalog, sync_stream
 from stillroom.streaming.flavor_records import stream_flavor_updates, stream_new_flavors
+from stillroom.streaming.ledger import Ledger
 from stillroom.streaming.page_monitor import stream_page_monitor
 from stillroom.streaming.vendor_wait import stream_vendor_wait
 from tests.builders import add_rows, flavor, rows_of, table, vendor, write_folder, write_tables
@@ -112,13 +114,22 @@ class Landing:
         path = Path(write_folder(self.folder / "feeds/flavors", {page: body}), page)
         os.utime(path, (datetime(2024, 3, day, tzinfo=UTC).timestamp(),) * 2)
 
-    def run(self, today: int) -> list:
-        feeds, progress = str(self.folder / "feeds"), str(self.folder / "progress")
-        location, day = self.store.location, date(2024, 3, today)
-        return sync_stream(self.spark, feeds, location, progress, today=day)
+    def run(self, today: int, progress: str = "progress") -> list:
+        locations = str(self.folder / "feeds"), self.store.location, str(self.folder / progress)
+        return sync_stream(self.spark, *locations, today=date(2024, 3, today))
 
-    def names(self) -> dict[int, str]:
-        return dict(self.store.read().flavor.select("id", "name").collect())
+    def names(self, version: int | None = None) -> dict[int, str]:
+        catalog = self.store.read(version and self.store.version(version))
+        return dict(catalog.flavor.select("id", "name").collect())
+
+    def correct(self, old_name: str, new_name: str) -> None:
+        """Publish a change as another job would."""
+        flavors = self.store.read().flavor.replace(old_name, new_name, "name")
+        self.store.publish(self.store.latest(), {"flavor": flavors})
+
+    def applied(self) -> list[str]:
+        entries = Ledger(self.store, self.store.latest()).entries()
+        return sorted(row.src_file for row in entries.collect())
 
 
 def test_a_page_belongs_to_the_day_it_landed_however_late_it_is_seen(spark, tmp_path):
@@ -142,6 +153,10 @@ def test_a_page_belongs_to_the_day_it_landed_however_late_it_is_seen(spark, tmp_
     assert sorted(links.collect()) == [("f1", 2), ("f3", 2), ("f4", 3), ("f5", 1)]
     bad_pages = pages.store.table(first_day.version, "bad_pages", "src_file string")
     assert bad_pages.collect() == [("page5.json",)]
+    assert pages.applied() == ["_page4.json", *(f"page{n}.json" for n in (1, 2, 3, 5))]
+    # The two days and then their redo, which readers get in one step.
+    assert pages.store.latest().number == 3
+    assert [sorted(pages.names(n).values()) for n in (1, 2)] == [["Fig"], ["Fig", "Haw"]]
 
 
 def test_a_late_page_does_not_undo_what_another_job_published(spark, tmp_path):
@@ -150,6 +165,30 @@ def test_a_late_page_does_not_undo_what_another_job_published(spark, tmp_path):
     pages.run(today=5)
     by_hand = table(spark, [(50, 1, "By Hand")], TABLES["flavor"])
     pages.store.publish(pages.store.latest(), {}, additions={"flavor": by_hand})
+    pages.correct("Fig", "Black Fig")
     pages.land("page1.json", 4, [flavor("f1", "v1", "Haw")])
     pages.run(today=5)
-    assert pages.names() == {1: "Fig", 50: "By Hand", 51: "Haw"}
+    assert pages.names() == {1: "Black Fig", 50: "By Hand", 51: "Haw"}
+
+    # This page is loaded together with the late one before it, but not with the first.
+    pages.land("page0.json", 4, [flavor("f0", "v1", "Sloe")])
+    pages.run(today=5)
+    assert pages.run(today=5, progress="progress after a loss") == []
+    assert pages.names() == {1: "Black Fig", 50: "By Hand", 51: "Sloe", 52: "Haw"}
+    assert pages.applied() == ["page0.json", "page1.json", "page2.json"]
+
+
+def test_a_redo_gives_way_to_a_job_that_publishes_meanwhile(spark, tmp_path, monkeypatch):
+    pages, publish = Landing(spark, tmp_path), PendingImport.publish
+    pages.land("page2.json", 4, [flavor("f2", "v1", "Fig")])
+    pages.run(today=5)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        pages.correct("Fig", "Black Fig")
+        return publish(*arguments)
+
+    monkeypatch.setattr(PendingImport, "publish", overtaken)
+    pages.land("page1.json", 4, [flavor("f1", "v1", "Haw")])
+    assert len(pages.run(today=5)) == 1
+    assert pages.names() == {1: "Black Fig", 2: "Haw"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stillroom.scratch import materialize, shared_root
 from stillroom.sources import versions
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
-from stillroom.sources.versions import VersionConflict, VersionedFolder
+from stillroom.sources.versions import VersionConflict, VersionedFolder, retrying
 
 
 def sizes(folder: VersionedFolder, version=None) -> list[int]:
@@ -40,6 +41,16 @@ def test_additions_are_written_alone_until_there_are_too_many(spark, tmp_path, m
         assert (sizes(folder), len(version.folders["a"])) == ([size, 0], folders)
 
 
+def test_small_additions_are_folded_without_the_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
+    folder = VersionedFolder(spark, str(tmp_path))
+    first = folder.publish(folder.latest(), {"a": spark.range(50_000)})
+    for _ in range(3):
+        last = folder.publish(folder.latest(), {}, additions={"a": spark.range(1)})
+    assert sizes(folder) == [50_003, 0]
+    assert last.folders["a"][:-1] == first.folders["a"]
+
+
 def test_a_copy_of_a_location_reads_its_own_files(spark, tmp_path):
     original = VersionedFolder(spark, str(tmp_path / "original"))
     original.publish(original.latest(), {"a": spark.range(1)})
@@ -57,6 +68,17 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert folder.latest().notes == {"writer": "first"}
 
 
+def test_writers_that_commit_at_the_same_moment_lose_nothing(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+
+    def add(name: str) -> None:
+        retrying(lambda: folder.commit(folder.latest(), {name: ["somewhere"]}), max_attempts=40)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(add, map(str, range(40))))
+    assert folder.latest().number == len(folder.latest().folders) == 40
+
+
 def test_the_latest_version_carries_over_what_it_did_not_change(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     for number in range(1, 20):
