@@ -1,4 +1,4 @@
-"""The look of ordinary text in each language, learnt from a corpus, and the distance from it."""
+"""The look of ordinary text, in general and in each language of a corpus, and distances from it."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stillroom.llm.arrays import ranges
 from stillroom.llm.corpus import whole_text
 from stillroom.llm.tasks import Batches, Columns, map_partitions, sliced
 from stillroom.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
@@ -24,6 +25,22 @@ MAX_LANGUAGES = 10_000
 _SHARE_STEPS = 2000
 _SLICE_BYTES = 1 << 20
 
+# The usual shares of character classes in prose, with caseless letters counted as lower case.
+_PROSE_CLASSES = {
+    "lower": 0.78,
+    "space": 0.155,
+    "punctuation": 0.027,
+    "upper": 0.025,
+    "digit": 0.005,
+    "line_feed": 0.004,
+    "other": 0.003,
+    "exclamation": 0.001,
+}
+# The usual shares of a language's eight commonest words, by Zipf's law.
+_PROSE_WORDS = 0.1 / (np.arange(1, 9) + 0.7)
+# A reference learnt from this many texts is trusted half-way for texts of another label.
+_HALF_TRUST_TEXTS = 4
+
 _OBSERVATIONS = pa.schema(
     {
         "lang": pa.string(),
@@ -37,17 +54,22 @@ _OBSERVATIONS = pa.schema(
 
 @dataclass(frozen=True)
 class Reference:
-    """The two histograms of a language.
+    """The two histograms of a language, learnt from ``n_texts``.
 
     The last of ``word_shares`` is that of all other words. The one before it, always 0, is that of
     words which are punctuation alone.
     """
 
-    lang: str | None
+    lang: str
+    n_texts: int
     class_shares: np.ndarray
     common_words: list[str]
     word_shares: np.ndarray
 
+    @property
+    def trust(self) -> float:
+        return self.n_texts / (self.n_texts + _HALF_TRUST_TEXTS)
+
     def character_distance(self, texts: TextStatistics) -> np.ndarray:
         return jensen_shannon_distance(texts.class_counts, self.class_shares)
 
@@ -60,6 +82,34 @@ class Reference:
         return jensen_shannon_distance(counts, self.word_shares)
 
 
+def prose_character_distance(texts: TextStatistics) -> np.ndarray:
+    """From the character classes of prose in any language."""
+    counts = texts.class_counts.copy()
+    lower, caseless = map(CHARACTER_CLASSES.index, ("lower", "caseless"))
+    counts[:, lower], counts[:, caseless] = counts[:, lower] + counts[:, caseless], 0
+    shares = np.array([_PROSE_CLASSES.get(name, 0) for name in CHARACTER_CLASSES])
+    return jensen_shannon_distance(counts, shares)
+
+
+def prose_word_distance(texts: TextStatistics) -> np.ndarray:
+    """From the common words of prose in any language: by rank, those a text repeats most."""
+    n_texts, n_ranks = len(texts.n_words), len(_PROSE_WORDS)
+    uses, counts = np.unique(texts.text_of_word << 32 | texts.word_codes, return_counts=True)
+    text, counts = uses[counts > 1] >> 32, counts[counts > 1]
+    counts = counts[np.lexsort([-counts, text])]
+    rank = ranges(np.zeros(n_texts, np.int64), np.bincount(text, minlength=n_texts))
+    histograms, is_common = np.zeros((n_texts, n_ranks + 1), np.int64), rank < n_ranks
+    histograms[text[is_common], rank[is_common]] = counts[is_common]
+    histograms[:, -1] = texts.n_words - histograms.sum(axis=1)
+    return jensen_shannon_distance(histograms, np.append(_PROSE_WORDS, 1 - _PROSE_WORDS.sum()))
+
+
+def language_of(documents: DataFrame) -> Column:
+    """The label ``lang`` without regard to case and padding; null if it is blank or absent."""
+    given = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return F.nullif(F.lower(F.trim(given.cast("string"))), F.lit("")).alias("lang")
+
+
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """From each row of ``counts`` to the shares in ``reference``: 0 if alike, 1 if disjoint."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -76,9 +126,8 @@ def fit_references(
     documents: DataFrame,
     is_usable: Callable[[TextStatistics], np.ndarray],
     common_words: int = 32,
-    min_words: int = 2000,
 ) -> list[Reference]:
-    """A reference for each ``lang``, null included, whose usable texts have ``min_words`` in all.
+    """A reference for each language that has usable texts, however few.
 
     The share of a character class is its median over those texts, which junk among them hardly
     moves. Word shares come from exact counts, summed within each task before the shuffle.
@@ -87,16 +136,16 @@ def fit_references(
     def observe(batches: Batches) -> Iterator[Columns]:
         for rows in sliced(batches, "text", _SLICE_BYTES):
             texts = TextStatistics(rows["text"])
-            usable = is_usable(texts)
+            usable = is_usable(texts) & rows["lang"].is_valid().to_numpy(zero_copy_only=False)
             for found in (_class_shares, _word_counts):
                 observed = found(texts, rows["lang"], usable)
                 unused = pa.nulls(len(observed["count"]))
                 yield {name: observed.get(name, unused) for name in _OBSERVATIONS.names}
 
-    texts = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    texts = documents.select(language_of(documents), whole_text().alias("text"))
     grouped = map_partitions(texts, observe, _OBSERVATIONS).groupBy(_OBSERVATIONS.names[:-1])
     totals = materialize(grouped.agg(F.sum("count").alias("count")))
-    languages = _profiles(totals, common_words).filter(F.col("n_words") >= min_words)
+    languages = _profiles(totals, common_words).filter(F.col("n_words") > 0)
     profiles = languages.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(profiles) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, so they cannot be languages.")
@@ -136,22 +185,24 @@ def _profiles(totals: DataFrame, common_words: int) -> DataFrame:
     medians = (
         totals.filter(F.col("word").isNull())
         .groupBy("lang", "character_class")
-        .agg(F.percentile("share", 0.5, F.col("count")).alias("share"))
+        .agg(F.percentile("share", 0.5, F.col("count")).alias("share"), F.sum("count").alias("n"))
     )
     parts = [
         words.select("lang", F.col("count").alias("n_words")),
         common.select("lang", F.struct("word", "count").alias("words")),
-        medians.select("lang", F.struct("character_class", "share").alias("classes")),
+        medians.select("lang", "n", F.struct("character_class", "share").alias("classes")),
     ]
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in ("words", "classes")]
-    return stack(parts).groupBy("lang").agg(F.sum("n_words").alias("n_words"), *lists)
+    sizes = F.max("n").alias("n_texts"), F.sum("n_words").alias("n_words")
+    return stack(parts).groupBy("lang").agg(*sizes, *lists)
 
 
-def _reference(lang: str | None, n_words: int, words: list, classes: list) -> Reference:
+def _reference(lang: str, n_texts: int, n_words: int, words: list, classes: list) -> Reference:
     medians = np.array([share for _, share in classes])
     counts = [count for _, count in words]
     return Reference(
         lang,
+        n_texts,
         medians / max(medians.sum(), 1),
         [*(word for word, _ in words), ""],
         np.array([*counts, 0, n_words - sum(counts)]) / n_words,

@@ -3,20 +3,30 @@
 Prose of one language has a steady mix of character classes and of its commonest words. Lists of
 keywords, shouting, markup and noise do not. A text is kept if both its histograms lie close to the
 reference of some language by the Jensen-Shannon distance, so a wrong label does it no harm.
+
+References are learnt only from texts that look like prose of some language, by the same two
+distances. So junk never becomes the measure of anything, however it is labelled and however much
+of it there is, while a single page of a rare language is enough for a reference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stillroom.llm.corpus import unused_name, whole_text
-from stillroom.llm.language_references import Reference, bare_words, fit_references
+from stillroom.llm.language_references import (
+    Reference,
+    bare_words,
+    fit_references,
+    language_of,
+    prose_character_distance,
+    prose_word_distance,
+)
 from stillroom.llm.tasks import Columns, add_columns
 from stillroom.llm.text_statistics import TextStatistics
 
@@ -52,28 +62,44 @@ class DistanceLimit:
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits that a text must meet."""
+    """The limits that a text must meet, from a language's reference or from prose in general."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     characters: DistanceLimit = DistanceLimit(0.17, noise=14, min_length=200)
     words: DistanceLimit = DistanceLimit(0.3, noise=4, min_length=60)
+    prose_characters: DistanceLimit = DistanceLimit(0.2, noise=14, min_length=200)
+    prose_words: DistanceLimit = DistanceLimit(0.2, noise=2, min_length=60)
 
     def passes_base(self, texts: TextStatistics) -> np.ndarray:
         is_varied = 100 * texts.n_repeat_words <= self.max_repeat_percent * texts.n_words
         return (texts.n_words >= self.min_words) & is_varied
 
+    def from_prose(self, texts: TextStatistics) -> tuple[np.ndarray, np.ndarray]:
+        """The two distances of each text from prose in general, and their limits."""
+        limits = [self.prose_characters.at(texts.n_chars), self.prose_words.at(texts.n_words)]
+        distances = [prose_character_distance(texts), prose_word_distance(texts)]
+        return np.stack(distances), np.stack(limits)
+
+    def is_exemplary(self, texts: TextStatistics) -> np.ndarray:
+        """Whether each text is one to learn a reference from."""
+        return self.passes_base(texts) & np.less_equal(*self.from_prose(texts)).all(axis=0)
+
 
 def judge_quality(
     documents: DataFrame, rules: Rules = Rules(), references: Sequence[Reference] | None = None
 ) -> DataFrame:
-    """Add the columns of ``VERDICTS`` to documents with ``text`` and ``lang``.
+    """Add the columns of ``VERDICTS`` to documents with a ``text``, in place of any so named.
 
     ``base_failed`` marks texts with too few words or too much repetition, null and empty ones among
     them. The distances are those from the closest of ``references``, which by default are learnt
-    from all documents that pass the base rules. A distance is null, and does not count, below its
-    length guard. A text whose language is named but too rare to have a reference is held to the
-    base rules alone. Every row is judged by itself, so repeated rows get the same verdict.
+    from these documents. A distance is null, and does not count, below its length guard. For texts
+    of another label, a reference's limits shrink by its ``trust``, so a few texts clear no others.
+    A text whose ``lang`` is null, absent or without a reference is also held against prose in
+    general.
+
+    Repeated rows get the same verdict, and an empty table stays empty. A text of n words takes
+    n log n steps in one task.
     """
     return _with_verdicts(documents, rules, references, {name: name for name in VERDICTS.names})
 
@@ -93,31 +119,27 @@ def _with_verdicts(
     names: Mapping[str, str],
 ) -> DataFrame:
     if references is None:
-        references = fit_references(documents, rules.passes_base)
+        references = fit_references(documents, rules.is_exemplary)
     shared = documents.sparkSession.sparkContext.broadcast(references)
 
     def judge(texts: pa.Array, langs: pa.Array) -> Columns:
-        verdicts = _judge(TextStatistics(texts), langs.to_pylist(), shared.value, rules)
+        labels = np.array(langs.to_pylist(), object)
+        verdicts = _judge(TextStatistics(texts), labels, shared.value, rules)
         return {name: verdicts[field] for field, name in names.items()}
 
     schema = pa.schema({name: VERDICTS.field(field).type for field, name in names.items()})
-    return add_columns(documents, judge, schema, whole_text(), F.col("lang").cast("string"))
+    return add_columns(documents, judge, schema, whole_text(), language_of(documents))
 
 
 def _judge(
-    texts: TextStatistics, langs: list[str | None], references: Sequence[Reference], rules: Rules
+    texts: TextStatistics, langs: np.ndarray, references: Sequence[Reference], rules: Rules
 ) -> Columns:
-    limits = np.stack([rules.characters.at(texts.n_chars), rules.words.at(texts.n_words)])
-    terms = bare_words(texts.vocabulary)
     # The strain of a text is the larger of its distances, each as a share of its limit.
-    closest, least_strain = np.full(limits.shape, np.nan), np.full(len(langs), np.inf)
-    for reference in references:
-        distances = [reference.character_distance(texts), reference.word_distance(texts, terms)]
-        strain = (distances / limits).max(axis=0)
+    closest, least_strain = np.full((2, len(langs)), np.nan), np.full(len(langs), np.inf)
+    for distances, limits, weight in _comparisons(texts, langs, references, rules):
+        strain = (distances / limits).max(axis=0) / weight
         closest = np.where((strain < least_strain) & np.isfinite(limits), distances, closest)
-        least_strain = np.minimum(strain, least_strain)
-    comparable = {lang for reference in references for lang in (reference.lang, None)}
-    is_unlike = np.array([lang in comparable for lang in langs]) & (least_strain > 1)
+        least_strain = np.fmin(strain, least_strain)
     passes_base = rules.passes_base(texts)
     return {
         "n_words": texts.n_words,
@@ -126,7 +148,22 @@ def _judge(
         "n_dup_lines": texts.n_dup_lines,
         "n_repeat_words": texts.n_repeat_words,
         "base_failed": ~passes_base,
-        "kept": passes_base & ~is_unlike,
+        "kept": passes_base & (least_strain <= 1),
         "character_distance": pa.array(closest[0], from_pandas=True),
         "word_distance": pa.array(closest[1], from_pandas=True),
     }
+
+
+def _comparisons(
+    texts: TextStatistics, langs: np.ndarray, references: Sequence[Reference], rules: Rules
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per reference: the distances, their limits, and how far it counts, NaN for not at all."""
+    limits = np.stack([rules.characters.at(texts.n_chars), rules.words.at(texts.n_words)])
+    terms, has_reference = bare_words(texts.vocabulary), np.zeros(len(langs), bool)
+    for reference in references:
+        is_own = langs == reference.lang
+        has_reference |= is_own
+        distances = [reference.character_distance(texts), reference.word_distance(texts, terms)]
+        yield np.stack(distances), limits, np.where(is_own, 1, reference.trust)
+    if not has_reference.all():
+        yield *rules.from_prose(texts), np.where(has_reference, np.nan, 1)

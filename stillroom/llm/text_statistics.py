@@ -6,6 +6,7 @@ code points.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cache, cached_property
 
 import numpy as np
@@ -104,8 +105,10 @@ def _codes(values: pa.Array) -> np.ndarray:
 @cache
 def _class_table() -> np.ndarray:
     characters = all_characters()
+    # Many scripts write their vowels as marks.
+    marks = [n for n in range(0x300, 0x2000) if unicodedata.category(chr(n)).startswith("M")]
     members = {
-        "caseless": np.strings.isalpha(characters),
+        "caseless": np.append(np.flatnonzero(np.strings.isalpha(characters)), marks),
         "lower": np.strings.islower(characters),
         "upper": np.strings.isupper(characters),
         "digit": np.strings.isdigit(characters),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import statistics
+import string
 import zlib
 from collections import Counter
 from random import Random
@@ -27,6 +29,7 @@ from tests.builders import read_rows, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named, write_corpus
 
 OTHER_COMMON_WORDS = ("der", "die", "und", "zu", "mit", "von")
+RARE = ("ja", "on", "ei", "se", "oli", "kun", "niin")
 
 
 def base_counts(text: str | None) -> tuple:
@@ -58,17 +61,20 @@ def test_base_counts_of_odd_texts(spark):
     judged = judge_quality(with_columns_named(documents(spark, texts), "kept"), references=[])
     found = judged.select(VERDICTS.names).collect()
     assert [row[:6] for row in found] == list(map(base_counts, texts))
-    assert all(row.kept != row.base_failed and row.word_distance is None for row in found)
+    assert not any(row.kept and row.base_failed for row in found)
+    assert [row.kept for row in found[-3:]] == [False, True, True]
+    assert all((row.word_distance is None) == (row.n_words < 60) for row in found)
 
 
 def test_texts_unlike_every_language_go(spark):
     rng = Random(1)
     good = [("en", prose(n, 60 + 20 * n)) for n in range(30)]
     good += [("de", prose(n, 300, OTHER_COMMON_WORDS)) for n in range(10)]
-    good += [("de", prose(40, 300)), (None, prose(41, 300)), ("rare", prose(42, 60).upper())]
+    good += [("de", prose(40, 300)), (None, prose(41, 300)), ("rare", prose(42, 90, RARE))]
     below_word_guard = ("en", prose(43, 55, common=["bo", "ne", "li"]))
     junk = [
         ("en", prose(50, 20_000).upper()),
+        ("rare", prose(42, 60).upper()),
         (None, prose(51, 300).replace(" ", "### ")),
         ("en", " ".join(str(rng.random()) for _ in range(300))),
         ("en", prose(52, 300, common=[f"{a}{b}" for a in "bcdfghjklm" for b in "aeu"])),
@@ -83,6 +89,70 @@ def test_texts_unlike_every_language_go(spark):
     assert rows_of(result, "lang", "text", "kept") == Counter((*row, "own") for row in kept)
 
 
+def numbers(seed: int, count: int) -> str:
+    rng = Random(seed)
+    return " ".join(str(rng.random()) for _ in range(count))
+
+
+def test_junk_goes_under_any_label_and_changes_no_other_verdict(spark):
+    def verdicts(rows: list[tuple]) -> list:
+        judged = judge_quality(table(spark, rows, "lang string, text string").coalesce(2))
+        return judged.select("kept", "character_distance", "word_distance").collect()
+
+    labels = ["en", "EN", "xx", "", None]
+    good = [("en", prose(n, 300)) for n in range(8)] + [("fi", prose(9, 90, RARE))]
+    junk = [(lang, text) for lang in labels for text in (numbers(1, 300), prose(9, 300).upper())]
+    before = verdicts(good + junk)
+    assert [row.kept for row in before] == [True] * len(good) + [False] * len(junk)
+    more_junk = [(lang, numbers(n, 2500)) for lang in (None, "fi", "zz") for n in range(9)]
+    assert verdicts(good + junk + more_junk)[: len(before)] == before
+
+
+def test_distances_and_verdicts_match_plain_python(spark):
+    def distance(one: dict, other: dict) -> float:
+        p, q = ({k: v / sum(side.values()) for k, v in side.items() if v} for side in (one, other))
+        middle = {key: (p.get(key, 0) + q.get(key, 0)) / 2 for key in p | q}
+        return math.sqrt(sum(v * math.log2(v / middle[k]) for k, v in [*p.items(), *q.items()]) / 2)
+
+    def classes(text: str) -> dict:
+        kinds = Counter("a" if c.islower() else "A" if c.isupper() else c for c in text)
+        return {kind: kinds[kind] / len(text) for kind in "aA .\n"}
+
+    def words(text: str, common: list | None = None) -> Counter:
+        bare = (word.strip(string.punctuation).lower() for word in text.split())
+        return Counter(word if common is None or word in common else None for word in bare)
+
+    corpus = {
+        "en": [prose(n, 150 + 40 * n) for n in range(12)] + [prose(20, 100, RARE)],
+        "de": [prose(n, 400, OTHER_COMMON_WORDS) for n in range(4)] + [prose(21, 100)],
+    }
+    references = {}
+    for lang, texts in corpus.items():
+        counts, shares = words(" ".join(texts)), list(map(classes, texts))
+        common = sorted(counts, key=lambda word: (-counts[word], word))[:32]
+        medians = {k: statistics.median(round(2000 * own[k]) for own in shares) for k in shares[0]}
+        references[lang] = medians, common, words(" ".join(texts), common)
+
+    rows = [(lang, text) for lang, texts in corpus.items() for text in texts]
+    found = judge_quality(table(spark, rows, "lang string, text string")).collect()
+    for row in found:
+        limits = math.sqrt(0.17**2 + 14 / len(row.text)), math.sqrt(0.3**2 + 4 / row.n_words)
+        options = []
+        for lang, (medians, common, counts) in references.items():
+            own = distance(classes(row.text), medians), distance(words(row.text, common), counts)
+            trust = 1 if lang == row.lang else len(corpus[lang]) / (len(corpus[lang]) + 4)
+            options.append((max(d / limit for d, limit in zip(own, limits)) / trust, own))
+        strain, closest = min(options)
+        assert (row.character_distance, row.word_distance) == pytest.approx(closest)
+        assert row.kept == (strain <= 1)
+    assert [row.text for row in found if not row.kept] == [corpus["en"][-1]]
+
+
+def test_texts_need_no_language_column(spark):
+    rows = table(spark, [(prose(1, 300),), (numbers(1, 300),)], "text string")
+    assert drop_low_quality(rows).collect() == [(prose(1, 300),)]
+
+
 def test_the_rules_agree_with_the_labels_of_the_sample(spark, sample):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample).collect()}
     expected = {row["doc_id"]: base_counts(row["text"]) for row in read_rows(sample, "documents")}
