@@ -2,7 +2,7 @@
 
 Texts are compared without regard to case, punctuation and spacing; ``qgram_search.Tolerance`` says
 how long a quote must be and how much may differ beyond that. The benchmark is broadcast in blocks
-of bounded size and searched inside the tasks that read the documents, which are never shuffled.
+of bounded size and searched inside the tasks that read the documents.
 """
 
 from __future__ import annotations
@@ -13,55 +13,75 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.llm.arrays import as_lists
 from stillroom.llm.corpus import unused_name, whole_text
-from stillroom.llm.qgram_search import PassageIndex, Tolerance
+from stillroom.llm.qgram_search import PassageIndex, Tolerance, is_telling
 from stillroom.llm.tasks import Columns, add_columns
-from stillroom.scratch import LoopState
+from stillroom.operators.keys import lookup, stack
+from stillroom.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
+# The bounds on a block of the benchmark. Building its index takes about 64 times its size.
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 
-_LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int64()})
+_LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int64(), "is_telling": pa.bool_()})
 
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     column: str = "leaks",
 ) -> DataFrame:
-    """Add ``column``: each benchmark item of which the whole ``text`` holds a passage.
+    """Add or replace ``column``: each benchmark item of which the whole ``text`` holds a passage.
 
-    Its entries give the ``item_id`` and the fewest ``edits`` of any passage, in ascending order.
-    Null and empty texts match nothing, on either side, and so does an empty benchmark. A repeated
-    item is listed once. Every document row is searched by itself, so rows may repeat and other
-    columns may be null. A benchmark above ``block_bytes`` takes one pass over the documents for
-    each block, with the same result.
+    Its entries give the ``item_id``, the fewest ``edits`` of any passage and whether the item
+    ``is_telling``, in ascending order. Texts without a letter or digit, null ones among them, match
+    nothing, on either side. A repeated item is listed once. Every document row is searched by
+    itself, in time linear in its length and its hits, so rows may repeat and other columns may be
+    null. An empty benchmark gives no leaks, and no documents give no rows.
+
+    A benchmark above ``block_bytes``, by default what a task has memory for, gives the same result.
+    The documents are then read once per block, only the hits are stored, and those are joined back.
     """
-    spark, found, state = documents.sparkSession, unused_name(), LoopState()
-    schema = pa.schema({found: pa.list_(_LEAK)})
-    searched = documents.withColumn(column, F.array())
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        # Writing between blocks keeps a task from holding more than one index.
-        earlier = state.advance(searched) if number else searched
-        search = _BlockSearch(spark.sparkContext.broadcast(items), tolerance, found)
-        leaks = F.sort_array(F.array_union(column, found))
-        searched = add_columns(earlier, search, schema, whole_text())
-        searched = searched.withColumn(column, leaks).drop(found)
-    return searched
+    spark = documents.sparkSession
+    blocks = list(_blocks(benchmark, block_bytes or _affordable_bytes(spark)))
+
+    def search(rows: DataFrame, items: Broadcast[pa.Table], name: str) -> DataFrame:
+        schema = pa.schema({name: pa.list_(_LEAK)})
+        return add_columns(rows, _BlockSearch(items, tolerance, name), schema, whole_text())
+
+    if len(blocks) == 1:
+        searched = search(documents, spark.sparkContext.broadcast(blocks[0].toArrow()), column)
+        return searched.withColumn(column, F.sort_array(F.array_distinct(column)))
+    key, found, hits = unused_name(), unused_name(), []
+    digest = F.sha2(whole_text(), 256).alias(key)
+    for block in blocks:
+        items = spark.sparkContext.broadcast(block.toArrow())
+        leaking = search(documents.select("text"), items, found).filter(F.size(found) > 0)
+        hits.append(materialize(leaking.select(digest, found).distinct()))
+        items.destroy()
+    entries = stack(hits).select(key, F.explode(found).alias(found)).groupBy(key)
+    leaks = materialize(entries.agg(F.sort_array(F.collect_set(found)).alias(found)))
+    joined = lookup(documents.select("*", digest), leaks, [key])
+    return joined.withColumn(column, F.coalesce(found, F.array())).drop(key, found)
+
+
+def telling(leaks: Column | str) -> Column:
+    """The entries of ``find_leaks`` that chance does not explain."""
+    return F.filter(leaks, lambda leak: leak["is_telling"])
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with their columns as they were."""
+    """The rows in which ``find_leaks`` finds nothing telling, with their columns as they were."""
     leaks = unused_name()
     searched = find_leaks(documents, benchmark, tolerance, column=leaks)
-    return searched.filter(F.size(leaks) == 0).drop(leaks)
+    return searched.filter(F.size(telling(leaks)) == 0).drop(leaks)
 
 
 class _BlockSearch:
@@ -71,26 +91,36 @@ class _BlockSearch:
         self._items, self._tolerance, self._column = items, tolerance, column
 
     @cached_property
-    def _index(self) -> PassageIndex:
-        return PassageIndex(self._items.value["text"].combine_chunks(), self._tolerance)
+    def _index(self) -> tuple[PassageIndex, np.ndarray]:
+        items = self._items.value["text"].combine_chunks()
+        return PassageIndex(items, self._tolerance), is_telling(items, self._tolerance)
 
     def __call__(self, texts: pa.Array) -> Columns:
-        text, item, edits = self._index.search(texts).T
+        index, tells = self._index
+        text, item, edits = index.search(texts).T
         item_ids = self._items.value["item_id"].take(item).combine_chunks()
-        leaks = pa.StructArray.from_arrays([item_ids, edits], fields=list(_LEAK))
+        leaks = pa.StructArray.from_arrays([item_ids, edits, tells[item]], fields=list(_LEAK))
         return {self._column: as_lists(leaks, np.bincount(text, minlength=len(texts)))}
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _affordable_bytes(spark: SparkSession) -> int:
+    """A block whose index takes a quarter of a task's share of its executor's memory."""
+    context = spark.sparkContext
+    cores = int(context.getConf().get("spark.executor.cores", str(context.defaultParallelism)))
+    task_bytes = (context._jsc.sc().executorMemory() << 20) // cores
+    return min(max(task_bytes // (4 * 64), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     """Halve the items by their hash until each block is measured to fit, or is a single item."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = F.coalesce(F.sum(F.octet_length("text") + 8), F.lit(0))
 
-    def split(remainder: int, modulus: int) -> Iterator[pa.Table]:
+    def split(remainder: int, modulus: int) -> Iterator[DataFrame]:
         block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(modulus)) == remainder)
         n_bytes, n_items = block.agg(size, F.count("*")).first()
         if n_bytes <= block_bytes or n_items == 1:
-            yield block.toArrow()
+            yield block
         else:
             yield from split(remainder, 2 * modulus)
             yield from split(remainder + modulus, 2 * modulus)

@@ -22,6 +22,7 @@ from stillroom.llm.arrays import (
     all_characters,
     bounded_slices,
     flat_code_points,
+    offsets_of,
     owners,
     ranges,
     run_starts,
@@ -32,6 +33,15 @@ _ALIGNMENTS_PER_STEP = 1 << 12
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _MAX_SLOT_BITS = 24
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
+# The code points of scripts without spaces between words: Thai and Lao, Myanmar, Khmer, and CJK.
+_UNSPACED = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x2E80, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+)
 
 
 @dataclass(frozen=True)
@@ -39,29 +49,35 @@ class Tolerance:
     """What counts as a passage of an item, and as an occurrence of it.
 
     An item is cut into passages of ``passage_chars``, one every ``stride_chars`` and one at its
-    end. A shorter item is one passage, and one under ``min_chars`` is no evidence and is not
-    searched. A passage may occur with ``edit_percent`` of its length in insertions, deletions and
-    replacements.
+    end. A shorter item is one passage. A passage may occur with ``edit_percent`` of its length in
+    insertions, deletions and replacements. In an item under ``exact_below`` characters any edit may
+    change the sense, so it must occur as it is, and as whole words.
+
+    Such an item with fewer than ``min_words`` words is searched like any other, but is not
+    *telling*: clean texts hold it by chance. Two characters of an unspaced script count as a word.
     """
 
     passage_chars: int = 100
     stride_chars: int = 10
-    min_chars: int = 32
+    exact_below: int = 32
     edit_percent: int = 10
     gram_chars: int = 8
+    min_words: int = 3
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if min(len(lengths), self.stride_chars, self.gram_chars) < 1:
-            raise ValueError("Lengths must be positive, and passages at least min_chars long.")
-        if self.shared_grams(lengths).min() < 1:
+        if min(self.stride_chars, self.gram_chars) < 1 or self.passage_chars < self.exact_below:
+            raise ValueError("Lengths must be positive, and passages at least exact_below long.")
+        if self.shared_grams(np.arange(1, self.passage_chars + 1)).min() < 1:
             raise ValueError("So many edits may spoil every q-gram; choose a lower gram_chars.")
 
     def edits(self, length: int | np.ndarray) -> int | np.ndarray:
-        return length * self.edit_percent // 100
+        return (length >= self.exact_below) * (length * self.edit_percent // 100)
+
+    def gram_size(self, length: np.ndarray) -> np.ndarray:
+        return np.minimum(length, self.gram_chars)
 
     def shared_grams(self, length: np.ndarray) -> np.ndarray:
-        return length + 1 - (self.edits(length) + 1) * self.gram_chars
+        return length + 1 - (self.edits(length) + 1) * self.gram_size(length)
 
 
 class Texts(NamedTuple):
@@ -92,17 +108,45 @@ def normalize(texts: pa.Array) -> Texts:
     return _without(spaced, last[spaced.characters[last] == ord(" ")])
 
 
+def is_telling(items: pa.Array, tolerance: Tolerance) -> np.ndarray:
+    characters, offsets = normalize(items)
+    is_spelt, is_first = _spells_words()[characters], np.zeros(len(characters) + 1, bool)
+    is_first[offsets] = True
+    starts_word = is_spelt & (is_first[:-1] | ~np.roll(is_spelt, 1))
+    half_words = offsets_of(2 * starts_word + (~is_spelt & (characters != ord(" "))))
+    has_words = np.diff(half_words[offsets]) >= 2 * tolerance.min_words
+    return has_words | (np.diff(offsets) >= tolerance.exact_below)
+
+
 class PassageIndex:
-    """The positions of all q-grams of some items, by hash. Collisions only add to the counts."""
+    """An index of items of any length. One that is shorter than q is its own only q-gram."""
 
     def __init__(self, items: pa.Array, tolerance: Tolerance) -> None:
-        self._tolerance, self._items = tolerance, normalize(items)
+        normalized = normalize(items)
+        gram_sizes = np.unique(tolerance.gram_size(np.diff(normalized.offsets)))
+        self._parts = [_GramIndex(normalized, tolerance, q) for q in gram_sizes.tolist() if q]
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """Rows of text, item and the fewest edits of any passage that occurs, in that order."""
+        normalized = normalize(texts)
+        found = np.empty((0, 3), np.int64)
+        for matches in (matches for part in self._parts for matches in part.matches(normalized)):
+            found = _distinct_rows(np.concatenate([found, matches]))
+            found = found[run_starts(found[:, 0], found[:, 1])]
+        return found
+
+
+class _GramIndex:
+    """The positions of the q-grams of the items with one q, by hash. Collisions only add hits."""
+
+    def __init__(self, items: Texts, tolerance: Tolerance, q: int) -> None:
+        self._tolerance, self._items, self._q = tolerance, items, q
         sizes = np.diff(self._items.offsets)
         self._passage_chars = np.minimum(sizes, tolerance.passage_chars)
         self._needed = tolerance.shared_grams(self._passage_chars)
         self._half_band = tolerance.edits(tolerance.passage_chars) + 1
 
-        n_grams = np.where(sizes >= tolerance.min_chars, sizes - tolerance.gram_chars + 1, 0)
+        n_grams = np.where(tolerance.gram_size(sizes) == q, sizes - q + 1, 0)
         positions = ranges(self._items.offsets[:-1], n_grams)
         self._slot_bits = min(len(positions).bit_length() + 4, _MAX_SLOT_BITS)
         slots = self._slots(self._items.characters)[positions]
@@ -115,21 +159,16 @@ class PassageIndex:
         self._entry_of_slot[used] = np.arange(1, len(used) + 1)
         self._first_gram, self._n_grams = np.append(0, first), np.append(0, counts)
 
-    def search(self, texts: pa.Array) -> np.ndarray:
-        """Rows of text, item and the fewest edits of any passage that occurs, in that order."""
-        normalized = normalize(texts)
-        found = np.empty((0, 3), np.int64)
-        for regions in self._filter(normalized):
-            edits = self._align(normalized, regions)
+    def matches(self, texts: Texts) -> Iterator[np.ndarray]:
+        """Rows of text, item and edits for the passages that occur, in bounded steps."""
+        for regions in self._filter(texts):
+            edits = self._align(texts, regions)
             occurs = edits <= self._tolerance.edits(self._passage_chars[regions.item])
-            matches = np.column_stack([regions.text, regions.item, edits])[occurs]
-            found = _distinct_rows(np.concatenate([found, matches]))
-            found = found[run_starts(found[:, 0], found[:, 1])]
-        return found
+            yield np.column_stack([regions.text, regions.item, edits])[occurs]
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(len(characters) - self._tolerance.gram_chars + 1, 0), np.uint32)
-        for step in range(self._tolerance.gram_chars):
+        hashes = np.zeros(max(len(characters) - self._q + 1, 0), np.uint32)
+        for step in range(self._q):
             hashes += characters[step : step + len(hashes)]
             hashes *= _HASH_FACTOR
         return hashes >> (32 - self._slot_bits)
@@ -173,7 +212,7 @@ class PassageIndex:
         stride, item_start = self._tolerance.stride_chars, self._items.offsets[item]
         last_start = self._items.offsets[item + 1] - item_start - self._passage_chars[item]
         latest = position - item_start
-        earliest = np.maximum(latest + self._tolerance.gram_chars - self._passage_chars[item], 0)
+        earliest = np.maximum(latest + self._q - self._passage_chars[item], 0)
         first = -(-earliest // stride)
         last = np.where(latest >= last_start, -(-last_start // stride), latest // stride)
         n_passages = np.maximum(last - first + 1, 0)
@@ -189,16 +228,21 @@ class PassageIndex:
         places = regions.band_start + rows
         start, end = texts.offsets[regions.text], texts.offsets[regions.text + 1]
         present = texts.characters.take(places, mode="clip")
+        previous, spells = texts.characters.take(places - 1, mode="clip"), _spells_words()
+        # For an item that must occur exactly, starting or ending inside a word counts as an edit.
+        is_inside = (places > start) & (places < end) & spells[previous] & spells[present]
+        border_costs = (is_inside & (lengths < self._tolerance.exact_below)).astype(np.int32)
         present[(places < start) | (places >= end)] = _NO_CHARACTER
 
         diagonal = np.arange(width, dtype=np.int32)[:, None]
-        costs, fewest = np.zeros((width, len(lengths)), np.int32), np.zeros(len(lengths), np.int64)
+        costs, fewest = border_costs[:width], np.zeros(len(lengths), np.int64)
         for row in range(lengths.max()):
             reached = costs + (present[row : row + width] != wanted[row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
             costs = np.minimum.accumulate(reached - diagonal) + diagonal
             ends_here = lengths == row + 1
-            fewest[ends_here] = costs[:, ends_here].min(axis=0)
+            at_end = border_costs[row + 1 : row + 1 + width, ends_here]
+            fewest[ends_here] = (costs[:, ends_here] + at_end).min(axis=0)
         return fewest
 
 
@@ -230,3 +274,12 @@ def _distinct_rows(rows: np.ndarray) -> np.ndarray:
 def _letters_or_space() -> np.ndarray:
     characters = all_characters()
     return np.where(np.strings.isalnum(characters), characters, " ").view(np.uint32)
+
+
+@cache
+def _spells_words() -> np.ndarray:
+    """By code point: whether a letter or digit forms one word with another such beside it."""
+    spells = _letters_or_space() != ord(" ")
+    for first, end in _UNSPACED:
+        spells[first:end] = False
+    return spells

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillroom.llm.corpus import one_per_id, read_corpus_table, whole_text
-from stillroom.llm.decontamination import find_leaks
+from stillroom.llm.decontamination import find_leaks, telling
 from stillroom.llm.main_text import extract_main_text
 from stillroom.llm.packing import Limits, cut_examples, place_pieces
 from stillroom.llm.quality_classifier import add_scores, add_statistics, fit_quality_model
@@ -24,14 +24,18 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each document whether it quotes the benchmark, which items, and how closely."""
-    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    """Say for each document whether it quotes the benchmark, which items, and how closely.
+
+    Items of a word or two, which clean texts hold too, are listed apart as ``incidental_item_ids``.
+    """
+    benchmark, quotes = read_corpus_table(spark, data_dir, "benchmark"), telling("leaks")
     return find_leaks(_documents(spark, data_dir), benchmark).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").cast("long").alias("n_items"),
-        F.col("leaks.item_id").alias("item_ids"),
-        F.array_min("leaks.edits").alias("min_edits"),
+        (F.size(quotes) > 0).alias("contaminated"),
+        F.size(quotes).cast("long").alias("n_items"),
+        quotes["item_id"].alias("item_ids"),
+        F.array_min(quotes["edits"]).alias("min_edits"),
+        F.array_except("leaks", quotes)["item_id"].alias("incidental_item_ids"),
     )
 
 
@@ -111,7 +115,8 @@ def plan_document_packing(
     """``packing_plan`` for any documents. Pieces carry a checksum in place of their ids.
 
     A null text is just ``end_id``. Rows that share a ``doc_id`` are one document, the lowest text,
-    and rows without one are left out.
+    and rows without one are left out. Other columns are ignored, and an empty table gives no rows.
+    A text of any length is encoded whole by one task, and cut in time linear in that length.
     """
     pieces = cut_examples(encode_documents(one_per_id(documents), tokenizer, end_id), limits)
     summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

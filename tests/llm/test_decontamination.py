@@ -7,15 +7,16 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stillroom.llm import qgram_search
-from stillroom.llm.corpus import SCHEMAS
+from stillroom.llm.corpus import SCHEMAS, read_corpus_table
 from stillroom.llm.decontamination import drop_contaminated, find_leaks
 from stillroom.llm.qgram_search import PassageIndex, Tolerance
 from stillroom.llm.queries import benchmark_leaks
 from tests.builders import plan_of, read_rows, rows_of, table
-from tests.llm.corpora import ODD_TEXTS, documents, garble, prose, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, documents, garble, prose, with_columns_named, write_corpus
 
 
 def plain(text: str) -> str:
@@ -36,16 +37,19 @@ def search_by_brute_force(items: list[str], texts: list[str], tolerance: Toleran
     found = []
     for text_no, text in enumerate(map(plain, texts)):
         for item_no, item in enumerate(map(plain, items)):
+            if len(item) < tolerance.exact_below:
+                found += [[text_no, item_no, 0]] * bool(item and f" {item} " in f" {text} ")
+                continue
             size = min(len(item), tolerance.passage_chars)
             starts = [*range(0, len(item) - size, tolerance.stride_chars), len(item) - size]
             edits = min(fewest_edits(item[start : start + size], text) for start in starts)
-            if size >= tolerance.min_chars and edits <= tolerance.edits(size):
+            if edits <= tolerance.edits(size):
                 found.append([text_no, item_no, edits])
     return found
 
 
 @pytest.mark.parametrize("hits_per_step", [40, 1 << 18])
-@pytest.mark.parametrize("alphabet", ["ab", "abcdÉf ,"])
+@pytest.mark.parametrize("alphabet", ["ab", "ab ", "abcdÉf ,"])
 def test_the_search_is_exact(monkeypatch, alphabet, hits_per_step):
     monkeypatch.setattr(qgram_search, "_HITS_PER_STEP", hits_per_step)
     rng, tolerance = Random(hits_per_step), Tolerance(30, 7, 12, 15, 4)
@@ -53,9 +57,11 @@ def test_the_search_is_exact(monkeypatch, alphabet, hits_per_step):
     def noise(longest: int) -> str:
         return "".join(rng.choices(alphabet, k=rng.randrange(longest)))
 
-    items = [noise(50) + alphabet * 4 for _ in range(6)] + ["", "ab"]
+    items = [noise(50) + alphabet * 4 for _ in range(6)] + ["", ",", "a", "ab"]
+    items += [noise(12) for _ in range(20)]
     quotes = [garble(rng.choice(items[:6]), rng.randrange(9), rng, alphabet) for _ in range(60)]
     texts = ["", *(noise(12) + quote[rng.randrange(9) :] + noise(12) for quote in quotes), *quotes]
+    texts += [*items[6:], *(noise(3) + item + noise(3) for item in items[6:])]
     expected = search_by_brute_force(items, texts, tolerance)
     assert {edits for *_, edits in expected} >= {0, 1, 2, 3, 4}
     assert PassageIndex(pa.array(items), tolerance).search(pa.array(texts)).tolist() == expected
@@ -69,18 +75,24 @@ def test_a_budget_that_voids_the_lemma_is_refused():
 @pytest.mark.parametrize("block_bytes", [600, 1 << 20])
 def test_quotes_are_found_in_any_form_and_other_texts_left_alone(spark, block_bytes):
     first, second = prose(1, 50), prose(2, 50)
-    items = [(1, first), (1, first), (2, second), (None, prose(3, 12)), (4, None), (5, "the")]
+    items = [(1, first), (1, first), (2, second), (None, prose(3, 12)), (4, None)]
+    items += [(5, "Who wrote the novel Moby-Dick?"), (6, "中国的首都是哪里？")]
     expected = {
         f"{prose(4, 50_000)} {first}": [1],
         f"{second.upper().replace(' ', ' ,\n')} and {first}": [1, 2],
         f"{prose(5, 30)} {garble(first, 18, Random(1))}": [1],
         f"{prose(6, 30)} {second[90:215]} {prose(7, 30)}": [2],
         prose(3, 12): [None],
+        f"{prose(9, 30)} who wrote the novel 'Moby Dick' and why": [5],
+        "第一题中国的首都是哪里答案是北京": [6],
+        **dict.fromkeys(["Who wrote the novel Moby Dickens", "Who wrote the novel Moby-Duck?"], []),
         **dict.fromkeys([first[:60], first[60:120], prose(8, 500), "the " * 900, *ODD_TEXTS], []),
     }
     rows = with_columns_named(documents(spark, list(expected)), "leaks", "item_id")
     searched = find_leaks(rows, table(spark, items, SCHEMAS["benchmark"]), block_bytes=block_bytes)
-    assert "Exchange" not in plan_of(searched)
+    assert "Exchange hashpartitioning" not in plan_of(searched)
+    stored = [pq.read_schema(path.removeprefix("file://")) for path in searched.inputFiles()]
+    assert bool(stored) == (block_bytes == 600) and not any("text" in s.names for s in stored)
     assert {
         row.text: [leak.item_id for leak in row.leaks] for row in searched.collect()
     } == expected
@@ -96,6 +108,16 @@ def test_dropping_keeps_clean_rows_whole_and_copes_with_empty_tables(spark):
     assert drop_contaminated(rows.limit(0), benchmark).collect() == []
 
 
+def test_items_of_a_word_or_two_are_reported_but_condemn_no_document(spark, tmp_path):
+    items = [(1, "The"), (2, "Who wrote Hamlet?"), (3, "是的")]
+    texts = [(1, "To the end"), (2, "Who wrote Hamlet, the play"), (3, "then 他是的吗")]
+    data_dir = write_corpus(tmp_path, documents=texts, benchmark=items)
+    found = benchmark_leaks(spark, data_dir).select("item_ids", "incidental_item_ids")
+    assert found.collect() == [([], [1]), ([2], [1]), ([], [3])]
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    assert [row.doc_id for row in drop_contaminated(*tables).collect()] == [1, 3]
+
+
 def test_leaks_in_the_sample(spark, sample):
     texts = {row["doc_id"]: plain(row["text"]) for row in read_rows(sample, "documents")}
     items = {row["item_id"]: plain(row["text"]) for row in read_rows(sample, "benchmark")}
