@@ -8,7 +8,8 @@ most segments:
 - Of identical segments only the first needs sorting, since all windows of the others repeat it.
 
 A segment is known by two 64-bit hashes, of its anchor and of all of it. There is one for every few
-bytes of text, so they are shuffled as packed arrays and not as rows.
+bytes of text, so they are shuffled as packed arrays and not as rows. Hashes can collide, so each
+run of copies names its source, for the caller to verify.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stillroom.llm.arrays import as_binary, flat_bytes, run_starts
 from stillroom.llm.tasks import Batches, sliced
+from stillroom.session import shuffle_partitions
 from stillroom.shipping import ship_package
 
 # Anchors are chosen for so many windows at a time, which keeps their positions within 16 bits.
@@ -30,6 +32,7 @@ MAX_WINDOW_BYTES = _WINDOWS_PER_STEP = 1 << 15
 # What a task compares at once, and the most segments of one anchor that it keeps for later.
 _SEGMENTS_PER_STEP = 1 << 19
 _VARIANTS_PER_ANCHOR = 256
+_BUCKETS_PER_TASK = 4
 
 _OPEN, _TO_SORT, _COPY = range(3)
 _SEGMENT = np.dtype(
@@ -38,19 +41,33 @@ _SEGMENT = np.dtype(
         "formats": ["u8", "u8", "i8", "i4", "i4", "u2", "u2"],
     }
 )
+# Once a segment is known to be a copy, these fields take the place of its two hashes.
+_SOURCE = np.dtype(
+    {
+        "names": ["source_id", "source_origin", "shift"],
+        "formats": ["i8", "i4", "i4"],
+        "itemsize": _SEGMENT.itemsize,
+    }
+)
 _PACKED = "bucket long, segments binary"
-_RUNS = "doc_id long, origin int, start int, windows int, is_copy boolean"
+_RUNS = (
+    "doc_id long, origin int, start int, windows int, is_copy boolean, "
+    "source_id long, source_origin int, shift int"
+)
 
 # Odd multipliers with well-mixed bits.
 _SCRAMBLE, _COMBINE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def repeating_runs(excerpts: DataFrame, window_bytes: int, anchor_bytes: int) -> DataFrame:
+def repeating_runs(
+    excerpts: DataFrame, window_bytes: int, anchor_bytes: int, key: int
+) -> DataFrame:
     """The runs of ``windows`` that repeat earlier ones (``is_copy``), and those left to be sorted.
 
     ``excerpts`` hold the ``content`` of ``doc_id`` from ``start`` on. A run names the start of its
     excerpt as its ``origin``. Windows that are in no run have no earlier equal, and no later one
-    that is left to be sorted.
+    that is left to be sorted. That holds if every copy equals its source, which starts ``shift``
+    bytes from it in the excerpt ``source_origin`` of ``source_id``. The hashes take an odd ``key``.
     """
     n_windows = F.greatest(F.octet_length("content") - window_bytes + 1, F.lit(0))
     total = excerpts.agg(F.sum(n_windows)).first()[0] or 0
@@ -59,7 +76,7 @@ def repeating_runs(excerpts: DataFrame, window_bytes: int, anchor_bytes: int) ->
     n_buckets = expected_segments // _SEGMENTS_PER_STEP + spark.sparkContext.defaultParallelism
 
     def cut_and_deal(batches: Batches) -> Batches:
-        cut = (_cut(rows, window_bytes, anchor_bytes) for rows in sliced(batches, "content"))
+        cut = (_cut(rows, window_bytes, anchor_bytes, key) for rows in sliced(batches, "content"))
         for segments in _in_steps(cut):
             _compare(segments, are_all=False)
             yield _pack(segments, n_buckets)
@@ -71,19 +88,25 @@ def repeating_runs(excerpts: DataFrame, window_bytes: int, anchor_bytes: int) ->
                 _compare(waiting, are_all=False)
                 yield _pack(waiting.compress(waiting["state"] != _OPEN), n_buckets)
                 waiting = waiting.compress(waiting["state"] == _OPEN)
-            waiting = _joined([waiting, segments])
+            yield _pack(segments.compress(segments["state"] != _OPEN), n_buckets)
+            waiting = _joined([waiting, segments.compress(segments["state"] == _OPEN)])
         _compare(waiting, are_all=True)
         yield _pack(waiting.compress(waiting["state"] != _OPEN), n_buckets)
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_runs, _in_steps(map(_unpack, batches)))
 
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        n_tasks = n_buckets // _BUCKETS_PER_TASK
+        needs_more = n_tasks > shuffle_partitions(spark)
+        return (packed.repartition(n_tasks, "bucket") if needs_more else packed).groupBy("bucket")
+
     ship_package(spark)
-    by_anchor = excerpts.mapInArrow(cut_and_deal, _PACKED).groupBy("bucket")
-    return by_anchor.applyInArrow(settle, _PACKED).groupBy("bucket").applyInArrow(join_runs, _RUNS)
+    settled = by_bucket(excerpts.mapInArrow(cut_and_deal, _PACKED)).applyInArrow(settle, _PACKED)
+    return by_bucket(settled).applyInArrow(join_runs, _RUNS)
 
 
-def _cut(excerpts: pa.RecordBatch, window_bytes: int, anchor_bytes: int) -> np.ndarray:
+def _cut(excerpts: pa.RecordBatch, window_bytes: int, anchor_bytes: int, key: int) -> np.ndarray:
     data, offsets = flat_bytes(excerpts["content"])
     # The eight bytes that start at each position.
     words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1).copy()
@@ -100,8 +123,8 @@ def _cut(excerpts: pa.RecordBatch, window_bytes: int, anchor_bytes: int) -> np.n
     starts, windows, excerpt = starts[is_inside], windows[is_inside], excerpt[is_inside]
 
     segments = np.zeros(len(starts), _SEGMENT)
-    segments["anchor"] = _hash(words, anchors[starts].astype(np.int64), np.array(anchor_bytes))
-    segments["digest"] = _hash(words, starts, windows + window_bytes - 1)
+    segments["anchor"] = _hash(words, anchors[starts].astype(np.int64), np.array(anchor_bytes), key)
+    segments["digest"] = _hash(words, starts, windows + window_bytes - 1, key)
     segments["doc_id"] = excerpts["doc_id"].to_numpy()[excerpt]
     segments["origin"] = excerpts["start"].to_numpy()[excerpt]
     segments["start"] = segments["origin"] + starts - offsets[excerpt]
@@ -126,12 +149,12 @@ def _anchor_positions(words: np.ndarray, window_bytes: int, anchor_bytes: int) -
     return anchors
 
 
-def _hash(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _hash(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, key: int) -> np.ndarray:
     """Hash spans eight bytes at a time. The last eight overlap those before them."""
     last, surplus_bits = np.maximum(sizes - 8, 0), (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
     hashes = np.full(len(starts), sizes, np.uint64) * _COMBINE
     for offset in range(0, sizes.max(initial=0), 8):
-        word = (words.take(starts + np.minimum(offset, last)) << surplus_bits) * _SCRAMBLE
+        word = (words.take(starts + np.minimum(offset, last)) << surplus_bits) * np.uint64(key)
         hashes = (hashes ^ word ^ word >> 32) * _COMBINE
         hashes ^= hashes >> 29
     return hashes
@@ -151,7 +174,12 @@ def _compare(segments: np.ndarray, are_all: bool) -> None:
     keys = pa.record_batch({name: segments[name][shared] for name in columns} | {"row": shared})
     keys = keys.sort_by([(name, "ascending") for name in columns])
     rows, is_variant = keys["row"].to_numpy(), run_starts(keys["anchor"], keys["digest"])
-    segments["state"][rows[~is_variant]] = _COPY
+    copies, originals = rows[~is_variant], rows[is_variant][np.cumsum(is_variant)[~is_variant] - 1]
+    sources = segments.view(_SOURCE)
+    segments["state"][copies] = _COPY
+    sources["source_id"][copies] = segments["doc_id"][originals]
+    sources["source_origin"][copies] = segments["origin"][originals]
+    sources["shift"][copies] = segments["start"][originals] - segments["start"][copies]
 
     group = np.cumsum(run_starts(keys["anchor"]))[is_variant]
     if are_all:
@@ -163,14 +191,17 @@ def _compare(segments: np.ndarray, are_all: bool) -> None:
 
 def _runs(segments: np.ndarray) -> pa.RecordBatch:
     ordered = segments.take(np.lexsort([segments["start"], segments["doc_id"]]))
-    opens = run_starts(ordered["doc_id"], ordered["origin"], ordered["state"])
+    is_copy = ordered["state"] == _COPY
+    sources = {name: ordered.view(_SOURCE)[name] * is_copy for name in _SOURCE.names}
+    opens = run_starts(ordered["doc_id"], ordered["origin"], is_copy, *sources.values())
     opens[1:] |= ordered["start"][1:] != (ordered["start"] + ordered["windows"])[:-1]
     first = np.flatnonzero(opens)
     return pa.record_batch(
         {
             **{name: ordered[name][first] for name in ("doc_id", "origin", "start")},
             "windows": np.add.reduceat(ordered["windows"], first, dtype=np.int32),
-            "is_copy": ordered["state"][first] == _COPY,
+            "is_copy": is_copy[first],
+            **{name: values[first] for name, values in sources.items()},
         }
     )
 

@@ -7,7 +7,7 @@ the same name.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,15 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def holding(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """Compute from a binary value that is used many times.
+
+    Spark copies a binary column at each use, which is quadratic if the uses grow with its length.
+    The variable of a lambda is not copied.
+    """
+    return F.transform(F.array(value), compute)[0]
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add fields of a costly ``struct`` as columns.
 
@@ -52,12 +61,14 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row per ``key``: of several, that with the lowest ``content``. Rows without a key go.
 
-    If no key repeats, which is the rule, only the keys are shuffled to find that out.
+    Rows with equal content are ranked by their other values, so the choice never depends on their
+    order. If no key repeats, which is the rule, only the keys are shuffled to find that out.
     """
     keyed = with_values(rows, [key])
     repeated = materialize(duplicate_keys(keyed, [key]).select(key))
     if repeated.isEmpty():
         return keyed
-    lowest = F.min_by(F.struct("*"), whole_text(content)).alias("row")
+    row = F.struct("*")
+    lowest = F.min_by(row, F.struct(whole_text(content), F.to_json(row))).alias("row")
     chosen = lookup(keyed, repeated, [key], "left_semi").groupBy(key).agg(lowest)
     return lookup(keyed, repeated, [key], "left_anti").unionByName(chosen.select("row.*"))

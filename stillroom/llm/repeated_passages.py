@@ -4,16 +4,20 @@ A *window* is a string of ``min_bytes`` bytes of one text. A byte goes if it lie
 also starts earlier: in a lower ``doc_id``, or earlier in the same text. Equal windows are found by
 sorting suffixes (``prefix_doubling``). Sorting one suffix for each byte would shuffle the corpus
 dozens of times over, so ``anchor_filter`` first sets aside those that are unique or that merely
-copy another.
+copy another. The filter goes by short hashes, so each copy is then held against its source, and a
+pass in which any differs is repeated with another key.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillroom.llm.anchor_filter import MAX_WINDOW_BYTES, repeating_runs
-from stillroom.llm.corpus import one_per_id, unused_name, with_fields
+from stillroom.llm.corpus import holding, one_per_id, unused_name, with_fields
 from stillroom.llm.prefix_doubling import repeated_suffixes
 from stillroom.llm.tasks import releasing_shuffles
 from stillroom.operators.keys import lookup, stack
@@ -22,6 +26,8 @@ from stillroom.scratch import materialize
 # The length of anchors in each pass of the filter, in percent of a window. Short ones are few
 # enough for all text, and long ones leave few suffixes to sort. The result does not depend on them.
 _ANCHOR_PERCENTS = (50, 95)
+# Texts are searched in overlapping chunks of so many windows, which are dealt out independently.
+_CHUNK_WINDOWS = 1 << 14
 
 
 def mark_repeated_passages(
@@ -32,12 +38,13 @@ def mark_repeated_passages(
     ``removed_spans`` are the maximal removed runs, as ``start`` and ``end`` from 0, and
     ``kept_bytes`` is the rest. Windows may overlap, never cross documents, and are judged on the
     input. A null text is empty. Rows that share a ``doc_id`` are one document, the lowest text;
-    rows without one have no place in the order and are left out.
+    rows without one have no place in the order and are left out. An empty table stays empty,
+    columns named like the results are replaced, and the work for a text is linear in its length.
     """
-    rows, content, spans = _with_spans(documents, min_bytes, seed_bytes)
-    kept = _between_spans(F.col(content), F.col(spans)).cast("binary")
+    rows, spans = _with_spans(documents, min_bytes, seed_bytes)
+    kept = _of_bytes(lambda content: _between_spans(content, F.col(spans))).cast("binary")
     found = F.struct(F.col(spans).alias("removed_spans"), kept.alias("kept_bytes"))
-    return with_fields(rows, found, ["removed_spans", "kept_bytes"]).drop(content, spans)
+    return with_fields(rows, found, ["removed_spans", "kept_bytes"]).drop(spans)
 
 
 def cut_repeated_passages(
@@ -48,59 +55,89 @@ def cut_repeated_passages(
     A character that a span cuts through goes with it. So does a document of which only white space
     is left. A text without repeats, null or empty ones included, stays as it is.
     """
-    rows, content, spans = _with_spans(documents, min_bytes, seed_bytes)
+    rows, spans = _with_spans(documents, min_bytes, seed_bytes)
+
+    def whole_characters(content: Column) -> Column:
+        def widen(span: Column) -> Column:
+            start = _character_border(content, span["start"], -1).alias("start")
+            return F.struct(start, _character_border(content, span["end"], 1).alias("end"))
 
-    def widen(span: Column) -> Column:
-        start = _character_border(F.col(content), span["start"], -1).alias("start")
-        return F.struct(start, _character_border(F.col(content), span["end"], 1).alias("end"))
+        return _between_spans(content, F.transform(spans, widen))
 
-    is_whole = F.size(spans) == 0
-    rest = _between_spans(F.col(content), F.transform(spans, widen))
+    is_whole, rest = F.size(spans) == 0, _of_bytes(whole_characters)
     text = F.when(is_whole, F.col("text")).otherwise(rest).alias("text")
     cut = with_fields(rows, F.struct(text), ["text"])
-    return cut.filter(is_whole | F.col("text").rlike(r"\S")).drop(content, spans)
+    return cut.filter(is_whole | F.col("text").rlike(r"\S")).drop(spans)
 
 
-def _with_spans(
-    documents: DataFrame, min_bytes: int, seed_bytes: int
-) -> tuple[DataFrame, str, str]:
-    """The documents with two working columns, and their names: the bytes and the spans in them."""
-    documents, content, spans = one_per_id(documents), unused_name(), unused_name()
+def _with_spans(documents: DataFrame, min_bytes: int, seed_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a working column for their spans, and its name."""
+    documents, spans = one_per_id(documents), unused_name()
     found = _find_spans(documents, min_bytes, seed_bytes).withColumnRenamed("spans", spans)
-    working = F.struct(_bytes().alias(content), F.coalesce(spans, F.array()).alias(spans))
-    rows = with_fields(lookup(documents, found, ["doc_id"]), working, [content, spans])
-    return rows, content, spans
+    joined = lookup(documents, found, ["doc_id"])
+    return joined.withColumn(spans, F.coalesce(spans, F.array())), spans
 
 
 def _find_spans(documents: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     """The ``spans`` of each document that has any. ``doc_id`` must identify a row."""
     if not 1 <= min_bytes <= MAX_WINDOW_BYTES or seed_bytes < 1:
         raise ValueError(f"Lengths must lie between 1 and {MAX_WINDOW_BYTES} bytes.")
-    excerpts = documents.select("doc_id", F.lit(0).alias("start"), _bytes().alias("content"))
-    copies = []
+    excerpts, copies = _chunks(documents, min_bytes), []
     with releasing_shuffles(documents.sparkSession):
         for percent in _ANCHOR_PERCENTS:
-            anchor_bytes = max(min_bytes * percent // 100, 1)
-            runs = materialize(repeating_runs(excerpts, min_bytes, anchor_bytes))
-            copies.append(runs.filter("is_copy"))
-            excerpts = materialize(_narrowed(excerpts, runs.filter("NOT is_copy"), min_bytes))
+            copied, excerpts = _filter(excerpts, min_bytes, max(min_bytes * percent // 100, 1))
+            copies.append(copied)
         sorted_out = repeated_suffixes(excerpts, min_bytes, seed_bytes).select(
             "doc_id", F.col("position").alias("start"), F.lit(1).alias("windows")
         )
         return materialize(_merge_windows(stack([sorted_out, *copies]), min_bytes))
 
 
-def _bytes() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
+def _of_bytes(compute: Callable[[Column], Column]) -> Column:
+    return holding(F.coalesce("text", F.lit("")).cast("binary"), compute)
 
 
-def _narrowed(excerpts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    """The part of its excerpt that each run covers."""
-    sources = excerpts.select("doc_id", F.col("start").alias("origin"), "content")
-    start, size = F.col("start") - F.col("origin") + 1, F.col("windows") + min_bytes - 1
-    return sources.join(runs, ["doc_id", "origin"]).select(
-        "doc_id", "start", "windows", F.substring("content", start, size).alias("content")
+def _chunks(documents: DataFrame, min_bytes: int) -> DataFrame:
+    def cut(content: Column) -> Column:
+        def chunk(start: Column) -> Column:
+            part = F.substring(content, start + 1, F.lit(_CHUNK_WINDOWS + min_bytes - 1))
+            return F.struct(start.alias("start"), part.alias("content"))
+
+        last = F.greatest(F.octet_length(content) - min_bytes, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(_CHUNK_WINDOWS)), chunk)
+
+    return documents.select("doc_id", F.inline(_of_bytes(cut)))
+
+
+def _filter(excerpts: DataFrame, min_bytes: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The runs of windows that are proven copies, and the excerpts that are left to be sorted."""
+    while True:
+        runs = materialize(repeating_runs(excerpts, min_bytes, anchor_bytes, _new_key()))
+        parts = materialize(_covered_parts(excerpts, runs, min_bytes))
+        compared = parts.filter("is_copy").groupBy("source", "windows")
+        if compared.agg(F.count_distinct("content").alias("kinds")).filter("kinds > 1").isEmpty():
+            left = parts.filter("NOT is_copy").select("doc_id", "start", "windows", "content")
+            return runs.filter("is_copy").select("doc_id", "start", "windows"), left
+
+
+def _new_key() -> int:
+    return secrets.randbits(64) | 1
+
+
+def _covered_parts(excerpts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``content`` of each run to be sorted, and the SHA-256 of each copy and of its source."""
+    source_start = (F.col("start") + F.col("shift")).alias("start")
+    named = runs.withColumn("source", F.struct("source_id", source_start))
+    sources = named.filter("is_copy").withColumns(
+        {"doc_id": F.col("source_id"), "origin": F.col("source_origin"), "start": source_start}
     )
+    columns = ["doc_id", "origin", "start", "windows", "is_copy", "source"]
+    wanted = named.select(columns).union(sources.select(columns).distinct())
+    texts = excerpts.select("doc_id", F.col("start").alias("origin"), "content")
+    start, size = F.col("start") - F.col("origin") + 1, F.col("windows") + min_bytes - 1
+    part = F.substring("content", start, size)
+    content = F.when(F.col("is_copy"), F.unhex(F.sha2(part, 256))).otherwise(part)
+    return wanted.join(texts, ["doc_id", "origin"]).withColumn("content", content)
 
 
 def _merge_windows(repeated: DataFrame, min_bytes: int) -> DataFrame:

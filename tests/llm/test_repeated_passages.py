@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from itertools import compress
 from random import Random
 
 import pytest
 
+from stillroom.llm import repeated_passages
 from stillroom.llm.corpus import SCHEMAS
 from stillroom.llm.prefix_doubling import prefix_lengths, repeated_suffixes
 from stillroom.llm.queries import repeated_passage_report
@@ -77,6 +79,28 @@ def test_dense_short_repeats(spark, small_batches, min_bytes, seed_bytes):
     assert found(marked) == remove_by_brute_force(dict(enumerate(texts)), min_bytes)
 
 
+def test_texts_whose_hashes_collide_lose_no_byte(spark, monkeypatch):
+    # Under the key 0, all stretches of one length have the same hashes.
+    keys = [12345, 54321, 0]
+    monkeypatch.setattr(repeated_passages, "_new_key", keys.pop)
+    texts = ["".join(Random(n).choices("bcdfg", k=100)) for n in (1, 2, 2)]
+    marked = mark_repeated_passages(documents(spark, texts))
+    assert found(marked) == remove_by_brute_force(dict(enumerate(texts)), 100)
+    assert keys == []
+
+
+def test_the_time_for_one_text_is_linear_in_its_length(spark):
+    def seconds(n_lines: int) -> float:
+        rng, repeat = Random(1), prose(1, 20)[:100]
+        text = "".join(f"{rng.randbytes(1000).hex()}<{repeat}>" for _ in range(n_lines))
+        started = time.monotonic()
+        marked = mark_repeated_passages(documents(spark, [text]))
+        assert marked.selectExpr("size(removed_spans)", "md5(kept_bytes)").first()[0] == n_lines - 1
+        return time.monotonic() - started
+
+    assert seconds(8000) < 8 * seconds(1000)
+
+
 def test_cut_texts_are_valid_and_wholly_repeated_ones_go(spark):
     texts = ["é0123456789è", "<©0123456789é>", " 0123456789 ", None, "", "untouched"]
     cut = cut_repeated_passages(with_columns_named(documents(spark, texts), "spans"), min_bytes=10)
