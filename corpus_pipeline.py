@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns that they were given. ``sf_dir`` is the folder of the corpus tables.
 
 Null texts fail the quality rules. From the second stage on, rows that share a ``doc_id`` are one
-document and rows without one are gone. Other columns may be null or have any name, and an empty
-table gives an empty result.
+document and rows without one are gone. Other columns may be null, absent or have any name, and an
+empty table gives an empty result. No stage cuts a long text short: a task holds it whole, and works
+on it in close to linear time.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes that occurred earlier. A document that has no more goes."""
-    return cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cut, length = cut_repeated_passages(docs), F.length("text").cast("long")
+    return cut.withColumn("n_chars", length) if "n_chars" in docs.columns else cut
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
