@@ -1,4 +1,4 @@
-"""Batches of texts as flat arrays, so that tasks need no Python loop per character or word."""
+"""Batches of texts as flat arrays, for tasks to work on with array operations."""
 
 from __future__ import annotations
 
@@ -84,6 +84,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The XXH64 of each ``data[start:end]``."""
+    """The XXH64 of each ``data[start:end]``, at the cost of one library call per span."""
     spans = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
     return np.fromiter(map(xxh64_intdigest, spans, repeat(seed)), np.uint64, len(starts))

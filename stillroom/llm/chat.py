@@ -54,7 +54,7 @@ def format_conversations(
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Turns
     without a number come first, equal numbers go by role and then text, and a repeated row is a
-    repeated turn.
+    repeated turn. An empty table gives no rows.
     """
     rows = _with_places(turns, turns_per_part)
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))

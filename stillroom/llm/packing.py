@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillroom.llm.corpus import unused_name
+from stillroom.llm.corpus import holding, unused_name
 from stillroom.llm.tokenization import ID_TYPE
 from stillroom.scratch import materialize
 from stillroom.shipping import ship_package
@@ -57,21 +57,31 @@ def cut_examples(
         min(limits.tokens, limits.loss_tokens)
     )
     starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, step.cast("long")))
-    cut = examples.select(
+    sized = examples.select(
         "doc_id",
         "ids",
         total.alias("doc_tokens"),
         prompt.alias("prompt"),
         step.alias("step"),
-        F.explode(starts).alias("start"),
+        starts.alias("starts"),
     )
+
+    def pieces(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            own = F.substring(ids, start * _ID_BYTES + 1, F.col("step") * _ID_BYTES)
+            return F.struct(start.alias("start"), own.alias("ids"))
+
+        return F.transform("starts", piece)
+
+    each_piece = F.inline(holding(F.col("ids"), pieces))
+    cut = sized.select("doc_id", "doc_tokens", "prompt", "step", each_piece)
     start = F.col("start")
     end = F.least(start + F.col("step"), "doc_tokens")
     return cut.select(
         "doc_id",
         "start",
         (end - start).alias("length"),
-        F.substring("ids", start * _ID_BYTES + 1, (end - start) * _ID_BYTES).alias("ids"),
+        "ids",
         "doc_tokens",
         (end - F.least(end, F.greatest("start", "prompt"))).alias("loss_tokens"),
     )

@@ -67,7 +67,11 @@ class QualityModel:
 
 
 def add_statistics(documents: DataFrame) -> DataFrame:
-    """Add ``statistics``, the numbers that describe each whole ``text``; zeros if it is null."""
+    """Add ``statistics``, the numbers that describe each whole ``text``; zeros if it is null.
+
+    Every row is described by itself, in time and memory linear in its length. So rows may repeat
+    and an empty table stays empty. A column of that name is replaced.
+    """
 
     def describe(texts: pa.Array) -> Columns:
         values = _statistics(TextStatistics(texts))

@@ -64,6 +64,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component is the lowest ``doc_id`` that links lead to. Texts without words are copies of each
     other. Rows that share a ``doc_id`` are one document, the lowest text; rows without one go.
+    Other columns are ignored, an empty table gives no rows, and the work for a text is linear.
     """
     return _groups(one_per_id(documents), shingle_words, max_distance)
 

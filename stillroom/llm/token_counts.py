@@ -96,7 +96,9 @@ def count_tokens(
     """Add ``n_tokens``, the number of ids of each whole ``text`` under a byte-level BPE tokenizer.
 
     ``frequent`` is the first tier, by default built from these documents. A null or empty text has
-    0 tokens. Every row is counted by itself, so rows may repeat and other columns may be null.
+    0 tokens. Every row is counted by itself, so rows may repeat and other columns may be null. An
+    empty table stays empty, a column ``n_tokens`` is replaced, and a task's memory is linear in its
+    longest text.
     """
     spark = documents.sparkSession
     shared = _byte_level(spark, tokenizer)

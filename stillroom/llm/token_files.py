@@ -45,6 +45,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     A null or empty text is just ``end_id``. Rows that share a ``doc_id`` are one document, the
     lowest text; rows without one have no place in the order and are left out. An empty table gives
     a manifest without shards. A task that runs twice writes the same bytes under the same names.
+    Other columns are ignored, and a task's memory is linear in its longest text.
     """
     spark = documents.sparkSession
     if Folder(spark, path).exists():

@@ -23,7 +23,8 @@ VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 MAX_DICTIONARY_BYTES = 32 << 20
-MAX_RECORD_BYTES = 1 << 30
+# Spark holds no larger value.
+MAX_RECORD_BYTES = 1 << 31
 
 _BLANK_LINE = b"\r\n\r\n"
 _FRAME_START = struct.Struct("<II")

@@ -26,6 +26,7 @@ from stillroom.llm.warc_format import FrameReader, InvalidArchive
 from stillroom.operators.keys import lookup
 from stillroom.scratch import materialize
 from stillroom.sources.folders import Folder
+from stillroom.sources.listing import list_files
 from stillroom.sources.output_folders import output_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -62,7 +63,8 @@ def write_archives(
     The payload is ``html`` in UTF-8, empty if null, and a null ``url`` is ``about:blank``. Of pages
     with equal payloads of at least ``min_revisit_bytes``, the highest ``page_id`` is stored as a
     response and the others as revisits of it. Rows that share a ``page_id`` are one page, the
-    lowest ``html``; rows without one are left out. An empty table gives an empty folder.
+    lowest ``html``; rows without one are left out. An empty table gives an empty folder. Other
+    columns are ignored, and a task holds a few copies of one page at a time.
     """
     spark = pages.sparkSession
     if Folder(spark, path).exists():
@@ -95,15 +97,15 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row of ``RECORDS`` per record of the ``.warc.zst`` files under a folder.
+    """One row of ``RECORDS`` per record of the ``.warc.zst`` files under a folder, of any name.
 
     ``payload_digest`` is the SHA-1 in hexadecimal. A revisit has no ``payload``, but the size and
     digest of the one that it refers to. A record that fails validation raises an error if
     ``strict``, and otherwise is a row with its place and an ``error``. After a frame that cannot be
     decoded, the rest of its file cannot be found.
     """
-    folder = Folder(spark, path)
-    uri = folder.arrow_uri
+    listing = list_files(spark, path, "*.warc.zst", recursive=True)
+    uri = listing.uri
 
     def read_files(batches: Batches) -> Iterator[Columns]:
         files, root = fs.FileSystem.from_uri(uri)
@@ -111,10 +113,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
             with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
                 yield from _in_batches(_read_file(name, io.BufferedReader(stream, 1 << 20), strict))
 
-    # Spark lists the files and deals them out by size. It reads no content for this column.
-    reader = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    listed = reader.format("binaryFile").load(folder.path)
-    names = listed.select(F.substr("path", F.lit(len(folder.path) + 2)).alias("file_name"))
+    names = listing.files.select("file_name").repartition(listing.tasks)
     return map_partitions(names, read_files, RECORDS)
 
 

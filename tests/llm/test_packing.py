@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from itertools import accumulate, groupby
-from operator import attrgetter
+from operator import attrgetter, le, sub
 from random import Random
 
 import numpy as np
@@ -71,6 +71,25 @@ def test_a_sequence_takes_the_piece_that_suits_the_room_left():
     assert sequences.tolist() == [0, 1, 0]
 
 
+def test_pieces_are_placed_as_the_plain_heuristic_places_them():
+    rng, limits = Random(1), (64, 4, 32)
+    demands = [(n, 1, rng.randint(0, min(n, 32))) for n in rng.choices(range(1, 65), k=300)]
+    waiting, expected, sequence, room = dict(enumerate(demands)), {}, 0, limits
+
+    def alignment(number: int) -> float:
+        return sum(d * r / limit**2 for d, r, limit in zip(demands[number], room, limits))
+
+    while waiting:
+        if fitting := [n for n, demand in waiting.items() if all(map(le, demand, room))]:
+            best = max(fitting, key=alignment)
+            expected[best] = (sequence, limits[0] - room[0])
+            room = tuple(map(sub, room, waiting.pop(best)))
+        else:
+            sequence, room = sequence + 1, limits
+    tokens, _, loss_tokens = np.array(demands).T
+    assert dict(enumerate(zip(*fill_sequences(tokens, loss_tokens, Limits(*limits))))) == expected
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         fill_sequences(np.array([9]), np.array([9]), Limits(10, 1, 5))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
-from stillroom.llm.corpus import read_corpus_table
+from stillroom.llm import queries
+from stillroom.llm.corpus import one_per_id, read_corpus_table
 from stillroom.scratch import materialize
+from tests.builders import table
 from tests.llm.corpora import ODD_TEXTS, prose, with_columns_named, write_corpus
 from tests.llm.test_packing import assert_packs
 
@@ -22,7 +26,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     rows = [*texts.items(), (0, clean[0]), (None, prose(34, 200))]
     data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
     docs = with_columns_named(
-        read_corpus_table(spark, data_dir, "documents"), "kept", "leaks", "ids"
+        read_corpus_table(spark, data_dir, "documents"), "kept", "leaks", "ids", "_lookup_doc_id"
     )
     *filters, (_, pack) = corpus_pipeline.STAGES
 
@@ -42,3 +46,35 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_no_stage_needs_or_adds_other_columns(spark, tmp_path):
+    rows = [(1, prose(1, 200))]
+    docs, data_dir = table(spark, rows, "doc_id long, text string"), write_corpus(tmp_path)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, data_dir).collect() == rows
+
+
+def test_rows_with_one_id_and_text_have_the_same_winner_in_any_order(spark):
+    rows = [(1, "a", "fr"), (1, "a", "de"), (1, "b", "aa")]
+    for ordered in (rows, rows[::-1]):
+        given = table(spark, ordered, "doc_id long, text string, lang string")
+        assert one_per_id(given).collect() == [(1, "a", "de")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.benchmark_leaks,
+        queries.token_counts,
+        queries.export_token_ids,
+        queries.quality_verdicts,
+        queries.repeated_passage_report,
+        queries.quality_scores,
+        queries.packing_plan,
+        queries.near_duplicate_components,
+        queries.page_articles,
+    ],
+)
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path, job):
+    assert job(spark, write_corpus(tmp_path)).collect() == []

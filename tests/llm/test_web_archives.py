@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import struct
 from random import Random
@@ -25,19 +26,26 @@ FIELDS = {
     "WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-03-04T00:00:00Z"
 }
 RECORD = format_record(FIELDS, b"hello")
+RESPONSE = ("response", None)
 
 
 def skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def test_archived_pages_match_sql(spark, partitioned, sample, tmp_path):
+def test_archived_pages_match_sql_and_plain_python(spark, partitioned, sample, tmp_path):
     bodies = [*ODD_TEXTS, None, *["é" * 500] * 200, *["x" * 999] * 2, *[prose(1, 400)] * 2]
     pages = read_rows(sample, "pages") + [(-n, None, html) for n, html in enumerate(bodies, 1)]
     data_dir = write_corpus(tmp_path, pages=pages)
     result = archive_pages(spark, data_dir, str(tmp_path / "an archive"))
     expected = duckdb.read_parquet(f"{data_dir}/pages.parquet").query("pages", ARCHIVE_PAGES)
     assert_same_table(result.toArrow(), expected.to_arrow_table())
+    payloads = {p["page_id"]: (p["html"] or "").encode() for p in read_rows(data_dir, "pages")}
+    for row in result.collect():
+        payload = payloads[row.page_id]
+        newest = max(page_id for page_id, other in payloads.items() if other == payload)
+        kind = ("revisit", newest) if len(payload) >= 1000 and newest > row.page_id else RESPONSE
+        assert row[1:] == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
     starts = {path.read_bytes()[:4] for path in (tmp_path / "an archive").iterdir()}
     assert starts == {struct.pack("<I", warc_format.DICTIONARY_MAGIC)}
 
@@ -105,6 +113,14 @@ def test_fields_may_be_folded_repeated_and_in_any_case():
     assert (record.fields["x"], record.fields["warc-type"]) == ("a b, c", "resource")
 
 
+def test_files_of_any_name_and_depth_are_read(spark, tmp_path):
+    names = ["a.warc.zst", "_b.warc.zst", ".c.warc.zst", "_old/k=v/d.warc.zst"]
+    (tmp_path / "_old/k=v").mkdir(parents=True)
+    for name in names:
+        (tmp_path / name).write_bytes(zstandard.compress(RECORD))
+    assert rows_of(read_archives(spark, str(tmp_path)), "file_name") == {(n,): 1 for n in names}
+
+
 def test_damage_is_reported_or_raised(spark, tmp_path):
     good, bad = map(zstandard.compress, (RECORD, RECORD.replace(b"hello", b"jello")))
     (tmp_path / "crawl.warc.zst").write_bytes(bad + good + good[:-9])
