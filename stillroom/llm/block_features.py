@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from enum import Enum, auto
+from enum import IntEnum, auto
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from stillroom.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Tags and ARIA roles that declare an element to be the article, or to be something else.
-_ARTICLE_ROLES = frozenset({"article", "main", "articlebody"})
+_ARTICLE_ROLES = frozenset({"article", "articlebody"})
 _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog aside banner complementary contentinfo dialog footer form menu menubar nav "
     "navigation search toolbar".split()
@@ -31,7 +31,9 @@ _BOILERPLATE_WORDS = re.compile(
 _HEADER_WORDS = frozenset({"head", "header", "hdr"})
 # Classes such as has-sidebar or tag-social describe a page or its topic, and not their element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A word may be numbered, as in nav2. With more digits it is a generated name that means nothing.
+_NAME = re.compile(r"(?<![^\W_])([a-zA-Z]+)\d{0,2}(?![^\W_])")
+_CAMEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _STOCK_PHRASE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|our newsletter"
@@ -43,8 +45,10 @@ _CLOSING_HEADING = re.compile(
     r"|related(?: articles| posts| stories)?:?|you (?:may|might) also like"
 )
 _PARAGRAPHS = frozenset({"p", "pre", "blockquote"})
-_LISTS = frozenset({"ul", "ol", "dl"})
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
+# Elements that are parts of a text, and elements that group blocks for any reason.
+_TEXT_PARTS = _PARAGRAPHS | HEADINGS | {"ul", "ol", "dl"}
+_GROUPS = frozenset({"div", "article"})
+_SENTENCE_ENDS = tuple('.!?…。！？"”»')
 # Stock phrases mark only short blocks. In a long one they are more likely its subject.
 _NOTICE_CHARS = 300
 # So much more does text count in the box that holds the first paragraph after the headline.
@@ -62,37 +66,57 @@ class Features(NamedTuple):
     is_paragraph: float
     is_headline: float
     has_stock_phrase: float
-    # Where it lies by the page's own marks.
+    # Whether it lies in the box with the most running text, and there in a group of its own.
+    in_densest_box: float
+    in_inset: float
+    # Where it lies by the page's own marks. The article is the one around the densest box.
     in_article: float
     beside_article: float
     in_named_content: float
     in_boilerplate: float
-    # Whether it lies in the box with the most running text, and there in a group of its own.
-    in_densest_box: float
-    in_inset: float
 
 
-class _Place(Enum):
+class _Mark(IntEnum):
+    """What a page says about an element. Of nested marks, the later one in this list holds."""
+
     PLAIN = auto()
     NAMED_CONTENT = auto()
+    MAIN = auto()
     ARTICLE = auto()
     HEADER = auto()
     BOILERPLATE = auto()
 
 
+class _Place(NamedTuple):
+    """The mark that holds for an element, and the nearest article or main part around it."""
+
+    mark: _Mark = _Mark.PLAIN
+    landmark: Element | None = None
+
+
+_TRUST = {_Mark.NAMED_CONTENT: 1.5, _Mark.MAIN: 3, _Mark.ARTICLE: 4, _Mark.BOILERPLATE: 0}
+
+
 def describe_blocks(page: Page) -> list[Features]:
     places = _places(page)
+    marks = _block_marks(page, places)
     prose = [
-        0 if place is _Place.BOILERPLATE else len(block.text) * (1 - block.link_share)
-        for block, place in zip(page.blocks, places)
+        len(block.text) * (1 - block.link_share) * _TRUST.get(mark, 1)
+        for block, mark in zip(page.blocks, marks)
     ]
-    has_article = any(size and place is _Place.ARTICLE for size, place in zip(prose, places))
-    headline, containers = _headline(page, places), _containers(page)
-    boxes = _densest_boxes(page, places, prose, containers, headline)
+    headline = _headline(page, marks, prose)
+    if headline is not None and (home := places[page.blocks[headline].element].landmark):
+        prose = [size * (home.first <= number < home.end) for number, size in enumerate(prose)]
+    containers = _containers(page, headline)
+    boxes = _densest_boxes(page, prose, containers, headline)
     densest = {number for box in boxes for number in range(box.first, box.end)}
-    depth = max((box.depth for box in boxes), default=0)
-    return [
-        Features(
+    homes = {places[box].landmark for box in boxes} - {None}
+
+    def describe(number: int, block: Block) -> Features:
+        mark, container = marks[number], containers[number]
+        is_home = places[block.element].landmark in homes
+        is_nested = number in densest and container.depth > boxes[0].depth
+        return Features(
             constant=1,
             length=min(max(math.log(len(block.text) / 40), -1.5), 2.5),
             link_share=block.link_share,
@@ -100,121 +124,127 @@ def describe_blocks(page: Page) -> list[Features]:
             is_paragraph=block.box.tag in _PARAGRAPHS,
             is_headline=number == headline,
             has_stock_phrase=_is_notice(block),
-            in_article=place is _Place.ARTICLE,
-            beside_article=has_article and place is not _Place.ARTICLE,
-            in_named_content=place is _Place.NAMED_CONTENT,
-            in_boilerplate=place is _Place.BOILERPLATE,
             in_densest_box=number in densest,
-            in_inset=number in densest and container.tag == "div" and container.depth > depth,
+            in_inset=is_nested and container.tag in _GROUPS,
+            in_article=is_home and mark is _Mark.ARTICLE,
+            beside_article=bool(homes) and not is_home,
+            in_named_content=mark in (_Mark.NAMED_CONTENT, _Mark.MAIN),
+            in_boilerplate=mark is _Mark.BOILERPLATE,
         )
-        for number, (block, place, container) in enumerate(zip(page.blocks, places, containers))
-    ]
 
+    return [describe(number, block) for number, block in enumerate(page.blocks)]
 
-def _places(page: Page) -> list[_Place]:
-    """What the marks around each block say. Nothing inside boilerplate is an article."""
+
+def _places(page: Page) -> dict[Element | None, _Place]:
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     titles = [0, *accumulate(block.box.tag == "h1" for block in page.blocks)]
 
     def wraps_page(element: Element) -> bool:
         """Some sites put all of a page into one form, or name a wrapper after its side bar."""
-        size = chars[element.end] - chars[element.first]
-        if element.tag == "form" and size > max(0.9 * chars[-1], _NOTICE_CHARS):
-            return True
         holds_title = titles[element.end] > titles[element.first]
-        return holds_title and size > max(0.5 * chars[-1], _NOTICE_CHARS)
+        share = 0.5 if holds_title else 0.9 if element.tag == "form" else 1
+        return chars[element.end] - chars[element.first] > max(share * chars[-1], _NOTICE_CHARS)
 
-    of_element = {None: _Place.PLAIN}
+    places = {None: _Place()}
     for element in page.elements:
-        around, own = of_element[element.parent], _own_mark(element)
-        if own is _Place.HEADER:
-            own = _Place.BOILERPLATE if around is _Place.PLAIN else _Place.PLAIN
-        if own is _Place.BOILERPLATE and wraps_page(element):
-            own = _Place.PLAIN
-        of_element[element] = own if own.value > around.value else around
-
-    places, closed_until = [], 0
-    for number, block in enumerate(page.blocks):
-        if block.box.tag in HEADINGS - {"h1"} and _CLOSING_HEADING.fullmatch(block.text.lower()):
-            closed_until = max(closed_until, block.box.box.end)
-        places.append(_Place.BOILERPLATE if number < closed_until else of_element[block.element])
+        around, get = places[element.parent], element.attributes.get
+        role = get("role") or get("itemprop", "")
+        own = _mark(element.tag, role, get("class", ""), get("id", ""))
+        if own is _Mark.HEADER:
+            own = _Mark.BOILERPLATE if around.mark is _Mark.PLAIN else _Mark.PLAIN
+        if own is _Mark.PLAIN or own is _Mark.BOILERPLATE and wraps_page(element):
+            places[element] = around
+        else:
+            landmark = element if own in (_Mark.MAIN, _Mark.ARTICLE) else around.landmark
+            places[element] = _Place(max(own, around.mark), landmark)
     return places
 
 
-def _own_mark(element: Element) -> _Place:
-    get = element.attributes.get
-    return _mark(element.tag, get("role") or get("itemprop", ""), get("class", ""), get("id", ""))
-
-
 @lru_cache(maxsize=4096)
-def _mark(tag: str, role: str, classes: str, name: str) -> _Place:
+def _mark(tag: str, role: str, classes: str, name: str) -> _Mark:
     roles = {tag, role.lower()}
     names = _DESCRIPTIVE_CLASS.sub("", f"{classes} {name} {tag if '-' in tag else ''}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _CAMEL_WORD.findall(" ".join(_NAME.findall(names)))}
     if roles & _BOILERPLATE_ROLES or any(map(_BOILERPLATE_WORDS.fullmatch, words)):
-        return _Place.BOILERPLATE
+        return _Mark.BOILERPLATE
     if tag == "header" or words & _HEADER_WORDS:
-        return _Place.HEADER
+        return _Mark.HEADER
     if roles & _ARTICLE_ROLES:
-        return _Place.ARTICLE
-    return _Place.NAMED_CONTENT if any(map(_ARTICLE_WORDS.fullmatch, words)) else _Place.PLAIN
+        return _Mark.ARTICLE
+    if "main" in roles:
+        return _Mark.MAIN
+    return _Mark.NAMED_CONTENT if any(map(_ARTICLE_WORDS.fullmatch, words)) else _Mark.PLAIN
+
 
+def _block_marks(page: Page, places: dict[Element | None, _Place]) -> list[_Mark]:
+    """A heading such as "3 Comments" also marks all that follows it within its parent."""
+    marks, closed_until = [], 0
+    for number, block in enumerate(page.blocks):
+        is_subheading = block.box.tag in HEADINGS and block.box.tag != "h1"
+        if is_subheading and _CLOSING_HEADING.fullmatch(block.text.lower()):
+            closed_until = max(closed_until, block.box.box.end)
+        marks.append(_Mark.BOILERPLATE if number < closed_until else places[block.element].mark)
+    return marks
 
-def _headline(page: Page, places: list[_Place]) -> int | None:
-    """The number of the heading that best passes for the title of the article."""
+
+def _headline(page: Page, marks: list[_Mark], prose: list[float]) -> int | None:
+    """The number of the heading that has most of the page's title, or else most text after it."""
     title, candidates = page.title[:_NOTICE_CHARS], []
-    for number, (block, place) in enumerate(zip(page.blocks, places)):
-        if block.box.tag in HEADINGS and place is not _Place.BOILERPLATE:
-            is_top, text = block.box.tag == "h1", block.text
-            is_title = bool(title) and (title.startswith(text) or text.startswith(title))
-            if is_top or is_title:
-                candidates.append((place is _Place.ARTICLE, is_title, is_top, -number))
+    for number, (block, mark) in enumerate(zip(page.blocks, marks)):
+        if block.box.tag in HEADINGS and mark is not _Mark.BOILERPLATE:
+            shorter, longer = sorted([title, block.text], key=len)
+            shared = len(shorter) if shorter in longer and 4 * len(shorter) > len(title) else 0
+            if shared or block.box.tag == "h1":
+                candidates.append((shared, sum(prose[number + 1 : number + 4]), -number))
     return -max(candidates)[-1] if candidates else None
 
 
+def _containers(page: Page, headline: int | None) -> list[Element]:
+    """For each block, the box whose text it is a part of.
+
+    A box around one block stands for a paragraph if it has a sibling of its kind, or shares a box
+    other than the whole page with the headline.
+    """
+    kinds, of_box = Counter(map(_kind, page.elements)), {}
+    for element in page.elements:
+        outer, is_passed = element.box, element.tag in _TEXT_PARTS
+        if outer and element.end - element.first < 2 and element.tag not in ("td", "article"):
+            has_headline = headline is not None and outer.first <= headline < outer.end
+            is_passed = is_passed or has_headline and outer.box or kinds[_kind(element)] > 1
+        of_box[element] = of_box[outer] if is_passed else element
+    return [of_box[block.box] for block in page.blocks]
+
+
 def _densest_boxes(
-    page: Page,
-    places: list[_Place],
-    prose: list[float],
-    containers: list[Element],
-    headline: int | None,
-) -> set[Element]:
+    page: Page, prose: list[float], containers: list[Element], headline: int | None
+) -> list[Element]:
     """The box with the most running text directly in it or one level down, and its namesakes.
 
     An article keeps its paragraphs together, or in siblings of one class, while comments and
-    teasers each have a box of their own. Text counts for more where the page marks it as content.
+    teasers each have a box of their own. A box that opens with the headline and the first paragraph
+    belongs to it however short it is.
     """
-    trust = {_Place.ARTICLE: 4, _Place.NAMED_CONTENT: 1.5}
     sizes: Counter[Element] = Counter()
     lead = None
-    for number, (block, container) in enumerate(zip(page.blocks, containers)):
-        size = prose[number] * trust.get(places[number], 1)
+    for number, (block, size, container) in enumerate(zip(page.blocks, prose, containers)):
         if not size:
             continue
         sizes[container] += size
-        if container.box and container.tag not in _ARTICLE_ROLES:
+        if container.box and container.tag not in ("article", "main"):
             sizes[container.box] += size if container.tag == "section" else size / 2
         is_paragraph = block.box.tag in _PARAGRAPHS or block.text.endswith(_SENTENCE_ENDS)
         if not lead and is_paragraph and headline is not None and number > headline:
             lead = container
     if not sizes:
-        return set()
+        return []
     best = max(sizes, key=lambda box: (sizes[box] * _LEAD_FACTOR ** (box is lead), box.depth))
-    name = best.attributes.get("class")
-    if not name and best.tag != "section":
-        return {best}
-    siblings = (box for box in page.elements if box.parent is best.parent and box.tag == best.tag)
-    return {box for box in siblings if box.attributes.get("class") == name}
+    has_kind = best.tag == "section" or best.attributes.get("class")
+    boxes = [box for box in page.elements if _kind(box) == _kind(best)] if has_kind else [best]
+    return [*boxes, lead] if lead and lead.first == headline else boxes
 
 
-def _containers(page: Page) -> list[Element]:
-    """For each block, the nearest box that groups several and is no mere list or quotation."""
-    of_box = {}
-    for element in page.elements:
-        is_part = element.end - element.first < 2 or element.tag in _PARAGRAPHS | _LISTS
-        is_passed = is_part and element.box and element.tag not in _ARTICLE_ROLES
-        of_box[element] = of_box[element.box] if is_passed else element
-    return [of_box[block.box] for block in page.blocks]
+def _kind(element: Element) -> tuple[Element | None, str, str | None]:
+    return element.parent, element.tag, element.attributes.get("class")
 
 
 def _is_notice(block: Block) -> bool:

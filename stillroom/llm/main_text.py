@@ -46,7 +46,8 @@ class BlockModel:
     """The classifier's weights, and what it costs in log-odds to label two neighbours differently.
 
     ``adjacency`` holds for successive blocks that are siblings, and falls with their distance in
-    the tree. ``kinship`` holds for successive siblings, whatever lies between them.
+    the tree. ``kinship`` holds for successive siblings, whatever lies between them. Both shrink by
+    ``contrast`` at the border of the densest box, and vanish at one that the page itself marks.
     """
 
     weights: Features = Features(
@@ -55,17 +56,18 @@ class BlockModel:
         link_share=-5.0,
         ends_sentence=0.3,
         is_paragraph=0.5,
-        is_headline=6.0,
+        is_headline=8.0,
         has_stock_phrase=-4.0,
+        in_densest_box=4.5,
+        in_inset=-2.5,
         in_article=2.0,
         beside_article=-2.0,
         in_named_content=0.7,
         in_boilerplate=-16.0,
-        in_densest_box=4.5,
-        in_inset=-2.5,
     )
     adjacency: float = 1.5
     kinship: float = 0.7
+    contrast: float = 0.4
 
 
 def label_blocks(
@@ -125,24 +127,32 @@ def fit_block_model(
     return replace(prior, weights=Features(*weights.tolist()))
 
 
-def smoothness_edges(blocks: list[Block], marks: list[float], model: BlockModel) -> Iterator[Edge]:
-    """At most two edges for each block, and none across a border that the page itself marks."""
+def smoothness_edges(
+    blocks: list[Block], described: list[Features], model: BlockModel
+) -> Iterator[Edge]:
+    """At most two edges for each block, so that long pages need no pairs of all their blocks."""
+
+    def edge(one: int, other: int, cost: float) -> Edge:
+        a, b = described[one], described[other]
+        cost *= a.in_boilerplate == b.in_boilerplate
+        cost *= 1 if a.in_densest_box == b.in_densest_box else model.contrast
+        return one, other, round(_STEPS * cost)
+
     for number, (block, following) in enumerate(pairwise(blocks)):
-        if marks[number] == marks[number + 1]:
-            beyond_siblings = max(_distance(block.box, following.box) - 2, 0)
-            yield number, number + 1, round(_STEPS * model.adjacency / (1 + beyond_siblings))
-    last_child: dict[tuple[Element | None, float], int] = {}
-    for number, (block, mark) in enumerate(zip(blocks, marks)):
-        if (family := (block.box.box, mark)) in last_child:
-            yield last_child[family], number, round(_STEPS * model.kinship)
-        last_child[family] = number
+        beyond_siblings = max(_distance(block.box, following.box) - 2, 0)
+        yield edge(number, number + 1, model.adjacency / (1 + beyond_siblings))
+    last_child: dict[Element | None, int] = {}
+    for number, block in enumerate(blocks):
+        if (parent := block.box.box) in last_child:
+            yield edge(last_child[parent], number, model.kinship)
+        last_child[parent] = number
 
 
 def _labelled(markup: str, model: BlockModel) -> list[tuple[str, str, float, bool]]:
     page = parse_page(markup)
     described = describe_blocks(page)
     log_odds = [sum(map(mul, model.weights, features)) for features in described]
-    edges = smoothness_edges(page.blocks, [found.in_boilerplate for found in described], model)
+    edges = smoothness_edges(page.blocks, described, model)
     verdicts = source_side([round(_STEPS * odds) for odds in log_odds], edges)
     return [(b.text, b.box.tag, *found) for b, *found in zip(page.blocks, log_odds, verdicts)]
 

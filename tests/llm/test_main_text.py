@@ -66,6 +66,25 @@ def test_articles_are_found_in_every_layout(layout):
     assert [article(markup) for markup, _ in pages] == [wanted for _, wanted in pages]
 
 
+@pytest.mark.parametrize(
+    "template, kept",
+    [
+        ("<table><tr><td>{menu}{0}<td>{3}<br><br>{2}<td>{1}<tr><td>{0}</table>", [3, 2]),
+        ("<div class=a>{menu}</div><div class=b>{1}</div><div class=c><p>{3}</div>", [3]),
+        ("{menu}<div class=a><div>{2}</div><div>{0}</div></div><div>{1}</div>", [2, 0]),
+        ("<div>{1}</div><article><h1>{0}</h1></article><div><p>{3}</div>", [0]),
+        ("{menu}<h1>{0}</h1><div class=b><p>{2}</div><div class=c><p>{1}</div>", [0, 2]),
+        ("<div><h1>{0}</h1><p>{2}<ul><li>{0}</ul><table><td>{0}<td>{0}</div>{1}", [0, 2, 0, 0, 0]),
+        ("<div class=content><p>{1}</div><div id=comments><div class=content><p>{3}", [1]),
+    ],
+    ids=["cell", "one paragraph", "no p", "only a title", "title outside", "rich", "long comment"],
+)
+def test_unusual_articles(template, kept):
+    texts = [" ".join(prose(size, size).split()) for size in (3, 20, 40, 90)]
+    markup = template.format(*texts, menu="<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>")
+    assert article(markup) == " ".join(texts[number] for number in kept)
+
+
 def test_neighbours_overrule_the_classifier(spark):
     inner = '<p><a href="/source">The source</a></p>'
     markup = f"<div><p>{prose(1, 12)}</p>{inner}<p>{prose(2, 12)}</p></div><div>{inner}</div>"

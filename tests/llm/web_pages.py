@@ -35,6 +35,14 @@ LAYOUTS = {
     "plain boxes": """<div><p>{about}</p></div><div>{menu}</div><div><div><h1>{title}</h1>{opening}
         {rest}</div><div><p>{about}</p><p>{advert}</p><p>{about}</p></div></div>
         <div>{blurb}</div>""",
+    "comments as articles": """<nav>{menu}</nav><main><article><h1>{title}</h1>{opening}{rest}
+        </article><section><h3>Ren</h3><article><p>{about}</p></article><article><b>Bo</b>
+        <p>{advert}</p></article></section><div>{comments}</div></main>""",
+    "generated names": """<div class="e0f1"><h1>Daily Drop</h1>{menu}</div>
+        <div class="b77c">{advert}</div>
+        <div class="c3ad91"><h1>{title}</h1><div class="ad4412">{opening}{rest}</div></div>
+        <div class="f9"><div class="d2"><p>{about}</p></div><div class="d2"><p>{about}</p></div>
+        </div>""",
     "bare": """{menu}<h1>{title}</h1>{opening}{rest}<hr><small>&copy; 2020 Daily Drop</small>""",
 }
 
