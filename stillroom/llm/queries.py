@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillroom.llm.chat import format_conversations
 from stillroom.llm.corpus import one_per_id, read_corpus_table, whole_text
 from stillroom.llm.decontamination import find_leaks, telling
+from stillroom.llm.instruction_data import encode_exchanges
 from stillroom.llm.main_text import extract_main_text
 from stillroom.llm.packing import Limits, cut_examples, place_pieces
 from stillroom.llm.quality_classifier import add_scores, add_statistics, fit_quality_model
@@ -119,9 +121,24 @@ def plan_document_packing(
     A text of any length is encoded whole by one task, and cut in time linear in that length.
     """
     pieces = cut_examples(encode_documents(one_per_id(documents), tokenizer, end_id), limits)
-    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return place_pieces(summed, limits).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return _plan(pieces, limits).drop("loss_tokens")
+
+
+def instruction_packing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = BYTE_TOKENIZER,
+    end_id: int = 50256,
+    limits: Limits = Limits(tokens=2048, segments=8, loss_tokens=1536),
+) -> DataFrame:
+    """Pack each answer of ``conversations`` with its prompt, so that no sequence has too much loss.
+
+    Returns one row per piece. The last ``loss_tokens`` of a piece are those of the answer.
+    """
+    parts = format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    pieces = cut_examples(encode_exchanges(parts, tokenizer, end_id), limits, "prompt_tokens")
+    return _plan(pieces, limits).withColumnsRenamed(
+        {"doc_id": "example_id", "doc_tokens": "example_tokens"}
     )
 
 
@@ -150,5 +167,10 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def _plan(pieces: DataFrame, limits: Limits) -> DataFrame:
+    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return place_pieces(summed, limits)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

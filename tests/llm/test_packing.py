@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from dataclasses import asdict, replace
 from itertools import accumulate, groupby
 from operator import attrgetter, le, sub
 from random import Random
@@ -18,9 +19,15 @@ from stillroom.llm.packing import (
     fill_sequences,
     place_pieces,
 )
-from stillroom.llm.queries import WORD_TOKENIZER, packing_plan, plan_document_packing
+from stillroom.llm.queries import (
+    BYTE_TOKENIZER,
+    WORD_TOKENIZER,
+    instruction_packing_plan,
+    packing_plan,
+    plan_document_packing,
+)
 from tests.builders import read_rows, rows_of, table
-from tests.llm.corpora import ODD_TEXTS, library_ids, prose, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, library_ids, prose, with_columns_named, write_corpus
 
 EXAMPLES = "doc_id long, ids binary, prompt int"
 
@@ -117,3 +124,39 @@ def test_instruction_data_meets_all_three_limits(spark, partitioned):
     assert sorted(tokens) == [token for ids in examples.values() for token in ids]
     answers = (ids[max(prompts[n] or 0, 0) :] for n, ids in examples.items())
     assert sorted(under_loss) == [token for ids in answers for token in ids]
+
+
+def test_each_answer_is_packed_behind_its_prompt(spark, tmp_path):
+    # Chat turns made up for the test.
+    said = [("user", "Hi 🍓"), ("assistant", "Hello"), ("user", None), ("assistant", prose(1, 900))]
+    turns = [(7, n, *turn) for n, turn in enumerate([*said, ("user", "Never answered")])]
+    data_dir = write_corpus(tmp_path, conversations=[*turns, (None, None, "assistant", None)])
+    to_answer = "</s><|role|>assistant<|text|>"
+    expected = {
+        "[7,0,0,0]": [f"<s><|role|>user<|text|>Hi 🍓{to_answer}", "Hello"],
+        "[7,0,0,1]": [f"</s><|role|>user<|text|>{to_answer}", prose(1, 900)],
+        "[null,null,0,0]": ["<s><|role|>assistant<|text|>", ""],
+    }
+    examples = grouped(instruction_packing_plan(spark, data_dir).collect(), "example_id", "start")
+    assert examples.keys() == expected.keys()
+    for name, pieces in examples.items():
+        prompt, answer = library_ids(BYTE_TOKENIZER, expected[name])
+        ids = np.array([*prompt, *answer, 50256], "<u4")
+        parts = np.split(ids, [piece.start for piece in pieces[1:]])
+        assert [piece.ids_crc32 for piece in pieces] == list(map(zlib.crc32, parts))
+        assert sum(piece.loss_tokens for piece in pieces) == len(answer) + 1
+
+
+def test_all_three_limits_bind_on_the_sample_conversations(spark, sample):
+    limits = Limits(tokens=2048, segments=8, loss_tokens=1536)
+    pieces = instruction_packing_plan(spark, sample).collect()
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces]).T
+
+    def fullest(sequences: np.ndarray) -> list[float]:
+        numbers = np.unique(sequences, return_inverse=True)[1]
+        return [np.bincount(numbers, demand).max() for demand in demands]
+
+    assert all(map(le, fullest([piece.sequence_id for piece in pieces]), asdict(limits).values()))
+    for number, (name, limit) in enumerate(asdict(limits).items()):
+        loosened = replace(limits, **{name: 2 * limit})
+        assert fullest(fill_sequences(demands[0], demands[2], loosened)[0])[number] > limit

@@ -72,6 +72,7 @@ def test_rows_with_one_id_and_text_have_the_same_winner_in_any_order(spark):
         queries.repeated_passage_report,
         queries.quality_scores,
         queries.packing_plan,
+        queries.instruction_packing_plan,
         queries.near_duplicate_components,
         queries.page_articles,
     ],
