@@ -56,7 +56,11 @@ BAD_FILE_POLICIES = ("quarantine", "stop", "fail")
 BadFilePolicy = Literal["quarantine", "stop", "fail"]
 
 _END_MARK = f"end of page {uuid.uuid4().hex}"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _DECODERS = {
     StringType(): as_text,
     LongType(): as_integer,
