@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.catalog import CATALOG_TABLES, Feeds
-from stillroom.operators.withdrawal import ARCHIVED, find_withdrawn
+from stillroom.catalog import CATALOG_TABLES, ENTITIES, Entity, Feeds
+from stillroom.operators.withdrawal import ARCHIVED, Withdrawal, find_withdrawn
 from stillroom.schemas import FEED_SUPPLIER
 from stillroom.scratch import save_tables
+from stillroom.session import run_together
 from stillroom.sources.catalog_store import RETIRED_IDS, CatalogStore
 from stillroom.sources.folders import Folder
+from stillroom.sources.id_ranges import change_rows
 from stillroom.sources.tables import table_path
-from stillroom.sources.versions import retrying
+from stillroom.sources.versions import Version, retrying
 
 _BATCHES = "archive_batches"
 
@@ -47,7 +51,7 @@ def archive_withdrawn(
             retired |= {name: max(last, retired.get(name, last)) for name, last in highest}
             save_tables(withdrawal.leaving().tables(), _batch_folder(archive, batch))
             notes = {_BATCHES: [*base.notes.get(_BATCHES, ()), batch], RETIRED_IDS: retired}
-            store.publish(base, withdrawal.staying().tables(), notes=notes)
+            store.commit(base, _write_remainder(store, base, withdrawal), notes)
         return withdrawal.actions()
 
     actions = retrying(move)
@@ -55,6 +59,22 @@ def archive_withdrawn(
     return actions
 
 
+def _write_remainder(
+    store: CatalogStore, base: Version, withdrawal: Withdrawal
+) -> dict[str, list[str]]:
+    """Write the links that stay, and the ranges of ids that lose a row."""
+    staying, leaving = withdrawal.staying(), withdrawal.leaving()
+
+    def remove(entity: Entity) -> dict[str, list[str]]:
+        rows = leaving.rows(entity)
+        return {entity.name: change_rows(store, base, entity.name, rows.limit(0), removed=rows)}
+
+    links = {entity.link_table: staying.links(entity) for entity in ENTITIES}
+    removals = [partial(remove, entity) for entity in ENTITIES]
+    written = run_together(store.spark, partial(store.write_changes, base, links, {}), *removals)
+    return reduce(or_, written)
+
+
 def _list_batches(store: CatalogStore, archive: CatalogStore) -> None:
     """Publish in the archive each of its batches that the catalog has dropped."""
     base = archive.latest()

@@ -71,12 +71,14 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     jobs = all_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    if arguments.command is _run:
-        arguments.job = jobs[arguments.job]
-        try:
+    try:
+        if "unique_key" in arguments:
+            arguments.options = _merge_options(arguments)
+        if arguments.command is _run:
+            arguments.job = jobs[arguments.job]
             arguments.settings = _job_settings(arguments.job, arguments.settings)
-        except ValueError as error:
-            parser.error(str(error))
+    except ValueError as error:
+        parser.error(str(error))
     return arguments
 
 
@@ -192,7 +194,7 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark,
         arguments.feed_folder,
         arguments.catalog,
-        _merge_options(arguments),
+        arguments.options,
         strict=arguments.strict,
         on_bad_file=arguments.on_bad_file,
     )
@@ -205,7 +207,7 @@ def _import_database(spark: SparkSession, arguments: argparse.Namespace) -> None
         Database(spark, arguments.url),
         arguments.feed_folder,
         arguments.report_folder,
-        _merge_options(arguments),
+        arguments.options,
         strict=arguments.strict,
         on_bad_file=arguments.on_bad_file,
     )
@@ -215,7 +217,7 @@ def _import_database(spark: SparkSession, arguments: argparse.Namespace) -> None
 def _stream_import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Take in newly landed flavor pages, and load each day that is over."""
     locations = (arguments.feed_folder, arguments.catalog, arguments.progress)
-    for result in sync_stream(spark, *locations, _merge_options(arguments)):
+    for result in sync_stream(spark, *locations, arguments.options):
         print(result.report)
 
 
@@ -226,7 +228,7 @@ def _import_sheets(spark: SparkSession, arguments: argparse.Namespace) -> None:
         SheetFolder(spark, arguments.sheet_folder, index),
         spark.read.parquet(arguments.vendor_directory),
         arguments.catalog,
-        _merge_options(arguments),
+        arguments.options,
     )
     print(result.report)
     skipped = spark.read.parquet(*result.version.folders["unrecognised_files"])
@@ -246,6 +248,7 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Move the vendors and flavors that the source has withdrawn from a catalog to an archive."""
+    read_catalog(spark, arguments.catalog)
     downloads = []
     for folder in (arguments.earlier_folder, arguments.feed_folder):
         vendors, flavors = Download(spark, folder).feeds()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,13 @@ def archive_withdrawn_entries(
     """Move what the source has withdrawn to an archive, and give each row's ``action``.
 
     A row stays if the source never linked it or still lists it, if another supplier links it, or
-    if it is the vendor of a flavor that stays. ``output`` is the catalog's location, and holds the
-    archive too unless ``archive`` names another. The pages that gave no records, whose entries are
-    judged by the earlier download, are written to ``report``.
+    if it is the vendor of a flavor that stays. The pages that gave no records, whose entries are
+    judged by the earlier download, are written to ``report``. ``output`` is the catalog's location,
+    and by default also holds the ``archive`` and each run's report.
     """
     store = seeded_store(spark, data_dir, output)
     vendors, flavors = restore_download(spark, data_dir).feeds()
+    report = report or f"{store.location}/reports/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     save_table("bad_pages", bad_pages_of(vendors, flavors), report)
     downloads = [read_feeds(spark, data_dir), Feeds(vendors.records(), flavors.records())]
     archive_store = CatalogStore(spark, archive or f"{store.location}/archive")

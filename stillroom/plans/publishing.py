@@ -16,6 +16,7 @@ from stillroom.schemas import DELIMITED_LAYOUTS, DENSITY_TYPE, FEED_SUPPLIER
 from stillroom.scratch import scratch_folder
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.folders import Folder
+from stillroom.sources.id_ranges import is_in_ranges
 from stillroom.sources.markdown import read_published_tables, write_pipe_tables
 from stillroom.sources.pages import (
     FLAVOR_RECORD,
@@ -112,11 +113,13 @@ def publish_catalog(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def publish_tidied(store: CatalogStore) -> Version:
-    """Publish the current catalog again with tidy links, each table rewritten in one piece."""
+    """Publish the current catalog again with tidy links. Tables in id ranges stay as they are."""
 
     def attempt() -> Version:
         base = store.latest()
-        return store.publish(base, tidy_links(store.read(base)).tables())
+        tables = tidy_links(store.read(base)).tables().items()
+        rewritten = {name: rows for name, rows in tables if not is_in_ranges(store, base, name)}
+        return store.publish(base, rewritten)
 
     return retrying(attempt)
 

@@ -1,8 +1,8 @@
 """Entity tables as one folder per range of ids, so that a load rewrites only what it changes.
 
 A folder ``first_id=N`` holds the ids from N to before the next folder's; the first also holds any
-lower ones. Ids may have gaps of any size, so a table is first cut at quantiles of its ids. New ids
-have no gaps: they fill up the last range and then start new ones at round numbers.
+lower ones. Ids may have gaps of any size, so a table is first cut at quantiles of its ids. The ids
+that a load hands out have no gaps: they fill the last range, then start new ones at round numbers.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.operators.keys import stack
 from stillroom.scratch import write_table
 from stillroom.sources.folders import Folder
 from stillroom.sources.tables import empty_table, table_path
@@ -29,17 +30,23 @@ _COLUMN = "first_id"
 _RANGE_FOLDER = re.compile(rf".*/{_COLUMN}=(-?\d+)")
 
 
-def upsert_rows(
-    store: VersionedFolder, base: Version, name: str, changed: DataFrame, first_new_id: int
+def change_rows(
+    store: VersionedFolder,
+    base: Version,
+    name: str,
+    changed: DataFrame,
+    first_new_id: int | None = None,
+    removed: DataFrame | None = None,
 ) -> list[str]:
-    """Write the ranges that hold ``changed`` rows, and return all folders of the table afterwards.
+    """Write the ranges with ``changed`` or ``removed`` rows, and return all the table's folders.
 
-    A changed row replaces the row with its ``id``, or is new. A table that is not stored in ranges
-    of this location yet is written whole, once.
+    A changed row replaces the row with its ``id``, or is new. ``first_new_id`` says that new rows
+    are numbered from there without gaps. A table that is not stored in ranges of this location yet
+    is written whole, once.
     """
     stored = _ranges(store, base.folders.get(name, ()))
-    old_range = _range_of(sorted(stored) or [0])
-    highest = dict(changed.groupBy(old_range).agg(F.max("id")).collect())
+    ids = stack(rows.select("id") for rows in (changed, removed) if rows is not None)
+    highest = dict(ids.groupBy(_range_of(sorted(stored) or [0])).agg(F.max("id")).collect())
     if stored and not highest:
         return list(stored.values())
     if stored:
@@ -47,12 +54,14 @@ def upsert_rows(
         bounds, n_files = list(highest), len(touched.inputFiles()) // len(highest)
     elif base.folders.get(name):
         touched = store.table(base, name, changed.schema)
-        bounds, n_files = _quantiles(touched), touched.rdd.getNumPartitions()
+        bounds, n_files = _quantiles(touched) or [0], touched.rdd.getNumPartitions()
     else:
         touched, bounds, n_files = empty_table(store.spark, changed.schema), [0], 0
 
-    bounds = sorted({*bounds, *_round_ids(first_new_id, max(highest.values(), default=0))})
-    kept = touched.join(changed.select("id"), "id", "left_anti")
+    last_id = max(highest.values(), default=0)
+    cuts = _quantiles(changed)[1:] if first_new_id is None else _round_ids(first_new_id, last_id)
+    bounds = sorted({*bounds, *cuts})
+    kept = touched.join(ids, "id", "left_anti")
     kept, changed = (rows.withColumn(_COLUMN, _range_of(bounds)) for rows in (kept, changed))
     if n_files < MAX_FILES_PER_RANGE:
         rows = kept.unionByName(changed.repartition(_COLUMN))
@@ -65,6 +74,10 @@ def upsert_rows(
     return [stored[bound] for bound in sorted(stored)]
 
 
+def is_in_ranges(store: VersionedFolder, version: Version, name: str) -> bool:
+    return bool(_ranges(store, version.folders.get(name, ())))
+
+
 def _ranges(store: VersionedFolder, folders: Sequence[str]) -> dict[int, str]:
     """The folders by their first id; none if the table has to be cut anew."""
     found = [f.startswith(f"{store.location}/") and _RANGE_FOLDER.fullmatch(f) for f in folders]
@@ -77,10 +90,11 @@ def _range_rows(n_rows: int) -> int:
 
 
 def _quantiles(table: DataFrame) -> list[int]:
+    """The first ids of ranges of equal size; none if one range holds all."""
     n_rows = table.count()
     n_ranges = -(-n_rows // _range_rows(n_rows))
     if n_ranges <= 1:
-        return [0]
+        return []
     shares = [number / n_ranges for number in range(n_ranges)]
     return table.agg(F.percentile_approx("id", shares, 20 * n_ranges)).first()[0]
 

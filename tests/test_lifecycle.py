@@ -16,7 +16,7 @@ from stillroom.operators.merge import next_id
 from stillroom.sources.catalog_store import CatalogStore
 from stillroom.sources.tables import read_feeds
 from tests.builders import flavor, paged, read_rows, rows_of, table, write_folder, write_tables
-from tests.test_loading import command
+from tests.command_line import command
 
 CATALOG = {
     "vendor": [(n, f"Vendor {n}", None, "V") for n in (1, 2, 3)],

@@ -7,20 +7,18 @@ from decimal import Decimal
 
 import pytest
 
-from stillroom.cli import parse_arguments, run_command
+from stillroom.cli import parse_arguments
 from stillroom.loading import append_vendor_pages
 from stillroom.operators.reports import LoadReport, count_rows
 from stillroom.plans.imports import first_catalog_load, import_catalog_strict
 from stillroom.plans.imports_sql import IMPORT_CATALOG_STRICT
 from stillroom.sources.catalog_store import CatalogStore, read_catalog
+from stillroom.sources.id_ranges import is_in_ranges
 from tests.builders import flavor, paged, read_rows, rows_of, vendor, write_folder, write_tables
+from tests.command_line import command
 from tests.comparison import assert_matches_sql
 
 
-def command(spark, *arguments) -> int:
-    return run_command(spark, parse_arguments(list(map(str, arguments))))
-
-
 @pytest.fixture
 def download(tmp_path) -> str:
     pages = {
@@ -91,6 +89,15 @@ def test_appending_keeps_existing_vendors_and_inserts_only_once(spark, download,
     assert failed.collect() == [(6, "invalid")]
 
 
+def test_appending_and_tidying_keep_the_ranges_of_a_loaded_catalog(spark, download, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "catalog"))
+    for step in (["import", download], ["append-vendors", f"{download}/vendors"], ["tidy"]):
+        assert command(spark, *step, store.location) == 0
+    assert sorted(row.id for row in store.read().vendor.collect()) == [1, 5]
+    assert is_in_ranges(store, store.latest(), "vendor")
+    assert store.latest().folders["flavor"] == store.version(1).folders["flavor"]
+
+
 def test_sheets_are_imported_by_their_file_names(spark, tmp_path, capsys):
     sheets = {
         "ald.csv": "Name,SKU,Gallon,SG\nTwin Pear Flavor,007,,1.2\n",

@@ -13,7 +13,7 @@ from stillroom.plans.imports_sql import SKIP_FLAVOR_CONFLICTS
 from stillroom.schemas import TABLES
 from stillroom.sources import id_ranges
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
-from stillroom.sources.id_ranges import upsert_rows
+from stillroom.sources.id_ranges import change_rows
 from stillroom.sources.tables import read_feeds
 from stillroom.sources.versions import VersionedFolder
 from tests.builders import flavor, paged, plan_of, read_rows, table, vendor, write_tables
@@ -98,9 +98,24 @@ def test_ranges_stay_few_and_small_as_a_table_grows(spark, tmp_path, monkeypatch
         first_new_id = max(rows) + 1
         changes = dict.fromkeys([-(2**63), 7, *range(first_new_id, first_new_id + 25)], value)
         changed = table(spark, [*changes.items()], schema)
-        folders = upsert_rows(store, version, "a", changed, first_new_id)
+        folders = change_rows(store, version, "a", changed, first_new_id)
         version, rows = store.commit(version, {"a": folders}), rows | changes
         assert sorted(store.table(version, "a", schema).collect()) == sorted(rows.items())
         sizes.append(len(folders))
     assert sizes[0] <= 6 < sizes[1] and sizes[2] <= 6
-    assert upsert_rows(store, version, "a", changed.limit(0), max(rows) + 1) == folders
+    assert change_rows(store, version, "a", changed.limit(0), max(rows) + 1) == folders
+
+
+def test_appended_ids_split_a_range_and_removals_empty_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_ranges, "RANGE_ROWS", 10)
+    store = VersionedFolder(spark, str(tmp_path))
+
+    def change(added, removed=None) -> list[str]:
+        folders = change_rows(store, store.latest(), "a", added, removed=removed)
+        return store.commit(store.latest(), {"a": folders}).folders["a"]
+
+    first = change(spark.range(0, 3000, 100))
+    second = change(spark.range(1201, 1231), removed=spark.range(0, 1000))
+    assert len(first) == 3 and len(second) == 4 and set(first) & set(second) == {first[-1]}
+    ids = [row.id for row in store.table(store.latest(), "a", "id long").collect()]
+    assert sorted(ids) == sorted([*range(1000, 3000, 100), *range(1201, 1231)])

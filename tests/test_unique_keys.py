@@ -6,12 +6,13 @@ from random import Random
 
 import pytest
 
+from stillroom.cli import parse_arguments
 from stillroom.operators import unique_keys
 from stillroom.operators.merge import MergeOptions
 from stillroom.operators.unique_keys import UniqueKey, find_conflicts
 from stillroom.sources.catalog_store import CatalogStore
 from tests.builders import flavor, rows_of, table, vendor, write_folder, write_tables
-from tests.test_loading import command
+from tests.command_line import command
 
 ROWS = "id long, shop int, a string, b string, c string"
 REASONS = ("id", "broken_keys", "blocker_id", "blocker_label")
@@ -98,3 +99,8 @@ def test_an_import_commits_all_but_the_conflicts(spark, tmp_path):
     assert linked == {"update", "freed slug", "loser's slug"}
     skipped = store.table(store.latest(), "key_conflicts", "identifier string, broken_keys string")
     assert dict(skipped.collect()) == {"same name": "name", "taken slug": "slug"}
+
+
+def test_a_key_on_an_unknown_column_is_a_usage_error():
+    with pytest.raises(SystemExit):
+        parse_arguments(["import", "pages", "catalog", "--unique-key", "k=colour"])
