@@ -84,7 +84,8 @@ def test_a_second_export_has_no_outdated_pages_and_reads_as_a_download(spark, tm
         data_dir = write_tables(tmp_path / str(size), flavor=flavors)
         publishing.export_feed_pages(spark, data_dir, output)
 
-    assert {path.name for path in Path(output, "flavors").iterdir()} == {"page1.json", "page2.json"}
+    names = {path.name for path in Path(output, "flavors").iterdir()}
+    assert names == {"page1.json", "page2.json", "_STARTED", "_COMPLETE"}
     feed = Download(spark, output).flavors()
     assert sorted(feed.pages().collect()) == [("page1.json", None, 100), ("page2.json", None, 1)]
     assert rows_of(feed.records(), "confirmed", "rejected") == {(True, False): 101}
