@@ -60,6 +60,19 @@ def test_broken_markup_is_read_as_a_browser_would(markup, blocks):
     assert [block.text for block in parse_page(markup).blocks] == blocks
 
 
+def test_any_jumble_of_markup_keeps_its_words_in_order():
+    tags = "a article b body div form h1 h3 header li main nav p section table td tr ul x-y".split()
+    marks = ["", " class=post", " id=ad", " role=main", " itemprop=articleBody", " href=/", " /"]
+    rng = Random(1)
+    for _ in range(1500):
+        words = [f"w{n}" for n in range(rng.randrange(25))]
+        forms = ["<{}{}>", "<{}{}>", "</{}>", "<hr>"]
+        starts = (rng.choice(forms).format(rng.choice(tags), rng.choice(marks)) for _ in range(75))
+        markup = "".join(f"{next(starts)}{next(starts)} {word} " for word in words)
+        blocks = main_text._labelled(markup, BlockModel())
+        assert " ".join(text for text, *_ in blocks).split() == words
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_articles_are_found_in_every_layout(layout):
     pages = [web_page(layout, seed) for seed in range(40)]

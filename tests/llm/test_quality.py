@@ -13,6 +13,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from stillroom.llm import quality_classifier
 from stillroom.llm.corpus import SCHEMAS
 from stillroom.llm.language_references import jensen_shannon_distance
 from stillroom.llm.quality_classifier import (
@@ -193,6 +194,33 @@ def test_partition_sums_give_the_ridge_solution_of_a_curved_border(spark, small_
     assert np.mean((model.probability(points[600:]) >= 0.5) == labels[600:]) > 0.95
 
 
+def test_calibration_matches_refitting_without_each_row(spark):
+    rng, points = np.random.default_rng(2), np.zeros((60, N_STATISTICS))
+    points[:, :2] = rng.normal(size=(60, 2))
+    labels = (points[:, 0] + rng.normal(size=60) > 0).astype(int)
+    rows = table(spark, [*zip(points.tolist(), labels)], "statistics array<double>, quality int")
+    model = fit_quality_model(rows, n_features=16)
+
+    mapped, scores = model.features(points), []
+    for row in range(60):
+        others, targets = np.delete(mapped, row, axis=0), np.delete(labels, row) - 0.5
+        normal = others.T @ others + 0.1 * np.eye(mapped.shape[1])
+        scores.append(0.5 + mapped[row] @ np.linalg.solve(normal, others.T @ targets))
+    scores = np.round(scores, quality_classifier._SCORE_DECIMALS)
+    levels = np.unique(scores)
+
+    def share(lowest: float, highest: float) -> float:
+        return labels[(scores >= lowest) & (scores <= highest)].mean()
+
+    # The isotonic fit by its definition, as a maximum of minima over all spans of scores.
+    expected = [
+        max(min(share(low, high) for high in levels[n:]) for low in levels[: n + 1])
+        for n in range(len(levels))
+    ]
+    assert np.interp(levels, model.ridge_scores, model.probabilities) == pytest.approx(expected)
+    assert len(set(expected)) > 3
+
+
 @pytest.mark.parametrize("label, score", [("null", 0.5), ("1", 1.0)])
 def test_odd_rows_get_a_score_without_two_kinds_of_label(spark, label, score):
     rows = documents(spark, [*ODD_TEXTS, "x", prose(1, 50_000)], lang=None)
