@@ -64,7 +64,7 @@ def change_rows(
     kept = touched.join(ids, "id", "left_anti")
     kept, changed = (rows.withColumn(_COLUMN, _range_of(bounds)) for rows in (kept, changed))
     if n_files < MAX_FILES_PER_RANGE:
-        rows = kept.unionByName(changed.repartition(_COLUMN))
+        rows = kept.unionByName(changed.hint("rebalance", _COLUMN))
     else:
         rows = kept.unionByName(changed).hint("rebalance", _COLUMN)
     path = table_path(store.new_folder(), name)
