@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import ctypes
 import pickle
-import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -28,9 +25,6 @@ Summary = TypeVar("Summary")
 # Working arrays are many times the size of their texts, so texts are taken in slices.
 SLICE_BYTES = 1 << 18
 
-# Options of glibc's allocator, by number: M_TRIM_THRESHOLD and M_MMAP_THRESHOLD.
-_ALLOCATOR_OPTIONS = {-1: 96 << 20, -3: 32 << 20}
-
 
 def add_columns(
     rows: DataFrame,
@@ -91,7 +85,6 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of about ``slice_bytes`` of texts. No text is cut."""
-    _reuse_freed_memory()
     return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
@@ -100,14 +93,5 @@ def sliced(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) -> Bat
     return (batch[part] for batch in batches for part in text_slices(batch[column], slice_bytes))
 
 
-@cache
-def _reuse_freed_memory() -> None:
-    """Keep the memory of one slice for the next, instead of faulting every page in again."""
-    if platform.libc_ver()[0] == "glibc":
-        pa.set_memory_pool(pa.system_memory_pool())
-        for option, value in _ALLOCATOR_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, value)
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
