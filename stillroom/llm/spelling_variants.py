@@ -49,10 +49,11 @@ def letter_runs(documents: DataFrame, min_length: int = 7, letters: str = LETTER
     Only A to Z are put in lower case. Null and empty texts have no runs, and a repeated row gives
     its runs again. The time for a text is linear in its length.
     """
-    runs = F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]+"), 0)
-    words = documents.select("doc_id", F.explode(runs).alias("word"))
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
-    return words.filter(F.length("word") >= min_length).withColumn("word", lowered)
+    runs = F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{min_length},}}"), 0)
+    words, word = documents.select("doc_id", F.explode(runs).alias("word")), F.col("word")
+    # Translating is slow, and most words have no capital at all.
+    lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return words.withColumn("word", F.when(word.rlike("[A-Z]"), lowered).otherwise(word))
 
 
 def group_spelling_variants(
