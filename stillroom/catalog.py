@@ -46,7 +46,7 @@ class Catalog:
     """Vendors, flavors, and the links from data suppliers' identifiers to both, at one moment.
 
     Only ``id`` is sure to be unique. Natural keys may repeat, and links may repeat or dangle.
-    ``retired_ids`` has, by entity name, the highest id that has left for an archive.
+    ``retired_ids`` has, by entity name, the highest id that was archived or folded into another.
     """
 
     vendor: DataFrame

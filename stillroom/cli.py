@@ -10,12 +10,15 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillroom import loading
 from stillroom.archiving import archive_withdrawn
-from stillroom.catalog import Feeds
+from stillroom.catalog import ENTITIES, Feeds
+from stillroom.folding import fold_flavors, fold_vendors, folded_ids
 from stillroom.jobs import Job, all_jobs
 from stillroom.operators.differences import catalog_differences
+from stillroom.operators.keys import stack
 from stillroom.operators.merge import MATCH_SCOPES, MergeOptions
 from stillroom.operators.unique_keys import UniqueKey
 from stillroom.plans.publishing import publish_tidied
@@ -108,6 +111,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     sheets.add_argument("--index", help="Parquet table of each file_name's vendor_code and layout")
     add("append-vendors", _append_vendors, "pages", "catalog")
     add("tidy", _tidy, "catalog")
+    fold = add("fold", _fold, "catalog")
     archive = add("archive", _archive, "feed_folder", "earlier_folder", "catalog", "archive")
     archive.add_argument("--supplier", type=int, default=FEED_SUPPLIER)
     add("copy-to-database", _copy_to_database, "catalog", "url")
@@ -125,7 +129,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's other parameters")
     run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     run.formatter_class = argparse.RawDescriptionHelpFormatter
-    for reporting in (archive, audit, repair, ingest, diff, run):
+    for reporting in (fold, archive, audit, repair, ingest, diff, run):
         reporting.add_argument("--report", help="write the result to this new Parquet folder")
     return parser
 
@@ -246,6 +250,16 @@ def _tidy(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Published version {publish_tidied(CatalogStore(spark, arguments.catalog)).number}")
 
 
+def _fold(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fold a catalog's duplicate vendors and flavors, and list where each folded id leads."""
+    read_catalog(spark, arguments.catalog)
+    store = CatalogStore(spark, arguments.catalog)
+    fold_vendors(store)
+    fold_flavors(store)
+    ids = (folded_ids(store, e).select(F.lit(e.name).alias("entity"), "*") for e in ENTITIES)
+    _deliver(stack(ids), arguments.report)
+
+
 def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Move the vendors and flavors that the source has withdrawn from a catalog to an archive."""
     read_catalog(spark, arguments.catalog)

@@ -202,7 +202,7 @@ def skip_conflicts(
 def next_id(catalog: Catalog, entity: Entity) -> int:
     """The first id for new rows.
 
-    It lies above every id in use or archived, so that no dangling pointer gains a row.
+    It lies above every id in use or retired, so that no dangling pointer gains a row.
     """
     floor = F.lit(max(catalog.retired_ids.get(entity.name, 0), 0))
     return used_ids(catalog, entity).agg(F.greatest(F.max("id"), floor) + 1).first()[0]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillroom.catalog import FLAVOR, VENDOR, Catalog
-from stillroom.functions.text import fold, non_empty
+from stillroom.catalog import FLAVOR, Catalog
+from stillroom.folding import INHERITED, fold_flavors, fold_vendors
+from stillroom.functions.text import fold
 from stillroom.operators.columns import derive
-from stillroom.operators.identity import find_survivors, redirect, with_survivor
+from stillroom.operators.identity import find_survivors, with_survivor
 from stillroom.operators.keys import lookup, stack
 from stillroom.operators.links import with_identifiers
 from stillroom.operators.spelling import near_pairs
@@ -47,18 +48,8 @@ def merge_duplicate_vendors(
     Rows are one company if shared identifiers, or names and codes that are equal but for case and
     padding, connect them. Flavors and links move to the survivor; no flavor is dropped.
     """
-    store = seeded_store(spark, data_dir, output)
-    base = store.latest()
-    before = store.read(base)
-    folded = before.vendor.withColumns({c: non_empty(fold(c)) for c in VENDOR.natural_key})
-    survivors = find_survivors(VENDOR, folded, before.vendor_identifier)
-    merged = {
-        "vendor": before.vendor.join(survivors, "id", "left_anti"),
-        "vendor_identifier": redirect(before.vendor_identifier, "vendor_id", survivors).distinct(),
-        "flavor": redirect(before.flavor, "vendor_id", survivors),
-    }
-    after = store.read(store.publish(base, merged))
-    return _report_moves(before, after, survivors)
+    folded = fold_vendors(seeded_store(spark, data_dir, output))
+    return _report_moves(folded.before, folded.after, folded.survivors)
 
 
 def merge_duplicate_flavors(
@@ -69,28 +60,14 @@ def merge_duplicate_flavors(
     A survivor keeps its own values. A slug or density that it lacks comes from the lowest id that
     has one, and all links move to it. Returns each survivor with the rows ``merged`` into it.
     """
-    store = seeded_store(spark, data_dir, output)
-    base = store.latest()
-    before = store.read(base)
-    survivors = materialize(find_survivors(FLAVOR, before.flavor, before.flavor_identifier))
-    gaps = ("slug", "density")
-    offers = [F.min_by(c, F.when(F.isnotnull(c), F.col("id"))).alias(f"spare_{c}") for c in gaps]
-    removed = before.flavor.join(survivors, "id").groupBy("survivor_id")
-    legacies = materialize(
-        removed.agg(*offers, F.count("*").alias("merged")).withColumnRenamed("survivor_id", "id")
-    )
-    kept = before.flavor.join(survivors, "id", "left_anti").join(legacies, "id", "left")
-    filled = kept.withColumns({column: F.coalesce(column, f"spare_{column}") for column in gaps})
-    merged = {
-        "flavor": filled.select(before.flavor.columns),
-        "flavor_identifier": redirect(before.flavor_identifier, "flavor_id", survivors).distinct(),
-    }
-    listed = with_identifiers(store.read(store.publish(base, merged)), FLAVOR)
-    return listed.join(legacies, "id", "left").select(
+    folded = fold_flavors(seeded_store(spark, data_dir, output))
+    merged = folded.survivors.groupBy("survivor_id").count().toDF("id", "merged")
+    listed = with_identifiers(folded.after, FLAVOR)
+    return listed.join(merged, "id", "left").select(
         F.col("id").alias("flavor_id"),
         "vendor_id",
         "name",
-        *gaps,
+        *INHERITED,
         F.coalesce("merged", F.lit(0)).alias("merged"),
         "identifiers",
     )
