@@ -12,6 +12,7 @@ from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.numbering import totals_before
 from stillroom.schemas import FEED_ORDER
 from stillroom.scratch import materialize, save_table, save_tables
+from stillroom.session import parsing_json
 from stillroom.sources.archives import archived_pages, restore_download
 from stillroom.sources.page_audit import PAGE_PLAN, audit_pages, complete_download
 from stillroom.sources.pages import (
@@ -91,7 +92,8 @@ def read_pages_until_bad(
 
 def profile_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON types that the records really have, to reveal schema drift."""
-    return profile_fields(parse_pages(archived_pages(spark, data_dir)))
+    with parsing_json(spark):
+        return profile_fields(parse_pages(archived_pages(spark, data_dir)))
 
 
 def profile_fields(pages: DataFrame) -> DataFrame:
@@ -126,8 +128,9 @@ def compare_feed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Densities are compared as numbers. A record that was lost with a bad page counts as removed.
     """
     pages = archived_pages(spark, data_dir, ["flavors"])
-    newer = Feed(decode_pages(pages, FLAVOR_RECORD)).records()
-    return compare_feeds(read_table(spark, data_dir, "flavor_feed"), newer)
+    with parsing_json(spark):
+        newer = Feed(decode_pages(pages, FLAVOR_RECORD)).records()
+        return materialize(compare_feeds(read_table(spark, data_dir, "flavor_feed"), newer))
 
 
 def compare_feeds(older: DataFrame, newer: DataFrame) -> DataFrame:

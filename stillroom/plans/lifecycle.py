@@ -16,6 +16,7 @@ from stillroom.operators.keys import stack
 from stillroom.operators.staging import is_kept
 from stillroom.schemas import FEED_ORDER, FEED_SUPPLIER
 from stillroom.scratch import materialize, save_table
+from stillroom.session import parsing_json
 from stillroom.sources.archives import archived_pages, restore_download
 from stillroom.sources.catalog_store import CatalogStore, seeded_store
 from stillroom.sources.pages import FLAVOR_RECORD, Feed, bad_pages_of, decode_pages
@@ -54,11 +55,12 @@ def flavor_version_history(
 ) -> DataFrame:
     """Write each flavor identifier's versions, to show when it was renamed, moved or rejected."""
     pages = archived_pages(spark, data_dir, ["flavors"])
-    downloads = {
-        "earlier": read_table(spark, data_dir, "flavor_feed"),
-        "latest": Feed(decode_pages(pages, FLAVOR_RECORD, keep=["fetched_at"])).records(),
-    }
-    return save_table("flavor_history", flavor_history(downloads), output)
+    with parsing_json(spark):
+        downloads = {
+            "earlier": read_table(spark, data_dir, "flavor_feed"),
+            "latest": Feed(decode_pages(pages, FLAVOR_RECORD, keep=["fetched_at"])).records(),
+        }
+        return save_table("flavor_history", flavor_history(downloads), output)
 
 
 def flavor_history(downloads: Mapping[str, DataFrame]) -> DataFrame:

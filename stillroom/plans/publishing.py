@@ -18,13 +18,7 @@ from stillroom.sources.catalog_store import CatalogStore, read_catalog
 from stillroom.sources.folders import Folder
 from stillroom.sources.id_ranges import is_in_ranges
 from stillroom.sources.markdown import read_published_tables, write_pipe_tables
-from stillroom.sources.pages import (
-    FLAVOR_RECORD,
-    decode_pages,
-    list_pages,
-    page_number,
-    write_json_pages,
-)
+from stillroom.sources.pages import FLAVOR_RECORD, page_number, read_json_pages, write_json_pages
 from stillroom.sources.tables import read_table, small_table
 from stillroom.sources.versions import Version, VersionedFolder, retrying
 
@@ -43,9 +37,8 @@ def export_feed_pages(
     location = Folder(spark, output or scratch_folder(spark, "export"))
     with location.replacing("flavors") as folder:
         write_json_pages(records, folder, ["id"])
-    files = list_pages(spark, f"{location.path}/flavors")
-    written = decode_pages(files, f"id bigint, {FLAVOR_RECORD}")
-    return written.select(
+    written = read_json_pages(spark, f"{location.path}/flavors", f"id bigint, {FLAVOR_RECORD}")
+    return written.records().select(
         "id",
         page_number("src_file").alias("page"),
         F.col("src_pos").alias("pos"),

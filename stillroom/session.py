@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON allows an object to repeat a key. Spark has no way to accept that for one call only.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # No result depends on these settings. They split skewed joins, keep stream state off the heap, and
 # spare the many short steps of a load from being compiled again.
 SETTINGS = {
+    REPEATED_KEYS: "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,6 +30,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_parsing_blocks: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
+_parsing_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,6 +69,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def parsing_json(spark: SparkSession) -> Iterator[None]:
+    """Accept repeated JSON keys in the actions and streams that start within the block.
+
+    Blocks of several threads may overlap. The session is as before once the last has ended.
+    """
+    with _parsing_lock:
+        block = ExitStack()
+        block.enter_context(settings(spark, {REPEATED_KEYS: "true"}))
+        _parsing_blocks.setdefault(spark, []).append(block)
+    try:
+        yield
+    finally:
+        with _parsing_lock:
+            _parsing_blocks[spark].pop().close()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 

@@ -26,7 +26,7 @@ from stillroom.operators.keys import stack, with_values
 from stillroom.operators.numbering import assign_ids
 from stillroom.schemas import FEEDS, PAGE_SIZE
 from stillroom.scratch import materialize
-from stillroom.session import run_together
+from stillroom.session import REPEATED_KEYS, parsing_json, run_together
 from stillroom.sources.files import write_files
 from stillroom.sources.folders import Folder
 from stillroom.sources.json_pieces import cut_pieces, read_pieces
@@ -119,9 +119,10 @@ class Download:
             found = self.has(feed) and list_pages(self.spark, f"{self.folder}/{feed}")
             return parse_files(found or Listing.empty(self.spark)).withColumn("feed", F.lit(feed))
 
-        pieces = stack(run_together(self.spark, *(partial(parsed, feed) for feed in FEEDS)))
         records = F.sum(F.array_size("elements")).cast("int").alias("records")
-        return pieces.groupBy("feed", "file_name", "fault").agg(records)
+        with parsing_json(self.spark):
+            pieces = stack(run_together(self.spark, *(partial(parsed, feed) for feed in FEEDS)))
+            return materialize(pieces.groupBy("feed", "file_name", "fault").agg(records))
 
     def read(self, feed: str, schema: str, on_bad_file: BadFilePolicy = "quarantine") -> Feed:
         if not self.has(feed):
@@ -153,9 +154,11 @@ def parse_pages(files: DataFrame) -> DataFrame:
     The parsers stop after the first value and would accept junk behind it. So the body is wrapped
     in an array together with a mark that no page can know, which is the second element only if the
     body is one value. A large body becomes one variant per element, and never a single one.
+
+    In a session that is not from ``build_session``, build and run this within ``parsing_json``.
     """
-    # JSON allows an object to repeat a key. Spark has no way to accept that for one call only.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if files.sparkSession.conf.get(REPEATED_KEYS).lower() != "true":
+        raise RuntimeError(f"Parse pages within parsing_json, or set {REPEATED_KEYS}.")
     wrapped = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
     is_whole = F.octet_length("body") <= MAX_WHOLE_PAGE_BYTES
     mark = F.when(is_whole, F.try_variant_get("_json", "$[1]", "string")).otherwise(
@@ -222,7 +225,8 @@ def decode_feed(files: Listing, schema: str, on_bad_file: BadFilePolicy = "quara
     """
     if on_bad_file not in BAD_FILE_POLICIES:
         raise ValueError(f"on_bad_file must be one of {BAD_FILE_POLICIES}: {on_bad_file!r}")
-    feed = Feed(materialize(decode_pages(files, schema)))
+    with parsing_json(files.files.sparkSession):
+        feed = Feed(materialize(decode_pages(files, schema)))
     if on_bad_file == "stop":
         return until_unreadable(feed)
     if on_bad_file == "fail" and (first := feed.bad_pages().orderBy("src_file").first()):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.scratch import write_table
+from stillroom.session import parsing_json
 from stillroom.sources.listing import Listing, is_passed_over, stream_listing
 from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Feed, decode_pages, list_pages
 from stillroom.sources.versions import Version
@@ -41,13 +42,15 @@ class Inbox(StreamStore):
         passed_over = list_pages(self.spark, folder).files.filter(is_passed_over())
         if not self.identity():
             self.commit(self.latest(), {}, {"identity": uuid.uuid4().hex})
-        self.follow(stream_listing(self.spark, folder, PAGE_PATTERN, files_per_batch), file_batch)
-        base = self.latest()
-        seen = self.table(base, _PASSED_OVER, "file_name string")
-        new = dated(passed_over.join(seen, "file_name", "left_anti"))
-        if new.count:
-            noted = self.write_changes(base, {}, {_PASSED_OVER: new.files.select("file_name")})
-            self.commit(base, file_by_day(new, base) | noted)
+        arrivals = stream_listing(self.spark, folder, PAGE_PATTERN, files_per_batch)
+        with parsing_json(self.spark):
+            self.follow(arrivals, file_batch)
+            base = self.latest()
+            seen = self.table(base, _PASSED_OVER, "file_name string")
+            new = dated(passed_over.join(seen, "file_name", "left_anti"))
+            if new.count:
+                noted = self.write_changes(base, {}, {_PASSED_OVER: new.files.select("file_name")})
+                self.commit(base, file_by_day(new, base) | noted)
 
     def identity(self) -> str | None:
         """What tells this inbox from any other, also from a later one in the same place."""

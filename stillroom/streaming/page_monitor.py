@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stillroom.schemas import FEEDS
 from stillroom.scratch import scratch_folder
+from stillroom.session import parsing_json
 from stillroom.sources.pages import parse_pages
 from stillroom.sources.tables import stream_table
 from stillroom.streaming.sinks import StreamStore, StreamTable
@@ -37,7 +38,8 @@ def stream_page_monitor(
     """
     store = StreamStore(spark, output or scratch_folder(spark, "page-monitor"))
     pages = stream_table(spark, data_dir, "feed_pages", files_per_batch)
-    store.consume(count_by_hour(pages), lambda hours: {HOURLY_COUNTS: hours}, mode="update")
+    with parsing_json(spark):
+        store.consume(count_by_hour(pages), lambda hours: {HOURLY_COUNTS: hours}, mode="update")
     return store.read(HOURLY_COUNTS)
 
 

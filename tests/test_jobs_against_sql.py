@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from stillroom import plans, scratch, streaming
 from stillroom.catalog import CATALOG_TABLES
 from stillroom.jobs import all_jobs
+from stillroom.session import REPEATED_KEYS
 from tests.builders import plan_of
 from tests.comparison import assert_same_table, run_sql
 
@@ -50,10 +51,12 @@ def folders(sample, odd_data, no_data) -> dict[str, str]:
 def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """Run the jobs of all selected tests side by side, since each alone leaves most cores idle.
 
-    The odd rows are joined without broadcasts, as large tables would be.
+    The odd rows are joined without broadcasts, as large tables would be, and in a session that
+    is not set up for parsing pages.
     """
     without_broadcasts = spark.newSession()
     without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    without_broadcasts.conf.set(REPEATED_KEYS, "false")
 
     def run(name: str, tables: str) -> pa.Table:
         session = without_broadcasts if tables == "odd_rows" else spark

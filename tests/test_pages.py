@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from stillroom.session import REPEATED_KEYS, parsing_json
 from stillroom.sources import pages as page_source
 from stillroom.sources.folders import Folder
 from stillroom.sources.json_pieces import cut_pieces
@@ -74,6 +75,25 @@ def test_a_page_must_be_exactly_one_array(spark, monkeypatch, max_whole_bytes):
     assert dict(pages.select("file_name", "fault").collect()) == expected
 
 
+def test_reading_pages_leaves_the_callers_session_as_it_was(spark, tmp_path):
+    own, body = spark.newSession(), '[{"name": "a", "name": "b"}]'
+    own.conf.set(REPEATED_KEYS, "false")
+    write_folder(tmp_path, {"vendors/page1.json": body, "flavors/page1.json": body})
+    feeds, pages = Download(own, str(tmp_path)).feeds(), Download(own, str(tmp_path)).pages()
+    assert own.conf.get(REPEATED_KEYS) == "false"
+    assert [rows_of(feed.records(), "name") for feed in feeds] == [{("b",): 1}] * 2
+    assert rows_of(pages, "fault", "records") == {(None, 1): 2}
+    with pytest.raises(RuntimeError, match="parsing_json"):
+        parse_pages(table(own, [], FILES))
+
+    first, second = parsing_json(own), parsing_json(own)
+    for block in (first, second):
+        block.__enter__()
+    for block, setting in ((first, "true"), (second, "false")):
+        block.__exit__(None, None, None)
+        assert own.conf.get(REPEATED_KEYS) == setting
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     pages = {"page1.json": [{"n": 1}], "page10.json": {"error": 1}, "page11.json": [{"n": 11}]}
