@@ -5,8 +5,9 @@ lose a one-word paragraph and keep a wordy advert, so neighbours are also asked
 that follow each other, the more the closer they are in the element tree, and blocks with the same
 parent. A minimum cut finds the labelling that goes least against all of this.
 
-Pages are labelled in the tasks that read them, so nothing is shuffled. The default weights are set
-by hand for the web at large; ``fit_block_model`` adapts them to pages whose articles are known.
+Pages are labelled in the tasks that read them, so nothing is shuffled. The default weights are a
+prior for the web at large, set by hand. ``fit_block_model`` trains them on pages whose articles are
+known, and ``marked_pages`` on a crawl without labels.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _MAX_DISTANCE = 8
 _BLOCK = pa.struct(
     {"text": pa.string(), "tag": pa.string(), "log_odds": pa.float64(), "is_content": pa.bool_()}
 )
-_EXAMPLES = pa.schema({"features": pa.list_(pa.float64()), "is_content": pa.bool_()})
+EXAMPLES = pa.schema({"features": pa.list_(pa.float64()), "is_content": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -104,12 +105,18 @@ def fit_block_model(
 ) -> BlockModel:
     """Learn the classifier's weights from all pages that have an ``html`` and its ``main_text``.
 
-    This is logistic regression by Newton's method, with each step summed over partitions.
     ``firmness`` pulls towards the weights of ``prior``, which so stay as they are for evidence that
     the pages never show. Pages with a null ``main_text`` are left out.
     """
     known = with_values(pages, ["main_text"]).select(whole_text("html").alias("html"), "main_text")
-    examples = materialize(map_partitions(known, _examples, _EXAMPLES))
+    examples = materialize(map_partitions(known, _examples, EXAMPLES))
+    return fit_examples(examples, prior, firmness, max_steps)
+
+
+def fit_examples(
+    examples: DataFrame, prior: BlockModel, firmness: float, max_steps: int = 50
+) -> BlockModel:
+    """Logistic regression on stored ``EXAMPLES``, by Newton steps summed over partitions."""
     start = np.array(prior.weights)
     weights, step, lowest = start, np.zeros_like(start), np.inf
     for _ in range(max_steps):

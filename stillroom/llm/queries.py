@@ -10,6 +10,7 @@ from stillroom.llm.corpus import one_per_id, read_corpus_table, whole_text
 from stillroom.llm.decontamination import find_leaks, telling
 from stillroom.llm.instruction_data import encode_exchanges
 from stillroom.llm.main_text import extract_main_text
+from stillroom.llm.marked_pages import learn_from_marks
 from stillroom.llm.packing import Limits, cut_examples, place_pieces
 from stillroom.llm.quality_classifier import add_scores, add_statistics, fit_quality_model
 from stillroom.llm.quality_rules import VERDICTS, judge_quality
@@ -162,9 +163,13 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of each page, without the menus, adverts and comments around it."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    """Extract the article of each page, without the menus, adverts and comments around it.
+
+    The block classifier is first trained on a bounded sample of the pages that mark their article.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    found = extract_main_text(pages, learn_from_marks(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def _plan(pieces: DataFrame, limits: Limits) -> DataFrame:

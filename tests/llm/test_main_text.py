@@ -13,9 +13,10 @@ import pytest
 
 from stillroom.llm import main_text
 from stillroom.llm.block_features import Features
-from stillroom.llm.corpus import SCHEMAS
+from stillroom.llm.corpus import SCHEMAS, read_corpus_table
 from stillroom.llm.html_blocks import parse_page
 from stillroom.llm.main_text import BlockModel, extract_main_text, fit_block_model, label_blocks
+from stillroom.llm.marked_pages import learn_from_marks
 from stillroom.llm.minimum_cut import source_side
 from stillroom.llm.queries import page_articles
 from tests.builders import plan_of, read_rows, rows_of, table
@@ -29,6 +30,11 @@ def article(markup: str, model: BlockModel = BlockModel()) -> str:
     return " ".join(text for text, *_, kept in main_text._labelled(markup, model) if kept)
 
 
+def marked_article(markup: str) -> str:
+    inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+
 def test_the_cut_is_the_cheapest_labelling_with_the_fewest_nodes():
     rng = Random(1)
     for _ in range(300):
@@ -144,10 +150,41 @@ def test_weights_learnt_from_nothing_extract_held_out_pages(spark):
     assert fit_block_model(table(spark, [], KNOWN)) == BlockModel()
 
 
+def test_marks_alone_teach_how_to_extract_held_out_pages_without_any(spark, sample):
+    blank = BlockModel(Features(*[0.0] * len(Features._fields)))
+    seen = read_corpus_table(spark, sample, "pages").filter("page_id % 2 = 0")
+    model = learn_from_marks(seen, blank, max_pages=200, firmness=1e-4)
+    held_out = [page["html"] for page in read_rows(sample, "pages") if page["page_id"] % 2]
+
+    def unmarked(markup: str) -> str:
+        plain = re.sub(r"<(/?)(article|aside|footer|form|header|main|nav)\b", r"<\1div", markup)
+        return re.sub(' (class|id)="[^"]*"', "", plain)
+
+    assert mean(article(unmarked(m), model) == marked_article(m) for m in held_out) > 0.95
+
+
+def test_a_crawl_of_one_layout_unlearns_no_other(spark, sample):
+    model = learn_from_marks(read_corpus_table(spark, sample, "pages"))
+    pages = [web_page(layout, seed) for layout in LAYOUTS for seed in range(40)]
+    assert model != BlockModel()
+    assert [article(markup, model) for markup, _ in pages] == [wanted for _, wanted in pages]
+
+
+def test_training_ignores_copies_order_and_pages_without_an_article(spark):
+    def learnt(*markups: str | None) -> BlockModel:
+        pages = table(spark, [(markup,) for markup in markups], "html string").coalesce(2)
+        return learn_from_marks(with_columns_named(pages, "hash"), max_pages=5)
+
+    marked = [web_page("semantic", seed)[0] for seed in range(12)]
+    unmarked = [None, "", web_page("table", 1)[0]]
+    expected = pytest.approx(list(learnt(*marked).weights))
+    assert list(learnt(*unmarked, *reversed(marked * 3)).weights) == expected
+    assert learnt() == learnt(*unmarked, "<article><p>A teaser.</article>") == BlockModel()
+
+
 def test_the_sample_gives_its_article_elements(spark, sample):
     expected = {}
     for page in read_rows(sample, "pages"):
-        inside = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+        text = marked_article(page["html"])
         expected[page["page_id"], page["url"], text, len(text)] = 1
     assert rows_of(page_articles(spark, sample)) == expected
