@@ -86,3 +86,13 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def broadcast_plans(result: DataFrame) -> list[str]:
+    """The plan of each table that is to be broadcast on the planner's estimate alone."""
+    nodes, found = [result._jdf.queryExecution().executedPlan().initialPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "BroadcastExchange":
+            found.append(node.toString())
+    return found

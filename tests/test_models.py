@@ -8,9 +8,11 @@ import zlib
 from collections import Counter
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from stillroom.models import category
 from stillroom.models.category import predict_category
 from stillroom.models.density import predict_density
 from stillroom.models.flash_point import predict_flash_point
@@ -18,7 +20,7 @@ from stillroom.models.name_matcher import learn_fillers
 from stillroom.models.sheet_links import learn_name_matcher
 from stillroom.models.substitutes import most_similar, product_traits
 from stillroom.schemas import TABLES
-from tests.builders import read_rows, rows_of, table, write_tables
+from tests.builders import broadcast_plans, read_rows, rows_of, table, write_tables
 from tests.odd_rows import TERMS
 
 
@@ -107,6 +109,15 @@ def test_any_number_of_categories_is_learnt_from_any_input(spark, tmp_path, deci
     assert statistics.mean(row.predicted == row.category for row in test) > 0.99
 
 
+def test_the_terms_of_all_products_are_never_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(category, "publish_predictions", publish := Mock())
+    cells = {"layout": "rates", "vendor_code": "ALD", "category": "Fruit"}
+    rows = [{"row_id": n, "name": f"Ripe Fig {n}", **cells} for n in range(50)]
+    predict_category(spark, write_tables(tmp_path, sheet_rows=rows))
+    broadcast = broadcast_plans(publish.call_args.args[0])
+    assert broadcast and not any("explode(terms" in plan for plan in broadcast)
+
+
 def test_a_rare_word_in_a_second_description_lowers_the_flash_point(spark, tmp_path):
     filler, rows = " ".join(f"common{n}" for n in range(100)), []
     for n in range(600):
