@@ -34,6 +34,33 @@ def narrow(table: DataFrame, keys: Sequence[Key], wanted: DataFrame) -> DataFram
 
     The table is not shuffled. Its keys must have the same types as the wanted ones.
     """
+    probed, is_hit = _probe(table, keys, wanted)
+    return probed.filter(is_hit).select(table.columns)
+
+
+def divide(table: DataFrame, column: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """At least the rows whose value in ``column`` is also in ``wanted``, and all the others.
+
+    A join that can only affect the first part spares the second its shuffle.
+    """
+    typed = F.col(column).cast(table.schema[column].dataType)
+    probed, is_hit = _probe(table, [[column]], key_hashes(wanted, [[typed]]))
+    hits, others = probed.filter(is_hit), probed.filter(~is_hit.eqNullSafe(True))
+    return hits.select(table.columns), others.select(table.columns)
+
+
+def without(rows: DataFrame, column: str, unwanted: DataFrame) -> DataFrame:
+    """An anti join on ``column`` for filtered rows. Spark would move its own before the filter."""
+    marks = unwanted.select(column, F.lit(True).alias("_is_unwanted"))
+    return rows.join(marks, column, "left").filter(F.isnull("_is_unwanted")).select(rows.columns)
+
+
+def dwarfs(table: DataFrame, rows: DataFrame) -> bool:
+    """Whether the planner takes ``table`` for so much larger than ``rows`` that a filter pays."""
+    return _planned_bytes(table) > MIN_SIZE_RATIO * _planned_bytes(rows)
+
+
+def _probe(table: DataFrame, keys: Sequence[Key], wanted: DataFrame) -> tuple[DataFrame, Column]:
     slot, bits = _place(F.col("hash"))
     words = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits))
     probed, hits = table, []
@@ -42,12 +69,7 @@ def narrow(table: DataFrame, keys: Sequence[Key], wanted: DataFrame) -> DataFram
         names = f"_filter_slot_{number}", f"_filter_bits_{number}"
         probed = probed.join(F.broadcast(words.toDF(*names)), slot == F.col(names[0]), "left")
         hits.append(F.col(names[1]).bitwiseAND(bits) == bits)
-    return probed.filter(reduce(or_, hits)).select(table.columns)
-
-
-def dwarfs(table: DataFrame, rows: DataFrame) -> bool:
-    """Whether the planner takes ``table`` for so much larger than ``rows`` that a filter pays."""
-    return _planned_bytes(table) > MIN_SIZE_RATIO * _planned_bytes(rows)
+    return probed, reduce(or_, hits)
 
 
 def _place(hashed: Column) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import Catalog, Entity
-from stillroom.operators.keys import first_per_key, lookup
+from stillroom.operators.keys import lookup
 from stillroom.schemas import FEED_ORDER
 from stillroom.scratch import materialize
 
@@ -51,7 +51,11 @@ def first_linked_record(records: DataFrame, links: DataFrame, link_column: str)
     No two records may share an identifier. One record can be the first for several ids.
     """
     targets = links.select(F.col(link_column).alias("id"), "identifier")
-    return first_per_key(lookup(targets, records, ["identifier"], "inner"), ["id"], FEED_ORDER)
+    offers = lookup(targets, records, ["identifier"], "inner")
+    # With the position leading the record, no separate sort key has to be shuffled.
+    record = F.struct(*FEED_ORDER, *offers.drop("id", *FEED_ORDER).columns)
+    firsts = offers.groupBy("id").agg(F.min(record).alias("_first"))
+    return firsts.select("id", "_first.*").select(offers.columns)
 
 
 def translate_identifiers(catalog: Catalog, entity: Entity, source: int, target: int) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.catalog import FLAVOR, VENDOR, Catalog, Feeds
-from stillroom.operators.key_filter import dwarfs, key_hashes, narrow
-from stillroom.operators.keys import stack, with_values
+from stillroom.operators.key_filter import divide, dwarfs, key_hashes, narrow
+from stillroom.operators.keys import lookup, stack, with_values
 from stillroom.operators.links import resolve_vendor_ids
-from stillroom.operators.merge import Merge, MergeOptions, merge_records
+from stillroom.operators.merge import Merge, MergeOptions, Repeat, merge_records
 from stillroom.operators.staging import (
     RAW_VALUES,
     ValidatedFeeds,
@@ -106,7 +107,7 @@ def sync_catalog(catalog: Catalog, feeds: Feeds, options: MergeOptions = MergeOp
         lambda: repeated_identifiers(feeds.flavors),
     )
     makers = _with_vendor_ids(listed_vendors(feeds.vendors), vendor_records, vendors)
-    flavor_records = materialize(check_flavors(feeds.flavors, repeated, makers))
+    flavor_records = materialize(check_flavors(feeds.flavors, repeated, makers), compact=True)
     flavors = _merge_flavors(flavor_records, catalog, options)
     return Load(vendor_records, flavor_records, vendors, flavors)
 
@@ -122,14 +123,43 @@ def sync_again(load: Load, catalogs: LoopState | None = None) -> Load:
     """Merge a load's records into the catalog that it leaves, without validating them anew.
 
     A loop that passes the same ``catalogs`` each time keeps only one copy of the catalog on disk.
+    Links are only ever added, so just the new ones are written.
     """
-    tables = (catalogs or LoopState()).advance_all(load.catalog().tables())
+    merges = (load.vendors, load.flavors)
+    rows = {merge.entity.name: merge.rows() for merge in merges}
+    tables, *added = run_together(
+        load.flavor_records.sparkSession,
+        partial((catalogs or LoopState()).advance_all, rows),
+        *(partial(materialize, merge.added_links()) for merge in merges),
+    )
+    for merge, links in zip(merges, added):
+        tables[merge.entity.link_table] = merge.before.links(merge.entity).unionByName(links)
     catalog, options = replace(load.vendors.before, **tables), load.vendors.options
     vendors = merge_records(VENDOR, load.vendor_records.filter(is_staged()), catalog, options)
     records = load.flavor_records
     if not vendors.decisions.filter("gains_link").isEmpty():
-        records = _with_vendor_ids(load.feeds().flavors, load.vendor_records, vendors)
-    return Load(load.vendor_records, records, vendors, _merge_flavors(records, catalog, options))
+        records = _with_new_vendor_ids(load, vendors)
+    unresolved = load.flavor_records.filter(is_staged() & F.col("vendor_id").isNull())
+    flavors = _merge_flavors(records, catalog, options, Repeat(load.flavors, unresolved))
+    return Load(load.vendor_records, records, vendors, flavors)
+
+
+def _with_new_vendor_ids(load: Load, vendors: Merge) -> DataFrame:
+    """A load's flavor records after another merge of its vendors.
+
+    Only the records of vendors whose id is no longer the same have to look it up again.
+    """
+    named = load.vendor_records.select(F.col("identifier").alias("vendor_identifier"))
+    resolve = partial(_with_vendor_ids, named, load.vendor_records)
+    before, after = run_together(
+        named.sparkSession, partial(resolve, load.vendors), partial(resolve, vendors)
+    )
+    moved = materialize(after.subtract(before))
+    if moved.isEmpty():
+        return load.flavor_records
+    reached, others = divide(load.flavor_records, "vendor_identifier", moved)
+    resolved = lookup(reached.drop("vendor_id"), after, ["vendor_identifier"])
+    return materialize(others.unionByName(resolved), compact=True)
 
 
 def _with_vendor_ids(rows: DataFrame, vendor_records: DataFrame, vendors: Merge) -> DataFrame:
@@ -140,6 +170,8 @@ def _with_vendor_ids(rows: DataFrame, vendor_records: DataFrame, vendors: Merge)
     return materialize(resolve_vendor_ids(rows, links, vendors.options.supplier))
 
 
-def _merge_flavors(records: DataFrame, catalog: Catalog, options: MergeOptions) -> Merge:
+def _merge_flavors(
+    records: DataFrame, catalog: Catalog, options: MergeOptions, repeat: Repeat | None = None
+) -> Merge:
     loadable = with_values(records.filter(is_staged()), ["vendor_id"]).drop("status", *RAW_VALUES)
-    return merge_records(FLAVOR, loadable, catalog, options)
+    return merge_records(FLAVOR, loadable, catalog, options, repeat)

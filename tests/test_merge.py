@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from stillroom.catalog import CATALOG_TABLES, Catalog, Feeds
+from stillroom.operators import merge
 from stillroom.operators.merge import MergeOptions
 from stillroom.operators.sync import Load, sync_again, sync_catalog
 from stillroom.plans.imports import import_until_stable
@@ -141,6 +142,15 @@ def test_adopted_rows_take_their_values_in_the_next_load(worked_load):
     assert changes.flavor_identifier.collect() == [(13, 2, "f11")]
 
 
+def test_a_repeated_load_decides_as_a_fresh_one_does(spark, odd_data, monkeypatch):
+    feeds = read_feeds(spark, odd_data)
+    repeated = sync_again(sync_catalog(read_catalog(spark, odd_data), feeds))
+    monkeypatch.setattr(merge, "MIN_SETTLED_SHARE", float("inf"))
+    fresh = sync_catalog(repeated.flavors.before, feeds)
+    assert rows_of(repeated.outcomes()) == rows_of(fresh.outcomes())
+    assert rows_of(repeated.flavors.updates) == rows_of(fresh.flavors.updates)
+
+
 @pytest.mark.parametrize("scope, outcome", [("any", "updated"), ("supplier", "inserted")])
 def test_another_suppliers_link_updates_only_within_scope(spark, scope, outcome):
     load = run_load(

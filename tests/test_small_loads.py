@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from pathlib import Path
 
 from stillroom.catalog import Feeds
 from stillroom.loading import import_feeds
 from stillroom.operators import key_filter
 from stillroom.operators.key_filter import key_hashes, narrow
+from stillroom.operators.sync import sync_again, sync_catalog
 from stillroom.plans.imports import skip_flavor_conflicts
 from stillroom.plans.imports_sql import SKIP_FLAVOR_CONFLICTS
 from stillroom.schemas import TABLES
 from stillroom.sources import id_ranges
-from stillroom.sources.catalog_store import CatalogStore, seeded_store
+from stillroom.sources.catalog_store import CatalogStore, read_catalog, seeded_store
 from stillroom.sources.id_ranges import change_rows
 from stillroom.sources.tables import read_feeds
 from stillroom.sources.versions import VersionedFolder
@@ -44,6 +46,29 @@ def one_page(spark, records: list[dict]) -> Feeds:
     return Feeds(vendors, table(spark, paged(records), TABLES["flavor_feed"]))
 
 
+def known_feeds(folder: Path, n_flavors: int) -> str:
+    """A catalog, and feeds that repeat it apart from one unlinked flavor with another slug."""
+    names = [sha256(str(n).encode()).hexdigest() for n in range(n_flavors)]
+    records = [flavor(f"f{n}", "v1", name, slug=name[::-1]) for n, name in enumerate(names)]
+    return write_tables(
+        folder,
+        vendor=[(1, "Alder", None, "ALD")],
+        vendor_identifier=[(1, 2, "v1")],
+        flavor=[(n, 1, name, name[::-1] if n else "old", None) for n, name in enumerate(names)],
+        flavor_identifier=[(n, 2, f"f{n}") for n in range(1, n_flavors)],
+        vendor_feed=paged([vendor("v1", "Alder", "ALD")]),
+        flavor_feed=paged(records),
+    )
+
+
+def test_a_repeated_load_shuffles_no_settled_record_whole(spark, partitioned, tmp_path):
+    data_dir = known_feeds(tmp_path, 5000)
+    first = sync_catalog(read_catalog(spark, data_dir), read_feeds(spark, data_dir))
+    before = shuffled_bytes(spark)
+    assert sync_again(first).flavors.counts() == ("flavor", 0, 1, 0, 5000)
+    assert shuffled_bytes(spark) - before < 5000 * 64
+
+
 def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("id", "string(id % 50000) AS name")
     ids, names = spark.range(0, 200_000, 1000), table(spark, [("7",), (None,)], "name string")
