@@ -6,7 +6,7 @@ from hashlib import sha256
 from pathlib import Path
 
 from stillroom.catalog import Feeds
-from stillroom.loading import import_feeds
+from stillroom.loading import PendingImport, import_feeds
 from stillroom.operators import key_filter
 from stillroom.operators.key_filter import key_hashes, narrow
 from stillroom.operators.sync import sync_again, sync_catalog
@@ -69,6 +69,18 @@ def test_a_repeated_load_shuffles_no_settled_record_whole(spark, partitioned, tm
     assert shuffled_bytes(spark) - before < 5000 * 64
 
 
+def test_an_overtaken_load_shuffles_whole_rows_only_to_compare_them(spark, partitioned, tmp_path):
+    data_dir = known_feeds(tmp_path / "data", 5000)
+    store = seeded_store(spark, data_dir, str(tmp_path / "catalog"))
+    pending = PendingImport(store, read_feeds(spark, data_dir))
+    store.commit(store.latest(), {})
+    before = shuffled_bytes(spark)
+    assert pending.commit().report.records["flavor", "updated"] == 4999
+    # Records go to their links and on to their rows, which they meet there: three trips in all.
+    whole_rows = 5000 * 170
+    assert shuffled_bytes(spark) - before < 4.5 * whole_rows
+
+
 def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("id", "string(id % 50000) AS name")
     ids, names = spark.range(0, 200_000, 1000), table(spark, [("7",), (None,)], "name string")
