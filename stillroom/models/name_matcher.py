@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stillroom.models.holdout import TEST_EVERY
 from stillroom.operators.columns import derive
+from stillroom.operators.key_filter import key_hashes, narrow
 from stillroom.operators.keys import first_per_key, lookup, stack, with_values
 from stillroom.operators.spelling import near_pairs
 from stillroom.scratch import materialize, save_tables
@@ -29,6 +30,9 @@ QUERY = ["scope", "query"]
 MIN_FILLER_SHARE = 0.001
 MIN_FILLER_PAIRS = 3
 
+# Few queries lack an equal target, so an index of spellings pays only in scopes with more names.
+MAX_UNINDEXED_NAMES = 1024
+
 
 def match_queries(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each query's best ``target`` and its ``score``, learnt from the queries with a ``truth``.
@@ -70,21 +74,27 @@ def learn_fillers(known: DataFrame) -> list[str]:
 
 def find_candidates(queries: DataFrame, targets: DataFrame, fillers: Sequence[str]) -> DataFrame:
     """For each query: the equal target, or else all whose cores are two edits or a word away."""
-    equal = queries.join(targets.withColumn("query", F.col("target")), QUERY, "left")
-    unequal = equal.filter(F.col("target").isNull()).drop("target")
+    names = targets.select("scope", F.col("target").alias("query"), F.lit(True).alias("is_equal"))
+    compared = materialize(queries.join(names, QUERY, "left"))
+    equal = compared.filter("is_equal").select(*QUERY, F.col("query").alias("target"))
+    unequal = compared.filter(F.col("is_equal").isNull()).drop("is_equal")
+    sought = narrow(targets, [["scope"]], key_hashes(unequal, [["scope"]]))
     query_forms, target_forms = save_tables(
-        {"query": _forms(unequal, "query", fillers), "target": _forms(targets, "target", fillers)}
+        {"query": _forms(unequal, "query", fillers), "target": _forms(sought, "target", fillers)}
     ).values()
-    is_whole, form = F.col("is_whole"), ["scope", "text"]
+    is_whole = F.col("is_whole")
     whole_queries = query_forms.filter(is_whole).drop("is_whole")
     whole_targets = target_forms.filter(is_whole).drop("is_whole")
+    # Most forms of the targets equal no query's, and are dropped before they are shuffled.
+    form = ["scope", "text"]
+    reached = narrow(target_forms, [form], key_hashes(query_forms, [form]))
+    whole_reached = reached.filter(is_whole).drop("is_whole")
     similar = [
         _misspelt(whole_queries, whole_targets),
-        lookup(query_forms.filter(~is_whole), whole_targets, form, "inner"),
-        lookup(target_forms.filter(~is_whole), whole_queries, form, "inner"),
+        lookup(query_forms.filter(~is_whole), whole_reached, form, "inner"),
+        lookup(reached.filter(~is_whole), whole_queries, form, "inner"),
     ]
-    found = stack(similar).select(*QUERY, "target").distinct()
-    return found.unionByName(with_values(equal, ["target"]))
+    return stack(similar).select(*QUERY, "target").distinct().unionByName(equal)
 
 
 def evaluate_matches(matches: DataFrame, min_score: float) -> DataFrame:

@@ -7,6 +7,9 @@ other side's probe for them, and only texts that meet in such a block are compar
 Product names share whole words, so in a large range many names share a segment. Such a crowded
 block is not compared either. Its texts are within k edits only if they still are without the common
 segment, so the same step is applied to the rest of them, until every block is small.
+
+A group with few texts is a small block from the start. Its texts are compared as they are, which
+spares them the copies, one per segment and place, that splitting sends through a shuffle.
 """
 
 from __future__ import annotations
@@ -34,17 +37,25 @@ def near_pairs(
     keys: Sequence[str],
     max_distance: int = 2,
     max_block_size: int = MAX_BLOCK_SIZE,
+    max_group_size: int | None = None,
 ) -> DataFrame:
     """All pairs of a ``text`` of ``left`` and one of ``right`` with equal keys and few edits.
 
     Returns the keys, ``left_text``, ``right_text`` and ``distance``. Without ``right``, the pairs
-    within ``left`` are returned, each once, the smaller text on the left.
+    within ``left`` are returned, each once, the smaller text on the left. Keys with at most
+    ``max_group_size`` texts in ``left``, by default as many as a block holds, need no index.
     """
     within_one = right is None
-    indexed = _in_first_block(left, keys)
-    probing = indexed if within_one else _in_first_block(right, keys)
+    sides = _with_group_sizes([left] if within_one else [left, right], keys)
+    indexed, probing = sides[0], sides[-1]
     growths = range(0 if within_one else -max_distance, max_distance + 1)
-    candidates = _candidates(indexed, probing, keys, growths, max_distance, max_block_size)
+    is_small = F.col("group_size") <= (max_block_size if max_group_size is None else max_group_size)
+    small, large = (
+        [_in_first_block(texts.filter(condition), keys) for texts in (indexed, probing)]
+        for condition in (is_small, ~is_small)
+    )
+    split = _candidates(*large, keys, growths, max_distance, max_block_size)
+    candidates = stack([_whole_groups(*small, keys, growths), split])
 
     texts = [F.col("indexed_text"), F.col("text")]
     if within_one:
@@ -58,6 +69,40 @@ def near_pairs(
     return pairs.distinct()
 
 
+def _with_group_sizes(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Store the texts of each side with the ``group_size`` that their keys have on the first.
+
+    Keys that some side lacks are left out. Groups are told apart by a hash; should two share one,
+    they only look larger than they are.
+    """
+    numbered = (side.select(*keys, "text", F.lit(n).alias("side")) for n, side in enumerate(sides))
+    texts = materialize(stack(numbered)).withColumn("group", F.xxhash64(F.lit(0), *keys))
+    is_first, is_last = F.col("side") == 0, F.col("side") == len(sides) - 1
+    sizes = texts.groupBy("group").agg(
+        F.count_if(is_first).alias("group_size"), F.bool_or(is_last).alias("is_probed")
+    )
+    sizes = materialize(sizes.filter((F.col("group_size") > 0) & F.col("is_probed")))
+    sized = materialize(lookup(texts, sizes, ["group"], "inner").drop("group", "is_probed"))
+    return [sized.filter(F.col("side") == n) for n in range(len(sides))]
+
+
+def _whole_groups(
+    indexed: DataFrame, probing: DataFrame, keys: Sequence[str], growths: range
+) -> DataFrame:
+    """All pairs of ``indexed_text`` and ``text`` with equal keys whose lengths are close enough."""
+    entries = indexed.select(
+        "block",
+        *keys,
+        F.col("text").alias("indexed_text"),
+        F.col("parities").alias("indexed_parities"),
+        F.length("text").alias("indexed_length"),
+    )
+    probes = probing.select("block", *keys, "text", "parities", F.length("text").alias("length"))
+    pairs = lookup(probes, entries.hint("merge"), ["block", *keys], "inner")
+    growth = F.col("length") - F.col("indexed_length")
+    return pairs.filter(growth.between(growths[0], growths[-1]))
+
+
 def _in_first_block(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``parities`` has a bit per letter and digit with an odd count; an edit flips up to two."""
     is_odd = "(octet_length(text) ^ octet_length(replace(text, '{}'))) & 1L"

@@ -14,6 +14,7 @@ from stillroom.operators import set_overlap, spelling
 from stillroom.operators.set_overlap import overlapping_sets
 from stillroom.operators.spelling import near_pairs
 from tests.builders import rows_of, table
+from tests.test_small_loads import shuffled_bytes
 
 TEXTS = "key int, text string"
 
@@ -70,6 +71,16 @@ def test_a_block_with_a_long_common_stem_is_split_only_once(spark, monkeypatch):
     assert expected and splits.call_count == 1
 
 
+def test_texts_of_small_groups_are_not_copied_for_each_segment(spark, partitioned):
+    rng = Random(7)
+    left = [(n // 20, "".join(rng.choices("abcdefghijklmnop", k=40))) for n in range(2000)]
+    right = [(key, text[::-1] if n % 10 else text[1:]) for n, (key, text) in enumerate(left)]
+    before = shuffled_bytes(spark)
+    found = near_pairs(table(spark, left, TEXTS), table(spark, right, TEXTS), ["key"])
+    assert rows_of(found) == {(key, text, text[1:], 1): 1 for key, text in left[::10]}
+    assert shuffled_bytes(spark) - before < 250 * (len(left) + len(right))
+
+
 def test_near_pairs_reads_long_texts_to_their_end(spark):
     stem = "strawberry " * 500
     rows = [(1, f"a{stem}a"), (1, f"b{stem}b"), (1, f"a{stem}xyz!")]
