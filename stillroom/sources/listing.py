@@ -33,6 +33,8 @@ LISTING_SCHEMA = "file_name string, size long, modified_at timestamp"
 
 # What a task reads at most on average, what it holds at once, and what opening a file counts as.
 _TASK_BYTES, _BATCH_BYTES, _OPENING_BYTES = 128 << 20, 4 << 20, 256 << 10
+# What naming a file counts as.
+_NAMING_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -162,6 +164,20 @@ def stream_listing(
     return files.filter(~F.col("file_name").contains("/") & ~is_passed_over())
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings under which to start a stream that reads ``stream_listing``.
+
+    By default Spark looks up each new file in a task of its own, and then deals out the files as if
+    each had to be opened. A listing opens none, so one task can name thousands.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": str(_NAMING_BYTES),
+    }
+
+
 def is_passed_over() -> Column:
     """Whether Spark's own readers would skip a listed file."""
     return (F.col("size") == 0) | F.col("file_name").rlike(r"\A[_.]")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillroom.scratch import write_table
-from stillroom.session import parsing_json
-from stillroom.sources.listing import Listing, is_passed_over, stream_listing
+from stillroom.session import parsing_json, settings
+from stillroom.sources.listing import Listing, is_passed_over, listing_settings, stream_listing
 from stillroom.sources.pages import FLAVOR_RECORD, PAGE_PATTERN, Feed, decode_pages, list_pages
 from stillroom.sources.versions import Version
 from stillroom.streaming.sinks import StreamStore
@@ -44,7 +44,8 @@ class Inbox(StreamStore):
             self.commit(self.latest(), {}, {"identity": uuid.uuid4().hex})
         arrivals = stream_listing(self.spark, folder, PAGE_PATTERN, files_per_batch)
         with parsing_json(self.spark):
-            self.follow(arrivals, file_batch)
+            with settings(self.spark, listing_settings(self.spark)):
+                self.follow(arrivals, file_batch)
             base = self.latest()
             seen = self.table(base, _PASSED_OVER, "file_name string")
             new = dated(passed_over.join(seen, "file_name", "left_anti"))

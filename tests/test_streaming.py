@@ -17,6 +17,7 @@ from stillroom.sources.catalog_store import CatalogStore
 from stillroom.streaming import final_state_sql, sinks
 from stillroom.streaming.daily_import import stream_import_catalog, sync_stream
 from stillroom.streaming.flavor_records import stream_flavor_updates, stream_new_flavors
+from stillroom.streaming.inbox import Inbox
 from stillroom.streaming.ledger import Ledger
 from stillroom.streaming.page_monitor import stream_page_monitor
 from stillroom.streaming.vendor_wait import stream_vendor_wait
@@ -102,6 +103,22 @@ def test_daily_loads_match_the_simple_import_day_by_day(spark, odd_data, tmp_pat
     assert rows_of(stream_import_catalog(spark, odd_data, str(tmp_path))) == rows_of(result)
 
 
+def test_many_pages_are_taken_in_by_few_tasks(spark, tmp_path):
+    def tasks_run() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalTasks()
+
+    n_pages = 50 * spark.sparkContext.defaultParallelism
+    pages = {f"page{n}.json": [flavor(f"f{n}", "v1", "Fig")] for n in range(n_pages)}
+    inbox, folder = Inbox(spark, str(tmp_path / "inbox")), write_folder(tmp_path / "pages", pages)
+    before, open_cost = tasks_run(), spark.conf.get("spark.sql.files.openCostInBytes")
+    inbox.take_in(folder, None)
+    assert tasks_run() - before < n_pages / 2
+    assert sum(inbox.pages_of(day).records().count() for day in inbox.deliveries()) == n_pages
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 class Landing:
     """A download whose flavor pages land one by one, and the catalog that follows it."""
 
