@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillroom.operators.key_filter import divide, without
 from stillroom.operators.keys import stack
 from stillroom.scratch import write_table
 from stillroom.sources.folders import Folder
@@ -61,14 +62,17 @@ def change_rows(
     last_id = max(highest.values(), default=0)
     cuts = _quantiles(changed)[1:] if first_new_id is None else _round_ids(first_new_id, last_id)
     bounds = sorted({*bounds, *cuts})
-    kept = touched.join(ids, "id", "left_anti")
-    kept, changed = (rows.withColumn(_COLUMN, _range_of(bounds)) for rows in (kept, changed))
+    # A join of all rows would scatter them by id, and each task would write a file to each range.
+    old_ids = ids if first_new_id is None else ids.filter(F.col("id") < first_new_id)
+    reached, kept = divide(touched, "id", old_ids)
+    moved = changed.unionByName(without(reached, "id", old_ids))
+    kept, moved = (rows.withColumn(_COLUMN, _range_of(bounds)) for rows in (kept, moved))
     if n_files < MAX_FILES_PER_RANGE:
-        rows = kept.unionByName(changed.hint("rebalance", _COLUMN))
+        rows = kept.unionByName(moved.hint("rebalance", _COLUMN))
     else:
-        rows = kept.unionByName(changed).hint("rebalance", _COLUMN)
+        rows = kept.unionByName(moved).hint("rebalance", _COLUMN)
     path = table_path(store.new_folder(), name)
-    write_table(rows, path, [_COLUMN])
+    write_table(rows, path, [_COLUMN], compact=True)
     written = {bound: f"{path}/{_COLUMN}={bound}" for bound in bounds}
     stored |= {bound: at for bound, at in written.items() if Folder(store.spark, at).exists()}
     return [stored[bound] for bound in sorted(stored)]

@@ -156,3 +156,16 @@ def test_appended_ids_split_a_range_and_removals_empty_one(spark, tmp_path, monk
     assert len(first) == 3 and len(second) == 4 and set(first) & set(second) == {first[-1]}
     ids = [row.id for row in store.table(store.latest(), "a", "id long").collect()]
     assert sorted(ids) == sorted([*range(1000, 3000, 100), *range(1201, 1231)])
+
+
+def test_rows_that_stay_are_not_scattered_over_the_writing_tasks(
+    spark, partitioned, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(id_ranges, "RANGE_ROWS", 100)
+    store = VersionedFolder(spark, str(tmp_path))
+    for changed, first_new_id in [(spark.range(500), 0), (spark.range(0, 500, 50), 500)]:
+        folders = change_rows(store, store.latest(), "a", changed, first_new_id)
+        store.commit(store.latest(), {"a": folders})
+    stored = store.table(store.latest(), "a", "id long")
+    assert sorted(row.id for row in stored.collect()) == list(range(500))
+    assert len(folders) == 5 and len(stored.inputFiles()) <= 2 * len(folders)
